@@ -28,6 +28,8 @@ def object_of(names: Iterable[str]) -> str:
 
 def field(value: Column, name: str) -> Column:
     """One field of an object; null if it is missing or ``value`` is no object."""
+    if not name or '"' in name:
+        return members(value)[name]
     return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
@@ -61,13 +63,20 @@ def is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
-def _is_whole(number: Column) -> Column:
-    stored_as = F.schema_of_variant(number)
-    return (
-        F.when(stored_as == "BIGINT", True)
-        .when(stored_as == "DOUBLE", F.try_variant_get(number, "$", "double") % 1 == 0)
-        .otherwise(stored_as.endswith(",0)"))
-    )
+def _reparsed(number: Column, as_type: str) -> Column:
+    # Spelling a number out and parsing it again takes a fraction of the time of variant_get's cast.
+    return F.to_json(number).try_cast(as_type)
+
+
+def _is_plain_integer(value: Column) -> Column:
+    return F.schema_of_variant(value) == "BIGINT"
+
+
+def _is_other_whole_number(value: Column) -> Column:
+    """Whether ``value`` is whole although written like ``12.0`` or ``1e3``, or beyond 64 bits."""
+    stored_as = F.schema_of_variant(value)
+    is_whole_double = _reparsed(value, "double") % 1 == 0
+    return F.when(stored_as == "DOUBLE", is_whole_double).otherwise(stored_as.endswith(",0)"))
 
 
 def kind(value: Column) -> Column:
@@ -78,7 +87,7 @@ def kind(value: Column) -> Column:
         .when(is_object(value), "object")
         .when(is_array(value), "array")
         .when(stored_as == "STRING", "string")
-        .when(_is_whole(value), "integer")
+        .when(_is_plain_integer(value) | _is_other_whole_number(value), "integer")
         .when(stored_as == "BOOLEAN", "boolean")
         .otherwise("fraction")
     )
@@ -96,12 +105,13 @@ def boolean(value: Column) -> Column:
 
 def integer(value: Column) -> Column:
     """Read a whole number that fits 64 bits."""
-    return F.when(_is_whole(value), F.try_variant_get(value, "$", "bigint"))
+    plain = F.when(_is_plain_integer(value), _reparsed(value, "bigint"))
+    return plain.when(_is_other_whole_number(value), F.try_variant_get(value, "$", "bigint"))
 
 
 def number(value: Column) -> Column:
     """Read any JSON number as a double."""
-    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+    return F.when(is_number(value), _reparsed(value, "double"))
 
 
 def any_text(value: Column) -> Column:
@@ -111,8 +121,11 @@ def any_text(value: Column) -> Column:
 
 def truncated_int(value: Column) -> Column:
     """Read a number cut toward zero, or integer text, if the result fits 32 bits."""
-    truncated = F.try_variant_get(value, "$", "bigint").try_cast("int")
-    return F.when(is_number(value), truncated).otherwise(parse_int(string(value)))
+    return (
+        F.when(_is_plain_integer(value), _reparsed(value, "int"))
+        .when(is_number(value), F.try_variant_get(value, "$", "bigint").try_cast("int"))
+        .otherwise(parse_int(string(value)))
+    )
 
 
 def iso_time(value: Column) -> Column:

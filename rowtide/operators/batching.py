@@ -1,9 +1,9 @@
 """Cutting ordered rows into batches that close at a row count or an age.
 
 Where a batch starts depends on all earlier rows of its group, yet a large group needn't be walked
-in one task. The batch that is open at the start of a block ends within ``max_rows`` rows, so a block
-can be entered in only that many ways. All blocks work out in parallel where each entry leads, a walk
-over those summaries finds the true entries, and then all blocks are cut in parallel.
+in one task. The batch that is open at the start of a block ends within ``max_rows`` rows, so a
+block can be entered in only that many ways. All blocks work out in parallel where each entry leads,
+a walk over those summaries finds the true entries, and then all blocks are cut in parallel.
 """
 
 import sys
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
-from rowtide.operators.skew import WHOLE_GROUP, cut_large_groups
+from rowtide.operators.skew import cut_large_groups
 
 # The code for the tasks travels with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,9 +118,9 @@ def cut_batches(
     """Describe the batches that each group's rows fall into, taken by the unique integer ``order``.
 
     A row joins the open batch unless that is full or its first row's ``clock`` lies ``max_age`` or
-    more before the row's own. The clock may step back but not be null. Gives the keys, ``batch_no``,
-    the ``first`` and ``last`` order value, ``row_count`` and ``closed_by``: ``count``, ``time`` or,
-    for a short last batch, ``end``.
+    more before the row's own. The clock may step back but not be null. Gives the keys,
+    ``batch_no``, the ``first`` and ``last`` order value, ``row_count`` and ``closed_by``:
+    ``count``, ``time`` or, for a short last batch, ``end``.
     """
     cutter = _Cutter(list(keys), max_rows, times.micros(max_age))
     key_fields = "".join(f"`{key}` {rows.schema[key].dataType.simpleString()}, " for key in keys)
@@ -129,11 +129,10 @@ def cut_batches(
         F.col(order).cast("bigint").alias("_order"),
         times.epoch_micros(F.col(clock)).alias("_clock"),
     )
-    whole_group = {"_block": WHOLE_GROUP, "entry": 0, "opened_before": 0, "is_last": True}
-    if blocks := cut_large_groups(timed, keys, [F.col("_order")]):
-        timed = timed.withColumn("_block", blocks.number([F.col("_order")]))
+    whole_group = {"_block": 0, "entry": 0, "opened_before": 0, "is_last": True}
+    if blocks := cut_large_groups(timed, keys, ["_order"]):
         entries = (
-            timed.where(F.col("_block") != WHOLE_GROUP)
+            blocks.assign(timed.where(blocks.is_large))
             .groupBy(*keys, "_block")
             .applyInArrow(lambda block: cutter.summarize(block), key_fields + _SUMMARY)
             .groupBy(*keys)
@@ -142,7 +141,8 @@ def cut_batches(
         )
         # There is one entry per block, and the number of blocks has a fixed bound.
         owner = F.struct(*keys, "_block") == F.col("_owner")
-        entered = timed.join(F.broadcast(entries), owner, "left").drop("_owner").fillna(whole_group)
+        joined = blocks.assign(timed).join(F.broadcast(entries), owner, "left")
+        entered = joined.drop("_owner").fillna(whole_group)
     else:
         entered = timed.withColumns({name: F.lit(value) for name, value in whole_group.items()})
 

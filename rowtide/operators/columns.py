@@ -19,7 +19,7 @@ def project_columns(rows: DataFrame, columns: Sequence[str] | Mapping[str, str])
 
 
 def unused_name(wanted: str, taken: Iterable[str]) -> str:
-    """A column name like ``wanted`` that needs no quoting and differs from all others in any case."""
+    """A column name like ``wanted`` that needs no quoting and is free, whatever the case."""
     plain = re.sub(r"\W", "", wanted) or "field"
     lowered = {name.lower() for name in taken}
     choices = itertools.chain([plain], (f"{plain}_{number}" for number in itertools.count(2)))

@@ -62,7 +62,7 @@ def mark_violations(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
 
 
 def list_violations(rows: DataFrame, rules: Sequence[ColumnRule], keep: Sequence[str]) -> DataFrame:
-    """One row per broken rule: the ``keep`` columns, ``column_name``, ``reason`` and ``measured``."""
+    """One row per broken rule: ``keep``, ``column_name``, ``reason`` and what was ``measured``."""
     found, any_broken = [], F.lit(False)
     for check in _checks(rules):
         finding = F.struct(

@@ -31,9 +31,8 @@ def cdc_snapshot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def cdc_capture(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``c``, ``u`` and ``d`` envelopes that turn one state of a keyed table into another."""
-    images = {
-        side: F.when(F.isnotnull(side), F.struct(*keys, f"{side}.*")) for side in ("before", "after")
-    }
+    sides = ("before", "after")
+    images = {side: F.when(F.isnotnull(side), F.struct(*keys, f"{side}.*")) for side in sides}
     return compare_tables(old, new, keys).where("op IS NOT NULL").withColumns(images)
 
 
@@ -46,9 +45,7 @@ def cdc_route(changes: DataFrame, include: DataFrame, prefix: str = "mysql") ->
     return changes.join(listed, TABLE_NAME, "left_semi").withColumn("topic", topic)
 
 
-def cdc_encode(
-    envelopes: DataFrame, keys: Sequence[str], source: Mapping[str, Column]
-) -> DataFrame:
+def cdc_encode(changes: DataFrame, keys: Sequence[str], source: Mapping[str, Column]) -> DataFrame:
     """Add ``msg_key`` and ``msg_value``. ``source`` gives the fields that say where a row is from.
 
     Times in the images travel as whole-second text.
@@ -56,7 +53,7 @@ def cdc_encode(
 
     def image(side: str) -> Column:
         written = F.col(side)
-        for column in envelopes.schema[side].dataType:
+        for column in changes.schema[side].dataType:
             if isinstance(column.dataType, TimestampNTZType):
                 written = written.withField(column.name, times.iso_text(F.col(side)[column.name]))
         return written.alias(side)
@@ -66,7 +63,7 @@ def cdc_encode(
 
     origin = F.struct(*[value.alias(name) for name, value in source.items()]).alias("source")
     value = message(image("before"), image("after"), origin, "op")
-    return envelopes.withColumns({"msg_key": message(*keys), "msg_value": value})
+    return changes.withColumns({"msg_key": message(*keys), "msg_value": value})
 
 
 def open_envelopes(records: DataFrame) -> DataFrame:
@@ -117,7 +114,7 @@ def cdc_screen(
 
     The faults are ``tombstone``, ``bad_json``, ``no_payload``, ``unknown_op``, ``no_after`` and
     ``bad_value``. A mirrored delete needs only a key, in either image. The literal rules convert
-    without looking for null, so they also reject a null time and, except in a delete, a null number.
+    without looking for null, so they also reject a null time and, outside deletes, a null number.
     """
     after, is_delete = F.col("after"), F.expr("op = 'd'")
 

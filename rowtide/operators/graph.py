@@ -13,8 +13,8 @@ def follow_chains(links: DataFrame, node: str, successor: str, value: str) -> Da
     """Follow each row's successors to the end of its chain. Chains may merge but not loop.
 
     ``successor`` is another row's ``node``, or null. It gives way to ``final_value``, the ``value``
-    of the last row reached, and ``hops``, the number of rows on the way including both ends. In each
-    pass the unfinished rows take over the progress of the row they point to, doubling their reach.
+    of the last row reached, and ``hops``, the number of rows on the way including both ends. In
+    each pass an unfinished row takes over the progress of the row it points to, doubling its reach.
     """
     start = {"final_value": F.col(value), "hops": F.lit(1).cast("bigint")}
     progress = F.struct(successor, "final_value", "hops").alias("_ahead")

@@ -21,6 +21,23 @@ SCALAR_READERS = {
     "fraction": json_values.number,
 }
 
+# The tokens of JSON text, and the common spellings of a value with what stands in for each.
+_ANY_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|[^"\w.+-]++'
+_STAND_INS = {
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++"': '""',
+    r"-?[1-9]\d{0,17}+": "0",
+    r"-?(?:0|[1-9]\d{0,17}+)\.\d{0,17}[1-9]": "0.5",
+}
+
+
+def _outline(text: Column) -> Column:
+    """JSON text with its values made uniform. Its names, types and any faults stay as they are."""
+    for spelling, stand_in in _STAND_INS.items():
+        value = rf"{spelling}(?=\s*+[,\]}}])"
+        up_to_value = rf"\G((?:(?!{value})(?:{_ANY_TOKEN}))*+){value}"
+        text = F.regexp_replace(text, up_to_value, rf"$1\{stand_in}")
+    return text
+
 
 def _all_values(document: Column, depth: Column, spell: Callable[[Column], Column]) -> Column:
     """``<type> <path>`` for every value in a document, found one level at a time."""
@@ -62,19 +79,22 @@ def profile_paths(
 ) -> DataFrame:
     """Count the ``occurrences`` and ``documents`` of each ``path`` and ``json_type``.
 
-    Paths look like ``c[].c1``, with field names written by ``spell``. Lines that aren't JSON objects
-    are skipped. Each document is walked to its full depth in its own row, so only counts shuffle.
+    Paths look like ``c[].c1``, with field names written by ``spell``. Lines that aren't JSON
+    objects are skipped. Most documents differ only in their values, so they are counted by outline
+    first, and each distinct outline is parsed and walked to its full depth once.
     """
-    documents = parse_json(lines, column, "_json").where(json_values.is_object(F.col("_json")))
-    brackets = F.regexp_count(column, F.lit(r"[\[{]"))
-    walked = compute_once(documents, "_seen", _all_values(F.col("_json"), brackets, spell))
+    outlines = lines.groupBy(_outline(F.col(column)).alias("outline")).count()
+    objects = parse_json(outlines, "outline", "_json").where(json_values.is_object(F.col("_json")))
+    brackets = F.regexp_count("outline", F.lit(r"[\[{]"))
+    walked = compute_once(objects, "seen", _all_values(F.col("_json"), brackets, spell))
     sightings = walked.selectExpr(
-        """inline(concat(transform(_seen, label -> struct(label, false AS once)),
-                         transform(array_distinct(_seen), label -> struct(label, true AS once))))
-           AS (label, once)"""
+        "count",
+        "size(seen) AS all_seen",
+        "posexplode(concat(seen, array_distinct(seen))) AS (at, label)",
     )
     counts = sightings.groupBy("label").agg(
-        F.expr("count_if(NOT once) AS occurrences"), F.expr("count_if(once) AS documents")
+        F.expr("sum(count) FILTER (WHERE at < all_seen) AS occurrences"),
+        F.expr("sum(count) FILTER (WHERE at >= all_seen) AS documents"),
     )
     return counts.selectExpr(
         "substr(label, instr(label, ' ') + 1) AS path",
@@ -130,9 +150,8 @@ def _scalars_and_arrays(place: _Place) -> Iterator[_Place]:
     steps, value, shape = place
     yield place
     if not shape.items:
-        members = json_values.members(value)
         for name, part in shape.fields.items():
-            yield from _scalars_and_arrays(((*steps, name), members[name], part))
+            yield from _scalars_and_arrays(((*steps, name), json_values.field(value, name), part))
 
 
 def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
@@ -147,7 +166,7 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
     names = list(keep)
 
     def claim(*steps: str) -> str:
-        names.append(unused_name("_".join(steps), [*names, "_items"]))
+        names.append(unused_name("_".join(steps), [*names, "_found", "_items"]))
         return names[-1]
 
     rows = parse_json(lines, column, "_json").where(json_values.is_object(F.col("_json")))
@@ -155,7 +174,10 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
     while level:
         columns = [F.col(name) for name in names]
         arrays: list[_Place] = []
-        for steps, value, shape in itertools.chain(*map(_scalars_and_arrays, level)):
+        places = list(itertools.chain(*map(_scalars_and_arrays, level)))
+        rows = compute_once(rows, "_found", F.array(*[value for _, value, _ in places]))
+        for index, (steps, _, shape) in enumerate(places):
+            value = F.col("_found")[index]
             if shape.items:
                 shape.items.absorb(InferredShape(shape.scalars, shape.fields))
                 arrays.append((steps, _numbered_items(value), shape.items))

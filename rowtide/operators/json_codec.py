@@ -14,9 +14,10 @@ def parse_json(rows: DataFrame, column: str, out: str, as_type: str = "variant")
     """Parse text or bytes; null unless they are one UTF-8 JSON value that casts to ``as_type``."""
     # The parser stops after the first value and ignores what follows. So the text goes into an
     # array, followed by its checksum, which is the second element only if the text was the first.
-    text, seal = f"CAST(`{column}` AS string)", f"crc32(`{column}`)"
-    sealed = f"if(is_valid_utf8({text}), try_parse_json('[' || {text} || ',' || {seal} || ']'), NULL)"
-    whole = F.expr(f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}")
+    text, seal = f"string(`{column}`)", f"string(crc32(`{column}`))"
+    in_array = f"'[' || {text} || ',' || {seal} || ']'"
+    sealed = f"if(is_valid_utf8({text}), try_parse_json({in_array}), NULL)"
+    whole = F.expr(f"to_json(try_variant_get(_sealed, '$[1]')) = {seal}")
     value = F.when(whole, F.try_variant_get("_sealed", "$[0]", as_type))
     return compute_once(rows.withColumn("_sealed", F.expr(sealed)), out, value).drop("_sealed")
 

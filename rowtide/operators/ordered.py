@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import WHOLE_GROUP, cut_large_groups
+from rowtide.operators.skew import BLOCK, cut_large_groups
 
 
 @dataclass(frozen=True)
@@ -110,8 +110,7 @@ def running(
     than once, so it must be deterministic. If it is costly, pass as ``like`` a cheaper frame with
     about the same keys and order values; the blocks are then chosen from that.
     """
-    by = [F.col(name) for name in order]
-    blocks = cut_large_groups(rows if like is None else like, keys, by)
+    blocks = cut_large_groups(rows if like is None else like, keys, order)
     valued = rows.withColumns({name: scan.value for name, scan in scans.items()})
 
     def scanned(frame: DataFrame, window: WindowSpec) -> DataFrame:
@@ -120,22 +119,21 @@ def running(
     if blocks is None:
         return scanned(valued, Window.partitionBy(*keys).orderBy(*order))
 
-    blocked = valued.withColumn("_block", blocks.number(by))
     summaries = (
-        blocked.where(F.col("_block") != WHOLE_GROUP)
-        .groupBy(*keys, "_block")
+        blocks.assign(valued.where(blocks.is_large))
+        .groupBy(*keys, BLOCK)
         .agg(*[scan.summarize(name, F.struct(*order)).alias(name) for name, scan in scans.items()])
     )
-    carries = scanned(summaries, Window.partitionBy(*keys).orderBy("_block")).select(
-        F.struct(*keys, "_block").alias("_owner"), F.struct(*scans).alias("_carried")
+    carries = scanned(summaries, Window.partitionBy(*keys).orderBy(BLOCK)).select(
+        F.struct(*keys, BLOCK).alias("_owner"), F.struct(*scans).alias("_carried")
     )
-    inside = scanned(blocked, Window.partitionBy(*keys, "_block").orderBy(*order))
+    inside = scanned(blocks.assign(valued), Window.partitionBy(*keys, BLOCK).orderBy(*order))
     final = {
         name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
     }
     # There is one carry per block, and the number of blocks has a fixed bound.
     return (
-        inside.join(F.broadcast(carries), F.struct(*keys, "_block") == F.col("_owner"), "left")
+        inside.join(F.broadcast(carries), F.struct(*keys, BLOCK) == F.col("_owner"), "left")
         .withColumns(final)
         .select(*valued.columns)
     )
@@ -168,7 +166,7 @@ def as_of_join(
     By default that is the latest event at or before the row's time, the greatest ``tie_break``
     deciding; an event without a time precedes all others. ``forward`` takes the earliest at or
     after it, the least ``tie_break`` deciding. ``strict`` rules out equal times. A row with a null
-    key or time matches nothing. Both sides are merged into one ordered scan, so no pairs are formed.
+    key or time matches nothing. Both sides go into one ordered scan, so no pairs are formed.
     """
     values = [name for name in events.columns if name not in keys]
     others = [name for name in rows.columns if name not in keys]

@@ -5,8 +5,10 @@ cut them. The cuts only balance the work: results are the same for any cuts.
 """
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,40 +19,20 @@ BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 32_768
 SAMPLES_PER_BLOCK = 20
 
-# The block number of every row whose group is not split.
-WHOLE_GROUP = -1
+BLOCK = "_block"
 
 
 def _group_hash(keys: Sequence[str]) -> str:
     return "xxhash64(" + ", ".join(["0", *(f"`{key}`" for key in keys)]) + ")"
 
 
-def _place(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    within = [value.alias(f"by{index}") for index, value in enumerate(order)]
-    return F.struct(F.expr(f"{_group_hash(keys)} AS group"), *within)
+def _is_among(keys: Sequence[str], groups: Iterable[int]) -> str:
+    return f"{_group_hash(keys)} IN ({', '.join(f'{group}L' for group in groups)})"
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Consecutive stretches of the large groups. There are at most ``2 * MAX_BLOCKS`` of them."""
-
-    keys: Sequence[str]
-    cuts: Column
-    cut_count: int
-    large_groups: Sequence[int]
-
-    def number(self, order: Sequence[Column]) -> Column:
-        """The block of a row with these order values. It never falls as the order rises."""
-        place = _place(self.keys, order)
-
-        def advance(passed: Column, step: Column) -> Column:
-            reaches = F.get(self.cuts, passed + step - 1) <= place
-            return F.when(reaches, passed + step).otherwise(passed)
-
-        steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        binary_search = F.aggregate(F.lit(steps), F.lit(0), advance)
-        is_large = F.expr(f"{_group_hash(self.keys)} IN ({', '.join(map(str, self.large_groups))})")
-        return F.when(is_large, binary_search).otherwise(WHOLE_GROUP)
+def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    within = [f"`{name}` AS by{index}" for index, name in enumerate(order)]
+    return F.expr(f"struct({', '.join([f'{_group_hash(keys)} AS group', *within])})")
 
 
 def _block_count(spark: SparkSession, size: int) -> int:
@@ -59,30 +41,53 @@ def _block_count(spark: SparkSession, size: int) -> int:
     return min(partitions * BLOCKS_PER_PARTITION, size // smallest, MAX_BLOCKS)
 
 
-def cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int | None = None
-) -> Blocks | None:
+def _sample_cuts(places: DataFrame, size: int | None) -> list[dict]:
+    """In ascending order, the places at which a group has filled another block."""
+    size = places.count() if size is None else size
+    blocks = _block_count(places.sparkSession, size)
+    if blocks < 2:
+        return []
+    stride = min(SAMPLES_PER_BLOCK, size // blocks)
+    sample = places.sample(blocks * stride / size, seed=1).orderBy("place")
+    spelled = sample.limit(4 * blocks * stride).select(F.to_json("place")).collect()
+    marks = [json.loads(text) for (text,) in spelled[::stride]]
+    return [mark for previous, mark in pairwise(marks) if mark["group"] == previous["group"]]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Consecutive stretches of the large groups. Their number doesn't grow with the data."""
+
+    is_large: Column
+    place: Column
+    cuts: Column
+    cut_count: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``, which never falls as the order rises and is 0 in a group left whole."""
+        start = {"_cuts": self.cuts, "_place": F.when(self.is_large, self.place), BLOCK: F.lit(0)}
+        searched = rows.withColumns(start)
+        # A binary search with one projection per step is compiled, unlike a lambda over the cuts.
+        for bit in reversed(range(self.cut_count.bit_length())):
+            further = f"{BLOCK} + {1 << bit}"
+            step = F.expr(f"if(_place >= get(_cuts, {further} - 1), {further}, {BLOCK})")
+            searched = searched.withColumn(BLOCK, step)
+        return searched.drop("_cuts", "_place")
+
+
+def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks | None:
     """Choose blocks for the groups that exceed a task's share; ``None`` if no group does.
 
-    Reads only the key and order columns: once to count the rows, unless ``size`` says about how
-    many there are, and once to sample them.
+    Reads only the key and order columns, once to count the rows and once to sample them.
     """
-    size = rows.count() if size is None else size
-    wanted = _block_count(rows.sparkSession, size)
-    if wanted < 2:
+    place = _place(keys, order)
+    places = rows.select(place.alias("place"))
+    cuts = _sample_cuts(places, size=None)
+    if not cuts:
         return None
-    stride = min(SAMPLES_PER_BLOCK, size // wanted)
-    sample = rows.select(_place(keys, order).alias("place")).sample(wanted * stride / size, seed=1)
-    chosen = sample.selectExpr("sort_array(collect_list(place)) AS places").selectExpr(
-        f"""array_distinct(filter(places, (place, i) ->
-                i % {stride} = 0 AND place.group = get(places, i - {stride}).group)) AS cuts"""
-    )
-    text = chosen.select(F.to_json("cuts")).first()[0]
-    groups = [cut["group"] for cut in json.loads(text)]
-    if not groups:
-        return None
-    cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
-    return Blocks(keys, cuts, len(groups), sorted(set(groups)))
+    as_array = f"array<{places.schema['place'].dataType.simpleString()}>"
+    is_large = F.expr(_is_among(keys, {cut["group"] for cut in cuts}))
+    return Blocks(is_large, place, F.from_json(F.lit(json.dumps(cuts)), as_array), len(cuts))
 
 
 def lookup(
@@ -97,14 +102,21 @@ def lookup(
     """Join rows to a table with one row per key, salting the keys that are frequent in ``rows``.
 
     The rows of a frequent key are spread by a hash of ``spread_by``, so a retried task sends them
-    to the same place. Only the table rows of those keys are repeated, once per block. If ``rows``
-    is costly, ``like`` gives a cheaper frame in which to look for the frequent keys.
+    to the same place. Only the table rows of those keys are repeated, once per salt. ``size``
+    saves counting the rows. If they are costly, ``like`` gives a cheaper frame to sample instead.
     """
-    salt = [F.xxhash64(*spread_by)]
-    blocks = cut_large_groups(rows if like is None else like, keys, salt, size)
-    if blocks is None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the repeated table rows")
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise ValueError(f"The keys {list(keys)} must have the same types on both sides")
+    sampled = rows if like is None else like
+    cuts = _sample_cuts(sampled.select(_place(keys, []).alias("place")), size)
+    if not cuts:
         return rows.join(table, list(keys), how)
-    first, last = (blocks.number([F.lit(bound)]) for bound in (-(2**63), 2**63 - 1))
-    repeated = table.withColumn("_block", F.explode(F.sequence(first, last)))
-    salted = rows.withColumn("_block", blocks.number(salt))
-    return salted.join(repeated, [*keys, "_block"], how).drop("_block")
+
+    frequent = Counter(cut["group"] for cut in cuts)
+    shares = ", ".join(f"{group}L, {count + 1}" for group, count in frequent.most_common())
+    salts = F.expr(f"if({_is_among(keys, frequent)}, map({shares})[{_group_hash(keys)}], 1)")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -24,7 +24,7 @@ def tumble_start(
 def window_distinct(
     rows: DataFrame, time: str, columns: Sequence[str], size: timedelta = WINDOW_SIZE
 ) -> DataFrame:
-    """The distinct ``columns`` of each window, with ``window_start``. Rows without a time drop out."""
+    """The distinct ``columns`` of each window, with ``window_start``. A row needs a time."""
     timed = tumble_start(rows.where(F.isnotnull(time)), time, size)
     return timed.select(*columns, "window_start").distinct()
 

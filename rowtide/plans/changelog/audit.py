@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from rowtide.functions import times
-from rowtide.operators.envelopes import TABLE_NAME
-from rowtide.operators.merge import ACTION, SEQ, UPSERT, compare_tables
+from rowtide.operators.envelopes import TABLE_NAME, cdc_screen
+from rowtide.operators.merge import ACTION, SEQ, UPSERT, compare_tables, row_actions
 from rowtide.operators.ordered import last_before, running
 from rowtide.plans.replication import row_log
-from rowtide.schemas import AD_KEY
+from rowtide.plans.replication.consumer import offset_order, source_order
+from rowtide.schemas import AD_FIELDS, AD_KEY
 
 
 def column_changes(log: DataFrame) -> DataFrame:
@@ -48,37 +49,53 @@ def broken_chains(log: DataFrame) -> DataFrame:
     The ``problem`` is ``unexpected_row``, ``missing_row`` or ``stale_image``. Each means that a
     change between ``previous_pos`` and this row was lost.
     """
-    # A key change visits two keys: it is checked under the old one, which it leaves empty.
-    visits = log.selectExpr(
-        *TABLE_NAME,
-        "log_pos",
-        "id",
-        "before_row",
-        "after_row",
-        "posexplode(if(old_id <> id, array(old_id, id), array(id))) AS (visit, checked_id)",
-    ).selectExpr(
-        *TABLE_NAME,
-        "checked_id",
-        "log_pos",
-        "visit = 0 AS is_checked",
-        "if(visit = 0, before_row, NULL) AS expected",
-        "if(checked_id = id, after_row, NULL) AS image",
-    )
-    scans = {"previous": last_before(F.struct("log_pos", "image"))}
-    chained = running(visits.distinct(), [*TABLE_NAME, "checked_id"], ["log_pos"], scans, visits)
+    visits = row_log.key_visits(log).drop("txn_id")
+    scans = {"previous": last_before(F.struct("log_pos", "left_behind"))}
+    chained = running(visits.distinct(), [*TABLE_NAME, "id"], ["log_pos"], scans, like=visits)
     return chained.where(
-        "is_checked AND previous IS NOT NULL AND expected IS DISTINCT FROM previous.image"
+        "starts AND previous IS NOT NULL AND found IS DISTINCT FROM previous.left_behind"
     ).selectExpr(
         "log_pos",
         *TABLE_NAME,
-        "checked_id",
+        "id AS checked_id",
         "previous.log_pos AS previous_pos",
-        """CASE WHEN expected IS NULL THEN 'unexpected_row'
-                WHEN previous.image IS NULL THEN 'missing_row'
+        """CASE WHEN found IS NULL THEN 'unexpected_row'
+                WHEN previous.left_behind IS NULL THEN 'missing_row'
                 ELSE 'stale_image' END AS problem""",
     )
 
 
+def overtaken_changes(records: DataFrame) -> DataFrame:
+    """The ids for which the topic's order ends on an older change than the source's order does.
+
+    Offsets order one partition only, so a resent stretch, a key change or a message without a key
+    can leave a stale row in a replica. Gives the change that is ``applied`` last and the ``newest``
+    one by source position. Messages that don't state that position aren't judged.
+    """
+    accepted = cdc_screen(records, AD_FIELDS, AD_KEY).where("verdict = 'accepted'")
+    changes = accepted.select(
+        "op", "id", "before_id", offset_order().alias("place"), source_order().alias("pos")
+    )
+    return (
+        row_actions(changes, AD_KEY, "place")
+        .groupBy("id")
+        .agg(
+            F.max(F.struct(SEQ, "pos")).alias("applied"),
+            F.max(F.struct("pos", SEQ)).alias("newest"),
+        )
+        .where("applied.pos < newest.pos")
+        .selectExpr(
+            "id",
+            f"applied.{SEQ}.partition_no AS applied_partition",
+            f"applied.{SEQ}.msg_offset AS applied_offset",
+            "applied.pos AS applied_pos",
+            f"newest.{SEQ}.partition_no AS newest_partition",
+            f"newest.{SEQ}.msg_offset AS newest_offset",
+            "newest.pos AS newest_pos",
+        )
+    )
+
+
 def literal_drift(dump: DataFrame, log: DataFrame) -> DataFrame:
     """The ids on whose existence a literal and a mirrored replica of one table disagree.
 

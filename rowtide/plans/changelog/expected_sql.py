@@ -1,6 +1,6 @@
 """What the history, audit and monitoring queries return, stated independently in DuckDB SQL."""
 
-from rowtide.plans.replication.expected_sql import ROWS_DIFFER
+from rowtide.plans.replication.expected_sql import MESSAGE_VERDICTS, ROWS_DIFFER
 from rowtide.plans.sql_fragments import AD_EVENTS, AD_VALUES, CHANGE_MESSAGES, CLOCK_FORMAT, integer
 
 VERSION_HISTORY = f"""
@@ -185,12 +185,15 @@ SELECT hour_start, n AS messages, sorted[(n + 1) // 2] AS median_lag_ms,
 FROM hours
 """
 
-CONSUMER_LAG = """
-WITH records AS (
+_RECORDS = """
+records AS (
     SELECT 'change_topic' AS topic, * FROM change_topic
     UNION ALL BY NAME
     SELECT 'listing_topic' AS topic, * FROM listing_topic
-),
+)"""
+
+CONSUMER_LAG = f"""
+WITH {_RECORDS},
 places AS (
     SELECT group_name, topic, partition_no FROM consumer_offsets
     UNION
@@ -242,3 +245,96 @@ SELECT db_name, table_name, date_trunc('hour', committed_at) AS hour_start,
     max(log_pos) AS last_pos
 FROM ad_binlog GROUP BY ALL
 """
+
+CAPTURE_COVERAGE = """
+WITH logged AS (
+    SELECT db_name, table_name, count(DISTINCT log_pos) AS changes, max(committed_at) AS last_commit
+    FROM ad_binlog GROUP BY ALL
+)
+SELECT db_name, table_name,
+    CASE WHEN EXISTS (FROM capture_list c WHERE c.db_name = l.db_name
+                      AND c.table_name = l.table_name) THEN 'captured'
+         WHEN EXISTS (FROM capture_list c WHERE lower(c.db_name) = lower(l.db_name)
+                      AND lower(c.table_name) = lower(l.table_name)) THEN 'listed_in_other_case'
+         ELSE 'not_listed' END AS status,
+    changes, last_commit
+FROM logged l
+UNION
+SELECT db_name, table_name, 'never_logged', 0, NULL
+FROM capture_list ANTI JOIN logged USING (db_name, table_name)
+"""
+
+REJECTION_RATES = f"""
+WITH judged AS (
+    SELECT date_trunc('hour', broker_time) AS hour_start, verdict,
+        count(*) OVER (PARTITION BY hour_start) AS all_messages
+    FROM ({MESSAGE_VERDICTS}) JOIN change_topic USING (partition_no, msg_offset)
+)
+SELECT hour_start, verdict AS reason, count(*) AS messages, count(*) / max(all_messages) AS share
+FROM judged WHERE verdict <> 'accepted' GROUP BY hour_start, verdict
+"""
+
+PARTITION_LOAD = f"""
+WITH {_RECORDS},
+measured AS (
+    SELECT *, count(*) OVER (PARTITION BY topic) AS topic_records,
+        max(broker_time) OVER (PARTITION BY topic) AS topic_end,
+        count(*) OVER (PARTITION BY topic, partition_no, date_trunc('hour', broker_time)) AS hourly
+    FROM records
+)
+SELECT topic, partition_no, count(*) AS records,
+    coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS message_bytes,
+    max(hourly) AS peak_hour_records, max(broker_time) AS last_record,
+    count(*) / max(topic_records) AS share,
+    (epoch_us(max(topic_end)) - epoch_us(max(broker_time))) // 1000000 AS idle_seconds
+FROM measured GROUP BY topic, partition_no
+"""
+
+OVERTAKEN_CHANGES = f"""
+WITH {CHANGE_MESSAGES},
+accepted AS (
+    SELECT partition_no, msg_offset, {integer("j", "$.payload.source.pos")} AS pos,
+        unnest(CASE WHEN op = 'd' THEN [coalesce(before_id, id)]
+                    WHEN op = 'u' AND before_id <> id THEN [before_id, id] ELSE [id] END) AS ad
+    FROM messages
+    WHERE (op = 'd' AND coalesce(before_id, id) IS NOT NULL)
+        OR (op IN ('c', 'r', 'u') AND id IS NOT NULL AND price_is_sound AND time_is_sound)
+),
+applied AS (
+    SELECT DISTINCT ON (ad) * FROM accepted ORDER BY ad, msg_offset DESC, partition_no DESC
+),
+newest AS (
+    SELECT DISTINCT ON (ad) * FROM accepted
+    ORDER BY ad, pos DESC NULLS LAST, msg_offset DESC, partition_no DESC
+)
+SELECT ad AS id, a.partition_no AS applied_partition, a.msg_offset AS applied_offset,
+    a.pos AS applied_pos, n.partition_no AS newest_partition, n.msg_offset AS newest_offset,
+    n.pos AS newest_pos
+FROM applied a JOIN newest n USING (ad) WHERE a.pos < n.pos
+"""
+
+UNDO_CHANGES = """
+WITH log AS (SELECT DISTINCT * FROM ad_binlog),
+visits AS (
+    SELECT txn_id, db_name, table_name, id, log_pos,
+        CASE WHEN (old_id <> id) IS NOT TRUE THEN before_row END AS was, after_row AS became
+    FROM log
+    UNION ALL
+    SELECT txn_id, db_name, table_name, old_id, log_pos, before_row, NULL
+    FROM log WHERE old_id <> id
+),
+spans AS (
+    SELECT *, last_value(became) OVER own AS final, max(log_pos) OVER own AS last_pos,
+        max(log_pos) OVER (PARTITION BY db_name, table_name, id) AS newest_pos
+    FROM visits
+    WINDOW own AS (PARTITION BY txn_id, db_name, table_name, id ORDER BY log_pos
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    QUALIFY log_pos = min(log_pos) OVER own
+)
+SELECT txn_id, db_name, table_name, id,
+    CASE WHEN was IS NULL THEN 'd' WHEN final IS NULL THEN 'c' ELSE 'u' END AS undo_op,
+    was.*, newest_pos > last_pos AS changed_since
+FROM spans
+WHERE to_json(was) IS DISTINCT FROM to_json(final)
+    AND txn_id IN (SELECT txn_id FROM log GROUP BY txn_id HAVING count(*) >= 20)
+"""

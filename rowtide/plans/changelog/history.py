@@ -14,7 +14,7 @@ from rowtide.schemas import AD_KEY, AD_VALUES
 
 
 def timeline(dump: DataFrame, log: DataFrame, values: list[str] = AD_VALUES) -> DataFrame:
-    """Everything that ``sets`` or removes an id. The dump's rows are sets without position or time."""
+    """Everything that ``sets`` or removes an id. Dump rows are sets without position or time."""
     logged = row_log.to_actions(log, values, keep=["committed_at"]).selectExpr(
         "id", *values, f"{ACTION} = '{UPSERT}' AS sets", f"{SEQ} AS log_pos", "committed_at"
     )
@@ -23,7 +23,7 @@ def timeline(dump: DataFrame, log: DataFrame, values: list[str] = AD_VALUES) ->
 
 
 def version_history(dump: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per version of an id, valid from the change that set it to the next change of the id."""
+    """One row per version of an id, valid from the change that set it to the id's next one."""
     events = timeline(dump, log)
     scans = {
         "earlier_versions": sum_before(F.col("sets").cast("int")),
@@ -74,7 +74,8 @@ def daily_totals(
     """
     per_ad = Window.partitionBy("id").orderBy("day")
     entering_and_leaving = """inline(filter(
-        array(struct(state AS ad, 1 AS sign), struct(previous AS ad, -1 AS sign)), it -> it.ad.sets))"""
+        array(struct(state AS ad, 1 AS sign), struct(previous AS ad, -1 AS sign)),
+        move -> move.ad.sets))"""
     ad_days = (
         timeline(dump, row_log.of_table(whole_log, table), ["price", "seller"])
         .groupBy("id", F.to_date("committed_at").alias("day"))
@@ -122,7 +123,7 @@ def ads_as_of(listings: DataFrame, dump: DataFrame, log: DataFrame) -> DataFrame
 
 
 def price_movements(log: DataFrame) -> DataFrame:
-    """The opening, closing, lowest and highest price of each ad on each day that it was repriced."""
+    """The opening, closing, lowest and highest price of each ad on each day it was repriced."""
     moves = log.where("op = 'u' AND before_row.price <> after_row.price").selectExpr(
         "db_name",
         "table_name",

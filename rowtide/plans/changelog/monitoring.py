@@ -3,17 +3,20 @@
 from collections.abc import Iterable, Mapping
 from datetime import timedelta
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values, times
-from rowtide.operators.envelopes import TABLE_NAME, open_envelopes, source_integer
+from rowtide.operators.envelopes import TABLE_NAME, cdc_screen, open_envelopes, source_integer
 from rowtide.operators.ordered import count_before, group_sum, min_before, running, sum_before
 from rowtide.operators.skew import lookup
+from rowtide.schemas import AD_FIELDS, AD_KEY
 from rowtide.sources.topics import POSITION
 from rowtide.workspace import materialize
 
+HOUR = timedelta(hours=1)
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -51,7 +54,7 @@ def capture_lag(records: DataFrame) -> DataFrame:
     stored_at = F.col("broker_time")
     lags = open_envelopes(records).select(
         "op",
-        times.floor_time(stored_at, timedelta(hours=1)).alias("hour_start"),
+        times.floor_time(stored_at, HOUR).alias("hour_start"),
         F.try_subtract(times.epoch_millis(stored_at), source_integer("ts_ms")).alias("lag"),
     )
     changes = lags.where("op IN ('c', 'u', 'd') AND lag IS NOT NULL")
@@ -68,18 +71,50 @@ def capture_lag(records: DataFrame) -> DataFrame:
     )
 
 
+def _record_sizes(topics: Mapping[str, DataFrame]) -> DataFrame:
+    sizes = [*POSITION, "broker_time", F.length("msg_value").alias("bytes")]
+    named = [rows.select(F.lit(name).alias("topic"), *sizes) for name, rows in topics.items()]
+    return reduce(DataFrame.union, named)
+
+
+def partition_load(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Each partition's volume, busiest hour, share of its topic and time since its last record.
+
+    ``idle_seconds`` counts up to the topic's last record. The window sees one row per partition.
+    """
+    hour = times.floor_time(F.col("broker_time"), HOUR)
+    whole_topic = Window.partitionBy("topic")
+    idle = F.max("last_record").over(whole_topic) - F.col("last_record")
+    return (
+        _record_sizes(topics)
+        .groupBy("topic", "partition_no", hour)
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("sum(bytes) AS bytes"),
+            F.expr("max(broker_time) AS last_record"),
+        )
+        .groupBy("topic", "partition_no")
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("zeroifnull(sum(bytes)) AS message_bytes"),
+            F.expr("max(records) AS peak_hour_records"),
+            F.expr("max(last_record) AS last_record"),
+        )
+        .withColumn("share", F.col("records") / F.sum("records").over(whole_topic))
+        .withColumn("idle_seconds", idle.cast("bigint"))
+    )
+
+
 def consumer_lag(offsets: DataFrame, topics: Mapping[str, DataFrame]) -> DataFrame:
     """What each consumer group still has to read in each partition of its topics.
 
-    The committed offsets cut a partition into a few stretches. Records are summed per stretch before
-    any group comes into play, so they are read once however many groups there are.
+    The committed offsets cut a partition into a few stretches. Records are summed per stretch
+    before any group comes into play, so they are read once however many groups there are.
     """
     partition = ["topic", "partition_no"]
-    sizes = [*POSITION, "broker_time", "length(msg_value) AS bytes"]
-    named = [rows.selectExpr(*sizes).withColumn("topic", F.lit(name)) for name, rows in topics.items()]
     stops = offsets.groupBy(*partition).agg(F.collect_set("next_offset").alias("stops"))
     stretches = (
-        lookup(reduce(DataFrame.union, named), stops, partition, spread_by=["msg_offset"])
+        lookup(_record_sizes(topics), stops, partition, spread_by=["msg_offset"])
         .groupBy(*partition, F.expr("size(filter(stops, stop -> stop <= msg_offset)) AS stretch"))
         .agg(
             F.expr("min(msg_offset) AS first_offset"),
@@ -104,8 +139,8 @@ def consumer_lag(offsets: DataFrame, topics: Mapping[str, DataFrame]) -> DataFra
 def silences(log: DataFrame, longer_than: timedelta = timedelta(minutes=10)) -> DataFrame:
     """The long periods in which a database committed nothing.
 
-    No silence fits inside a slot of the threshold's length, so each slot is reduced to its first and
-    last commit. What is left to sort grows with the time span and not with the log.
+    No silence fits inside a slot of the threshold's length, so each slot is reduced to its first
+    and last commit. What is left to sort grows with the time span and not with the log.
     """
     slot = times.floor_time(F.col("committed_at"), longer_than)
     slots = log.groupBy("db_name", slot).agg(
@@ -117,11 +152,47 @@ def silences(log: DataFrame, longer_than: timedelta = timedelta(minutes=10)) ->
         F.col("first").alias("silent_until"),
     )
     length = F.col("silent_until") - F.col("silent_from")
-    return gaps.where(length > F.lit(longer_than)).withColumn("silent_seconds", length.cast("bigint"))
+    long_gaps = gaps.where(length > F.lit(longer_than))
+    return long_gaps.withColumn("silent_seconds", length.cast("bigint"))
+
+
+def coverage(log: DataFrame, capture_list: DataFrame) -> DataFrame:
+    """Every table that is logged or listed, with its distinct changes and its ``status``.
+
+    That is ``captured``, ``never_logged``, ``not_listed``, or ``listed_in_other_case`` if an entry
+    would match but for the case of its ASCII letters.
+    """
+    logged = log.groupBy(*TABLE_NAME).agg(
+        F.count_distinct("log_pos").alias("changes"), F.max("committed_at").alias("last_commit")
+    )
+    listed = capture_list.selectExpr(*TABLE_NAME, "true AS listed").distinct()
+    folded = [F.translate(name, ascii_uppercase, ascii_lowercase) for name in TABLE_NAME]
+    status = (
+        F.when(F.isnull("changes"), "never_logged")
+        .when(F.col("listed"), "captured")
+        .when(F.bool_or("listed").over(Window.partitionBy(*folded)), "listed_in_other_case")
+        .otherwise("not_listed")
+    )
+    return logged.join(listed, TABLE_NAME, "full").select(
+        *TABLE_NAME, status.alias("status"), F.zeroifnull("changes").alias("changes"), "last_commit"
+    )
+
+
+def rejection_rates(records: DataFrame) -> DataFrame:
+    """How many messages each hour has rejected for each ``reason``, and their share of the hour."""
+    hour = times.floor_time(F.col("broker_time"), HOUR).alias("hour_start")
+    whole_hour = F.sum("messages").over(Window.partitionBy("hour_start"))
+    return (
+        cdc_screen(records, AD_FIELDS, AD_KEY)
+        .groupBy(hour, F.col("verdict").alias("reason"))
+        .agg(F.count("*").alias("messages"))
+        .withColumn("share", F.col("messages") / whole_hour)
+        .where("reason <> 'accepted'")
+    )
 
 
 def field_drift(records: DataFrame, known: Iterable[str]) -> DataFrame:
-    """Each field and JSON type in the after images, when it was seen and whether it is ``known``."""
+    """Each field and JSON type in the after images, when it was seen and if it is ``known``."""
     value = F.col("value")
     json_type = F.when(json_values.is_number(value), "number").otherwise(json_values.kind(value))
     return (

@@ -12,6 +12,8 @@ from rowtide.sources.tables import KeyedTable, Table
 from rowtide.workspace import new_folder
 
 RESTORE_POINT = datetime(2026, 3, 12, 12)
+# A transaction with at least this many log rows counts as a bulk change.
+BULK_ROWS = 20
 
 
 def _dump_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,113 +22,219 @@ def _dump_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return dataset.table(spark, data_dir, "ads"), row_log.of_table(log)
 
 
+def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    names = ("change_topic", "listing_topic")
+    return {name: dataset.table(spark, data_dir, name) for name in names}
+
+
 def ad_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history table with every version of every ad and when it was valid."""
+    """A history table with every version of every ad and when it was valid.
+
+    It answers what an ad looked like at any time, which the replica has forgotten.
+    """
     table = Table(spark, new_folder(spark, "history"))
     table.replace(history.version_history(*_dump_and_log(spark, data_dir)))
     return table.read()
 
 
 def restore_ads_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad table as it stood at the restore point."""
-    dump, log = (dataset.table(spark, data_dir, name) for name in ("ads", "ad_binlog"))
+    """The ad table as it stood at the restore point.
+
+    It recovers from a bad write. Transactions count whole or not at all, so no half-done change
+    comes back.
+    """
+    dump, log = dataset.tables(spark, data_dir, "ads", "ad_binlog")
     table = KeyedTable(spark, new_folder(spark, "restored"), AD_KEY)
     table.replace(history.restore(dump, log, RESTORE_POINT))
     return table.read()
 
 
 def daily_live_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and value of the ad table at the end of every day."""
-    dump, log = (dataset.table(spark, data_dir, name) for name in ("ads", "ad_binlog"))
+    """The size and value of the ad table at the end of every day.
+
+    The trend needs no stored daily copies, because it comes from the dump and the log.
+    """
+    dump, log = dataset.tables(spark, data_dir, "ads", "ad_binlog")
     return history.daily_totals(dump, log)
 
 
 def listings_with_ad_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing with the price and seller that its ad had at the time."""
+    """Each listing with the price and seller that its ad had at the time.
+
+    Joining to today's table instead would credit old listings with later prices and owners.
+    """
     listings = dataset.table(spark, data_dir, "listing_events")
     return history.ads_as_of(listings, *_dump_and_log(spark, data_dir))
 
 
 def ad_price_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad's price changes, summarised per day."""
+    """Each ad's price changes, summarised per day.
+
+    It shows how sellers reprice, and which ads are repriced by machine.
+    """
     return history.price_movements(dataset.table(spark, data_dir, "ad_binlog"))
 
 
 def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which column each update changed, from what and to what."""
+    """Which column each update changed, from what and to what.
+
+    An auditor can then look up one field without comparing whole row images.
+    """
     return audit.column_changes(dataset.table(spark, data_dir, "ad_binlog"))
 
 
 def broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rows that show that an earlier change was lost."""
+    """The log rows that show that an earlier change was lost.
+
+    A lost change raises no error anywhere. It only shows in the next before image of its row.
+    """
     return audit.broken_chains(dataset.table(spark, data_dir, "ad_binlog"))
 
 
+def overtaken_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads whose last change on the topic is not their newest one at the source.
+
+    A consumer that goes by offsets holds these ads in an outdated state, so they need resending.
+    """
+    return audit.overtaken_changes(dataset.unparsed(spark, data_dir, "change_topic"))
+
+
 def literal_mode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ads that a replica kept by the literal rules wrongly has or lacks."""
+    """The ads that a replica kept by the literal rules wrongly has or lacks.
+
+    It measures what would change by switching such a replica to the mirror rules.
+    """
     return audit.literal_drift(*_dump_and_log(spark, data_dir))
 
 
 def reconcile_replica_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the replica differs from the dump in each range of a hundred ids."""
-    source, replica = (dataset.table(spark, data_dir, name) for name in ("ads", "ad_replica"))
+    """How the replica differs from the dump in each range of a hundred ids.
+
+    Only the ranges that differ need to be copied again.
+    """
+    source, replica = dataset.tables(spark, data_dir, "ads", "ad_replica")
     return audit.reconcile_ranges(source, replica)
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extent and size of every logged transaction."""
+    """The extent and size of every logged transaction.
+
+    It finds the bulk changes, which a consumer must have room to apply at once.
+    """
     return transactions.summarize(dataset.table(spark, data_dir, "ad_binlog"))
 
 
+def undo_bulk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that would take back each bulk transaction, marked where a row changed since.
+
+    A mistaken mass update can then be reversed without restoring the whole table.
+    """
+    log = dataset.table(spark, data_dir, "ad_binlog")
+    return transactions.undo(log, transactions.bulk_transactions(log, BULK_ROWS))
+
+
 def resolve_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last id behind every former id."""
+    """The last id behind every former id.
+
+    Other tables that still refer to an old id can be pointed at the current one.
+    """
     return transactions.resolve_key_changes(dataset.table(spark, data_dir, "ad_binlog"))
 
 
 def transaction_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's transactions in groups that can be replayed in parallel."""
+    """Each day's transactions in groups that can be replayed in parallel.
+
+    No two groups of a day touch the same row, so order matters only within a group.
+    """
     return transactions.conflict_groups(dataset.table(spark, data_dir, "ad_binlog"))
 
 
 def resent_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change messages that were sent again."""
+    """The change messages that were sent again.
+
+    Capture delivers at least once. This shows how much a restart repeats, and how much later.
+    """
     return monitoring.resent_messages(dataset.table(spark, data_dir, "change_topic"))
 
 
 def capture_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long changes took from the source to the topic, hour by hour."""
-    return monitoring.capture_lag(dataset.table(spark, data_dir, "change_topic"))
+    """How long changes took from the source to the topic, hour by hour.
+
+    A replica can be no fresher than this, and a rising lag warns of an overloaded capture.
+    """
+    return monitoring.capture_lag(dataset.unparsed(spark, data_dir, "change_topic"))
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each consumer group still has to read."""
-    names = ("change_topic", "listing_topic")
-    topics = {name: dataset.table(spark, data_dir, name) for name in names}
-    return monitoring.consumer_lag(dataset.table(spark, data_dir, "consumer_offsets"), topics)
+    """What each consumer group still has to read.
+
+    Records and bytes are counted, since offsets have gaps and their difference overstates the lag.
+    """
+    offsets = dataset.table(spark, data_dir, "consumer_offsets")
+    return monitoring.consumer_lag(offsets, _topics(spark, data_dir))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume, peak hour and idle time of every partition of both topics.
+
+    It shows when a topic needs widening, and which partition has stopped receiving.
+    """
+    return monitoring.partition_load(_topics(spark, data_dir))
+
+
+def rejection_rates_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and share of change messages rejected for each reason, hour by hour.
+
+    Bad messages don't stop replication, so this is the figure to alert on.
+    """
+    return monitoring.rejection_rates(dataset.unparsed(spark, data_dir, "change_topic"))
+
+
+def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which logged tables are captured, and which entries of the capture list match nothing.
+
+    Names must match exactly, and a misspelt entry leaves a table uncaptured without any error.
+    """
+    return monitoring.coverage(*dataset.tables(spark, data_dir, "ad_binlog", "capture_list"))
 
 
 def change_log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of over ten minutes in which a database committed nothing."""
+    """The periods of over ten minutes in which a database committed nothing.
+
+    On a busy database they point to an outage, or to a stretch of the log that is missing.
+    """
     return monitoring.silences(dataset.table(spark, data_dir, "ad_binlog"))
 
 
 def change_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and value types of the change messages, and when each was seen."""
-    return monitoring.field_drift(dataset.table(spark, data_dir, "change_topic"), AD_FIELDS)
+    """The fields and value types of the change messages, and when each was seen.
+
+    It dates a schema change at the source and shows what the replica is not storing.
+    """
+    return monitoring.field_drift(dataset.unparsed(spark, data_dir, "change_topic"), AD_FIELDS)
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many rows of each table changed per day and in total so far."""
+    """About how many rows of each table changed per day and in total so far.
+
+    The cost of a merge follows this number and not the number of changes.
+    """
     return monitoring.changed_keys(dataset.table(spark, data_dir, "ad_binlog"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that hold about a hundredth of the log or more."""
+    """The keys that hold about a hundredth of the log or more.
+
+    All messages of a key share a partition, so these decide how evenly a topic can be loaded.
+    """
     return monitoring.hot_keys(dataset.table(spark, data_dir, "ad_binlog"))
 
 
 def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's live ads and their value, maintained from the log stream."""
+    """Each seller's live ads and their value, maintained from the log stream.
+
+    The totals table is current after every batch, also when ads are deleted or change hands.
+    """
     holdings = KeyedTable(spark, new_folder(spark, "holdings"), AD_KEY, live_totals.AD_HOLDING)
     holdings.start_from(dataset.path(data_dir, "ads"))
     totals = KeyedTable(spark, new_folder(spark, "totals"), ["seller"], live_totals.SELLER_TOTALS)
@@ -136,7 +244,10 @@ def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of each table's changes, maintained from the log stream."""
+    """Hourly counts of each table's changes, maintained from the log stream.
+
+    They feed a dashboard, so a log row that is delivered twice must count once.
+    """
     path = new_folder(spark, "counts")
     counts = KeyedTable(spark, path, live_totals.HOUR_KEY, live_totals.CHANGE_COUNTS)
     log = dataset.stream(spark, data_dir, "ad_binlog")

@@ -7,6 +7,7 @@ from rowtide.operators.envelopes import TABLE_NAME
 from rowtide.operators.graph import connected_components, follow_chains
 from rowtide.operators.ordered import as_of_join
 from rowtide.operators.skew import lookup
+from rowtide.plans.replication import row_log
 from rowtide.workspace import materialize
 
 
@@ -32,8 +33,42 @@ def summarize(log: DataFrame) -> DataFrame:
     )
 
 
+def bulk_transactions(log: DataFrame, min_rows: int) -> DataFrame:
+    """The ``txn_id`` of every transaction with at least ``min_rows`` distinct log rows."""
+    sizes = log.groupBy("txn_id").agg(F.count_distinct("log_pos").alias("size"))
+    return sizes.where(F.col("size") >= min_rows).select("txn_id")
+
+
+def undo(log: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The changes that take back each ``txn_id`` in ``chosen``: one per row that it left altered.
+
+    ``undo_op`` is ``c``, ``u`` or ``d``, and the values are those that the transaction found. Where
+    ``changed_since`` is true, applying the change would also overwrite a later one.
+    """
+    row = [*TABLE_NAME, "id"]
+    visits = row_log.key_visits(log)
+    altered = materialize(
+        lookup(visits, chosen, ["txn_id"], ["log_pos"], "left_semi")
+        .groupBy("txn_id", *row)
+        .agg(
+            F.min_by("found", "log_pos").alias("found"),
+            F.max_by("left_behind", "log_pos").alias("left_behind"),
+            F.max("log_pos").alias("last_pos"),
+        )
+        .where("found IS DISTINCT FROM left_behind")
+    )
+    newest = visits.groupBy(*row).agg(F.max("log_pos").alias("newest_pos"))
+    return lookup(altered, newest, row, spread_by=["txn_id"]).selectExpr(
+        "txn_id",
+        *row,
+        "if(found IS NULL, 'd', if(left_behind IS NULL, 'c', 'u')) AS undo_op",
+        "found.*",
+        "newest_pos > last_pos AS changed_since",
+    )
+
+
 def resolve_key_changes(log: DataFrame) -> DataFrame:
-    """For each update that changed a key, the ``final_id`` that the row reaches in ``hops`` moves."""
+    """For each update that changed a key, the ``final_id`` it leads to in ``hops`` moves."""
     moves = log.where("op = 'u' AND old_id <> id").select("log_pos", *TABLE_NAME, "old_id", "id")
     linked = as_of_join(
         moves,
@@ -54,19 +89,13 @@ def resolve_key_changes(log: DataFrame) -> DataFrame:
 def conflict_groups(log: DataFrame) -> DataFrame:
     """Group each day's transactions so that no two groups touch the same row.
 
-    The transactions that touch a row on one day are each linked to the least of them, which connects
-    them as well as all their pairs would. A group is named after its least transaction.
+    The transactions that touch a row on one day are each linked to the least of them, which
+    connects them as well as all their pairs would. A group is named after its least transaction.
     """
     days = materialize(log.groupBy("txn_id").agg(F.expr("date(max(committed_at)) AS commit_date")))
-    touches = log.selectExpr(
-        "txn_id",
-        "log_pos",
-        *TABLE_NAME,
-        "explode(if(old_id <> id, array(id, old_id), array(id))) AS id",
-    )
     size = log.count()
     row = ["commit_date", *TABLE_NAME, "id"]
-    dated = lookup(touches, days, ["txn_id"], spread_by=["log_pos"], size=size)
+    dated = lookup(row_log.key_visits(log), days, ["txn_id"], spread_by=["log_pos"], size=size)
     dated = materialize(dated.select(*row, "txn_id"))
     firsts = dated.groupBy(*row).agg(F.min("txn_id").alias("first"))
     links = lookup(dated, firsts, row, spread_by=["txn_id"], size=size)

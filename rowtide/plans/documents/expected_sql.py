@@ -1,6 +1,13 @@
 """What the document queries return, stated independently in DuckDB SQL."""
 
-from rowtide.plans.sql_fragments import ELEMENTS, integer, is_absent, json_object, string
+from rowtide.plans.sql_fragments import (
+    ELEMENTS,
+    fitting_rows,
+    integer,
+    is_absent,
+    json_object,
+    string,
+)
 
 _EXPORT = f"""
 parsed AS MATERIALIZED (SELECT *, {json_object("line_text")} AS j FROM doc_export),
@@ -101,7 +108,8 @@ ELEMENT_CHANGES = f"""
 WITH {_EXPORT}, {ELEMENTS},
 olds AS (SELECT *, true AS was FROM elements SEMI JOIN latest USING (object_id)),
 news AS (
-    SELECT object_id, generate_subscripts(c, 1)::INTEGER AS element_no, unnest(c) AS e, true AS stays
+    SELECT object_id, generate_subscripts(c, 1)::INTEGER AS element_no, unnest(c) AS e,
+        true AS stays
     FROM latest
 )
 SELECT object_id, element_no,
@@ -131,3 +139,13 @@ SELECT path,
 FROM nodes WHERE path IS NOT NULL
 GROUP BY ALL
 """
+
+FLAT_TABLE_WITH_EXPORT = f"SELECT * FROM flat_rows UNION ALL {fitting_rows(f'({FLAT_EXPORT})')}"
+
+SYNCED_CHILDREN = f"""
+SELECT object_id, element_no::INTEGER AS element_no, element.c1 AS c_c1, element.c2 AS c_c2
+FROM (
+    SELECT object_id, unnest(c) AS element, generate_subscripts(c, 1) AS element_no
+    FROM ({MERGED_COLLECTION})
+)
+"""

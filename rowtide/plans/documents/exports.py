@@ -3,29 +3,38 @@
 An export comes as lines: ``file_name``, ``line_no`` and ``line_text``. Later files sort later.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values
 from rowtide.operators.json_codec import decode_json
-from rowtide.operators.merge import UPSERT, as_actions, latest_per_key
+from rowtide.operators.merge import UPSERT, as_actions, latest_per_key, row_actions
 from rowtide.operators.nested import flatten_array
+from rowtide.plans.documents.loading import ELEMENT_KEY, flatten_collection
 from rowtide.schemas import DOCUMENT_FIELDS, FLAT_COLUMNS
 from rowtide.sources.files import write_columnar
 from rowtide.sources.lines import LINE, usable_lines
-from rowtide.sources.tables import AppendTarget, KeyedTable
+from rowtide.sources.tables import AppendTarget, Batch, KeyedTable
+from rowtide.streaming.runner import run_batches
 
 
 def _unchecked(value: Column) -> Column:
     return value
 
 
-def _versions(lines: DataFrame) -> DataFrame:
-    """Decoded lines with their ``object_id``. A document that has none gets the status ``no_id``."""
+def _documents(lines: DataFrame) -> DataFrame:
+    """Decoded lines with their ``status`` and, if they have one, their ``object_id``."""
     decoded = decode_json(lines, {"_id": _unchecked, **DOCUMENT_FIELDS}, "line_text")
     object_id = json_values.string(json_values.field(F.col("_id"), "$oid"))
+    return decoded.withColumn("object_id", object_id).drop("_id")
+
+
+def _versions(lines: DataFrame) -> DataFrame:
+    """Decoded lines, of which a document without an ``object_id`` gets the status ``no_id``."""
     status = F.expr("if(status = 'ok' AND object_id IS NULL, 'no_id', status)")
-    return decoded.withColumn("object_id", object_id).withColumn("status", status).drop("_id")
+    return _documents(lines).withColumn("status", status)
 
 
 def _usable(versions: DataFrame) -> DataFrame:
@@ -47,6 +56,26 @@ def flatten_export(
         return write_columnar(bucketed, path, format, ["b_bucket"]).drop("b_bucket")
 
 
+def load_exports(
+    lines: DataFrame,
+    target: AppendTarget,
+    refused: AppendTarget,
+    set_aside: AppendTarget,
+    checkpoint: str,
+    interval: timedelta | None = None,
+) -> None:
+    """Follow a stream of export lines into the flat table, appending each row exactly once.
+
+    Lines that aren't documents are ``set_aside``, and rows that the table can't hold ``refused``.
+    """
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        with usable_lines(rows, set_aside, batch) as documents:
+            flatten_collection(documents, target, refused, batch)
+
+    run_batches(_documents(lines), load, checkpoint, interval)
+
+
 def merge_export(lines: DataFrame, collection: KeyedTable, set_aside: AppendTarget) -> None:
     """Upsert an export's documents into a collection. The last version of each wins."""
     with usable_lines(_versions(lines), set_aside) as versions:
@@ -80,3 +109,12 @@ def element_changes(documents: DataFrame, lines: DataFrame) -> DataFrame:
         "pair.new.c1 AS after_c1",
         "pair.new.c2 AS after_c2",
     ).where("op IS NOT NULL")
+
+
+def sync_children(documents: DataFrame, lines: DataFrame, children: KeyedTable) -> None:
+    """Bring the child table of ``documents`` up to an export, writing only the changed elements."""
+    changes = element_changes(documents, lines).selectExpr(
+        *ELEMENT_KEY, "op", "after_c1 AS c_c1", "after_c2 AS c_c2"
+    )
+    numbered = changes.withColumn("load_no", F.lit(children.latest().number))
+    children.merge(row_actions(numbered, ELEMENT_KEY, "load_no"))

@@ -7,6 +7,7 @@ from rowtide.operators.columns import preview_rows, project_columns
 from rowtide.operators.constraints import conform_to_table, list_violations
 from rowtide.operators.nested import explode_array, flatten_array, flatten_struct
 from rowtide.schemas import FLAT_COLUMNS, FLAT_RULES
+from rowtide.session import core_count
 from rowtide.sources.tables import AppendTarget, Batch, Table
 from rowtide.streaming.write_policy import spread_for_sink
 
@@ -49,7 +50,7 @@ def size_profile(documents: DataFrame) -> DataFrame:
     """Documents, flat rows and text bytes for each power-of-two class of array length."""
     length = "array_size(c)"
     size_class = f"if({length} = 0, 0, shiftleft(1, length(bin({length})) - 1)) AS size_class"
-    text_bytes = "aggregate(c, 0L, (total, element) -> total + zeroifnull(octet_length(element.c1)))"
+    text_bytes = "aggregate(c, 0L, (total, item) -> total + zeroifnull(octet_length(item.c1)))"
     return documents.groupBy(F.expr(size_class)).agg(
         F.expr("count(*) AS documents"),
         F.expr(f"zeroifnull(sum({length})) AS flat_row_count"),
@@ -95,8 +96,7 @@ def missing_rows(documents: DataFrame, stored: DataFrame) -> DataFrame:
         "lot", F.expr(f"explode(sequence(0L, owed - 1, {MAX_COPIES_PER_TASK}L))")
     )
     copies = F.expr(f"explode(array_repeat(0, int(least(owed - lot, {MAX_COPIES_PER_TASK}))))")
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
-    further = lots.where("lot > 0").repartition(tasks, "lot")
+    further = lots.where("lot > 0").repartition(core_count(stored.sparkSession), *lots.columns)
     return lots.where("lot = 0").union(further).withColumn("copy", copies).select(*FLAT_COLUMNS)
 
 

@@ -22,6 +22,10 @@ def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_documents(spark, "parquet", options, DOCUMENT)
 
 
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.unparsed(spark, data_dir, "doc_export")
+
+
 def _flat_table(spark: SparkSession, data_dir: str) -> Table:
     table = Table(spark, new_folder(spark, "flat"), FLAT_ROW)
     return table.start_from(dataset.path(data_dir, "flat_rows"))
@@ -32,49 +36,74 @@ def _set_aside(spark: SparkSession) -> Table:
 
 
 def flatten_documents_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table after the collection has been appended to it, one row per array element."""
+    """The flat table after the collection has been appended to it, one row per array element.
+
+    This is the standing load for SQL users. Rows that the narrower columns can't hold are set aside
+    with the reason instead of being cut or failing the load.
+    """
     target = _flat_table(spark, data_dir)
     loading.flatten_collection(_collection(spark, data_dir), target, _set_aside(spark))
     return target.read()
 
 
 def load_missing_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that are appended to finish the flat table's interrupted load."""
+    """The rows that are appended to finish the flat table's interrupted load.
+
+    The table has no key, so simply loading again would double the rows that it already has.
+    """
     target = _flat_table(spark, data_dir)
     target.append(loading.missing_rows(_collection(spark, data_dir), target.read()))
     return target.added_by(target.latest())
 
 
 def reconcile_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the flat table differs from the collection, for each ``b``."""
+    """How the flat table differs from the collection, for each ``b``.
+
+    Missing rows, surplus copies and orphans have different causes, so they are counted apart.
+    """
     stored = dataset.table(spark, data_dir, "flat_rows")
     return loading.reconcile(_collection(spark, data_dir), stored)
 
 
 def check_flat_row_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of the collection that the flat table can't hold."""
+    """The values of the collection that the flat table can't hold.
+
+    Run it before a load to learn which columns need widening.
+    """
     return loading.limit_violations(_collection(spark, data_dir))
 
 
 def preview_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection's first twenty flat rows. Its nested and flat schemas go to the log."""
+    """The collection's first twenty flat rows. Its nested and flat schemas go to the log.
+
+    It is a quick look at what a load would write.
+    """
     schemas, rows = loading.preview(_collection(spark, data_dir))
     log.info(schemas)
     return rows
 
 
 def document_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the collection's array lengths are spread."""
+    """How the collection's array lengths are spread.
+
+    Long arrays, not the number of documents, decide how large a load is.
+    """
     return loading.size_profile(_collection(spark, data_dir))
 
 
 def spread_rows_for_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection's flat rows, each with the one of sixteen writers that wrote it."""
+    """The collection's flat rows, each with the one of sixteen writers that wrote it.
+
+    Rows are dealt out after flattening, so a huge array doesn't hold up one writer.
+    """
     return loading.write_spread(_collection(spark, data_dir), new_folder(spark, "spread")).read()
 
 
 def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection as a parent table joined with its child table."""
+    """The collection as a parent table joined with its child table.
+
+    Unlike the flat table, these two keep empty documents and the order of elements.
+    """
     parents, children = (Table(spark, new_folder(spark, name)) for name in ("parents", "children"))
     loading.normalize(_collection(spark, data_dir), parents, children)
     joined = parents.read().join(children.read(), "object_id", "left")
@@ -84,7 +113,10 @@ def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table gathered into documents, as read back from their JSON-lines export."""
+    """The flat table gathered into documents, as read back from their JSON-lines export.
+
+    This is the way back, for seeding a collection from a relational table.
+    """
     export = new_folder(spark, "export")
     documents = nest_rows(dataset.table(spark, data_dir, "flat_rows"), ["a", "b"], "c")
     files.write_json_lines(documents, export)
@@ -92,34 +124,70 @@ def nest_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_export_to_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's flat rows, as read back from a partitioned Parquet folder."""
-    lines = dataset.table(spark, data_dir, "doc_export")
+    """The export's flat rows, as read back from a partitioned Parquet folder.
+
+    It is the load for collections that are too large for a relational database.
+    """
+    lines = _export(spark, data_dir)
     return exports.flatten_export(lines, new_folder(spark, "flat"), _set_aside(spark))
 
 
+def stream_exports_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table after the export's lines have been streamed into it, a row per element.
+
+    New exports are picked up as they come, and a restart appends nothing twice.
+    """
+    target, refused = _flat_table(spark, data_dir), Table(spark, new_folder(spark, "refused"))
+    lines = dataset.stream(spark, data_dir, "doc_export")
+    exports.load_exports(lines, target, refused, _set_aside(spark), new_folder(spark, "checkpoint"))
+    return target.read()
+
+
 def upsert_exported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection after the export has been merged in, with what happened to each document."""
+    """The collection after the export has been merged in, with what happened to each document.
+
+    A document may have been exported several times. Its last version replaces it whole.
+    """
     collection = KeyedTable(spark, new_folder(spark, "collection"), ["object_id"], DOCUMENT)
     collection.start_from(dataset.path(data_dir, "nested_docs"))
     known = collection.read().selectExpr("object_id", "true AS was_known")
-    exports.merge_export(dataset.table(spark, data_dir, "doc_export"), collection, _set_aside(spark))
-    outcome = "CASE WHEN line IS NULL THEN 'kept' WHEN was_known THEN 'replaced' ELSE 'inserted' END"
+    exports.merge_export(_export(spark, data_dir), collection, _set_aside(spark))
+    outcome = "if(line IS NULL, 'kept', if(was_known, 'replaced', 'inserted'))"
     merged = collection.read(seq_as="line").join(known, "object_id", "left")
     return merged.withColumn("outcome", F.expr(outcome)).drop("line", "was_known")
 
 
 def diff_document_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes of array elements that the export amounts to."""
-    lines = dataset.table(spark, data_dir, "doc_export")
-    return exports.element_changes(_collection(spark, data_dir), lines)
+    """The inserts, updates and deletes of array elements that the export amounts to.
+
+    A rewritten document usually changes few elements, and a child table needs only those.
+    """
+    return exports.element_changes(_collection(spark, data_dir), _export(spark, data_dir))
+
+
+def sync_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection's child table after the export's element changes have been merged into it.
+
+    It keeps the relational copy current without loading the collection again.
+    """
+    documents = _collection(spark, data_dir)
+    children = KeyedTable(spark, new_folder(spark, "children"), loading.ELEMENT_KEY)
+    children.replace(loading.flat_rows(documents).drop("a", "b"))
+    exports.sync_children(documents, _export(spark, data_dir), children)
+    return children.read()
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field path of the export, the types that it takes and how often."""
-    return inference.profile_paths(dataset.table(spark, data_dir, "doc_export"), "line_text")
+    """Every field path of the export, the types that it takes and how often.
+
+    Every line is read, so a field or type that occurs only once is found too.
+    """
+    return inference.profile_paths(_export(spark, data_dir), "line_text")
 
 
 def flatten_inferred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export flattened at every depth, by a schema that is inferred from all of it."""
-    lines = dataset.table(spark, data_dir, "doc_export")
-    return inference.flatten_inferred(lines, "line_text", keep=LINE)
+    """The export flattened at every depth, by a schema that is inferred from all of it.
+
+    It makes a collection usable from SQL before anyone has declared its schema.
+    """
+    return inference.flatten_inferred(_export(spark, data_dir), "line_text", keep=LINE)

@@ -148,7 +148,8 @@ SELECT event_date, product,
         PARTITION BY event_date, product ORDER BY price_with_kdv DESC, id))::INTEGER AS place,
     id, price_with_kdv
 FROM (
-    SELECT timestamp_column::DATE AS event_date, product, id, max(price * (1 + kdv)) AS price_with_kdv
+    SELECT timestamp_column::DATE AS event_date, product, id,
+        max(price * (1 + kdv)) AS price_with_kdv
     FROM listing_events GROUP BY ALL
 )
 WHERE event_date IS NOT NULL AND id IS NOT NULL AND price_with_kdv IS NOT NULL
@@ -185,7 +186,8 @@ WITH marked AS (
     FROM listing_events WHERE id IS NOT NULL AND timestamp_column IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY id ORDER BY t) AS session FROM marked
+    SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY id ORDER BY t) AS session
+    FROM marked
 )
 SELECT id, min(t) AS first_seen, max(t) AS last_seen, count(*) AS listings,
     min(price) AS low_price, max(price) AS high_price
@@ -242,3 +244,27 @@ SELECT hour_start, file_no::INTEGER AS file_no, count(*) AS row_count,
     min(arrival_no) AS first_arrival_no, max(arrival_no) AS last_arrival_no
 FROM filed GROUP BY ALL
 """
+
+PRICED_FILES = f"""
+WITH published AS (
+    SELECT *, timestamp_column::TIMESTAMP AS sent_at, {window_start("sent_at")} AS window_start
+    FROM ({PUBLISHED_LISTINGS})
+)
+SELECT {PRICED_COLUMNS} FROM published
+WHERE window_start + INTERVAL 125 SECOND <= (SELECT max(sent_at) FROM published)
+"""
+
+CLOSING_TIMES = f"""
+WITH {WINDOWED},
+windows AS (
+    SELECT window_start, window_end, count(*) AS row_count FROM windowed
+    WHERE window_start IS NOT NULL GROUP BY ALL
+),
+advances AS (
+    SELECT arrival_no, arrived_at, timestamp_column - INTERVAL 5 SECOND AS watermark FROM windowed
+    WHERE timestamp_column IS NOT NULL AND (timestamp_column <= latest) IS NOT TRUE
+)
+SELECT window_start, row_count, arrival_no AS closing_arrival_no, arrived_at AS closed_at,
+    epoch_ms(date_trunc('millisecond', arrived_at)) - epoch_ms(window_end) AS latency_ms
+FROM windows ASOF LEFT JOIN advances ON window_end <= watermark
+"""

@@ -1,16 +1,26 @@
 """What the watermark costs: which listings of a recorded stream came too late for their window."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions import times
 from rowtide.operators.columns import add_price_with_tax
-from rowtide.operators.windows import WINDOW_SIZE, judge_lateness, tumble_start, with_latest_time
+from rowtide.operators.ordered import min_before, running
+from rowtide.operators.windows import (
+    WATERMARK_DELAY,
+    WINDOW_SIZE,
+    judge_lateness,
+    tumble_start,
+    with_latest_time,
+)
 from rowtide.plans.listings.pricing import PRICED_COLUMNS, TIME
 from rowtide.schemas import LISTING_VALUES, PRICED_LISTING
 from rowtide.sources.files import read_csv, write_csv
 from rowtide.sources.tables import Table
+from rowtide.workspace import materialize
 
 CANDIDATE_DELAYS = (0, 5, 30, 120, 600, 3600)
 
@@ -28,21 +38,24 @@ def corrections(listings: DataFrame) -> DataFrame:
     missed = (
         judge_lateness(timed, TIME, "arrival_no")
         .groupBy(*LISTING_VALUES, "window_start")
-        .agg(F.expr("every(verdict = 'late') AS missed"), F.expr("min(arrival_no) AS first_arrival_no"))
+        .agg(
+            F.expr("every(verdict = 'late') AS missed"),
+            F.expr("min(arrival_no) AS first_arrival_no"),
+        )
         .where("missed")
     )
     return add_price_with_tax(missed).select(*PRICED_COLUMNS, "first_arrival_no")
 
 
 def write_corrections(listings: DataFrame, live_output: str) -> DataFrame:
-    """Write the corrections as CSV files to ``<live_output>-corrections`` and return them as stored."""
+    """Write the corrections as CSV files to ``<live_output>-corrections`` and read them back."""
     folder = f"{live_output.rstrip('/')}-corrections"
     write_csv(corrections(listings), folder)
     return read_csv(listings.sparkSession, folder, f"{PRICED_LISTING}, first_arrival_no bigint")
 
 
 def delay_tradeoff(listings: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """For each watermark delay in seconds, the rows that it would find behind and that it would drop."""
+    """For each watermark delay in seconds, the rows that would be behind it and be dropped."""
     timed = listings.where(F.isnotnull(TIME)).select("arrival_no", TIME)
     latest = F.col("latest_time")
     lags = tumble_start(with_latest_time(timed, TIME, "arrival_no"), TIME).select(
@@ -55,5 +68,40 @@ def delay_tradeoff(listings: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
                    count_if(closed_for >= INTERVAL {delay:d} SECONDS) AS dropped_rows)"""
         for delay in delays
     ]
-    counts = lags.selectExpr(f"array({', '.join(per_delay)}) AS counts").selectExpr("inline(counts)")
-    return counts.withColumn("dropped_share", F.try_divide("dropped_rows", "timed_rows"))
+    return (
+        lags.selectExpr(f"array({', '.join(per_delay)}) AS counts")
+        .selectExpr("inline(counts)")
+        .withColumn("dropped_share", F.try_divide("dropped_rows", "timed_rows"))
+    )
+
+
+def closing_times(
+    listings: DataFrame, size: timedelta = WINDOW_SIZE, delay: timedelta = WATERMARK_DELAY
+) -> DataFrame:
+    """When the watermark closed each window that has listings, and which arrival did it.
+
+    ``latency_ms`` runs from the window's end to that arrival. It is long after an outage, negative
+    if a sender's clock ran ahead, and null while the window is open. A row closes every window
+    before the one that holds its time less the delay, so only each slot's first row matters.
+    """
+    time = F.col(TIME)
+    timed = listings.where(F.isnotnull(time))
+    windows = tumble_start(timed, TIME, size).groupBy("window_start").count()
+    slots = timed.groupBy(times.floor_time(time - F.lit(delay), size).alias("window_start")).agg(
+        F.min("arrival_no").alias("arrival_no"), F.min_by("arrived_at", "arrival_no").alias("at")
+    )
+    backward = -times.epoch_micros(F.col("window_start"))
+    both = materialize(windows.join(slots, "window_start", "full").withColumn("backward", backward))
+    closer = min_before(F.when(F.isnotnull("arrival_no"), F.struct("arrival_no", "at")))
+    window_end = times.epoch_millis(F.col("window_start") + F.lit(size))
+    return (
+        running(both, [], ["backward"], {"closer": closer})
+        .where("count > 0")
+        .select(
+            "window_start",
+            F.col("count").alias("row_count"),
+            F.col("closer.arrival_no").alias("closing_arrival_no"),
+            F.col("closer.at").alias("closed_at"),
+            (times.epoch_millis(F.col("closer.at")) - window_end).alias("latency_ms"),
+        )
+    )

@@ -1,5 +1,6 @@
 """Windowed pricing: the distinct listings of every event-time window, with VAT added."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from rowtide.operators.json_codec import decode_json
 from rowtide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, window_distinct
 from rowtide.schemas import LISTING_FIELDS, LISTING_VALUES, PRICED_LISTING
 from rowtide.sources.files import read_csv, write_columnar
-from rowtide.sources.topics import RECORD_COLUMNS, Topic, read_topic
+from rowtide.sources.topics import POSITION, RECORD_COLUMNS, Topic, read_topic
 from rowtide.streaming.event_time import closed_window_distinct
 from rowtide.streaming.runner import csv_sink, parquet_sink, run_together, write_csv_stream
 from rowtide.workspace import cached
 
+log = logging.getLogger(__name__)
+
 TIME = "timestamp_column"
 PRICED_COLUMNS = [*LISTING_VALUES, "price_with_kdv", "window_start"]
 
@@ -64,8 +67,9 @@ def price_topic(
     """
     decoded = decode_json(read_topic(spark, topic), LISTING_FIELDS)
     if strict:
-        failure = "format_string('%s in partition %d at offset %d', status, partition_no, msg_offset)"
-        decoded = decoded.withColumn("status", F.expr(f"if(status = 'ok', 'ok', raise_error({failure}))"))
+        failure = F.format_string("%s in partition %d at offset %d", "status", *POSITION)
+        checked = F.when(F.col("status") == "ok", "ok").otherwise(F.raise_error(failure))
+        decoded = decoded.withColumn("status", checked)
     judged = decoded.withColumn(
         "reason", F.expr(f"if(status = 'ok', if({TIME} IS NULL, 'no_time', NULL), status)")
     )
@@ -92,7 +96,9 @@ def compact_priced(
     """
     with cached(read_csv(spark, folder, PRICED_LISTING, torn="torn")) as records:
         stored = write_columnar(records.where("torn IS NULL").drop("torn"), path, format)
-        return stored, records.where("torn IS NOT NULL").count()
+        torn = records.where("torn IS NOT NULL").count()
+    log.info("Left out %d torn records of %s", torn, folder)
+    return stored, torn
 
 
 def window_totals(

@@ -27,7 +27,10 @@ def validate(lines: DataFrame) -> DataFrame:
         F.expr("if(status = 'ok', unhex(sha2(line_text, 256)), NULL) AS digest"),
     )
     classes = {"blank": "blank", "malformed": "bad_json", "mistyped": "bad_field", "valid": "ok"}
-    counts = [f"sum(if(status = '{status}', count, 0)) AS {name}_lines" for name, status in classes.items()]
+    counts = [
+        f"sum(if(status = '{status}', count, 0)) AS {name}_lines"
+        for name, status in classes.items()
+    ]
     return (
         classed.groupBy("file_name", "status", "digest")
         .count()

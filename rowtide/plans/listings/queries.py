@@ -15,7 +15,7 @@ from rowtide.sources.tables import Table
 from rowtide.sources.topics import Topic, read_topic, scan_topic
 from rowtide.streaming.runner import write_parquet_stream
 from rowtide.streaming.write_policy import write_adaptively, write_rolling_files
-from rowtide.workspace import new_folder
+from rowtide.workspace import new_folder, output_and_checkpoint
 
 # The models learn from the rows that arrived before this time.
 TRAINING_CUT = datetime(2026, 3, 15)
@@ -32,143 +32,230 @@ def _streamed(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.stream(spark, data_dir, "listing_events")
 
 
-def _output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
-    folder = new_folder(spark, label)
-    return f"{folder}/output", f"{folder}/checkpoint"
+def _publish_files(spark: SparkSession, data_dir: str) -> Topic:
+    topic = Topic(new_folder(spark, "topics"), "listings")
+    set_aside = Table(spark, new_folder(spark, "set-aside"))
+    publishing.publish(dataset.unparsed(spark, data_dir, "listing_lines"), topic, set_aside)
+    return topic
+
+
+def _price(spark: SparkSession, topic: Topic) -> DataFrame:
+    output, checkpoint = output_and_checkpoint(spark, "priced")
+    pricing.price_topic(spark, topic, output, new_folder(spark, "quarantine"), checkpoint)
+    return pricing.read_priced(spark, output)
 
 
 def validate_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each listing file are fit to be published, and what ails the others."""
-    return publishing.validate(dataset.table(spark, data_dir, "listing_lines"))
+    """How many lines of each listing file are fit to be published, and what ails the others.
+
+    A broken delivery can then be sent back before any of it reaches the topic.
+    """
+    return publishing.validate(dataset.unparsed(spark, data_dir, "listing_lines"))
 
 
 def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered and time-stamped listings that the files put on the topic."""
-    topic = Topic(new_folder(spark, "topics"), "listings")
-    set_aside = Table(spark, new_folder(spark, "set-aside"))
-    publishing.publish(dataset.table(spark, data_dir, "listing_lines"), topic, set_aside)
+    """The numbered and time-stamped listings that the files put on the topic.
+
+    The ids are a gapless counter, which lets consumers notice lost messages.
+    """
+    topic = _publish_files(spark, data_dir)
     listing = F.from_json(F.col("msg_value").cast("string"), f"{LISTING}, timestamp_column string")
     return scan_topic(spark, topic).select(listing.alias("listing")).select("listing.*")
 
 
 def listing_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of listing messages that were lost on the way to the topic."""
-    return publishing.counter_gaps(dataset.table(spark, data_dir, "listing_topic"))
+    """The runs of listing messages that were lost on the way to the topic.
+
+    The sender numbers its messages, so any number that never arrived is a loss.
+    """
+    return publishing.counter_gaps(dataset.unparsed(spark, data_dir, "listing_topic"))
 
 
 def price_listings_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priced, distinct listings of the topic's closed windows, read back from the CSV files."""
-    output, checkpoint = _output_and_checkpoint(spark, "priced")
-    topic = dataset.topic(data_dir, "listing_topic")
-    pricing.price_topic(spark, topic, output, new_folder(spark, "quarantine"), checkpoint)
-    return pricing.read_priced(spark, output)
+    """The priced, distinct listings of the topic's closed windows, read back from the CSV files.
+
+    This is the standing pricing job. Windows last two minutes of event time and close five seconds
+    after their end. Unusable messages go to a quarantine.
+    """
+    return _price(spark, dataset.topic(data_dir, "listing_topic"))
+
+
+def publish_and_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV output of publishing the listing files to a topic and pricing that topic.
+
+    It runs both ends of the listing pipeline, with nothing but the topic between them.
+    """
+    return _price(spark, _publish_files(spark, data_dir))
 
 
 def backfill_priced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priced, distinct listings of every window of the recorded stream."""
+    """The priced, distinct listings of every window of the recorded stream.
+
+    It rebuilds the pricing output in one batch, with the late rows that the live job drops.
+    """
     return pricing.backfill(_recorded(spark, data_dir))
 
 
 def stream_window_vat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's count and value in every closed window."""
+    """Each product's count and value in every closed window.
+
+    A listing that was sent twice within a window counts once, as in the pricing output.
+    """
     totals = pricing.window_totals(_streamed(spark, data_dir))
-    return write_parquet_stream(totals, *_output_and_checkpoint(spark, "totals"))
+    return write_parquet_stream(totals, *output_and_checkpoint(spark, "totals"))
 
 
 def drop_late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each recorded listing came in time for its window."""
+    """Whether each recorded listing came in time for its window.
+
+    The watermark advances row by row, so the verdicts don't depend on batch boundaries. Kept and
+    dropped rows are stored in separate folders.
+    """
     table = lateness.sort_by_verdict(_recorded(spark, data_dir), new_folder(spark, "verdicts"))
     return table.read().select("arrival_no", "window_start", "watermark_at", "verdict")
 
 
 def late_row_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priced rows that the live output lacks, read back from their CSV files."""
+    """The priced rows that the live output lacks, read back from their CSV files.
+
+    Added to the live output, they complete it without rewriting any of its files.
+    """
     return lateness.write_corrections(_recorded(spark, data_dir), new_folder(spark, "priced"))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many listings each candidate watermark delay would lose."""
+    """How many listings each candidate watermark delay would lose.
+
+    A longer delay loses fewer rows but holds back all output. These are the figures to choose by.
+    """
     return lateness.delay_tradeoff(_recorded(spark, data_dir))
 
 
+def window_closing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each pricing window closed, and how long after its end that was.
+
+    Output appears only when later listings move the watermark, so this is how stale it gets.
+    """
+    return lateness.closing_times(_recorded(spark, data_dir))
+
+
 def vat_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net value, VAT and gross value by day and product, with subtotals."""
+    """Net value, VAT and gross value by day and product, with subtotals.
+
+    It counts the distinct listings of each window, late ones too, and so agrees with a backfill.
+    """
     return reports.vat_rollup(_recorded(spark, data_dir))
 
 
 def top_listings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three dearest ads of each day and product."""
+    """The three dearest ads of each day and product.
+
+    An ad takes one place at most, however often it was listed.
+    """
     return reports.dearest(_recorded(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and upper quantiles of each product's gross price."""
+    """The approximate median and upper quantiles of each product's gross price.
+
+    Unlike a mean, they describe the usual price in spite of a few absurd ones.
+    """
     return reports.price_quantiles(_recorded(spark, data_dir))
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows in which arrivals surged over those of the hour before."""
+    """The windows in which arrivals surged over those of the hour before.
+
+    They show how much spare capacity the pricing job needs, and when.
+    """
     return reports.traffic_spikes(_recorded(spark, data_dir))
 
 
 def archive_listings_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of each event date in a Parquet archive of the stream."""
+    """An account of each event date in a Parquet archive of the stream.
+
+    Later jobs read only the dates that they need. Archiving a date again replaces it.
+    """
     return reports.archive(_recorded(spark, data_dir), new_folder(spark, "archive"))
 
 
 def decode_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing topic landed as a typed table, with each message's status."""
+    """The listing topic landed as a typed table, with each message's status.
+
+    Nothing is dropped, so the table also accounts for the messages that couldn't be read.
+    """
     topic = dataset.topic(data_dir, "listing_topic")
-    return streams.land(spark, topic, *_output_and_checkpoint(spark, "landed"))
+    return streams.land(spark, topic, *output_and_checkpoint(spark, "landed"))
 
 
 def stream_relisting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed sessions in which an ad was listed again and again."""
+    """The closed sessions in which an ad was listed again and again.
+
+    Half an hour without a listing ends a session. Long ones reveal automated relisting.
+    """
     sessions = streams.relisting_sessions(_streamed(spark, data_dir))
-    return write_parquet_stream(sessions, *_output_and_checkpoint(spark, "sessions"))
+    return write_parquet_stream(sessions, *output_and_checkpoint(spark, "sessions"))
 
 
 def stream_sliding_arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrival rate and the delayed rows over a sliding window of ten minutes."""
-    folders = _output_and_checkpoint(spark, "rates")
+    """The arrival rate and the delayed rows over a sliding window of ten minutes.
+
+    It is a signal for scaling, so open windows are reported at once.
+    """
+    folders = output_and_checkpoint(spark, "rates")
     return streams.track_arrival_rate(_streamed(spark, data_dir), *folders).read()
 
 
 def stream_drop_resent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first copy of every listing."""
-    folders = _output_and_checkpoint(spark, "first-copies")
+    """The first copy of every listing.
+
+    Delivery is at least once, and a copy may follow any time later.
+    """
+    folders = output_and_checkpoint(spark, "first-copies")
     return streams.keep_first_copies(_streamed(spark, data_dir), *folders).read().drop("event_date")
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad's latest priced listing by event time."""
-    folders = _output_and_checkpoint(spark, "latest")
+    """Each ad's latest priced listing by event time.
+
+    It is a lookup table of current offers, which a straggler must not set back.
+    """
+    folders = output_and_checkpoint(spark, "latest")
     return streams.keep_latest(_streamed(spark, data_dir), *folders).read()
 
 
 def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing with its gross price and its ad's title, seller and price."""
-    output, checkpoint = _output_and_checkpoint(spark, "enriched")
+    """Every listing with its gross price and its ad's title, seller and price.
+
+    Consumers then need no lookup of their own. Listings of unknown ads are kept and marked.
+    """
+    output, checkpoint = output_and_checkpoint(spark, "enriched")
     target, ads = Table(spark, output, streams.ENRICHED), dataset.table(spark, data_dir, "ads")
     streams.enrich(_streamed(spark, data_dir), ads, target, checkpoint)
     return target.read()
 
 
 def stream_listing_next_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first change to each listing's ad in the hour after it was listed."""
+    """The first change to each listing's ad in the hour after it was listed.
+
+    It shows how soon sellers reprice or withdraw what they have just listed.
+    """
     log = row_log.of_table(dataset.stream(spark, data_dir, "ad_binlog"))
-    folders = _output_and_checkpoint(spark, "next-changes")
+    folders = output_and_checkpoint(spark, "next-changes")
     return streams.match_next_changes(_streamed(spark, data_dir), log, *folders).read()
 
 
 def write_by_time_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that the stream fills if they roll over hourly and at the mean hourly row count."""
+    """The files that the stream fills if they roll over hourly and at the mean hourly row count.
+
+    Quiet hours then still get a file of their own, and busy ones don't make oversized files.
+    """
     hour = times.floor_time(F.col("arrived_at"), FILE_SPAN)
     hourly = _recorded(spark, data_dir).groupBy(hour).count()
     rows, hours = hourly.agg(F.sum("count"), F.count("*")).first()
     table = write_rolling_files(
         _streamed(spark, data_dir),
-        *_output_and_checkpoint(spark, "rolling"),
+        *output_and_checkpoint(spark, "rolling"),
         clock="arrived_at",
         order="arrival_no",
         span=FILE_SPAN,
@@ -188,9 +275,12 @@ def write_by_time_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_adaptive_write_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flushes in which the listing topic's backlog is written as they adapt to the sink."""
+    """The flushes in which the listing topic's backlog is written as they adapt to the sink.
+
+    Flushes grow and use more writers in a surge, and shrink when the sink falls behind.
+    """
     records = read_topic(spark, dataset.topic(data_dir, "listing_topic"))
-    table = write_adaptively(records, *_output_and_checkpoint(spark, "flushed"), clock="broker_time")
+    table = write_adaptively(records, *output_and_checkpoint(spark, "flushed"), clock="broker_time")
     return (
         table.read()
         .withColumn("file", F.input_file_name())
@@ -206,19 +296,28 @@ def stream_adaptive_write_policy(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cut_count_or_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's listings in write batches that close at fifty rows or twelve hours."""
+    """Each product's listings in write batches that close at fifty rows or twelve hours.
+
+    It shows how full the batches of such a policy would be, and which limit would close them.
+    """
     listings = _recorded(spark, data_dir)
     batches = cut_batches(listings, ["product"], "arrival_no", "arrived_at", BATCH_ROWS, BATCH_AGE)
     return batches.withColumnsRenamed({"first": "first_arrival_no", "last": "last_arrival_no"})
 
 
 def forecast_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected arrivals in each hour of the day after the training cut."""
+    """The expected arrivals in each hour of the day after the training cut.
+
+    Capacity can then be added before the daily peak instead of during it.
+    """
     return models.forecast_hourly_load(_recorded(spark, data_dir), TRAINING_CUT)
 
 
 def predict_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price for each listing after the training cut, from its product and description."""
+    """A price for each listing after the training cut, from its product and description.
+
+    It can stand in for a missing price or expose an implausible one.
+    """
     listings = _recorded(spark, data_dir)
     is_past = F.col("arrived_at") < times.moment(TRAINING_CUT)
     predicted = models.predict_prices(listings.where(is_past), listings.where(~is_past))
@@ -226,7 +325,10 @@ def predict_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A product, from its description, for each listing that has none or follows the training cut."""
+    """A product, judged by description, for each listing that has none or follows the cut.
+
+    Reports by product would otherwise lump the listings without one together.
+    """
     listings = _recorded(spark, data_dir)
     teaches = (F.col("arrived_at") < times.moment(TRAINING_CUT)) & F.isnotnull("product")
     return models.predict_products(listings.where(teaches), listings.where(~teaches))

@@ -73,7 +73,7 @@ def traffic_spikes(
     factor: int = 3,
     min_rows: int = 10,
 ) -> DataFrame:
-    """The arrival windows with over ``factor`` times the mean count of the ``lookback`` before them.
+    """The arrival windows with over ``factor`` times the mean of the ``lookback`` before them.
 
     Each window passes its count on to the windows that look back on it, which needs no global sort
     and counts empty windows as 0. A window is judged only if it has a full lookback.
@@ -94,7 +94,7 @@ def traffic_spikes(
 
 
 def archive(listings: DataFrame, path: str, format: str = "parquet") -> DataFrame:
-    """Store listings by event date, replacing those dates, and account for each stored partition."""
+    """Store listings by event date, replacing those dates, and account for each partition."""
     dated = listings.withColumn("event_date", F.to_date(TIME))
     return (
         write_columnar(dated, path, format, ["event_date"])

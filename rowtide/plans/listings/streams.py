@@ -18,6 +18,7 @@ from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, Table
 from rowtide.sources.topics import POSITION, Topic, read_topic
 from rowtide.streaming.event_time import closed_sessions
 from rowtide.streaming.runner import batch_sink, run_batches, run_checkpointed, write_parquet_stream
+from rowtide.workspace import materialize
 
 ENRICHED = (
     "arrival_no bigint, id bigint, price_with_kdv double, ad_found boolean, title string, "
@@ -35,11 +36,12 @@ def land(
     """Append every record of a listing topic to a typed table. Only an ``ok`` one has values."""
     decoded = decode_json(read_topic(spark, topic), LISTING_FIELDS)
     values = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in LISTING_FIELDS]
-    return write_parquet_stream(decoded.selectExpr(*POSITION, "status", *values), path, checkpoint, interval)
+    landed = decoded.selectExpr(*POSITION, "status", *values)
+    return write_parquet_stream(landed, path, checkpoint, interval)
 
 
 def relisting_sessions(listings: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """The runs of an ad's listings that follow one another within ``gap``, each once it has closed."""
+    """The runs of an ad's listings that follow one another within ``gap``, once closed."""
     aggregates = [
         F.min(TIME).alias("first_seen"),
         F.max(TIME).alias("last_seen"),
@@ -102,7 +104,8 @@ def keep_first_copies(
             nearby = table.read().where(F.col("event_date").isin(dates) | F.isnull("event_date"))
             seen = nearby.select(F.struct(*content).alias("seen"))
             firsts = firsts.join(seen, F.struct(*content) == F.col("seen"), "left_anti")
-        table.append(firsts.select("arrival_no", *content, F.to_date(TIME).alias("event_date")), batch)
+        dated = firsts.select("arrival_no", *content, F.to_date(TIME).alias("event_date"))
+        table.append(dated, batch)
 
     run_batches(listings.select("arrival_no", *content), append_new, checkpoint, interval)
     return table
@@ -116,7 +119,8 @@ def keep_latest(
         "id", "arrival_no", "product", "description", "price", "kdv", "price_with_kdv", TIME
     )
     table = KeyedTable(listings.sparkSession, path, ["id"], usable.schema)
-    run_batches(as_actions(usable, UPSERT, F.struct(TIME, "arrival_no")), table.merge, checkpoint, interval)
+    upserts = as_actions(usable, UPSERT, F.struct(TIME, "arrival_no"))
+    run_batches(upserts, table.merge, checkpoint, interval)
     return table
 
 
@@ -138,20 +142,47 @@ def enrich(
     run_batches(gross, append, checkpoint, interval)
 
 
+def _next_changes(pool: DataFrame, within: timedelta) -> DataFrame:
+    """For each listing in a pool of listings and changes, its ad's first change ``within`` time."""
+    listings = pool.where("arrival_no IS NOT NULL").select("id", "time", "arrival_no")
+    changes = pool.where("arrival_no IS NULL").drop("arrival_no")
+    return (
+        as_of_join(listings, changes, ["id"], "time", "time", "log_pos", forward=True)
+        .where(F.col("match.time") <= F.col("time") + F.lit(within))
+        .selectExpr(
+            "arrival_no",
+            "id",
+            "match.log_pos",
+            "match.op",
+            "match.time AS committed_at",
+            "match.price AS new_price",
+        )
+    )
+
+
+def _partners(earlier: DataFrame, fresh: DataFrame, within: timedelta) -> DataFrame:
+    """The earlier rows that share an ad with the fresh ones and lie near enough to them in time."""
+    since, until = F.min("time") - F.lit(within), F.max("time") + F.lit(within)
+    in_reach = F.col("time").between(fresh.select(since).scalar(), fresh.select(until).scalar())
+    spans = fresh.groupBy("id").agg(since.alias("since"), until.alias("until"))
+    joined = lookup(earlier.where(in_reach), spans, ["id"], ["arrival_no", "log_pos"], "inner")
+    return joined.where("time BETWEEN since AND until").select(*fresh.columns)
+
+
 def match_next_changes(
     listings: DataFrame,
     log: DataFrame,
     path: str,
     checkpoint: str,
     within: timedelta = timedelta(hours=1),
-    lateness: timedelta = timedelta(hours=36),
     interval: timedelta | None = None,
 ) -> KeyedTable:
-    """Keep a table of the first change that each listing's ad has ``within`` a time of the listing.
+    """Keep a table of the first change to each listing's ad ``within`` a time of the listing.
 
-    A stream-stream join would pair each listing of a busy ad with all its changes of that time. This
-    takes the next change only, and replaces it if an earlier one turns up. Rows wait for partners
-    until the other stream has moved ``lateness`` past them.
+    A stream-stream join would pair each listing of a busy ad with all its changes of that time.
+    This takes the next change only, and replaces it if an earlier one turns up. The rows of both
+    streams wait in a narrow table, so a partner may come however late; a batch reads only the
+    stretch of that table that it can match.
     """
     spark = listings.sparkSession
     matches = KeyedTable(spark, path, ["arrival_no"], NEXT_CHANGE)
@@ -159,32 +190,14 @@ def match_next_changes(
     changed = log.selectExpr("id", "committed_at AS time", "log_pos", "op", "after_row.price")
     both = listed.unionByName(changed, allowMissingColumns=True)
     waiting = Table(spark, f"{checkpoint}/waiting", both.schema)
-    time, is_listing = F.col("time"), F.isnotnull("arrival_no")
+    earliest_wins = F.struct(-times.epoch_micros(F.col("committed_at")), F.bitwise_not("log_pos"))
 
     def match(rows: DataFrame, batch: Batch) -> None:
-        pool = rows.union(waiting.read(waiting.before(batch)))
-        probes = pool.where(is_listing).select(*listed.columns)
-        changes = pool.where(~is_listing).select(*changed.columns)
-        found = (
-            as_of_join(probes, changes, ["id"], "time", "time", "log_pos", forward=True)
-            .where(F.col("match.time") <= time + F.lit(within))
-            .selectExpr(
-                "arrival_no",
-                "id",
-                "match.log_pos",
-                "match.op",
-                "match.time AS committed_at",
-                "match.price AS new_price",
-            )
-        )
-        earliest_wins = F.struct(-times.epoch_micros(F.col("committed_at")), F.bitwise_not("log_pos"))
-        matches.merge(as_actions(found, UPSERT, earliest_wins), batch)
-
-        listings_at, changes_at = (side.select(F.max(time)).scalar() for side in (probes, changes))
-        expired = F.when(is_listing, time + F.lit(within + lateness) < changes_at).otherwise(
-            time + F.lit(lateness) < listings_at
-        )
-        waiting.replace(pool.where(~F.equal_null(expired, F.lit(True))), batch)
+        waiting.append(rows, batch)
+        pool, earlier = waiting.added_by(waiting.latest()), waiting.before(batch)
+        if earlier.number:
+            pool = materialize(pool.union(_partners(waiting.read(earlier), pool, within)))
+        matches.merge(as_actions(_next_changes(pool, within), UPSERT, earliest_wins), batch)
 
     run_batches(both, match, checkpoint, interval)
     return matches

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions import times
-from rowtide.operators.envelopes import cdc_encode, cdc_route, cdc_snapshot
+from rowtide.operators.envelopes import cdc_capture, cdc_encode, cdc_route, cdc_snapshot
 from rowtide.plans.replication import row_log
 from rowtide.plans.replication.consumer import ChangeConsumer, source_order
 from rowtide.schemas import AD_KEY
@@ -17,13 +17,32 @@ from rowtide.sources.topics import Topic, read_topic, write_topic
 from rowtide.streaming.runner import batch_sink, run_checkpointed, run_together
 
 
-def publish_snapshot(rows: DataFrame, topic: Topic, table: tuple[str, str] = row_log.ADS) -> None:
-    """Publish every row of a table as a snapshot message, which has no log position."""
+def _publish_unordered(
+    envelopes: DataFrame, topic: Topic, table: tuple[str, str], batch: Batch | None
+) -> None:
+    """Publish envelopes that have no log position. No two share a key, so any order will do."""
     source = {"db": F.lit(table[0]), "table": F.lit(table[1]), "snapshot": F.lit("true")}
-    messages = cdc_encode(cdc_snapshot(rows, AD_KEY), AD_KEY, source).select(
+    messages = cdc_encode(envelopes, AD_KEY, source).select(
         "msg_key", "msg_value", F.monotonically_increasing_id().alias("position")
     )
-    write_topic(messages, topic, Batch(f"snapshot of {topic.name}", 0))
+    write_topic(messages, topic, batch)
+
+
+def publish_snapshot(rows: DataFrame, topic: Topic, table: tuple[str, str] = row_log.ADS) -> None:
+    """Publish every row of a table as a snapshot message. A folder topic takes it only once."""
+    batch = Batch(f"snapshot of {topic.name}", 0)
+    _publish_unordered(cdc_snapshot(rows, AD_KEY), topic, table, batch)
+
+
+def publish_differences(
+    replica: DataFrame,
+    dump: DataFrame,
+    topic: Topic,
+    table: tuple[str, str] = row_log.ADS,
+    batch: Batch | None = None,
+) -> None:
+    """Publish the changes that turn a drifted replica into a dump, for its consumer to apply."""
+    _publish_unordered(cdc_capture(replica, dump, AD_KEY), topic, table, batch)
 
 
 def _unpublished(rows: DataFrame, published: Table) -> tuple[DataFrame, int | None]:

@@ -30,6 +30,12 @@ def source_order() -> Column:
     return source_integer("pos")
 
 
+def committed_offsets(offsets: DataFrame, group: str, topic: str) -> dict[int, int]:
+    """A group's first unread offset in each partition that has one: a row per partition at most."""
+    mine = offsets.where((F.col("group_name") == group) & (F.col("topic") == topic))
+    return dict(mine.select("partition_no", "next_offset").collect())
+
+
 @dataclass(frozen=True)
 class ConsumerGroup:
     """A group's place in a topic, kept in a table of ``OFFSET_KEY`` and ``next_offset``."""
@@ -39,9 +45,8 @@ class ConsumerGroup:
     topic: str
 
     def committed(self) -> dict[int, int]:
-        """The first unread offset of each partition that has one: a row per partition at most."""
-        mine = (F.col("group_name") == self.name) & (F.col("topic") == self.topic)
-        return dict(self.offsets.read().where(mine).select("partition_no", "next_offset").collect())
+        """The first unread offset of each partition that has one."""
+        return committed_offsets(self.offsets.read(), self.name, self.topic)
 
     def advance(self, records: DataFrame, batch: Batch) -> None:
         """Move the group past these records. An offset never moves back."""
@@ -68,7 +73,7 @@ class ChangeConsumer:
     def run(
         self, spark: SparkSession, topic: Topic, checkpoint: str, interval: timedelta | None = None
     ) -> None:
-        """Consume a topic from the checkpoint, else from the group's offsets, else from its start."""
+        """Consume a topic from the checkpoint, else the group's offsets, else its start."""
         start: Mapping[int, int] = self.group.committed() if self.group else {}
         run_checkpointed(spark, self.sink(read_topic(spark, topic, start), interval), checkpoint)
 

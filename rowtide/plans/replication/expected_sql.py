@@ -208,7 +208,8 @@ FROM ad_replica
 COMPACTED_TOPIC = """
 SELECT partition_no, msg_offset, msg_key, msg_value, broker_time FROM change_topic
 QUALIFY msg_key IS NULL OR (
-    msg_value IS NOT NULL AND msg_offset = max(msg_offset) OVER (PARTITION BY partition_no, msg_key))
+    msg_value IS NOT NULL
+    AND msg_offset = max(msg_offset) OVER (PARTITION BY partition_no, msg_key))
 """
 
 REPAIRED_CHANGES = rf"""
@@ -235,3 +236,10 @@ WHERE op IN ('c', 'u', 'r') AND id IS NOT NULL
     AND (new_price IS NOT NULL OR new_time IS NOT NULL)
     AND (new_price IS NOT NULL OR price_is_sound) AND (new_time IS NOT NULL OR time_is_sound)
 """
+
+RESYNCED_REPLICA = f"""
+SELECT s.id, s.title, s.description, s.price, s.seller,
+    CASE WHEN r.id IS NULL OR {ROWS_DIFFER} THEN date_trunc('second', s.created_at)
+         ELSE s.created_at END AS created_at
+FROM ads s LEFT JOIN ad_replica r ON r.id = s.id
+"""

@@ -26,12 +26,19 @@ _WRITTEN_IMAGE = (
     "struct<id bigint, title string, description string, price int, seller string, "
     "created_at string>"
 )
+_WRITTEN_PAYLOAD = (
+    f"struct<op string, before {_WRITTEN_IMAGE}, after {_WRITTEN_IMAGE}, source struct<pos bigint>>"
+)
 
 
 def _ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_log.of_table(dataset.table(spark, data_dir, "ad_binlog"))
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.unparsed(spark, data_dir, "change_topic")
+
+
 def _replica(spark: SparkSession, data_dir: str, start: str, schema: str = AD) -> KeyedTable:
     table = KeyedTable(spark, new_folder(spark, "replica"), AD_KEY, schema)
     return table.start_from(dataset.path(data_dir, start))
@@ -43,11 +50,10 @@ def _quarantine(spark: SparkSession) -> Table:
 
 def _published(spark: SparkSession, topic: Topic) -> DataFrame:
     """The ``topic``, ``key_id`` and payload fields of messages that this library wrote."""
-    payload = f"op string, before {_WRITTEN_IMAGE}, after {_WRITTEN_IMAGE}, source struct<pos bigint>"
     return scan_topic(spark, topic).selectExpr(
         "topic",
-        "from_json(string(msg_key), 'payload struct<id bigint>').payload.id AS key_id",
-        f"inline(array(from_json(string(msg_value), 'payload struct<{payload}>').payload))",
+        "bigint(get_json_object(string(msg_key), '$.payload.id')) AS key_id",
+        f"inline(array(from_json(string(msg_value), 'payload {_WRITTEN_PAYLOAD}').payload))",
     )
 
 
@@ -61,17 +67,30 @@ def _replicate(
 
 
 def replicate_changes_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica after the change topic's inserts, updates, deletes and snapshot rows."""
+    """The replica after the change topic's inserts, updates, deletes and snapshot rows.
+
+    This is the standing replication job. A message that can't be used goes to a quarantine with its
+    reason, so one bad record never stops the replica.
+    """
     return _replicate(spark, data_dir, Mode.MIRROR)
 
 
 def replicate_changes_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica after the change topic has been applied by its after images alone."""
+    """The replica after the change topic has been applied by its after images alone.
+
+    It reproduces a consumer that runs one statement per message, so that a team can switch over
+    without its table changing. Updates never insert, and snapshot rows and deletes without an after
+    image have no effect.
+    """
     return _replicate(spark, data_dir, Mode.LITERAL)
 
 
 def replicate_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica after taking over the change topic where the group ``replica_writer`` stopped."""
+    """The replica after taking over the change topic where the group ``replica_writer`` stopped.
+
+    A handover then needs no new snapshot. The group's offsets are saved after each merge, so they
+    are never ahead of the table.
+    """
     schema = dataset.TABLES["consumer_offsets"]
     offsets = KeyedTable(spark, new_folder(spark, "offsets"), OFFSET_KEY, schema)
     offsets.start_from(dataset.path(data_dir, "consumer_offsets"))
@@ -80,7 +99,10 @@ def replicate_from_committed_offsets(spark: SparkSession, data_dir: str) -> Data
 
 
 def replicate_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mirrored replica, with a column for each field that the source has gained."""
+    """The mirrored replica, with a column for each field that the source has gained.
+
+    A schema change at the source then needs no redeployment and loses no values.
+    """
     target = _replica(spark, data_dir, "ad_replica")
     topic, checkpoint = dataset.topic(data_dir, "change_topic"), new_folder(spark, "checkpoint")
     WideningConsumer(target, _quarantine(spark)).run(spark, topic, checkpoint)
@@ -88,7 +110,11 @@ def replicate_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_binlog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that capturing the listed tables puts on their topics."""
+    """The messages that capturing the listed tables puts on their topics.
+
+    This is the producing side of replication: every distinct log row becomes one JSON envelope with
+    full images, keyed by id so that a row's changes stay in order.
+    """
     broker = Topic(new_folder(spark, "topics"))
     capture.publish_log(
         dataset.stream(spark, data_dir, "ad_binlog"),
@@ -108,7 +134,11 @@ def publish_binlog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_table_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot messages that the ad table's dump puts on its topic."""
+    """The snapshot messages that the ad table's dump puts on its topic.
+
+    The log only covers what happens after capture starts, so consumers need these to learn of the
+    older rows.
+    """
     topic = Topic(new_folder(spark, "topics"), ADS_TOPIC)
     capture.publish_snapshot(dataset.table(spark, data_dir, "ads"), topic)
     values = [f"after.{name}" for name in AD_VALUES]
@@ -116,7 +146,11 @@ def snapshot_table_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_and_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new replica built from a topic that carries the ad table's snapshot and log."""
+    """A new replica built from a topic that carries the ad table's snapshot and log.
+
+    Capture and consumer run under one entry point but share nothing except the topic, and each
+    resumes from its own checkpoint.
+    """
     target = KeyedTable(spark, new_folder(spark, "replica"), AD_KEY, AD)
     capture.capture_and_replicate(
         dataset.table(spark, data_dir, "ads"),
@@ -130,7 +164,10 @@ def capture_and_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_captured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replicas of all listed tables after the log has been routed to them."""
+    """The replicas of all listed tables after the log has been routed to them.
+
+    One read of the log serves any number of tables, and their replicas always show the same moment.
+    """
     capture_list = dataset.table(spark, data_dir, "capture_list")
     replica_set = replicas.ReplicaSet(spark, new_folder(spark, "replicas"))
     replica_set.start_from({row_log.ADS: dataset.table(spark, data_dir, "ads")}, capture_list)
@@ -140,7 +177,10 @@ def replicate_captured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soft_delete_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the ad table in which removed ads stay, marked and with their last values."""
+    """A copy of the ad table in which removed ads stay, marked and with their last values.
+
+    Reports that refer to past ads keep working after the source has deleted them.
+    """
     target = _replica(spark, data_dir, "ads", replicas.SOFT_DELETE_SCHEMA)
     log = row_log.of_table(dataset.stream(spark, data_dir, "ad_binlog"))
     replicas.replicate_with_soft_deletes(log, target, new_folder(spark, "checkpoint"))
@@ -148,73 +188,121 @@ def soft_delete_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each change message is accepted, or why not."""
-    return topic_upkeep.screen(dataset.table(spark, data_dir, "change_topic"), _quarantine(spark))
+    """Whether each change message is accepted, or why not.
+
+    Rejected records are quarantined with their original bytes, so they can be examined and mended.
+    """
+    return topic_upkeep.screen(_messages(spark, data_dir), _quarantine(spark))
 
 
 def unwrap_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change topic as a typed table."""
-    changes = envelopes.cdc_unwrap(dataset.table(spark, data_dir, "change_topic"), AD_FIELDS, AD_KEY)
+    """The change topic as a typed table.
+
+    Analysts can then query the changes without knowing the envelope. A bad value costs its column,
+    not its row.
+    """
+    changes = envelopes.cdc_unwrap(_messages(spark, data_dir), AD_FIELDS, AD_KEY)
     return changes.select(*POSITION, "op", "before_id", *AD_FIELDS)
 
 
 def diff_tables_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that bring the replica level with the dump."""
-    old, new = (dataset.table(spark, data_dir, name) for name in ("ad_replica", "ads"))
-    changes = envelopes.cdc_capture(old, new, AD_KEY)
+    """The inserts, updates and deletes that bring the replica level with the dump.
+
+    It stands in for the log when that has expired, though it can't see the states in between.
+    """
+    changes = envelopes.cdc_capture(*dataset.tables(spark, data_dir, "ad_replica", "ads"), AD_KEY)
     return flatten_struct(flatten_struct(changes, "before"), "after").drop("before_id", "after_id")
 
 
+def resync_replica_over_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after its differences from the dump have been sent through its change topic.
+
+    This mends drift by the ordinary route: only differing rows travel, and the consumer stays the
+    table's only writer.
+    """
+    target = _replica(spark, data_dir, "ad_replica")
+    topic = Topic(new_folder(spark, "topics"), ADS_TOPIC)
+    capture.publish_differences(target.read(), dataset.table(spark, data_dir, "ads"), topic)
+    replicate_topic(spark, topic, target, _quarantine(spark), new_folder(spark, "checkpoint"))
+    return target.read()
+
+
 def upsert_dump_into_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica after the dump has been upserted, with what happened to each row."""
+    """The replica after the dump has been upserted, with what happened to each row.
+
+    It refreshes a replica in bulk without removing the rows that the dump lacks.
+    """
     target = _replica(spark, data_dir, "ad_replica")
     outcomes = replicas.upsert_dump(target, dataset.table(spark, data_dir, "ads"))
     return target.read().join(outcomes, AD_KEY)
 
 
 def update_existing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica with each row's last logged update applied, and that update's position."""
+    """The replica with each row's last logged update applied, and that update's position.
+
+    It suits a copy that holds a chosen set of ads and must not gain others.
+    """
     target = _replica(spark, data_dir, "ad_replica")
     replicas.apply_updates(target, _ad_log(spark, data_dir))
     return target.read(seq_as="applied_pos")
 
 
 def purge_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica without the rows that the log ends up deleting."""
+    """The replica without the rows that the log ends up deleting.
+
+    It clears out what a consumer has left behind that doesn't act on deletes.
+    """
     target = _replica(spark, data_dir, "ad_replica")
     replicas.purge_deleted(target, _ad_log(spark, data_dir))
     return target.read()
 
 
 def bootstrap_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A current replica made from the dump and the log, with the position that last set each row."""
+    """A current replica made from dump and log, with the position that last set each row.
+
+    Folding the backlog in one batch is far quicker than replaying it. The commit notes the log
+    position from which streaming can go on.
+    """
     target = _replica(spark, data_dir, "ads")
     replicas.catch_up(target, _ad_log(spark, data_dir))
     return target.read(seq_as="last_pos")
 
 
 def merge_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net action per ad that is committed to bring the dump up to the end of the log."""
+    """The net action per ad that is committed to bring the dump up to the end of the log.
+
+    A target gets one write per changed key, however often the key changed, and gets all or none.
+    """
     target = _replica(spark, data_dir, "ads")
     return replicas.merge_net_changes(target, _ad_log(spark, data_dir), Batch("ad_binlog", 0))
 
 
 def conform_replica_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica's rows as the source would take them, or with the rules that they break."""
+    """The replica's rows as the source would take them, or with the rules that they break.
+
+    Run it before restoring the source from the replica, whose columns allow more.
+    """
     source, refused = (Table(spark, new_folder(spark, name)) for name in ("source", "refused"))
     replicas.copy_back(dataset.table(spark, data_dir, "ad_replica"), source, refused, LOAD_TIME)
     return source.read().unionByName(refused.read(), allowMissingColumns=True)
 
 
 def compact_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the change topic that keeps only the latest record of each live key."""
+    """A copy of the change topic that keeps only the latest record of each live key.
+
+    A new consumer then reads one record per ad instead of the whole history.
+    """
     compacted = Table(spark, new_folder(spark, "compacted"))
     compacted.replace(topic_upkeep.compact(dataset.table(spark, data_dir, "change_topic")))
     return compacted.read()
 
 
 def widen_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change record with its place in a copy of the topic that has more partitions."""
+    """Every change record with its place in a copy of the topic that has more partitions.
+
+    More partitions allow more consumers. Copying, unlike adding partitions in place, keeps each
+    key's messages together and in order.
+    """
     wider = Topic(new_folder(spark, "topics"), ADS_TOPIC, WIDER_PARTITIONS)
     topic_upkeep.copy_to(dataset.table(spark, data_dir, "change_topic"), wider)
     return scan_topic(spark, wider).selectExpr(
@@ -228,6 +316,10 @@ def widen_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_quarantined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected change messages that can be mended, and whether a later one supersedes them."""
+    """The rejected change messages that can be mended, and whether a later one supersedes them.
+
+    A price like ``"12.50"`` or a time in another form leaves no doubt about what was meant. Mended
+    messages that are still current go to a retry topic.
+    """
     retry_topic = Topic(new_folder(spark, "topics"), f"{ADS_TOPIC}.retry")
-    return topic_upkeep.repair(dataset.table(spark, data_dir, "change_topic"), retry_topic)
+    return topic_upkeep.repair(_messages(spark, data_dir), retry_topic)

@@ -85,7 +85,7 @@ def merge_net_changes(target: MergeTarget, log: DataFrame, batch: Batch) -> Data
 def copy_back(
     replica: DataFrame, source: AppendTarget, refused: AppendTarget, load_time: str
 ) -> None:
-    """Copy replica rows to a table with the source's stricter rules, setting aside what breaks them."""
+    """Copy replica rows to a table with the source's stricter rules, or else to ``refused``."""
     fitting, unfit = conform_to_table(replica, source_ad_rules(load_time))
     refused.append(unfit)
     source.append(fitting)
@@ -110,7 +110,9 @@ class ReplicaSet:
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("replica", self._folder(*map(F.col, TABLE_NAME)))
 
-    def start_from(self, dumps: Mapping[tuple[str, str], DataFrame], capture_list: DataFrame) -> None:
+    def start_from(
+        self, dumps: Mapping[tuple[str, str], DataFrame], capture_list: DataFrame
+    ) -> None:
         """Load the dumps of the listed tables into a new set. Other replicas start empty."""
         named = [
             dump.select(F.lit(db_name).alias("db_name"), F.lit(name).alias("table_name"), "*")
@@ -160,14 +162,15 @@ def replicate_with_soft_deletes(
             .groupBy("id")
             .agg(F.max_by(version, "set_pos").alias("logged"))
         )
-        touched = (
+        touched = materialize(
             last_sets.join(target.read().select("id", version.alias("stored")), "id", "left")
             .select("id", F.greatest("logged", "stored").alias("latest"))
             .where("latest IS NOT NULL")
             .select("id", "latest.*")
         )
+        set_at = touched.select("id", "set_pos")
         marks = (
-            lookup(removals.read(), touched.select("id", "set_pos"), AD_KEY, ["removed_pos"], "inner")
+            lookup(removals.read(), set_at, AD_KEY, ["removed_pos"], "inner")
             .where("set_pos IS NULL OR removed_pos > set_pos")
             .groupBy("id")
             .agg(F.min_by("committed_at", "removed_pos").alias("deleted_at"))

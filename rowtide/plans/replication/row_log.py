@@ -45,6 +45,24 @@ def to_actions(
     return row_actions(to_changes(log, values, keep), AD_KEY, "log_pos")
 
 
+def key_visits(log: DataFrame) -> DataFrame:
+    """One row per ``id`` that a log row touches, with the images ``found`` and ``left_behind``.
+
+    A key change visits two ids. It ``starts`` at the old one, which it leaves empty.
+    """
+    visited = "explode(if(old_id <> id, array(old_id, id), array(id))) AS visited"
+    return log.selectExpr("*", visited).selectExpr(
+        "log_pos",
+        "txn_id",
+        "db_name",
+        "table_name",
+        "visited AS id",
+        "visited = coalesce(old_id, id) AS starts",
+        "if(visited = coalesce(old_id, id), before_row, NULL) AS found",
+        "if(visited = id, after_row, NULL) AS left_behind",
+    )
+
+
 def to_envelopes(log: DataFrame) -> DataFrame:
     """Add the images ``before`` and ``after``, as logged but with their keys."""
     return log.selectExpr(

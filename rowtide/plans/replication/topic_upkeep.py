@@ -16,9 +16,7 @@ from rowtide.workspace import materialize
 
 # Times that a consumer rejects but that leave no doubt: 2026-01-02T03:04:05.678Z and
 # 2026-01-02 03:04:05.
-_REPAIRABLE_TIME = (
-    rf"{times.DATE_FORM}(T{times.TIME_FORM}\.\d+Z| {times.TIME_FORM}(\.\d+)?)"
-)
+_REPAIRABLE_TIME = rf"{times.DATE_FORM}(T{times.TIME_FORM}\.\d+Z| {times.TIME_FORM}(\.\d+)?)"
 # The epoch milliseconds of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -111,10 +109,11 @@ def copy_to(records: DataFrame, topic: Topic) -> None:
     New offsets have no gaps and follow the old offset, then the old partition. The headers
     ``old_partition`` and ``old_offset`` let consumers translate their positions.
     """
+    new_partition = partition_of(F.col("msg_key"), F.xxhash64(*POSITION), topic.partitions)
     moved = records.select(
         F.col("partition_no").alias("old_partition"),
         F.col("msg_offset").alias("old_offset"),
-        partition_of(F.col("msg_key"), F.xxhash64(*POSITION), topic.partitions).alias("partition_no"),
+        new_partition.alias("partition_no"),
         "msg_key",
         "msg_value",
     )

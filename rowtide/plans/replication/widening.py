@@ -32,13 +32,13 @@ def common_type(types: Iterable[str]) -> str:
 def _new_field_types(changes: DataFrame) -> dict[str, list[str]]:
     """The column types that the values of each undeclared field call for."""
     value = F.col("value")
-    needed = F.coalesce(*[F.when(F.isnotnull(read(value)), name) for name, read in _READERS.items()])
+    fitting = [F.when(F.isnotnull(read(value)), name) for name, read in _READERS.items()]
     found = (
         changes.where("op <> 'd'")
         .select(F.explode("after"))
         .where(~json_values.is_absent(value))
         .groupBy("key")
-        .agg(F.collect_set(needed))
+        .agg(F.collect_set(F.coalesce(*fitting)))
         .orderBy("key")
         .take(MAX_NEW_COLUMNS + 1)
     )
@@ -50,7 +50,7 @@ class WideningConsumer(ChangeConsumer):
 
     A column appears with the field's first non-null value and is null in the rows written before,
     which are not rewritten for it. Its type widens from ``bigint`` to ``double``, and from anything
-    to ``string``, when later values need that. The list of added columns is committed with the rows.
+    to ``string``, when later values need that. The added columns are noted in each commit.
     """
 
     target: KeyedTable

@@ -86,15 +86,20 @@ messages AS (
     FROM parsed
 )"""
 
+
+def fitting_rows(flat_rows: str) -> str:
+    """Those flat rows that the flat table's columns can hold, cast to them."""
+    return f"""
+    SELECT a::INTEGER AS a, b::INTEGER AS b, c_c1, c_c2::INTEGER AS c_c2 FROM {flat_rows}
+    WHERE least(a, b, c_c2, 0) >= -2147483648 AND greatest(a, b, c_c2, 0) <= 2147483647
+        AND coalesce(length(c_c1), 0) <= 255"""
+
+
 # One row per array element of the document collection.
-ELEMENTS = """
+ELEMENTS = f"""
 elements AS (
     SELECT object_id, element_no::INTEGER AS element_no, a, b,
         element.c1 AS c_c1, element.c2 AS c_c2, element IS NULL AS element_is_null
     FROM (SELECT *, unnest(c) AS element, generate_subscripts(c, 1) AS element_no FROM nested_docs)
 ),
-fitting AS (
-    SELECT a::INTEGER AS a, b::INTEGER AS b, c_c1, c_c2::INTEGER AS c_c2 FROM elements
-    WHERE least(a, b, c_c2, 0) >= -2147483648 AND greatest(a, b, c_c2, 0) <= 2147483647
-        AND coalesce(length(c_c1), 0) <= 255
-)"""
+fitting AS ({fitting_rows("elements")})"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import schemas
 from rowtide.sources import topics
-from rowtide.sources.files import stream_parquet
+from rowtide.sources.files import spread_for_parsing, stream_parquet
+from rowtide.sources.lines import LINE
 
 _LINE = "file_name string, line_no bigint, line_text string"
 
@@ -34,6 +35,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path(data_dir, name))
 
 
+def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their names."""
+    return [table(spark, data_dir, name) for name in names]
+
+
+def unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON messages or lines, for a job that is going to parse them all."""
+    rows = table(spark, data_dir, name)
+    identity = LINE if "line_text" in rows.columns else topics.POSITION
+    return spread_for_parsing(rows, path(data_dir, name), identity)
+
+
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream whose backlog arrives at once."""
     return stream_parquet(spark, path(data_dir, name), TABLES[name])

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.session import core_count
+from rowtide.sources.storage import Folder
+
 # The CSV dialect: no header, quotes doubled, white space kept and times like 2026-01-02 03:04:05.
 # Null is an empty field and empty text is a pair of quotes.
 CSV_DIALECT = {
@@ -18,6 +21,10 @@ CSV_DIALECT = {
 }
 COLUMNAR_FORMATS = ("parquet", "orc")
 
+# The usual size of a Parquet row group, and how much compressed JSON is worth a task of its own.
+ROW_GROUP_BYTES = 128 * 2**20
+PARSE_TASK_BYTES = 64 * 2**10
+
 
 def read_documents(
     spark: SparkSession,
@@ -44,7 +51,8 @@ def read_json_lines(
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row to a new folder, with nulls written out."""
-    rows.write.json(path, ignoreNullFields=False)
+    in_microseconds = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    in_microseconds.json(path, ignoreNullFields=False)
 
 
 def stream_parquet(
@@ -58,6 +66,17 @@ def stream_parquet(
     return reader.parquet(path[:-1] + "[t]" if path.endswith(".parquet") else path)
 
 
+def spread_for_parsing(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Share out the rows of a lone Parquet file that has too few row groups to occupy the cores.
+
+    Parsing JSON costs far more than moving it. A folder or a large file is left to Spark's splits.
+    """
+    source, cores = Folder(rows.sparkSession, path), core_count(rows.sparkSession)
+    size = source.size() if source.is_file() else 0
+    tasks = min(cores, size // PARSE_TASK_BYTES)
+    return rows.repartition(tasks, *by) if tasks > 1 + size // ROW_GROUP_BYTES else rows
+
+
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Write rows to a new folder of CSV files that ``read_csv`` restores exactly."""
     rows.write.options(**CSV_DIALECT).csv(path, sep=sep)

@@ -26,6 +26,13 @@ from rowtide.sources.tables import Batch
 from rowtide.workspace import materialize
 
 LEDGER = "rowtide_batches"
+_CREATE_LEDGER = (
+    f"CREATE TABLE {LEDGER} (target VARCHAR(255) NOT NULL, writer VARCHAR(255) NOT NULL, "
+    "batch_no BIGINT NOT NULL, PRIMARY KEY (target, writer, batch_no))"
+)
+_FIND_BATCH = f"SELECT 1 FROM {LEDGER} WHERE target = ? AND writer = ? AND batch_no >= ?"
+_RECORD_BATCH = f"INSERT INTO {LEDGER} VALUES (?, ?, ?)"
+
 # Few databases gain from more connections than this; the options can override both values.
 WRITE_OPTIONS = {"numPartitions": "16", "batchsize": "10000"}
 
@@ -129,7 +136,7 @@ class JdbcTable:
                 _execute(connection, f"CREATE INDEX {stage}_key ON {stage} ({key_list})")
                 with self._transaction(connection):
                     if batch:
-                        _execute(connection, f"INSERT INTO {LEDGER} VALUES (?, ?, ?)", self.table, *batch)
+                        _execute(connection, _RECORD_BATCH, self.table, *batch)
                     for sql in self._statements(stage, identity, columns, quoted):
                         _execute(connection, sql)
 
@@ -173,13 +180,8 @@ class JdbcTable:
         with closing(catalog.getTables(connection.getCatalog(), None, name, None)) as tables:
             exists = tables.next()
         if not exists:
-            _execute(
-                connection,
-                f"CREATE TABLE {LEDGER} (target VARCHAR(255) NOT NULL, writer VARCHAR(255) NOT NULL, "
-                "batch_no BIGINT NOT NULL, PRIMARY KEY (target, writer, batch_no))",
-            )
-        seen = f"SELECT 1 FROM {LEDGER} WHERE target = ? AND writer = ? AND batch_no >= ?"
-        return _execute(connection, seen, self.table, *batch)
+            _execute(connection, _CREATE_LEDGER)
+        return _execute(connection, _FIND_BATCH, self.table, *batch)
 
     @contextmanager
     def _staging_table(self, connection: JavaObject, rows: DataFrame) -> Iterator[str]:

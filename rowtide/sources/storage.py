@@ -25,6 +25,10 @@ class Folder:
         """The number of bytes stored under a name."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def is_file(self, name: str = "") -> bool:
+        """Whether a name belongs to a file, as opposed to a folder or to nothing."""
+        return self._files.isFile(self._at(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         source = self._files.open(self._at(name))

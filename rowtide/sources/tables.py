@@ -46,7 +46,7 @@ class MergeTarget(Protocol):
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: the rows of ``seed``, if any, and of commits ``first`` to ``number``."""
+    """A table's state: the rows of ``seed``, if any, and of commits ``first`` to ``number``."""
 
     number: int = 0
     first: int = 1
@@ -59,7 +59,9 @@ class Commit:
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its writer, has been committed."""
-        return batch is not None and self.batches.get(batch.writer, batch.number - 1) >= batch.number
+        if batch is None or batch.writer not in self.batches:
+            return False
+        return self.batches[batch.writer] >= batch.number
 
 
 def _part(number: int) -> str:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
-from rowtide.sources.files import stream_parquet
+from rowtide.session import core_count
+from rowtide.sources.files import spread_for_parsing, stream_parquet
 from rowtide.sources.tables import Batch, Table
 
 KAFKA_SCHEME = "kafka://"
@@ -51,9 +52,16 @@ def kafka_options(topic: Topic) -> dict[str, str]:
     return {"kafka.bootstrap.servers": topic.location.removeprefix(KAFKA_SCHEME), **topic.options}
 
 
-def kafka_read_options(topic: Topic, start: Mapping[int, int] | None = None) -> dict[str, str]:
-    """The connector options that subscribe at the given offsets, else at the earliest."""
-    options = {"subscribe": topic.name, "startingOffsets": "earliest"}
+def kafka_read_options(
+    topic: Topic, tasks: int, start: Mapping[int, int] | None = None
+) -> dict[str, str]:
+    """The connector options that subscribe at the given offsets, else at the earliest.
+
+    The offset ranges are cut into ``tasks`` pieces, so a busy partition isn't read by one task.
+    """
+    if not topic.name:
+        raise ValueError("Reading from Kafka needs the topic's name")
+    options = {"subscribe": topic.name, "startingOffsets": "earliest", "minPartitions": str(tasks)}
     if start:
         earliest = dict.fromkeys(range(topic.partitions), -2)
         options["startingOffsets"] = json.dumps({topic.name: {**earliest, **start}})
@@ -89,22 +97,23 @@ def _named(records: DataFrame, topic: Topic) -> DataFrame:
 def read_topic(
     spark: SparkSession, topic: Topic, start: Mapping[int, int] | None = None
 ) -> DataFrame:
-    """Stream a topic's records. A partition begins at its ``start`` offset, else at the earliest."""
+    """Stream a topic's records, each partition from its ``start`` offset or else its earliest."""
     if topic.on_kafka:
-        records = spark.readStream.load(format="kafka", **kafka_read_options(topic, start))
-        return from_kafka(records).select(*RECORD_COLUMNS)
+        options = kafka_read_options(topic, core_count(spark), start)
+        return from_kafka(spark.readStream.load(format="kafka", **options)).select(*RECORD_COLUMNS)
     schema = f"{RECORD}, commit_no bigint, topic string"
     records = _named(stream_parquet(spark, topic.location, schema, topic.batch_limit), topic)
     if start:
         cases = " ".join(f"WHEN {no:d} THEN msg_offset >= {first:d}" for no, first in start.items())
         records = records.where(f"CASE partition_no {cases} ELSE true END")
-    return records.select(*RECORD_COLUMNS)
+    return spread_for_parsing(records.select(*RECORD_COLUMNS), topic.location, POSITION)
 
 
 def scan_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Everything that has been published so far, as a table of records with their ``topic``."""
     if topic.on_kafka:
-        return from_kafka(spark.read.load(format="kafka", **kafka_read_options(topic)))
+        options = kafka_read_options(topic, core_count(spark))
+        return from_kafka(spark.read.load(format="kafka", **options))
     return _named(_store(spark, topic).read(), topic)
 
 

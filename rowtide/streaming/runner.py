@@ -51,7 +51,9 @@ def start_checkpointed(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def run_together(spark: SparkSession, writers: dict[str, DataStreamWriter], checkpoint: str) -> None:
+def run_together(
+    spark: SparkSession, writers: dict[str, DataStreamWriter], checkpoint: str
+) -> None:
     """Run named queries side by side until all have ended. If one fails, the others are stopped."""
     queries = []
     try:
@@ -90,7 +92,9 @@ def run_batches(
     run_checkpointed(stream.sparkSession, batch_sink(stream, handle, interval), checkpoint)
 
 
-def parquet_sink(stream: DataFrame, path: str, interval: timedelta | None = None) -> DataStreamWriter:
+def parquet_sink(
+    stream: DataFrame, path: str, interval: timedelta | None = None
+) -> DataStreamWriter:
     """A writer that appends to a Parquet folder exactly once."""
     return with_write_policy(stream.writeStream.format("parquet").option("path", path), interval)
 
@@ -117,6 +121,6 @@ def write_csv_stream(
 def write_parquet_stream(
     stream: DataFrame, path: str, checkpoint: str, interval: timedelta | None = None
 ) -> DataFrame:
-    """Append a stream to a Parquet folder and, when the query has ended, return the folder's rows."""
+    """Append a stream to a Parquet folder and, when the query has ended, return its rows."""
     run_checkpointed(stream.sparkSession, parquet_sink(stream, path, interval), checkpoint)
     return stream.sparkSession.read.schema(stream.schema.toDDL()).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowtide.functions import times
 from rowtide.operators.ordered import assign_sequence_ids
 from rowtide.operators.skew import lookup
+from rowtide.session import core_count
 from rowtide.sources.tables import Batch, Table
 from rowtide.streaming.runner import run_batches
 from rowtide.workspace import cached
@@ -128,7 +129,7 @@ class AdaptiveWriter:
         return size, [*inner, last] if size else []
 
     def _flush(self, rows: DataFrame, size: int, progress: dict[str, object]) -> None:
-        writers = self.policy.writers(size, rows.sparkSession.sparkContext.defaultParallelism)
+        writers = self.policy.writers(size, core_count(rows.sparkSession))
         numbered = rows.withColumn("flush_no", F.lit(self.table.latest().number + 1))
         started = self.stopwatch()
         self.table.append(spread_for_sink(numbered, writers), notes=progress)

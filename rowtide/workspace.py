@@ -28,6 +28,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rowtide/{label}-{uuid.uuid4().hex}"
 
 
+def output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
+    """Unused paths for the output and the checkpoint of a streaming job that starts afresh."""
+    folder = new_folder(spark, label)
+    return f"{folder}/output", f"{folder}/checkpoint"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
