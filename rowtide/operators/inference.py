@@ -159,9 +159,9 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
 
     Nested names are joined by underscores. Where a path takes several scalar types, the commonest
     has the plain name and each other a column such as ``a_string``. Arrays become rows, with the
-    position in ``<name>_no``, and a lone value in an array's place counts as its only element.
-    Arrays at the same depth are laid side by side instead of being multiplied. Every document gives
-    at least one row.
+    position in ``<name>_no`` (``<name>_no_2`` for an array inside an array). A lone value in an
+    array's place counts as its only element. Arrays at the same depth are laid side by side instead
+    of being multiplied. Every document gives at least one row.
     """
     names = list(keep)
 

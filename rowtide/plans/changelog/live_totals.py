@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rowtide.functions import times
 from rowtide.operators.envelopes import TABLE_NAME
 from rowtide.operators.merge import DELETE, UPSERT, as_actions
+from rowtide.operators.narrowing import narrow_to
 from rowtide.plans.replication import row_log
 from rowtide.sources.tables import Batch, KeyedTable, Table
 from rowtide.streaming.runner import run_batches
+from rowtide.workspace import materialize
 
 AD_HOLDING = "id bigint, price int, seller string"
 SELLER_TOTALS = "seller string, live_ads bigint, price_total bigint, top_price int"
@@ -53,15 +55,14 @@ def maintain_seller_totals(
 
     def apply(actions: DataFrame, batch: Batch) -> None:
         holdings.merge(actions, batch)
-        if not totals.latest().number or actions.count() > KeyedTable.MAX_BROADCAST_KEYS:
+        if not totals.latest().number:
             totals.replace(seller_totals(holdings.read()), batch)
             return
-        changed = F.broadcast(actions.select("id"))
-        losers = holdings.read(holdings.before(batch)).join(changed, "id", "left_semi")
-        affected = losers.select("seller").union(actions.select("seller")).distinct().toDF("name")
-        is_affected = F.equal_null("seller", "name")
-        recounted = seller_totals(holdings.read().join(F.broadcast(affected), is_affected, "semi"))
-        rows = affected.join(recounted, is_affected, "left").drop("seller")
+        losers = narrow_to(holdings.read(holdings.before(batch)), actions, holdings.keys)
+        affected = materialize(losers.select("seller").union(actions.select("seller")).distinct())
+        recounted = seller_totals(narrow_to(holdings.read(), affected, ["seller"]))
+        named = affected.toDF("name")
+        rows = named.join(recounted, F.equal_null("seller", "name"), "left").drop("seller")
         action = F.when(F.isnull("live_ads"), DELETE).otherwise(UPSERT)
         commit_no = F.lit(totals.latest().number)
         totals.merge(as_actions(rows.withColumnRenamed("name", "seller"), action, commit_no), batch)

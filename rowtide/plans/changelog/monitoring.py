@@ -19,6 +19,7 @@ from rowtide.workspace import materialize
 HOUR = timedelta(hours=1)
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
+SKETCH_MERGERS = 1_000
 
 
 def resent_messages(records: DataFrame) -> DataFrame:
@@ -225,16 +226,24 @@ def changed_keys(log: DataFrame) -> DataFrame:
 def hot_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Every key with at least ``share`` of the log's rows, and none with less than half of that.
 
-    One pass fills a frequent-items sketch per task, and only the sketches are shuffled. With m
-    counters a count is off by at most 3.5 / m of all rows, here under a fifth of ``share``.
+    One pass fills a frequent-items sketch per task. Only the sketches are shuffled, and they are
+    merged in two steps so that no task receives them all. With m counters a count is off by at most
+    3.5 / m of all rows, here under a fifth of ``share``.
     """
     key = F.struct(*TABLE_NAME, "id")
     most, counters = int(2 / share), int(20 / share)
-    found = log.select(F.to_json(key).alias("key")).selectExpr(
-        f"approx_top_k(key, {most}, {counters}) AS top", "count(*) AS total"
+    merger = F.spark_partition_id() % SKETCH_MERGERS
+    sketches = (
+        log.select(F.to_json(key).alias("key"), merger.alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {counters}) AS sketch"), F.expr("count(*) AS n"))
+    )
+    # Spark can't combine zero sketches. With a constant group, an empty log gives no row instead.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n) AS total")
     )
     return (
-        found.selectExpr("inline(top)", "total")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total")
         .where(F.col("count") >= F.col("total") * share * 0.75)
         .withColumn("key", F.from_json("item", log.select(*TABLE_NAME, "id").schema))
         .selectExpr("key.*", "count AS estimated_rows")

@@ -46,7 +46,7 @@ def _usable(versions: DataFrame) -> DataFrame:
 def flatten_export(
     lines: DataFrame, path: str, set_aside: AppendTarget, format: str = "parquet", buckets: int = 8
 ) -> DataFrame:
-    """Flatten an export into a columnar folder and return the stored rows.
+    """Flatten an export into a new columnar folder, without a shuffle, and return the stored rows.
 
     The folder is partitioned by ``b_bucket``, which is ``b`` modulo ``buckets``.
     """

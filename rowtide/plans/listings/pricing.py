@@ -12,7 +12,7 @@ from rowtide.operators.columns import add_price_with_tax, project_columns
 from rowtide.operators.json_codec import decode_json
 from rowtide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, window_distinct
 from rowtide.schemas import LISTING_FIELDS, LISTING_VALUES, PRICED_LISTING
-from rowtide.sources.files import read_csv, write_columnar
+from rowtide.sources.files import in_large_files, read_csv, write_columnar
 from rowtide.sources.topics import POSITION, RECORD_COLUMNS, Topic, read_topic
 from rowtide.streaming.event_time import closed_window_distinct
 from rowtide.streaming.runner import csv_sink, parquet_sink, run_together, write_csv_stream
@@ -95,7 +95,8 @@ def compact_priced(
     Returns the stored rows and the number of records left out.
     """
     with cached(read_csv(spark, folder, PRICED_LISTING, torn="torn")) as records:
-        stored = write_columnar(records.where("torn IS NULL").drop("torn"), path, format)
+        sound = records.where("torn IS NULL").drop("torn")
+        stored = write_columnar(in_large_files(sound), path, format)
         torn = records.where("torn IS NOT NULL").count()
     log.info("Left out %d torn records of %s", torn, folder)
     return stored, torn

@@ -9,7 +9,8 @@ from rowtide.functions.numbers import exact_sum
 from rowtide.operators.columns import add_price_with_tax
 from rowtide.operators.windows import WINDOW_SIZE, tumble_start
 from rowtide.plans.listings.pricing import TIME, backfill
-from rowtide.sources.files import write_columnar
+from rowtide.sources.files import in_large_files
+from rowtide.sources.tables import Archive
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -93,17 +94,16 @@ def traffic_spikes(
     )
 
 
-def archive(listings: DataFrame, path: str, format: str = "parquet") -> DataFrame:
+def archive(listings: DataFrame, path: str) -> DataFrame:
     """Store listings by event date, replacing those dates, and account for each partition."""
+    table = Archive(listings.sparkSession, path, partition_by=["event_date"])
     dated = listings.withColumn("event_date", F.to_date(TIME))
-    return (
-        write_columnar(dated, path, format, ["event_date"])
-        .groupBy("event_date")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("min(arrival_no) AS first_arrival_no"),
-            F.expr("max(arrival_no) AS last_arrival_no"),
-            exact_sum(F.zeroifnull("price")).alias("price_total"),
-            F.expr("zeroifnull(sum(length(description))) AS description_chars"),
-        )
+    table.append(in_large_files(dated, table.partition_by))
+    stored = table.read()
+    return stored.groupBy("event_date").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("min(arrival_no) AS first_arrival_no"),
+        F.expr("max(arrival_no) AS last_arrival_no"),
+        exact_sum(F.zeroifnull("price")).alias("price_total"),
+        F.expr("zeroifnull(sum(length(description))) AS description_chars"),
     )

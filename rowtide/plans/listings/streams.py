@@ -9,6 +9,7 @@ from rowtide.functions import times
 from rowtide.operators.columns import add_price_with_tax
 from rowtide.operators.json_codec import decode_json
 from rowtide.operators.merge import UPSERT, as_actions
+from rowtide.operators.narrowing import narrow_to
 from rowtide.operators.ordered import as_of_join
 from rowtide.operators.skew import lookup
 from rowtide.operators.windows import WATERMARK_DELAY
@@ -102,7 +103,7 @@ def keep_first_copies(
         if table.latest().number:
             dates = rows.agg(F.collect_set(F.to_date(TIME).cast("string"))).first()[0]
             nearby = table.read().where(F.col("event_date").isin(dates) | F.isnull("event_date"))
-            seen = nearby.select(F.struct(*content).alias("seen"))
+            seen = narrow_to(nearby, rows, content).select(F.struct(*content).alias("seen"))
             firsts = firsts.join(seen, F.struct(*content) == F.col("seen"), "left_anti")
         dated = firsts.select("arrival_no", *content, F.to_date(TIME).alias("event_date"))
         table.append(dated, batch)
@@ -135,8 +136,11 @@ def enrich(
     details = ads.selectExpr("id", "true AS ad_found", "title", "seller", "price AS ad_price")
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        joined = lookup(rows, details, ["id"], spread_by=["arrival_no"]).fillna({"ad_found": False})
-        target.append(joined.select(*rows.columns, *details.columns[1:]), batch)
+        size = rows.count()
+        listed_ads = narrow_to(details, rows, ["id"], size)
+        joined = lookup(rows, listed_ads, ["id"], spread_by=["arrival_no"], size=size)
+        enriched = joined.fillna({"ad_found": False}).select(*rows.columns, *details.columns[1:])
+        target.append(enriched, batch)
 
     gross = add_price_with_tax(listings).select("arrival_no", "id", "price_with_kdv")
     run_batches(gross, append, checkpoint, interval)

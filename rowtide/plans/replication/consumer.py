@@ -11,14 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowtide.functions.json_values import Fields
 from rowtide.operators.envelopes import cdc_screen, source_integer
 from rowtide.operators.merge import UPSERT, Mode, as_actions, row_actions
-from rowtide.schemas import AD_FIELDS
+from rowtide.schemas import AD_FIELDS, CONSUMER_OFFSET
 from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, MergeTarget
 from rowtide.sources.topics import POSITION, RECORD_COLUMNS, Topic, read_topic
 from rowtide.streaming.runner import batch_sink, run_checkpointed
 from rowtide.workspace import cached
 
-OFFSET_KEY = ["group_name", "topic", "partition_no"]
-
 
 def offset_order() -> Column:
     """Order changes by their offset, then their partition."""
@@ -30,6 +28,11 @@ def source_order() -> Column:
     return source_integer("pos")
 
 
+def offsets_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of the ``next_offset`` that each group has to read in each partition of a topic."""
+    return KeyedTable(spark, path, ["group_name", "topic", "partition_no"], CONSUMER_OFFSET)
+
+
 def committed_offsets(offsets: DataFrame, group: str, topic: str) -> dict[int, int]:
     """A group's first unread offset in each partition that has one: a row per partition at most."""
     mine = offsets.where((F.col("group_name") == group) & (F.col("topic") == topic))
@@ -38,7 +41,7 @@ def committed_offsets(offsets: DataFrame, group: str, topic: str) -> dict[int, i
 
 @dataclass(frozen=True)
 class ConsumerGroup:
-    """A group's place in a topic, kept in a table of ``OFFSET_KEY`` and ``next_offset``."""
+    """A group's place in a topic, kept in an ``offsets_table``."""
 
     offsets: KeyedTable
     name: str

@@ -243,3 +243,11 @@ SELECT s.id, s.title, s.description, s.price, s.seller,
          ELSE s.created_at END AS created_at
 FROM ads s LEFT JOIN ad_replica r ON r.id = s.id
 """
+
+NEW_FIELDS = f"""
+WITH {CHANGE_MESSAGES}
+SELECT DISTINCT field.key FROM messages m, json_each(j, '$.payload.after') AS field
+WHERE op IN ('c', 'r', 'u') AND m.id IS NOT NULL AND price_is_sound AND time_is_sound
+    AND field.type <> 'NULL'
+    AND field.key NOT IN ('id', 'title', 'description', 'price', 'seller', 'created_at')
+"""

@@ -10,7 +10,7 @@ from rowtide.operators import envelopes
 from rowtide.operators.merge import Mode
 from rowtide.operators.nested import flatten_struct
 from rowtide.plans.replication import capture, replicas, row_log, topic_upkeep
-from rowtide.plans.replication.consumer import OFFSET_KEY, ConsumerGroup, replicate_topic
+from rowtide.plans.replication.consumer import ConsumerGroup, offsets_table, replicate_topic
 from rowtide.plans.replication.widening import WideningConsumer
 from rowtide.schemas import AD, AD_FIELDS, AD_KEY, AD_VALUES
 from rowtide.sources import dataset
@@ -91,8 +91,7 @@ def replicate_from_committed_offsets(spark: SparkSession, data_dir: str) -> Data
     A handover then needs no new snapshot. The group's offsets are saved after each merge, so they
     are never ahead of the table.
     """
-    schema = dataset.TABLES["consumer_offsets"]
-    offsets = KeyedTable(spark, new_folder(spark, "offsets"), OFFSET_KEY, schema)
+    offsets = offsets_table(spark, new_folder(spark, "offsets"))
     offsets.start_from(dataset.path(data_dir, "consumer_offsets"))
     group = ConsumerGroup(offsets, "replica_writer", "change_topic")
     return _replicate(spark, data_dir, Mode.MIRROR, group)

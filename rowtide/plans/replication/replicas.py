@@ -11,6 +11,7 @@ from rowtide.operators import merge
 from rowtide.operators.constraints import conform_to_table
 from rowtide.operators.envelopes import TABLE_NAME, cdc_route
 from rowtide.operators.merge import ACTION, DELETE, SEQ, UPDATE, UPSERT, as_actions
+from rowtide.operators.narrowing import narrow_to
 from rowtide.operators.skew import lookup
 from rowtide.plans.replication import row_log
 from rowtide.schemas import AD, AD_KEY, AD_VALUES, source_ad_rules
@@ -162,15 +163,18 @@ def replicate_with_soft_deletes(
             .groupBy("id")
             .agg(F.max_by(version, "set_pos").alias("logged"))
         )
+        size = actions.count()
+        stored = narrow_to(target.read(), actions, AD_KEY, size)
         touched = materialize(
-            last_sets.join(target.read().select("id", version.alias("stored")), "id", "left")
+            last_sets.join(stored.select("id", version.alias("stored")), "id", "left")
             .select("id", F.greatest("logged", "stored").alias("latest"))
             .where("latest IS NOT NULL")
             .select("id", "latest.*")
         )
         set_at = touched.select("id", "set_pos")
+        their_removals = narrow_to(removals.read(), set_at, AD_KEY, size)
         marks = (
-            lookup(removals.read(), set_at, AD_KEY, ["removed_pos"], "inner")
+            lookup(their_removals, set_at, AD_KEY, ["removed_pos"], "inner")
             .where("set_pos IS NULL OR removed_pos > set_pos")
             .groupBy("id")
             .agg(F.min_by("committed_at", "removed_pos").alias("deleted_at"))

@@ -109,7 +109,7 @@ def copy_to(records: DataFrame, topic: Topic) -> None:
     New offsets have no gaps and follow the old offset, then the old partition. The headers
     ``old_partition`` and ``old_offset`` let consumers translate their positions.
     """
-    new_partition = partition_of(F.col("msg_key"), F.xxhash64(*POSITION), topic.partitions)
+    new_partition = partition_of(F.col("msg_key"), F.struct(*POSITION), topic.partitions)
     moved = records.select(
         F.col("partition_no").alias("old_partition"),
         F.col("msg_offset").alias("old_offset"),

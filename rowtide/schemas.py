@@ -23,6 +23,7 @@ ROW_LOG = (
     f"op string, id bigint, old_id bigint, before_row struct<{AD_IMAGE}>, "
     f"after_row struct<{AD_IMAGE}>"
 )
+CONSUMER_OFFSET = "group_name string, topic string, partition_no int, next_offset bigint"
 LISTING = "id bigint, product string, description string, price bigint, kdv double"
 LISTING_EVENT = (
     f"arrival_no bigint, arrived_at timestamp_ntz, {LISTING}, timestamp_column timestamp_ntz"

@@ -15,7 +15,7 @@ TABLES = {
     "ad_binlog": schemas.ROW_LOG,
     "change_topic": topics.RECORD,
     "capture_list": "db_name string, table_name string",
-    "consumer_offsets": "group_name string, topic string, partition_no int, next_offset bigint",
+    "consumer_offsets": schemas.CONSUMER_OFFSET,
     "listing_events": schemas.LISTING_EVENT,
     "listing_topic": topics.RECORD,
     "listing_lines": f"{_LINE}, received_at timestamp_ntz",

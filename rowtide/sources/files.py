@@ -101,15 +101,16 @@ def read_csv(
 def write_columnar(
     rows: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store rows as few large Parquet or ORC files and return them as stored.
+    """Store rows in a new Parquet or ORC folder and return them as stored.
 
-    Rebalancing gathers each partition's rows but splits the large partitions over several writers.
-    Writing again replaces the partitions that receive rows; an unpartitioned folder must be new.
+    Nothing is shuffled, so each task writes a file to every partition that it has rows for.
     """
     if format not in COLUMNAR_FORMATS:
         raise ValueError(f"The format must be one of {COLUMNAR_FORMATS}, not {format!r}")
-    writer = rows.hint("rebalance", *map(F.col, partition_by)).write.format(format)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.save(path, mode="overwrite" if partition_by else "errorifexists")
+    rows.write.save(path, format, partitionBy=list(partition_by))
     return rows.sparkSession.read.load(path, format, rows.schema).select(*rows.columns)
+
+
+def in_large_files(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Gather rows so that writing them makes few large files. A large partition is still split."""
+    return rows.hint("rebalance", *map(F.col, partition_by))

@@ -16,6 +16,12 @@ class Folder:
     def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in ascending order."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._at(pattern)) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._at(pattern))

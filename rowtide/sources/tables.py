@@ -7,6 +7,7 @@ batches committed so far. Like a streaming checkpoint, this needs atomic renames
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple, Protocol, Self
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.operators.merge import ACTION, BOOKKEEPING, SEQ, UPSERT, net_actions
+from rowtide.operators.narrowing import split_by_keys
 from rowtide.sources.storage import Folder
 
 RECORD = "_commit.json"
@@ -163,17 +165,51 @@ class Table:
         self.folder.publish(staged, _part(commit.number))
 
     def _scan(self, commit: Commit, numbers: Sequence[int], seed: str | None = None) -> DataFrame:
+        rows = self._read_folders(commit, [_part(number) for number in numbers])
+        if not seed:
+            return rows
+        seeded = self.spark.read.schema(rows.schema).parquet(seed)
+        return seeded.unionByName(rows) if numbers else seeded
+
+    def _read_folders(self, commit: Commit, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema) if commit.schema else self._schema
         if schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
-        parts = [f"{self.folder.path}/{_part(number)}" for number in numbers]
         reader = self.spark.read.schema(schema)
-        if not parts:
-            return reader.parquet(*([seed] if seed else []))
-        seeded = reader.parquet(seed) if seed else None
-        rows = reader.option("basePath", self.folder.path).parquet(*parts)
-        rows = rows.select(*[f"`{name}`" for name in schema.names])
-        return rows if seeded is None else seeded.union(rows)
+        if names:
+            reader = reader.option("basePath", self.folder.path)
+        rows = reader.parquet(*[f"{self.folder.path}/{name}" for name in names])
+        return rows.select(*[f"`{name}`" for name in schema.names])
+
+
+class Archive(Table):
+    """A partitioned table in which an append replaces the partitions that it has rows for.
+
+    All of them change at once. Their old files stay, so a reader that has them open isn't harmed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str]):
+        super().__init__(spark, path, partition_by=partition_by)
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The newest version of every partition as of a commit, by default the latest."""
+        commit = commit or self.latest()
+        return self._read_folders(commit, [found[-1] for found in self._versions(commit)])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of the partition versions that have been replaced."""
+        versions = self._versions(self.latest())
+        return [f"{self.folder.path}/{name}" for found in versions for name in found[:-1]]
+
+    def _versions(self, commit: Commit) -> list[list[str]]:
+        """For each partition, the folders that hold its versions, oldest first."""
+        pattern = "/".join(f"{name}=*" for name in ["commit_no", *self.partition_by])
+        versions = defaultdict(list)
+        for name in self.folder.matches(pattern):
+            part, _, partition = name.partition("/")
+            if _part(commit.first) <= part <= _part(commit.number):
+                versions[partition].append(name)
+        return list(versions.values())
 
 
 class KeyedTable(Table):
@@ -185,7 +221,6 @@ class KeyedTable(Table):
     """
 
     MAX_PENDING_MERGES = 32
-    MAX_BROADCAST_KEYS = 1_000_000
 
     def __init__(
         self,
@@ -258,10 +293,9 @@ class KeyedTable(Table):
         actions = self._scan(commit, pending)
         if not commit.seed and not commit.rewritten:
             return actions if len(pending) == 1 else self._fold(actions)
-        if self._outweigh_base(commit, 0.1) or actions.count() > self.MAX_BROADCAST_KEYS:
-            return self._fold(base.union(actions))
-        # Few keys have changed, so the bulk of the base needs no shuffle.
-        changed = F.broadcast(actions.select(*self.keys))
-        untouched = base.join(changed, self.keys, "left_anti").fillna({ACTION: UPSERT})
-        touched = base.join(changed, self.keys, "left_semi").unionByName(actions)
-        return untouched.unionByName(self._fold(touched))
+        is_small = not self._outweigh_base(commit, 0.1)
+        if is_small and (parts := split_by_keys(base, actions, self.keys)):
+            touched, untouched = parts
+            changed = self._fold(touched.union(actions))
+            return untouched.fillna({ACTION: UPSERT}).unionByName(changed)
+        return self._fold(base.union(actions))

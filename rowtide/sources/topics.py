@@ -91,7 +91,9 @@ def _store(spark: SparkSession, topic: Topic) -> Table:
 
 
 def _named(records: DataFrame, topic: Topic) -> DataFrame:
-    return records.where(F.col("topic") == topic.name) if topic.name else records
+    """The records of a topic. Those of a dump carry no name and all count."""
+    belongs = (F.col("topic") == topic.name) | F.isnull("topic")
+    return records.where(belongs) if topic.name else records
 
 
 def read_topic(
@@ -118,8 +120,8 @@ def scan_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def partition_of(key: Column, keyless: Column, partitions: int) -> Column:
-    """The partition that a key's bytes belong to; the number ``keyless`` decides for a null key."""
-    spread = F.when(F.isnotnull(key), F.xxhash64(key)).otherwise(keyless)
+    """The partition that a key's bytes belong to; the value ``keyless`` decides for a null key."""
+    spread = F.when(F.isnotnull(key), F.xxhash64(key)).otherwise(F.xxhash64(keyless))
     return F.pmod(spread, F.lit(partitions)).cast("int")
 
 

@@ -48,7 +48,9 @@ def write_rolling_files(
     def write(rows: DataFrame, batch: Batch) -> None:
         placed = assign_sequence_ids(rows, [order], out="_place", within=["span_start"])
         if table.latest().number:
-            written = table.read().groupBy("span_start").agg(F.max("file_no").alias("file_no"))
+            earliest = rows.select(F.min("span_start")).scalar()
+            recent = table.read().where(F.col("span_start") >= earliest)
+            written = recent.groupBy("span_start").agg(F.max("file_no").alias("file_no"))
             placed = lookup(placed.drop("file_no"), written, ["span_start"], [order])
         file_no = F.expr(f"CAST(zeroifnull(file_no) + _place DIV {max_rows:d} + 1 AS int)")
         files = placed.withColumn("file_no", file_no).select(*labelled.columns)
