@@ -17,13 +17,13 @@ from rowtide.plans.catalog import all_queries
 from rowtide.plans.documents import exports, loading
 from rowtide.plans.listings import pricing, publishing
 from rowtide.plans.replication import capture, row_log
-from rowtide.plans.replication.consumer import ChangeConsumer, ConsumerGroup, offsets_table
+from rowtide.plans.replication.consumer import ORDERS, ChangeConsumer, ConsumerGroup, offsets_table
 from rowtide.plans.replication.widening import WideningConsumer
 from rowtide.session import build_session
 from rowtide.sources import dataset, files
 from rowtide.sources.jdbc import JdbcTable
 from rowtide.sources.lines import read_lines
-from rowtide.sources.tables import Batch, KeyedTable, Table
+from rowtide.sources.tables import Batch, KeyedTable, Table, open_table
 from rowtide.sources.topics import Topic
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -113,6 +113,7 @@ def _replicate(parser: ArgumentParser) -> Job:
     """Apply a change topic to a replica of the ad table."""
     parser.add_argument("--quarantine", required=True, help="the folder for unusable messages")
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.MIRROR)
+    parser.add_argument("--order", choices=ORDERS, default="offset", help="what orders the changes")
     parser.add_argument("--widen", action="store_true", help="add columns as new fields appear")
     parser.add_argument("--group", nargs=2, metavar=("NAME", "OFFSETS"), help="take over a group")
     _add_topic(parser)
@@ -127,7 +128,8 @@ def _replicate(parser: ArgumentParser) -> Job:
             group = ConsumerGroup(offsets, name, args.topic)
         kind = WideningConsumer if args.widen else ChangeConsumer
         target = _target(spark, args, schemas.AD, schemas.AD_KEY)
-        consumer = kind(target, Table(spark, args.quarantine), args.mode, group=group)
+        quarantine = Table(spark, args.quarantine)
+        consumer = kind(target, quarantine, args.mode, order=ORDERS[args.order], group=group)
         consumer.run(spark, _topic(args), args.checkpoint, args.every)
 
     return job
@@ -242,14 +244,22 @@ def _price(parser: ArgumentParser) -> Job:
 def _dump(parser: ArgumentParser) -> Job:
     """Write the current rows of a target folder as plain columnar files, for other tools."""
     parser.add_argument("--target", required=True, help="a folder that a job has committed to")
-    parser.add_argument("--keys", nargs="+", default=(), help="its key columns, if it has any")
     parser.add_argument("--output", required=True, help="a new folder")
     parser.add_argument("--format", choices=files.COLUMNAR_FORMATS, default="parquet")
 
     def job(spark: SparkSession, args: Namespace) -> None:
-        path = args.target
-        table = KeyedTable(spark, path, args.keys) if args.keys else Table(spark, path)
-        files.write_columnar(table.read(), args.output, args.format)
+        files.write_columnar(open_table(spark, args.target).read(), args.output, args.format)
+
+    return job
+
+
+def _superseded(parser: ArgumentParser) -> Job:
+    """Print the subfolders of a target that it no longer needs, for a retention job to remove."""
+    parser.add_argument("--target", required=True, help="a folder that a job has committed to")
+
+    def job(spark: SparkSession, args: Namespace) -> None:
+        for folder in open_table(spark, args.target).superseded_folders():
+            print(folder)
 
     return job
 
@@ -279,6 +289,7 @@ COMMANDS = {
     "publish": _publish,
     "price": _price,
     "dump": _dump,
+    "superseded": _superseded,
     "run": _run,
 }
 

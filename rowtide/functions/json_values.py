@@ -38,6 +38,11 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", MEMBERS)
 
 
+def has_members(value: Column) -> Column:
+    """Whether ``value`` is an object with at least one field."""
+    return F.coalesce(F.size(members(value)) > 0, F.lit(False))
+
+
 def elements(value: Column) -> Column:
     """The elements of an array; null for anything else."""
     return F.try_variant_get(value, "$", "array<variant>")
@@ -148,6 +153,16 @@ def read(value: Column, shape: Shape) -> Column:
     return shape(value)
 
 
+def _has_no_nulls(result: Column, shape: Shape) -> Column:
+    filled = F.isnotnull(result)
+    if isinstance(shape, Mapping):
+        for name, part in shape.items():
+            filled &= _has_no_nulls(result[name], part)
+    elif isinstance(shape, list):
+        filled &= F.forall(result, lambda element: _has_no_nulls(element, shape[0]))
+    return filled
+
+
 def fits(value: Column, result: Column, shape: Shape) -> Column:
     """Whether ``result = read(value, shape)`` lost nothing: each null in it was absent before."""
     intact = F.isnotnull(result)
@@ -155,6 +170,7 @@ def fits(value: Column, result: Column, shape: Shape) -> Column:
         for name, part in shape.items():
             intact &= fits(field(value, name), result[name], part)
     elif isinstance(shape, list):
+        # Taking the array apart again is costly, and needed only if the result has a null.
         each = F.zip_with(elements(value), result, lambda raw, typed: fits(raw, typed, shape[0]))
-        intact &= ~F.array_contains(each, False)
+        intact &= _has_no_nulls(result, shape) | ~F.array_contains(each, False)
     return intact | is_absent(value)

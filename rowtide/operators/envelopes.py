@@ -15,7 +15,7 @@ from pyspark.sql.types import TimestampNTZType
 from rowtide.functions import json_values, times
 from rowtide.functions.json_values import Fields
 from rowtide.operators.columns import compute_once
-from rowtide.operators.json_codec import json_bytes, parse_json
+from rowtide.operators.json_codec import json_bytes, parse_enclosed
 from rowtide.operators.merge import Mode, compare_tables
 
 TABLE_NAME = ["db_name", "table_name"]
@@ -67,34 +67,34 @@ def cdc_encode(changes: DataFrame, keys: Sequence[str], source: Mapping[str, Col
 
 
 def open_envelopes(records: DataFrame) -> DataFrame:
-    """Parse each ``msg_value`` once, without judging it.
+    """Parse each ``msg_value`` once, without judging it, and add its ``op``."""
+    parsed = parse_enclosed(records, "msg_value", "_message").withColumn("op", payload("op"))
+    return parsed.withColumn("op", json_values.string(F.col("op")))
 
-    Adds ``is_json_object``, the ``op``, and the fields of ``payload`` and ``after`` as maps of
-    variants, which are null where the message has no such object.
+
+def payload(*names: str, as_type: str = "variant") -> Column:
+    """An opened envelope's payload, or the part of it that nested field names lead to.
+
+    Ask for the smallest part that will do, because Spark copies it.
     """
-    parsed = parse_json(records, "msg_value", "_json", f"struct<payload:{json_values.MEMBERS}>")
-    opened = parsed.select(
-        *records.columns,
-        F.isnotnull("_json").alias("is_json_object"),
-        "_json.payload",
-        json_values.string(F.col("_json.payload.op")).alias("op"),
-    )
-    return opened.withColumn("after", json_values.members(F.col("payload.after")))
+    return F.try_variant_get("_message", ".".join(["$[0].payload", *names]), as_type)
 
 
 def source_integer(name: str) -> Column:
     """An integer field of an opened envelope's ``source``, such as ``pos`` or ``ts_ms``."""
-    return json_values.integer(json_values.field(F.col("payload.source"), name))
+    return json_values.integer(payload("source", name))
 
 
 def _typed(records: DataFrame, fields: Fields, keys: Sequence[str]) -> DataFrame:
-    before, after = F.col("payload.before"), F.col("after")
-    former = {
-        f"before_{key}": json_values.read(json_values.field(before, key), fields[key])
-        for key in keys
+    """Opened envelopes with the former key, the typed fields, and those as written in ``_new``."""
+    images = {
+        "_old": payload("before", as_type=json_values.object_of(keys)),
+        "_new": payload("after", as_type=json_values.object_of(fields)),
     }
-    image = {name: json_values.read(after[name], shape) for name, shape in fields.items()}
-    return open_envelopes(records).withColumns(former | image)
+    old, new = map(F.col, images)
+    former = {f"before_{key}": json_values.read(old[key], fields[key]) for key in keys}
+    image = {name: json_values.read(new[name], shape) for name, shape in fields.items()}
+    return open_envelopes(records).withColumns(images).withColumns(former | image).drop("_old")
 
 
 def cdc_unwrap(records: DataFrame, fields: Fields, keys: Sequence[str]) -> DataFrame:
@@ -103,43 +103,47 @@ def cdc_unwrap(records: DataFrame, fields: Fields, keys: Sequence[str]) -> DataF
     Adds ``op``, the former key and the fields of ``after``. What is missing or unusable gives null
     in that column alone.
     """
-    changes = _typed(records, fields, keys).where("size(payload) > 0")
-    return changes.drop("is_json_object", "payload", "after")
-
-
-def cdc_screen(
-    records: DataFrame, fields: Fields, keys: Sequence[str], mode: Mode = Mode.MIRROR
-) -> DataFrame:
-    """Open and type every record, and add the ``verdict``: ``accepted`` or the first fault.
+    has_payload = F.isnotnull(payload("op")) | json_values.has_members(payload())
+    return _typed(records, fields, keys).where(has_payload).drop("_message", "_new")
 
-    The faults are ``tombstone``, ``bad_json``, ``no_payload``, ``unknown_op``, ``no_after`` and
-    ``bad_value``. A mirrored delete needs only a key, in either image. The literal rules convert
-    without looking for null, so they also reject a null time and, outside deletes, a null number.
-    """
-    after, is_delete = F.col("after"), F.expr("op = 'd'")
 
+def _is_acceptable(fields: Fields, keys: Sequence[str], mode: Mode) -> Column:
     def present(names: Sequence[str]) -> Column:
         return reduce(and_, map(F.isnotnull, names), F.lit(True))
 
     def read_by(reader: json_values.Reader) -> list[str]:
         return [name for name, shape in fields.items() if shape is reader]
 
-    readable = [json_values.fits(after[name], F.col(name), shape) for name, shape in fields.items()]
+    new = F.col("_new")
+    readable = [json_values.fits(new[name], F.col(name), shape) for name, shape in fields.items()]
     sound_image = reduce(and_, readable, present(keys))
-    lacks_after = F.expr("after IS NULL OR size(after) = 0")
-    if Mode(mode) is Mode.MIRROR:
-        lacks_after &= ~is_delete
+    if mode is Mode.MIRROR:
         sound_delete = present(keys) | present([f"before_{key}" for key in keys])
     else:
         sound_delete = present([*keys, *read_by(json_values.iso_time)])
         sound_image &= sound_delete & present(read_by(json_values.truncated_int))
+    op = F.col("op")
+    return F.when(op == "d", sound_delete).when(op.isin("c", "u", "r"), sound_image)
+
+
+def cdc_screen(
+    records: DataFrame, fields: Fields, keys: Sequence[str], mode: Mode = Mode.MIRROR
+) -> DataFrame:
+    """Open and type every record, and add the ``verdict``: ``accepted`` or the first fault.
+
+    The faults are ``tombstone``, ``bad_json``, ``no_payload``, ``unknown_op``, ``no_after`` and
+    ``bad_value``. A mirrored delete needs only a key, in either image. The literal rules convert
+    without looking for null, so they also reject a null time and, outside deletes, a null number.
+    """
+    mode = Mode(mode)
+    needs_after = F.expr("op <> 'd'") if mode is Mode.MIRROR else F.lit(True)
     verdict = (
-        F.when(F.isnull("msg_value"), "tombstone")
-        .when(F.expr("NOT is_json_object"), "bad_json")
-        .when(F.expr("payload IS NULL OR size(payload) = 0"), "no_payload")
+        F.when(_is_acceptable(fields, keys, mode), "accepted")
+        .when(F.isnull("msg_value"), "tombstone")
+        .when(~json_values.is_object(F.try_variant_get("_message", "$[0]", "variant")), "bad_json")
+        .when(~json_values.has_members(payload()), "no_payload")
         .when(F.expr("op IS NULL OR op NOT IN ('c', 'u', 'd', 'r')"), "unknown_op")
-        .when(lacks_after, "no_after")
-        .when(F.when(is_delete, sound_delete).otherwise(sound_image), "accepted")
+        .when(needs_after & ~json_values.has_members(payload("after")), "no_after")
         .otherwise("bad_value")
     )
-    return compute_once(_typed(records, fields, keys), "verdict", verdict)
+    return compute_once(_typed(records, fields, keys), "verdict", verdict).drop("_new")

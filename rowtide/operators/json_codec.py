@@ -10,16 +10,24 @@ from rowtide.functions.json_values import Fields
 from rowtide.operators.columns import compute_once
 
 
-def parse_json(rows: DataFrame, column: str, out: str, as_type: str = "variant") -> DataFrame:
-    """Parse text or bytes; null unless they are one UTF-8 JSON value that casts to ``as_type``."""
-    # The parser stops after the first value and ignores what follows. So the text goes into an
-    # array, followed by its checksum, which is the second element only if the text was the first.
+def parse_enclosed(rows: DataFrame, column: str, out: str) -> DataFrame:
+    """Parse text or bytes into a variant that has the value at ``$[0]``.
+
+    It is null unless they are exactly one UTF-8 JSON value. Spark's parser stops after the first
+    value and ignores what follows. So the text goes into an array, followed by its checksum, which
+    is the second element only if the text was the first.
+    """
     text, seal = f"string(`{column}`)", f"string(crc32(`{column}`))"
     in_array = f"'[' || {text} || ',' || {seal} || ']'"
-    sealed = f"if(is_valid_utf8({text}), try_parse_json({in_array}), NULL)"
-    whole = F.expr(f"to_json(try_variant_get(_sealed, '$[1]')) = {seal}")
-    value = F.when(whole, F.try_variant_get("_sealed", "$[0]", as_type))
-    return compute_once(rows.withColumn("_sealed", F.expr(sealed)), out, value).drop("_sealed")
+    parsed = F.expr(f"if(is_valid_utf8({text}), try_parse_json({in_array}), NULL)")
+    checked = F.expr(f"if(to_json(try_variant_get(`{out}`, '$[1]')) = {seal}, `{out}`, NULL)")
+    return compute_once(rows.withColumn(out, parsed), out, checked)
+
+
+def parse_json(rows: DataFrame, column: str, out: str, as_type: str = "variant") -> DataFrame:
+    """Parse text or bytes; null unless they are one UTF-8 JSON value that casts to ``as_type``."""
+    enclosed = parse_enclosed(rows, column, out)
+    return compute_once(enclosed, out, F.try_variant_get(out, "$[0]", as_type))
 
 
 def decode_json(rows: DataFrame, fields: Fields, column: str = "msg_value") -> DataFrame:

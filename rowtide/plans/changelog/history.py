@@ -64,43 +64,54 @@ def restore(
     return cdc_apply(dump, row_log.to_changes(included), AD_KEY, "log_pos")
 
 
-def daily_totals(
-    dump: DataFrame, whole_log: DataFrame, table: tuple[str, str] = row_log.ADS
-) -> DataFrame:
-    """The table's ads, total price and sellers at the end of each day that the log spans.
+def _daily_moves(events: DataFrame) -> DataFrame:
+    """For each day that changed an ad, the ``ad`` that enters (``sign`` 1) and that leaves (-1).
 
-    Instead of rebuilding the table for every day, this sums up what each day changed. Every window
-    here runs over rows that are already reduced to one per day.
+    The dump's rows enter on a null day, which sorts first.
     """
     per_ad = Window.partitionBy("id").orderBy("day")
-    entering_and_leaving = """inline(filter(
-        array(struct(state AS ad, 1 AS sign), struct(previous AS ad, -1 AS sign)),
-        move -> move.ad.sets))"""
-    ad_days = (
-        timeline(dump, row_log.of_table(whole_log, table), ["price", "seller"])
-        .groupBy("id", F.to_date("committed_at").alias("day"))
+    return (
+        events.groupBy("id", F.to_date("committed_at").alias("day"))
         .agg(F.max(F.struct("log_pos", "sets", "price", "seller")).alias("state"))
         .withColumn("state", F.max("state").over(per_ad))
         .withColumn("previous", F.lag("state").over(per_ad))
-        .selectExpr("day", entering_and_leaving)
+        .selectExpr("day", "stack(2, state, 1, previous, -1) AS (ad, sign)")
+        .where("ad.sets")
     )
-    seller_days = (
-        ad_days.groupBy("ad.seller", "day")
-        .agg(F.sum("sign").alias("ads"), F.expr("sum(sign * bigint(ad.price)) AS price"))
-        .withColumn("held", F.sum("ads").over(Window.partitionBy("seller").orderBy("day")))
-        .withColumn("sellers", F.expr("if(seller IS NULL, 0, int(held > 0) - int(held > ads))"))
+
+
+def _seller_changes(moves: DataFrame) -> DataFrame:
+    """What each seller adds on each day to ``live_ads``, ``price_total`` and ``sellers``."""
+    gained_or_lost = "if(seller IS NULL, 0, int(held > 0) - int(held - live_ads > 0))"
+    return (
+        moves.groupBy("ad.seller", "day")
+        .agg(F.expr("sum(sign) AS live_ads"), F.expr("sum(sign * bigint(ad.price)) AS price_total"))
+        .withColumn("held", F.sum("live_ads").over(Window.partitionBy("seller").orderBy("day")))
+        .withColumn("sellers", F.expr(gained_or_lost))
     )
+
+
+def daily_totals(
+    dump: DataFrame, whole_log: DataFrame, table: tuple[str, str] = row_log.ADS
+) -> DataFrame:
+    """The table's ads, total price and sellers at the end of each day that the log spans.
+
+    Instead of rebuilding the table for every day, this sums up what each day changed. Every window
+    runs over rows that are already reduced to one per day.
+    """
+    events = timeline(dump, row_log.of_table(whole_log, table), ["price", "seller"])
     calendar = whole_log.selectExpr(
         "sequence(date(min(committed_at)), date(max(committed_at))) AS days"
     ).selectExpr("explode(days) AS day")
-    measures = {"live_ads": "ads", "price_total": "price", "sellers": "sellers"}
-    days = (
-        seller_days.unionByName(calendar, allowMissingColumns=True)
+    measures = ["live_ads", "price_total", "sellers"]
+    changes = (
+        _seller_changes(_daily_moves(events))
+        .unionByName(calendar, allowMissingColumns=True)
         .groupBy("day")
-        .agg(*[F.zeroifnull(F.sum(change)).alias(name) for name, change in measures.items()])
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
     )
     so_far = [F.sum(name).over(Window.orderBy("day")).alias(name) for name in measures]
-    return days.select(F.col("day").alias("snapshot_date"), *so_far).where("day IS NOT NULL")
+    return changes.select(F.col("day").alias("snapshot_date"), *so_far).where("day IS NOT NULL")
 
 
 def ads_as_of(listings: DataFrame, dump: DataFrame, log: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from rowtide.operators.envelopes import TABLE_NAME
 from rowtide.operators.merge import DELETE, UPSERT, as_actions
 from rowtide.operators.narrowing import narrow_to
 from rowtide.plans.replication import row_log
-from rowtide.sources.tables import Batch, KeyedTable, Table
+from rowtide.sources.tables import Batch, Journal, KeyedTable
 from rowtide.streaming.runner import run_batches
-from rowtide.workspace import materialize
+from rowtide.workspace import cached
 
 AD_HOLDING = "id bigint, price int, seller string"
 SELLER_TOTALS = "seller string, live_ads bigint, price_total bigint, top_price int"
@@ -39,6 +39,14 @@ def seller_totals(ads: DataFrame) -> DataFrame:
     )
 
 
+def _recount(sellers: DataFrame, ads: DataFrame, seq: int) -> DataFrame:
+    """Actions that set some sellers' totals anew, or delete them if they have no ads left."""
+    recounted = seller_totals(narrow_to(ads, sellers, ["seller"]))
+    rows = sellers.toDF("name").join(recounted, F.equal_null("seller", "name"), "left")
+    action = F.when(F.isnull("live_ads"), DELETE).otherwise(UPSERT)
+    return as_actions(rows.drop("seller").withColumnRenamed("name", "seller"), action, F.lit(seq))
+
+
 def maintain_seller_totals(
     log: DataFrame,
     holdings: KeyedTable,
@@ -58,14 +66,9 @@ def maintain_seller_totals(
         if not totals.latest().number:
             totals.replace(seller_totals(holdings.read()), batch)
             return
-        losers = narrow_to(holdings.read(holdings.before(batch)), actions, holdings.keys)
-        affected = materialize(losers.select("seller").union(actions.select("seller")).distinct())
-        recounted = seller_totals(narrow_to(holdings.read(), affected, ["seller"]))
-        named = affected.toDF("name")
-        rows = named.join(recounted, F.equal_null("seller", "name"), "left").drop("seller")
-        action = F.when(F.isnull("live_ads"), DELETE).otherwise(UPSERT)
-        commit_no = F.lit(totals.latest().number)
-        totals.merge(as_actions(rows.withColumnRenamed("name", "seller"), action, commit_no), batch)
+        losers = holdings.read_for(actions, holdings.before(batch))
+        with cached(losers.select("seller").union(actions.select("seller")).distinct()) as sellers:
+            totals.merge(_recount(sellers, holdings.read(), totals.latest().number), batch)
 
     run_batches(row_log.to_actions(log, ["price", "seller"]), apply, checkpoint, interval)
     if not totals.latest().number:
@@ -80,7 +83,7 @@ def maintain_change_counts(
     A row counts once however much later it is delivered again. For that, each log position sets one
     bit in a 64-bit word per count, and a batch recounts the bits of the hours that it spans.
     """
-    words = Table(log.sparkSession, f"{checkpoint}/words")
+    words = Journal(log.sparkSession, f"{checkpoint}/words")
     bits = [
         F.expr(f"if({condition}, shiftleft(1L, int(log_pos & 63)), 0) AS {name}")
         for name, condition in _COUNTED.items()

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values, times
-from rowtide.operators.envelopes import TABLE_NAME, cdc_screen, open_envelopes, source_integer
+from rowtide.operators.envelopes import (
+    TABLE_NAME,
+    cdc_screen,
+    open_envelopes,
+    payload,
+    source_integer,
+)
 from rowtide.operators.ordered import count_before, group_sum, min_before, running, sum_before
 from rowtide.operators.skew import lookup
 from rowtide.schemas import AD_FIELDS, AD_KEY
@@ -194,11 +200,11 @@ def rejection_rates(records: DataFrame) -> DataFrame:
 
 def field_drift(records: DataFrame, known: Iterable[str]) -> DataFrame:
     """Each field and JSON type in the after images, when it was seen and if it is ``known``."""
-    value = F.col("value")
+    fields, value = payload("after", as_type=json_values.MEMBERS), F.col("value")
     json_type = F.when(json_values.is_number(value), "number").otherwise(json_values.kind(value))
     return (
         open_envelopes(records)
-        .select("broker_time", F.explode("after").alias("field_name", "value"))
+        .select("broker_time", F.explode(fields).alias("field_name", "value"))
         .groupBy("field_name", json_type.alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

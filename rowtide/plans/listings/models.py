@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
 from rowtide.operators.skew import lookup
+from rowtide.workspace import cached
 
 HOUR = timedelta(hours=1)
 
@@ -20,11 +21,10 @@ RIDGE_PENALTY = 1.0
 LOG_PRICE_STEPS = 256
 
 
-def _with_words(listings: DataFrame) -> DataFrame:
-    """Add the description's distinct lower-case ``_words``. Every row also has the empty word."""
-    tokenizer = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{M}\p{N}]+")
-    split = tokenizer.transform(listings.withColumn("_text", F.coalesce("description", F.lit(""))))
-    return split.withColumn("_words", F.array_union(F.array(F.lit("")), "_words")).drop("_text")
+def _words(text: str) -> Column:
+    """The distinct lower-case words of a whole text, and the empty word, which every row has."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_union(F.array(F.lit("")), F.coalesce(found, F.array()))
 
 
 def forecast_hourly_load(listings: DataFrame, cut: datetime) -> DataFrame:
@@ -58,12 +58,11 @@ def predict_prices(training: DataFrame, listings: DataFrame) -> DataFrame:
     is a ridge regression on the logarithm, which the normal equations solve in one pass.
     """
     product = F.concat(F.lit("product="), F.coalesce(F.lower(F.trim("product")), F.lit("")))
-    terms = F.array_append("_words", product)
+    terms = F.array_append(_words("description"), product)
     label = F.rint(F.ln("price") * LOG_PRICE_STEPS) / LOG_PRICE_STEPS
-    priced = _with_words(training.where("price > 0"))
-    examples = priced.select(terms.alias("_terms"), label.alias("label"))
+    examples = training.where("price > 0").select(terms.alias("_terms"), label.alias("label"))
     commonest = (
-        examples.select(F.explode("_terms").alias("term"), "label")
+        examples.select(F.explode_outer("_terms").alias("term"), "label")
         .groupBy("term")
         .agg(F.count("*").alias("rows"), F.min("label").alias("low"), F.max("label").alias("high"))
         .orderBy(F.desc("rows"), "term")
@@ -75,9 +74,10 @@ def predict_prices(training: DataFrame, listings: DataFrame) -> DataFrame:
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "features")
     penalty = RIDGE_PENALTY / everything.rows
     regression = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-    model = regression.fit(encoder.transform(examples))
+    with cached(encoder.transform(examples).drop("_terms")) as encoded:
+        model = regression.fit(encoded)
 
-    scored = model.transform(encoder.transform(_with_words(listings).withColumn("_terms", terms)))
+    scored = model.transform(encoder.transform(listings.withColumn("_terms", terms)))
     within_seen = F.least(F.greatest("prediction", F.lit(everything.low)), F.lit(everything.high))
     return scored.select(*listings.columns, F.exp(F.round(within_seen, 4)).alias("predicted_price"))
 
@@ -89,10 +89,9 @@ def predict_products(training: DataFrame, listings: DataFrame) -> DataFrame:
     that product's share as its weight, so words that go with anything hardly count. The empty word
     makes the commonest product the fallback. The model is a table, so it needs no limit on words.
     """
-    word = F.explode("_words").alias("word")
+    word = F.explode(_words("description")).alias("word")
     votes = (
-        _with_words(training)
-        .select("product", word)
+        training.select("product", word)
         .groupBy("word", "product")
         .count()
         .groupBy("word")
@@ -101,9 +100,8 @@ def predict_products(training: DataFrame, listings: DataFrame) -> DataFrame:
             F.expr("bigint(1e9 * pow(max(count) / (sum(count) + 2), 2)) AS weight"),
         )
     )
-    words = _with_words(listings).select("arrival_no", word)
     return (
-        lookup(words, votes, ["word"], spread_by=["arrival_no"])
+        lookup(listings.select("arrival_no", word), votes, ["word"], spread_by=["arrival_no"])
         .groupBy("arrival_no", "product")
         .agg(F.sum("weight").alias("score"))
         .groupBy("arrival_no")

@@ -1,5 +1,6 @@
 """Tables that follow the listing stream."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from rowtide.operators.skew import lookup
 from rowtide.operators.windows import WATERMARK_DELAY
 from rowtide.plans.listings.pricing import TIME
 from rowtide.schemas import LISTING, LISTING_FIELDS, LISTING_VALUES
-from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, Table
+from rowtide.sources.tables import AppendTarget, Batch, Journal, KeyedTable
 from rowtide.sources.topics import POSITION, Topic, read_topic
 from rowtide.streaming.event_time import closed_sessions
 from rowtide.streaming.runner import batch_sink, run_batches, run_checkpointed, write_parquet_stream
-from rowtide.workspace import materialize
+from rowtide.workspace import cached
 
 ENRICHED = (
     "arrival_no bigint, id bigint, price_with_kdv double, ad_found boolean, title string, "
@@ -88,7 +89,7 @@ def track_arrival_rate(
 
 def keep_first_copies(
     listings: DataFrame, path: str, checkpoint: str, interval: timedelta | None = None
-) -> Table:
+) -> Journal:
     """Append the first copy of each listing to a table, however much later the others arrive.
 
     The table is also the memory of what has been seen. Copies share their event time, so a batch is
@@ -96,7 +97,7 @@ def keep_first_copies(
     """
     content = [*LISTING_VALUES, TIME]
     schema = f"arrival_no bigint, {LISTING}, {TIME} timestamp_ntz, event_date date"
-    table = Table(listings.sparkSession, path, schema, partition_by=["event_date"])
+    table = Journal(listings.sparkSession, path, schema, partition_by=["event_date"])
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
         firsts = rows.groupBy(*content).agg(F.min("arrival_no").alias("arrival_no"))
@@ -193,15 +194,17 @@ def match_next_changes(
     listed = listings.dropna(subset=["id", TIME]).selectExpr("id", f"{TIME} AS time", "arrival_no")
     changed = log.selectExpr("id", "committed_at AS time", "log_pos", "op", "after_row.price")
     both = listed.unionByName(changed, allowMissingColumns=True)
-    waiting = Table(spark, f"{checkpoint}/waiting", both.schema)
+    waiting = Journal(spark, f"{checkpoint}/waiting", both.schema)
     earliest_wins = F.struct(-times.epoch_micros(F.col("committed_at")), F.bitwise_not("log_pos"))
 
     def match(rows: DataFrame, batch: Batch) -> None:
         waiting.append(rows, batch)
         pool, earlier = waiting.added_by(waiting.latest()), waiting.before(batch)
-        if earlier.number:
-            pool = materialize(pool.union(_partners(waiting.read(earlier), pool, within)))
-        matches.merge(as_actions(_next_changes(pool, within), UPSERT, earliest_wins), batch)
+        with ExitStack() as stack:
+            if earlier.number:
+                partners = _partners(waiting.read(earlier), pool, within)
+                pool = pool.union(stack.enter_context(cached(partners)))
+            matches.merge(as_actions(_next_changes(pool, within), UPSERT, earliest_wins), batch)
 
     run_batches(both, match, checkpoint, interval)
     return matches

@@ -12,7 +12,7 @@ from rowtide.plans.replication import row_log
 from rowtide.plans.replication.consumer import ChangeConsumer, source_order
 from rowtide.schemas import AD_KEY
 from rowtide.sources.storage import Folder
-from rowtide.sources.tables import AppendTarget, Batch, MergeTarget, Table
+from rowtide.sources.tables import AppendTarget, Batch, Journal, MergeTarget
 from rowtide.sources.topics import Topic, read_topic, write_topic
 from rowtide.streaming.runner import batch_sink, run_checkpointed, run_together
 
@@ -41,11 +41,14 @@ def publish_differences(
     table: tuple[str, str] = row_log.ADS,
     batch: Batch | None = None,
 ) -> None:
-    """Publish the changes that turn a drifted replica into a dump, for its consumer to apply."""
+    """Publish the changes that turn a drifted replica into a dump.
+
+    They have no log position, so they are for a consumer that orders changes by their offsets.
+    """
     _publish_unordered(cdc_capture(replica, dump, AD_KEY), topic, table, batch)
 
 
-def _unpublished(rows: DataFrame, published: Table) -> tuple[DataFrame, int | None]:
+def _unpublished(rows: DataFrame, published: Journal) -> tuple[DataFrame, int | None]:
     """The log rows that no earlier batch has published, and the highest position published.
 
     A batch normally lies wholly beyond that position. Only one that reaches back, because rows came
@@ -67,7 +70,7 @@ def _log_publisher(
     routed: DataFrame, broker: Topic, checkpoint: str, interval: timedelta | None
 ) -> DataStreamWriter:
     """A writer that publishes each distinct row of a log stream to its ``topic``, once."""
-    published = Table(routed.sparkSession, f"{checkpoint}/published")
+    published = Journal(routed.sparkSession, f"{checkpoint}/published")
     source = {
         "db": F.col("db_name"),
         "table": F.col("table_name"),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.json_values import Fields
 from rowtide.operators.envelopes import cdc_screen, source_integer
-from rowtide.operators.merge import UPSERT, Mode, as_actions, row_actions
+from rowtide.operators.merge import SEQ, UPSERT, Mode, as_actions, row_actions
 from rowtide.schemas import AD_FIELDS, CONSUMER_OFFSET
 from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, MergeTarget
 from rowtide.sources.topics import POSITION, RECORD_COLUMNS, Topic, read_topic
@@ -28,6 +28,9 @@ def source_order() -> Column:
     return source_integer("pos")
 
 
+ORDERS = {"offset": offset_order, "source": source_order}
+
+
 def offsets_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of the ``next_offset`` that each group has to read in each partition of a topic."""
     return KeyedTable(spark, path, ["group_name", "topic", "partition_no"], CONSUMER_OFFSET)
@@ -84,19 +87,19 @@ class ChangeConsumer:
         """The writer that consumes a stream of records."""
         screened = cdc_screen(records, self.fields, self.target.keys, self.mode)
         # A batch is cached while it is written, so only rejected records keep their bytes.
-        slim = screened.withColumn("seq", self.order()).selectExpr(
+        slim = screened.withColumn("change", F.struct(*self._change_columns())).selectExpr(
             *POSITION,
             "broker_time",
             "nullif(verdict, 'accepted') AS reason",
             "if(verdict = 'accepted', NULL, msg_key) AS msg_key",
             "if(verdict = 'accepted', NULL, msg_value) AS msg_value",
-            f"struct({', '.join(self._change_columns())}) AS change",
+            "change",
         )
         return batch_sink(slim, self._consume, interval)
 
-    def _change_columns(self) -> list[str]:
-        names = ["op", "seq", *self.fields, *(f"before_{key}" for key in self.target.keys)]
-        return [f"`{name}`" for name in names]
+    def _change_columns(self) -> list[Column]:
+        names = ["op", *self.fields, *(f"before_{key}" for key in self.target.keys)]
+        return [self.order().alias(SEQ), *(F.col(f"`{name}`") for name in names)]
 
     def _consume(self, records: DataFrame, batch: Batch) -> None:
         with cached(records):
@@ -107,7 +110,7 @@ class ChangeConsumer:
                 self.group.advance(records, batch)
 
     def _merge(self, changes: DataFrame, batch: Batch) -> None:
-        self.target.merge(row_actions(changes, self.target.keys, "seq", self.mode), batch)
+        self.target.merge(row_actions(changes, self.target.keys, SEQ, self.mode), batch)
 
 
 def replicate_topic(

@@ -4,7 +4,6 @@ Every run gets new targets and checkpoints in the shared folder and leaves the t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.operators import envelopes
 from rowtide.operators.merge import Mode

@@ -15,9 +15,9 @@ from rowtide.operators.narrowing import narrow_to
 from rowtide.operators.skew import lookup
 from rowtide.plans.replication import row_log
 from rowtide.schemas import AD, AD_KEY, AD_VALUES, source_ad_rules
-from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, MergeTarget, Table
+from rowtide.sources.tables import AppendTarget, Batch, Journal, KeyedTable, MergeTarget
 from rowtide.streaming.runner import run_batches
-from rowtide.workspace import materialize
+from rowtide.workspace import cached, materialize
 
 SOFT_DELETE_SCHEMA = f"{AD}, set_pos bigint, deleted_at timestamp_ntz"
 
@@ -143,6 +143,31 @@ class ReplicaSet:
         return rows.select(*TABLE_NAME, *AD_KEY, *AD_VALUES)
 
 
+def _last_versions(actions: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each id that the actions touch, the values that it was last set to, if it ever was."""
+    version = F.struct("set_pos", *AD_VALUES)
+    return (
+        actions.withColumn("set_pos", F.when(F.col(ACTION) == UPSERT, F.col(SEQ)))
+        .groupBy("id")
+        .agg(F.max_by(version, "set_pos").alias("logged"))
+        .join(stored.select("id", version.alias("stored")), "id", "left")
+        .select("id", F.greatest("logged", "stored").alias("latest"))
+        .where("latest IS NOT NULL")
+        .select("id", "latest.*")
+    )
+
+
+def _with_deleted_at(versions: DataFrame, removals: DataFrame) -> DataFrame:
+    """Add the time of the first removal that follows each version."""
+    marks = (
+        lookup(removals, versions.select("id", "set_pos"), AD_KEY, ["removed_pos"], "inner")
+        .where("set_pos IS NULL OR removed_pos > set_pos")
+        .groupBy("id")
+        .agg(F.min_by("committed_at", "removed_pos").alias("deleted_at"))
+    )
+    return versions.join(marks, "id", "left")
+
+
 def replicate_with_soft_deletes(
     log: DataFrame, target: KeyedTable, checkpoint: str, interval: timedelta | None = None
 ) -> None:
@@ -152,35 +177,15 @@ def replicate_with_soft_deletes(
     row was last set. Which one that is can change when batches come out of order, so removals are
     remembered, as three numbers each.
     """
-    removals = Table(log.sparkSession, f"{checkpoint}/removals")
-    version = F.struct("set_pos", *AD_VALUES)
+    removals = Journal(log.sparkSession, f"{checkpoint}/removals")
 
     def apply(actions: DataFrame, batch: Batch) -> None:
         removed = actions.where(F.col(ACTION) == DELETE)
         removals.append(removed.selectExpr("id", f"{SEQ} AS removed_pos", "committed_at"), batch)
-        last_sets = (
-            actions.withColumn("set_pos", F.when(F.col(ACTION) == UPSERT, F.col(SEQ)))
-            .groupBy("id")
-            .agg(F.max_by(version, "set_pos").alias("logged"))
-        )
         size = actions.count()
-        stored = narrow_to(target.read(), actions, AD_KEY, size)
-        touched = materialize(
-            last_sets.join(stored.select("id", version.alias("stored")), "id", "left")
-            .select("id", F.greatest("logged", "stored").alias("latest"))
-            .where("latest IS NOT NULL")
-            .select("id", "latest.*")
-        )
-        set_at = touched.select("id", "set_pos")
-        their_removals = narrow_to(removals.read(), set_at, AD_KEY, size)
-        marks = (
-            lookup(their_removals, set_at, AD_KEY, ["removed_pos"], "inner")
-            .where("set_pos IS NULL OR removed_pos > set_pos")
-            .groupBy("id")
-            .agg(F.min_by("committed_at", "removed_pos").alias("deleted_at"))
-        )
-        commit_no = F.lit(target.latest().number)
-        target.merge(as_actions(touched.join(marks, "id", "left"), UPSERT, commit_no), batch)
+        with cached(_last_versions(actions, target.read_for(actions, size=size))) as versions:
+            rows = _with_deleted_at(versions, narrow_to(removals.read(), versions, AD_KEY, size))
+            target.merge(as_actions(rows, UPSERT, F.lit(target.latest().number)), batch)
 
     run_batches(row_log.to_actions(log, keep=["committed_at"]), apply, checkpoint, interval)
 

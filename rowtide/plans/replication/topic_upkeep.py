@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values, numbers, times
-from rowtide.operators.envelopes import cdc_screen, open_envelopes
+from rowtide.operators.columns import compute_once
+from rowtide.operators.envelopes import cdc_screen, open_envelopes, payload
 from rowtide.operators.json_codec import json_bytes
 from rowtide.operators.merge import Mode, latest_per_key
 from rowtide.operators.ordered import assign_sequence_ids
@@ -47,44 +48,48 @@ def _repaired_time(value: Column) -> Column:
     return times.clock_text(F.coalesce(counted, spelled)).cast("timestamp_ntz")
 
 
-def _with_members(members: Column, **replaced: Column) -> Column:
-    """An object, given as a map of variants, with some of its fields set anew."""
-    kept = F.map_filter(members, lambda name, _: ~name.isin(*replaced))
+def _with_members(value: Column, **replaced: Column) -> Column:
+    """A JSON object with some of its fields set anew."""
+    kept = F.map_filter(json_values.members(value), lambda name, _: ~name.isin(*replaced))
     pairs = [part for name, value in replaced.items() for part in (F.lit(name), value)]
     return F.to_variant_object(F.map_concat(kept, F.create_map(*pairs)))
 
 
-def repair(records: DataFrame, retry_topic: Topic) -> DataFrame:
-    """Mend the messages whose only fault is the form of their price or time.
-
-    Returns each with its ``id`` and mended values. One is ``superseded`` if its key has a later
-    record, which a replay would undo. The others go to the retry topic, otherwise unchanged.
-    """
-    after = F.col("after")
-    price, time = after["price"], after["created_at"]
-    candidates = open_envelopes(records).withColumns(
-        {
-            "id": json_values.integer(after["id"]),
-            "mended_price": _repaired_price(price),
-            "mended_time": _repaired_time(time),
-        }
-    )
-    mended_after = _with_members(
-        after,
+def _mended(records: DataFrame) -> DataFrame:
+    """The records whose only fault is the form of their price or time, with that put right."""
+    written = payload("after", as_type=json_values.object_of(["id", "price", "created_at"]))
+    price, time = F.col("written.price"), F.col("written.created_at")
+    opened = compute_once(open_envelopes(records), "written", written)
+    mendings = F.struct(_repaired_price(price).alias("price"), _repaired_time(time).alias("time"))
+    values = {
+        "id": json_values.integer(F.col("written.id")),
+        "price": F.coalesce("mended.price", json_values.truncated_int(price)),
+        "created_at": F.coalesce("mended.time", json_values.iso_time(time)),
+    }
+    after = _with_members(
+        payload("after"),
         price=F.col("price").cast("variant"),
         created_at=times.iso_text(F.col("created_at")).cast("variant"),
     )
-    payload = _with_members(F.col("payload"), after=mended_after).alias("payload")
-    repaired = materialize(
-        candidates.where("op IN ('c', 'u', 'r') AND id IS NOT NULL")
-        .where("mended_price IS NOT NULL OR mended_time IS NOT NULL")
-        .withColumn("price", F.coalesce("mended_price", json_values.truncated_int(price)))
-        .withColumn("created_at", F.coalesce("mended_time", json_values.iso_time(time)))
+    message = json_bytes(F.struct(_with_members(payload(), after=after).alias("payload")))
+    return (
+        compute_once(opened, "mended", mendings)
+        .where("mended.price IS NOT NULL OR mended.time IS NOT NULL")
+        .withColumns(values)
+        .where("op IN ('c', 'u', 'r') AND id IS NOT NULL")
         .where(F.isnotnull("price") | json_values.is_absent(price))
         .where(F.isnotnull("created_at") | json_values.is_absent(time))
-        .withColumn("msg_value", json_bytes(F.struct(payload)))
-        .select(*POSITION, "msg_key", "msg_value", "id", "price", "created_at")
+        .select(*POSITION, "msg_key", message.alias("msg_value"), *values)
     )
+
+
+def repair(records: DataFrame, retry_topic: Topic) -> DataFrame:
+    """Mend the messages whose only fault is the form of their price or time.
+
+    Returns each with its ``id`` and mended values. One is ``superseded`` if its key has a later
+    record, which a replay would undo. The others go to the retry topic in their old order.
+    """
+    repaired = materialize(_mended(records))
     key = ["partition_no", "msg_key"]
     newest = records.groupBy(*key).agg(F.max("msg_offset").alias("newest"))
     judged = lookup(repaired, newest, key, spread_by=["msg_offset"]).withColumn(

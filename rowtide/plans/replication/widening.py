@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values
 from rowtide.operators.columns import unused_name
-from rowtide.operators.merge import BOOKKEEPING, row_actions
+from rowtide.operators.envelopes import payload
+from rowtide.operators.merge import BOOKKEEPING, SEQ, row_actions
 from rowtide.plans.replication.consumer import ChangeConsumer
 from rowtide.sources.tables import Batch, KeyedTable
 
@@ -55,10 +56,10 @@ class WideningConsumer(ChangeConsumer):
 
     target: KeyedTable
 
-    def _change_columns(self) -> list[str]:
-        declared = ", ".join(f"'{name}'" for name in self.fields)
-        undeclared = f"map_filter(after, (name, value) -> name NOT IN ({declared})) AS after"
-        return [*super()._change_columns(), undeclared]
+    def _change_columns(self) -> list[Column]:
+        after = payload("after", as_type=json_values.MEMBERS)
+        undeclared = F.map_filter(after, lambda name, _: ~name.isin(*self.fields))
+        return [*super()._change_columns(), undeclared.alias("after")]
 
     def _merge(self, changes: DataFrame, batch: Batch) -> None:
         added = dict(self.target.latest().notes.get("added_columns", {}))
@@ -76,5 +77,5 @@ class WideningConsumer(ChangeConsumer):
             for name, (column, column_type) in added.items()
         }
         widened = changes.withColumns(values).drop("after")
-        actions = row_actions(widened, self.target.keys, "seq", self.mode)
+        actions = row_actions(widened, self.target.keys, SEQ, self.mode)
         self.target.merge(actions, batch, notes={"added_columns": added})

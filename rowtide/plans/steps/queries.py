@@ -109,7 +109,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_field(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     opened = envelopes.open_envelopes(dataset.unparsed(spark, data_dir, "change_topic"))
-    return opened.select(*POSITION, F.col("after")[name].alias(name))
+    return opened.select(*POSITION, envelopes.payload("after", name).alias(name))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Document collections, JSON lines, CSV and columnar folders."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -21,8 +22,8 @@ CSV_DIALECT = {
 }
 COLUMNAR_FORMATS = ("parquet", "orc")
 
-# The usual size of a Parquet row group, and how much compressed JSON is worth a task of its own.
-ROW_GROUP_BYTES = 128 * 2**20
+# The smallest split that Spark makes by default, and how much compressed JSON is worth a task.
+MIN_SPLIT_BYTES = 4 * 2**20
 PARSE_TASK_BYTES = 64 * 2**10
 
 
@@ -67,14 +68,17 @@ def stream_parquet(
 
 
 def spread_for_parsing(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Share out the rows of a lone Parquet file that has too few row groups to occupy the cores.
+    """Share out the rows of a lone Parquet file whose splits would leave most cores idle.
 
-    Parsing JSON costs far more than moving it. A folder or a large file is left to Spark's splits.
+    Parsing JSON costs far more than moving it. A folder is always left to Spark's splits.
     """
-    source, cores = Folder(rows.sparkSession, path), core_count(rows.sparkSession)
-    size = source.size() if source.is_file() else 0
-    tasks = min(cores, size // PARSE_TASK_BYTES)
-    return rows.repartition(tasks, *by) if tasks > 1 + size // ROW_GROUP_BYTES else rows
+    source = Folder(rows.sparkSession, path)
+    if not source.is_file():
+        return rows
+    size = source.size()
+    splits = min(source.row_groups(), math.ceil(size / MIN_SPLIT_BYTES))
+    tasks = min(core_count(rows.sparkSession), size // PARSE_TASK_BYTES)
+    return rows.repartition(tasks, *by) if tasks > 2 * splits else rows
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,10 @@ class Folder:
     def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path in a form that means the same from any working directory."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
         depth = pattern.count("/") + 1
@@ -35,21 +41,22 @@ class Folder:
         """Whether a name belongs to a file, as opposed to a folder or to nothing."""
         return self._files.isFile(self._at(name))
 
+    def row_groups(self, name: str = "") -> int:
+        """The number of row groups in a Parquet file. No more tasks than that can read it."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._at(name), self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        source = self._files.open(self._at(name))
-        try:
+        with closing(self._files.open(self._at(name))) as source:
             return self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
-        finally:
-            source.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file that doesn't exist yet."""
-        sink = self._files.create(self._at(name), False)
-        try:
+        with closing(self._files.create(self._at(name), False)) as sink:
             sink.write(text.encode())
-        finally:
-            sink.close()
 
     def publish(self, staged: str, name: str) -> None:
         """Give a finished subfolder its final name, which must still be free."""

@@ -1,4 +1,4 @@
-"""Parquet tables that change one atomic commit at a time.
+"""Parquet folders that a stream can write to exactly once.
 
 Plain Parquet has no ``MERGE``, and ``foreachBatch`` may deliver a batch twice. So each write goes
 to a hidden folder that is then renamed to ``commit_no=<n>``, together with a small record of the
@@ -6,6 +6,7 @@ batches committed so far. Like a streaming checkpoint, this needs atomic renames
 """
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -17,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.operators.merge import ACTION, BOOKKEEPING, SEQ, UPSERT, net_actions
-from rowtide.operators.narrowing import split_by_keys
+from rowtide.operators.narrowing import narrow_to, split_by_keys
 from rowtide.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 RECORD = "_commit.json"
 
+Notes = Mapping[str, Any]
+
 
 class Batch(NamedTuple):
     """Names one delivery of rows. Each writer numbers its deliveries upward."""
@@ -48,16 +53,22 @@ class MergeTarget(Protocol):
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: the rows of ``seed``, if any, and of commits ``first`` to ``number``."""
+    """A table's state: the rows of the dump ``seed``, if any, and of the commits in ``parts``."""
 
     number: int = 0
-    first: int = 1
     seed: str | None = None
+    parts: list[int] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-    # Whether commit ``first`` replaced the table's content, as opposed to adding to it.
-    rewritten: bool = False
+    # The table's class and arguments, with which ``open_table`` can read it.
+    kind: str = "Table"
+    layout: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> StructType:
+        """The stored columns; none before the first commit."""
+        return StructType.fromJson(self.schema) if self.schema else StructType()
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its writer, has been committed."""
@@ -65,6 +76,14 @@ class Commit:
             return False
         return self.batches[batch.writer] >= batch.number
 
+    def split(self, count: int) -> tuple[Self, Self]:
+        """The oldest ``count`` pieces of the table and the others. The seed is the first piece."""
+        if not count:
+            return replace(self, seed=None, parts=[]), self
+        cut = count - bool(self.seed)
+        older, newer = self.parts[:cut], self.parts[cut:]
+        return replace(self, parts=older), replace(self, seed=None, parts=newer)
+
 
 def _part(number: int) -> str:
     return f"commit_no={number:09d}"
@@ -91,88 +110,101 @@ class Table:
     def latest(self) -> Commit:
         """The table's current state."""
         name = self.folder.last_match("commit_no=*")
-        return self._record(name) if name else Commit()
+        return self._record(int(name.partition("=")[2]) if name else 0)
 
     def before(self, batch: Batch) -> Commit:
         """The state in which a batch found the table, also when it is being delivered again."""
         commit = self.latest()
         while commit.includes(batch):
-            commit = self._record(_part(commit.number - 1)) if commit.number > 1 else Commit()
+            commit = self._record(commit.number - 1)
         return commit
 
     def start_from(self, dump: str) -> Self:
         """Let a new table begin with the rows of a Parquet dump, which is read in place."""
         if not self.latest().number:
             schema = self._schema or self.spark.read.parquet(dump).schema
-            self._publish(Commit(number=1, first=2, seed=dump, schema=schema.jsonValue()), None)
+            seed = Folder(self.spark, dump).absolute_path()
+            self._publish(Commit(number=1, seed=seed, schema=schema.jsonValue()), None)
         return self
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of a commit, by default the latest. Later commits don't change the result."""
-        commit = commit or self.latest()
-        return self._scan(commit, range(commit.first, commit.number + 1), commit.seed)
+        return self._scan(commit or self.latest())
 
     def added_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan(commit, [commit.number])
+        return self._read_folders(commit, [_part(commit.number)])
 
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
+        self, rows: DataFrame, batch: Batch | None = None, notes: Notes | None = None
     ) -> None:
         """Add rows, unless the batch has been committed. ``notes`` are saved in the same step."""
         last = self.latest()
         if not last.includes(batch):
-            known = StructType.fromJson(last.schema) if last.schema else StructType()
-            added = [column for column in rows.schema if column.name not in known.names]
-            schema = StructType([*known, *added])
-            self._publish(self._next(last, schema, batch, notes), rows)
+            self._add(rows, self._tidied(last), batch, notes)
 
     def replace(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
+        self, rows: DataFrame, batch: Batch | None = None, notes: Notes | None = None
     ) -> None:
         """Make rows the table's whole content. They may be derived from the current content."""
         last = self.latest()
         if not last.includes(batch):
-            commit = self._next(last, rows.schema, batch, notes)
-            self._publish(replace(commit, first=commit.number, seed=None, rewritten=True), rows)
+            self._add(rows, replace(last, seed=None, parts=[], schema=None), batch, notes)
 
     def superseded_folders(self) -> list[str]:
         """The commit folders that a retention job may remove once no reader has them open."""
-        number = self.latest().number
-        needed = self._record(_part(number - 1)).first if number > 1 else 1
-        return [f"{self.folder.path}/{_part(old)}" for old in range(1, min(needed, number - 1))]
+        last = self.latest()
+        recent = (last, self._record(last.number - 1))
+        needed = {_part(number) for commit in recent for number in (commit.number, *commit.parts)}
+        names = [name for name in self.folder.matches("commit_no=*") if name < _part(last.number)]
+        return [f"{self.folder.path}/{name}" for name in names if name not in needed]
 
-    def _record(self, part: str) -> Commit:
-        return Commit(**json.loads(self.folder.read_text(f"{part}/{RECORD}")))
+    def _tidied(self, last: Commit) -> Commit:
+        """The state to append to. A plain table leaves its files as they were written."""
+        return last
 
-    @staticmethod
-    def _next(
-        last: Commit, schema: StructType, batch: Batch | None, notes: Mapping[str, Any] | None
+    def _layout(self) -> dict[str, list[str]]:
+        return {"partition_by": self.partition_by}
+
+    def _record(self, number: int) -> Commit:
+        if number < 1:
+            return Commit()
+        return Commit(**json.loads(self.folder.read_text(f"{_part(number)}/{RECORD}")))
+
+    def _add(
+        self, rows: DataFrame, kept: Commit, batch: Batch | None = None, notes: Notes | None = None
     ) -> Commit:
-        return replace(
-            last,
-            number=last.number + 1,
-            schema=schema.jsonValue(),
-            batches=last.batches | ({batch.writer: batch.number} if batch else {}),
-            notes={**last.notes, **(notes or {})},
+        """Commit the content that is ``kept`` of the latest state, with rows as a further part."""
+        new_columns = [column for column in rows.schema if column.name not in kept.columns.names]
+        commit = replace(
+            kept,
+            number=kept.number + 1,
+            parts=[*kept.parts, kept.number + 1],
+            schema=StructType([*kept.columns, *new_columns]).jsonValue(),
+            batches=kept.batches | ({batch.writer: batch.number} if batch else {}),
+            notes={**kept.notes, **(notes or {})},
         )
+        self._publish(commit, rows)
+        return commit
 
     def _publish(self, commit: Commit, rows: DataFrame | None) -> None:
         staged = f"_staging/{uuid.uuid4().hex}"
         if rows is not None:
             rows.write.parquet(f"{self.folder.path}/{staged}", partitionBy=self.partition_by)
-        self.folder.create_text(f"{staged}/{RECORD}", json.dumps(asdict(commit)))
+        described = replace(commit, kind=type(self).__name__, layout=self._layout())
+        self.folder.create_text(f"{staged}/{RECORD}", json.dumps(asdict(described)))
         self.folder.publish(staged, _part(commit.number))
+        log.info("Made commit %d of %s", commit.number, self.folder.path)
 
-    def _scan(self, commit: Commit, numbers: Sequence[int], seed: str | None = None) -> DataFrame:
-        rows = self._read_folders(commit, [_part(number) for number in numbers])
-        if not seed:
+    def _scan(self, commit: Commit) -> DataFrame:
+        rows = self._read_folders(commit, [_part(number) for number in commit.parts])
+        if not commit.seed:
             return rows
-        seeded = self.spark.read.schema(rows.schema).parquet(seed)
-        return seeded.unionByName(rows) if numbers else seeded
+        seeded = self.spark.read.schema(rows.schema).parquet(commit.seed)
+        return seeded.unionByName(rows) if commit.parts else seeded
 
     def _read_folders(self, commit: Commit, names: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema) if commit.schema else self._schema
+        schema = commit.columns or self._schema
         if schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
         reader = self.spark.read.schema(schema)
@@ -204,24 +236,50 @@ class Archive(Table):
     def _versions(self, commit: Commit) -> list[list[str]]:
         """For each partition, the folders that hold its versions, oldest first."""
         pattern = "/".join(f"{name}=*" for name in ["commit_no", *self.partition_by])
-        versions = defaultdict(list)
+        parts, versions = set(map(_part, commit.parts)), defaultdict(list)
         for name in self.folder.matches(pattern):
             part, _, partition = name.partition("/")
-            if _part(commit.first) <= part <= _part(commit.number):
+            if part in parts:
                 versions[partition].append(name)
         return list(versions.values())
 
 
-class KeyedTable(Table):
+class Journal(Table):
+    """A table that a stream both appends to and reads, and that therefore keeps its parts few.
+
+    When there are ``MAX_PARTS``, the newest are written again as one. An older part joins them only
+    if it is at most twice their size, so small batches never cause a large table to be rewritten.
+    """
+
+    MAX_PARTS = 32
+
+    def _tidied(self, last: Commit) -> Commit:
+        if len(last.parts) < self.MAX_PARTS:
+            return last
+        sizes = self._sizes(last)
+        spared = len(sizes) - 2
+        while spared and sizes[spared - 1] <= 2 * sum(sizes[spared:]):
+            spared -= 1
+        older, newer = last.split(spared)
+        return self._add(self._combine(self._scan(newer)), older)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _sizes(self, commit: Commit) -> list[int]:
+        """The bytes of each piece of the table, oldest first."""
+        seed = [Folder(self.spark, commit.seed).size()] if commit.seed else []
+        return seed + [self.folder.size(_part(number)) for number in commit.parts]
+
+
+class KeyedTable(Journal):
     """A table with one row per key that takes upserts, updates and deletes.
 
     A merge writes only its net actions, so its cost follows the batch and not the table. Reading
-    folds them into the base rows. When they have piled up, the next merge writes a new base. Keys
-    keep their sequence values, deleted ones too, so batches may come twice or out of order.
+    folds them into the oldest part. Keys keep their sequence values, deleted ones too, so batches
+    may come twice or out of order.
     """
 
-    MAX_PENDING_MERGES = 32
-
     def __init__(
         self,
         spark: SparkSession,
@@ -236,66 +294,72 @@ class KeyedTable(Table):
     def read(self, commit: Commit | None = None, seq_as: str | None = None) -> DataFrame:
         """The live rows. ``seq_as`` names a column for the sequence value that last set each."""
         rows = self._state(commit or self.latest())
-        if ACTION in rows.columns:
-            rows = rows.where(f"{ACTION} = '{UPSERT}'")
         if seq_as:
             rows = rows.withColumn(seq_as, F.col(SEQ) if SEQ in rows.columns else F.lit(None))
-        return rows.drop(*BOOKKEEPING)
+        return self._live(rows)
+
+    def read_for(
+        self, rows: DataFrame, commit: Commit | None = None, size: int | None = None
+    ) -> DataFrame:
+        """The live rows that a join with ``rows`` needs. If those are few, only they are folded."""
+        commit = commit or self.latest()
+        stored = narrow_to(self._scan(commit), rows, self.keys, size)
+        _, later = commit.split(1)
+        return self._live(self._combine(stored) if later.parts else stored)
 
     def merge(
         self,
         actions: DataFrame,
         batch: Batch | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
         rewrite: bool = False,
     ) -> None:
-        """Commit actions, all or none. ``rewrite`` asks for a new base at once.
+        """Commit actions, all or none. With ``rewrite``, readers are left nothing to fold.
 
         Actions may bring new columns. If they change a column's type, the stored rows are cast.
         """
         last = self.latest()
-        if last.includes(batch):
-            return
-        stored = StructType.fromJson(last.schema) if last.schema else StructType()
+        if last.layout.get("keys", self.keys) != self.keys:
+            raise ValueError(f"{self.folder.path} has the keys {last.layout['keys']}")
+        stored = {column.name: column.dataType.simpleString() for column in last.columns}
         retyped = {
             name: F.col(f"`{name}`").cast(new_type)
             for name, new_type in actions.dtypes
-            if name in stored.names and stored[name].dataType.simpleString() != new_type
+            if stored.get(name, new_type) != new_type
         }
-        pending = self._pending(last)
-        piled_up = len(pending) >= self.MAX_PENDING_MERGES or self._outweigh_base(last, 1.0)
-        if rewrite or retyped or piled_up:
-            if last.schema:
-                earlier = super().read(last).withColumns(retyped)
-                actions = earlier.unionByName(actions, allowMissingColumns=True)
-            self.replace(self._fold(actions), batch, notes)
+        if last.number and (rewrite or retyped):
+            earlier = self._scan(last).withColumns(retyped)
+            everything = earlier.unionByName(actions, allowMissingColumns=True)
+            self.replace(self._combine(everything), batch, notes)
         else:
             self.append(net_actions(actions, self.keys), batch, notes)
 
-    def _pending(self, commit: Commit) -> range:
-        return range(commit.first + commit.rewritten, commit.number + 1)
+    def _layout(self) -> dict[str, list[str]]:
+        return {"keys": self.keys, **super()._layout()}
 
-    def _outweigh_base(self, commit: Commit, share: float) -> bool:
-        """Whether the pending merges take up more than this share of the base's bytes."""
-        pending = sum(self.folder.size(_part(number)) for number in self._pending(commit))
-        if pending and commit.seed:
-            return pending > share * Folder(self.spark, commit.seed).size()
-        return pending > (share * self.folder.size(_part(commit.first)) if commit.rewritten else 0)
+    @staticmethod
+    def _live(rows: DataFrame) -> DataFrame:
+        if ACTION not in rows.columns:
+            return rows
+        return rows.where(f"{ACTION} IS NULL OR {ACTION} = '{UPSERT}'").drop(*BOOKKEEPING)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         return net_actions(rows.fillna({ACTION: UPSERT}), self.keys)
 
     def _state(self, commit: Commit) -> DataFrame:
-        base = self._scan(commit, [commit.first] if commit.rewritten else [], commit.seed)
-        pending = self._pending(commit)
-        if not pending:
+        oldest, later = commit.split(1)
+        base = self._scan(oldest)
+        if not later.parts:
             return base
-        actions = self._scan(commit, pending)
-        if not commit.seed and not commit.rewritten:
-            return actions if len(pending) == 1 else self._fold(actions)
-        is_small = not self._outweigh_base(commit, 0.1)
-        if is_small and (parts := split_by_keys(base, actions, self.keys)):
-            touched, untouched = parts
-            changed = self._fold(touched.union(actions))
-            return untouched.fillna({ACTION: UPSERT}).unionByName(changed)
-        return self._fold(base.union(actions))
+        actions, (base_size, *later_sizes) = self._scan(later), self._sizes(commit)
+        if sum(later_sizes) < base_size / 10 and (found := split_by_keys(base, actions, self.keys)):
+            touched, untouched = found
+            return untouched.unionByName(self._combine(touched.unionByName(actions)))
+        return self._combine(base.unionByName(actions))
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """An existing table as the kind, and with the keys, that it was written with."""
+    last = Table(spark, path).latest()
+    kinds = {kind.__name__: kind for kind in (Table, Archive, Journal, KeyedTable)}
+    return kinds[last.kind](spark, path, **last.layout)

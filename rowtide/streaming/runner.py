@@ -4,6 +4,7 @@ Everywhere, ``interval`` is the time between micro-batches of a query that runs
 Without one, the query works off what is available and ends.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -11,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.functions.times import duration
-from rowtide.session import preferring
+from rowtide.session import core_count, is_local, preferring
 from rowtide.sources.files import CSV_DIALECT
 from rowtide.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+# A cluster may still be starting its executors when a query starts.
+MIN_PARTITIONS = 200
 STREAM_SETTINGS = {
     # A backlog puts all of its distinct rows into state at once, which has to spill to disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,25 +52,39 @@ def start_checkpointed(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 ) -> StreamingQuery:
     """Start a query that keeps its read position, watermark and state in ``checkpoint``."""
-    with preferring(spark, STREAM_SETTINGS):
+    # Spark fixes the number of state partitions at the first start and never coalesces them.
+    partitions = core_count(spark) if is_local(spark) else max(core_count(spark), MIN_PARTITIONS)
+    with preferring(spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def _log_progress(name: str, query: StreamingQuery, logged: int) -> int:
+    """Log the batches finished after batch number ``logged``, and return the last one's number."""
+    for progress in query.recentProgress if log.isEnabledFor(logging.INFO) else ():
+        if progress.batchId > logged and "addBatch" in progress.durationMs:
+            logged = progress.batchId
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            figures = logged, progress.numInputRows, progress.batchDuration, late
+            log.info("%s: batch %d read %d rows in %d ms and dropped %d as late", name, *figures)
+    return logged
+
+
 def run_together(
     spark: SparkSession, writers: dict[str, DataStreamWriter], checkpoint: str
 ) -> None:
     """Run named queries side by side until all have ended. If one fails, the others are stopped."""
-    queries = []
+    running, logged = {}, dict.fromkeys(writers, -1)
     try:
         for name, writer in writers.items():
-            queries.append(start_checkpointed(spark, writer, f"{checkpoint}/{name}"))
-        active = queries
-        while active:
-            active = [query for query in active if not query.awaitTermination(1)]
+            running[name] = start_checkpointed(spark, writer, f"{checkpoint}/{name}")
+        while running:
+            for name, query in list(running.items()):
+                if query.awaitTermination(1):
+                    del running[name]
+                logged[name] = _log_progress(name, query, logged[name])
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        for query in running.values():
+            query.stop()
 
 
 def run_checkpointed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.graph import connected_components, follow_chains
@@ -24,7 +25,9 @@ def test_long_and_merging_chains_are_followed_to_their_ends(spark):
     assert bag(ends, "node", "final_value", "hops") == bag(expected)
 
 
-def test_components_of_a_path_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("remnant", [0, 1000], ids=["passes to the end", "one pass"])
+def test_components_of_a_path_a_star_and_random_edges(spark, monkeypatch, remnant):
+    monkeypatch.setattr("rowtide.operators.graph.MAX_REMNANT_EDGES", remnant)
     chance = random.Random(3)
     path = [(node, node + 1) for node in range(150)]
     star = [(1000, leaf) for leaf in range(1001, 1150)]

@@ -1,0 +1,9 @@
+import pytest
+
+from rowtide.sources.tables import Journal
+
+
+@pytest.fixture(autouse=True)
+def few_parts(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Let streams of a few batches combine their tables' parts, as long-running ones do."""
+    monkeypatch.setattr(Journal, "MAX_PARTS", 2)

@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide.plans.changelog import expected_sql as sql
 from rowtide.plans.changelog import live_totals, monitoring, queries, transactions

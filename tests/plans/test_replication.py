@@ -9,10 +9,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.functions.json_values import integer, number, string
 from rowtide.operators.merge import Mode
 from rowtide.plans.replication import capture, queries, replicas, row_log, topic_upkeep
 from rowtide.plans.replication import expected_sql as sql
-from rowtide.plans.replication.consumer import ConsumerGroup, offsets_table, replicate_topic
+from rowtide.plans.replication.consumer import (
+    ChangeConsumer,
+    ConsumerGroup,
+    offsets_table,
+    replicate_topic,
+)
 from rowtide.plans.replication.widening import WideningConsumer
 from rowtide.schemas import AD, AD_KEY, ROW_LOG
 from rowtide.sources import dataset
@@ -283,3 +289,15 @@ def test_a_widening_replica_equals_the_mirror_and_has_every_new_field(spark, tab
     widened = queries.replicate_with_new_columns(spark, tables_dir)
     assert_matches_sql(widened.select(widened.columns[:6]), tables_dir, sql.MIRRORED_REPLICA)
     assert len(widened.columns) == 6 + run_sql(tables_dir, sql.NEW_FIELDS).num_rows > 6
+
+
+def test_a_consumer_replicates_any_table_whose_fields_it_is_given(
+    spark, tmp_path, messages, quarantine
+):
+    order = {"order_no": 1, "buyer": "Shop", "total": 9.5}
+    messages.deliver(records([envelope("c", after=order), envelope("u", order, {"order_no": 2})]))
+    orders = KeyedTable(spark, f"{tmp_path}/orders", keys=["order_no"])
+    fields = {"order_no": integer, "buyer": string, "total": number}
+    consumer = ChangeConsumer(orders, quarantine, fields=fields)
+    consumer.run(spark, Topic(messages.path), f"{tmp_path}/checkpoint")
+    assert bag(orders.read()) == bag([(2, None, None)])

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowtide.operators.merge import DELETE, UPDATE, UPSERT, as_actions
-from rowtide.sources.tables import Archive, Batch, KeyedTable, Table
+from rowtide.sources.tables import Archive, Batch, Journal, KeyedTable, Table, open_table
 from tests.helpers import bag, frame, plan
 
 ROW = "id bigint, value int"
@@ -121,19 +121,51 @@ def test_a_null_key_is_a_key_like_any_other(spark, keyed):
     assert bag(keyed.read().where("id IS NULL")) == bag([(None, 5)])
 
 
-def test_piled_up_merges_become_a_new_base_and_free_their_folders(spark, keyed, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_PENDING_MERGES", 2)
+def test_piled_up_merges_are_combined_without_rewriting_a_large_table(spark, keyed, monkeypatch):
+    monkeypatch.setattr(Journal, "MAX_PARTS", 3)
     keyed.replace(spark.range(50_000).selectExpr("id", "hash(id) AS value"))
     for seq in range(4):
         keyed.merge(actions(spark, (DELETE, seq, seq)))
-    assert keyed.latest().first == 4 and keyed.read().count() == 49_996
+    assert keyed.latest().parts == [1, 6, 7] and keyed.read().count() == 49_996
     superseded = {Path(folder).name for folder in keyed.superseded_folders()}
-    assert len(superseded) == 3
+    assert len(superseded) == 4
     assert not superseded & {Path(file).parent.name for file in keyed.read().inputFiles()}
 
 
+def test_a_journal_takes_in_a_dump_that_it_has_outgrown(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Journal, "MAX_PARTS", 2)
+    frame(spark, [(0, 0)], ROW).write.parquet(f"{tmp_path}/dump")
+    journal = Journal(spark, f"{tmp_path}/journal").start_from(f"{tmp_path}/dump")
+    for number in (1, 2, 3, 3):
+        journal.append(frame(spark, [(number, 0)], ROW), Batch("stream", number))
+    assert journal.latest().seed is None and len(journal.latest().parts) == 2
+    assert bag(journal.added_by(journal.latest()), "id") == bag([(3,)])
+    assert bag(journal.read(journal.before(Batch("stream", 3))), "id") == bag([(0,), (1,), (2,)])
+
+
+def test_narrowing_a_keyed_table_happens_before_its_merges_are_folded(spark, keyed):
+    for seq in range(2):
+        keyed.merge(actions(spark, (UPSERT, seq, 1, seq), (UPSERT, seq, 2, seq)))
+    narrowed = keyed.read_for(spark.range(1, 2))
+    outline = plan(narrowed).partition("\n\n")[0]
+    assert outline.index("+- Exchange") < outline.index("LeftSemi")
+    assert bag(narrowed) == bag([(1, 1)])
+
+
 def test_merges_may_add_and_widen_columns(spark, keyed):
     keyed.merge(actions(spark, (UPSERT, 1, 1, 10)))
     keyed.merge(actions(spark, (UPSERT, 2, 2, 20, 7), row=f"{ROW}, extra int"))
     keyed.merge(actions(spark, (UPSERT, 3, 3, 30, "x"), row=f"{ROW}, extra string"))
     assert bag(keyed.read()) == bag([(1, 10, None), (2, 20, "7"), (3, 30, "x")])
+
+
+def test_a_table_remembers_its_keys_and_refuses_others(spark, keyed):
+    for seq in range(2):
+        keyed.merge(actions(spark, (UPSERT, seq, 1, seq)))
+    assert bag(open_table(spark, keyed.folder.path).read()) == bag([(1, 1)])
+    with pytest.raises(ValueError, match="has the keys"):
+        KeyedTable(spark, keyed.folder.path, ["value"]).merge(actions(spark))
+
+
+def test_a_dump_is_remembered_by_its_absolute_path(table):
+    assert table.start_from("dumps/ads").latest().seed == f"file:{Path.cwd()}/dumps/ads"

@@ -56,3 +56,11 @@ def test_when_one_query_fails_its_partners_are_stopped(spark, tmp_path, inbox):
     with pytest.raises(StreamingQueryException, match="broken"):
         runner.run_together(spark, writers, f"{tmp_path}/checkpoint")
     assert not spark.streams.active
+
+
+def test_every_batch_is_logged_once(spark, tmp_path, inbox, caplog):
+    stream = inbox.deliver(ROWS[:2], ROWS[2:]).stream()
+    with caplog.at_level("INFO", logger=runner.log.name):
+        runner.write_parquet_stream(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    reports = [message.split(" in ")[0] for message in caplog.messages]
+    assert reports == ["query: batch 0 read 2 rows", "query: batch 1 read 3 rows"]

@@ -10,11 +10,11 @@ from rowtide.plans.listings import expected_sql as listings_sql
 from rowtide.plans.listings.pricing import read_priced
 from rowtide.plans.replication import expected_sql as replication_sql
 from rowtide.sources.jdbc import read_jdbc
-from rowtide.sources.tables import Table
-from rowtide.sources.topics import Topic, scan_topic
+from rowtide.sources.tables import Table, open_table
+from rowtide.sources.topics import RECORD, Topic, scan_topic
 from tests import database
 from tests.compare import assert_matches_sql
-from tests.helpers import bag
+from tests.helpers import Inbox, ad, bag, envelope, records
 
 
 @pytest.fixture
@@ -45,10 +45,24 @@ def test_replicate_and_dump(spark, tmp_path, odd_dir, run, options, expected):
         "--quarantine +bad --checkpoint +checkpoint",
         options,
     )
-    run("dump --target +replica --keys id --output +plain")
+    run("dump --target +replica --output +plain")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/plain"), odd_dir, expected)
 
 
+def test_replicate_by_source_position_ignores_a_change_that_is_sent_again(spark, tmp_path, run):
+    sent = [envelope("u", after=ad(1, price=pos), source={"pos": pos}) for pos in (1, 2, 1)]
+    Inbox(spark, tmp_path / "topic", RECORD).deliver(records(sent))
+    run("replicate --broker +topic --order source --target +out --quarantine +bad --checkpoint +c")
+    assert bag(open_table(spark, f"{tmp_path}/out").read(), "id", "price") == bag([(1, 2)])
+
+
+def test_superseded(spark, tmp_path, run, capsys):
+    for _ in range(3):
+        Table(spark, f"{tmp_path}/table").replace(spark.range(1))
+    run("superseded --target +table")
+    assert capsys.readouterr().out == f"{tmp_path}/table/commit_no=000000001\n"
+
+
 def test_capture(spark, tmp_path, run):
     run(
         "capture --log @ad_binlog --tables market.ads outlet.ads --prefix cdc",
@@ -63,7 +77,7 @@ def test_mirror(spark, tmp_path, odd_dir, run):
         "mirror --dump @ads --log @ad_binlog --broker +broker --topic ads --target +replica",
         "--quarantine +bad --checkpoint +checkpoint",
     )
-    run("dump --target +replica --keys id --output +plain")
+    run("dump --target +replica --output +plain")
     plain = spark.read.parquet(f"{tmp_path}/plain")
     assert_matches_sql(plain, odd_dir, replication_sql.REPLICA_OVER_TOPIC)
 
