@@ -1,11 +1,11 @@
 """Change replication, document flattening and windowed pricing on Spark."""
 
-import inspect
 import json
 import logging
+import textwrap
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -13,18 +13,20 @@ from pyspark.sql import SparkSession
 from rowtide import schemas
 from rowtide.operators.merge import Mode
 from rowtide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE
-from rowtide.plans.catalog import all_queries
+from rowtide.plans.catalog import Query, all_queries, parameters_of
 from rowtide.plans.documents import exports, loading
 from rowtide.plans.listings import pricing, publishing
 from rowtide.plans.replication import capture, row_log
 from rowtide.plans.replication.consumer import ORDERS, ChangeConsumer, ConsumerGroup, offsets_table
 from rowtide.plans.replication.widening import WideningConsumer
-from rowtide.session import build_session
+from rowtide.session import build_session, preferring
 from rowtide.sources import dataset, files
 from rowtide.sources.jdbc import JdbcTable
 from rowtide.sources.lines import read_lines
 from rowtide.sources.tables import Batch, KeyedTable, Table, open_table
 from rowtide.sources.topics import Topic
+from rowtide.streaming.write_policy import FlushPolicy, store_topic
+from rowtide.workspace import JOB_FOLDER_SETTING
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -241,6 +243,20 @@ def _price(parser: ArgumentParser) -> Job:
     return job
 
 
+def _store(parser: ArgumentParser) -> Job:
+    """Copy a topic's raw records to a folder, in flushes that adapt to the load and the sink."""
+    parser.add_argument("--target", required=True, help="the folder for the records")
+    parser.add_argument("--flush-rows", type=int, default=FlushPolicy.first_flush_rows)
+    _add_topic(parser)
+    _add_progress(parser)
+
+    def job(spark: SparkSession, args: Namespace) -> None:
+        policy = FlushPolicy(args.every or FlushPolicy.interval, args.flush_rows)
+        store_topic(spark, _topic(args), args.target, args.checkpoint, policy, bool(args.every))
+
+    return job
+
+
 def _dump(parser: ArgumentParser) -> Job:
     """Write the current rows of a target folder as plain columnar files, for other tools."""
     parser.add_argument("--target", required=True, help="a folder that a job has committed to")
@@ -264,14 +280,30 @@ def _superseded(parser: ArgumentParser) -> Job:
     return job
 
 
+def _job_arguments(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` pairs as parameters of a job, each by the type of its default."""
+    defaults, arguments = parameters_of(query), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no parameter {name}")
+        kind = type(defaults[name])
+        read = {datetime: datetime.fromisoformat, timedelta: _seconds}.get(kind, kind)
+        arguments[name] = read(text)
+    return arguments
+
+
 def _run(parser: ArgumentParser) -> Job:
     """Run one of the jobs that `list` names on a folder of the marketplace's tables."""
     parser.add_argument("name", choices=all_queries(), metavar="NAME")
     parser.add_argument("--data", required=True, help="the folder of the tables")
     parser.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
+    parser.add_argument("--work", help="this job's own folder; reuse it to resume a stream")
+    spelling = "parameters that `list` shows: times like 2026-03-12T12:00, durations in seconds"
+    parser.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help=spelling)
 
     def job(spark: SparkSession, args: Namespace) -> None:
-        result = all_queries()[args.name](spark, args.data)
+        with preferring(spark, {JOB_FOLDER_SETTING: args.work} if args.work else {}):
+            result = all_queries()[args.name](spark, args.data, **args.arguments)
         if args.output:
             result.write.parquet(args.output)
         else:
@@ -280,6 +312,13 @@ def _run(parser: ArgumentParser) -> Job:
     return job
 
 
+def _list_jobs() -> None:
+    for name, query in all_queries().items():
+        defaults = ", ".join(f"{key}={value}" for key, value in parameters_of(query).items())
+        print(f"{name} ({defaults})" if defaults else name)
+        print(textwrap.indent(textwrap.fill(" ".join(query.__doc__.split()), 92), "    "))
+
+
 COMMANDS = {
     "capture": _capture,
     "replicate": _replicate,
@@ -288,6 +327,7 @@ COMMANDS = {
     "flatten-export": _flatten_export,
     "publish": _publish,
     "price": _price,
+    "store": _store,
     "dump": _dump,
     "superseded": _superseded,
     "run": _run,
@@ -308,6 +348,11 @@ def parse(argv: Sequence[str] | None) -> Namespace:
         parser.error("--widen and --start-from need a target folder, not a database")
     if "group" in given and "topic" not in given:
         parser.error("--group needs --topic to find the group's offsets")
+    if args.command == "run":
+        try:
+            args.arguments = _job_arguments(all_queries()[args.name], args.set)
+        except ValueError as error:
+            parser.error(str(error))
     return args
 
 
@@ -315,8 +360,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, in the active Spark session or a new one."""
     args = parse(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}\n    {' '.join(inspect.getdoc(query).split())}")
+        _list_jobs()
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)

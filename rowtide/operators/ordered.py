@@ -108,7 +108,8 @@ def running(
 
     Null keys form a group and null order values come first. ``rows`` is shuffled once but read more
     than once, so it must be deterministic. If it is costly, pass as ``like`` a cheaper frame with
-    about the same keys and order values; the blocks are then chosen from that.
+    about the same keys and order values; the blocks are then chosen from that. Rows that tie in
+    keys and order share a block, so drop repeated rows first.
     """
     blocks = cut_large_groups(rows if like is None else like, keys, order)
     valued = rows.withColumns({name: scan.value for name, scan in scans.items()})
@@ -151,6 +152,21 @@ def assign_sequence_ids(
     return counted.withColumn(out, F.col("_earlier") + start).drop("_earlier")
 
 
+def _as_probes(rows: DataFrame, keys: Sequence[str], time: str, after_event: bool) -> DataFrame:
+    """Rows placed in an ordered scan just before or after an event of their time, whose turn is 0.
+
+    Their turns differ, so that a crowd of rows with one key and one time can be cut into blocks.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    turn = F.pmod(F.xxhash64(*others), F.lit(2**31)) + 1
+    return rows.select(
+        *keys,
+        F.col(time).alias("_time"),
+        (turn if after_event else -turn).alias("_turn"),
+        F.struct(*others).alias("_row"),
+    )
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,
@@ -168,33 +184,18 @@ def as_of_join(
     after it, the least ``tie_break`` deciding. ``strict`` rules out equal times. A row with a null
     key or time matches nothing. Both sides go into one ordered scan, so no pairs are formed.
     """
-    values = [name for name in events.columns if name not in keys]
-    others = [name for name in rows.columns if name not in keys]
-    pick = F.min_by if forward else F.max_by
-    timed = events.withColumn("_time", F.col(event_time))
-    nearest = timed.groupBy(*keys, "_time").agg(
-        pick(F.struct(*values), F.struct(tie_break)).alias("match")
-    )
-    # At one time, rows stand behind the event exactly if it counts as earlier than they are. Their
-    # turns differ so that a crowd of rows with one key and one time can be cut as well.
-    turn = F.pmod(F.xxhash64(*others), F.lit(2**31)) + 1
-    probes = rows.select(
-        *keys,
-        F.col(row_time).alias("_time"),
-        (turn if forward == strict else -turn).alias("_turn"),
-        F.struct(*others).alias("_row"),
-    )
-
-    def merged_with(side: DataFrame) -> DataFrame:
-        return probes.unionByName(side.withColumn("_turn", F.lit(0)), allowMissingColumns=True)
-
-    scan = (first_after if forward else last_before)(F.col("match"))
+    values = F.struct(*[name for name in events.columns if name not in keys])
+    pick, scan = (F.min_by, first_after) if forward else (F.max_by, last_before)
+    order = ["_time", "_turn"]
+    placed = events.withColumns({"_time": F.col(event_time), "_turn": F.lit(0)})
+    nearest = placed.groupBy(*keys, *order).agg(pick(values, F.struct(tie_break)).alias("match"))
+    probes = _as_probes(rows, keys, row_time, after_event=forward == strict)
     matched = running(
-        merged_with(nearest),
+        probes.unionByName(nearest, allowMissingColumns=True),
         keys,
-        ["_time", "_turn"],
-        {"match": scan},
-        like=merged_with(timed.select(*keys, "_time")),
+        order,
+        {"match": scan(F.col("match"))},
+        like=probes.select(*keys, *order).union(placed.select(*keys, *order)),
     )
     usable = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, "_time"]))
     return (

@@ -13,6 +13,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.session import shuffle_partitions
+
 MIN_BLOCK_ROWS_SETTING = "spark.rowtide.minBlockRows"
 MIN_BLOCK_ROWS = 2_000
 BLOCKS_PER_PARTITION = 4
@@ -36,9 +38,8 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def _block_count(spark: SparkSession, size: int) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    return min(partitions * BLOCKS_PER_PARTITION, size // smallest, MAX_BLOCKS)
+    return min(shuffle_partitions(spark) * BLOCKS_PER_PARTITION, size // smallest, MAX_BLOCKS)
 
 
 def _sample_cuts(places: DataFrame, size: int | None) -> list[dict]:
@@ -101,9 +102,11 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table with one row per key, salting the keys that are frequent in ``rows``.
 
-    The rows of a frequent key are spread by a hash of ``spread_by``, so a retried task sends them
-    to the same place. Only the table rows of those keys are repeated, once per salt. ``size``
-    saves counting the rows. If they are costly, ``like`` gives a cheaper frame to sample instead.
+    The salt is a hash of ``spread_by`` and of the row's input partition. That parts even identical
+    rows, and unlike a random salt it sends a retried task's rows to the same places. Only the table
+    rows of frequent keys are repeated, once per salt.
+
+    ``size`` saves counting the rows. If they are costly, ``like`` gives a cheaper frame to sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated table rows")
@@ -117,6 +120,6 @@ def lookup(
     frequent = Counter(cut["group"] for cut in cuts)
     shares = ", ".join(f"{group}L, {count + 1}" for group, count in frequent.most_common())
     salts = F.expr(f"if({_is_among(keys, frequent)}, map({shares})[{_group_hash(keys)}], 1)")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

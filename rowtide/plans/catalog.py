@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rowtide.plans.changelog import queries as changelog
 from rowtide.plans.documents import queries as documents
@@ -11,7 +11,8 @@ from rowtide.plans.listings import queries as listings
 from rowtide.plans.replication import queries as replication
 from rowtide.plans.steps import queries as steps
 
-Query = Callable[[SparkSession, str], DataFrame]
+# Takes a session, the folder of the tables and any parameters of its own.
+Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
@@ -24,3 +25,9 @@ def all_queries() -> dict[str, Query]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """A job's own parameters with their defaults."""
+    _, _, *own = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in own}

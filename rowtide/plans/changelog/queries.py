@@ -1,6 +1,6 @@
 """The history, audit and monitoring jobs, run on a folder of the marketplace's tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +9,9 @@ from rowtide.plans.replication import row_log
 from rowtide.schemas import AD_FIELDS, AD_KEY
 from rowtide.sources import dataset
 from rowtide.sources.tables import KeyedTable, Table
-from rowtide.workspace import new_folder
+from rowtide.workspace import job_folder
 
 RESTORE_POINT = datetime(2026, 3, 12, 12)
-# A transaction with at least this many log rows counts as a bulk change.
-BULK_ROWS = 20
 
 
 def _dump_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,20 +30,22 @@ def ad_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It answers what an ad looked like at any time, which the replica has forgotten.
     """
-    table = Table(spark, new_folder(spark, "history"))
+    table = Table(spark, job_folder(spark, "history"))
     table.replace(history.version_history(*_dump_and_log(spark, data_dir)))
     return table.read()
 
 
-def restore_ads_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_ads_to_time(
+    spark: SparkSession, data_dir: str, point: datetime = RESTORE_POINT
+) -> DataFrame:
     """The ad table as it stood at the restore point.
 
     It recovers from a bad write. Transactions count whole or not at all, so no half-done change
     comes back.
     """
     dump, log = dataset.tables(spark, data_dir, "ads", "ad_binlog")
-    table = KeyedTable(spark, new_folder(spark, "restored"), AD_KEY)
-    table.replace(history.restore(dump, log, RESTORE_POINT))
+    table = KeyedTable(spark, job_folder(spark, "restored"), AD_KEY)
+    table.replace(history.restore(dump, log, point))
     return table.read()
 
 
@@ -107,13 +107,13 @@ def literal_mode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.literal_drift(*_dump_and_log(spark, data_dir))
 
 
-def reconcile_replica_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the replica differs from the dump in each range of a hundred ids.
+def reconcile_replica_ranges(spark: SparkSession, data_dir: str, width: int = 100) -> DataFrame:
+    """How the replica differs from the dump in each range of ``width`` ids.
 
     Only the ranges that differ need to be copied again.
     """
     source, replica = dataset.tables(spark, data_dir, "ads", "ad_replica")
-    return audit.reconcile_ranges(source, replica)
+    return audit.reconcile_ranges(source, replica, width)
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +124,14 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.summarize(dataset.table(spark, data_dir, "ad_binlog"))
 
 
-def undo_bulk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def undo_bulk_transactions(spark: SparkSession, data_dir: str, min_rows: int = 20) -> DataFrame:
     """The changes that would take back each bulk transaction, marked where a row changed since.
 
-    A mistaken mass update can then be reversed without restoring the whole table.
+    A mistaken mass update can then be reversed without restoring the whole table. A transaction
+    counts as bulk from ``min_rows`` log rows.
     """
     log = dataset.table(spark, data_dir, "ad_binlog")
-    return transactions.undo(log, transactions.bulk_transactions(log, BULK_ROWS))
+    return transactions.undo(log, transactions.bulk_transactions(log, min_rows))
 
 
 def resolve_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,12 +199,14 @@ def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.coverage(*dataset.tables(spark, data_dir, "ad_binlog", "capture_list"))
 
 
-def change_log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of over ten minutes in which a database committed nothing.
+def change_log_silences(
+    spark: SparkSession, data_dir: str, longer_than: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """The long periods in which a database committed nothing.
 
     On a busy database they point to an outage, or to a stretch of the log that is missing.
     """
-    return monitoring.silences(dataset.table(spark, data_dir, "ad_binlog"))
+    return monitoring.silences(dataset.table(spark, data_dir, "ad_binlog"), longer_than)
 
 
 def change_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,12 +225,12 @@ def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.changed_keys(dataset.table(spark, data_dir, "ad_binlog"))
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that hold about a hundredth of the log or more.
+def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """The keys that hold about ``share`` of the log or more.
 
     All messages of a key share a partition, so these decide how evenly a topic can be loaded.
     """
-    return monitoring.hot_keys(dataset.table(spark, data_dir, "ad_binlog"))
+    return monitoring.hot_keys(dataset.table(spark, data_dir, "ad_binlog"), share)
 
 
 def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,11 +238,11 @@ def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The totals table is current after every batch, also when ads are deleted or change hands.
     """
-    holdings = KeyedTable(spark, new_folder(spark, "holdings"), AD_KEY, live_totals.AD_HOLDING)
+    holdings = KeyedTable(spark, job_folder(spark, "holdings"), AD_KEY, live_totals.AD_HOLDING)
     holdings.start_from(dataset.path(data_dir, "ads"))
-    totals = KeyedTable(spark, new_folder(spark, "totals"), ["seller"], live_totals.SELLER_TOTALS)
+    totals = KeyedTable(spark, job_folder(spark, "totals"), ["seller"], live_totals.SELLER_TOTALS)
     log = row_log.of_table(dataset.stream(spark, data_dir, "ad_binlog"))
-    live_totals.maintain_seller_totals(log, holdings, totals, new_folder(spark, "checkpoint"))
+    live_totals.maintain_seller_totals(log, holdings, totals, job_folder(spark, "checkpoint"))
     return totals.read()
 
 
@@ -248,8 +251,8 @@ def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They feed a dashboard, so a log row that is delivered twice must count once.
     """
-    path = new_folder(spark, "counts")
+    path = job_folder(spark, "counts")
     counts = KeyedTable(spark, path, live_totals.HOUR_KEY, live_totals.CHANGE_COUNTS)
     log = dataset.stream(spark, data_dir, "ad_binlog")
-    live_totals.maintain_change_counts(log, counts, new_folder(spark, "checkpoint"))
+    live_totals.maintain_change_counts(log, counts, job_folder(spark, "checkpoint"))
     return counts.read()

@@ -69,7 +69,8 @@ def undo(log: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def resolve_key_changes(log: DataFrame) -> DataFrame:
     """For each update that changed a key, the ``final_id`` it leads to in ``hops`` moves."""
-    moves = log.where("op = 'u' AND old_id <> id").select("log_pos", *TABLE_NAME, "old_id", "id")
+    key_changes = log.where("op = 'u' AND old_id <> id")
+    moves = materialize(key_changes.select("log_pos", *TABLE_NAME, "old_id", "id").distinct())
     linked = as_of_join(
         moves,
         moves.selectExpr(*TABLE_NAME, "old_id AS id", "log_pos"),
@@ -80,7 +81,7 @@ def resolve_key_changes(log: DataFrame) -> DataFrame:
         forward=True,
         strict=True,
     )
-    links = linked.select(*moves.columns, F.col("match.log_pos").alias("next_pos")).distinct()
+    links = linked.select(*moves.columns, F.col("match.log_pos").alias("next_pos"))
     return follow_chains(links, "log_pos", "next_pos", "id").selectExpr(
         "log_pos", *TABLE_NAME, "old_id", "final_value AS final_id", "hops"
     )

@@ -38,6 +38,13 @@ LOADED_FLAT_TABLE = f"WITH {ELEMENTS} SELECT * FROM flat_rows UNION ALL SELECT *
 
 MISSING_FLAT_ROWS = f"WITH {ELEMENTS} SELECT * FROM fitting EXCEPT ALL SELECT * FROM flat_rows"
 
+FLAT_TABLE_WITHOUT_SURPLUS = f"""
+WITH {ELEMENTS}
+(SELECT * FROM flat_rows INTERSECT ALL SELECT * FROM fitting)
+UNION ALL
+SELECT * FROM flat_rows s WHERE to_json(s) NOT IN (SELECT to_json(f) FROM fitting f)
+"""
+
 FLAT_TABLE_DIFFERENCES = f"""
 WITH {ELEMENTS},
 expected AS (SELECT a, b, c_c1, c_c2, count(*) AS copies FROM elements GROUP BY ALL),

@@ -85,19 +85,32 @@ def _count_both(expected: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _repeat(counted: DataFrame, times: str) -> DataFrame:
+    """Each flat row as many ``times`` as an expression says. Many copies come from many tasks."""
+    wanted = counted.selectExpr(*FLAT_COLUMNS, f"{times} AS copies").where("copies > 0")
+    starts = F.expr(f"explode(sequence(0L, copies - 1, {MAX_COPIES_PER_TASK}L))")
+    lots = wanted.withColumn("lot", starts)
+    further = lots.where("lot > 0").repartition(core_count(counted.sparkSession), *lots.columns)
+    copy = F.expr(f"explode(array_repeat(0, int(least(copies - lot, {MAX_COPIES_PER_TASK}))))")
+    return lots.where("lot = 0").union(further).withColumn("copy", copy).select(*FLAT_COLUMNS)
+
+
 def missing_rows(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """The flat rows that an interrupted load still owes the target, each as often as it is owed.
 
-    This is ``exceptAll``, except that the copies of a very frequent row come from many tasks.
+    This is ``exceptAll``, which would make all copies of a very frequent row in one task.
     """
     fitting, _ = conform_to_table(flat_rows(documents), FLAT_RULES)
-    owed = _count_both(fitting, stored).selectExpr(*FLAT_COLUMNS, "expected - stored AS owed")
-    lots = owed.where("owed > 0").withColumn(
-        "lot", F.expr(f"explode(sequence(0L, owed - 1, {MAX_COPIES_PER_TASK}L))")
-    )
-    copies = F.expr(f"explode(array_repeat(0, int(least(owed - lot, {MAX_COPIES_PER_TASK}))))")
-    further = lots.where("lot > 0").repartition(core_count(stored.sparkSession), *lots.columns)
-    return lots.where("lot = 0").union(further).withColumn("copy", copies).select(*FLAT_COLUMNS)
+    return _repeat(_count_both(fitting, stored), "expected - stored")
+
+
+def without_surplus(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """The flat table with no row more often than the collection has it.
+
+    Rows that no document accounts for are kept, because their true number is unknown.
+    """
+    fitting, _ = conform_to_table(flat_rows(documents), FLAT_RULES)
+    return _repeat(_count_both(fitting, stored), "least(stored, nullif(expected, 0))")
 
 
 def reconcile(documents: DataFrame, stored: DataFrame) -> DataFrame:

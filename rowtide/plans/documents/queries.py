@@ -12,7 +12,7 @@ from rowtide.schemas import DOCUMENT, DOCUMENT_BODY, FLAT_ROW
 from rowtide.sources import dataset, files
 from rowtide.sources.lines import LINE
 from rowtide.sources.tables import KeyedTable, Table
-from rowtide.workspace import new_folder
+from rowtide.workspace import job_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +27,12 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flat_table(spark: SparkSession, data_dir: str) -> Table:
-    table = Table(spark, new_folder(spark, "flat"), FLAT_ROW)
+    table = Table(spark, job_folder(spark, "flat"), FLAT_ROW)
     return table.start_from(dataset.path(data_dir, "flat_rows"))
 
 
 def _set_aside(spark: SparkSession) -> Table:
-    return Table(spark, new_folder(spark, "set-aside"))
+    return Table(spark, job_folder(spark, "set-aside"))
 
 
 def flatten_documents_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,16 @@ def load_missing_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.added_by(target.latest())
 
 
+def drop_surplus_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table after the copies that repeated loads have added are taken out again.
+
+    ``DISTINCT`` would be wrong here, because equal elements rightly give equal rows.
+    """
+    target = _flat_table(spark, data_dir)
+    target.replace(loading.without_surplus(_collection(spark, data_dir), target.read()))
+    return target.read()
+
+
 def reconcile_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the flat table differs from the collection, for each ``b``.
 
@@ -91,12 +101,13 @@ def document_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.size_profile(_collection(spark, data_dir))
 
 
-def spread_rows_for_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection's flat rows, each with the one of sixteen writers that wrote it.
+def spread_rows_for_sink(spark: SparkSession, data_dir: str, writers: int = 16) -> DataFrame:
+    """The collection's flat rows, each with the one of the parallel ``writers`` that wrote it.
 
     Rows are dealt out after flattening, so a huge array doesn't hold up one writer.
     """
-    return loading.write_spread(_collection(spark, data_dir), new_folder(spark, "spread")).read()
+    documents = _collection(spark, data_dir)
+    return loading.write_spread(documents, job_folder(spark, "spread"), writers).read()
 
 
 def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +115,7 @@ def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the flat table, these two keep empty documents and the order of elements.
     """
-    parents, children = (Table(spark, new_folder(spark, name)) for name in ("parents", "children"))
+    parents, children = (Table(spark, job_folder(spark, name)) for name in ("parents", "children"))
     loading.normalize(_collection(spark, data_dir), parents, children)
     joined = parents.read().join(children.read(), "object_id", "left")
     return joined.select(
@@ -117,7 +128,7 @@ def nest_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the way back, for seeding a collection from a relational table.
     """
-    export = new_folder(spark, "export")
+    export = job_folder(spark, "export")
     documents = nest_rows(dataset.table(spark, data_dir, "flat_rows"), ["a", "b"], "c")
     files.write_json_lines(documents, export)
     return files.read_json_lines(spark, export, DOCUMENT_BODY)
@@ -129,7 +140,7 @@ def flatten_export_to_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the load for collections that are too large for a relational database.
     """
     lines = _export(spark, data_dir)
-    return exports.flatten_export(lines, new_folder(spark, "flat"), _set_aside(spark))
+    return exports.flatten_export(lines, job_folder(spark, "flat"), _set_aside(spark))
 
 
 def stream_exports_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +148,9 @@ def stream_exports_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     New exports are picked up as they come, and a restart appends nothing twice.
     """
-    target, refused = _flat_table(spark, data_dir), Table(spark, new_folder(spark, "refused"))
+    target, refused = _flat_table(spark, data_dir), Table(spark, job_folder(spark, "refused"))
     lines = dataset.stream(spark, data_dir, "doc_export")
-    exports.load_exports(lines, target, refused, _set_aside(spark), new_folder(spark, "checkpoint"))
+    exports.load_exports(lines, target, refused, _set_aside(spark), job_folder(spark, "checkpoint"))
     return target.read()
 
 
@@ -148,7 +159,7 @@ def upsert_exported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A document may have been exported several times. Its last version replaces it whole.
     """
-    collection = KeyedTable(spark, new_folder(spark, "collection"), ["object_id"], DOCUMENT)
+    collection = KeyedTable(spark, job_folder(spark, "collection"), ["object_id"], DOCUMENT)
     collection.start_from(dataset.path(data_dir, "nested_docs"))
     known = collection.read().selectExpr("object_id", "true AS was_known")
     exports.merge_export(_export(spark, data_dir), collection, _set_aside(spark))
@@ -171,7 +182,7 @@ def sync_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
     It keeps the relational copy current without loading the collection again.
     """
     documents = _collection(spark, data_dir)
-    children = KeyedTable(spark, new_folder(spark, "children"), loading.ELEMENT_KEY)
+    children = KeyedTable(spark, job_folder(spark, "children"), loading.ELEMENT_KEY)
     children.replace(loading.flat_rows(documents).drop("a", "b"))
     exports.sync_children(documents, _export(spark, data_dir), children)
     return children.read()

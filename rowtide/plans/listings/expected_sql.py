@@ -268,3 +268,28 @@ SELECT window_start, row_count, arrival_no AS closing_arrival_no, arrived_at AS
     epoch_ms(date_trunc('millisecond', arrived_at)) - epoch_ms(window_end) AS latency_ms
 FROM windows ASOF LEFT JOIN advances ON window_end <= watermark
 """
+
+COMPLETION_TIMES = f"""
+WITH {DECODED_TOPIC},
+timed AS MATERIALIZED (
+    SELECT partition_no, msg_offset, broker_time,
+        {window_start("timestamp_column")} AS window_start,
+        {window_start("timestamp_column - INTERVAL 5 SECOND")} AS slot,
+        max(slot) OVER (PARTITION BY partition_no ORDER BY msg_offset
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+    FROM decoded WHERE is_listing AND timestamp_column IS NOT NULL
+),
+advances AS (
+    SELECT partition_no, slot,
+        max(broker_time) OVER (PARTITION BY partition_no ORDER BY msg_offset) AS passed_at
+    FROM timed WHERE (slot <= reached) IS NOT TRUE
+),
+places AS (
+    SELECT window_start, unnest((SELECT list(DISTINCT partition_no) FROM timed)) AS partition_no
+    FROM (SELECT DISTINCT window_start FROM timed)
+)
+SELECT DISTINCT ON (window_start) window_start, passed_at AS completed_at,
+    p.partition_no AS slowest_partition
+FROM places p ASOF LEFT JOIN advances a ON p.partition_no = a.partition_no AND window_start < slot
+ORDER BY window_start, passed_at DESC NULLS FIRST, p.partition_no DESC
+"""

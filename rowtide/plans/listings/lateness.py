@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import times
 from rowtide.operators.columns import add_price_with_tax
-from rowtide.operators.ordered import min_before, running
+from rowtide.operators.json_codec import decode_json
+from rowtide.operators.ordered import max_before, min_before, running
 from rowtide.operators.windows import (
     WATERMARK_DELAY,
     WINDOW_SIZE,
@@ -17,7 +18,7 @@ from rowtide.operators.windows import (
     with_latest_time,
 )
 from rowtide.plans.listings.pricing import PRICED_COLUMNS, TIME
-from rowtide.schemas import LISTING_VALUES, PRICED_LISTING
+from rowtide.schemas import LISTING_FIELDS, LISTING_VALUES, PRICED_LISTING
 from rowtide.sources.files import read_csv, write_csv
 from rowtide.sources.tables import Table
 from rowtide.workspace import materialize
@@ -105,3 +106,45 @@ def closing_times(
             (times.epoch_millis(F.col("closer.at")) - window_end).alias("latency_ms"),
         )
     )
+
+
+def _partition_holds(slots: DataFrame) -> DataFrame:
+    """Each partition's waits: it holds back the windows from ``window_start`` on ``until`` a time.
+
+    A wait ends when the partition first reaches a later slot. Its last wait is ``endless``.
+    """
+    scans = {"reached": max_before(F.col("slot"))}
+    advances = running(slots, ["partition_no"], ["msg_offset"], scans)
+    ended = advances.where("reached IS NULL OR slot > reached").selectExpr(
+        "reached AS window_start", "false AS endless", "broker_time AS until", "partition_no"
+    )
+    last = slots.groupBy("partition_no").agg(F.max("slot").alias("window_start"))
+    return ended.unionByName(last.withColumn("endless", F.lit(True)), allowMissingColumns=True)
+
+
+def completion_times(
+    records: DataFrame, size: timedelta = WINDOW_SIZE, delay: timedelta = WATERMARK_DELAY
+) -> DataFrame:
+    """When the watermarks of all partitions of a listing topic had passed each of its windows.
+
+    ``completed_at`` is a broker time, null if ``slowest_partition`` has still not got there.
+    """
+    time = F.col(TIME)
+    usable = decode_json(records, LISTING_FIELDS).where(f"status = 'ok' AND {TIME} IS NOT NULL")
+    slots = materialize(
+        tumble_start(usable, TIME, size)
+        .withColumn("slot", times.floor_time(time - F.lit(delay), size))
+        .groupBy("partition_no", "window_start", "slot")
+        .agg(
+            F.min("msg_offset").alias("msg_offset"),
+            F.min_by("broker_time", "msg_offset").alias("broker_time"),
+        )
+    )
+    hold = "struct(endless, until, partition_no) AS hold"
+    holds = _partition_holds(slots).selectExpr("window_start", "0 AS turn", hold)
+    windows = slots.selectExpr("window_start", "1 AS turn").distinct()
+    merged = materialize(holds.unionByName(windows, allowMissingColumns=True))
+    longest = running(merged, [], ["window_start", "turn"], {"hold": max_before(F.col("hold"))})
+    return longest.where("turn = 1").selectExpr(
+        "window_start", "hold.until AS completed_at", "hold.partition_no AS slowest_partition"
+    )

@@ -12,16 +12,15 @@ from rowtide.plans.replication import row_log
 from rowtide.schemas import LISTING
 from rowtide.sources import dataset
 from rowtide.sources.tables import Table
-from rowtide.sources.topics import Topic, read_topic, scan_topic
+from rowtide.sources.topics import Topic, scan_topic
 from rowtide.streaming.runner import write_parquet_stream
-from rowtide.streaming.write_policy import write_adaptively, write_rolling_files
-from rowtide.workspace import new_folder, output_and_checkpoint
+from rowtide.streaming.write_policy import FlushPolicy, store_topic, write_rolling_files
+from rowtide.workspace import job_folder, output_and_checkpoint
 
 # The models learn from the rows that arrived before this time.
 TRAINING_CUT = datetime(2026, 3, 15)
 BATCH_ROWS = 50
 BATCH_AGE = timedelta(hours=12)
-FILE_SPAN = timedelta(hours=1)
 
 
 def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +32,15 @@ def _streamed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_files(spark: SparkSession, data_dir: str) -> Topic:
-    topic = Topic(new_folder(spark, "topics"), "listings")
-    set_aside = Table(spark, new_folder(spark, "set-aside"))
+    topic = Topic(job_folder(spark, "topics"), "listings")
+    set_aside = Table(spark, job_folder(spark, "set-aside"))
     publishing.publish(dataset.unparsed(spark, data_dir, "listing_lines"), topic, set_aside)
     return topic
 
 
 def _price(spark: SparkSession, topic: Topic) -> DataFrame:
     output, checkpoint = output_and_checkpoint(spark, "priced")
-    pricing.price_topic(spark, topic, output, new_folder(spark, "quarantine"), checkpoint)
+    pricing.price_topic(spark, topic, output, job_folder(spark, "quarantine"), checkpoint)
     return pricing.read_priced(spark, output)
 
 
@@ -111,7 +110,7 @@ def drop_late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     The watermark advances row by row, so the verdicts don't depend on batch boundaries. Kept and
     dropped rows are stored in separate folders.
     """
-    table = lateness.sort_by_verdict(_recorded(spark, data_dir), new_folder(spark, "verdicts"))
+    table = lateness.sort_by_verdict(_recorded(spark, data_dir), job_folder(spark, "verdicts"))
     return table.read().select("arrival_no", "window_start", "watermark_at", "verdict")
 
 
@@ -120,7 +119,7 @@ def late_row_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Added to the live output, they complete it without rewriting any of its files.
     """
-    return lateness.write_corrections(_recorded(spark, data_dir), new_folder(spark, "priced"))
+    return lateness.write_corrections(_recorded(spark, data_dir), job_folder(spark, "priced"))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +138,14 @@ def window_closing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.closing_times(_recorded(spark, data_dir))
 
 
+def windows_held_by_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each window of the topic would close if it waited for every partition, and for which.
+
+    That is when its output can be trusted to be complete. An idle partition postpones it for good.
+    """
+    return lateness.completion_times(dataset.unparsed(spark, data_dir, "listing_topic"))
+
+
 def vat_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net value, VAT and gross value by day and product, with subtotals.
 
@@ -147,12 +154,12 @@ def vat_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.vat_rollup(_recorded(spark, data_dir))
 
 
-def top_listings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three dearest ads of each day and product.
+def top_listings_per_day(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The dearest ads of each day and product.
 
     An ad takes one place at most, however often it was listed.
     """
-    return reports.dearest(_recorded(spark, data_dir))
+    return reports.dearest(_recorded(spark, data_dir), places)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +183,7 @@ def archive_listings_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Later jobs read only the dates that they need. Archiving a date again replaces it.
     """
-    return reports.archive(_recorded(spark, data_dir), new_folder(spark, "archive"))
+    return reports.archive(_recorded(spark, data_dir), job_folder(spark, "archive"))
 
 
 def decode_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,21 +252,21 @@ def stream_listing_next_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.match_next_changes(_streamed(spark, data_dir), log, *folders).read()
 
 
-def write_by_time_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that the stream fills if they roll over hourly and at the mean hourly row count.
+def write_by_time_and_count(
+    spark: SparkSession, data_dir: str, span: timedelta = timedelta(hours=1), max_rows: int = 0
+) -> DataFrame:
+    """The files that the stream fills if they roll over every ``span`` and at ``max_rows``.
 
     Quiet hours then still get a file of their own, and busy ones don't make oversized files.
+    Without a row limit, the mean count of a span is taken.
     """
-    hour = times.floor_time(F.col("arrived_at"), FILE_SPAN)
-    hourly = _recorded(spark, data_dir).groupBy(hour).count()
-    rows, hours = hourly.agg(F.sum("count"), F.count("*")).first()
     table = write_rolling_files(
         _streamed(spark, data_dir),
         *output_and_checkpoint(spark, "rolling"),
         clock="arrived_at",
         order="arrival_no",
-        span=FILE_SPAN,
-        max_rows=-(-rows // hours) if hours else 1,
+        span=span,
+        max_rows=max_rows or reports.mean_arrivals(_recorded(spark, data_dir), span),
     )
     return (
         table.read()
@@ -274,13 +281,18 @@ def write_by_time_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_adaptive_write_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_adaptive_write_policy(
+    spark: SparkSession,
+    data_dir: str,
+    interval: timedelta = FlushPolicy.interval,
+    flush_rows: int = FlushPolicy.min_flush_rows,
+) -> DataFrame:
     """The flushes in which the listing topic's backlog is written as they adapt to the sink.
 
     Flushes grow and use more writers in a surge, and shrink when the sink falls behind.
     """
-    records = read_topic(spark, dataset.topic(data_dir, "listing_topic"))
-    table = write_adaptively(records, *output_and_checkpoint(spark, "flushed"), clock="broker_time")
+    topic, policy = dataset.topic(data_dir, "listing_topic"), FlushPolicy(interval, flush_rows)
+    table = store_topic(spark, topic, *output_and_checkpoint(spark, "flushed"), policy)
     return (
         table.read()
         .withColumn("file", F.input_file_name())
@@ -295,40 +307,48 @@ def stream_adaptive_write_policy(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def cut_count_or_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's listings in write batches that close at fifty rows or twelve hours.
+def cut_count_or_time_batches(
+    spark: SparkSession, data_dir: str, max_rows: int = BATCH_ROWS, max_age: timedelta = BATCH_AGE
+) -> DataFrame:
+    """Each product's listings in write batches that close at a row count or an age.
 
     It shows how full the batches of such a policy would be, and which limit would close them.
     """
     listings = _recorded(spark, data_dir)
-    batches = cut_batches(listings, ["product"], "arrival_no", "arrived_at", BATCH_ROWS, BATCH_AGE)
+    batches = cut_batches(listings, ["product"], "arrival_no", "arrived_at", max_rows, max_age)
     return batches.withColumnsRenamed({"first": "first_arrival_no", "last": "last_arrival_no"})
 
 
-def forecast_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_hourly_load(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
+) -> DataFrame:
     """The expected arrivals in each hour of the day after the training cut.
 
     Capacity can then be added before the daily peak instead of during it.
     """
-    return models.forecast_hourly_load(_recorded(spark, data_dir), TRAINING_CUT)
+    return models.forecast_hourly_load(_recorded(spark, data_dir), cut)
 
 
-def predict_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_listing_price(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
+) -> DataFrame:
     """A price for each listing after the training cut, from its product and description.
 
     It can stand in for a missing price or expose an implausible one.
     """
     listings = _recorded(spark, data_dir)
-    is_past = F.col("arrived_at") < times.moment(TRAINING_CUT)
+    is_past = F.col("arrived_at") < times.moment(cut)
     predicted = models.predict_prices(listings.where(is_past), listings.where(~is_past))
     return predicted.select("arrival_no", "predicted_price")
 
 
-def fill_missing_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_product(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
+) -> DataFrame:
     """A product, judged by description, for each listing that has none or follows the cut.
 
     Reports by product would otherwise lump the listings without one together.
     """
     listings = _recorded(spark, data_dir)
-    teaches = (F.col("arrived_at") < times.moment(TRAINING_CUT)) & F.isnotnull("product")
+    teaches = (F.col("arrived_at") < times.moment(cut)) & F.isnotnull("product")
     return models.predict_products(listings.where(teaches), listings.where(~teaches))

@@ -67,6 +67,13 @@ def price_quantiles(listings: DataFrame) -> DataFrame:
     )
 
 
+def mean_arrivals(listings: DataFrame, span: timedelta) -> int:
+    """The mean number of rows in the spans that have any, rounded up; 1 if there are no rows."""
+    counts = tumble_start(listings, "arrived_at", span).groupBy("window_start").count()
+    mean = "(sum(count) + count(*) - 1) DIV nullif(count(*), 0)"
+    return counts.selectExpr(mean).first()[0] or 1
+
+
 def traffic_spikes(
     listings: DataFrame,
     size: timedelta = WINDOW_SIZE,

@@ -1,8 +1,10 @@
 """The replication jobs, run on a folder of the marketplace's tables.
 
-Every run gets new targets and checkpoints in the shared folder and leaves the tables untouched.
+Targets and checkpoints go to job folders. The tables themselves are left untouched.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import envelopes
@@ -15,11 +17,10 @@ from rowtide.schemas import AD, AD_FIELDS, AD_KEY, AD_VALUES
 from rowtide.sources import dataset
 from rowtide.sources.tables import Batch, KeyedTable, Table
 from rowtide.sources.topics import POSITION, Topic, scan_topic
-from rowtide.workspace import new_folder
+from rowtide.workspace import job_folder
 
 ADS_TOPIC = "mysql.market.ads"
-LOAD_TIME = "2026-03-09 00:00:00"
-WIDER_PARTITIONS = 24
+LOAD_TIME = datetime(2026, 3, 9)
 
 _WRITTEN_IMAGE = (
     "struct<id bigint, title string, description string, price int, seller string, "
@@ -39,12 +40,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replica(spark: SparkSession, data_dir: str, start: str, schema: str = AD) -> KeyedTable:
-    table = KeyedTable(spark, new_folder(spark, "replica"), AD_KEY, schema)
+    table = KeyedTable(spark, job_folder(spark, "replica"), AD_KEY, schema)
     return table.start_from(dataset.path(data_dir, start))
 
 
 def _quarantine(spark: SparkSession) -> Table:
-    return Table(spark, new_folder(spark, "quarantine"))
+    return Table(spark, job_folder(spark, "quarantine"))
 
 
 def _published(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -60,7 +61,7 @@ def _replicate(
     spark: SparkSession, data_dir: str, mode: Mode, group: ConsumerGroup | None = None
 ) -> DataFrame:
     target = _replica(spark, data_dir, "ad_replica")
-    topic, checkpoint = dataset.topic(data_dir, "change_topic"), new_folder(spark, "checkpoint")
+    topic, checkpoint = dataset.topic(data_dir, "change_topic"), job_folder(spark, "checkpoint")
     replicate_topic(spark, topic, target, _quarantine(spark), checkpoint, mode, group)
     return target.read()
 
@@ -84,15 +85,17 @@ def replicate_changes_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replicate(spark, data_dir, Mode.LITERAL)
 
 
-def replicate_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica after taking over the change topic where the group ``replica_writer`` stopped.
+def replicate_from_committed_offsets(
+    spark: SparkSession, data_dir: str, group_name: str = "replica_writer"
+) -> DataFrame:
+    """The replica after taking over the change topic where a consumer group stopped.
 
     A handover then needs no new snapshot. The group's offsets are saved after each merge, so they
     are never ahead of the table.
     """
-    offsets = offsets_table(spark, new_folder(spark, "offsets"))
+    offsets = offsets_table(spark, job_folder(spark, "offsets"))
     offsets.start_from(dataset.path(data_dir, "consumer_offsets"))
-    group = ConsumerGroup(offsets, "replica_writer", "change_topic")
+    group = ConsumerGroup(offsets, group_name, "change_topic")
     return _replicate(spark, data_dir, Mode.MIRROR, group)
 
 
@@ -102,7 +105,7 @@ def replicate_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     A schema change at the source then needs no redeployment and loses no values.
     """
     target = _replica(spark, data_dir, "ad_replica")
-    topic, checkpoint = dataset.topic(data_dir, "change_topic"), new_folder(spark, "checkpoint")
+    topic, checkpoint = dataset.topic(data_dir, "change_topic"), job_folder(spark, "checkpoint")
     WideningConsumer(target, _quarantine(spark)).run(spark, topic, checkpoint)
     return target.read()
 
@@ -113,12 +116,12 @@ def publish_binlog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the producing side of replication: every distinct log row becomes one JSON envelope with
     full images, keyed by id so that a row's changes stay in order.
     """
-    broker = Topic(new_folder(spark, "topics"))
+    broker = Topic(job_folder(spark, "topics"))
     capture.publish_log(
         dataset.stream(spark, data_dir, "ad_binlog"),
         dataset.table(spark, data_dir, "capture_list"),
         broker,
-        new_folder(spark, "checkpoint"),
+        job_folder(spark, "checkpoint"),
     )
     return _published(spark, broker).selectExpr(
         "source.pos AS log_pos",
@@ -137,7 +140,7 @@ def snapshot_table_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     The log only covers what happens after capture starts, so consumers need these to learn of the
     older rows.
     """
-    topic = Topic(new_folder(spark, "topics"), ADS_TOPIC)
+    topic = Topic(job_folder(spark, "topics"), ADS_TOPIC)
     capture.publish_snapshot(dataset.table(spark, data_dir, "ads"), topic)
     values = [f"after.{name}" for name in AD_VALUES]
     return _published(spark, topic).select("after.id", "topic", "key_id", "op", *values)
@@ -149,14 +152,14 @@ def capture_and_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     Capture and consumer run under one entry point but share nothing except the topic, and each
     resumes from its own checkpoint.
     """
-    target = KeyedTable(spark, new_folder(spark, "replica"), AD_KEY, AD)
+    target = KeyedTable(spark, job_folder(spark, "replica"), AD_KEY, AD)
     capture.capture_and_replicate(
         dataset.table(spark, data_dir, "ads"),
         dataset.stream(spark, data_dir, "ad_binlog"),
-        Topic(new_folder(spark, "topics"), ADS_TOPIC),
+        Topic(job_folder(spark, "topics"), ADS_TOPIC),
         target,
         _quarantine(spark),
-        new_folder(spark, "checkpoint"),
+        job_folder(spark, "checkpoint"),
     )
     return target.read()
 
@@ -167,10 +170,10 @@ def replicate_captured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     One read of the log serves any number of tables, and their replicas always show the same moment.
     """
     capture_list = dataset.table(spark, data_dir, "capture_list")
-    replica_set = replicas.ReplicaSet(spark, new_folder(spark, "replicas"))
+    replica_set = replicas.ReplicaSet(spark, job_folder(spark, "replicas"))
     replica_set.start_from({row_log.ADS: dataset.table(spark, data_dir, "ads")}, capture_list)
     log = dataset.stream(spark, data_dir, "ad_binlog")
-    replica_set.follow(log, capture_list, new_folder(spark, "checkpoint"))
+    replica_set.follow(log, capture_list, job_folder(spark, "checkpoint"))
     return replica_set.read()
 
 
@@ -181,7 +184,7 @@ def soft_delete_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = _replica(spark, data_dir, "ads", replicas.SOFT_DELETE_SCHEMA)
     log = row_log.of_table(dataset.stream(spark, data_dir, "ad_binlog"))
-    replicas.replicate_with_soft_deletes(log, target, new_folder(spark, "checkpoint"))
+    replicas.replicate_with_soft_deletes(log, target, job_folder(spark, "checkpoint"))
     return replicas.read_with_soft_deletes(target)
 
 
@@ -219,9 +222,9 @@ def resync_replica_over_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     table's only writer.
     """
     target = _replica(spark, data_dir, "ad_replica")
-    topic = Topic(new_folder(spark, "topics"), ADS_TOPIC)
+    topic = Topic(job_folder(spark, "topics"), ADS_TOPIC)
     capture.publish_differences(target.read(), dataset.table(spark, data_dir, "ads"), topic)
-    replicate_topic(spark, topic, target, _quarantine(spark), new_folder(spark, "checkpoint"))
+    replicate_topic(spark, topic, target, _quarantine(spark), job_folder(spark, "checkpoint"))
     return target.read()
 
 
@@ -275,13 +278,15 @@ def merge_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicas.merge_net_changes(target, _ad_log(spark, data_dir), Batch("ad_binlog", 0))
 
 
-def conform_replica_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_replica_to_source(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """The replica's rows as the source would take them, or with the rules that they break.
 
     Run it before restoring the source from the replica, whose columns allow more.
     """
-    source, refused = (Table(spark, new_folder(spark, name)) for name in ("source", "refused"))
-    replicas.copy_back(dataset.table(spark, data_dir, "ad_replica"), source, refused, LOAD_TIME)
+    source, refused = (Table(spark, job_folder(spark, name)) for name in ("source", "refused"))
+    replicas.copy_back(dataset.table(spark, data_dir, "ad_replica"), source, refused, load_time)
     return source.read().unionByName(refused.read(), allowMissingColumns=True)
 
 
@@ -290,18 +295,18 @@ def compact_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A new consumer then reads one record per ad instead of the whole history.
     """
-    compacted = Table(spark, new_folder(spark, "compacted"))
+    compacted = Table(spark, job_folder(spark, "compacted"))
     compacted.replace(topic_upkeep.compact(dataset.table(spark, data_dir, "change_topic")))
     return compacted.read()
 
 
-def widen_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def widen_change_topic(spark: SparkSession, data_dir: str, partitions: int = 24) -> DataFrame:
     """Every change record with its place in a copy of the topic that has more partitions.
 
     More partitions allow more consumers. Copying, unlike adding partitions in place, keeps each
     key's messages together and in order.
     """
-    wider = Topic(new_folder(spark, "topics"), ADS_TOPIC, WIDER_PARTITIONS)
+    wider = Topic(job_folder(spark, "topics"), ADS_TOPIC, partitions)
     topic_upkeep.copy_to(dataset.table(spark, data_dir, "change_topic"), wider)
     return scan_topic(spark, wider).selectExpr(
         "old_partition AS partition_no",
@@ -319,5 +324,5 @@ def repair_quarantined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A price like ``"12.50"`` or a time in another form leaves no doubt about what was meant. Mended
     messages that are still current go to a retry topic.
     """
-    retry_topic = Topic(new_folder(spark, "topics"), f"{ADS_TOPIC}.retry")
+    retry_topic = Topic(job_folder(spark, "topics"), f"{ADS_TOPIC}.retry")
     return topic_upkeep.repair(_messages(spark, data_dir), retry_topic)

@@ -1,7 +1,7 @@
 """Bringing keyed tables up to date from dumps and from the row log."""
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,7 +84,7 @@ def merge_net_changes(target: MergeTarget, log: DataFrame, batch: Batch) -> Data
 
 
 def copy_back(
-    replica: DataFrame, source: AppendTarget, refused: AppendTarget, load_time: str
+    replica: DataFrame, source: AppendTarget, refused: AppendTarget, load_time: datetime
 ) -> None:
     """Copy replica rows to a table with the source's stricter rules, or else to ``refused``."""
     fitting, unfit = conform_to_table(replica, source_ad_rules(load_time))

@@ -1,5 +1,7 @@
 """The marketplace's tables, messages and column rules."""
 
+from datetime import datetime
+
 from rowtide.functions.json_values import (
     clock_time,
     integer,
@@ -56,7 +58,7 @@ FLAT_RULES = [
 ]
 
 
-def source_ad_rules(load_time: str) -> list[ColumnRule]:
+def source_ad_rules(load_time: datetime) -> list[ColumnRule]:
     """The limits of the source's ad table, where a missing time defaults to the load time."""
     return [
         ColumnRule("id", "bigint"),
@@ -64,5 +66,5 @@ def source_ad_rules(load_time: str) -> list[ColumnRule]:
         ColumnRule("description", "string", max_bytes=65_535),
         ColumnRule("price", "int", required=True),
         ColumnRule("seller", "string", required=True, max_chars=100),
-        ColumnRule("created_at", "timestamp_ntz", default=load_time),
+        ColumnRule("created_at", "timestamp_ntz", default=load_time.isoformat()),
     ]

@@ -4,21 +4,23 @@ import math
 import time
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
 from rowtide.operators.ordered import assign_sequence_ids
 from rowtide.operators.skew import lookup
-from rowtide.session import core_count
+from rowtide.session import core_count, shuffle_partitions
 from rowtide.sources.tables import Batch, Table
+from rowtide.sources.topics import Topic, read_topic
 from rowtide.streaming.runner import run_batches
 from rowtide.workspace import cached
 
 ROLLING_LAYOUT = ["span_start", "file_no"]
+KAFKA_POLL = timedelta(seconds=1)
 
 
 def spread_for_sink(rows: DataFrame, partitions: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +56,7 @@ def write_rolling_files(
             placed = lookup(placed.drop("file_no"), written, ["span_start"], [order])
         file_no = F.expr(f"CAST(zeroifnull(file_no) + _place DIV {max_rows:d} + 1 AS int)")
         files = placed.withColumn("file_no", file_no).select(*labelled.columns)
-        one_task_per_file = files.repartition(*ROLLING_LAYOUT)
+        one_task_per_file = files.repartition(shuffle_partitions(table.spark), *ROLLING_LAYOUT)
         table.append(one_task_per_file.sortWithinPartitions(*ROLLING_LAYOUT, order), batch)
 
     run_batches(labelled, write, checkpoint, interval)
@@ -73,6 +75,20 @@ class FlushPolicy:
     rows_per_writer: int = 5_000
     rows_per_file: int = 1_000_000
 
+    def paced(self, topic: Topic) -> tuple[Topic, timedelta]:
+        """The topic and the trigger interval with which a live stream follows this policy.
+
+        Kafka tells how many records are waiting, so a batch starts once there are enough or the
+        interval is over, whichever comes first. A folder is read at the interval.
+        """
+        if not topic.on_kafka:
+            return topic, self.interval
+        limits = {
+            "minOffsetsPerTrigger": str(self.first_flush_rows),
+            "maxTriggerDelay": f"{self.interval // timedelta(milliseconds=1)}ms",
+        }
+        return replace(topic, options={**limits, **topic.options}), KAFKA_POLL
+
     def next_flush_rows(self, planned: int, written: int, seconds: float) -> int:
         """The number of rows that the sink can take in one interval, at the speed just seen."""
         sustainable = written * self.interval.total_seconds() / max(seconds, 0.001)
@@ -113,21 +129,22 @@ class AdaptiveWriter:
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
         notes = self.table.latest().notes
         done = notes["flushed_to"] if notes.get("batch") == list(batch) else None
-        with cached(rows):
-            size, ends = self._slice(rows)
+        # Sorting lets each flush skip the cached stretches that lie outside its times.
+        with cached(rows.withColumn("_tick", self._tick).sortWithinPartitions("_tick")) as timed:
+            size, ends = self._slice(timed)
             while ends := [end for end in ends if done is None or end > done]:
                 until = ends[: max(1, self.flush_rows * self.SLICES // size)][-1]
-                due = rows if done is None else rows.where(self._tick > done)
+                left = timed if done is None else timed.where(F.col("_tick") > done)
                 expected = math.ceil(bisect_right(ends, until) * size / self.SLICES)
                 progress = {"batch": batch, "flushed_to": until}
-                self._flush(due.where(self._tick <= until), expected, progress)
+                self._flush(left.where(F.col("_tick") <= until).drop("_tick"), expected, progress)
                 done = until
 
     def _slice(self, rows: DataFrame) -> tuple[int, list[int]]:
         """The number of rows, and the last clock tick of each of ``SLICES`` about equal parts."""
         shares = ", ".join(f"{step / self.SLICES}D" for step in range(1, self.SLICES))
-        quantiles = F.percentile_approx(self._tick, F.expr(f"array({shares})"))
-        size, inner, last = rows.agg(F.count("*"), quantiles, F.max(self._tick)).first()
+        quantiles = F.percentile_approx("_tick", F.expr(f"array({shares})"))
+        size, inner, last = rows.agg(F.count("*"), quantiles, F.max("_tick")).first()
         return size, [*inner, last] if size else []
 
     def _flush(self, rows: DataFrame, size: int, progress: dict[str, object]) -> None:
@@ -139,20 +156,21 @@ class AdaptiveWriter:
         self.flush_rows = self.policy.next_flush_rows(self.flush_rows, size, seconds)
 
 
-def write_adaptively(
-    stream: DataFrame,
+def store_topic(
+    spark: SparkSession,
+    topic: Topic,
     path: str,
     checkpoint: str,
-    clock: str,
-    policy: FlushPolicy = FlushPolicy(),
+    policy: FlushPolicy,
     live: bool = False,
 ) -> Table:
-    """Append a stream to a table through an ``AdaptiveWriter``.
+    """Append a topic's records to a table through an ``AdaptiveWriter``.
 
-    A ``live`` query runs until it is stopped and flushes every ``policy.interval`` whatever has
-    come, however little. Otherwise it works off the backlog and ends.
+    A ``live`` query runs until it is stopped and flushes at least every ``policy.interval``,
+    however little has come. Otherwise it works off the backlog and ends.
     """
-    table = Table(stream.sparkSession, path, stream.withColumn("flush_no", F.lit(0)).schema)
-    writer = AdaptiveWriter(table, clock, policy)
-    run_batches(stream, writer, checkpoint, policy.interval if live else None)
+    source, trigger = policy.paced(topic) if live else (topic, None)
+    records = read_topic(spark, source)
+    table = Table(spark, path, records.withColumn("flush_no", F.lit(0)).schema)
+    run_batches(records, AdaptiveWriter(table, "broker_time", policy), checkpoint, trigger)
     return table

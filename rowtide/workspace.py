@@ -1,4 +1,4 @@
-"""Intermediate results that outlive any executor."""
+"""Places for outputs and intermediate results that outlive any executor."""
 
 import tempfile
 import uuid
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.session import is_local
 
+JOB_FOLDER_SETTING = "spark.rowtide.jobFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, named by ``spark.checkpoint.dir``.
@@ -30,10 +32,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rowtide/{label}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, label: str) -> str:
+    """Where a job that wasn't given paths keeps one of its outputs or checkpoints.
+
+    With ``JOB_FOLDER_SETTING``, that is the same place in every run, so a streaming job resumes.
+    """
+    chosen = spark.conf.get(JOB_FOLDER_SETTING, None)
+    return f"{chosen.rstrip('/')}/{label}" if chosen else new_folder(spark, label)
+
+
 def output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
-    """Unused paths for the output and the checkpoint of a streaming job that starts afresh."""
-    folder = new_folder(spark, label)
-    return f"{folder}/output", f"{folder}/checkpoint"
+    """The job folders for the output and the checkpoint of a stream."""
+    return job_folder(spark, label), job_folder(spark, "checkpoint")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ PLAIN_SHUFFLE_JOINS = {
 @pytest.fixture
 def skewed(spark):
     """Rows of which one key holds a third and the null key another third."""
-    return spark.range(SIZE).selectExpr("decode(id % 3, 0, 1, 1, NULL, id) AS key", "id AS no")
+    numbers = spark.range(0, SIZE, numPartitions=30)
+    return numbers.selectExpr("decode(id % 3, 0, 1, 1, NULL, id) AS key", "id AS no")
 
 
 def test_large_groups_are_cut_into_small_consecutive_blocks(skewed):
@@ -38,10 +39,11 @@ def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
     assert bag(lookup(skewed, table, ["key"], ["no"], how)) == bag(skewed.join(table, "key", how))
 
 
-def test_a_salted_lookup_overloads_no_task(spark, skewed):
+@pytest.mark.parametrize("spread_by", ["no", "key"], ids=["distinct rows", "copies"])
+def test_a_salted_lookup_overloads_no_task(spark, skewed, spread_by):
     table = spark.range(SIZE).selectExpr("id AS key", "-id AS value")
     with configured(spark, PLAIN_SHUFFLE_JOINS):
-        tasks = lookup(skewed, table, ["key"], ["no"]).select(F.spark_partition_id())
+        tasks = lookup(skewed, table, ["key"], [spread_by]).select(F.spark_partition_id())
         assert max(bag(tasks).values()) < SIZE / 8
 
 

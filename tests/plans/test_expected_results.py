@@ -60,6 +60,7 @@ EXPECTED = {
     changelog.undo_bulk_transactions: changelog_sql.UNDO_CHANGES,
     documents.flatten_documents_to_table: documents_sql.LOADED_FLAT_TABLE,
     documents.load_missing_flat_rows: documents_sql.MISSING_FLAT_ROWS,
+    documents.drop_surplus_flat_rows: documents_sql.FLAT_TABLE_WITHOUT_SURPLUS,
     documents.reconcile_flat_table: documents_sql.FLAT_TABLE_DIFFERENCES,
     documents.check_flat_row_limits: documents_sql.LIMIT_VIOLATIONS,
     documents.preview_documents: documents_sql.FIRST_FLAT_ROWS,
@@ -94,6 +95,7 @@ EXPECTED = {
     listings.stream_listing_next_change: listings_sql.NEXT_CHANGES,
     listings.write_by_time_and_count: listings_sql.ROLLED_FILES,
     listings.window_closing_latency: listings_sql.CLOSING_TIMES,
+    listings.windows_held_by_partitions: listings_sql.COMPLETION_TIMES,
     listings.publish_and_price_files: listings_sql.PRICED_FILES,
     steps.read_topic: steps_sql.UNREAD_LISTING_RECORDS,
     steps.write_topic: steps_sql.REPLAYED_LISTINGS,

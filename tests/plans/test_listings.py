@@ -69,6 +69,7 @@ def test_pricing_writes_each_closed_window_once_and_quarantines_the_rest(spark,
 
 
 def test_strict_pricing_stops_at_a_malformed_message_and_says_where(price):
+    # The second message is made up and cut off on purpose.
     with pytest.raises(StreamingQueryException, match="bad_json in partition 0 at offset 1"):
         price(listing(1, "07:29:49"), b"{", strict=True)
 

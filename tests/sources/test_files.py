@@ -22,6 +22,7 @@ def test_csv_keeps_any_text_and_tells_empty_from_null(spark, tmp_path, sep):
 
 
 def test_a_torn_csv_record_fails_the_read_unless_it_is_asked_for(spark, tmp_path):
+    # The second record is made up and cut off on purpose.
     (tmp_path / "part.csv").write_text("1,2\n3\n")
     marked = files.read_csv(spark, str(tmp_path), "a int, b int", torn="torn")
     assert bag(marked) == bag([(1, 2, None), (3, None, "3")])

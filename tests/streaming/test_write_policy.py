@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.sources.tables import Batch, Table
+from rowtide.sources.topics import Topic
 from rowtide.streaming.write_policy import (
     AdaptiveWriter,
     FlushPolicy,
@@ -63,6 +64,13 @@ def test_the_policy_follows_the_speed_of_the_sink():
     assert [POLICY.writers(rows, cores=4) for rows in (0, 151, 9000, 10**7)] == [1, 2, 4, 10]
 
 
+def test_a_live_kafka_topic_is_read_at_a_count_or_a_time_and_a_folder_at_the_time():
+    kafka, poll = POLICY.paced(Topic("kafka://broker.invalid:9092", "listings"))
+    assert kafka.options == {"minOffsetsPerTrigger": "100", "maxTriggerDelay": "10000ms"}
+    assert poll < POLICY.interval
+    assert POLICY.paced(Topic("folder")) == (Topic("folder"), POLICY.interval)
+
+
 def test_flushes_grow_wider_while_the_sink_keeps_up_and_shrink_when_it_lags(spark, tmp_path, surge):
     # Start and end of each flush: the first is quick, the second takes twice the interval.
     readings = itertools.chain([0, 1, 0, 20], itertools.cycle([0, 10]))

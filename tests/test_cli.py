@@ -9,12 +9,13 @@ from rowtide.plans.documents import expected_sql as documents_sql
 from rowtide.plans.listings import expected_sql as listings_sql
 from rowtide.plans.listings.pricing import read_priced
 from rowtide.plans.replication import expected_sql as replication_sql
+from rowtide.schemas import LISTING_EVENT
 from rowtide.sources.jdbc import read_jdbc
 from rowtide.sources.tables import Table, open_table
-from rowtide.sources.topics import RECORD, Topic, scan_topic
+from rowtide.sources.topics import RECORD, RECORD_COLUMNS, Topic, scan_topic
 from tests import database
 from tests.compare import assert_matches_sql
-from tests.helpers import Inbox, ad, bag, envelope, records
+from tests.helpers import Inbox, ad, at, bag, envelope, records
 
 
 @pytest.fixture
@@ -127,6 +128,14 @@ def test_price(spark, tmp_path, odd_dir, run):
     assert_matches_sql(priced, odd_dir, listings_sql.PRICED_CLOSED_WINDOWS)
 
 
+def test_store(spark, tmp_path, odd_dir, run):
+    run("store --broker @change_topic --target +records --flush-rows 50 --checkpoint +checkpoint")
+    stored = open_table(spark, f"{tmp_path}/records").read()
+    original = f"SELECT {', '.join(RECORD_COLUMNS)} FROM change_topic"
+    assert_matches_sql(stored.drop("flush_no"), odd_dir, original)
+    assert len(bag(stored, "flush_no")) > 1
+
+
 def test_list_describes_the_jobs_that_run_takes(spark, tmp_path, odd_dir, run, capsys):
     run("list")
     assert "document_size_profile\n    How the" in capsys.readouterr().out
@@ -135,6 +144,23 @@ def test_list_describes_the_jobs_that_run_takes(spark, tmp_path, odd_dir, run, c
     assert_matches_sql(result, odd_dir, documents_sql.SIZE_PROFILE)
 
 
+def test_run_passes_parameters_on_and_refuses_unknown_ones(spark, tmp_path, odd_dir, run, capsys):
+    run(f"run restore_ads_to_time --data {odd_dir} --output +result --set point=2020-01-01T00:00")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), odd_dir, "SELECT * FROM ads")
+    with pytest.raises(SystemExit):
+        run(f"run restore_ads_to_time --data {odd_dir} --set moment=2020-01-01")
+    assert "no parameter moment" in capsys.readouterr().err
+
+
+def test_run_resumes_a_stream_in_its_work_folder(spark, tmp_path, run):
+    inbox = Inbox(spark, tmp_path / "data" / "listing_events.parquet", LISTING_EVENT)
+    for delivery in ([(1, at("12:00"), 7)], [(2, at("12:01"), 7), (3, at("12:01"), 8)]):
+        inbox.deliver(delivery)
+        run("run stream_drop_resent_listings --data +data --work +work")
+    table = open_table(spark, f"{tmp_path}/work/first-copies")
+    assert bag(table.read(), "arrival_no") == bag([(1,), (3,)]) and table.latest().number == 2
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [
