@@ -97,6 +97,21 @@ def first_after(value: Column) -> Scan:
     )
 
 
+def _scanned(rows: DataFrame, scans: Mapping[str, Scan], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: scan.over(name, window) for name, scan in scans.items()})
+
+
+def _carries(
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """Each block as ``_owner``, with what is ``_carried`` in from its group's other blocks."""
+    summaries = [scan.summarize(name, F.struct(*order)).alias(name) for name, scan in scans.items()]
+    per_block = blocked.groupBy(*keys, BLOCK).agg(*summaries)
+    return _scanned(per_block, scans, Window.partitionBy(*keys).orderBy(BLOCK)).select(
+        F.struct(*keys, BLOCK).alias("_owner"), F.struct(*scans).alias("_carried")
+    )
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -113,28 +128,17 @@ def running(
     """
     blocks = cut_large_groups(rows if like is None else like, keys, order)
     valued = rows.withColumns({name: scan.value for name, scan in scans.items()})
-
-    def scanned(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        return frame.withColumns({name: scan.over(name, window) for name, scan in scans.items()})
-
     if blocks is None:
-        return scanned(valued, Window.partitionBy(*keys).orderBy(*order))
+        return _scanned(valued, scans, Window.partitionBy(*keys).orderBy(*order))
 
-    summaries = (
-        blocks.assign(valued.where(blocks.is_large))
-        .groupBy(*keys, BLOCK)
-        .agg(*[scan.summarize(name, F.struct(*order)).alias(name) for name, scan in scans.items()])
-    )
-    carries = scanned(summaries, Window.partitionBy(*keys).orderBy(BLOCK)).select(
-        F.struct(*keys, BLOCK).alias("_owner"), F.struct(*scans).alias("_carried")
-    )
-    inside = scanned(blocks.assign(valued), Window.partitionBy(*keys, BLOCK).orderBy(*order))
-    final = {
-        name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
-    }
+    large = blocks.assign(valued.where(blocks.is_large))
     # There is one carry per block, and the number of blocks has a fixed bound.
+    carries = F.broadcast(_carries(large, keys, order, scans))
+    carried = F.col("_carried")
+    final = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
     return (
-        inside.join(F.broadcast(carries), F.struct(*keys, BLOCK) == F.col("_owner"), "left")
+        _scanned(blocks.assign(valued), scans, Window.partitionBy(*keys, BLOCK).orderBy(*order))
+        .join(carries, F.struct(*keys, BLOCK) == F.col("_owner"), "left")
         .withColumns(final)
         .select(*valued.columns)
     )

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.session import shuffle_partitions
+from rowtide.workspace import materialize
 
 MIN_BLOCK_ROWS_SETTING = "spark.rowtide.minBlockRows"
 MIN_BLOCK_ROWS = 2_000
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 32_768
 SAMPLES_PER_BLOCK = 20
+MAX_BROADCAST_ROWS = 500_000
 
 BLOCK = "_block"
 
@@ -123,3 +125,17 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_few(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """A ``lookup`` in a derived table of short rows, which is broadcast if it turns out small."""
+    stored = materialize(table)
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return lookup(rows, stored, keys, spread_by, how)

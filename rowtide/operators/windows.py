@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
-from rowtide.operators.ordered import max_before, running
+from rowtide.operators.ordered import max_before, min_before, running
+from rowtide.operators.skew import lookup_few
+from rowtide.workspace import materialize
 
 # The pricing window and how long its watermark waits for stragglers.
 WINDOW_SIZE = timedelta(minutes=2)
@@ -59,6 +61,44 @@ def judge_lateness(
     )
 
 
+def window_closers(
+    rows: DataFrame,
+    time: str,
+    arrival: str,
+    size: timedelta = WINDOW_SIZE,
+    delay: timedelta = WATERMARK_DELAY,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Each window of a recorded stream with its ``row_count`` and the row that closed it.
+
+    ``closer`` holds that row's ``arrival`` and ``keep`` columns, or is null if the window is still
+    open. A row closes every window before the slot that holds its time less the delay, so only the
+    first row of each slot matters, and only those are put in order.
+    """
+    slot = times.floor_time(F.col(time) - F.lit(delay), size).alias("slot")
+    first = [F.min_by(name, arrival).alias(name) for name in (arrival, *keep)]
+    as_window_and_as_slot = "stack(2, window_start, size, NULL, slot, 0L, first)"
+    starts = materialize(
+        tumble_start(rows.where(F.isnotnull(time)), time, size)
+        .groupBy("window_start", slot)
+        .agg(F.count("*").alias("size"), F.struct(*first).alias("first"))
+        .selectExpr(f"{as_window_and_as_slot} AS (window_start, size, first)")
+        .groupBy("window_start")
+        .agg(F.sum("size").alias("row_count"), F.min("first").alias("first"))
+        .withColumn("age", -times.epoch_micros(F.col("window_start")))
+    )
+    scanned = running(starts, [], ["age"], {"closer": min_before(F.col("first"))})
+    return scanned.where("row_count > 0").select("window_start", "row_count", "closer")
+
+
+def mark_late(windowed: DataFrame, closers: DataFrame, arrival: str) -> DataFrame:
+    """Add ``is_late``: whether a row's ``arrival`` follows that of its window's closer."""
+    limits = closers.select("window_start", F.col("closer")[arrival].alias("_closed_by"))
+    joined = lookup_few(windowed, limits, ["window_start"], spread_by=[arrival])
+    is_late = F.coalesce(F.col(arrival) > F.col("_closed_by"), F.lit(False))
+    return joined.select(*windowed.columns, is_late.alias("is_late"))
+
+
 def drop_late_rows(
     rows: DataFrame,
     time: str,
@@ -66,6 +106,7 @@ def drop_late_rows(
     size: timedelta = WINDOW_SIZE,
     delay: timedelta = WATERMARK_DELAY,
 ) -> DataFrame:
-    """The rows of a recorded stream that arrived while their window was still open."""
-    judged = judge_lateness(rows, time, arrival, size, delay)
-    return judged.where("verdict = 'kept'").select(*rows.columns)
+    """The rows of a recorded stream that arrived while their window was open, without a sort."""
+    windowed = tumble_start(rows.where(F.isnotnull(time)), time, size)
+    marked = mark_late(windowed, window_closers(rows, time, arrival, size, delay), arrival)
+    return marked.where("NOT is_late").select(*rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions import times
 from rowtide.operators.merge import ACTION, SEQ, UPSERT, cdc_apply
 from rowtide.operators.ordered import as_of_join, first_after, running, sum_before
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import lookup_few
 from rowtide.plans.replication import row_log
 from rowtide.schemas import AD_KEY, AD_VALUES
 
@@ -60,7 +60,7 @@ def restore(
         .where("straddles")
     )
     candidates = row_log.of_table(whole_log, table).where(in_time)
-    included = lookup(candidates, straddling, ["txn_id"], ["log_pos"], "left_anti")
+    included = lookup_few(candidates, straddling, ["txn_id"], ["log_pos"], "left_anti")
     return cdc_apply(dump, row_log.to_changes(included), AD_KEY, "log_pos")
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from rowtide.functions import times
 from rowtide.operators.columns import add_price_with_tax
 from rowtide.operators.json_codec import decode_json
-from rowtide.operators.ordered import max_before, min_before, running
+from rowtide.operators.ordered import max_before, running
 from rowtide.operators.windows import (
     WATERMARK_DELAY,
     WINDOW_SIZE,
     judge_lateness,
+    mark_late,
     tumble_start,
+    window_closers,
     with_latest_time,
 )
 from rowtide.plans.listings.pricing import PRICED_COLUMNS, TIME
@@ -34,18 +36,18 @@ def sort_by_verdict(listings: DataFrame, path: str) -> Table:
 
 
 def corrections(listings: DataFrame) -> DataFrame:
-    """The priced rows that the live output lacks because every copy of them was late."""
-    timed = listings.where(F.isnotnull(TIME)).select("arrival_no", *LISTING_VALUES, TIME)
-    missed = (
-        judge_lateness(timed, TIME, "arrival_no")
+    """The priced rows that the live output lacks because every copy of them was late.
+
+    The watermark never falls, so that is the case exactly if the first copy was late.
+    """
+    firsts = (
+        tumble_start(listings.where(F.isnotnull(TIME)), TIME)
         .groupBy(*LISTING_VALUES, "window_start")
-        .agg(
-            F.expr("every(verdict = 'late') AS missed"),
-            F.expr("min(arrival_no) AS first_arrival_no"),
-        )
-        .where("missed")
+        .agg(F.min("arrival_no").alias("arrival_no"))
     )
-    return add_price_with_tax(missed).select(*PRICED_COLUMNS, "first_arrival_no")
+    marked = mark_late(firsts, window_closers(listings, TIME, "arrival_no"), "arrival_no")
+    missed = add_price_with_tax(marked.where("is_late"))
+    return missed.selectExpr(*PRICED_COLUMNS, "arrival_no AS first_arrival_no")
 
 
 def write_corrections(listings: DataFrame, live_output: str) -> DataFrame:
@@ -82,29 +84,15 @@ def closing_times(
     """When the watermark closed each window that has listings, and which arrival did it.
 
     ``latency_ms`` runs from the window's end to that arrival. It is long after an outage, negative
-    if a sender's clock ran ahead, and null while the window is open. A row closes every window
-    before the one that holds its time less the delay, so only each slot's first row matters.
+    if a sender's clock ran ahead, and null while the window is open.
     """
-    time = F.col(TIME)
-    timed = listings.where(F.isnotnull(time))
-    windows = tumble_start(timed, TIME, size).groupBy("window_start").count()
-    slots = timed.groupBy(times.floor_time(time - F.lit(delay), size).alias("window_start")).agg(
-        F.min("arrival_no").alias("arrival_no"), F.min_by("arrived_at", "arrival_no").alias("at")
-    )
-    backward = -times.epoch_micros(F.col("window_start"))
-    both = materialize(windows.join(slots, "window_start", "full").withColumn("backward", backward))
-    closer = min_before(F.when(F.isnotnull("arrival_no"), F.struct("arrival_no", "at")))
-    window_end = times.epoch_millis(F.col("window_start") + F.lit(size))
-    return (
-        running(both, [], ["backward"], {"closer": closer})
-        .where("count > 0")
-        .select(
-            "window_start",
-            F.col("count").alias("row_count"),
-            F.col("closer.arrival_no").alias("closing_arrival_no"),
-            F.col("closer.at").alias("closed_at"),
-            (times.epoch_millis(F.col("closer.at")) - window_end).alias("latency_ms"),
-        )
+    closed_at, window_end = F.col("closer.arrived_at"), F.col("window_start") + F.lit(size)
+    return window_closers(listings, TIME, "arrival_no", size, delay, keep=["arrived_at"]).select(
+        "window_start",
+        "row_count",
+        F.col("closer.arrival_no").alias("closing_arrival_no"),
+        closed_at.alias("closed_at"),
+        (times.epoch_millis(closed_at) - times.epoch_millis(window_end)).alias("latency_ms"),
     )
 
 

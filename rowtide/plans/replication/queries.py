@@ -234,8 +234,7 @@ def upsert_dump_into_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     It refreshes a replica in bulk without removing the rows that the dump lacks.
     """
     target = _replica(spark, data_dir, "ad_replica")
-    outcomes = replicas.upsert_dump(target, dataset.table(spark, data_dir, "ads"))
-    return target.read().join(outcomes, AD_KEY)
+    return replicas.upsert_dump(target, dataset.table(spark, data_dir, "ads"))
 
 
 def update_existing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

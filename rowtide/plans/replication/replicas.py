@@ -23,15 +23,19 @@ SOFT_DELETE_SCHEMA = f"{AD}, set_pos bigint, deleted_at timestamp_ntz"
 
 
 def upsert_dump(target: KeyedTable, dump: DataFrame) -> DataFrame:
-    """Insert or overwrite a dump's rows, and return the ``outcome`` of every key of the table.
+    """Insert or overwrite a dump's rows, and return the new table with each row's ``outcome``.
 
     That is ``inserted``, ``updated``, ``unchanged``, or ``kept`` if the dump lacks the key. A dump
     touches most of a table, so the table is written anew.
     """
-    before = target.read()
-    target.replace(merge.cdc_upsert(before, dump, target.keys))
     outcome = "decode(op, 'c', 'inserted', 'u', 'updated', 'd', 'kept', 'unchanged') AS outcome"
-    return merge.compare_tables(before, dump, target.keys).selectExpr(*target.keys, outcome)
+    merged = materialize(
+        merge.compare_tables(target.read(), dump, target.keys)
+        .withColumn("after", F.coalesce("after", "before"))
+        .selectExpr(*target.keys, "after.*", outcome)
+    )
+    target.replace(merged.drop("outcome"))
+    return merged
 
 
 def apply_updates(target: MergeTarget, log: DataFrame) -> None:

@@ -15,6 +15,8 @@ from rowtide.sources.storage import Folder
 # Null is an empty field and empty text is a pair of quotes.
 CSV_DIALECT = {
     "escape": '"',
+    # Left at its default, this makes the reader swallow a NUL character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import BLOCK, cut_large_groups, lookup
-from tests.helpers import bag, configured
+from rowtide.operators.skew import BLOCK, cut_large_groups, lookup, lookup_few
+from tests.helpers import bag, configured, plan
 
 SIZE = 30_000
 PLAIN_SHUFFLE_JOINS = {
@@ -47,6 +47,16 @@ def test_a_salted_lookup_overloads_no_task(spark, skewed, spread_by):
         assert max(bag(tasks).values()) < SIZE / 8
 
 
+@pytest.mark.parametrize("bound", [100, 99])
+def test_a_derived_table_is_broadcast_only_up_to_the_bound(spark, skewed, monkeypatch, bound):
+    monkeypatch.setattr("rowtide.operators.skew.MAX_BROADCAST_ROWS", bound)
+    table = spark.range(100).selectExpr("id AS key", "-id AS value")
+    with configured(spark, PLAIN_SHUFFLE_JOINS):
+        joined = lookup_few(skewed, table, ["key"], ["no"])
+        assert ("Broadcast" in plan(joined)) == (bound == 100)
+        assert bag(joined) == bag(skewed.join(table, "key", "left"))
+
+
 def test_a_lookup_refuses_what_salting_would_get_wrong(spark, skewed):
     with pytest.raises(ValueError, match="full join"):
         lookup(skewed, skewed, ["key"], ["no"], "full")

@@ -1,3 +1,4 @@
+import itertools
 import os
 from datetime import UTC
 
@@ -16,7 +17,8 @@ from tests.odd_tables import TEXTS
 @pytest.mark.parametrize("sep", [",", ";"])
 def test_csv_keeps_any_text_and_tells_empty_from_null(spark, tmp_path, sep):
     schema = "first string, amount double, time timestamp_ntz, last string"
-    rows = [(text, 55000.00000000001, at("02:30", day=8), text) for text in TEXTS] + [(None,) * 4]
+    texts = [*TEXTS, *map("".join, itertools.product('"\\,;\n\r \0a', repeat=3))]
+    rows = [(text, 55000.00000000001, at("02:30", day=8), text) for text in texts] + [(None,) * 4]
     files.write_csv(frame(spark, rows, schema), f"{tmp_path}/csv", sep)
     assert bag(files.read_csv(spark, f"{tmp_path}/csv", schema, sep)) == bag(rows)
 
