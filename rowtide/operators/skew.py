@@ -12,7 +12,9 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+from rowtide.operators.columns import compute_once
 from rowtide.session import shuffle_partitions
 from rowtide.workspace import materialize
 
@@ -63,19 +65,28 @@ class Blocks:
 
     is_large: Column
     place: Column
-    cuts: Column
-    cut_count: int
+    place_type: DataType
+    cuts: list[dict]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``BLOCK``, which never falls as the order rises and is 0 in a group left whole."""
-        start = {"_cuts": self.cuts, "_place": F.when(self.is_large, self.place), BLOCK: F.lit(0)}
-        searched = rows.withColumns(start)
-        # A binary search with one projection per step is compiled, unlike a lambda over the cuts.
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = f"{BLOCK} + {1 << bit}"
-            step = F.expr(f"if(_place >= get(_cuts, {further} - 1), {further}, {BLOCK})")
-            searched = searched.withColumn(BLOCK, step)
-        return searched.drop("_cuts", "_place")
+        """Add ``BLOCK``, which never falls as the order rises and is 0 in a group left whole.
+
+        This is a binary search with one projection per step, which Spark compiles, unlike a lambda.
+        Each step carries only the cuts that it can reach.
+        """
+        block = F.col(BLOCK)
+        searched = rows.withColumns({"_place": F.when(self.is_large, self.place), BLOCK: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            step = 1 << bit
+            reachable = F.lit(json.dumps(self.cuts[step - 1 :: 2 * step]))
+            cuts = F.from_json(reachable, ArrayType(self.place_type))
+            passes = F.col("_place") >= F.get(cuts, F.shiftright(block, bit + 1))
+            searched = searched.withColumn(BLOCK, F.when(passes, block + step).otherwise(block))
+            # Tracing a join key back through the steps takes the optimizer three times longer for
+            # each one, so it is kept from seeing more than four.
+            if bit % 4 == 0:
+                searched = compute_once(searched, BLOCK, block)
+        return searched.drop("_place")
 
 
 def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks | None:
@@ -88,9 +99,8 @@ def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     cuts = _sample_cuts(places, size=None)
     if not cuts:
         return None
-    as_array = f"array<{places.schema['place'].dataType.simpleString()}>"
     is_large = F.expr(_is_among(keys, {cut["group"] for cut in cuts}))
-    return Blocks(is_large, place, F.from_json(F.lit(json.dumps(cuts)), as_array), len(cuts))
+    return Blocks(is_large, place, places.schema["place"].dataType, cuts)
 
 
 def lookup(

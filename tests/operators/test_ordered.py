@@ -1,4 +1,5 @@
 import random
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,14 @@ def test_numbering_a_table_keeps_it_spread_over_tasks(spark):
         assert tasks.groupBy("task").agg(F.max("no")).toArrow().num_rows == 4
 
 
+def test_a_scan_with_thousands_of_blocks_is_planned_in_seconds(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        numbered = ordered.assign_sequence_ids(spark.range(64_000), ["id"], out="no")
+        started = monotonic()
+        assert plan(numbered).count("_place") > 12
+        assert monotonic() - started < 30
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("strict", [False, True])
 def test_as_of_join_equals_a_search_through_all_events(spark, forward, strict):
