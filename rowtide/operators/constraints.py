@@ -30,7 +30,7 @@ class _Check(NamedTuple):
     measured: Column
 
 
-def _checks(rules: Sequence[ColumnRule]) -> Iterator[_Check]:
+def _conditions(rules: Sequence[ColumnRule]) -> Iterator[_Check]:
     for rule in rules:
         value = F.col(rule.name)
         if rule.required:
@@ -56,7 +56,7 @@ def _with_defaults(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
 
 def mark_violations(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
     """Fill in defaults and add ``violations``, such as ``title_null,seller_too_long``, or null."""
-    labels = [F.when(check.broken, f"{check.column}_{check.reason}") for check in _checks(rules)]
+    labels = [F.when(check.broken, f"{check.column}_{check.reason}") for check in _conditions(rules)]
     violations = F.nullif(F.concat_ws(",", *labels), F.lit(""))
     return _with_defaults(rows, rules).withColumn("violations", violations)
 
@@ -64,7 +64,7 @@ def mark_violations(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
 def list_violations(rows: DataFrame, rules: Sequence[ColumnRule], keep: Sequence[str]) -> DataFrame:
     """One row per broken rule: ``keep``, ``column_name``, ``reason`` and what was ``measured``."""
     found, any_broken = [], F.lit(False)
-    for check in _checks(rules):
+    for check in _conditions(rules):
         finding = F.struct(
             F.lit(check.column).alias("column_name"),
             F.lit(check.reason).alias("reason"),

@@ -26,7 +26,7 @@ def upsert_dump(target: KeyedTable, dump: DataFrame) -> DataFrame:
     """Insert or overwrite a dump's rows, and return the new table with each row's ``outcome``.
 
     That is ``inserted``, ``updated``, ``unchanged``, or ``kept`` if the dump lacks the key. A dump
-    touches most of a table, so the table is written anew.
+    touches most of a table, so the table is written anew, and forgets its sequence values.
     """
     outcome = "decode(op, 'c', 'inserted', 'u', 'updated', 'd', 'kept', 'unchanged') AS outcome"
     merged = materialize(
