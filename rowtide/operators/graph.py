@@ -2,17 +2,12 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import lookup, lookup_few
 from rowtide.workspace import materialize
 
-# Once a graph has shrunk to this many edges, 800 KB, further passes would be all overhead.
-MAX_REMNANT_EDGES = 50_000
-
 
 def follow_chains(links: DataFrame, node: str, successor: str, value: str) -> DataFrame:
     """Follow each row's successors to the end of its chain. Chains may merge but not loop.
@@ -45,47 +40,33 @@ def _merge_neighbours(edges: DataFrame) -> DataFrame:
     return sides.groupBy(F.col("a").alias("node")).agg(F.expr(f"min({least}).node AS label"))
 
 
-def _contract(edges: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def _contract(edges: DataFrame, labels: DataFrame, nodes: int) -> DataFrame:
     """The distinct edges between different labels."""
-    merged = lookup(edges, labels.toDF("a", "new_a"), ["a"], ["b"], size=size)
-    merged = lookup(merged, labels.toDF("b", "new_b"), ["b"], ["a"], size=size, like=edges)
+    merged = lookup_few(edges, labels.toDF("a", "new_a"), ["a"], ["b"], at_most=nodes)
+    merged = lookup_few(merged, labels.toDF("b", "new_b"), ["b"], ["a"], at_most=nodes, like=edges)
     ends = merged.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
     return ends.where("a <> b").distinct()
 
 
-def _settle(remnant: DataFrame) -> DataFrame:
-    """The components of at most ``MAX_REMNANT_EDGES`` edges, found in one task."""
-
-    def components(edges: pa.Table) -> pa.Table:
-        nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-        (a, b), root = np.split(ends, 2), np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
-
-    return remnant.groupBy().applyInArrow(components, "node bigint, component bigint")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` of the undirected bigint edges ``a``-``b`` one node as its ``component``.
+    """Give every ``node`` of the undirected edges ``a``-``b`` one node as its ``component``.
 
     Each pass merges nodes into a neighbour picked by hash, which removes a constant share of the
-    nodes whatever the graph's shape, and drops the components that have become one node. The labels
-    are then handed back down through the passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    nodes whatever the graph's shape, and drops the components that have become one node. When no
+    edge is left, the labels are handed back down through the passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
-    passes: list[DataFrame] = []
+    passes: list[tuple[DataFrame, int]] = []
     edges = materialize(edges.select("a", "b"))
-    size = edges.count()
-    while not passes or size > MAX_REMNANT_EDGES:
-        passes.append(materialize(_merge_neighbours(edges)))
-        edges = materialize(_contract(edges, passes[-1], size))
-        size = edges.count()
-
-    components = _settle(edges)
-    for labels in reversed(passes):
-        inherited = lookup(labels, components.toDF("label", "component"), ["label"], ["node"])
+    while (size := edges.count()) or not passes:
+        labels = materialize(_merge_neighbours(edges), at_most=2 * size)
+        edges = materialize(_contract(edges, labels, 2 * size), at_most=size)
+        passes.append((labels, 2 * size))
+
+    components, settled = passes.pop()
+    for labels, nodes in reversed(passes):
+        above = components.toDF("label", "component")
+        inherited = lookup_few(labels, above, ["label"], ["node"], at_most=settled)
         components = inherited.selectExpr("node", "coalesce(component, label) AS component")
-    return components
+        settled = nodes
+    return components.toDF("node", "component")

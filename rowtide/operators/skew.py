@@ -54,8 +54,10 @@ def _sample_cuts(places: DataFrame, size: int | None) -> list[dict]:
         return []
     stride = min(SAMPLES_PER_BLOCK, size // blocks)
     sample = places.sample(blocks * stride / size, seed=1).orderBy("place")
-    spelled = sample.limit(4 * blocks * stride).select(F.to_json("place")).collect()
-    marks = [json.loads(text) for (text,) in spelled[::stride]]
+    # The limit leaves the sample in one sorted partition, where the ids count its rows.
+    numbered = sample.limit(4 * blocks * stride).withColumn("rank", F.monotonically_increasing_id())
+    spelled = numbered.where(F.col("rank") % stride == 0).select(F.to_json("place")).collect()
+    marks = [json.loads(text) for (text,) in spelled]
     return [mark for previous, mark in pairwise(marks) if mark["group"] == previous["group"]]
 
 
@@ -112,7 +114,7 @@ def lookup(
     size: int | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, salting the keys that are frequent in ``rows``.
+    """Join rows to a table with few rows per key, salting the keys that are frequent in ``rows``.
 
     The salt is a hash of ``spread_by`` and of the row's input partition. That parts even identical
     rows, and unlike a random salt it sends a retried task's rows to the same places. Only the table
@@ -143,9 +145,16 @@ def lookup_few(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    at_most: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``lookup`` in a derived table of short rows, which is broadcast if it turns out small."""
-    stored = materialize(table)
-    if stored.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return lookup(rows, stored, keys, spread_by, how)
+    """A ``lookup`` in a derived table of short rows, which is broadcast if it turns out small.
+
+    The table is stored and counted, unless ``at_most`` gives a proven bound on its rows.
+    """
+    if at_most is None:
+        table = materialize(table)
+        at_most = table.count()
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, spread_by, how, like=like)

@@ -7,9 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.session import is_local
+from rowtide.session import is_local, preferring
 
 JOB_FOLDER_SETTING = "spark.rowtide.jobFolder"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+ROWS_PER_FILE = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,14 +48,17 @@ def output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
     return job_folder(spark, label), job_folder(spark, "checkpoint")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
-    This cuts the lineage and gives later joins the true size of their input.
+    This cuts the lineage, gives later joins the true size of their input and lets Spark release
+    the shuffles that led here. A known bound on the rows, ``at_most``, avoids many tiny files.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    gathered = rows if at_most is None else rows.coalesce(at_most // ROWS_PER_FILE + 1)
+    with preferring(spark, RELEASE_SHUFFLES):
+        gathered.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

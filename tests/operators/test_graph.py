@@ -25,9 +25,9 @@ def test_long_and_merging_chains_are_followed_to_their_ends(spark):
     assert bag(ends, "node", "final_value", "hops") == bag(expected)
 
 
-@pytest.mark.parametrize("remnant", [0, 1000], ids=["passes to the end", "one pass"])
-def test_components_of_a_path_a_star_and_random_edges(spark, monkeypatch, remnant):
-    monkeypatch.setattr("rowtide.operators.graph.MAX_REMNANT_EDGES", remnant)
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffled labels", "broadcast labels"])
+def test_components_of_a_path_a_star_and_random_edges(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("rowtide.operators.skew.MAX_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(3)
     path = [(node, node + 1) for node in range(150)]
     star = [(1000, leaf) for leaf in range(1001, 1150)]
