@@ -1,5 +1,7 @@
 """The tables of a corpus, and the conventions that all operators on documents share."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,10 @@ def text_of(column: str = "text") -> Column:
 
 
 def spaced_words(text: Column, digits: bool = False) -> Column:
-    """Lower-cased text with a space in place of everything but letters, marks and perhaps digits."""
+    """Lower-cased text with spaces in place of all but letters, marks and perhaps digits."""
     kept = r"\p{L}\p{M}\p{N}" if digits else r"\p{L}\p{M}"
-    # The first class lets plain characters pass without a look at their Unicode category.
-    return F.regexp_replace(F.lower(text), f"[[^a-z ]&&[^{kept}]]", " ")
+    # Listed characters pass by a table lookup, without a look at their Unicode category.
+    return F.regexp_replace(F.lower(text), f"[^ {ascii_lowercase}{kept}]", " ")
 
 
 def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:

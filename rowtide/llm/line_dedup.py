@@ -22,21 +22,22 @@ from rowtide.workspace import materialize
 
 BLOCKS, BLOCK_BITS = 4, 16
 BLOCK_PAIRS = list(combinations(range(BLOCKS), 2))
-# Bits i and i + 32 are tallied in the two halves of one bigint, which halves the number of sums.
-BOTH_HALVES = 2**32 + 1
-# No tally can exceed its line's length, so checking the sums for overflow would only cost time.
+# One bigint tallies a bit for all four blocks, each in its own 16 bits and below 2 ** TALLY_BITS.
+EVERY_BLOCK = sum(1 << block * BLOCK_BITS for block in range(BLOCKS))
+TALLY_BITS = 14
+# The tallies are bounded, so checking their sums for overflow would only cost time.
 UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 # Most similar lines are a few edits apart, which a narrow band of the edit table shows cheaply.
-FEW_EDITS = 24
+FEW_EDITS = 16
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 16) -> DataFrame:
     """Keep one occurrence of every connected group of similar lines: the first by id and position.
 
     Lines are compared by their lower-cased words of letters and digits. Two lines link if they are
-    equal in that form, or if they agree in a pair of SimHash blocks that holds ``min_key_bytes`` of
-    words and their edit distance is at most ``1 - similarity`` of the longer one. Equality is
-    judged by a 64-bit hash.
+    equal in that form, going by a 64-bit hash. They also link if they agree in a pair of SimHash
+    blocks that holds ``min_key_bytes`` of words, and inserting, deleting or replacing at most
+    ``1 - similarity`` of the longer one's words turns one into the other.
 
     Returns per row the struct ``doc`` with all its columns as they were, the remaining ``text``
     and the ascending numbers, from 0, of its ``removed_lines``. Lines without a word always stay,
@@ -45,10 +46,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 1
     """
     rows = keyed(docs)
     with preferring(docs.sparkSession, UNCHECKED_SUMS):
-        occurrences = materialize(_fingerprints(rows, min_key_bytes))
-    traits = [F.max(name).alias(name) for name in ("length", "simhash", "usable")]
-    lines = occurrences.groupBy("line").agg(*traits, F.expr("count(*) AS copies"), F.min("row").alias("row"))
-    groups = _groups(materialize(lines), rows, similarity)
+        occurrences = materialize(fingerprint_lines(rows, min_key_bytes))
+    traits = [F.min(name).alias(name) for name in ("row", "length", "simhash", "usable")]
+    lines = materialize(occurrences.groupBy("line").agg(*traits, F.count("*").alias("copies")))
+    groups = materialize(_groups(lines, rows, similarity))
 
     surplus = materialize(_all_but_first(occurrences, groups))
     per_row = surplus.groupBy("row").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
@@ -61,41 +62,43 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 1
     )
 
 
-def _normalised_lines(rows: DataFrame) -> DataFrame:
-    """Every occurrence of a line that has ``words``, which the hash ``line`` stands for."""
-    raw = rows.select("row", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "raw"))
-    words = F.array_remove(F.split(spaced_words(F.col("raw"), digits=True), " "), "")
-    split = compute_once(raw, "words", words).where("size(words) > 0")
-    return split.select("row", "line_no", "words", F.xxhash64("words").alias("line"))
-
-
-def _fingerprints(rows: DataFrame, min_key_bytes: int) -> DataFrame:
-    """Each occurrence's ``length``, ``simhash`` and a bit for each ``usable`` pair of blocks."""
-    facts = F.struct("line", F.length(F.concat_ws(" ", "words")).alias("length"))
+def fingerprint_lines(rows: DataFrame, min_key_bytes: int) -> DataFrame:
+    """Each line's ``length`` in words, ``simhash`` and a bit for each ``usable`` pair of blocks."""
+    # The weights of a line too long for the tallies are scaled down, rounding up or down by hash.
+    scale = f"shiftright(octet_length(concat_ws('', words)), {TALLY_BITS}) + 1"
+    facts = F.expr(f"struct(line, size(words) AS length, {scale} AS scale)")
+    weight = "(octet_length(word) + if(scale > 1, pmod(hash >> 16, scale), 0)) div scale"
     occurrence = ["row", "line_no", "line", "length"]
     votes = (
         compute_once(_normalised_lines(rows), "facts", facts)
         .select("row", "line_no", "facts.*", F.explode(F.array_distinct("words")).alias("word"))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word").cast("bigint")})
-        .withColumn("block", F.expr("int(shiftrightunsigned(hash, 62))"))
-        .withColumn("ayes", F.expr(f"shiftleft(hash & {2**BLOCK_BITS - 1}, block * {BLOCK_BITS})"))
+        .withColumn("hash", F.xxhash64("word"))
+        .withColumn("weight", F.expr(f"coalesce({weight}, 0) << int(hash >>> 62) * {BLOCK_BITS}"))
+    )
+    ayes = [F.expr(f"sum(((hash >> {bit}) & 1) * weight) AS ayes{bit}") for bit in range(BLOCK_BITS)]
+    counted = votes.groupBy(*occurrence).agg(F.sum("weight").alias("weights"), *ayes)
+
+    # Taken from half of the weight, the ayes borrow from the bit above just if they are a majority.
+    tallies, guards = (2**TALLY_BITS - 1) * EVERY_BLOCK, 2**TALLY_BITS * EVERY_BLOCK
+    halves = f"(((weights >> 1) & {tallies}) | {guards})"
+    simhash = " | ".join(
+        f"(((~({halves} - ayes{bit}) >> {TALLY_BITS}) & {EVERY_BLOCK}) << {bit})"
+        for bit in range(BLOCK_BITS)
     )
-    weights = [f"sum(if(block = {block}, weight, 0)) AS weight{block}" for block in range(BLOCKS)]
-    tallies = [f"sum(((ayes >>> {bit}) & {BOTH_HALVES}) * weight) AS tally{bit}" for bit in range(32)]
-    counted = votes.groupBy(*occurrence).agg(*map(F.expr, weights + tallies))
-
-    def majorities(bit: int) -> str:
-        # Taken from half of its block's weight, a winning tally changes the top bit of its half.
-        low, high = bit // BLOCK_BITS, (bit + 32) // BLOCK_BITS
-        halves = f"((weight{high} >> 1) << 32) + {2**31} + (weight{low} >> 1)"
-        return f"((((({halves} - tally{bit}) >>> 31) & {BOTH_HALVES}) ^ 1) << {bit})"
-
-    usable = [
-        f"if(weight{first} + weight{second} >= {min_key_bytes}, {1 << pair}, 0)"
+    held = [f"((weights >> {block * BLOCK_BITS}) & {2**BLOCK_BITS - 1})" for block in range(BLOCKS)]
+    usable = " | ".join(
+        f"if({held[first]} + {held[second]} >= {min_key_bytes}, {1 << pair}, 0)"
         for pair, (first, second) in enumerate(BLOCK_PAIRS)
-    ]
-    simhash = " | ".join(map(majorities, range(32)))
-    return counted.selectExpr(*occurrence, f"{simhash} AS simhash", f"{' | '.join(usable)} AS usable")
+    )
+    return counted.selectExpr(*occurrence, f"{simhash} AS simhash", f"{usable} AS usable")
+
+
+def _normalised_lines(rows: DataFrame) -> DataFrame:
+    """Every occurrence of a line that has ``words``, which the hash ``line`` stands for."""
+    raw = rows.select("row", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "raw"))
+    words = F.array_remove(F.split(spaced_words(F.col("raw"), digits=True), " "), "")
+    split = compute_once(raw, "words", words).where("size(words) > 0")
+    return split.select("row", "line_no", "words", F.xxhash64("words").alias("line"))
 
 
 def _in_buckets(lines: DataFrame) -> DataFrame:
@@ -114,8 +117,9 @@ def _allowed_edits(first: Column, second: Column, similarity: float) -> Column:
     return F.floor(F.greatest(first, second) * (1 - similarity) + 1e-9).cast("int")
 
 
-def _could_be_similar(first: Column, second: Column, similarity: float) -> Column:
-    return F.abs(first - second) <= _allowed_edits(first, second, similarity)
+def _could_be_similar(first: str, second: str, similarity: float) -> Column:
+    lengths = F.col(first), F.col(second)
+    return F.abs(lengths[0] - lengths[1]) <= _allowed_edits(*lengths, similarity)
 
 
 def _groups(lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
@@ -126,10 +130,10 @@ def _groups(lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     different groups are compared. The groups are the same as if all bucket mates had been.
     """
     following = {"next": first_after(F.struct("line", "length"))}
-    members = _in_buckets(lines.select("line", "length", "simhash", "usable"))
+    members = _in_buckets(lines.drop("row", "copies"))
     neighbours = materialize(
         running(members, ["bucket"], ["length", "line"], following)
-        .where(_could_be_similar(F.col("length"), F.col("next.length"), similarity))
+        .where(_could_be_similar("length", "next.length", similarity))
         .selectExpr("line AS a", "next.line AS b")
         .distinct()
     )
@@ -139,73 +143,74 @@ def _groups(lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     near = materialize(lookup_few(lines, involved, ["line"], ["line"], "left_semi", count))
     spellings = materialize(_spellings(near, rows, count))
 
-    chained = materialize(_verified(neighbours, spellings, similarity))
-    labels = materialize(connected_components(chained).toDF("line", "group"), at_most=count)
-    remaining = _pairs_across_groups(near, labels, count, similarity)
-    further = materialize(_verified(remaining, spellings, similarity))
-    if not further.isEmpty():
-        labels = connected_components(labels.toDF("a", "b").union(further)).toDF("line", "group")
+    chained = connected_components(_verified(neighbours, spellings, similarity))
+    labels = materialize(chained.toDF("line", "group"), at_most=count)
+    remaining = materialize(_pairs_across_groups(near, labels, count, similarity))
+    further = _verified(remaining, spellings, similarity)
+    merges = connected_components(further.selectExpr("group_a AS a", "group_b AS b"))
 
-    labelled = lookup_few(lines, labels, ["line"], ["line"], at_most=count)
-    grouped = labelled.where("copies > 1 OR group IS NOT NULL")
-    return grouped.selectExpr("line", "coalesce(group, line) AS group")
+    labelled = _labelled(lines.select("line", "copies"), labels, count)
+    merged = lookup_few(labelled, merges.toDF("group", "merged"), ["group"], ["line"], at_most=count)
+    grouped = merged.where("copies > 1 OR is_linked OR merged IS NOT NULL")
+    return grouped.selectExpr("line", "coalesce(merged, group) AS group")
 
 
-def _spellings(near: DataFrame, rows: DataFrame, count: int) -> DataFrame:
-    """The normalised text of each line in ``near``, taken from the first document that has it."""
-    wanted = near.select("row").distinct()
-    holders = lookup_few(rows, wanted, ["row"], ["row"], "left_semi", count)
-    keys = ["row", "line"]
-    found = lookup_few(_normalised_lines(holders), near.select(*keys), keys, keys, "left_semi", count, near)
-    return found.select("line", F.concat_ws(" ", "words").alias("spelling")).distinct()
+def _labelled(lines: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """Add each line's ``group``, which is the line itself unless it ``is_linked``."""
+    joined = lookup_few(lines, labels, ["line"], ["line"], at_most=count)
+    return joined.withColumns({"is_linked": F.isnotnull("group"), "group": F.nvl("group", "line")})
 
 
-def _pairs_across_groups(near: DataFrame, labels: DataFrame, count: int, similarity: float) -> DataFrame:
-    """The bucket mates in different groups. A bucket's commonest group is never paired with itself."""
-    labelled = lookup_few(near.drop("row", "copies"), labels, ["line"], ["line"], at_most=count)
-    members = _in_buckets(labelled.withColumn("group", F.coalesce("group", "line")))
+def _spellings(near: DataFrame, rows: DataFrame, count: int) -> DataFrame:
+    """Each line of ``near``, read from the first document that has it, with a character per word.
+
+    A word's hash picks one of the million code points beyond the basic plane.
+    """
+    holders = lookup_few(rows, near.select("row").distinct(), ["row"], ["row"], "left_semi", count)
+    keys = ["row", "line"]
+    every = _normalised_lines(holders)
+    found = lookup_few(every, near.select(*keys), keys, keys, "left_semi", count, like=near)
+    points = "transform(words, word -> lpad(hex(65536 + (hash(word) & 1048575)), 8, '0'))"
+    spelling = f"decode(unhex(array_join({points}, '')), 'UTF-32') AS spelling"
+    return found.selectExpr("line", spelling).distinct()
+
+
+def _pairs_across_groups(
+    near: DataFrame, labels: DataFrame, count: int, similarity: float
+) -> DataFrame:
+    """The bucket mates in different groups. A bucket's commonest group never meets itself."""
+    members = _in_buckets(_labelled(near, labels, count)).select("bucket", "line", "length", "group")
     sizes = members.groupBy("bucket", "group").count()
     commonest = F.expr("max(struct(count, group)).group AS commonest")
     mixed = sizes.groupBy("bucket").agg(commonest, F.expr("count(*) AS groups")).where("groups > 1")
-    members = materialize(lookup_few(members, mixed, ["bucket"], ["line"], "inner"))
+    crowds = lookup_few(members, mixed, ["bucket"], ["line"], "inner", count * len(BLOCK_PAIRS) // 2)
+    crowds = materialize(crowds)
 
-    outsiders = members.where("group <> commonest")
+    outsiders = crowds.where("group <> commonest")
     probes = outsiders.select("bucket", F.struct("line", "length", "group").alias("probe"))
-    return materialize(
-        lookup(members, probes, ["bucket"], ["line"], "inner")
+    return (
+        lookup(crowds, probes, ["bucket"], ["line"], "inner")
         .where("group = commonest OR group < probe.group")
-        .where(_could_be_similar(F.col("length"), F.col("probe.length"), similarity))
-        .selectExpr("least(line, probe.line) AS a", "greatest(line, probe.line) AS b")
+        .where(_could_be_similar("length", "probe.length", similarity))
+        .selectExpr("line AS a", "probe.line AS b", "group AS group_a", "probe.group AS group_b")
         .distinct()
     )
 
 
 def _verified(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``-``b`` whose spellings are within the allowed edit distance."""
-    spelled = lookup(pairs, spellings.toDF("a", "first"), ["a"], ["b"], "inner")
-    spelled = lookup(spelled, spellings.toDF("b", "second"), ["b"], ["a"], "inner", like=pairs)
+    """The pairs of lines ``a`` and ``b`` that are within the allowed edit distance."""
+    size = pairs.count()
+    spelled = lookup(pairs, spellings.toDF("a", "first"), ["a"], ["b"], "inner", size)
+    spelled = lookup(spelled, spellings.toDF("b", "second"), ["b"], ["a"], "inner", size, pairs)
     allowed = _allowed_edits(F.length("first"), F.length("second"), similarity)
-    cores = _without_shared(_without_shared(spelled.withColumn("allowed", allowed), "left"), "right")
     within_few = f"levenshtein(first, second, least(allowed, {FEW_EDITS})) >= 0"
     within_all = f"allowed > {FEW_EDITS} AND levenshtein(first, second, allowed) >= 0"
-    return cores.where(f"if({within_few}, true, {within_all})").select("a", "b")
-
-
-def _without_shared(pairs: DataFrame, end: str) -> DataFrame:
-    """Cut what ``first`` and ``second`` share at one end, found by bisection. It costs no edits."""
-    shorter = "least(length(first), length(second))"
-    longer = "n + (1 << bit)"
-    step = f"if({longer} <= shorter AND {end}(first, {longer}) = {end}(second, {longer}), {longer}, n)"
-    shared = F.expr(f"aggregate(sequence(int(log2(shorter + 1)), 0), 0, (n, bit) -> {step})")
-    other_end = "right" if end == "left" else "left"
-    rest = {name: F.expr(f"{other_end}({name}, length({name}) - shared)") for name in ("first", "second")}
-    measured = compute_once(pairs.withColumn("shorter", F.expr(shorter)), "shared", shared)
-    return measured.withColumns(rest)
+    checked = spelled.withColumn("allowed", allowed).where(f"if({within_few}, true, {within_all})")
+    return checked.select(*pairs.columns)
 
 
 def _all_but_first(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``row`` and ``line_no`` of every occurrence that isn't the first of its group."""
-    groups = materialize(groups)
     count = groups.count()
     grouped = lookup_few(occurrences, groups, ["line"], ["row", "line_no"], "inner", count)
     places = materialize(grouped.select("group", F.struct("row", "line_no").alias("place")))

@@ -1,12 +1,86 @@
 """Each operator applied, with production parameters, to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import table, text_of
 from rowtide.llm.exact_dedup import find_exact_duplicates, without_white_space
+from rowtide.llm.hamming_search import nearest_codes, sign_code
 from rowtide.llm.jaccard import find_near_duplicates
+from rowtide.llm.language import identify_languages, train_language_model
 from rowtide.llm.line_dedup import dedup_lines
+from rowtide.llm.mixing import capped_weights, mix_sources
+from rowtide.llm.packing import pack_sequences
+from rowtide.llm.secret_scan import PATTERNS, scan_secrets
+from rowtide.llm.sharding import assign_shards
+from rowtide.llm.tokens import token_count
+from rowtide.llm.toxicity import score_toxicity, train_toxicity_model
+from rowtide.operators.skew import lookup_few
+
+
+def _fold(doc_id: str, folds: int) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials: counts and a digest of the pattern matches, then all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return scan_secrets(table(spark, data_dir, "documents")).select(
+        "doc.doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's toxicity. A quarter of the labels is held out to judge the scores by.
+
+    The other labels give the confirmed examples and the class prior. The corpus is the unlabelled text.
+    """
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2)
+    (prior,) = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()
+    toxic_ids = labels.where("toxic = 1").select("doc_id")
+    confirmed = lookup_few(docs.select("doc_id", "text"), toxic_ids, ["doc_id"], ["text"], "left_semi")
+    return score_toxicity(docs, train_toxicity_model(confirmed, docs, prior or 0.0)).select(
+        "doc.doc_id",
+        (_fold("doc.doc_id", 4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def sharding(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's place among shards of nearly equal bytes that keep equal texts together."""
+    return assign_shards(table(spark, data_dir, "documents"), shards=shards).select(
+        "doc.doc_id",
+        "size",
+        F.crc32(text_of("doc.text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language. A third of the documents is held out to judge the model by."""
+    docs = table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(_fold("doc_id", 3) != 1))
+    held_out = (_fold("doc.doc_id", 3) == 1).alias("held_out")
+    return identify_languages(docs, model).select("doc.doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences that never repeat a source or a text."""
+    return pack_sequences(table(spark, data_dir, "documents"), token_count(F.col("text")), F.col("text"))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,4 +98,20 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, and which those were."""
-    return dedup_lines(table(spark, data_dir, "documents")).select("doc.doc_id", "text", "removed_lines")
+    cleaned = dedup_lines(table(spark, data_dir, "documents"))
+    return cleaned.select("doc.doc_id", "text", "removed_lines")
+
+
+def hamming_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The nearest sign codes among all embeddings, for each one whose id is divisible by 100."""
+    vectors = table(spark, data_dir, "embeddings")
+    bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
+    codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), bits).alias("code"))
+    return nearest_codes(codes.where("id % 100 = 0"), codes, bits, k)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's slot in a mix where no source weighs more than twice the average one."""
+    docs = table(spark, data_dir, "documents")
+    mixed = mix_sources(docs, capped_weights(docs))
+    return mixed.select("doc.doc_id", "doc.source", *mixed.columns[1:])
