@@ -50,7 +50,7 @@ _TARGET = re.compile(
     )""",
     re.VERBOSE,
 )
-_TERM = re.compile(rf"""[bfru]{{0,2}}{_QUOTED}|(?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;<>()\[\]{{}}&])++)(?![(\[])""")
+_TERM = re.compile(rf"""[bfru]{{0,2}}{_QUOTED}|(?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;<>()\[\]{{}}&])++)""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.[ \t])\s*+|[ \t]*+(?=["'])""")
 _VARIABLE = re.compile(r"\$?\{(\w+)\}|\$([A-Za-z_]\w*)")
 _CHARACTER_CLASSES = [re.compile(kind) for kind in ("[a-z]", "[A-Z]", r"\d", r"[^\w\s.]")]
@@ -168,10 +168,12 @@ def _assignments(text: str) -> Iterator[Assignment]:
 
 
 def _read_value(text: str, position: int, into: Assignment, constants: dict[str, Assignment]) -> int:
-    """Read terms that are joined by concatenation, and return where they end."""
+    """Read concatenated terms up to any call or subscript, and return where they end."""
     while term := _TERM.match(text, position):
         is_quoted = term["bare"] is None
         start, end = term.span("quoted" if is_quoted else "bare")
+        if not is_quoted and text.startswith(("(", "["), end):
+            return end
         if term["bare"] in constants:
             into.add_constant(constants[term["bare"]])
         else:
