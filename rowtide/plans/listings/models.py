@@ -2,23 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
-from rowtide.operators.skew import lookup
-from rowtide.workspace import cached
+from rowtide.operators.skew import lookup, lookup_few
+from rowtide.workspace import materialize
 
 HOUR = timedelta(hours=1)
 
-# The price model has a weight for this many of the commonest words and products. Each task then
-# sums a triangular matrix of 16 MB at most.
-PRICE_FEATURES = 2_048
 RIDGE_PENALTY = 1.0
-# Sums of multiples of 1/256 are exact in doubles, so the fit doesn't depend on the order of rows.
-LOG_PRICE_STEPS = 256
+# Sums of multiples of 1/65536 are exact in doubles, so a fit doesn't depend on the order of rows.
+LOG_PRICE_STEPS = 2**16
 
 
 def _words(text: str) -> Column:
@@ -51,35 +46,71 @@ def forecast_hourly_load(listings: DataFrame, cut: datetime) -> DataFrame:
     )
 
 
-def predict_prices(training: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add a ``predicted_price`` to listings, learnt from the training rows with a positive price.
+def _on_grid(value: Column) -> Column:
+    return F.rint(value * LOG_PRICE_STEPS) / LOG_PRICE_STEPS
 
-    The product and each word of the description multiply the price by a factor of their own. This
-    is a ridge regression on the logarithm, which the normal equations solve in one pass.
-    """
+
+def _price_terms() -> Column:
+    """The hashes of a listing's product and of each word of its description."""
     product = F.concat(F.lit("product="), F.coalesce(F.lower(F.trim("product")), F.lit("")))
-    terms = F.array_append(_words("description"), product)
-    label = F.rint(F.ln("price") * LOG_PRICE_STEPS) / LOG_PRICE_STEPS
-    examples = training.where("price > 0").select(terms.alias("_terms"), label.alias("label"))
-    commonest = (
-        examples.select(F.explode_outer("_terms").alias("term"), "label")
-        .groupBy("term")
-        .agg(F.count("*").alias("rows"), F.min("label").alias("low"), F.max("label").alias("high"))
-        .orderBy(F.desc("rows"), "term")
-        .take(PRICE_FEATURES)
-    )
-    if not commonest:
-        return listings.withColumn("predicted_price", F.lit(1.0))
-    everything, vocabulary = commonest[0], [row.term for row in commonest[1:]]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "features")
-    penalty = RIDGE_PENALTY / everything.rows
-    regression = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-    with cached(encoder.transform(examples).drop("_terms")) as encoded:
-        model = regression.fit(encoded)
-
-    scored = model.transform(encoder.transform(listings.withColumn("_terms", terms)))
-    within_seen = F.least(F.greatest("prediction", F.lit(everything.low)), F.lit(everything.high))
-    return scored.select(*listings.columns, F.exp(F.round(within_seen, 4)).alias("predicted_price"))
+    return F.transform(F.array_append(_words("description"), product), lambda term: F.xxhash64(term))
+
+
+def _ridge_weights(examples: DataFrame, steps: int) -> DataFrame:
+    """Each ``term``'s ``weight``, such that those of an example's ``terms`` add up to its ``label``.
+
+    This is the method of conjugate gradients, scaled by each term's number of examples. Its vectors
+    are columns of a table of terms, so there is no limit to them, and each step is one join.
+    """
+
+    def total(table: DataFrame, value: Column) -> float:
+        return float(table.agg(F.sum(value.cast("decimal(38,12)"))).first()[0])
+
+    numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
+    cells = numbered.select("example", "label", F.explode("terms").alias("term"))
+    scaled = F.col("residual") / (F.col("examples") + RIDGE_PENALTY)
+    sums = cells.groupBy("term").agg(F.count("*").alias("examples"), F.sum("label").alias("residual"))
+    terms = materialize(sums.withColumns({"weight": F.lit(0.0), "direction": _on_grid(scaled)}))
+    count, unexplained = terms.count(), total(terms, scaled * F.col("residual"))
+    for _ in range(steps):
+        effects = (
+            lookup_few(cells, terms.select("term", "direction"), ["term"], ["example"], "inner", count)
+            .groupBy("example")
+            .agg(F.sum("direction").alias("shift"), F.collect_list("term").alias("terms"))
+            .select(F.explode("terms").alias("term"), "shift")
+            .groupBy("term")
+            .agg(F.sum("shift").alias("shifts"))
+        )
+        terms = materialize(terms.drop("shifts").join(effects, "term"), at_most=count)
+        effect = F.col("shifts") + RIDGE_PENALTY * F.col("direction")
+        if not unexplained or not (curvature := total(terms, effect * F.col("direction"))):
+            break
+        stride = unexplained / curvature
+        terms = terms.withColumn("weight", F.col("weight") + stride * F.col("direction"))
+        terms = terms.withColumn("residual", F.col("residual") - stride * effect)
+        before, unexplained = unexplained, total(terms, scaled * F.col("residual"))
+        turned = scaled + unexplained / before * F.col("direction")
+        terms = terms.withColumn("direction", _on_grid(turned))
+    return terms.select("term", _on_grid(F.col("weight")).alias("weight"))
+
+
+def predict_prices(training: DataFrame, listings: DataFrame, steps: int = 10) -> DataFrame:
+    """The ``arrival_no`` and ``predicted_price`` of listings, learnt from rows with a positive price.
+
+    The product and each word of the description, however rare, multiply the price by a factor of
+    their own. This is a ridge regression on the logarithm, approached in ``steps`` passes.
+    """
+    label = _on_grid(F.ln("price")).alias("label")
+    examples = training.where("price > 0").select(_price_terms().alias("terms"), label)
+    low, mean, high = examples.agg(F.min("label"), _on_grid(F.avg("label")), F.max("label")).first()
+    if mean is None:
+        return listings.select("arrival_no", F.lit(1.0).alias("predicted_price"))
+    weights = _ridge_weights(examples.withColumn("label", F.col("label") - mean), steps)
+
+    asked = listings.select("arrival_no", F.explode(_price_terms()).alias("term"))
+    within_seen = F.least(F.greatest(F.sum("weight") + mean, F.lit(low)), F.lit(high))
+    weighed = lookup_few(asked, weights, ["term"], ["arrival_no"])
+    return weighed.groupBy("arrival_no").agg(F.exp(within_seen).alias("predicted_price"))
 
 
 def predict_products(training: DataFrame, listings: DataFrame) -> DataFrame:

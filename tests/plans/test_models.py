@@ -89,3 +89,11 @@ def test_prices_are_positive_even_with_next_to_nothing_to_learn_from(spark, trai
     listings = frame(spark, [(9, "Boat", "unheard of")], OFFER)
     (row,) = models.predict_prices(frame(spark, training, OFFER), listings).collect()
     assert row.predicted_price == pytest.approx(100 if training else 1, rel=0.01)
+
+
+def test_the_rarest_of_thousands_of_words_can_set_the_price(spark):
+    common = [(no, "Bike", f"word{no % 3_000}", 100) for no in range(12_000)]
+    training = frame(spark, common + [(0, "Bike", "golden", 10_000)] * 3, OFFER)
+    asked = frame(spark, [(1, "Bike", "golden"), (2, "Bike", "word7")], OFFER)
+    predicted = dict(models.predict_prices(training, asked, steps=4).collect())
+    assert predicted[1] > 2_000 and predicted[2] == pytest.approx(100, rel=0.05)
