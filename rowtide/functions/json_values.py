@@ -78,21 +78,24 @@ def _is_plain_integer(value: Column) -> Column:
 
 
 def _is_other_whole_number(value: Column) -> Column:
-    """Whether ``value`` is whole although written like ``12.0`` or ``1e3``, or beyond 64 bits."""
-    stored_as = F.schema_of_variant(value)
-    is_whole_double = _reparsed(value, "double") % 1 == 0
+    """Whether ``value`` is whole although written like ``12.0`` or ``1e3``."""
+    stored_as, as_double = F.schema_of_variant(value), _reparsed(value, "double")
+    is_whole_double = (as_double % 1 == 0) & (as_double < 2.0**63)
     return F.when(stored_as == "DOUBLE", is_whole_double).otherwise(stored_as.endswith(",0)"))
 
 
 def kind(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``null``, ``integer`` or ``fraction``."""
+    """``object``, ``array``, ``string``, ``boolean``, ``null``, ``integer`` or ``fraction``.
+
+    An integer is a whole number that fits 64 bits. Any other number is a fraction.
+    """
     stored_as = F.schema_of_variant(value)
     return (
         F.when(is_absent(value), "null")
         .when(is_object(value), "object")
         .when(is_array(value), "array")
         .when(stored_as == "STRING", "string")
-        .when(_is_plain_integer(value) | _is_other_whole_number(value), "integer")
+        .when(F.isnotnull(integer(value)), "integer")
         .when(stored_as == "BOOLEAN", "boolean")
         .otherwise("fraction")
     )
@@ -119,6 +122,16 @@ def number(value: Column) -> Column:
     return F.when(is_number(value), _reparsed(value, "double"))
 
 
+def exact_number(value: Column) -> Column:
+    """Read a JSON number as a double, unless that would change any of its digits."""
+
+    def digits(spelled: Column) -> Column:
+        return F.btrim(F.regexp_replace(spelled, "E.*|[-.]", ""), F.lit("0"))
+
+    as_double = number(value)
+    return F.when(digits(as_double.cast("string")) == digits(F.to_json(value)), as_double)
+
+
 def any_text(value: Column) -> Column:
     """Read a string as it is and any other value as its JSON text."""
     return F.try_variant_get(value, "$", "string")

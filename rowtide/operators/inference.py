@@ -2,23 +2,24 @@
 
 import itertools
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values
+from rowtide.functions.json_values import Reader
 from rowtide.operators.columns import compute_once, unused_name
 from rowtide.operators.json_codec import parse_json
 
-MAX_PATHS = 5_000
-
+# A wide number is one that neither a bigint nor a double holds exactly.
 SCALAR_READERS = {
     "string": json_values.string,
     "boolean": json_values.boolean,
     "integer": json_values.integer,
     "fraction": json_values.number,
+    "wide": json_values.any_text,
 }
 
 # The tokens of JSON text, and the common spellings of a value with what stands in for each.
@@ -26,7 +27,7 @@ _ANY_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|[^"\w.+-]++'
 _STAND_INS = {
     r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++"': '""',
     r"-?[1-9]\d{0,17}+": "0",
-    r"-?(?:0|[1-9]\d{0,17}+)\.\d{0,17}[1-9]": "0.5",
+    r"-?(?:0|[1-9]\d{0,8}+)\.\d{0,5}[1-9]": "0.5",
 }
 
 
@@ -39,7 +40,15 @@ def _outline(text: Column) -> Column:
     return text
 
 
-def _all_values(document: Column, depth: Column, spell: Callable[[Column], Column]) -> Column:
+def _storage_kind(value: Column) -> Column:
+    """A value's ``kind``, with ``wide`` numbers told from other fractions."""
+    is_wide = F.isnull(json_values.integer(value)) & F.isnull(json_values.exact_number(value))
+    is_scalar = ~json_values.is_object(value) & ~json_values.is_array(value)
+    wide = F.when(is_scalar & json_values.is_number(value) & is_wide, "wide")
+    return wide.otherwise(json_values.kind(value))
+
+
+def _all_values(document: Column, depth: Column, spell: Reader, kind: Reader) -> Column:
     """``<type> <path>`` for every value in a document, found one level at a time."""
 
     def node(path: Column, value: Column) -> Column:
@@ -59,7 +68,7 @@ def _all_values(document: Column, depth: Column, spell: Callable[[Column], Colum
         return F.coalesce(items, fields(F.concat(path, F.lit(".")), value), F.array())
 
     def label(found: Column) -> Column:
-        return F.concat_ws(" ", json_values.kind(found["value"]), found["path"])
+        return F.concat_ws(" ", kind(found["value"]), found["path"])
 
     def walk(level: Column, seen: Column) -> Column:
         return F.struct(level.alias("level"), seen.alias("seen"))
@@ -75,7 +84,7 @@ def _all_values(document: Column, depth: Column, spell: Callable[[Column], Colum
 
 
 def profile_paths(
-    lines: DataFrame, column: str, spell: Callable[[Column], Column] = lambda name: name
+    lines: DataFrame, column: str, spell: Reader = lambda name: name, kind: Reader = json_values.kind
 ) -> DataFrame:
     """Count the ``occurrences`` and ``documents`` of each ``path`` and ``json_type``.
 
@@ -86,7 +95,7 @@ def profile_paths(
     outlines = lines.groupBy(_outline(F.col(column)).alias("outline")).count()
     objects = parse_json(outlines, "outline", "_json").where(json_values.is_object(F.col("_json")))
     brackets = F.regexp_count("outline", F.lit(r"[\[{]"))
-    walked = compute_once(objects, "seen", _all_values(F.col("_json"), brackets, spell))
+    walked = compute_once(objects, "seen", _all_values(F.col("_json"), brackets, spell, kind))
     sightings = walked.selectExpr(
         "count",
         "size(seen) AS all_seen",
@@ -124,10 +133,9 @@ class InferredShape:
 
 def infer_shape(lines: DataFrame, column: str) -> InferredShape:
     """The shape of all documents in a text column, with the commoner fields first."""
-    profile = profile_paths(lines, column, spell=F.hex)
-    found = profile.orderBy(F.desc("documents"), "path", "json_type").take(MAX_PATHS + 1)
-    if len(found) > MAX_PATHS:
-        raise ValueError(f"Over {MAX_PATHS} paths: field names seem to be data, not columns")
+    profile = profile_paths(lines, column, spell=F.hex, kind=_storage_kind)
+    # Each row is one type of one path, so together they are no more than the collection's schema.
+    found = profile.orderBy(F.desc("documents"), "path", "json_type").collect()
     root = InferredShape()
     for path, json_type, occurrences, _ in found:
         place = root
@@ -158,15 +166,16 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
     """Flatten JSON objects of unknown shape to typed columns, beside the ``keep`` columns.
 
     Nested names are joined by underscores. Where a path takes several scalar types, the commonest
-    has the plain name and each other a column such as ``a_string``. Arrays become rows, with the
-    position in ``<name>_no`` (``<name>_no_2`` for an array inside an array). A lone value in an
-    array's place counts as its only element. Arrays at the same depth are laid side by side instead
-    of being multiplied. Every document gives at least one row.
+    has the plain name and each other a column such as ``a_string``. Numbers too wide for a bigint
+    or a double are kept as text, and a field that never has a value gets a column of nulls. Arrays
+    become rows, with the position in ``<name>_no`` (``<name>_no_2`` for an array inside an array).
+    A lone value in an array's place counts as its only element. Arrays at the same depth are laid
+    side by side instead of being multiplied. Every document gives at least one row.
     """
     names = list(keep)
 
     def claim(*steps: str) -> str:
-        names.append(unused_name("_".join(steps), [*names, "_found", "_items"]))
+        names.append(unused_name("_".join(steps), [*names, "_found", "_typed", "_items"]))
         return names[-1]
 
     rows = parse_json(lines, column, "_json").where(json_values.is_object(F.col("_json")))
@@ -176,15 +185,21 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
         arrays: list[_Place] = []
         places = list(itertools.chain(*map(_scalars_and_arrays, level)))
         rows = compute_once(rows, "_found", F.array(*[value for _, value, _ in places]))
+        # The places of one type share one reader, so a column adds little to the plan.
+        of_type: dict[str, list[int]] = {}
         for index, (steps, _, shape) in enumerate(places):
-            value = F.col("_found")[index]
             if shape.items:
                 shape.items.absorb(InferredShape(shape.scalars, shape.fields))
-                arrays.append((steps, _numbered_items(value), shape.items))
+                arrays.append((steps, _numbered_items(F.col("_found")[index]), shape.items))
                 continue
+            if steps and not shape.scalars and not shape.fields:
+                columns.append(F.lit(None).cast("string").alias(claim(*steps)))
             for rank, (json_type, _) in enumerate(shape.scalars.most_common()):
                 name = claim(*steps, json_type) if rank else claim(*steps)
-                columns.append(_scalar(value, json_type).alias(name))
+                indexes = of_type.setdefault(json_type, [])
+                columns.append(F.expr(f"_typed.`{json_type}`[{len(indexes)}] AS `{name}`"))
+                indexes.append(index)
+        rows = compute_once(rows, "_typed", F.struct(*itertools.starmap(_scalars, of_type.items())))
         level = []
         if arrays:
             side_by_side = F.arrays_zip(*[items for _, items, _ in arrays])
@@ -197,9 +212,14 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
     return rows
 
 
-def _scalar(value: Column, json_type: str) -> Column:
-    typed = SCALAR_READERS[json_type](value)
-    return F.when(F.isnull(json_values.integer(value)), typed) if json_type == "fraction" else typed
+def _scalars(json_type: str, indexes: list[int]) -> Column:
+    """Some of the values in ``_found``, each read if it is of the given type."""
+
+    def read(index: Column) -> Column:
+        value = F.col("_found")[index]
+        return F.when(_storage_kind(value) == json_type, SCALAR_READERS[json_type](value))
+
+    return F.transform(F.expr(f"array({', '.join(map(str, indexes))})"), read).alias(json_type)
 
 
 def _numbered_items(value: Column) -> Column:

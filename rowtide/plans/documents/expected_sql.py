@@ -140,7 +140,8 @@ WITH RECURSIVE nodes AS (
 )
 SELECT path,
     CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-         THEN if(value::DOUBLE % 1 = 0, 'integer', 'fraction')
+         THEN if(value::DOUBLE % 1 = 0 AND try_cast(value AS BIGINT) IS NOT NULL,
+                 'integer', 'fraction')
          WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_type,
     count(*) AS occurrences, count(DISTINCT (file_name, line_no)) AS documents
 FROM nodes WHERE path IS NOT NULL

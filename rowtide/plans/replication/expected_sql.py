@@ -221,7 +221,7 @@ mended AS (
         CASE WHEN regexp_full_match(price_text, '-?\d+\.\d+')
              THEN try_cast(trunc(try_cast(price_text AS DOUBLE)) AS INTEGER) END AS new_price,
         CASE WHEN regexp_full_match(time_text, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d+Z')
-                  OR regexp_full_match(time_text, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?')
+                  OR regexp_full_match(time_text, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
              THEN try_strptime(replace(left(time_text, 19), 'T', ' '), '{CLOCK_FORMAT}')
              ELSE date_trunc('second', try(epoch_ms({integer("j", "$.payload.after.created_at")})))
              END AS new_time,

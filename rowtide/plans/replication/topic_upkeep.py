@@ -17,7 +17,7 @@ from rowtide.workspace import materialize
 
 # Times that a consumer rejects but that leave no doubt: 2026-01-02T03:04:05.678Z and
 # 2026-01-02 03:04:05.
-_REPAIRABLE_TIME = rf"{times.DATE_FORM}(T{times.TIME_FORM}\.\d+Z| {times.TIME_FORM}(\.\d+)?)"
+_REPAIRABLE_TIME = rf"{times.DATE_FORM}(T{times.TIME_FORM}\.\d+Z| {times.TIME_FORM})"
 # The epoch milliseconds of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -71,7 +71,8 @@ def _mended(records: DataFrame) -> DataFrame:
         price=F.col("price").cast("variant"),
         created_at=times.iso_text(F.col("created_at")).cast("variant"),
     )
-    message = json_bytes(F.struct(_with_members(payload(), after=after).alias("payload")))
+    whole = F.try_parse_json(F.col("msg_value").cast("string"))
+    message = json_bytes(_with_members(whole, payload=_with_members(payload(), after=after)))
     return (
         compute_once(opened, "mended", mendings)
         .where("mended.price IS NOT NULL OR mended.time IS NOT NULL")

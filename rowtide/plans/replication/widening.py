@@ -1,57 +1,47 @@
 """Replicating a source that gains columns."""
 
-from collections.abc import Iterable
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values
-from rowtide.operators.columns import unused_name
+from rowtide.operators.columns import compute_once, unused_name
 from rowtide.operators.envelopes import payload
 from rowtide.operators.merge import BOOKKEEPING, SEQ, row_actions
 from rowtide.plans.replication.consumer import ChangeConsumer
 from rowtide.sources.tables import Batch, KeyedTable
 
-MAX_NEW_COLUMNS = 1_000
-
 _READERS = {
     "boolean": json_values.boolean,
     "bigint": json_values.integer,
-    "double": json_values.number,
+    "double": json_values.exact_number,
     "string": json_values.any_text,
 }
 
 
-def common_type(types: Iterable[str]) -> str:
-    """The narrowest column type that holds values of all the given types."""
-    distinct = set(types)
-    if len(distinct) == 1:
-        return distinct.pop()
-    return "double" if distinct == {"bigint", "double"} else "string"
-
-
-def _new_field_types(changes: DataFrame) -> dict[str, list[str]]:
-    """The column types that the values of each undeclared field call for."""
+def _types_that_fit(changes: DataFrame) -> dict[str, list[str]]:
+    """For each undeclared field, the column types that hold all its values, narrowest first."""
     value = F.col("value")
-    fitting = [F.when(F.isnotnull(read(value)), name) for name, read in _READERS.items()]
+    # There is one row for each field, so together they are no more than the replica's schema.
     found = (
         changes.where("op <> 'd'")
         .select(F.explode("after"))
         .where(~json_values.is_absent(value))
         .groupBy("key")
-        .agg(F.collect_set(F.coalesce(*fitting)))
+        .agg(*[F.bool_and(F.isnotnull(read(value))) for read in _READERS.values()])
         .orderBy("key")
-        .take(MAX_NEW_COLUMNS + 1)
+        .collect()
     )
-    return dict(found)
+    return {name: list(compress(_READERS, fits)) for name, *fits in found}
 
 
 class WideningConsumer(ChangeConsumer):
     """A consumer that gives the replica a column for every new field of the after images.
 
-    A column appears with the field's first non-null value and is null in the rows written before,
-    which are not rewritten for it. Its type widens from ``bigint`` to ``double``, and from anything
-    to ``string``, when later values need that. The added columns are noted in each commit.
+    A column appears with the field's first non-null value and is null in the rows written before.
+    Its type widens when later values need that: from ``bigint`` to ``double`` if no digit is lost,
+    and otherwise to ``string``. The added columns are noted in each commit.
     """
 
     target: KeyedTable
@@ -63,19 +53,18 @@ class WideningConsumer(ChangeConsumer):
 
     def _merge(self, changes: DataFrame, batch: Batch) -> None:
         added = dict(self.target.latest().notes.get("added_columns", {}))
-        for name, types in _new_field_types(changes).items():
-            if name in added:
-                column, stored_type = added[name]
-                added[name] = column, common_type([stored_type, *types])
-            else:
-                taken = [*changes.columns, *BOOKKEEPING, *(column for column, _ in added.values())]
-                added[name] = unused_name(name, taken), common_type(types)
-        if len(added) > MAX_NEW_COLUMNS:
-            raise ValueError(f"The messages bring more than {MAX_NEW_COLUMNS} new columns")
-        values = {
-            column: _READERS[column_type](F.col("after")[name])
-            for name, (column, column_type) in added.items()
-        }
-        widened = changes.withColumns(values).drop("after")
+        taken = [*changes.columns, *BOOKKEEPING, *(column for column, _ in added.values())]
+        for name, types in _types_that_fit(changes).items():
+            column, earlier_types = added.get(name) or (unused_name(name, taken), types)
+            added[name] = column, [each for each in types if each in earlier_types]
+            taken.append(column)
+
+        def read_all(column_type: str) -> Column:
+            return F.transform_values("after", lambda _, value: _READERS[column_type](value))
+
+        # The fields of one type share one reader, so a column adds little to the plan.
+        typed = compute_once(changes, "after", F.struct(*[read_all(name).alias(name) for name in _READERS]))
+        values = {column: F.col(f"after.{types[0]}")[name] for name, (column, types) in added.items()}
+        widened = typed.withColumns(values).drop("after")
         actions = row_actions(widened, self.target.keys, SEQ, self.mode)
         self.target.merge(actions, batch, notes={"added_columns": added})

@@ -59,8 +59,8 @@ def test_a_reader_takes_only_its_own_kind(spark, reader):
 
 
 def test_kind_names_every_json_type(spark):
-    texts = ["{}", "[]", '"1"', "false", "null", "1", "1e2", "1" + "0" * 25, "0.5"]
-    kinds = ["object", "array", "string", "boolean", "null", *["integer"] * 3, "fraction"]
+    texts = ["{}", "[]", '"1"', "false", "null", "1", "1e2", str(2**63 - 1), str(2**63), "0.5"]
+    kinds = ["object", "array", "string", "boolean", "null", *["integer"] * 3, *["fraction"] * 2]
     assert evaluate(spark, json_values.kind(F.parse_json("x")), texts, "string") == kinds
 
 

@@ -2,8 +2,6 @@ import json
 import random
 from collections import Counter
 
-import pytest
-
 from rowtide.operators import inference
 from tests.helpers import bag, frame
 
@@ -27,7 +25,7 @@ def random_value(chance, depth):
 
 def sightings(value, path=None):
     if path is not None:
-        yield path, KINDS.get(type(value)) or ("fraction" if value % 1 else "integer")
+        yield path, KINDS.get(type(value)) or ("fraction" if value % 1 or value > 2**63 else "integer")
     if isinstance(value, dict):
         for name, part in value.items():
             yield from sightings(part, name if path is None else f"{path}.{name}")
@@ -96,7 +94,20 @@ def test_clashing_names_and_rare_types_get_columns_of_their_own(spark):
     ]
 
 
-def test_a_collection_with_too_many_paths_is_refused_and_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_PATHS", 2)
-    with pytest.raises(ValueError, match="paths"):
-        flattened(spark, {"a": 1, "b": 1, "c": 1})
+def test_wide_numbers_and_fields_that_are_always_null_get_columns(spark):
+    documents = [{"n": 1, "gone": None}, {"n": 2}, {"n": 2**63 + 1}, {"n": 1e30}]
+    lines = lines_of(spark, [*map(json.dumps, documents), '{"n": 0.12345678901234567891}'])
+    assert bag(inference.flatten_inferred(lines, "text", []), "n", "n_wide", "n_fraction", "gone") == bag(
+        [
+            (1, None, None, None),
+            (2, None, None, None),
+            (None, "9223372036854775809", None, None),
+            (None, None, 1e30, None),
+            (None, "0.12345678901234567891", None, None),
+        ]
+    )
+
+
+def test_a_line_with_thousands_of_paths_loses_none(spark):
+    wide = {f"field{no}": no for no in range(5_001)}
+    assert flattened(spark, wide) == [{"line": 0, **wide}]

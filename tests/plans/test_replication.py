@@ -301,3 +301,24 @@ def test_a_consumer_replicates_any_table_whose_fields_it_is_given(
     consumer = ChangeConsumer(orders, quarantine, fields=fields)
     consumer.run(spark, Topic(messages.path), f"{tmp_path}/checkpoint")
     assert bag(orders.read()) == bag([(2, None, None)])
+
+
+def test_a_message_with_a_thousand_new_fields_and_a_wide_integer_loses_nothing(
+    spark, tmp_path, messages, replica, quarantine
+):
+    many = {f"field{no}": no for no in range(1_001)}
+    images = [ad(1, serial=2**53 + 1, **many), ad(2, serial=1.5)]
+    messages.deliver(records([envelope("c", after=image) for image in images]))
+    WideningConsumer(replica, quarantine).run(spark, Topic(messages.path), f"{tmp_path}/checkpoint")
+    first, second = (row.asDict() for row in sorted(replica.read().collect()))
+    assert many.items() <= first.items()
+    assert (first["serial"], second["serial"]) == ("9007199254740993", "1.5")
+
+
+def test_a_mended_message_keeps_the_rest_of_its_envelope(spark, tmp_path):
+    written = ["2026-01-02 03:04:05", "2026-01-02T03:04:05.678Z", "2026-01-02 03:04:05.678"]
+    sent = [{"schema": {"v": 1}, "payload": {"op": "c", "after": ad(1, created_at=time)}} for time in written]
+    retries = Topic(f"{tmp_path}/broker", "retry")
+    topic_upkeep.repair(frame(spark, records(json.dumps(each).encode() for each in sent), RECORD), retries)
+    mended = {"schema": {"v": 1}, "payload": {"op": "c", "after": ad(1)}}
+    assert [json.loads(row.msg_value) for row in scan_topic(spark, retries).collect()] == [mended] * 2
