@@ -46,9 +46,9 @@ def epoch_millis(time: Column) -> Column:
     return F.floor((time - _epoch()).cast("decimal(19,6)") * 1000).cast("bigint")
 
 
-def to_instant(time: Column) -> Column:
-    """The instant at which a UTC clock shows ``time``. Watermarks accept only instants."""
-    return F.timestamp_micros(epoch_micros(time))
+def to_instant(time: Column, lead: timedelta = timedelta()) -> Column:
+    """The instant ``lead`` after a UTC clock shows ``time``. Watermarks accept only instants."""
+    return F.timestamp_micros(epoch_micros(time) + micros(lead))
 
 
 def from_instant(instant: Column) -> Column:

@@ -172,12 +172,13 @@ CAPTURE_LAG = f"""
 WITH {CHANGE_MESSAGES},
 lags AS (
     SELECT date_trunc('hour', broker_time) AS hour_start,
-        epoch_ms(date_trunc('millisecond', broker_time))
+        epoch_ms(date_trunc('millisecond', broker_time))::HUGEINT
             - {integer("j", "$.payload.source.ts_ms")} AS lag
     FROM messages WHERE op IN ('c', 'u', 'd')
 ),
 hours AS (
-    SELECT hour_start, count(*) AS n, list(lag ORDER BY lag) AS sorted
+    SELECT hour_start, count(*) AS n,
+        list(greatest(least(lag, {2**63 - 1}), {-(2**63)})::BIGINT ORDER BY lag) AS sorted
     FROM lags WHERE lag IS NOT NULL GROUP BY hour_start
 )
 SELECT hour_start, n AS messages, sorted[(n + 1) // 2] AS median_lag_ms,

@@ -56,16 +56,19 @@ def resent_messages(records: DataFrame) -> DataFrame:
 def capture_lag(records: DataFrame) -> DataFrame:
     """The exact median, 99th percentile and maximum of the lag from commit to topic, by hour.
 
-    The ranks are read off running counts of the distinct lags, so no hour is held in memory.
+    The ranks are read off running counts of the distinct lags, so no hour is held in memory. A lag
+    beyond 64 bits counts as the nearest value that fits.
     """
     stored_at = F.col("broker_time")
+    exact = times.epoch_millis(stored_at).cast("decimal(20,0)") - source_integer("ts_ms")
     lags = open_envelopes(records).select(
         "op",
         times.floor_time(stored_at, HOUR).alias("hour_start"),
-        F.try_subtract(times.epoch_millis(stored_at), source_integer("ts_ms")).alias("lag"),
+        exact.alias("lag"),
     )
     changes = lags.where("op IN ('c', 'u', 'd') AND lag IS NOT NULL")
-    counts = materialize(changes.groupBy("hour_start", "lag").count())
+    fitted = F.expr(f"bigint(greatest(least(lag, {2**63 - 1}), {-(2**63)})) AS lag")
+    counts = materialize(changes.groupBy("hour_start", fitted).count())
     scans = {"below": sum_before(F.col("count")), "messages": group_sum(F.col("count"))}
     return (
         running(counts, ["hour_start"], ["lag"], scans)

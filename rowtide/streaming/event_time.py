@@ -1,7 +1,7 @@
 """Watermarked windows and sessions over streams with zone-less event times."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,17 @@ from rowtide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, tumble_start
 EVENT_TIME = "event_time"
 
 
-def with_event_time(stream: DataFrame, time: str, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+def with_event_time(
+    stream: DataFrame, time: str, delay: timedelta = WATERMARK_DELAY, size: timedelta = WINDOW_SIZE
+) -> DataFrame:
     """Drop the rows without a time and add ``event_time``, with a watermark ``delay`` behind it.
 
     Spark's watermark starts at the epoch, which would make every earlier time late from the outset.
-    Such rows count as happening at the epoch instead.
+    So ``event_time`` runs ahead of ``time`` by enough whole windows of ``size`` to put the year 1
+    after the epoch. It serves for grouping and is not meant to be shown.
     """
-    instant = F.greatest(times.to_instant(F.col(time)), F.timestamp_seconds(F.lit(0)))
+    lead = ((datetime(1970, 1, 1) - datetime.min) // size + 1) * size
+    instant = times.to_instant(F.col(time), lead)
     timed = stream.where(F.isnotnull(time)).withColumn(EVENT_TIME, instant)
     return timed.withWatermark(EVENT_TIME, times.duration(delay))
 
@@ -35,7 +39,7 @@ def closed_window_distinct(
     The result has ``window_start``, and Spark's ``window`` for a further aggregation. This groups
     instead of calling ``dropDuplicates``, which would shuffle every copy of a much repeated row.
     """
-    timed = with_event_time(tumble_start(stream, time, size), time, delay)
+    timed = with_event_time(tumble_start(stream, time, size), time, delay, size)
     window = F.window(EVENT_TIME, times.duration(size))
     return timed.groupBy(window, "window_start", *columns).count().drop("count")
 

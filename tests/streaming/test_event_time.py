@@ -47,3 +47,9 @@ def test_a_session_goes_on_across_a_stop_and_a_gap_of_exactly_the_limit(run):
     assert not run(sessions, (1, at("10:00")), (1, at("10:30")))
     later = [(1, at("11:00")), (1, at("11:30:00.001")), (2, at("12:00:05.001"))]
     assert run(sessions, *later) == bag([(1, at("10:00"), 3), (1, at("11:30:00.001"), 1)])
+
+
+def test_times_before_the_epoch_keep_their_distances(run):
+    long_ago = [datetime(1969, 1, 1), datetime(1969, 6, 1), datetime(1970, 1, 1, 0, 10)]
+    rows = [(1, time) for time in [*long_ago, at("12:00")]]
+    assert run(sessions, *rows) == bag((1, time, 1) for time in long_ago)
