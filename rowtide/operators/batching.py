@@ -41,17 +41,18 @@ class _Cutter:
         """For each entry into a block: the batches it opens and the one it leaves open."""
         clock = block.sort_by("_order")["_clock"].to_numpy()
         size, following = len(clock), self._following(clock)
-        opened, last_start = [1] * size, list(range(size))
-        for start in reversed(range(size)):
-            if (then := following[start]) < size:
-                opened[start], last_start[start] = opened[then] + 1, last_start[then]
-        left_open = np.array(last_start[: self.max_rows])
+        # Each row points at a later start, a last one at itself. Every round doubles their reach.
+        last_start = np.where(following < size, following, np.arange(size))
+        hops = (following < size).astype(np.int64)
+        for _ in range(size.bit_length()):
+            hops, last_start = hops + hops[last_start], last_start[last_start]
+        left_open = last_start[: self.max_rows]
         return self._with_keys(
             block,
             _block=block["_block"][:1],
             size=[size],
             head=[clock[: self.max_rows]],
-            opened=[opened[: self.max_rows]],
+            opened=[hops[: self.max_rows] + 1],
             open_rows=[size - left_open],
             open_since=[clock[left_open]],
         )
@@ -99,12 +100,16 @@ class _Cutter:
             is_last=(ends == len(order)) & state["is_last"],
         )
 
-    def _following(self, clock: np.ndarray) -> list[int]:
+    def _following(self, clock: np.ndarray) -> np.ndarray:
         """For each row, where the next batch would start if this row opened one."""
-        length = np.full(len(clock), self.max_rows)
-        for ahead in reversed(range(1, min(self.max_rows, len(clock)))):
-            length[:-ahead][clock[ahead:] - clock[:-ahead] >= self.max_age] = ahead
-        return (np.arange(len(clock)) + length).tolist()
+        # The latest clock among the 1, 2, 4 and more rows from each one on, for a binary search.
+        latest, rows = [clock], np.arange(len(clock))
+        for level in range(min(self.max_rows, len(clock)).bit_length() - 1):
+            latest.append(np.maximum(latest[-1], latest[-1].take(rows + 2**level, mode="clip")))
+        end = rows + 1
+        for level, highest in reversed(list(enumerate(latest))):
+            end += (highest.take(end, mode="clip") - clock < self.max_age) * 2**level
+        return np.minimum(end, rows + self.max_rows)
 
     def _with_keys(self, group: pa.Table, **columns: Sequence) -> pa.Table:
         values = pa.table(columns)
