@@ -96,7 +96,7 @@ def overtaken_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A consumer that goes by offsets holds these ads in an outdated state, so they need resending.
     """
-    return audit.overtaken_changes(dataset.unparsed(spark, data_dir, "change_topic"))
+    return audit.overtaken_changes(dataset.table(spark, data_dir, "change_topic"))
 
 
 def literal_mode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def capture_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A replica can be no fresher than this, and a rising lag warns of an overloaded capture.
     """
-    return monitoring.capture_lag(dataset.unparsed(spark, data_dir, "change_topic"))
+    return monitoring.capture_lag(dataset.table(spark, data_dir, "change_topic"))
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def rejection_rates_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bad messages don't stop replication, so this is the figure to alert on.
     """
-    return monitoring.rejection_rates(dataset.unparsed(spark, data_dir, "change_topic"))
+    return monitoring.rejection_rates(dataset.table(spark, data_dir, "change_topic"))
 
 
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def change_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It dates a schema change at the source and shows what the replica is not storing.
     """
-    return monitoring.field_drift(dataset.unparsed(spark, data_dir, "change_topic"), AD_FIELDS)
+    return monitoring.field_drift(dataset.table(spark, data_dir, "change_topic"), AD_FIELDS)
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.unparsed(spark, data_dir, "doc_export")
+    return dataset.table(spark, data_dir, "doc_export")
 
 
 def _flat_table(spark: SparkSession, data_dir: str) -> Table:

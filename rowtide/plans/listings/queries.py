@@ -34,7 +34,7 @@ def _streamed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_files(spark: SparkSession, data_dir: str) -> Topic:
     topic = Topic(job_folder(spark, "topics"), "listings")
     set_aside = Table(spark, job_folder(spark, "set-aside"))
-    publishing.publish(dataset.unparsed(spark, data_dir, "listing_lines"), topic, set_aside)
+    publishing.publish(dataset.table(spark, data_dir, "listing_lines"), topic, set_aside)
     return topic
 
 
@@ -49,7 +49,7 @@ def validate_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A broken delivery can then be sent back before any of it reaches the topic.
     """
-    return publishing.validate(dataset.unparsed(spark, data_dir, "listing_lines"))
+    return publishing.validate(dataset.table(spark, data_dir, "listing_lines"))
 
 
 def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def listing_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sender numbers its messages, so any number that never arrived is a loss.
     """
-    return publishing.counter_gaps(dataset.unparsed(spark, data_dir, "listing_topic"))
+    return publishing.counter_gaps(dataset.table(spark, data_dir, "listing_topic"))
 
 
 def price_listings_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def windows_held_by_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     That is when its output can be trusted to be complete. An idle partition postpones it for good.
     """
-    return lateness.completion_times(dataset.unparsed(spark, data_dir, "listing_topic"))
+    return lateness.completion_times(dataset.table(spark, data_dir, "listing_topic"))
 
 
 def vat_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:

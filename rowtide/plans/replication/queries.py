@@ -36,7 +36,7 @@ def _ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.unparsed(spark, data_dir, "change_topic")
+    return dataset.table(spark, data_dir, "change_topic")
 
 
 def _replica(spark: SparkSession, data_dir: str, start: str, schema: str = AD) -> KeyedTable:

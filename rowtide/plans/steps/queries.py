@@ -96,7 +96,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the listing files with its status and whichever of its fields are usable."""
-    lines = dataset.unparsed(spark, data_dir, "listing_lines")
+    lines = dataset.table(spark, data_dir, "listing_lines")
     decoded = json_codec.decode_json(lines, OFFER_FIELDS, "line_text")
     return decoded.select(*LINE, "status", *OFFER_FIELDS)
 
@@ -108,7 +108,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_field(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    opened = envelopes.open_envelopes(dataset.unparsed(spark, data_dir, "change_topic"))
+    opened = envelopes.open_envelopes(dataset.table(spark, data_dir, "change_topic"))
     return opened.select(*POSITION, envelopes.payload("after", name).alias(name))
 
 
@@ -151,12 +151,12 @@ def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price feed from the change topic: just the declared fields are read, fractions kept."""
     fields = {"id": json_values.integer, "price": json_values.number}
-    records = dataset.unparsed(spark, data_dir, "change_topic")
+    records = dataset.table(spark, data_dir, "change_topic")
     return envelopes.cdc_unwrap(records, fields, AD_KEY).select(*POSITION, "op", *fields)
 
 
 def _screened(spark: SparkSession, data_dir: str, mode: Mode) -> DataFrame:
-    records = dataset.unparsed(spark, data_dir, "change_topic")
+    records = dataset.table(spark, data_dir, "change_topic")
     return envelopes.cdc_screen(records, AD_FIELDS, AD_KEY, mode)
 
 

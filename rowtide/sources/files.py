@@ -1,6 +1,5 @@
 """Document collections, JSON lines, CSV and columnar folders."""
 
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -8,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.session import core_count
-from rowtide.sources.storage import Folder
-
 # The CSV dialect: no header, quotes doubled, white space kept and times like 2026-01-02 03:04:05.
 # Null is an empty field and empty text is a pair of quotes.
 CSV_DIALECT = {
@@ -24,10 +20,6 @@ CSV_DIALECT = {
 }
 COLUMNAR_FORMATS = ("parquet", "orc")
 
-# The smallest split that Spark makes by default, and how much compressed JSON is worth a task.
-MIN_SPLIT_BYTES = 4 * 2**20
-PARSE_TASK_BYTES = 64 * 2**10
-
 
 def read_documents(
     spark: SparkSession,
@@ -69,20 +61,6 @@ def stream_parquet(
     return reader.parquet(path[:-1] + "[t]" if path.endswith(".parquet") else path)
 
 
-def spread_for_parsing(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Share out the rows of a lone Parquet file whose splits would leave most cores idle.
-
-    Parsing JSON costs far more than moving it. A folder is always left to Spark's splits.
-    """
-    source = Folder(rows.sparkSession, path)
-    if not source.is_file():
-        return rows
-    size = source.size()
-    splits = min(source.row_groups(), math.ceil(size / MIN_SPLIT_BYTES))
-    tasks = min(core_count(rows.sparkSession), size // PARSE_TASK_BYTES)
-    return rows.repartition(tasks, *by) if tasks > 2 * splits else rows
-
-
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Write rows to a new folder of CSV files that ``read_csv`` restores exactly."""
     rows.write.options(**CSV_DIALECT).csv(path, sep=sep)

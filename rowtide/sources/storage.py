@@ -37,17 +37,6 @@ class Folder:
         """The number of bytes stored under a name."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
-    def is_file(self, name: str = "") -> bool:
-        """Whether a name belongs to a file, as opposed to a folder or to nothing."""
-        return self._files.isFile(self._at(name))
-
-    def row_groups(self, name: str = "") -> int:
-        """The number of row groups in a Parquet file. No more tasks than that can read it."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._at(name), self._files.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._at(name))) as source:

@@ -2,15 +2,13 @@ import itertools
 import os
 from datetime import UTC
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from rowtide.sources import files
 from rowtide.sources.lines import read_lines
-from tests.helpers import at, bag, configured, frame, plan
+from tests.helpers import at, bag, configured, frame
 from tests.odd_tables import TEXTS
 
 
@@ -62,15 +60,6 @@ def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
         files.write_columnar(spark.range(1), f"{tmp_path}/new", "csv")
 
 
-def test_only_a_lone_file_is_shuffled_for_parsing(spark, tmp_path):
-    lone = f"{tmp_path}/messages.parquet"
-    noise = [os.urandom(999) for _ in range(300)]
-    pq.write_table(pa.table({"no": range(300), "text": noise}), lone)
-    for path, shuffled in ((lone, True), (str(tmp_path), False)):
-        spread = files.spread_for_parsing(spark.read.parquet(path), path, ["no"])
-        assert ("Exchange" in plan(spread)) == shuffled
-
-
 def test_lines_are_numbered_per_file_also_when_it_is_read_in_splits(spark, tmp_path):
     texts = {"long": [f"line {no}" if no % 9 else "" for no in range(400)], "short": ["ş"]}
     for name, lines in texts.items():
