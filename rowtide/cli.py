@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from rowtide import schemas
 from rowtide.operators.merge import Mode
+from rowtide.operators.nested import flatten_array
 from rowtide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE
 from rowtide.plans.catalog import Query, all_queries, parameters_of
 from rowtide.plans.documents import exports, loading
@@ -53,7 +54,7 @@ def _add_topic(parser: ArgumentParser, name_required: bool = False) -> None:
     add = parser.add_argument_group("topic").add_argument
     add("--broker", required=True, help="kafka://host:port, or a folder of records")
     add("--topic", required=name_required, help="the topic's name")
-    add("--partitions", type=int, default=8, help="the topic's number of partitions")
+    add("--partitions", type=int, help="the topic's number of partitions; Kafka needs none")
     add("--batch-limit", type=int, help="the most records (Kafka) or files in a micro-batch")
     add("--kafka-options", type=_json_file, default={}, metavar="FILE", help="a JSON object")
 
@@ -77,8 +78,8 @@ def _add_target(parser: ArgumentParser) -> None:
 
 
 def _target(
-    spark: SparkSession, args: Namespace, schema: str, keys: Sequence[str] = ()
-) -> Table | JdbcTable:
+    spark: SparkSession, args: Namespace, schema: str | None, keys: Sequence[str] = ()
+) -> Table | KeyedTable | JdbcTable:
     if args.jdbc_url:
         return JdbcTable(spark, args.jdbc_url, args.target, keys, args.jdbc_options)
     path = args.target
@@ -168,12 +169,17 @@ def _flatten(parser: ArgumentParser) -> Job:
     parser.add_argument("--path", help="the collection's folder, for a file format")
     parser.add_argument("--options", type=_json_file, default={}, metavar="FILE")
     parser.add_argument("--id-field", default="object_id", help="the field that names a document")
-    parser.add_argument("--refused", required=True, help="the folder for rows that don't fit")
+    layout = parser.add_mutually_exclusive_group(required=True).add_argument
+    layout("--refused", help="for the usual schema: the folder for rows that don't fit")
+    layout("--array", metavar="FIELD", help="infer the schema and flatten on this array")
     _add_target(parser)
     _add_delivery(parser)
 
     def job(spark: SparkSession, args: Namespace) -> None:
         options = args.options | ({"path": args.path} if args.path else {})
+        if args.array:
+            _flatten_inferred(spark, args, options)
+            return
         schema = f"`{args.id_field}` string, {schemas.DOCUMENT_BODY}"
         documents = files.read_documents(spark, args.format, options, schema)
         loading.flatten_collection(
@@ -186,6 +192,15 @@ def _flatten(parser: ArgumentParser) -> Job:
     return job
 
 
+def _flatten_inferred(spark: SparkSession, args: Namespace, options: dict[str, str]) -> None:
+    target = _target(spark, args, schema=None)
+    if args.format == "json":
+        exports.flatten_on(read_lines(spark, options["path"]), args.array, target, _delivery(args))
+    else:
+        documents = files.read_documents(spark, args.format, options)
+        target.append(flatten_array(documents, args.array), _delivery(args))
+
+
 def _flatten_export(parser: ArgumentParser) -> Job:
     """Flatten a collection's JSON-lines export into a partitioned columnar folder."""
     parser.add_argument("--export", required=True, help="the folder of the JSON-lines files")
@@ -269,17 +284,6 @@ def _dump(parser: ArgumentParser) -> Job:
     return job
 
 
-def _superseded(parser: ArgumentParser) -> Job:
-    """Print the subfolders of a target that it no longer needs, for a retention job to remove."""
-    parser.add_argument("--target", required=True, help="a folder that a job has committed to")
-
-    def job(spark: SparkSession, args: Namespace) -> None:
-        for folder in open_table(spark, args.target).superseded_folders():
-            print(folder)
-
-    return job
-
-
 def _job_arguments(query: Query, assignments: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` pairs as parameters of a job, each by the type of its default."""
     defaults, arguments = parameters_of(query), {}
@@ -329,7 +333,6 @@ COMMANDS = {
     "price": _price,
     "store": _store,
     "dump": _dump,
-    "superseded": _superseded,
     "run": _run,
 }
 

@@ -1,9 +1,10 @@
 """Finding the shape of schemaless JSON documents, and flattening them by it."""
 
 import itertools
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from rowtide.functions.json_values import Reader
 from rowtide.operators.columns import compute_once, unused_name
 from rowtide.operators.json_codec import parse_json
 
+# The key, in a column's metadata, of the name that an array element gave it.
+ELEMENT_NAME = "element_name"
+
 # A wide number is one that neither a bigint nor a double holds exactly.
 SCALAR_READERS = {
     "string": json_values.string,
@@ -120,6 +124,8 @@ class InferredShape:
     scalars: Counter[str] = field(default_factory=Counter)
     fields: dict[str, "InferredShape"] = field(default_factory=dict)
     items: "InferredShape | None" = None
+    # Whether objects or arrays occur, even if only empty ones.
+    containers: set[str] = field(default_factory=set)
 
     def absorb(self, other: "InferredShape") -> None:
         """Add what occurs in another place to this one."""
@@ -130,6 +136,18 @@ class InferredShape:
             self.items = self.items or InferredShape()
             self.items.absorb(other.items)
 
+    def lossless(self) -> json_values.Shape:
+        """How to read all that occurs here: by its one type, or else as a variant."""
+        types = {*self.scalars, *self.containers}
+        plain_names = {name.lower() for name in self.fields if re.fullmatch(r"[\w$]+", name)}
+        if types == {"object"} and 0 < len(self.fields) == len(plain_names):
+            return {name: part.lossless() for name, part in self.fields.items()}
+        if types == {"array"} and self.items:
+            return [self.items.lossless()]
+        if len(types) == 1 and types <= SCALAR_READERS.keys() - {"wide"}:
+            return SCALAR_READERS[types.pop()]
+        return lambda value: F.when(~json_values.is_absent(value), value)
+
 
 def infer_shape(lines: DataFrame, column: str) -> InferredShape:
     """The shape of all documents in a text column, with the commoner fields first."""
@@ -147,9 +165,38 @@ def infer_shape(lines: DataFrame, column: str) -> InferredShape:
                 place = place.items
         if json_type in SCALAR_READERS:
             place.scalars[json_type] += occurrences
+        elif json_type != "null":
+            place.containers.add(json_type)
     return root
 
 
+def explode_inferred(
+    lines: DataFrame, column: str, array: str, keep: Sequence[str], shape: InferredShape
+) -> DataFrame:
+    """One row for each element of the field ``array``, in the JSON objects that have an array there.
+
+    Beside ``keep`` and ``element_no``, a row has its document's other fields, the fields of an
+    object element as ``<array>_<field>``, and any other element as ``<array>``. Deeper values stay
+    nested. Names are made plain and unique; an element's columns keep theirs as ``ELEMENT_NAME``.
+    """
+    items = shape.fields.get(array, InferredShape()).items or InferredShape()
+    document, element = F.col("_json"), F.col("_element")
+    parents = [(name, json_values.field(document, name), part) for name, part in shape.fields.items() if name != array]
+    children = [(f"{array}_{name}", json_values.field(element, name), part) for name, part in items.fields.items()]
+    if items.scalars or "array" in items.containers:
+        others = replace(items, fields={}, containers=items.containers - {"object"})
+        children.append((array, F.when(~json_values.is_object(element), element), others))
+
+    names, columns = [*keep, "element_no"], []
+    for index, (name, value, part) in enumerate(parents + children):
+        names.append(unused_name(name, names))
+        metadata = {ELEMENT_NAME: name} if index >= len(parents) else {}
+        columns.append(json_values.read(value, part.lossless()).alias(names[-1], metadata=metadata))
+    elements = F.posexplode(json_values.elements(json_values.field(document, array)))
+    exploded = parse_json(lines, column, "_json").select(*keep, document, elements.alias("_at", "_element"))
+    return exploded.select(*keep, (F.col("_at") + 1).alias("element_no"), *columns)
+
+
 _Place = tuple[tuple[str, ...], Column, InferredShape]
 
 

@@ -72,17 +72,43 @@ def row_actions(
     return actions.select("_step.key.*", *values, *BOOKKEEPING)
 
 
-def net_actions(actions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold actions to one per key.
+def net_actions(actions: DataFrame, keys: Sequence[str], **further: Column) -> DataFrame:
+    """Fold actions to one per key, with any ``further`` aggregates of them.
 
     The image is that of the last action. Whether the row exists is up to the last upsert or delete,
     so an update after a delete doesn't bring the row back.
     """
     last = F.max_by(F.struct(*_values(actions, keys), SEQ), F.struct(SEQ))
     decision = F.expr(f"max(struct({DECIDED}, {ACTION})) FILTER (WHERE {ACTION} <> '{UPDATE}')")
-    folded = actions.groupBy(*keys).agg(last.alias("_last"), decision.alias("_decision"))
+    named = {"_last": last, "_decision": decision, **further}
+    folded = actions.groupBy(*keys).agg(*[value.alias(name) for name, value in named.items()])
     action = F.coalesce(f"_decision.{ACTION}", F.lit(UPDATE)).alias(ACTION)
-    return folded.select(*keys, "_last.*", action, f"_decision.{DECIDED}")
+    return folded.select(*keys, "_last.*", action, f"_decision.{DECIDED}", *further)
+
+
+def apply_actions(stored: DataFrame, actions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold actions into a table's rows, which count as upserts unless they are folded actions.
+
+    A column that the actions don't carry keeps its value for as long as its row isn't deleted.
+    """
+    own = [name for name in _values(stored, keys) if name not in actions.columns]
+    both = stored.unionByName(actions, allowMissingColumns=True).fillna({ACTION: UPSERT})
+    if not own:
+        return net_actions(both, keys)
+    has_own = F.expr(" OR ".join(f"`{name}` IS NOT NULL" for name in own))
+    held = F.max_by(F.struct(F.struct(SEQ).alias("_since"), *own), F.when(has_own, True))
+    deleted = F.expr(f"max(struct({SEQ})) FILTER (WHERE {ACTION} = '{DELETE}')")
+    survives = F.expr("_deleted IS NULL OR _deleted < _held._since")
+    kept = {name: F.when(survives, F.col("_held")[name]) for name in own}
+    folded = net_actions(both, keys, _held=held, _deleted=deleted)
+    return folded.withColumns(kept).drop("_held", "_deleted")
+
+
+def live_rows(folded: DataFrame) -> DataFrame:
+    """The rows that exist after folded actions, without their bookkeeping."""
+    if ACTION not in folded.columns:
+        return folded
+    return folded.where(f"{ACTION} IS NULL OR {ACTION} = '{UPSERT}'").drop(*BOOKKEEPING)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:

@@ -12,26 +12,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def split_by_keys(
+def narrow_to(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], size: int | None = None
-) -> tuple[DataFrame, DataFrame] | None:
-    """The table rows that may share a key with ``rows`` and those that can't.
+) -> DataFrame:
+    """As little of a table as a later join with ``rows`` needs; all of it if they are many.
 
-    Gives ``None`` if ``rows`` are too many to broadcast. ``size`` is an upper bound on their number
-    that saves counting them.
+    ``size`` is an upper bound on the number of rows that saves counting them.
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides")
     if (rows.count() if size is None else size) > MAX_BROADCAST_KEYS:
-        return None
+        return table
     wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
-    is_wanted = F.xxhash64(*keys) == F.col("_wanted")
-    return table.join(wanted, is_wanted, "left_semi"), table.join(wanted, is_wanted, "left_anti")
-
-
-def narrow_to(
-    table: DataFrame, rows: DataFrame, keys: Sequence[str], size: int | None = None
-) -> DataFrame:
-    """As little of a table as a later join with ``rows`` needs; all of it if they are many."""
-    parts = split_by_keys(table, rows, keys, size)
-    return table if parts is None else parts[0]
+    return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

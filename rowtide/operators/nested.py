@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def explode_array(rows: DataFrame, column: str, position: str | None = None) -> DataFrame:
@@ -26,8 +27,10 @@ def flatten_struct(rows: DataFrame, column: str, sep: str = "_") -> DataFrame:
 
 
 def flatten_array(rows: DataFrame, column: str, position: str | None = None) -> DataFrame:
-    """One flat row per element of an array of structs. A null element gives null fields."""
-    return flatten_struct(explode_array(rows, column, position), column)
+    """One flat row per element of an array. A struct's fields are lifted, as nulls if it is null."""
+    exploded = explode_array(rows, column, position)
+    has_fields = isinstance(exploded.schema[column].dataType, StructType)
+    return flatten_struct(exploded, column) if has_fields else exploded
 
 
 def nest_rows(rows: DataFrame, keys: Sequence[str], column: str, sep: str = "_") -> DataFrame:

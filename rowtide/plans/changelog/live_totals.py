@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import times
 from rowtide.operators.envelopes import TABLE_NAME
-from rowtide.operators.merge import DELETE, UPSERT, as_actions
+from rowtide.operators.merge import DELETE, UPSERT, apply_actions, as_actions, live_rows
 from rowtide.operators.narrowing import narrow_to
 from rowtide.plans.replication import row_log
-from rowtide.sources.tables import Batch, Journal, KeyedTable
+from rowtide.sources.tables import Batch, KeyedTable
 from rowtide.streaming.runner import run_batches
-from rowtide.workspace import cached
+from rowtide.workspace import cached, materialize
 
 AD_HOLDING = "id bigint, price int, seller string"
 SELLER_TOTALS = "seller string, live_ads bigint, price_total bigint, top_price int"
@@ -39,12 +39,39 @@ def seller_totals(ads: DataFrame) -> DataFrame:
     )
 
 
-def _recount(sellers: DataFrame, ads: DataFrame, seq: int) -> DataFrame:
-    """Actions that set some sellers' totals anew, or delete them if they have no ads left."""
-    recounted = seller_totals(narrow_to(ads, sellers, ["seller"]))
-    rows = sellers.toDF("name").join(recounted, F.equal_null("seller", "name"), "left")
-    action = F.when(F.isnull("live_ads"), DELETE).otherwise(UPSERT)
-    return as_actions(rows.drop("seller").withColumnRenamed("name", "seller"), action, F.lit(seq))
+def _moved_totals(actions: DataFrame, holdings: KeyedTable, totals: KeyedTable) -> DataFrame:
+    """The totals of the sellers that actions affect, by signed differences, and if ``top_is_lost``."""
+    stored = holdings.stored_for(actions)
+    before, after = live_rows(stored), live_rows(apply_actions(stored, actions, holdings.keys))
+    moves = materialize(
+        seller_totals(before)
+        .selectExpr("seller", "-live_ads AS live_ads", "-price_total AS price_total", "top_price AS gone")
+        .unionByName(seller_totals(after).withColumnRenamed("top_price", "come"), True)
+    )
+    earlier = totals.read_for(moves).withColumnRenamed("top_price", "held")
+    return (
+        moves.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("seller")
+        .agg(
+            F.sum("live_ads").alias("live_ads"),
+            F.sum("price_total").alias("price_total"),
+            F.expr("greatest(max(held), max(come)) AS top_price"),
+            F.expr("(max(gone) = max(held) AND nvl(max(come) < max(held), true)) IS TRUE AS top_is_lost"),
+        )
+    )
+
+
+def _with_tops_found(moved: DataFrame, actions: DataFrame, holdings: KeyedTable) -> DataFrame:
+    """Look through the ads of those sellers who have lost their dearest, if there are any."""
+    losers = moved.where("top_is_lost")
+    if losers.isEmpty():
+        return moved
+    # The changed ads are needed too, whoever has them, because their sequence values decide.
+    theirs = narrow_to(holdings.stored(), losers, ["seller"]).union(holdings.stored_for(actions))
+    ads = live_rows(apply_actions(theirs, actions, holdings.keys))
+    tops = ads.groupBy(F.col("seller").alias("name")).agg(F.max("price").alias("found"))
+    joined = moved.join(tops, F.equal_null("seller", "name"), "left")
+    return joined.withColumn("top_price", F.expr("if(top_is_lost, found, top_price)"))
 
 
 def maintain_seller_totals(
@@ -56,19 +83,22 @@ def maintain_seller_totals(
 ) -> None:
     """Keep ``totals`` equal to the ``seller_totals`` of the live ads as one table's log streams in.
 
-    Before images can be wrong and a top price can't be taken back by subtraction, so ``holdings``
-    keeps each ad's seller and price. A batch recounts only the sellers that gain or lose by it. The
-    first batch, and one too large to broadcast, count all sellers.
+    Before images can be wrong, so ``holdings`` keeps each ad's seller and price. A batch takes away
+    what its ads were and adds what they become, reading only their buckets. Only a lost top price
+    needs a search. Totals are committed first, so a repeated batch never counts twice.
     """
 
     def apply(actions: DataFrame, batch: Batch) -> None:
-        holdings.merge(actions, batch)
         if not totals.latest().number:
+            holdings.merge(actions, batch)
             totals.replace(seller_totals(holdings.read()), batch)
-            return
-        losers = holdings.read_for(actions, holdings.before(batch))
-        with cached(losers.select("seller").union(actions.select("seller")).distinct()) as sellers:
-            totals.merge(_recount(sellers, holdings.read(), totals.latest().number), batch)
+        elif not totals.includes(batch):
+            moved = materialize(_moved_totals(actions, holdings, totals))
+            with cached(_with_tops_found(moved, actions, holdings)) as rows:
+                action = F.when(F.col("live_ads") == 0, DELETE).otherwise(UPSERT)
+                current = rows.select("seller", "live_ads", "price_total", "top_price")
+                totals.merge(as_actions(current, action, F.lit(totals.latest().number)), batch)
+        holdings.merge(actions, batch)
 
     run_batches(row_log.to_actions(log, ["price", "seller"]), apply, checkpoint, interval)
     if not totals.latest().number:
@@ -81,9 +111,10 @@ def maintain_change_counts(
     """Keep hourly counts of each table's inserts, updates, deletes and key changes.
 
     A row counts once however much later it is delivered again. For that, each log position sets one
-    bit in a 64-bit word per count, and a batch recounts the bits of the hours that it spans.
+    bit in a 64-bit word per count, and a batch recounts the bits of the hours that it touches.
     """
-    words = Journal(log.sparkSession, f"{checkpoint}/words")
+    keys, by_day = [*HOUR_KEY, "word"], "zeroifnull(unix_date(date(hour_start)))"
+    words = KeyedTable(log.sparkSession, f"{checkpoint}/words", keys, bucket=by_day)
     bits = [
         F.expr(f"if({condition}, shiftleft(1L, int(log_pos & 63)), 0) AS {name}")
         for name, condition in _COUNTED.items()
@@ -97,14 +128,11 @@ def maintain_change_counts(
         return rows.groupBy(*HOUR_KEY, "word").agg(*set_bits, last_pos)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        words.append(combined(rows), batch)
-        spanned = words.read()
-        if words.latest().number > 1:
-            added = words.added_by(words.latest())
-            first, last = (added.select(edge("hour_start")).scalar() for edge in (F.min, F.max))
-            spanned = combined(spanned.where(F.col("hour_start").between(first, last)))
+        earlier = words.read_for(rows) if words.latest().number else rows.limit(0)
+        updated = combined(rows.unionByName(earlier))
+        words.merge(as_actions(updated, UPSERT, F.lit(words.latest().number)), batch)
         sums = [F.sum(F.bit_count(name)).alias(name) for name in _COUNTED]
-        hours = spanned.groupBy(*HOUR_KEY).agg(*sums, last_pos)
+        hours = words.read_for(rows.select(*HOUR_KEY)).groupBy(*HOUR_KEY).agg(*sums, last_pos)
         counts.merge(as_actions(hours, UPSERT, F.lit(counts.latest().number)), batch)
 
     marked = log.select(*TABLE_NAME, hour, word, *bits, F.col("log_pos").alias("last_pos"))

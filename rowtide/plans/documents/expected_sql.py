@@ -157,3 +157,28 @@ FROM (
     FROM ({MERGED_COLLECTION})
 )
 """
+
+ELEMENT_CELLS = f"""
+WITH arrays AS (
+    SELECT file_name, line_no, array_column, {json_object("line_text")} -> array_column AS items
+    FROM doc_export, (VALUES ('c'), ('tags')) AS chosen(array_column)
+),
+elements AS (
+    SELECT array_column, file_name, line_no, item.key::INTEGER + 1 AS element_no,
+        item.value, item.type
+    FROM (FROM arrays WHERE json_type(items) = 'ARRAY'), json_each(items) AS item
+),
+cells AS (
+    SELECT e.* EXCLUDE (value, type), array_column || '_' || part.key AS column_name,
+        part.value, part.type
+    FROM (FROM elements WHERE type = 'OBJECT') e, json_each(e.value) AS part
+    UNION ALL BY NAME
+    SELECT *, array_column AS column_name FROM elements WHERE type <> 'OBJECT'
+)
+SELECT array_column, file_name, line_no, element_no, column_name,
+    CASE WHEN c.type IN ('VARCHAR', 'BOOLEAN') THEN c.value ->> '$'
+         WHEN try_cast(c.value AS DOUBLE) % 1 = 0 THEN try_cast(c.value AS BIGINT)::VARCHAR
+         END AS value
+FROM elements LEFT JOIN (FROM cells WHERE type <> 'NULL') c
+    USING (array_column, file_name, line_no, element_no)
+"""

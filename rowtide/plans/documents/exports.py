@@ -7,8 +7,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rowtide.functions import json_values
+from rowtide.operators.inference import ELEMENT_NAME, InferredShape, explode_inferred, infer_shape
 from rowtide.operators.json_codec import decode_json
 from rowtide.operators.merge import UPSERT, as_actions, latest_per_key, row_actions
 from rowtide.operators.nested import flatten_array
@@ -56,6 +58,42 @@ def flatten_export(
         return write_columnar(bucketed, path, format, ["b_bucket"]).drop("b_bucket")
 
 
+def flatten_on(
+    lines: DataFrame,
+    array: str,
+    target: AppendTarget,
+    batch: Batch | None = None,
+    shape: InferredShape | None = None,
+) -> None:
+    """Append a row for each element of any ``array`` field, by a schema inferred from all lines."""
+    shape = shape or infer_shape(lines, "line_text")
+    target.append(explode_inferred(lines, "line_text", array, LINE, shape), batch)
+
+
+def element_cells(flat: DataFrame) -> DataFrame:
+    """The values that ``flatten_on`` took from each element, by ``column_name``, or one empty row.
+
+    Strings, integers and booleans are given as text in ``value``, and anything else as null.
+    """
+    cells = [
+        F.struct(F.lit(column.metadata[ELEMENT_NAME]).alias("name"), _as_variant(column).alias("json"))
+        for column in flat.schema
+        if ELEMENT_NAME in column.metadata
+    ]
+    listed = F.array(*cells).cast("array<struct<name string, json variant>>")
+    cell = F.explode_outer(F.filter(listed, lambda each: F.isnotnull(each["json"]))).alias("cell")
+    readers = (json_values.string, json_values.integer, json_values.boolean)
+    value = F.coalesce(*[read(F.col("cell.json")).cast("string") for read in readers])
+    return flat.select(*LINE, "element_no", cell).select(
+        *LINE, "element_no", F.col("cell.name").alias("column_name"), value.alias("value")
+    )
+
+
+def _as_variant(column: StructField) -> Column:
+    is_nested = isinstance(column.dataType, (ArrayType, StructType))
+    return F.to_variant_object(column.name) if is_nested else F.col(column.name).cast("variant")
+
+
 def load_exports(
     lines: DataFrame,
     target: AppendTarget,

@@ -63,16 +63,16 @@ def write_spread(documents: DataFrame, path: str, writers: int = 16) -> Table:
     """Write the flat rows through evenly loaded writers, each into its own ``writer_no`` folder."""
     table = Table(documents.sparkSession, path, partition_by=["writer_no"])
     spread = spread_for_sink(flat_rows(documents), writers)
-    table.append(spread.withColumn("writer_no", F.spark_partition_id()))
+    table.replace(spread.withColumn("writer_no", F.spark_partition_id()))
     return table
 
 
-def normalize(documents: DataFrame, parents: AppendTarget, children: AppendTarget) -> None:
+def normalize(documents: DataFrame, parents: Table, children: Table) -> None:
     """Load a parent and a child table from which the collection can be rebuilt exactly."""
-    parents.append(documents.selectExpr("object_id", "a", "b", "array_size(c) AS element_count"))
+    parents.replace(documents.selectExpr("object_id", "a", "b", "array_size(c) AS element_count"))
     elements = explode_array(documents.select("object_id", "c"), "c", "element_no")
     marked = flatten_struct(elements.withColumn("element_is_null", F.isnull("c")), "c")
-    children.append(marked.select(*ELEMENT_KEY, "c_c1", "c_c2", "element_is_null"))
+    children.replace(marked.select(*ELEMENT_KEY, "c_c1", "c_c2", "element_is_null"))
 
 
 def _count_both(expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The document jobs, run on a folder of the marketplace's tables."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rowtide.schemas import DOCUMENT, DOCUMENT_BODY, FLAT_ROW
 from rowtide.sources import dataset, files
 from rowtide.sources.lines import LINE
 from rowtide.sources.tables import KeyedTable, Table
-from rowtide.workspace import job_folder
+from rowtide.workspace import job_folder, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +53,9 @@ def load_missing_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The table has no key, so simply loading again would double the rows that it already has.
     """
     target = _flat_table(spark, data_dir)
+    before = target.latest().number
     target.append(loading.missing_rows(_collection(spark, data_dir), target.read()))
-    return target.added_by(target.latest())
+    return target.read(since=before)
 
 
 def drop_surplus_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def nest_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the way back, for seeding a collection from a relational table.
     """
-    export = job_folder(spark, "export")
+    export = run_folder(spark, "export")
     documents = nest_rows(dataset.table(spark, data_dir, "flat_rows"), ["a", "b"], "c")
     files.write_json_lines(documents, export)
     return files.read_json_lines(spark, export, DOCUMENT_BODY)
@@ -140,7 +142,7 @@ def flatten_export_to_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the load for collections that are too large for a relational database.
     """
     lines = _export(spark, data_dir)
-    return exports.flatten_export(lines, job_folder(spark, "flat"), _set_aside(spark))
+    return exports.flatten_export(lines, run_folder(spark, "flat"), _set_aside(spark))
 
 
 def stream_exports_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +204,18 @@ def flatten_inferred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     It makes a collection usable from SQL before anyone has declared its schema.
     """
     return inference.flatten_inferred(_export(spark, data_dir), "line_text", keep=LINE)
+
+
+def flatten_chosen_array(spark: SparkSession, data_dir: str, arrays: str = "c,tags") -> DataFrame:
+    """The element values in the tables that flattening the export on each of ``arrays`` fills.
+
+    Any array field can be chosen, and no schema is declared. A field of mixed types becomes a
+    variant column, so no value is lost.
+    """
+    lines, cells = _export(spark, data_dir), []
+    shape = inference.infer_shape(lines, "line_text")
+    for array in arrays.split(","):
+        target = Table(spark, run_folder(spark, "flat"))
+        exports.flatten_on(lines, array, target, shape=shape)
+        cells.append(exports.element_cells(target.read()).select(F.lit(array).alias("array_column"), "*"))
+    return reduce(DataFrame.union, cells)

@@ -12,10 +12,11 @@ from rowtide.operators.columns import add_price_with_tax, project_columns
 from rowtide.operators.json_codec import decode_json
 from rowtide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, window_distinct
 from rowtide.schemas import LISTING_FIELDS, LISTING_VALUES, PRICED_LISTING
-from rowtide.sources.files import in_large_files, read_csv, write_columnar
+from rowtide.sources.files import in_large_files, read_csv, stream_parquet, write_columnar
+from rowtide.sources.tables import Batch, Table
 from rowtide.sources.topics import POSITION, RECORD_COLUMNS, Topic, read_topic
 from rowtide.streaming.event_time import closed_window_distinct
-from rowtide.streaming.runner import csv_sink, parquet_sink, run_together, write_csv_stream
+from rowtide.streaming.runner import batch_sink, csv_sink, run_in_series, write_csv_stream
 from rowtide.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,9 @@ def price_topic(
 
     Messages that are malformed or have no event time go to the ``quarantine`` folder with their
     ``reason``. With ``strict``, a malformed one stops the job instead.
+
+    The topic is read and parsed once, by a query that passes the usable listings on through a typed
+    folder beside the checkpoint. A second query keeps the windows.
     """
     decoded = decode_json(read_topic(spark, topic), LISTING_FIELDS)
     if strict:
@@ -73,13 +77,23 @@ def price_topic(
     judged = decoded.withColumn(
         "reason", F.expr(f"if(status = 'ok', if({TIME} IS NULL, 'no_time', NULL), status)")
     )
-    windows = price_closed_windows(judged.where("reason IS NULL"), size, delay)
-    rejected = judged.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason")
-    writers = {
-        "pricing": csv_sink(windows, output, interval, max_rows_per_file),
-        "quarantine": parquet_sink(rejected, quarantine, interval),
+    usable = judged.select(*LISTING_FIELDS).schema
+    listings, rejected = Table(spark, f"{checkpoint}/listings", usable), Table(spark, quarantine)
+
+    def sort_out(records: DataFrame, batch: Batch) -> None:
+        with cached(records):
+            rejected.append(records.where("reason IS NOT NULL").select("record.*", "reason"), batch)
+            listings.append(records.where("reason IS NULL").select(*LISTING_FIELDS), batch)
+
+    if not listings.latest().number:
+        listings.note({"topic": topic.name})
+    record = F.when(F.isnotnull("reason"), F.struct(*RECORD_COLUMNS)).alias("record")
+    typed = stream_parquet(spark, listings.folder.path, f"{usable.toDDL()}, commit_no bigint")
+    stages = {
+        "decoding": batch_sink(judged.select(*LISTING_FIELDS, "reason", record), sort_out, interval),
+        "pricing": csv_sink(price_closed_windows(typed, size, delay), output, interval, max_rows_per_file),
     }
-    run_together(spark, writers, checkpoint)
+    run_in_series(spark, stages, checkpoint, live=interval is not None)
 
 
 def read_priced(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from rowtide.sources.tables import Table
 from rowtide.sources.topics import Topic, scan_topic
 from rowtide.streaming.runner import write_parquet_stream
 from rowtide.streaming.write_policy import FlushPolicy, store_topic, write_rolling_files
-from rowtide.workspace import job_folder, output_and_checkpoint
+from rowtide.workspace import job_folder, output_and_checkpoint, run_folder
 
 # The models learn from the rows that arrived before this time.
 TRAINING_CUT = datetime(2026, 3, 15)
@@ -31,16 +31,15 @@ def _streamed(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.stream(spark, data_dir, "listing_events")
 
 
-def _publish_files(spark: SparkSession, data_dir: str) -> Topic:
-    topic = Topic(job_folder(spark, "topics"), "listings")
-    set_aside = Table(spark, job_folder(spark, "set-aside"))
+def _publish_files(spark: SparkSession, data_dir: str, folder: str) -> Topic:
+    topic, set_aside = Topic(f"{folder}/topics", "listings"), Table(spark, f"{folder}/set-aside")
     publishing.publish(dataset.table(spark, data_dir, "listing_lines"), topic, set_aside)
     return topic
 
 
-def _price(spark: SparkSession, topic: Topic) -> DataFrame:
-    output, checkpoint = output_and_checkpoint(spark, "priced")
-    pricing.price_topic(spark, topic, output, job_folder(spark, "quarantine"), checkpoint)
+def _price(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+    output = f"{folder}/priced"
+    pricing.price_topic(spark, topic, output, f"{folder}/quarantine", f"{folder}/checkpoint")
     return pricing.read_priced(spark, output)
 
 
@@ -57,7 +56,7 @@ def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ids are a gapless counter, which lets consumers notice lost messages.
     """
-    topic = _publish_files(spark, data_dir)
+    topic = _publish_files(spark, data_dir, run_folder(spark, "publishing"))
     listing = F.from_json(F.col("msg_value").cast("string"), f"{LISTING}, timestamp_column string")
     return scan_topic(spark, topic).select(listing.alias("listing")).select("listing.*")
 
@@ -76,7 +75,7 @@ def price_listings_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the standing pricing job. Windows last two minutes of event time and close five seconds
     after their end. Unusable messages go to a quarantine.
     """
-    return _price(spark, dataset.topic(data_dir, "listing_topic"))
+    return _price(spark, dataset.topic(data_dir, "listing_topic"), job_folder(spark, "pricing"))
 
 
 def publish_and_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,8 @@ def publish_and_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It runs both ends of the listing pipeline, with nothing but the topic between them.
     """
-    return _price(spark, _publish_files(spark, data_dir))
+    folder = run_folder(spark, "publishing")
+    return _price(spark, _publish_files(spark, data_dir, folder), folder)
 
 
 def backfill_priced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def late_row_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Added to the live output, they complete it without rewriting any of its files.
     """
-    return lateness.write_corrections(_recorded(spark, data_dir), job_folder(spark, "priced"))
+    return lateness.write_corrections(_recorded(spark, data_dir), run_folder(spark, "priced"))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def stream_drop_resent_listings(spark: SparkSession, data_dir: str) -> DataFrame
     Delivery is at least once, and a copy may follow any time later.
     """
     folders = output_and_checkpoint(spark, "first-copies")
-    return streams.keep_first_copies(_streamed(spark, data_dir), *folders).read().drop("event_date")
+    return streams.keep_first_copies(_streamed(spark, data_dir), *folders).read()
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:

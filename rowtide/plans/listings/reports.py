@@ -10,7 +10,7 @@ from rowtide.operators.columns import add_price_with_tax
 from rowtide.operators.windows import WINDOW_SIZE, tumble_start
 from rowtide.plans.listings.pricing import TIME, backfill
 from rowtide.sources.files import in_large_files
-from rowtide.sources.tables import Archive
+from rowtide.sources.tables import BucketedTable
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -103,9 +103,9 @@ def traffic_spikes(
 
 def archive(listings: DataFrame, path: str) -> DataFrame:
     """Store listings by event date, replacing those dates, and account for each partition."""
-    table = Archive(listings.sparkSession, path, partition_by=["event_date"])
+    table = BucketedTable(listings.sparkSession, path, "event_date")
     dated = listings.withColumn("event_date", F.to_date(TIME))
-    table.append(in_large_files(dated, table.partition_by))
+    table.overwrite(in_large_files(dated, ["event_date"]))
     stored = table.read()
     return stored.groupBy("event_date").agg(
         F.expr("count(*) AS row_count"),

@@ -1,9 +1,8 @@
 """Tables that follow the listing stream."""
 
-from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
@@ -16,7 +15,7 @@ from rowtide.operators.skew import lookup
 from rowtide.operators.windows import WATERMARK_DELAY
 from rowtide.plans.listings.pricing import TIME
 from rowtide.schemas import LISTING, LISTING_FIELDS, LISTING_VALUES
-from rowtide.sources.tables import AppendTarget, Batch, Journal, KeyedTable
+from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, Table
 from rowtide.sources.topics import POSITION, Topic, read_topic
 from rowtide.streaming.event_time import closed_sessions
 from rowtide.streaming.runner import batch_sink, run_batches, run_checkpointed, write_parquet_stream
@@ -30,6 +29,13 @@ NEXT_CHANGE = (
     "arrival_no bigint, id bigint, log_pos bigint, op string, committed_at timestamp_ntz, "
     "new_price int"
 )
+# What a stream remembers is filed by stretches of event time, so that a batch can skip the rest.
+STRETCH = timedelta(hours=6)
+RECENT_TOGETHER = "pmod(arrival_no div 10000000, 10000)"
+
+
+def _stretch(time: Column) -> Column:
+    return F.zeroifnull(times.epoch_millis(times.floor_time(time, STRETCH)))
 
 
 def land(
@@ -80,7 +86,8 @@ def track_arrival_rate(
     def upsert(changed: DataFrame, _: Batch) -> None:
         # Counts only grow, so they order themselves. A repeated batch is merged again, because
         # Spark saves its state only if the batch is computed.
-        table.merge(as_actions(changed, UPSERT, F.col("row_count")))
+        with cached(changed):
+            table.merge(as_actions(changed, UPSERT, F.col("row_count")))
 
     writer = batch_sink(rates, upsert, interval).outputMode("update")
     run_checkpointed(listings.sparkSession, writer, checkpoint)
@@ -89,25 +96,25 @@ def track_arrival_rate(
 
 def keep_first_copies(
     listings: DataFrame, path: str, checkpoint: str, interval: timedelta | None = None
-) -> Journal:
+) -> Table:
     """Append the first copy of each listing to a table, however much later the others arrive.
 
-    The table is also the memory of what has been seen. Copies share their event time, so a batch is
-    compared only with the partitions of its own event dates.
+    Each listing is remembered by a digest. Copies share their event time, so a batch touches only
+    the memory of the stretches of time that its own rows lie in.
     """
-    content = [*LISTING_VALUES, TIME]
-    schema = f"arrival_no bigint, {LISTING}, {TIME} timestamp_ntz, event_date date"
-    table = Journal(listings.sparkSession, path, schema, partition_by=["event_date"])
+    spark, content, identity = listings.sparkSession, [*LISTING_VALUES, TIME], ["stretch", "digest"]
+    table = Table(spark, path, f"arrival_no bigint, {LISTING}, {TIME} timestamp_ntz")
+    remembered = "stretch bigint, digest binary"
+    seen = KeyedTable(spark, f"{checkpoint}/seen", identity, remembered, bucket="stretch")
+    exact = F.struct(*LISTING_VALUES, times.epoch_micros(F.col(TIME)))
+    marks = {"stretch": _stretch(F.col(TIME)), "digest": F.unhex(F.sha2(F.to_json(exact), 256))}
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        firsts = rows.groupBy(*content).agg(F.min("arrival_no").alias("arrival_no"))
-        if table.latest().number:
-            dates = rows.agg(F.collect_set(F.to_date(TIME).cast("string"))).first()[0]
-            nearby = table.read().where(F.col("event_date").isin(dates) | F.isnull("event_date"))
-            seen = narrow_to(nearby, rows, content).select(F.struct(*content).alias("seen"))
-            firsts = firsts.join(seen, F.struct(*content) == F.col("seen"), "left_anti")
-        dated = firsts.select("arrival_no", *content, F.to_date(TIME).alias("event_date"))
-        table.append(dated, batch)
+        earliest = rows.groupBy(*content).agg(F.min("arrival_no").alias("arrival_no"))
+        with cached(earliest.withColumns(marks)) as firsts:
+            unseen = firsts.join(seen.read_for(firsts), identity, "left_anti")
+            table.append(unseen.select("arrival_no", *content), batch)
+            seen.merge(as_actions(firsts.select(*identity), UPSERT, F.lit(0)), batch)
 
     run_batches(listings.select("arrival_no", *content), append_new, checkpoint, interval)
     return table
@@ -165,13 +172,11 @@ def _next_changes(pool: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _partners(earlier: DataFrame, fresh: DataFrame, within: timedelta) -> DataFrame:
-    """The earlier rows that share an ad with the fresh ones and lie near enough to them in time."""
-    since, until = F.min("time") - F.lit(within), F.max("time") + F.lit(within)
-    in_reach = F.col("time").between(fresh.select(since).scalar(), fresh.select(until).scalar())
-    spans = fresh.groupBy("id").agg(since.alias("since"), until.alias("until"))
-    joined = lookup(earlier.where(in_reach), spans, ["id"], ["arrival_no", "log_pos"], "inner")
-    return joined.where("time BETWEEN since AND until").select(*fresh.columns)
+def _partners(waiting: KeyedTable, fresh: DataFrame, within: timedelta) -> DataFrame:
+    """The waiting rows that share an ad with a fresh one and lie in a stretch within its reach."""
+    first, last = (_stretch(F.col("time") + F.lit(side * within)) for side in (-1, 1))
+    reached = F.explode(F.sequence(first, last, F.lit(STRETCH // timedelta(milliseconds=1))))
+    return waiting.read_for(fresh.select("id", reached.alias("stretch"))).select(*fresh.columns)
 
 
 def match_next_changes(
@@ -186,25 +191,24 @@ def match_next_changes(
 
     A stream-stream join would pair each listing of a busy ad with all its changes of that time.
     This takes the next change only, and replaces it if an earlier one turns up. The rows of both
-    streams wait in a narrow table, so a partner may come however late; a batch reads only the
-    stretch of that table that it can match.
+    streams wait in a narrow table, filed by ``STRETCH``. A batch reads only the stretches that
+    it can match, so its cost doesn't grow with the past, and yet a partner may come however late.
     """
     spark = listings.sparkSession
-    matches = KeyedTable(spark, path, ["arrival_no"], NEXT_CHANGE)
+    matches = KeyedTable(spark, path, ["arrival_no"], NEXT_CHANGE, bucket=RECENT_TOGETHER)
     listed = listings.dropna(subset=["id", TIME]).selectExpr("id", f"{TIME} AS time", "arrival_no")
     changed = log.selectExpr("id", "committed_at AS time", "log_pos", "op", "after_row.price")
     both = listed.unionByName(changed, allowMissingColumns=True)
-    waiting = Journal(spark, f"{checkpoint}/waiting", both.schema)
+    keys = ["stretch", "id", "arrival_no", "log_pos"]
+    waiting = KeyedTable(spark, f"{checkpoint}/waiting", keys, bucket="stretch")
     earliest_wins = F.struct(-times.epoch_micros(F.col("committed_at")), F.bitwise_not("log_pos"))
 
     def match(rows: DataFrame, batch: Batch) -> None:
-        waiting.append(rows, batch)
-        pool, earlier = waiting.added_by(waiting.latest()), waiting.before(batch)
-        with ExitStack() as stack:
-            if earlier.number:
-                partners = _partners(waiting.read(earlier), pool, within)
-                pool = pool.union(stack.enter_context(cached(partners)))
+        pool = rows.union(_partners(waiting, rows, within)) if waiting.latest().number else rows
+        with cached(pool):
             matches.merge(as_actions(_next_changes(pool, within), UPSERT, earliest_wins), batch)
+        filed = rows.withColumn("stretch", _stretch(F.col("time")))
+        waiting.merge(as_actions(filed, UPSERT, F.lit(0)), batch)
 
     run_batches(both, match, checkpoint, interval)
     return matches

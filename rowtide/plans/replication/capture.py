@@ -12,9 +12,9 @@ from rowtide.plans.replication import row_log
 from rowtide.plans.replication.consumer import ChangeConsumer, source_order
 from rowtide.schemas import AD_KEY
 from rowtide.sources.storage import Folder
-from rowtide.sources.tables import AppendTarget, Batch, Journal, MergeTarget
-from rowtide.sources.topics import Topic, read_topic, write_topic
-from rowtide.streaming.runner import batch_sink, run_checkpointed, run_together
+from rowtide.sources.tables import AppendTarget, Batch, MergeTarget, Table
+from rowtide.sources.topics import Producer, Topic, scan_topic, write_topic
+from rowtide.streaming.runner import batch_sink, run_checkpointed, run_in_series
 
 
 def _publish_unordered(
@@ -25,7 +25,7 @@ def _publish_unordered(
     messages = cdc_encode(envelopes, AD_KEY, source).select(
         "msg_key", "msg_value", F.monotonically_increasing_id().alias("position")
     )
-    write_topic(messages, topic, batch)
+    write_topic(messages, topic, batch, ordered=False)
 
 
 def publish_snapshot(rows: DataFrame, topic: Topic, table: tuple[str, str] = row_log.ADS) -> None:
@@ -48,44 +48,50 @@ def publish_differences(
     _publish_unordered(cdc_capture(replica, dump, AD_KEY), topic, table, batch)
 
 
-def _unpublished(rows: DataFrame, published: Journal) -> tuple[DataFrame, int | None]:
-    """The log rows that no earlier batch has published, and the highest position published.
+def log_messages(log: DataFrame) -> DataFrame:
+    """Add ``msg_key``, ``msg_value`` and ``position`` to each distinct row of the log.
 
-    A batch normally lies wholly beyond that position. Only one that reaches back, because rows came
-    twice or out of order, is compared with the list of published positions, and only that far back.
+    Rows with one position are copies. Each task gets one range of positions, in order.
     """
-    last = published.latest()
-    if not last.number:
-        return rows, None
-    earlier_highest = F.lit(last.notes["highest_before"])
-    highest = published.added_by(last).agg(F.greatest(F.max("log_pos"), earlier_highest)).first()[0]
-    lowest = rows.agg(F.min("log_pos")).first()[0]
-    if highest is None or lowest is None or lowest > highest:
-        return rows, highest
-    overlap = published.read(last).where(F.col("log_pos") >= lowest)
-    return rows.distinct().join(overlap, "log_pos", "left_anti"), highest
-
-
-def _log_publisher(
-    routed: DataFrame, broker: Topic, checkpoint: str, interval: timedelta | None
-) -> DataStreamWriter:
-    """A writer that publishes each distinct row of a log stream to its ``topic``, once."""
-    published = Journal(routed.sparkSession, f"{checkpoint}/published")
     source = {
         "db": F.col("db_name"),
         "table": F.col("table_name"),
         "pos": F.col("log_pos"),
         "ts_ms": times.epoch_millis(F.col("committed_at")),
     }
+    distinct = log.repartitionByRange("log_pos").dropDuplicates(["log_pos"])
+    encoded = cdc_encode(row_log.to_envelopes(distinct), AD_KEY, source)
+    return encoded.withColumn("position", F.col("log_pos"))
+
+
+def _unpublished(rows: DataFrame, lowest: int, broker: Topic) -> DataFrame:
+    """The log rows, from position ``lowest`` on, that a folder topic doesn't hold yet."""
+    # A record's offset is never below its log position, so older files are skipped unread.
+    recent = scan_topic(rows.sparkSession, Topic(broker.location)).where(F.col("msg_offset") >= lowest)
+    position = "try_cast(get_json_object(string(msg_value), '$.payload.source.pos') AS bigint)"
+    return rows.join(recent.selectExpr("topic", f"{position} AS log_pos"), ["topic", "log_pos"], "left_anti")
+
+
+def _log_publisher(
+    routed: DataFrame, broker: Topic, checkpoint: str, interval: timedelta | None
+) -> DataStreamWriter:
+    """A writer that publishes each distinct row of a log stream to its ``topic``.
+
+    It remembers only the highest position published, beyond which a batch normally lies. One that
+    reaches back, because rows came twice or out of order, is compared with a folder topic itself.
+    Kafka, which takes messages at least once anyway, gets such rows again.
+    """
+    spark = routed.sparkSession
+    producer, progress = Producer(spark, broker), Table(spark, f"{checkpoint}/published")
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        if published.latest().includes(batch):
+        lowest, highest = rows.agg(F.min("log_pos"), F.max("log_pos")).first()
+        if lowest is None:
             return
-        fresh, highest = _unpublished(rows, published)
-        encoded = cdc_encode(row_log.to_envelopes(fresh.distinct()), AD_KEY, source)
-        messages = encoded.selectExpr("topic", "msg_key", "msg_value", "log_pos AS position")
-        write_topic(messages, broker, batch)
-        published.append(fresh.select("log_pos"), batch, {"highest_before": highest})
+        reached = progress.latest().notes.get("log_pos", lowest - 1)
+        fresh = rows if lowest > reached or broker.on_kafka else _unpublished(rows, lowest, broker)
+        producer.send(log_messages(fresh).select("topic", "msg_key", "msg_value", "position"), batch)
+        progress.note({"log_pos": max(highest, reached)})
 
     return batch_sink(routed.drop("txn_id"), publish, interval)
 
@@ -123,17 +129,15 @@ def capture_and_replicate(
     """
     spark = dump.sparkSession
     progress = Folder(spark, checkpoint)
-    if not progress.last_match("snapshot.done"):
+    if not progress.exists("snapshot.done"):
         publish_snapshot(dump, topic, table)
         progress.create_text("snapshot.done", topic.name)
 
     changes = row_log.make_self_contained(row_log.of_table(log, table))
     routed = changes.withColumn("topic", F.lit(topic.name))
     consumer = ChangeConsumer(target, quarantine, order=source_order)
-    capture_side = {"capture": _log_publisher(routed, topic, checkpoint, interval)}
-    consumer_side = {"consumer": consumer.sink(read_topic(spark, topic), interval)}
-    if interval:
-        run_together(spark, capture_side | consumer_side, checkpoint)
-    else:
-        run_together(spark, capture_side, checkpoint)
-        run_together(spark, consumer_side, checkpoint)
+    stages = {
+        "capture": _log_publisher(routed, topic, checkpoint, interval),
+        "consumer": consumer.sink(spark, topic, interval=interval),
+    }
+    run_in_series(spark, stages, checkpoint, live=interval is not None)

@@ -1,8 +1,10 @@
 """Applying a change topic to a keyed table."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,15 @@ from rowtide.functions.json_values import Fields
 from rowtide.operators.envelopes import cdc_screen, source_integer
 from rowtide.operators.merge import SEQ, UPSERT, Mode, as_actions, row_actions
 from rowtide.schemas import AD_FIELDS, CONSUMER_OFFSET
-from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, MergeTarget
-from rowtide.sources.topics import POSITION, RECORD_COLUMNS, Topic, read_topic
+from rowtide.sources.tables import AppendTarget, Batch, KeyedTable, MergeTarget, Table
+from rowtide.sources.topics import (
+    POSITION,
+    RECORD_COLUMNS,
+    Topic,
+    from_offsets,
+    read_topic,
+    scan_topic,
+)
 from rowtide.streaming.runner import batch_sink, run_checkpointed
 from rowtide.workspace import cached
 
@@ -33,7 +42,8 @@ ORDERS = {"offset": offset_order, "source": source_order}
 
 def offsets_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of the ``next_offset`` that each group has to read in each partition of a topic."""
-    return KeyedTable(spark, path, ["group_name", "topic", "partition_no"], CONSUMER_OFFSET)
+    keys = ["group_name", "topic", "partition_no"]
+    return KeyedTable(spark, path, keys, CONSUMER_OFFSET, bucket="0")
 
 
 def committed_offsets(offsets: DataFrame, group: str, topic: str) -> dict[int, int]:
@@ -54,11 +64,42 @@ class ConsumerGroup:
         """The first unread offset of each partition that has one."""
         return committed_offsets(self.offsets.read(), self.name, self.topic)
 
-    def advance(self, records: DataFrame, batch: Batch) -> None:
-        """Move the group past these records. An offset never moves back."""
-        ends = records.groupBy("partition_no").agg(F.expr("max(msg_offset) + 1 AS next_offset"))
-        named = ends.withColumns({"group_name": F.lit(self.name), "topic": F.lit(self.topic)})
-        self.offsets.merge(as_actions(named, UPSERT, F.col("next_offset")), batch)
+    def taken_over(self, checkpoint: str) -> dict[int, int]:
+        """The offsets as they were when a checkpoint's query first started. It always reads from those."""
+        takeover = Table(self.offsets.spark, f"{checkpoint}/takeover")
+        if not takeover.latest().number:
+            takeover.note({"offsets": list(self.committed().items())})
+        return dict(takeover.latest().notes["offsets"])
+
+    def advance(self, records: DataFrame, topic: Topic, batch: Batch) -> None:
+        """Move the group past consumed records, but never past one that is still unread.
+
+        Kafka delivers a partition in order. A folder's files may interleave, so its partition moves
+        only when as many records have been consumed as it holds up to the highest of them.
+        """
+        if (last := self.offsets.latest()).includes(batch):
+            return
+        committed = self.committed()
+        # For each partition, how many records were consumed beyond its offset, and where they end.
+        ahead = {no: (count, end) for no, count, end in last.notes.get(batch.writer, [])}
+        consumed = records.where(from_offsets(committed)).groupBy("partition_no")
+        for no, count, highest in consumed.agg(F.count("*"), F.max("msg_offset")).collect():
+            before, end = ahead.get(no, (0, highest))
+            ahead[no] = before + count, max(end, highest + 1)
+        ends = {no: end for no, (_, end) in ahead.items()}
+        if not topic.on_kafka:
+            spanned = scan_topic(records.sparkSession, topic).where(from_offsets(committed) & ~from_offsets(ends))
+            held = dict(spanned.groupBy("partition_no").count().collect())
+            ends = {no: end for no, end in ends.items() if held.get(no, 0) <= ahead[no][0]}
+
+        listed = json.dumps([{"partition_no": no, "next_offset": end} for no, end in ends.items()])
+        moved = self.offsets.spark.range(1).select(
+            F.lit(self.name).alias("group_name"),
+            F.lit(self.topic).alias("topic"),
+            F.inline(F.from_json(F.lit(listed), "array<struct<partition_no int, next_offset bigint>>")),
+        )
+        waiting = [(no, *progress) for no, progress in ahead.items() if no not in ends]
+        self.offsets.merge(as_actions(moved, UPSERT, F.col("next_offset")), batch, {batch.writer: waiting})
 
 
 @dataclass
@@ -80,11 +121,20 @@ class ChangeConsumer:
         self, spark: SparkSession, topic: Topic, checkpoint: str, interval: timedelta | None = None
     ) -> None:
         """Consume a topic from the checkpoint, else the group's offsets, else its start."""
-        start: Mapping[int, int] = self.group.committed() if self.group else {}
-        run_checkpointed(spark, self.sink(read_topic(spark, topic, start), interval), checkpoint)
-
-    def sink(self, records: DataFrame, interval: timedelta | None = None) -> DataStreamWriter:
-        """The writer that consumes a stream of records."""
+        start = self.group.taken_over(checkpoint) if self.group else None
+        run_checkpointed(spark, self.sink(spark, topic, start, interval), checkpoint)
+
+    def sink(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        start: Mapping[int, int] | None = None,
+        interval: timedelta | None = None,
+    ) -> DataStreamWriter:
+        """The writer that consumes a topic."""
+        if topic.batch_limit and not topic.on_kafka and not self.target.keeps_sequence:
+            raise ValueError("A folder's files are in no order, so this target can't take a few at a time")
+        records = read_topic(spark, topic, start)
         screened = cdc_screen(records, self.fields, self.target.keys, self.mode)
         # A batch is cached while it is written, so only rejected records keep their bytes.
         slim = screened.withColumn("change", F.struct(*self._change_columns())).selectExpr(
@@ -95,19 +145,19 @@ class ChangeConsumer:
             "if(verdict = 'accepted', NULL, msg_value) AS msg_value",
             "change",
         )
-        return batch_sink(slim, self._consume, interval)
+        return batch_sink(slim, partial(self._consume, topic), interval)
 
     def _change_columns(self) -> list[Column]:
         names = ["op", *self.fields, *(f"before_{key}" for key in self.target.keys)]
         return [self.order().alias(SEQ), *(F.col(f"`{name}`") for name in names)]
 
-    def _consume(self, records: DataFrame, batch: Batch) -> None:
+    def _consume(self, topic: Topic, records: DataFrame, batch: Batch) -> None:
         with cached(records):
             rejected = records.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason")
             self.quarantine.append(rejected, batch)
             self._merge(records.where("reason IS NULL").select("change.*"), batch)
             if self.group:
-                self.group.advance(records, batch)
+                self.group.advance(records, topic, batch)
 
     def _merge(self, changes: DataFrame, batch: Batch) -> None:
         self.target.merge(row_actions(changes, self.target.keys, SEQ, self.mode), batch)

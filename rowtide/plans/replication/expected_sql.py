@@ -251,3 +251,32 @@ WHERE op IN ('c', 'r', 'u') AND m.id IS NOT NULL AND price_is_sound AND time_is_
     AND field.type <> 'NULL'
     AND field.key NOT IN ('id', 'title', 'description', 'price', 'seller', 'created_at')
 """
+
+ADS_WITH_OWN_COLUMNS = f"""
+WITH {AD_EVENTS},
+own AS (
+    SELECT id, count(arrival_no) AS listings, max(arrived_at) AS last_listed_at
+    FROM ads LEFT JOIN listing_events USING (id)
+    WHERE id NOT IN (SELECT id FROM events WHERE NOT sets)
+    GROUP BY id
+)
+SELECT id, {AD_VALUES}, listings, last_listed_at FROM live_ads LEFT JOIN own USING (id)
+"""
+
+INCREMENTAL_COPY = f"""
+WITH {AD_EVENTS},
+ids AS (SELECT id FROM events UNION SELECT id FROM snapshot_rows),
+chosen AS (
+    SELECT id, chunk_no, low_pos
+    FROM ids JOIN snapshot_chunks ON id BETWEEN first_id AND last_id AND high_pos IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY high_pos DESC, chunk_no DESC) = 1
+),
+by_log AS (
+    SELECT * FROM last_events LEFT JOIN chosen USING (id)
+    WHERE log_pos IS NOT NULL AND (chunk_no IS NULL OR log_pos > low_pos)
+)
+SELECT id, {AD_VALUES}, 'log' AS origin, chunk_no FROM by_log WHERE sets
+UNION ALL
+SELECT id, {AD_VALUES}, 'snapshot', chunk_no FROM chosen JOIN snapshot_rows USING (id, chunk_no)
+WHERE id NOT IN (SELECT id FROM by_log)
+"""

@@ -6,18 +6,19 @@ Targets and checkpoints go to job folders. The tables themselves are left untouc
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.operators import envelopes
 from rowtide.operators.merge import Mode
 from rowtide.operators.nested import flatten_struct
-from rowtide.plans.replication import capture, replicas, row_log, topic_upkeep
+from rowtide.plans.replication import capture, replicas, row_log, snapshots, topic_upkeep
 from rowtide.plans.replication.consumer import ConsumerGroup, offsets_table, replicate_topic
 from rowtide.plans.replication.widening import WideningConsumer
 from rowtide.schemas import AD, AD_FIELDS, AD_KEY, AD_VALUES
 from rowtide.sources import dataset
 from rowtide.sources.tables import Batch, KeyedTable, Table
-from rowtide.sources.topics import POSITION, Topic, scan_topic
-from rowtide.workspace import job_folder
+from rowtide.sources.topics import POSITION, Topic, scan_topic, write_topic
+from rowtide.workspace import job_folder, run_folder
 
 ADS_TOPIC = "mysql.market.ads"
 LOAD_TIME = datetime(2026, 3, 9)
@@ -48,10 +49,10 @@ def _quarantine(spark: SparkSession) -> Table:
     return Table(spark, job_folder(spark, "quarantine"))
 
 
-def _published(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The ``topic``, ``key_id`` and payload fields of messages that this library wrote."""
-    return scan_topic(spark, topic).selectExpr(
-        "topic",
+def _opened(records: DataFrame) -> DataFrame:
+    """Add the ``key_id`` and the payload fields to records that this library wrote."""
+    return records.selectExpr(
+        "*",
         "bigint(get_json_object(string(msg_key), '$.payload.id')) AS key_id",
         f"inline(array(from_json(string(msg_value), 'payload {_WRITTEN_PAYLOAD}').payload))",
     )
@@ -123,7 +124,7 @@ def publish_binlog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         broker,
         job_folder(spark, "checkpoint"),
     )
-    return _published(spark, broker).selectExpr(
+    return _opened(scan_topic(spark, broker)).selectExpr(
         "source.pos AS log_pos",
         "topic",
         "key_id",
@@ -140,10 +141,10 @@ def snapshot_table_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     The log only covers what happens after capture starts, so consumers need these to learn of the
     older rows.
     """
-    topic = Topic(job_folder(spark, "topics"), ADS_TOPIC)
+    topic = Topic(run_folder(spark, "topics"), ADS_TOPIC)
     capture.publish_snapshot(dataset.table(spark, data_dir, "ads"), topic)
     values = [f"after.{name}" for name in AD_VALUES]
-    return _published(spark, topic).select("after.id", "topic", "key_id", "op", *values)
+    return _opened(scan_topic(spark, topic)).select("after.id", "topic", "key_id", "op", *values)
 
 
 def capture_and_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +275,37 @@ def merge_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A target gets one write per changed key, however often the key changed, and gets all or none.
     """
     target = _replica(spark, data_dir, "ads")
-    return replicas.merge_net_changes(target, _ad_log(spark, data_dir), Batch("ad_binlog", 0))
+    return replicas.merge_net_changes(target, _ad_log(spark, data_dir))
+
+
+def merge_keeping_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ad table with listing figures of its own, after the log has been merged into it.
+
+    Rows are updated in place, so columns that the source doesn't know last as long as their row.
+    """
+    target = KeyedTable(spark, job_folder(spark, "replica"), AD_KEY)
+    if not target.latest().number:
+        ads, listings = dataset.tables(spark, data_dir, "ads", "listing_events")
+        figures = [F.count("*").alias("listings"), F.max("arrived_at").alias("last_listed_at")]
+        target.replace(ads.join(listings.groupBy("id").agg(*figures), "id", "left").fillna({"listings": 0}))
+    replicas.catch_up(target, _ad_log(spark, data_dir))
+    return target.read()
+
+
+def incremental_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the ad table made from readings of key ranges and the log that ran meanwhile.
+
+    The source needs no lock and no long transaction: a change wins over any earlier reading.
+    """
+    target = KeyedTable(spark, job_folder(spark, "replica"), AD_KEY, snapshots.COPY_SCHEMA)
+    snapshots.copy_incrementally(
+        dataset.stream(spark, data_dir, "snapshot_chunks"),
+        lambda: dataset.table(spark, data_dir, "snapshot_rows"),
+        row_log.of_table(dataset.stream(spark, data_dir, "ad_binlog")),
+        target,
+        job_folder(spark, "checkpoint"),
+    )
+    return target.read()
 
 
 def conform_replica_to_source(
@@ -305,7 +336,7 @@ def widen_change_topic(spark: SparkSession, data_dir: str, partitions: int = 24)
     More partitions allow more consumers. Copying, unlike adding partitions in place, keeps each
     key's messages together and in order.
     """
-    wider = Topic(job_folder(spark, "topics"), ADS_TOPIC, partitions)
+    wider = Topic(run_folder(spark, "topics"), ADS_TOPIC, partitions)
     topic_upkeep.copy_to(dataset.table(spark, data_dir, "change_topic"), wider)
     return scan_topic(spark, wider).selectExpr(
         "old_partition AS partition_no",
@@ -317,11 +348,30 @@ def widen_change_topic(spark: SparkSession, data_dir: str, partitions: int = 24)
     )
 
 
+def continue_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the ad table's log adds to a copy of the change topic.
+
+    A new producer can take over this way without knowing the topic's partitions or how its
+    predecessor placed keys, and no key's messages lose their order.
+    """
+    topic, begun = Topic(job_folder(spark, "topics"), ADS_TOPIC), _messages(spark, data_dir)
+    copied = begun.selectExpr("*", "msg_offset AS position", "bigint(NULL) AS log_pos")
+    write_topic(copied, topic, Batch("former producer", 0))
+    (reached,) = scan_topic(spark, topic).agg(F.max("log_pos")).first()
+    log = _ad_log(spark, data_dir)
+    messages = capture.log_messages(log if reached is None else log.where(F.col("log_pos") > reached))
+    topic_upkeep.continue_topic(messages.select("msg_key", "msg_value", "position", "log_pos"), topic)
+    added = _opened(scan_topic(spark, topic).where("log_pos IS NOT NULL"))
+    return topic_upkeep.with_former_partition(added, begun, "msg_offset").selectExpr(
+        "source.pos AS log_pos", "key_id", "op", "former_partition", *POSITION
+    )
+
+
 def repair_quarantined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected change messages that can be mended, and whether a later one supersedes them.
 
     A price like ``"12.50"`` or a time in another form leaves no doubt about what was meant. Mended
     messages that are still current go to a retry topic.
     """
-    retry_topic = Topic(job_folder(spark, "topics"), f"{ADS_TOPIC}.retry")
+    retry_topic = Topic(run_folder(spark, "topics"), f"{ADS_TOPIC}.retry")
     return topic_upkeep.repair(_messages(spark, data_dir), retry_topic)

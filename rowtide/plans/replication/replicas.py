@@ -11,11 +11,10 @@ from rowtide.operators import merge
 from rowtide.operators.constraints import conform_to_table
 from rowtide.operators.envelopes import TABLE_NAME, cdc_route
 from rowtide.operators.merge import ACTION, DELETE, SEQ, UPDATE, UPSERT, as_actions
-from rowtide.operators.narrowing import narrow_to
 from rowtide.operators.skew import lookup
 from rowtide.plans.replication import row_log
 from rowtide.schemas import AD, AD_KEY, AD_VALUES, source_ad_rules
-from rowtide.sources.tables import AppendTarget, Batch, Journal, KeyedTable, MergeTarget
+from rowtide.sources.tables import Batch, KeyedTable, MergeTarget, Table, hash_bucket
 from rowtide.streaming.runner import run_batches
 from rowtide.workspace import cached, materialize
 
@@ -52,21 +51,26 @@ def purge_deleted(target: MergeTarget, log: DataFrame) -> None:
 
 
 def catch_up(target: KeyedTable, log: DataFrame) -> None:
-    """Apply a stretch of the log in one batch and write the table out whole.
+    """Apply a stretch of the log in one batch.
 
     The commit's note ``log_pos`` is the position that the table then reflects.
     """
     reflected = F.lit(target.latest().notes.get("log_pos"))
     position = log.agg(F.greatest(F.max("log_pos"), reflected)).first()[0]
-    target.merge(row_log.to_actions(log), notes={"log_pos": position}, rewrite=True)
+    target.merge(row_log.to_actions(log), notes={"log_pos": position})
 
 
-def merge_net_changes(target: MergeTarget, log: DataFrame, batch: Batch) -> DataFrame:
+def merge_net_changes(target: MergeTarget, log: DataFrame, writer: str = "log") -> DataFrame:
     """Commit, all or nothing, the one action per key that a batch of the log comes down to.
 
     Keys that end as they began are left alone. Returns the others with their ``net_action``
-    (``insert``, ``update`` or ``delete``), ``last_pos`` and final values.
+    (``insert``, ``update`` or ``delete``), ``last_pos`` and final values. The batch is numbered by
+    the log's greatest position, and one that the target has already taken gives no actions.
     """
+    (position,) = log.agg(F.max("log_pos")).first()
+    batch = Batch(writer, position or 0)
+    if target.includes(batch):
+        log = log.limit(0)
     image = F.struct(*AD_VALUES)
     net = merge.net_actions(row_log.to_actions(log), AD_KEY)
     final = net.withColumn("after", F.when(F.col(ACTION) == UPSERT, image)).drop(*AD_VALUES)
@@ -87,13 +91,11 @@ def merge_net_changes(target: MergeTarget, log: DataFrame, batch: Batch) -> Data
     return effective
 
 
-def copy_back(
-    replica: DataFrame, source: AppendTarget, refused: AppendTarget, load_time: datetime
-) -> None:
-    """Copy replica rows to a table with the source's stricter rules, or else to ``refused``."""
+def copy_back(replica: DataFrame, source: Table, refused: Table, load_time: datetime) -> None:
+    """Fill a table under the source's stricter rules from the replica, and ``refused`` with the rest."""
     fitting, unfit = conform_to_table(replica, source_ad_rules(load_time))
-    refused.append(unfit)
-    source.append(fitting)
+    refused.replace(unfit)
+    source.replace(fitting)
 
 
 class ReplicaSet:
@@ -181,14 +183,14 @@ def replicate_with_soft_deletes(
     row was last set. Which one that is can change when batches come out of order, so removals are
     remembered, as three numbers each.
     """
-    removals = Journal(log.sparkSession, f"{checkpoint}/removals")
+    spark, keys = log.sparkSession, ["id", "removed_pos"]
+    removals = KeyedTable(spark, f"{checkpoint}/removals", keys, bucket=hash_bucket(spark, AD_KEY))
 
     def apply(actions: DataFrame, batch: Batch) -> None:
-        removed = actions.where(F.col(ACTION) == DELETE)
-        removals.append(removed.selectExpr("id", f"{SEQ} AS removed_pos", "committed_at"), batch)
-        size = actions.count()
-        with cached(_last_versions(actions, target.read_for(actions, size=size))) as versions:
-            rows = _with_deleted_at(versions, narrow_to(removals.read(), versions, AD_KEY, size))
+        removed = actions.where(F.col(ACTION) == DELETE).selectExpr("id", f"{SEQ} AS removed_pos", "committed_at")
+        removals.merge(as_actions(removed, UPSERT, F.lit(0)), batch)
+        with cached(_last_versions(actions, target.read_for(actions))) as versions:
+            rows = _with_deleted_at(versions, removals.read_for(versions))
             target.merge(as_actions(rows, UPSERT, F.lit(target.latest().number)), batch)
 
     run_batches(row_log.to_actions(log, keep=["committed_at"]), apply, checkpoint, interval)

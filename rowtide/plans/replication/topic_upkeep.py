@@ -1,4 +1,4 @@
-"""Looking after a change topic: screening, repairing, compacting and widening it."""
+"""Looking after a change topic: screening, repairing, compacting, widening and continuing it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,14 @@ from rowtide.operators.ordered import assign_sequence_ids
 from rowtide.operators.skew import lookup
 from rowtide.schemas import AD_FIELDS, AD_KEY
 from rowtide.sources.tables import AppendTarget
-from rowtide.sources.topics import POSITION, RECORD_COLUMNS, Topic, partition_of, write_topic
+from rowtide.sources.topics import (
+    POSITION,
+    RECORD_COLUMNS,
+    Topic,
+    partition_of,
+    scan_topic,
+    write_topic,
+)
 from rowtide.workspace import materialize
 
 # Times that a consumer rejects but that leave no doubt: 2026-01-02T03:04:05.678Z and
@@ -125,3 +132,25 @@ def copy_to(records: DataFrame, topic: Topic) -> None:
     )
     order = ["old_offset", "old_partition"]
     write_topic(assign_sequence_ids(moved, order, out="position", within=["partition_no"]), topic)
+
+
+def with_former_partition(messages: DataFrame, records: DataFrame, spread_by: str) -> DataFrame:
+    """Add the partition of the last record that has each message's key, if there is one."""
+    last = F.expr("max(struct(msg_offset, partition_no)).partition_no AS former_partition")
+    return lookup(messages, records.groupBy("msg_key").agg(last), ["msg_key"], [spread_by])
+
+
+def continue_topic(messages: DataFrame, topic: Topic) -> None:
+    """Publish to a topic that another producer began, whose way of placing keys is unknown.
+
+    A known key stays in its partition, and new keys are spread over the partitions that have
+    records. Each partition's offsets go on from its last one, without gaps.
+    """
+    records, messages = scan_topic(messages.sparkSession, topic), materialize(messages)
+    ends = dict(records.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect()) or {0: 0}
+    drawn = F.get(F.lit(sorted(ends)), partition_of(F.col("msg_key"), F.col("position"), len(ends)))
+    known = with_former_partition(messages, records, "position")
+    placed = materialize(known.select(*messages.columns, F.nvl("former_partition", drawn).alias("partition_no")))
+    numbered = assign_sequence_ids(placed, ["position"], out="msg_offset", within=["partition_no"])
+    end = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))[F.col("partition_no")]
+    write_topic(numbered.withColumn("msg_offset", F.col("msg_offset") + end), topic)

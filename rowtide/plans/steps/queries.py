@@ -15,9 +15,9 @@ from rowtide.sources import dataset, files, topics
 from rowtide.sources.lines import LINE
 from rowtide.sources.topics import POSITION
 from rowtide.streaming import event_time, runner, write_policy
-from rowtide.workspace import job_folder, output_and_checkpoint
+from rowtide.workspace import output_and_checkpoint, run_folder
 
-ROWS_PER_FILE = 10_000
+ROWS_PER_FILE = 2_000
 WRITERS = 16
 
 
@@ -31,7 +31,7 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded listings replayed onto a topic, as a consumer decodes them."""
-    topic = topics.Topic(job_folder(spark, "topics"), "listings")
+    topic = topics.Topic(run_folder(spark, "topics"), "listings")
     listings = dataset.table(spark, data_dir, "listing_events")
     messages = json_codec.encode_json(listings, LISTING_VALUES)
     topics.write_topic(messages.selectExpr("msg_value", "arrival_no AS position"), topic)
@@ -51,7 +51,7 @@ def write_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad table stored as ORC by year of creation and read back."""
     ads = dataset.table(spark, data_dir, "ads").withColumn("year", F.year("created_at"))
-    return files.write_columnar(ads, job_folder(spark, "ads"), "orc", ["year"])
+    return files.write_columnar(ads, run_folder(spark, "ads"), "orc", ["year"])
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def run_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_write_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the listing stream in files that roll over at ten thousand rows."""
+    """A copy of the listing stream in files that roll over at two thousand rows."""
     output, checkpoint = output_and_checkpoint(spark, "copy")
     listings = dataset.stream(spark, data_dir, "listing_events")
     writer = listings.writeStream.format("parquet").option("path", output)

@@ -25,6 +25,7 @@ ROW_LOG = (
     f"op string, id bigint, old_id bigint, before_row struct<{AD_IMAGE}>, "
     f"after_row struct<{AD_IMAGE}>"
 )
+SNAPSHOT_CHUNK = "chunk_no bigint, first_id bigint, last_id bigint, low_pos bigint, high_pos bigint"
 CONSUMER_OFFSET = "group_name string, topic string, partition_no int, next_offset bigint"
 LISTING = "id bigint, product string, description string, price bigint, kdv double"
 LISTING_EVENT = (

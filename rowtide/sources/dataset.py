@@ -21,6 +21,8 @@ TABLES = {
     "nested_docs": schemas.DOCUMENT,
     "doc_export": _LINE,
     "flat_rows": schemas.FLAT_ROW,
+    "snapshot_chunks": schemas.SNAPSHOT_CHUNK,
+    "snapshot_rows": f"chunk_no bigint, {schemas.AD}",
 }
 
 

@@ -1,7 +1,8 @@
 """Relational tables.
 
-Executors load a staging table in parallel. One transaction of standard SQL then moves its rows to
-the target and records the batch, so a failed or repeated load leaves no trace there.
+A plain append goes from the executors straight to the table. For merges and numbered batches they
+load a staging table instead. One transaction of standard SQL then applies its rows and records the
+batch, so a failed or repeated load leaves no trace in the target.
 """
 
 import uuid
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from rowtide.operators.merge import (
     ACTION,
     DECIDED,
+    DELETE,
     SEQ,
-    UPDATE,
     UPSERT,
     Mode,
     net_actions,
@@ -65,8 +66,12 @@ def read_jdbc(
 def append_jdbc(
     rows: DataFrame, url: str, table: str, options: Mapping[str, str] | None = None
 ) -> None:
-    """Append rows to an existing table, all or none. Calling it again appends them again."""
-    JdbcTable(rows.sparkSession, url, table, options=options).append(rows)
+    """Append rows to an existing table in parallel, with one transaction for each task.
+
+    Calling it again appends them again, as does a task that is retried after it has committed.
+    """
+    settings = {**WRITE_OPTIONS, **(options or {}), "url": url, "dbtable": table}
+    rows.write.save(format="jdbc", mode="append", **settings)
 
 
 def _execute(connection: JavaObject, sql: str, *parameters: str | int) -> bool:
@@ -83,6 +88,8 @@ class JdbcTable:
     It keeps no sequence values, so the changes of a key must reach it in order.
     """
 
+    keeps_sequence = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -107,18 +114,27 @@ class JdbcTable:
             rows = read_jdbc(self.spark, self.url, self.table, self.keys[0], options=self.options)
         return rows.toDF(*types)
 
+    def includes(self, batch: Batch) -> bool:
+        """Whether a batch, or a later one of its writer, has been committed."""
+        with closing(self._connect()) as connection:
+            return self._has_committed(connection, batch)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert rows, unless the batch has been committed."""
+        """Insert rows: in parallel, or, if they are a ``batch``, exactly once and all or none."""
+        if batch is None:
+            append_jdbc(rows, self.url, self.table, self.options)
+            return
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         self._commit(numbered.withColumn(ACTION, F.lit(UPSERT)), ["_row"], rows.columns, batch)
 
     def merge(self, actions: DataFrame, batch: Batch | None = None) -> None:
         """Fold actions to one per key and apply them, unless the batch has been committed.
 
-        A changed row is deleted and inserted again, so the actions must carry all its columns.
+        Rows are updated in place, so the columns that the actions don't carry stay as they are.
         """
-        net = net_actions(actions, self.keys).drop(SEQ, DECIDED)
-        self._commit(net, self.keys, net.drop(ACTION).columns, batch)
+        was_deleted = F.max((F.col(ACTION) == DELETE).cast("int"))
+        net = net_actions(actions, self.keys, _deleted=was_deleted).drop(SEQ, DECIDED)
+        self._commit(net, self.keys, net.drop(ACTION, "_deleted").columns, batch)
 
     def _commit(
         self, staged: DataFrame, identity: list[str], columns: list[str], batch: Batch | None
@@ -147,24 +163,25 @@ class JdbcTable:
             return quoted(self._stored_name[name.lower()])
 
         action, copy = f"{stage}.{quoted(ACTION)}", quoted("_copy")
+        same_row = " AND ".join(f"twin.{name} = {stage}.{name}" for name in map(quoted, identity))
+        is_due = f"NOT EXISTS (SELECT 1 FROM {stage} twin WHERE {same_row} AND twin.{copy} < {stage}.{copy})"
         if identity == self.keys:
             same_key = " AND ".join(
                 f"{stage}.{quoted(key)} = {self.table}.{stored(key)}" for key in identity
             )
-            yield (
-                f"UPDATE {stage} SET {quoted(ACTION)} = '{UPSERT}' WHERE {action} = '{UPDATE}' "
-                f"AND EXISTS (SELECT 1 FROM {self.table} WHERE {same_key})"
-            )
-            yield (
-                f"DELETE FROM {self.table} "
-                f"WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_key} AND {action} <> '{UPDATE}')"
-            )
-        same_row = " AND ".join(f"twin.{name} = {stage}.{name}" for name in map(quoted, identity))
+            matching = f"FROM {stage} WHERE {same_key}"
+            yield f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 {matching} AND {quoted('_deleted')} = 1)"
+            if settings := [
+                f"{stored(name)} = (SELECT {stage}.{quoted(name)} {matching} AND {is_due})"
+                for name in columns
+                if name not in identity
+            ]:
+                yield f"UPDATE {self.table} SET {', '.join(settings)} WHERE EXISTS (SELECT 1 {matching})"
+            is_due += f" AND NOT EXISTS (SELECT 1 FROM {self.table} WHERE {same_key})"
         yield (
             f"INSERT INTO {self.table} ({', '.join(map(stored, columns))}) "
-            f"SELECT {', '.join(map(quoted, columns))} FROM {stage} WHERE {action} = '{UPSERT}' "
-            f"AND NOT EXISTS (SELECT 1 FROM {stage} twin "
-            f"WHERE {same_row} AND twin.{copy} < {stage}.{copy})"
+            f"SELECT {', '.join(map(quoted, columns))} FROM {stage} "
+            f"WHERE {action} = '{UPSERT}' AND {is_due}"
         )
 
     def _connect(self) -> JavaObject:

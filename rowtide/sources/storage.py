@@ -33,9 +33,9 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, name: str = "") -> int:
-        """The number of bytes stored under a name."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._files.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -47,6 +47,10 @@ class Folder:
         with closing(self._files.create(self._at(name), False)) as sink:
             sink.write(text.encode())
 
+    def discard(self, staged: str) -> None:
+        """Remove a subfolder that the caller has just staged and isn't going to publish."""
+        self._files.delete(self._at(staged), True)
+
     def publish(self, staged: str, name: str) -> None:
         """Give a finished subfolder its final name, which must still be free."""
         target = self._at(name)

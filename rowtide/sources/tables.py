@@ -1,14 +1,13 @@
 """Parquet folders that a stream can write to exactly once.
 
-Plain Parquet has no ``MERGE``, and ``foreachBatch`` may deliver a batch twice. So each write goes
-to a hidden folder that is then renamed to ``commit_no=<n>``, together with a small record of the
-batches committed so far. Like a streaming checkpoint, this needs atomic renames and one writer.
+Plain Parquet has no ``MERGE``, and ``foreachBatch`` may deliver a batch twice. So each write ends
+by renaming a hidden folder to ``commit_no=<n>``, with a small record of the batches committed so
+far. Like a streaming checkpoint, this needs atomic renames and one writer.
 """
 
 import json
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple, Protocol, Self
@@ -17,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.operators.merge import ACTION, BOOKKEEPING, SEQ, UPSERT, net_actions
-from rowtide.operators.narrowing import narrow_to, split_by_keys
+from rowtide.operators.merge import SEQ, apply_actions, live_rows
+from rowtide.operators.narrowing import narrow_to
+from rowtide.session import core_count
 from rowtide.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
 RECORD = "_commit.json"
+BUCKET = "_bucket"
 
 Notes = Mapping[str, Any]
 
@@ -45,6 +46,10 @@ class MergeTarget(Protocol):
     """A keyed table that takes a set of actions as a whole, at most once per batch."""
 
     keys: Sequence[str]
+    # Whether it remembers each key's sequence value, so that batches may come out of order.
+    keeps_sequence: bool
+
+    def includes(self, batch: Batch) -> bool: ...
 
     def merge(self, actions: DataFrame, batch: Batch | None = None) -> None: ...
 
@@ -53,17 +58,18 @@ class MergeTarget(Protocol):
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: the rows of the dump ``seed``, if any, and of the commits in ``parts``."""
+    """A table's state: the dump ``seed``, if any, and the commits from ``first`` on or ``buckets``."""
 
     number: int = 0
     seed: str | None = None
-    parts: list[int] = field(default_factory=list)
+    first: int = 1
+    buckets: dict[str, str] = field(default_factory=dict)
     schema: dict[str, Any] | None = None
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     # The table's class and arguments, with which ``open_table`` can read it.
     kind: str = "Table"
-    layout: dict[str, list[str]] = field(default_factory=dict)
+    layout: dict[str, Any] = field(default_factory=dict)
 
     @property
     def columns(self) -> StructType:
@@ -76,24 +82,29 @@ class Commit:
             return False
         return self.batches[batch.writer] >= batch.number
 
-    def split(self, count: int) -> tuple[Self, Self]:
-        """The oldest ``count`` pieces of the table and the others. The seed is the first piece."""
-        if not count:
-            return replace(self, seed=None, parts=[]), self
-        cut = count - bool(self.seed)
-        older, newer = self.parts[:cut], self.parts[cut:]
-        return replace(self, parts=older), replace(self, seed=None, parts=newer)
+    def retyped_by(self, rows: DataFrame) -> dict[str, str]:
+        """The stored columns that have another type in ``rows``, with that type."""
+        stored = {column.name: column.dataType.simpleString() for column in self.columns}
+        return {name: kind for name, kind in rows.dtypes if stored.get(name, kind) != kind}
+
+    def followed_by(self, schema: StructType, batch: Batch | None, notes: Notes | None) -> Self:
+        """The next commit, for rows of a schema whose columns may be new or of a new type."""
+        columns = {column.name: column for column in [*self.columns, *schema]}
+        return replace(
+            self,
+            number=self.number + 1,
+            schema=StructType(list(columns.values())).jsonValue(),
+            batches=self.batches | ({batch.writer: batch.number} if batch else {}),
+            notes={**self.notes, **(notes or {})},
+        )
 
 
 def _part(number: int) -> str:
     return f"commit_no={number:09d}"
 
 
-class Table:
-    """A table that rows are appended to, or whose content is replaced as a whole.
-
-    ``schema`` describes it while it is still empty. Appended rows may bring new columns.
-    """
+class _Committed:
+    """A folder of commits. ``schema`` describes its rows while there is none."""
 
     def __init__(
         self,
@@ -106,180 +117,153 @@ class Table:
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._layout: dict[str, Any] = {"partition_by": self.partition_by}
+        newest = self.folder.last_match("commit_no=*")
+        self._number = int(newest.partition("=")[2]) if newest else 0
 
     def latest(self) -> Commit:
-        """The table's current state."""
-        name = self.folder.last_match("commit_no=*")
-        return self._record(int(name.partition("=")[2]) if name else 0)
+        """The table's current state, found without listing the earlier commits again."""
+        while self.folder.exists(_part(self._number + 1)):
+            self._number += 1
+        if not self._number:
+            return Commit()
+        return Commit(**json.loads(self.folder.read_text(f"{_part(self._number)}/{RECORD}")))
 
-    def before(self, batch: Batch) -> Commit:
-        """The state in which a batch found the table, also when it is being delivered again."""
-        commit = self.latest()
-        while commit.includes(batch):
-            commit = self._record(commit.number - 1)
-        return commit
+    def includes(self, batch: Batch | None) -> bool:
+        """Whether a batch, or a later one of its writer, has been committed."""
+        return self.latest().includes(batch)
 
     def start_from(self, dump: str) -> Self:
         """Let a new table begin with the rows of a Parquet dump, which is read in place."""
         if not self.latest().number:
             schema = self._schema or self.spark.read.parquet(dump).schema
             seed = Folder(self.spark, dump).absolute_path()
-            self._publish(Commit(number=1, seed=seed, schema=schema.jsonValue()), None)
+            self._publish(Commit(number=1, seed=seed, first=2, schema=schema.jsonValue()))
         return self
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows as of a commit, by default the latest. Later commits don't change the result."""
-        return self._scan(commit or self.latest())
-
-    def added_by(self, commit: Commit) -> DataFrame:
-        """The rows that one commit wrote."""
-        return self._read_folders(commit, [_part(commit.number)])
-
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Notes | None = None
-    ) -> None:
-        """Add rows, unless the batch has been committed. ``notes`` are saved in the same step."""
-        last = self.latest()
-        if not last.includes(batch):
-            self._add(rows, self._tidied(last), batch, notes)
+    def note(self, notes: Notes) -> None:
+        """Commit notes and change no row."""
+        self._publish(self.latest().followed_by(StructType(), None, notes))
 
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Notes | None = None
-    ) -> None:
-        """Make rows the table's whole content. They may be derived from the current content."""
-        last = self.latest()
-        if not last.includes(batch):
-            self._add(rows, replace(last, seed=None, parts=[], schema=None), batch, notes)
-
-    def superseded_folders(self) -> list[str]:
-        """The commit folders that a retention job may remove once no reader has them open."""
-        last = self.latest()
-        recent = (last, self._record(last.number - 1))
-        needed = {_part(number) for commit in recent for number in (commit.number, *commit.parts)}
-        names = [name for name in self.folder.matches("commit_no=*") if name < _part(last.number)]
-        return [f"{self.folder.path}/{name}" for name in names if name not in needed]
-
-    def _tidied(self, last: Commit) -> Commit:
-        """The state to append to. A plain table leaves its files as they were written."""
-        return last
-
-    def _layout(self) -> dict[str, list[str]]:
-        return {"partition_by": self.partition_by}
-
-    def _record(self, number: int) -> Commit:
-        if number < 1:
-            return Commit()
-        return Commit(**json.loads(self.folder.read_text(f"{_part(number)}/{RECORD}")))
-
-    def _add(
-        self, rows: DataFrame, kept: Commit, batch: Batch | None = None, notes: Notes | None = None
-    ) -> Commit:
-        """Commit the content that is ``kept`` of the latest state, with rows as a further part."""
-        new_columns = [column for column in rows.schema if column.name not in kept.columns.names]
-        commit = replace(
-            kept,
-            number=kept.number + 1,
-            parts=[*kept.parts, kept.number + 1],
-            schema=StructType([*kept.columns, *new_columns]).jsonValue(),
-            batches=kept.batches | ({batch.writer: batch.number} if batch else {}),
-            notes={**kept.notes, **(notes or {})},
-        )
-        self._publish(commit, rows)
-        return commit
-
-    def _publish(self, commit: Commit, rows: DataFrame | None) -> None:
-        staged = f"_staging/{uuid.uuid4().hex}"
-        if rows is not None:
-            rows.write.parquet(f"{self.folder.path}/{staged}", partitionBy=self.partition_by)
-        described = replace(commit, kind=type(self).__name__, layout=self._layout())
+    def _publish(self, commit: Commit, staged: str | None = None) -> None:
+        staged = staged or f"_staging/{uuid.uuid4().hex}"
+        described = replace(commit, kind=type(self).__name__, layout=self._layout)
         self.folder.create_text(f"{staged}/{RECORD}", json.dumps(asdict(described)))
         self.folder.publish(staged, _part(commit.number))
         log.info("Made commit %d of %s", commit.number, self.folder.path)
 
-    def _scan(self, commit: Commit) -> DataFrame:
-        rows = self._read_folders(commit, [_part(number) for number in commit.parts])
-        if not commit.seed:
-            return rows
-        seeded = self.spark.read.schema(rows.schema).parquet(commit.seed)
-        return seeded.unionByName(rows) if commit.parts else seeded
-
-    def _read_folders(self, commit: Commit, names: Sequence[str]) -> DataFrame:
+    def _scan(self, commit: Commit, base: str, names: Sequence[str]) -> DataFrame:
+        """The rows of a commit's seed and of some subfolders of ``base``."""
         schema = commit.columns or self._schema
         if schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
-        reader = self.spark.read.schema(schema)
-        if names:
-            reader = reader.option("basePath", self.folder.path)
-        rows = reader.parquet(*[f"{self.folder.path}/{name}" for name in names])
-        return rows.select(*[f"`{name}`" for name in schema.names])
+        reader = self.spark.read.schema(schema).options(**({"basePath": base} if names else {}))
+        rows = reader.parquet(*[f"{base}/{name}" for name in names])
+        rows = rows.selectExpr(*[f"`{name}`" for name in schema.names])
+        if not commit.seed:
+            return rows
+        seeded = self.spark.read.schema(schema).parquet(commit.seed)
+        return seeded.unionByName(rows) if names else seeded
 
 
-class Archive(Table):
-    """A partitioned table in which an append replaces the partitions that it has rows for.
+class Table(_Committed):
+    """A table that rows are appended to, or whose content is replaced as a whole.
 
-    All of them change at once. Their old files stay, so a reader that has them open isn't harmed.
+    Rows lie in their commit's folder, so a stream can follow the table. They may bring new columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str]):
-        super().__init__(spark, path, partition_by=partition_by)
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows, or those added after the commit ``since``. Later commits don't change them."""
+        last = self.latest()
+        names = list(map(_part, range(max(last.first, since + 1), last.number + 1)))
+        return self._scan(replace(last, seed=None) if since else last, self.folder.path, names)
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The newest version of every partition as of a commit, by default the latest."""
-        commit = commit or self.latest()
-        return self._read_folders(commit, [found[-1] for found in self._versions(commit)])
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, notes: Notes | None = None
+    ) -> None:
+        """Add rows, unless the batch has been committed. ``notes`` are saved in the same step."""
+        last = self.latest()
+        if last.includes(batch):
+            return
+        if retyped := last.retyped_by(rows):
+            raise ValueError(f"{self.folder.path} has other types for {retyped}")
+        staged = self._stage(rows)
+        written = self.spark.read.schema(rows.schema)
+        if last.number and not notes and written.parquet(f"{self.folder.path}/{staged}").isEmpty():
+            self.folder.discard(staged)
+        else:
+            self._publish(last.followed_by(rows.schema, batch, notes), staged)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of the partition versions that have been replaced."""
-        versions = self._versions(self.latest())
-        return [f"{self.folder.path}/{name}" for found in versions for name in found[:-1]]
+    def replace(self, rows: DataFrame) -> None:
+        """Make rows the table's whole content. They may be derived from the current content."""
+        last = self.latest()
+        emptied = replace(last, seed=None, first=last.number + 1, schema=None)
+        self._publish(emptied.followed_by(rows.schema, None, None), self._stage(rows))
 
-    def _versions(self, commit: Commit) -> list[list[str]]:
-        """For each partition, the folders that hold its versions, oldest first."""
-        pattern = "/".join(f"{name}=*" for name in ["commit_no", *self.partition_by])
-        parts, versions = set(map(_part, commit.parts)), defaultdict(list)
-        for name in self.folder.matches(pattern):
-            part, _, partition = name.partition("/")
-            if part in parts:
-                versions[partition].append(name)
-        return list(versions.values())
+    def _stage(self, rows: DataFrame) -> str:
+        staged = f"_staging/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder.path}/{staged}", partitionBy=self.partition_by)
+        return staged
 
 
-class Journal(Table):
-    """A table that a stream both appends to and reads, and that therefore keeps its parts few.
+class BucketedTable(_Committed):
+    """A table in which a write replaces some buckets, all at once, and leaves the others alone.
 
-    When there are ``MAX_PARTS``, the newest are written again as one. An older part joins them only
-    if it is at most twice their size, so small batches never cause a large table to be rewritten.
+    ``bucket`` is a column, or a SQL expression of the columns. Data is written in place and never
+    moved; a commit only names each bucket's folder. Old folders stay for readers that use them.
     """
 
-    MAX_PARTS = 32
-
-    def _tidied(self, last: Commit) -> Commit:
-        if len(last.parts) < self.MAX_PARTS:
-            return last
-        sizes = self._sizes(last)
-        spared = len(sizes) - 2
-        while spared and sizes[spared - 1] <= 2 * sum(sizes[spared:]):
-            spared -= 1
-        older, newer = last.split(spared)
-        return self._add(self._combine(self._scan(newer)), older)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket: str,
+        schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.bucket = self._layout["bucket"] = self.latest().layout.get("bucket", bucket)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def read(self) -> DataFrame:
+        """The current rows. Later commits don't change them."""
+        last = self.latest()
+        return self._scan(last, f"{self.folder.path}/data", list(last.buckets.values()))
 
-    def _sizes(self, commit: Commit) -> list[int]:
-        """The bytes of each piece of the table, oldest first."""
-        seed = [Folder(self.spark, commit.seed).size()] if commit.seed else []
-        return seed + [self.folder.size(_part(number)) for number in commit.parts]
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the buckets that ``rows`` fall into."""
+        self._write(rows, self.latest())
 
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, notes: Notes | None = None
+    ) -> None:
+        """Make rows the table's whole content. They may be derived from the current content."""
+        self._write(rows, replace(self.latest(), seed=None, buckets={}, schema=None), batch, notes)
 
-class KeyedTable(Journal):
+    def _write(
+        self, rows: DataFrame, kept: Commit, batch: Batch | None = None, notes: Notes | None = None
+    ) -> None:
+        if kept.includes(batch):
+            return
+        version = f"version={kept.number + 1}-{uuid.uuid4().hex}"
+        column = self.bucket if self.bucket in rows.columns else BUCKET
+        writer = rows.withColumn(column, F.expr(self.bucket)).write
+        writer.partitionBy(column, *self.partition_by).parquet(f"{self.folder.path}/data/{version}")
+        names = [name.removeprefix("data/") for name in self.folder.matches(f"data/{version}/*=*")]
+        buckets = kept.buckets | {name.rpartition("=")[2]: name for name in names}
+        self._publish(replace(kept, buckets=buckets).followed_by(rows.schema, batch, notes))
+
+
+class KeyedTable(BucketedTable):
     """A table with one row per key that takes upserts, updates and deletes.
 
-    A merge writes only its net actions, so its cost follows the batch and not the table. Reading
-    folds them into the oldest part. Keys keep their sequence values, deleted ones too, so batches
-    may come twice or out of order.
+    A merge rewrites the buckets that its keys fall into. Keys keep their sequence values, deleted
+    ones too, so batches may come twice or out of order. ``bucket`` must be a non-null integer that
+    follows from the keys. By default it is their hash, with a bucket for each core; if changes
+    cluster, as recent ids do, something like ``id div 1000000`` lets a merge rewrite far less.
     """
 
+    keeps_sequence = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -287,79 +271,69 @@ class KeyedTable(Journal):
         keys: Sequence[str],
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
+        bucket: str | None = None,
     ):
-        super().__init__(spark, path, schema, partition_by)
-        self.keys = list(keys)
+        super().__init__(spark, path, bucket or hash_bucket(spark, keys), schema, partition_by)
+        self.keys = self._layout["keys"] = list(keys)
+        if (stored := self.latest().layout.get("keys", self.keys)) != self.keys:
+            raise ValueError(f"{path} has the keys {stored}")
 
-    def read(self, commit: Commit | None = None, seq_as: str | None = None) -> DataFrame:
+    def read(self, seq_as: str | None = None) -> DataFrame:
         """The live rows. ``seq_as`` names a column for the sequence value that last set each."""
-        rows = self._state(commit or self.latest())
+        rows = self.stored()
         if seq_as:
             rows = rows.withColumn(seq_as, F.col(SEQ) if SEQ in rows.columns else F.lit(None))
-        return self._live(rows)
+        return live_rows(rows)
+
+    def stored(self) -> DataFrame:
+        """All rows with their bookkeeping, deleted ones too."""
+        return super().read()
 
-    def read_for(
-        self, rows: DataFrame, commit: Commit | None = None, size: int | None = None
-    ) -> DataFrame:
-        """The live rows that a join with ``rows`` needs. If those are few, only they are folded."""
-        commit = commit or self.latest()
-        stored = narrow_to(self._scan(commit), rows, self.keys, size)
-        _, later = commit.split(1)
-        return self._live(self._combine(stored) if later.parts else stored)
+    def stored_for(self, rows: DataFrame) -> DataFrame:
+        """The ``stored`` rows that a join with ``rows``, on the keys that those have, needs."""
+        shared_keys = [key for key in self.keys if key in rows.columns]
+        return narrow_to(self._buckets_of(rows, self.latest()), rows, shared_keys)
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The live rows that a join with ``rows`` needs, read from their buckets alone."""
+        return live_rows(self.stored_for(rows))
 
     def merge(
-        self,
-        actions: DataFrame,
-        batch: Batch | None = None,
-        notes: Notes | None = None,
-        rewrite: bool = False,
+        self, actions: DataFrame, batch: Batch | None = None, notes: Notes | None = None
     ) -> None:
-        """Commit actions, all or none. With ``rewrite``, readers are left nothing to fold.
+        """Commit actions, all or none, leaving alone the columns that they don't carry.
 
-        Actions may bring new columns. If they change a column's type, the stored rows are cast.
+        Actions may bring new columns. If they change a column's type, all stored rows are cast.
         """
         last = self.latest()
-        if last.layout.get("keys", self.keys) != self.keys:
-            raise ValueError(f"{self.folder.path} has the keys {last.layout['keys']}")
-        stored = {column.name: column.dataType.simpleString() for column in last.columns}
-        retyped = {
-            name: F.col(f"`{name}`").cast(new_type)
-            for name, new_type in actions.dtypes
-            if stored.get(name, new_type) != new_type
-        }
-        if last.number and (rewrite or retyped):
-            earlier = self._scan(last).withColumns(retyped)
-            everything = earlier.unionByName(actions, allowMissingColumns=True)
-            self.replace(self._combine(everything), batch, notes)
+        if last.includes(batch):
+            return
+        retyped = {name: F.col(f"`{name}`").cast(to) for name, to in last.retyped_by(actions).items()}
+        if not last.number:
+            stored = actions.limit(0) if self._schema is None else self.stored().limit(0)
+        elif retyped:
+            stored = self.stored().withColumns(retyped)
         else:
-            self.append(net_actions(actions, self.keys), batch, notes)
+            stored = self._buckets_of(actions, last)
+        self._write(apply_actions(stored, actions, self.keys), replace(last, seed=None), batch, notes)
 
-    def _layout(self) -> dict[str, list[str]]:
-        return {"keys": self.keys, **super()._layout()}
-
-    @staticmethod
-    def _live(rows: DataFrame) -> DataFrame:
-        if ACTION not in rows.columns:
-            return rows
-        return rows.where(f"{ACTION} IS NULL OR {ACTION} = '{UPSERT}'").drop(*BOOKKEEPING)
+    def _buckets_of(self, rows: DataFrame, last: Commit) -> DataFrame:
+        """The seed and the stored buckets that any of the rows falls into."""
+        names = []
+        if last.buckets:
+            bucket = F.expr(self.bucket).cast("string")
+            touched = rows.where(bucket.isin(*last.buckets)).select(bucket).distinct()
+            names = [last.buckets[number] for (number,) in touched.collect()]
+        return self._scan(last, f"{self.folder.path}/data", names)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return net_actions(rows.fillna({ACTION: UPSERT}), self.keys)
 
-    def _state(self, commit: Commit) -> DataFrame:
-        oldest, later = commit.split(1)
-        base = self._scan(oldest)
-        if not later.parts:
-            return base
-        actions, (base_size, *later_sizes) = self._scan(later), self._sizes(commit)
-        if sum(later_sizes) < base_size / 10 and (found := split_by_keys(base, actions, self.keys)):
-            touched, untouched = found
-            return untouched.unionByName(self._combine(touched.unionByName(actions)))
-        return self._combine(base.unionByName(actions))
+def hash_bucket(spark: SparkSession, columns: Sequence[str]) -> str:
+    """A ``bucket`` that spreads rows evenly by some columns."""
+    return f"pmod(hash({', '.join(f'`{name}`' for name in columns)}), {core_count(spark)})"
 
 
-def open_table(spark: SparkSession, path: str) -> Table:
+def open_table(spark: SparkSession, path: str) -> Table | BucketedTable:
     """An existing table as the kind, and with the keys, that it was written with."""
     last = Table(spark, path).latest()
-    kinds = {kind.__name__: kind for kind in (Table, Archive, Journal, KeyedTable)}
+    kinds = {kind.__name__: kind for kind in (Table, BucketedTable, KeyedTable)}
     return kinds[last.kind](spark, path, **last.layout)

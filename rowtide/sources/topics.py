@@ -17,6 +17,7 @@ from rowtide.sources.files import stream_parquet
 from rowtide.sources.tables import Batch, Table
 
 KAFKA_SCHEME = "kafka://"
+FOLDER_PARTITIONS = 8
 POSITION = ["partition_no", "msg_offset"]
 RECORD_COLUMNS = [*POSITION, "msg_key", "msg_value", "broker_time"]
 RECORD = (
@@ -33,11 +34,14 @@ class Topic:
     or a Parquet dump of records. Without a ``name``, reading takes all that a folder or dump holds
     and writing follows each message's ``topic`` column. ``batch_limit`` bounds a micro-batch, in
     records on Kafka and in files otherwise. ``options`` go to the Kafka connector.
+
+    Kafka places messages itself and needn't be told its ``partitions``, though knowing them lets a
+    reader seek its offsets. A folder has ``FOLDER_PARTITIONS`` unless told otherwise.
     """
 
     location: str
     name: str | None = None
-    partitions: int = 8
+    partitions: int | None = None
     batch_limit: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -55,14 +59,15 @@ def kafka_options(topic: Topic) -> dict[str, str]:
 def kafka_read_options(
     topic: Topic, tasks: int, start: Mapping[int, int] | None = None
 ) -> dict[str, str]:
-    """The connector options that subscribe at the given offsets, else at the earliest.
+    """The connector options that subscribe at the earliest offsets, or at ``start`` if they can.
 
+    For that the connector needs all partitions named, so their number must be known.
     The offset ranges are cut into ``tasks`` pieces, so a busy partition isn't read by one task.
     """
     if not topic.name:
         raise ValueError("Reading from Kafka needs the topic's name")
     options = {"subscribe": topic.name, "startingOffsets": "earliest", "minPartitions": str(tasks)}
-    if start:
+    if start and topic.partitions:
         earliest = dict.fromkeys(range(topic.partitions), -2)
         options["startingOffsets"] = json.dumps({topic.name: {**earliest, **start}})
     if topic.batch_limit:
@@ -78,12 +83,18 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Addressed messages as the connector's rows. One task sends each partition, in order."""
-    ordered = messages.repartition("topic", "partition_no").sortWithinPartitions("position")
-    return ordered.selectExpr(
-        "topic", "partition_no AS partition", "msg_key AS key", "msg_value AS value"
-    )
+def to_kafka(messages: DataFrame, ordered: bool = True) -> DataFrame:
+    """Messages as the connector's rows. One task sends, in order, those whose order matters.
+
+    These are the messages of one given partition, or else of one key. All others leave from the
+    task that has them, as do all if they aren't ``ordered``.
+    """
+    names = {"topic": "topic", "partition_no": "partition", "msg_key": "key", "msg_value": "value"}
+    given = {ours: theirs for ours, theirs in names.items() if ours in messages.columns}
+    lanes = {"partition_no": "partition_no", "msg_key": "nvl(msg_key, binary(string(position)))"}
+    if lane := next((lanes[name] for name in lanes if ordered and name in given), None):
+        messages = messages.repartition("topic", F.expr(lane)).sortWithinPartitions("position")
+    return messages.select(*given).toDF(*given.values())
 
 
 def _store(spark: SparkSession, topic: Topic) -> Table:
@@ -96,19 +107,23 @@ def _named(records: DataFrame, topic: Topic) -> DataFrame:
     return records.where(belongs) if topic.name else records
 
 
+def from_offsets(start: Mapping[int, int]) -> Column:
+    """Whether a record is at or beyond its partition's offset, or its partition has none."""
+    cases = " ".join(f"WHEN {no:d} THEN msg_offset >= {first:d}" for no, first in start.items())
+    return F.expr(f"CASE partition_no {cases} ELSE true END" if start else "true")
+
+
 def read_topic(
     spark: SparkSession, topic: Topic, start: Mapping[int, int] | None = None
 ) -> DataFrame:
     """Stream a topic's records, each partition from its ``start`` offset or else its earliest."""
     if topic.on_kafka:
         options = kafka_read_options(topic, core_count(spark), start)
-        return from_kafka(spark.readStream.load(format="kafka", **options)).select(*RECORD_COLUMNS)
-    schema = f"{RECORD}, commit_no bigint, topic string"
-    records = _named(stream_parquet(spark, topic.location, schema, topic.batch_limit), topic)
-    if start:
-        cases = " ".join(f"WHEN {no:d} THEN msg_offset >= {first:d}" for no, first in start.items())
-        records = records.where(f"CASE partition_no {cases} ELSE true END")
-    return records.select(*RECORD_COLUMNS)
+        records = from_kafka(spark.readStream.load(format="kafka", **options))
+    else:
+        schema = f"{RECORD}, commit_no bigint, topic string"
+        records = _named(stream_parquet(spark, topic.location, schema, topic.batch_limit), topic)
+    return records.where(from_offsets(start or {})).select(*RECORD_COLUMNS)
 
 
 def scan_topic(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -116,7 +131,10 @@ def scan_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.on_kafka:
         options = kafka_read_options(topic, core_count(spark))
         return from_kafka(spark.read.load(format="kafka", **options))
-    return _named(_store(spark, topic).read(), topic)
+    store = _store(spark, topic)
+    if store.latest().number or not store.folder.exists(""):
+        return _named(store.read(), topic)
+    return _named(spark.read.schema(f"{RECORD}, topic string").parquet(topic.location), topic)
 
 
 def partition_of(key: Column, keyless: Column, partitions: int) -> Column:
@@ -125,39 +143,49 @@ def partition_of(key: Column, keyless: Column, partitions: int) -> Column:
     return F.pmod(spread, F.lit(partitions)).cast("int")
 
 
-def write_topic(messages: DataFrame, topic: Topic, batch: Batch | None = None) -> None:
-    """Publish messages, which have a ``msg_value`` and a ``position`` that gives their order.
-
-    ``msg_key``, ``partition_no`` and ``topic`` columns are optional. A folder stores any further
-    columns as headers and takes each batch exactly once; Kafka takes it at least once.
-    """
-    defaults = {
-        "topic": F.lit(topic.name),
-        "msg_key": F.lit(None).cast("binary"),
-        "partition_no": partition_of(F.col("msg_key"), F.col("position"), topic.partitions),
-    }
-    for name, default in defaults.items():
-        if name not in messages.columns:
-            messages = messages.withColumn(name, default)
-    if topic.on_kafka:
-        to_kafka(messages).write.save(format="kafka", **kafka_options(topic))
-    else:
-        _append_records(messages, _store(messages.sparkSession, topic), batch)
-
-
-def _append_records(messages: DataFrame, store: Table, batch: Batch | None) -> None:
-    """Store messages without a shuffle: positions serve as offsets, moved past the earlier ones."""
-    last = store.latest()
-    if last.includes(batch):
-        return
-    end, shift = last.notes.get("first_offset", 0), 0
-    if last.number:
-        highest = store.added_by(last).agg(F.max("msg_offset")).first()[0]
-        end = end if highest is None else highest + 1
-        lowest = messages.agg(F.min("position")).first()[0]
-        shift = 0 if lowest is None else max(0, end - lowest)
-    stamps = {
-        "msg_offset": F.col("position").cast("bigint") + shift,
-        "broker_time": times.from_instant(F.current_timestamp()),
-    }
-    store.append(messages.withColumns(stamps).drop("position"), batch, {"first_offset": end})
+class Producer:
+    """Publishes to a topic, batch after batch."""
+
+    def __init__(self, spark: SparkSession, topic: Topic):
+        self.topic = topic
+        self._store = None if topic.on_kafka else _store(spark, topic)
+
+    def send(self, messages: DataFrame, batch: Batch | None = None, ordered: bool = True) -> None:
+        """Publish messages, which have a ``msg_value`` and a ``position`` that gives their order.
+
+        ``msg_key``, ``partition_no`` and ``topic`` columns are optional. A folder stores any
+        further columns as headers and takes each batch exactly once; Kafka takes it at least once.
+        """
+        messages = _with_default(messages, "topic", F.lit(self.topic.name))
+        if self.topic.on_kafka:
+            to_kafka(messages, ordered).write.save(format="kafka", **kafka_options(self.topic))
+        elif not self._store.includes(batch):
+            partitions = self.topic.partitions or FOLDER_PARTITIONS
+            keyed = _with_default(messages, "msg_key", F.lit(None).cast("binary"))
+            home = partition_of(F.col("msg_key"), F.col("position"), partitions)
+            self._append(_with_default(keyed, "partition_no", home), batch)
+
+    def _append(self, messages: DataFrame, batch: Batch | None) -> None:
+        """Store messages without a shuffle: positions serve as offsets, moved past earlier ones."""
+        last = self._store.latest()
+        end, shift = last.notes.get("first_offset", 0), 0
+        if last.number:
+            if (lowest := messages.agg(F.min("position")).first()[0]) is None:
+                return
+            newest = self._store.read(since=last.number - 1)
+            end = newest.agg(F.greatest(F.max("msg_offset") + 1, F.lit(end))).first()[0]
+            shift = max(0, end - lowest)
+        numbered = _with_default(messages, "msg_offset", F.col("position").cast("bigint") + shift)
+        stamped = _with_default(numbered, "broker_time", times.from_instant(F.current_timestamp()))
+        self._store.append(stamped.drop("position"), batch, {"first_offset": end})
+
+
+def _with_default(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    return rows if name in rows.columns else rows.withColumn(name, value)
+
+
+def write_topic(
+    messages: DataFrame, topic: Topic, batch: Batch | None = None, ordered: bool = True
+) -> None:
+    """Publish one lot of messages, as ``Producer.send`` does."""
+    Producer(messages.sparkSession, topic).send(messages, batch, ordered)

@@ -87,6 +87,14 @@ def run_together(
             query.stop()
 
 
+def run_in_series(
+    spark: SparkSession, writers: dict[str, DataStreamWriter], checkpoint: str, live: bool
+) -> None:
+    """Run queries of which each feeds the next: together if they are ``live``, else in turn."""
+    for turn in [writers] if live else [{name: writer} for name, writer in writers.items()]:
+        run_together(spark, turn, checkpoint)
+
+
 def run_checkpointed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Run one query until it ends, going on from where its last run stopped."""
     run_together(spark, {"query": writer}, checkpoint)

@@ -2,24 +2,26 @@
 
 import math
 import time
-from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
+from rowtide.operators.merge import UPSERT, as_actions
 from rowtide.operators.ordered import assign_sequence_ids
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import lookup_few
 from rowtide.session import core_count, shuffle_partitions
-from rowtide.sources.tables import Batch, Table
-from rowtide.sources.topics import Topic, read_topic
+from rowtide.sources.tables import Batch, KeyedTable, Table
+from rowtide.sources.topics import POSITION, RECORD, Topic, read_topic
 from rowtide.streaming.runner import run_batches
-from rowtide.workspace import cached
+from rowtide.workspace import materialize
 
 ROLLING_LAYOUT = ["span_start", "file_no"]
+ROLLING_COLUMNS = "span_start timestamp_ntz, file_no int"
 KAFKA_POLL = timedelta(seconds=1)
 
 
@@ -46,18 +48,17 @@ def write_rolling_files(
     layout = {"span_start": times.floor_time(F.col(clock), span), "file_no": F.lit(0)}
     labelled = stream.withColumns(layout)
     table = Table(stream.sparkSession, path, labelled.schema, ROLLING_LAYOUT)
+    by_day = "zeroifnull(unix_date(date(span_start)))"
+    newest = KeyedTable(table.spark, f"{checkpoint}/newest", ["span_start"], ROLLING_COLUMNS, bucket=by_day)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        placed = assign_sequence_ids(rows, [order], out="_place", within=["span_start"])
-        if table.latest().number:
-            earliest = rows.select(F.min("span_start")).scalar()
-            recent = table.read().where(F.col("span_start") >= earliest)
-            written = recent.groupBy("span_start").agg(F.max("file_no").alias("file_no"))
-            placed = lookup(placed.drop("file_no"), written, ["span_start"], [order])
+        placed = assign_sequence_ids(rows.drop("file_no"), [order], out="_place", within=["span_start"])
+        placed = lookup_few(placed, newest.read_for(rows), ["span_start"], [order])
         file_no = F.expr(f"CAST(zeroifnull(file_no) + _place DIV {max_rows:d} + 1 AS int)")
         files = placed.withColumn("file_no", file_no).select(*labelled.columns)
         one_task_per_file = files.repartition(shuffle_partitions(table.spark), *ROLLING_LAYOUT)
         table.append(one_task_per_file.sortWithinPartitions(*ROLLING_LAYOUT, order), batch)
+        newest.merge(as_actions(files.select(*ROLLING_LAYOUT), UPSERT, F.col("file_no")), batch)
 
     run_batches(labelled, write, checkpoint, interval)
     return table
@@ -72,6 +73,8 @@ class FlushPolicy:
     first_flush_rows: int = 10_000
     min_flush_rows: int = 1_000
     max_growth: int = 8
+    # The most files of a folder topic in one batch.
+    max_files: int = 4_096
     rows_per_writer: int = 5_000
     rows_per_file: int = 1_000_000
 
@@ -105,55 +108,52 @@ class FlushPolicy:
 class AdaptiveWriter:
     """Appends batches to a table in flushes whose size and width follow the load and the sink.
 
-    A surge is cut by ``clock`` into several flushes, each visible as soon as it is written. They
-    grow while the sink keeps up and shrink when it falls behind. Rows are stored with their
-    ``flush_no``. Every commit notes how far its batch has got, so a batch that is delivered again
-    goes on where it was interrupted, even if it is now cut differently.
+    A batch above ``flush_rows`` is numbered by the unique ``order`` and cut into several flushes,
+    each visible as soon as it is written. They grow while the sink keeps up and shrink when it
+    falls behind. Rows are stored with their ``flush_no``. Every commit notes how far its batch has
+    got, so a batch that is delivered again goes on where it was interrupted.
     """
 
-    SLICES = 1000
-
     def __init__(
         self,
         table: Table,
-        clock: str,
+        order: Sequence[str],
         policy: FlushPolicy,
         stopwatch: Callable[[], float] = time.monotonic,
     ):
         self.table = table
+        self.order = order
         self.policy = policy
         self.stopwatch = stopwatch
         self.flush_rows = policy.first_flush_rows
-        self._tick = F.coalesce(times.epoch_micros(F.col(clock)), F.lit(-(2**63)))
-
-    def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        notes = self.table.latest().notes
-        done = notes["flushed_to"] if notes.get("batch") == list(batch) else None
-        # Sorting lets each flush skip the cached stretches that lie outside its times.
-        with cached(rows.withColumn("_tick", self._tick).sortWithinPartitions("_tick")) as timed:
-            size, ends = self._slice(timed)
-            while ends := [end for end in ends if done is None or end > done]:
-                until = ends[: max(1, self.flush_rows * self.SLICES // size)][-1]
-                left = timed if done is None else timed.where(F.col("_tick") > done)
-                expected = math.ceil(bisect_right(ends, until) * size / self.SLICES)
-                progress = {"batch": batch, "flushed_to": until}
-                self._flush(left.where(F.col("_tick") <= until).drop("_tick"), expected, progress)
-                done = until
 
-    def _slice(self, rows: DataFrame) -> tuple[int, list[int]]:
-        """The number of rows, and the last clock tick of each of ``SLICES`` about equal parts."""
-        shares = ", ".join(f"{step / self.SLICES}D" for step in range(1, self.SLICES))
-        quantiles = F.percentile_approx("_tick", F.expr(f"array({shares})"))
-        size, inner, last = rows.agg(F.count("*"), quantiles, F.max("_tick")).first()
-        return size, [*inner, last] if size else []
+    def write(self, rows: DataFrame, batch: Batch) -> int:
+        """Flush what is left of a batch, and return the number of its rows."""
+        notes, size = self.table.latest().notes, rows.count()
+        done = notes["flushed_rows"] if notes.get("batch") == list(batch) else 0
+        if not done and 0 < size <= self.flush_rows:
+            self._flush(rows, batch, 0, size)
+        elif done < size:
+            # Its files hold runs of consecutive numbers, so each flush reads little but its own.
+            numbered = materialize(assign_sequence_ids(rows, self.order, out="_place"))
+            while done < size:
+                until = min(done + self.flush_rows, size)
+                due = numbered.where(F.col("_place").between(done, until - 1))
+                self._flush(due.drop("_place"), batch, done, until)
+                done = until
+        return size
 
-    def _flush(self, rows: DataFrame, size: int, progress: dict[str, object]) -> None:
-        writers = self.policy.writers(size, core_count(rows.sparkSession))
+    def _flush(self, rows: DataFrame, batch: Batch, done: int, until: int) -> None:
+        writers = self.policy.writers(until - done, core_count(rows.sparkSession))
         numbered = rows.withColumn("flush_no", F.lit(self.table.latest().number + 1))
         started = self.stopwatch()
-        self.table.append(spread_for_sink(numbered, writers), notes=progress)
+        self.table.append(spread_for_sink(numbered, writers), notes={"batch": batch, "flushed_rows": until})
         seconds = self.stopwatch() - started
-        self.flush_rows = self.policy.next_flush_rows(self.flush_rows, size, seconds)
+        self.flush_rows = self.policy.next_flush_rows(self.flush_rows, until - done, seconds)
+
+
+class _PaceChanged(Exception):
+    """Ends a query between two batches. Spark reads a source's limit only when a query starts."""
 
 
 def store_topic(
@@ -163,14 +163,37 @@ def store_topic(
     checkpoint: str,
     policy: FlushPolicy,
     live: bool = False,
+    stopwatch: Callable[[], float] = time.monotonic,
 ) -> Table:
     """Append a topic's records to a table through an ``AdaptiveWriter``.
 
-    A ``live`` query runs until it is stopped and flushes at least every ``policy.interval``,
-    however little has come. Otherwise it works off the backlog and ends.
+    A batch takes from the topic about what the sink can take in one flush, so a slow sink leaves
+    the backlog where it is. When that amount has halved or doubled, the query starts again with the
+    new limit. A ``live`` query runs until it is stopped and flushes at least every
+    ``policy.interval``, however little has come. Otherwise it works off the backlog and ends.
     """
-    source, trigger = policy.paced(topic) if live else (topic, None)
-    records = read_topic(spark, source)
-    table = Table(spark, path, records.withColumn("flush_no", F.lit(0)).schema)
-    run_batches(records, AdaptiveWriter(table, "broker_time", policy), checkpoint, trigger)
-    return table
+    table = Table(spark, path, f"{RECORD}, flush_no int")
+    writer = AdaptiveWriter(table, ["broker_time", *POSITION], policy, stopwatch)
+    # The limit counts records on Kafka and files in a folder.
+    limit = wanted = topic.batch_limit or (policy.first_flush_rows if topic.on_kafka else 1)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        nonlocal wanted
+        is_repeat = table.latest().notes.get("batch") == list(batch)
+        size = writer.write(rows, batch)
+        if not limit / 2 < wanted < limit * 2:
+            raise _PaceChanged
+        if size and not is_repeat:
+            files = min(limit * writer.flush_rows // size, limit * policy.max_growth, policy.max_files)
+            wanted = writer.flush_rows if topic.on_kafka else max(files, 1)
+
+    while True:
+        limited = replace(topic, batch_limit=limit)
+        source, trigger = policy.paced(limited) if live else (limited, None)
+        try:
+            run_batches(read_topic(spark, source), write, checkpoint, trigger)
+            return table
+        except StreamingQueryException as error:
+            if _PaceChanged.__name__ not in str(error):
+                raise
+            limit = wanted

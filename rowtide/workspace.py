@@ -1,6 +1,7 @@
 """Places for outputs and intermediate results that outlive any executor."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,6 +44,11 @@ def job_folder(spark: SparkSession, label: str) -> str:
     return f"{chosen.rstrip('/')}/{label}" if chosen else new_folder(spark, label)
 
 
+def run_folder(spark: SparkSession, label: str) -> str:
+    """A new place in a job folder, for an output that each run writes whole."""
+    return f"{job_folder(spark, label)}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
     """The job folders for the output and the checkpoint of a stream."""
     return job_folder(spark, label), job_folder(spark, "checkpoint")

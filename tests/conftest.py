@@ -25,7 +25,7 @@ SETTINGS = {
 # Every example runs Spark jobs, so there are few and they aren't shrunk.
 settings.register_profile(
     "spark",
-    max_examples=5,
+    max_examples=15,
     deadline=None,
     database=None,
     derandomize=True,

@@ -4,7 +4,7 @@ import json
 import os
 import time
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -103,13 +103,16 @@ class Crash(Exception):
 
 
 @contextmanager
-def crashing_after(owner: object, method: str) -> Iterator[None]:
+def crashing_after(
+    owner: object, method: str, when: Callable[[], bool] = lambda: True
+) -> Iterator[None]:
     """Make the job in the block fail right after a method has done its work."""
     original = getattr(owner, method)
 
     def work_then_fail(*args: Any, **kwargs: Any) -> None:
         original(*args, **kwargs)
-        raise Crash(method)
+        if when():
+            raise Crash(method)
 
     setattr(owner, method, work_then_fail)
     try:

@@ -46,6 +46,7 @@ _IMAGE = {"title": _TEXT, "description": _TEXT, "price": _INT, "seller": _TEXT,
 _TYPES = {
     "ads": _IMAGE,
     "ad_replica": _IMAGE,
+    "snapshot_rows": _IMAGE,
     "ad_binlog": {"before_row": pa.struct(_IMAGE), "after_row": pa.struct(_IMAGE)},
     "change_topic": {"partition_no": _INT},
     "listing_topic": {"partition_no": _INT},
@@ -193,6 +194,17 @@ class _Maker(random.Random):
         numbers = {"a": self.mostly(1, LONGS, 0.3), "b": self.mostly(1, LONGS, 0.3)}
         return numbers | {"c": self.mostly(elements, [None], 0.1)}
 
+    def snapshot_chunks(self) -> Iterator[Row]:
+        for no in range(30):
+            first, low = self.choice(IDS[5:]), self.randrange(4, 12) * 1000
+            span = {"first_id": first, "last_id": first + self.choice([-1, 0, 0, 1, 3, 20])}
+            yield {"chunk_no": no, **span, "low_pos": low, "high_pos": self.choice([low, 12_000, None])}
+
+    def snapshot_rows(self) -> Iterator[Row]:
+        for no in range(32):
+            for id in self.sample(sorted({*IDS, 4, 5, 215}), 20):
+                yield {"chunk_no": no, "id": id, **self.image()}
+
     def nested_docs(self) -> Iterator[Row]:
         for no in range(80):
             yield {"object_id": f"{no:024x}", **self.document()}

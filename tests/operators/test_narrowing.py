@@ -11,10 +11,10 @@ def table(spark):
     return frame(spark, KEYS, "key string")
 
 
-def test_a_few_keys_split_a_table_without_shuffling_it(spark, table):
+def test_a_few_keys_narrow_a_table_without_shuffling_it(spark, table):
     rows = frame(spark, [("a",), ("a",), (None,), ("unknown",)], "key string")
-    wanted, others = narrowing.split_by_keys(table, rows, ["key"])
-    assert bag(wanted) == bag([("a",), (None,)]) and bag(others) == bag([("b",), ("",)])
+    wanted = narrowing.narrow_to(table, rows, ["key"])
+    assert bag(wanted) == bag([("a",), (None,)])
     assert "hashpartitioning" not in plan(wanted)
 
 

@@ -10,14 +10,19 @@ from rowtide.plans.listings import expected_sql as listings_sql
 from rowtide.plans.listings import queries as listings
 from rowtide.plans.replication import expected_sql as replication_sql
 from rowtide.plans.replication import queries as replication
+from rowtide.plans.sql_fragments import ELEMENTS
 from rowtide.plans.steps import expected_sql as steps_sql
 from rowtide.plans.steps import queries as steps
-from tests.compare import assert_matches_sql
+from rowtide.workspace import JOB_FOLDER_SETTING
+from tests.compare import assert_matches_sql, data_dir
+from tests.helpers import bag, configured
 
 EXPECTED = {
     replication.replicate_changes_mirror: replication_sql.MIRRORED_REPLICA,
     replication.replicate_changes_literal: replication_sql.LITERAL_REPLICA,
     replication.replicate_from_committed_offsets: replication_sql.REPLICA_FROM_OFFSETS,
+    replication.incremental_snapshot: replication_sql.INCREMENTAL_COPY,
+    replication.merge_keeping_target_columns: replication_sql.ADS_WITH_OWN_COLUMNS,
     replication.publish_binlog_changes: replication_sql.PUBLISHED_CHANGES,
     replication.snapshot_table_to_topic: replication_sql.SNAPSHOT_MESSAGES,
     replication.capture_and_replicate: replication_sql.REPLICA_OVER_TOPIC,
@@ -70,6 +75,7 @@ EXPECTED = {
     documents.flatten_export_to_columnar: documents_sql.FLAT_EXPORT,
     documents.upsert_exported_documents: documents_sql.MERGED_COLLECTION,
     documents.diff_document_elements: documents_sql.ELEMENT_CHANGES,
+    documents.flatten_chosen_array: documents_sql.ELEMENT_CELLS,
     documents.infer_document_schema: documents_sql.PATH_PROFILE,
     documents.sync_child_table: documents_sql.SYNCED_CHILDREN,
     documents.stream_exports_into_table: documents_sql.FLAT_TABLE_WITH_EXPORT,
@@ -130,8 +136,49 @@ EXPECTED = {
     steps.run_checkpointed: steps_sql.ALL_LISTINGS,
     steps.with_write_policy: steps_sql.ALL_LISTINGS,
 }
+# The jobs that report what they did, and so have nothing to report when it has been done.
+DONE_AFTER_ONE_RUN = [replication.merge_net_changes, documents.load_missing_flat_rows]
+# What a second run returns where that rightly differs from the first.
+SECOND_RUN = {
+    documents.flatten_documents_to_table: (
+        f"({documents_sql.LOADED_FLAT_TABLE}) UNION ALL (WITH {ELEMENTS} FROM fitting)"
+    ),
+    replication.upsert_dump_into_replica: (
+        "SELECT * REPLACE (if(outcome = 'kept', outcome, 'unchanged') AS outcome) "
+        f"FROM ({replication_sql.UPSERTED_REPLICA})"
+    ),
+    documents.upsert_exported_documents: (
+        "SELECT * REPLACE (if(outcome = 'kept', outcome, 'replaced') AS outcome) "
+        f"FROM ({documents_sql.MERGED_COLLECTION})"
+    ),
+}
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_the_result_equals_that_of_the_sql(spark, query):
+    assert_matches_sql(query(spark, data_dir("sf0.01")), data_dir("sf0.01"), EXPECTED[query])
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_the_result_equals_that_of_the_sql(spark, tables_dir, query):
-    assert_matches_sql(query(spark, tables_dir), tables_dir, EXPECTED[query])
+def test_so_it_does_on_odd_tables_and_again_in_the_same_folder(spark, tmp_path, odd_dir, query):
+    with configured(spark, {JOB_FOLDER_SETTING: f"{tmp_path}/work"}):
+        assert_matches_sql(query(spark, odd_dir), odd_dir, EXPECTED[query])
+        if query in DONE_AFTER_ONE_RUN:
+            assert query(spark, odd_dir).isEmpty()
+        elif (tmp_path / "work").exists():
+            assert_matches_sql(query(spark, odd_dir), odd_dir, (EXPECTED | SECOND_RUN)[query])
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (documents.spread_rows_for_sink, ["object_id", "element_no"]),
+        (replication.widen_change_topic, ["partition_no", "msg_offset"]),
+        (replication.continue_change_topic, ["log_pos"]),
+        (listings.stream_adaptive_write_policy, ["flush_no"]),
+    ],
+)
+def test_the_other_jobs_that_write_keep_their_keys_in_a_second_run(spark, tmp_path, odd_dir, query, key):
+    with configured(spark, {JOB_FOLDER_SETTING: str(tmp_path)}):
+        first, second = (bag(query(spark, odd_dir), *key) for _ in range(2))
+    assert first == second and set(first.values()) == {1}

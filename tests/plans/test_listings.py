@@ -14,10 +14,11 @@ from rowtide.plans.replication import row_log
 from rowtide.plans.steps import queries as steps
 from rowtide.schemas import LISTING_EVENT, ROW_LOG
 from rowtide.sources import dataset
+from rowtide.sources.storage import Folder
 from rowtide.sources.tables import KeyedTable, Table
 from rowtide.sources.topics import RECORD, Topic
 from tests.brute_force import batches_row_by_row
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, data_dir
 from tests.helpers import Inbox, at, bag, crashing_after, records
 
 
@@ -68,6 +69,12 @@ def test_pricing_writes_each_closed_window_once_and_quarantines_the_rest(spark,
     )
 
 
+def test_only_one_query_reads_the_topic(tmp_path, price):
+    price(listing(1, "07:29:49"), listing(2, None))
+    read = [file.read_text() for file in tmp_path.glob("checkpoint/*/sources/0/0")]
+    assert len(read) == 2 and sum(f"{tmp_path}/topic" in files for files in read) == 1
+
+
 def test_strict_pricing_stops_at_a_malformed_message_and_says_where(price):
     # The second message is made up and cut off on purpose.
     with pytest.raises(StreamingQueryException, match="bad_json in partition 0 at offset 1"):
@@ -116,9 +123,9 @@ def test_batches_and_a_crash_do_not_change_the_table(
     odd_dir, recorded, inbox, folders, job, pieces, expected
 ):
     inbox.deliver_in_pieces(recorded, "arrival_no", pieces)
-    with crashing_after(Table, "append"):
+    with crashing_after(Folder, "publish"):
         job(inbox.stream(), *folders)
-    assert_matches_sql(job(inbox.stream(), *folders).read().drop("event_date"), odd_dir, expected)
+    assert_matches_sql(job(inbox.stream(), *folders).read(), odd_dir, expected)
 
 
 def test_enrichment_repeats_no_row_after_a_crash(spark, odd_dir, recorded, inbox, folders):
@@ -175,6 +182,16 @@ def test_adaptive_flushes_hold_the_whole_topic(spark, tables_dir):
     assert bag(written) == bag(topic.selectExpr("count(*)", "sum(length(msg_value))"))
 
 
+def test_adaptive_flushes_start_at_their_planned_size_and_grow(spark):
+    flushes = queries.stream_adaptive_write_policy(spark, data_dir("sf0.01"), flush_rows=100)
+    assert [row.records for row in flushes.orderBy("flush_no").take(2)] == [100, 800]
+
+
+def test_the_copy_of_the_stream_rolls_over_to_new_files(spark):
+    sizes = bag(steps.with_write_policy(spark, data_dir("sf0.01")), "_metadata.file_path").values()
+    assert len(sizes) > 1 and max(sizes) == steps.ROWS_PER_FILE
+
+
 def test_the_skewed_log_is_dealt_out_evenly(spark, tables_dir):
     loads = [row.row_count for row in steps.spread_for_sink(spark, tables_dir).collect()]
     assert sum(loads) == dataset.table(spark, tables_dir, "ad_binlog").count()

@@ -1,5 +1,6 @@
 """Replication across batches, stops and crashes."""
 
+import itertools
 import json
 import threading
 import time
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_values import integer, number, string
 from rowtide.operators.merge import Mode
-from rowtide.plans.replication import capture, queries, replicas, row_log, topic_upkeep
+from rowtide.plans.replication import capture, queries, replicas, row_log, snapshots, topic_upkeep
 from rowtide.plans.replication import expected_sql as sql
 from rowtide.plans.replication.consumer import (
     ChangeConsumer,
@@ -20,11 +21,12 @@ from rowtide.plans.replication.consumer import (
     replicate_topic,
 )
 from rowtide.plans.replication.widening import WideningConsumer
-from rowtide.schemas import AD, AD_KEY, ROW_LOG
+from rowtide.plans.sql_fragments import AD_EVENTS
+from rowtide.schemas import AD, AD_KEY, ROW_LOG, SNAPSHOT_CHUNK
 from rowtide.sources import dataset
 from rowtide.sources.jdbc import JdbcTable
-from rowtide.sources.tables import Batch, KeyedTable, Table
-from rowtide.sources.topics import RECORD, RECORD_COLUMNS, Topic, scan_topic
+from rowtide.sources.tables import KeyedTable, Table
+from rowtide.sources.topics import RECORD, RECORD_COLUMNS, Producer, Topic, scan_topic
 from tests import database
 from tests.compare import assert_matches_sql, run_sql
 from tests.helpers import Inbox, ad, at, bag, crashing_after, envelope, frame, records
@@ -85,12 +87,15 @@ def test_a_topic_is_replicated_into_a_relational_table(spark, tmp_path, messages
         "CREATE TABLE ads (id BIGINT PRIMARY KEY, title VARCHAR(255), description CLOB, "
         "price INT, seller VARCHAR(255), created_at TIMESTAMP)",
     )
-    messages.deliver(
+    deliveries = (
         records([envelope("c", after=ad(1)), envelope("r", after=ad(2)), None]),
         records([envelope("u", ad(1), ad(3, "7", title=None)), envelope("d", ad(2))], first=3),
     )
-    target, topic = JdbcTable(spark, url, "ads", AD_KEY), Topic(messages.path, batch_limit=1)
-    replicate_topic(spark, topic, target, quarantine, f"{tmp_path}/checkpoint")
+    target, checkpoint = JdbcTable(spark, url, "ads", AD_KEY), f"{tmp_path}/checkpoint"
+    with pytest.raises(ValueError, match="in no order"):
+        replicate_topic(spark, Topic(messages.path, batch_limit=1), target, quarantine, checkpoint)
+    for delivery in deliveries:
+        replicate_topic(spark, Topic(messages.deliver(delivery).path), target, quarantine, checkpoint)
     stored = target.read().withColumn("created_at", F.col("created_at").cast("string"))
     assert bag(stored) == bag([(3, None, None, 7, "Shop", "2026-01-02 03:04:05")])
 
@@ -116,6 +121,28 @@ def test_offsets_are_saved_only_after_the_changes(spark, tmp_path, messages, rep
         assert quarantine.read().count() == 1
 
 
+def test_stopping_after_each_of_several_interleaved_files_loses_no_change(
+    spark, tmp_path, odd_dir, messages, replica, quarantine
+):
+    topic = dataset.table(spark, odd_dir, "change_topic").orderBy("msg_offset").collect()
+    files = [topic[no::3] for no in range(3)]
+    source = Topic(messages.deliver(*files).path, batch_limit=1)
+    offsets = offsets_table(spark, f"{tmp_path}/offsets")
+    offsets.start_from(dataset.path(odd_dir, "consumer_offsets"))
+    group = ConsumerGroup(offsets, "replica_writer", "change_topic")
+    replica.start_from(dataset.path(odd_dir, "ad_replica"))
+    start = group.committed()
+    for stop in (1, 2, 3):
+        last = offsets.latest().number
+        with crashing_after(offsets, "merge", when=lambda: offsets.latest().number > last):
+            replicate_topic(spark, source, replica, quarantine, f"{tmp_path}/c", group=group)
+        saved = group.committed()
+        for no, offset, *_ in itertools.chain(*files[stop:]):
+            assert not start.get(no, 0) <= offset < saved.get(no, 0)
+    assert all(offset < saved[no] for no, offset, *_ in topic)
+    assert_matches_sql(replica.read(), odd_dir, sql.REPLICA_FROM_OFFSETS)
+
+
 def test_new_fields_become_columns_that_widen(spark, tmp_path, messages, replica, quarantine):
     deliveries = [{}, {"zone": 3, "PRICE": True}, {"zone": 2.5, "tags": ["a"]}, {"zone": "east"}]
     for id, fields in enumerate(deliveries):
@@ -136,7 +163,7 @@ def test_capture_publishes_each_log_row_once_despite_repeats_and_a_crash(
     spark, tmp_path, odd_dir, log
 ):
     broker, listed = Topic(f"{tmp_path}/broker"), dataset.table(spark, odd_dir, "capture_list")
-    with crashing_after(capture, "write_topic"):
+    with crashing_after(Producer, "send"):
         capture.publish_log(log.stream(), listed, broker, f"{tmp_path}/checkpoint")
     capture.publish_log(log.stream(), listed, broker, f"{tmp_path}/checkpoint")
     position = "bigint(get_json_object(string(msg_value), '$.payload.source.pos')) AS log_pos"
@@ -232,12 +259,13 @@ def test_catching_up_in_pieces_or_twice_gives_the_same_table_and_position(spark,
     assert replica.latest().notes["log_pos"] == log.agg(F.max("log_pos")).first()[0]
 
 
-def test_net_changes_are_committed_once_and_leave_nothing_to_do(spark, odd_dir, replica):
+def test_net_changes_of_a_growing_log_are_committed_once(spark, odd_dir, replica):
     log = row_log.of_table(dataset.table(spark, odd_dir, "ad_binlog"))
     replica.start_from(dataset.path(odd_dir, "ads"))
-    replicas.merge_net_changes(replica, log, Batch("log", 0))
+    for growing in (log.where("log_pos < 4000"), log):
+        replicas.merge_net_changes(replica, growing)
     committed = replica.latest()
-    assert replicas.merge_net_changes(replica, log, Batch("log", 0)).isEmpty()
+    assert replicas.merge_net_changes(replica, log).isEmpty()
     assert replica.latest() == committed
     final = f"SELECT * EXCLUDE (last_pos) FROM ({sql.BOOTSTRAPPED_REPLICA})"
     assert_matches_sql(replica.read(), odd_dir, final)
@@ -322,3 +350,36 @@ def test_a_mended_message_keeps_the_rest_of_its_envelope(spark, tmp_path):
     topic_upkeep.repair(frame(spark, records(json.dumps(each).encode() for each in sent), RECORD), retries)
     mended = {"schema": {"v": 1}, "payload": {"op": "c", "after": ad(1)}}
     assert [json.loads(row.msg_value) for row in scan_topic(spark, retries).collect()] == [mended] * 2
+
+
+def test_chunks_and_changes_may_come_in_any_order_and_across_a_crash(spark, tmp_path, odd_dir, log):
+    chunks, rows = dataset.tables(spark, odd_dir, "snapshot_chunks", "snapshot_rows")
+    inbox = Inbox(spark, tmp_path / "chunks", SNAPSHOT_CHUNK).deliver([])
+    streams = inbox.deliver_in_pieces(chunks, "chunk_no", [1, 2, 0]).stream(), row_log.of_table(log.stream())
+    target = KeyedTable(spark, f"{tmp_path}/copy", AD_KEY, snapshots.COPY_SCHEMA)
+
+    def run():
+        snapshots.copy_incrementally(streams[0], lambda: rows, streams[1], target, f"{tmp_path}/c")
+
+    with crashing_after(KeyedTable, "merge"):
+        run()
+    run()
+    assert_matches_sql(target.read(), odd_dir, sql.INCREMENTAL_COPY)
+    assert len(bag(target.read(), "origin")) == 2
+
+
+def test_a_continued_topic_keeps_keys_in_their_partitions_and_leaves_no_gap(spark, tables_dir):
+    ends, homes = defaultdict(int), {}
+    for record in dataset.table(spark, tables_dir, "change_topic").orderBy("msg_offset", "partition_no").collect():
+        ends[record.partition_no], homes[record.msg_key] = record.msg_offset + 1, record.partition_no
+    former, partitions = dict(homes), set(ends)
+    added = queries.continue_change_topic(spark, tables_dir)
+    for row in added.orderBy("log_pos").collect():
+        key = b'{"payload":{"id":%d}}' % row.key_id
+        assert row.former_partition == former.get(key)
+        assert row.partition_no == homes.setdefault(key, row.partition_no)
+        assert row.msg_offset == ends[row.partition_no]
+        ends[row.partition_no] += 1
+    assert set(ends) == partitions
+    logged = f"WITH {AD_EVENTS} SELECT log_pos, id AS key_id, op FROM ad_log"
+    assert_matches_sql(added.select("log_pos", "key_id", "op"), tables_dir, logged)

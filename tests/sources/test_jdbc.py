@@ -18,7 +18,8 @@ def url(spark):
     return database.create(
         spark,
         "CREATE TABLE ads (id BIGINT PRIMARY KEY, title VARCHAR(5))",
-        "CREATE TABLE heap (id BIGINT, title VARCHAR(5))",
+        # Spark sends Derby a null string as a CLOB, which no VARCHAR column takes directly.
+        "CREATE TABLE heap (id BIGINT, title CLOB)",
         f"INSERT INTO ads VALUES {', '.join(map(repr, STORED))}",
     )
 
@@ -50,8 +51,24 @@ def test_rows_that_a_retried_task_stages_again_arrive_once(spark, url, monkeypat
             save(writer, **options)
 
     monkeypatch.setattr(DataFrameWriter, "save", save_appends_twice)
-    append_jdbc(frame(spark, [(1, "a"), (1, "a")], ROW), url, "heap")
+    JdbcTable(spark, url, "heap").append(frame(spark, [(1, "a"), (1, "a")], ROW), Batch("load", 0))
     assert bag(read_jdbc(spark, url, "heap")) == bag([(1, "a"), (1, "a")])
+    cdc_merge_jdbc(frame(spark, [(1, "u", 1, "a"), (2, "c", 4, "b")], CHANGE), url, "ads", ["id"], "seq")
+    assert bag(read_jdbc(spark, url, "ads")) == bag([(1, "a"), *STORED[1:], (4, "b")])
+
+
+def test_a_merge_updates_in_place_so_other_columns_and_dependent_rows_survive(spark):
+    url = database.create(
+        spark,
+        "CREATE TABLE ads (id BIGINT PRIMARY KEY, title VARCHAR(5), views INT)",
+        "CREATE TABLE bids (ad BIGINT REFERENCES ads ON DELETE CASCADE)",
+        "INSERT INTO ads VALUES (1, 'one', 7), (2, 'two', 7)",
+        "INSERT INTO bids VALUES 1, 2",
+    )
+    changes = frame(spark, [(1, "u", 1, "new"), (2, "d", 2), (3, "c", 2, "again")], CHANGE)
+    cdc_merge_jdbc(changes, url, "ads", ["id"], "seq")
+    assert bag(read_jdbc(spark, url, "ads")) == bag([(1, "new", 7), (2, "again", None)])
+    assert bag(read_jdbc(spark, url, "bids")) == bag([(1,)])
 
 
 @pytest.mark.parametrize(

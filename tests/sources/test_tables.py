@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowtide.operators.merge import DELETE, UPDATE, UPSERT, as_actions
-from rowtide.sources.tables import Archive, Batch, Journal, KeyedTable, Table, open_table
-from tests.helpers import bag, frame, plan
+from rowtide.sources.storage import Folder
+from rowtide.sources.tables import Batch, BucketedTable, KeyedTable, Table, open_table
+from tests.helpers import bag, frame
 
 ROW = "id bigint, value int"
 
@@ -19,6 +20,10 @@ def actions(spark, *steps, row=ROW):
     return as_actions(rows, F.col("kind"), F.col("seq")).drop("kind", "seq")
 
 
+def buckets_of(files):
+    return {Path(file).parent.name for file in files}
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return Table(spark, f"{tmp_path}/table", ROW)
@@ -40,7 +45,24 @@ def test_each_writer_commits_a_batch_once(spark, table):
     for no, batch in enumerate(deliveries):
         table.append(frame(spark, [(no, 0)], ROW), batch)
     assert bag(table.read(), "id") == bag([(0,), (3,), (4,), (5,)])
-    assert bag(table.read(table.before(Batch("b", 0))), "id") == bag([(0,)])
+    assert bag(table.read(since=2), "id") == bag([(4,), (5,)])
+
+
+def test_an_append_lists_no_earlier_commit_and_an_empty_one_leaves_nothing(
+    spark, tmp_path, table, monkeypatch
+):
+    for listing in ("matches", "last_match"):
+        monkeypatch.delattr(Folder, listing)
+    for number, rows in enumerate([[(1, 1)], [], [(2, 2)], [(3, 3)]]):
+        table.append(frame(spark, rows, ROW), Batch("stream", number))
+    assert table.latest().number == 3 and not list((tmp_path / "table/_staging").iterdir())
+    assert len({record.stat().st_size for record in tmp_path.rglob("_commit.json")}) == 1
+
+
+def test_an_append_may_not_change_the_type_of_a_column(spark, table):
+    table.append(frame(spark, [(1, 1)], ROW))
+    with pytest.raises(ValueError, match="other types"):
+        table.append(frame(spark, [(1, "one")], "id bigint, value string"))
 
 
 def test_a_failed_write_leaves_no_trace(spark, table):
@@ -82,14 +104,13 @@ def test_replacing_disturbs_neither_the_dump_nor_an_earlier_reader(spark, tmp_pa
 
 
 def test_archiving_again_replaces_only_the_partitions_that_get_rows(spark, tmp_path):
-    archive, schema = Archive(spark, str(tmp_path), ["day"]), "day int, value string"
+    archive, schema = BucketedTable(spark, str(tmp_path), "day"), "day int, value string"
     first = [(1, "kept"), (2, "old"), (None, "old")]
-    archive.append(frame(spark, first, schema))
-    earlier = archive.latest()
-    archive.append(frame(spark, [(2, "new"), (None, "new")], schema))
+    archive.overwrite(frame(spark, first, schema))
+    earlier = archive.read()
+    archive.overwrite(frame(spark, [(2, "new"), (None, "new")], schema))
     assert bag(archive.read()) == bag([(1, "kept"), (2, "new"), (None, "new")])
-    assert bag(archive.read(earlier)) == bag(first)
-    assert bag(spark.read.parquet(*archive.superseded_folders())) == bag([("old",), ("old",)])
+    assert bag(earlier) == bag(first)
 
 
 def test_merges_may_come_twice_and_out_of_order(spark, keyed):
@@ -106,11 +127,13 @@ def test_merges_may_come_twice_and_out_of_order(spark, keyed):
     assert bag(keyed.read()) == bag(expected.items())
 
 
-def test_a_small_merge_neither_rewrites_nor_shuffles_a_large_table(spark, keyed):
+def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"], bucket="id div 10000")
     keyed.replace(spark.range(50_000).selectExpr("id", "hash(id) AS value"))
+    before = set(keyed.read().inputFiles())
     keyed.merge(actions(spark, (UPDATE, 1, 0, 5), (DELETE, 2, 1), (UPDATE, 3, -1, 5)))
-    assert keyed.added_by(keyed.latest()).count() == 3
-    assert "BroadcastHashJoin LeftAnti" in plan(keyed.read())
+    assert buckets_of(before ^ set(keyed.read().inputFiles())) == {"_bucket=0"}
+    assert buckets_of(keyed.read_for(spark.range(30_000, 30_002)).inputFiles()) == {"_bucket=3"}
     assert bag(keyed.read(seq_as="seq").where("id < 2")) == bag([(0, 5, 1)])
     assert keyed.read().count() == 49_999
 
@@ -121,35 +144,13 @@ def test_a_null_key_is_a_key_like_any_other(spark, keyed):
     assert bag(keyed.read().where("id IS NULL")) == bag([(None, 5)])
 
 
-def test_piled_up_merges_are_combined_without_rewriting_a_large_table(spark, keyed, monkeypatch):
-    monkeypatch.setattr(Journal, "MAX_PARTS", 3)
-    keyed.replace(spark.range(50_000).selectExpr("id", "hash(id) AS value"))
-    for seq in range(4):
-        keyed.merge(actions(spark, (DELETE, seq, seq)))
-    assert keyed.latest().parts == [1, 6, 7] and keyed.read().count() == 49_996
-    superseded = {Path(folder).name for folder in keyed.superseded_folders()}
-    assert len(superseded) == 4
-    assert not superseded & {Path(file).parent.name for file in keyed.read().inputFiles()}
-
-
-def test_a_journal_takes_in_a_dump_that_it_has_outgrown(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Journal, "MAX_PARTS", 2)
-    frame(spark, [(0, 0)], ROW).write.parquet(f"{tmp_path}/dump")
-    journal = Journal(spark, f"{tmp_path}/journal").start_from(f"{tmp_path}/dump")
-    for number in (1, 2, 3, 3):
-        journal.append(frame(spark, [(number, 0)], ROW), Batch("stream", number))
-    assert journal.latest().seed is None and len(journal.latest().parts) == 2
-    assert bag(journal.added_by(journal.latest()), "id") == bag([(3,)])
-    assert bag(journal.read(journal.before(Batch("stream", 3))), "id") == bag([(0,), (1,), (2,)])
-
-
-def test_narrowing_a_keyed_table_happens_before_its_merges_are_folded(spark, keyed):
-    for seq in range(2):
-        keyed.merge(actions(spark, (UPSERT, seq, 1, seq), (UPSERT, seq, 2, seq)))
-    narrowed = keyed.read_for(spark.range(1, 2))
-    outline = plan(narrowed).partition("\n\n")[0]
-    assert outline.index("+- Exchange") < outline.index("LeftSemi")
-    assert bag(narrowed) == bag([(1, 1)])
+def test_columns_that_actions_do_not_carry_last_as_long_as_their_row(spark, keyed):
+    keyed.replace(frame(spark, [(id, 0, "own") for id in range(4)], f"{ROW}, note string"))
+    first = [(UPSERT, 1, 0, 1), (DELETE, 2, 1), (UPSERT, 3, 1, 1), (DELETE, 4, 2)]
+    for steps in (first, [(UPDATE, 5, 0, 2), (UPSERT, 6, 2, 2), (UPSERT, 7, 9, 2)], first):
+        keyed.merge(actions(spark, *steps))
+    expected = [(0, 2, "own"), (1, 1, None), (2, 2, None), (3, 0, "own"), (9, 2, None)]
+    assert bag(keyed.read()) == bag(expected)
 
 
 def test_merges_may_add_and_widen_columns(spark, keyed):

@@ -7,7 +7,7 @@ from rowtide.sources import topics
 from rowtide.sources.tables import Batch
 from rowtide.sources.topics import Topic
 from rowtide.streaming.runner import write_parquet_stream
-from tests.helpers import at, bag, frame
+from tests.helpers import at, bag, frame, plan
 
 
 def messages(spark, positions, key="NULL"):
@@ -67,6 +67,15 @@ def test_rows_for_kafka_leave_in_the_order_of_their_positions(spark):
     assert [row.value for row in sent.collect()] == [b"1", b"2", b"3"]
 
 
+def test_kafka_places_messages_itself_and_unordered_ones_are_not_shuffled(spark):
+    keyed = messages(spark, [3, 1, 2], key="7").withColumn("topic", F.lit("ads"))
+    assert topics.to_kafka(keyed).collect() == [("ads", b"7", value) for value in (b"1", b"2", b"3")]
+    for unordered in (topics.to_kafka(keyed, ordered=False), topics.to_kafka(keyed.drop("msg_key"))):
+        assert "Exchange" not in plan(unordered)
+    unknown_width = Topic("kafka://one.invalid:9092", "ads")
+    assert topics.kafka_read_options(unknown_width, 1, {1: 40})["startingOffsets"] == "earliest"
+
+
 def test_rows_from_kafka_become_records_with_utc_times(spark):
     received = spark.sql(
         "SELECT binary('k') AS key, binary('v') AS value, 'ads' AS topic, 2 AS partition, "

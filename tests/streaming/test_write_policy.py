@@ -5,14 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.sources.tables import Batch, Table
-from rowtide.sources.topics import Topic
+from rowtide.sources.topics import RECORD, Topic
 from rowtide.streaming.write_policy import (
     AdaptiveWriter,
     FlushPolicy,
     spread_for_sink,
+    store_topic,
     write_rolling_files,
 )
-from tests.helpers import Inbox, at, bag, crashing_after, frame
+from tests.helpers import Inbox, at, bag, crashing_after, frame, records
 
 SCHEMA = "no int, time timestamp_ntz"
 POLICY = FlushPolicy(
@@ -75,14 +76,38 @@ def test_flushes_grow_wider_while_the_sink_keeps_up_and_shrink_when_it_lags(spar
     # Start and end of each flush: the first is quick, the second takes twice the interval.
     readings = itertools.chain([0, 1, 0, 20], itertools.cycle([0, 10]))
     table = Table(spark, f"{tmp_path}/out")
-    AdaptiveWriter(table, "time", POLICY, lambda: next(readings))(surge, Batch("query", 0))
+    AdaptiveWriter(table, ["time"], POLICY, lambda: next(readings)).write(surge, Batch("query", 0))
     assert flushes(table) == [(100, 1), (400, 3), (200, 2), (200, 2), (100, 1)]
 
 
 def test_an_interrupted_surge_is_finished_without_repeats(spark, tmp_path, surge):
     table = Table(spark, f"{tmp_path}/out")
     with crashing_after(table, "append"):
-        AdaptiveWriter(table, "time", POLICY)(surge, Batch("query", 0))
+        AdaptiveWriter(table, ["time"], POLICY).write(surge, Batch("query", 0))
     for _ in range(2):
-        AdaptiveWriter(table, "time", FlushPolicy())(surge, Batch("query", 0))
+        AdaptiveWriter(table, ["time"], FlushPolicy()).write(surge, Batch("query", 0))
     assert bag(table.read(), "no", "time") == bag(surge)
+
+
+def test_a_flush_has_its_planned_size_however_large_the_backlog(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/out")
+    with crashing_after(table, "append"):
+        AdaptiveWriter(table, ["id"], POLICY).write(spark.range(500_000), Batch("query", 0))
+    assert bag(table.read(), "id") == bag(zip(range(100)))
+
+
+def test_intake_rises_with_a_quick_sink_and_falls_with_a_slow_one(spark, tmp_path, monkeypatch):
+    files = [records([b"x"] * 50, first=50 * no) for no in range(12)]
+    topic = Topic(Inbox(spark, tmp_path / "topic", RECORD).deliver(*files).path)
+    intake, write = [], AdaptiveWriter.write
+
+    def write_and_count(writer, rows, batch):
+        intake[batch.number :] = [write(writer, rows, batch)]
+        return intake[-1]
+
+    monkeypatch.setattr(AdaptiveWriter, "write", write_and_count)
+    # Start and end of each flush: two are quick, and the others take four intervals.
+    readings = itertools.chain([0, 0, 0, 0], itertools.cycle([0, 40]))
+    table = store_topic(spark, topic, f"{tmp_path}/out", f"{tmp_path}/c", POLICY, stopwatch=lambda: next(readings))
+    assert intake[:6] == [50, 50, 200, 200, 50, 50]
+    assert bag(table.read(), "msg_offset") == bag(zip(range(50 * len(files))))

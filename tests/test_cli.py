@@ -57,13 +57,6 @@ def test_replicate_by_source_position_ignores_a_change_that_is_sent_again(spark,
     assert bag(open_table(spark, f"{tmp_path}/out").read(), "id", "price") == bag([(1, 2)])
 
 
-def test_superseded(spark, tmp_path, run, capsys):
-    for _ in range(3):
-        Table(spark, f"{tmp_path}/table").replace(spark.range(1))
-    run("superseded --target +table")
-    assert capsys.readouterr().out == f"{tmp_path}/table/commit_no=000000001\n"
-
-
 def test_capture(spark, tmp_path, run):
     run(
         "capture --log @ad_binlog --tables market.ads outlet.ads --prefix cdc",
@@ -99,13 +92,25 @@ def test_flatten_loads_a_json_collection_into_a_database(spark, tmp_path, run):
     (tmp_path / "docs.json").write_text(json.dumps({"_id": "one", "a": 1, "b": 2, "c": elements}))
     run(
         "flatten --format json --path +docs.json --id-field _id --refused +refused",
-        f"--target flat --jdbc-url {url}",
+        f"--target flat --jdbc-url {url} --delivery 1",
     )
     assert bag(read_jdbc(spark, url, "flat")) == bag([(1, 2, "x", 1), (1, 2, None, None)])
     refused = Table(spark, f"{tmp_path}/refused").read()
     assert bag(refused, "object_id", "violations") == bag([("one", "c_c2_out_of_range")])
 
 
+def test_flatten_infers_the_schema_for_a_chosen_array_and_keeps_mixed_types(spark, tmp_path, run):
+    lines = [{"who": {"n": 1}, "v": 1, "tags": ["a", {"k": 2}]}, {"v": "x", "tags": [3]}, {"v": 2}]
+    (tmp_path / "docs.json").write_text("\n".join(map(json.dumps, lines)))
+    run("flatten --format json --path +docs.json --array tags --target +tags")
+    stored = Table(spark, f"{tmp_path}/tags").read()
+    assert bag(stored.selectExpr("who.n", "to_json(v)", "tags_k", "to_json(tags)")) == bag(
+        [(1, "1", None, '"a"'), (1, "1", 2, None), (None, '"x"', None, "3")]
+    )
+    run("flatten --path @nested_docs --array c --target +flat")
+    assert Table(spark, f"{tmp_path}/flat").read().columns == ["object_id", "a", "b", "c_c1", "c_c2"]
+
+
 def test_flatten_export(spark, tmp_path, run):
     (tmp_path / "export.jsonl").write_text('\n{"a": 1, "b": 10, "c": [{"c2": 3}]}\n')
     run("flatten-export --export +export.jsonl --output +flat --format orc --set-aside +aside")
