@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 
 class Words(NamedTuple):

@@ -30,8 +30,8 @@ def find_near_duplicates(
     docs: DataFrame,
     words: int = 5,
     similarity: float = 0.8,
-    block_places: int = 512,
-    bucket_shingles: int = 2_000_000,
+    block_places: int = 256,
+    bucket_shingles: int = 1_000_000,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have at least the given Jaccard similarity.
 

@@ -32,7 +32,7 @@ SHINGLE_SET = "row bigint, size bigint, shared binary, prefix array<bigint>"
 
 
 def shingle_sets(
-    texts: DataFrame, words: int, threshold: Fraction, bucket_shingles: int = 2_000_000
+    texts: DataFrame, words: int, threshold: Fraction, bucket_shingles: int
 ) -> DataFrame:
     """Describe the set of each unique ``row`` whose non-null ``text`` has a word.
 
@@ -140,17 +140,17 @@ def _pack(address: np.ndarray, buckets: int, rows: np.ndarray, tokens: np.ndarra
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     bucket, rows, tokens = bucket[order], rows[order], tokens[order]
     parcels = list(batches.runs(bucket))
-    return pa.table(
-        {
-            "bucket": pa.array([int(bucket[run.start]) for run in parcels], pa.int32()),
-            "rows": pa.array([rows[run].tobytes() for run in parcels], pa.binary()),
-            "tokens": pa.array([tokens[run].tobytes() for run in parcels], pa.binary()),
-        }
-    )
+    columns = {"bucket": pa.array([int(bucket[run.start]) for run in parcels], pa.int32())}
+    # All first bytes are stored, then all second ones and so on, so the high bytes compress away.
+    for name, values in (("rows", rows), ("tokens", tokens)):
+        planes = values.view(np.uint8).reshape(-1, 8)
+        columns[name] = pa.array([planes[run].T.tobytes() for run in parcels], pa.binary())
+    return pa.table(columns)
 
 
 def _unpack(parcels: pa.Table) -> list[np.ndarray]:
-    return [
-        np.frombuffer(bytearray().join(parcels[name].to_pylist()), np.int64)
-        for name in ("rows", "tokens")
-    ]
+    def numbers(name: str) -> np.ndarray:
+        planes = [np.frombuffer(each.as_buffer(), np.uint8).reshape(8, -1) for each in parcels[name]]
+        return np.ascontiguousarray(np.hstack(planes).T).view(np.int64).ravel()
+
+    return [numbers("rows"), numbers("tokens")]
