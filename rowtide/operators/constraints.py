@@ -56,7 +56,9 @@ def _with_defaults(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
 
 def mark_violations(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
     """Fill in defaults and add ``violations``, such as ``title_null,seller_too_long``, or null."""
-    labels = [F.when(check.broken, f"{check.column}_{check.reason}") for check in _conditions(rules)]
+    labels = [
+        F.when(check.broken, f"{check.column}_{check.reason}") for check in _conditions(rules)
+    ]
     violations = F.nullif(F.concat_ws(",", *labels), F.lit(""))
     return _with_defaults(rows, rules).withColumn("violations", violations)
 

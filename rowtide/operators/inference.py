@@ -88,7 +88,10 @@ def _all_values(document: Column, depth: Column, spell: Reader, kind: Reader) ->
 
 
 def profile_paths(
-    lines: DataFrame, column: str, spell: Reader = lambda name: name, kind: Reader = json_values.kind
+    lines: DataFrame,
+    column: str,
+    spell: Reader = lambda name: name,
+    kind: Reader = json_values.kind,
 ) -> DataFrame:
     """Count the ``occurrences`` and ``documents`` of each ``path`` and ``json_type``.
 
@@ -173,7 +176,7 @@ def infer_shape(lines: DataFrame, column: str) -> InferredShape:
 def explode_inferred(
     lines: DataFrame, column: str, array: str, keep: Sequence[str], shape: InferredShape
 ) -> DataFrame:
-    """One row for each element of the field ``array``, in the JSON objects that have an array there.
+    """One row for each element of the field ``array``, in the JSON objects where it is an array.
 
     Beside ``keep`` and ``element_no``, a row has its document's other fields, the fields of an
     object element as ``<array>_<field>``, and any other element as ``<array>``. Deeper values stay
@@ -181,8 +184,15 @@ def explode_inferred(
     """
     items = shape.fields.get(array, InferredShape()).items or InferredShape()
     document, element = F.col("_json"), F.col("_element")
-    parents = [(name, json_values.field(document, name), part) for name, part in shape.fields.items() if name != array]
-    children = [(f"{array}_{name}", json_values.field(element, name), part) for name, part in items.fields.items()]
+    parents = [
+        (name, json_values.field(document, name), part)
+        for name, part in shape.fields.items()
+        if name != array
+    ]
+    children = [
+        (f"{array}_{name}", json_values.field(element, name), part)
+        for name, part in items.fields.items()
+    ]
     if items.scalars or "array" in items.containers:
         others = replace(items, fields={}, containers=items.containers - {"object"})
         children.append((array, F.when(~json_values.is_object(element), element), others))
@@ -193,7 +203,8 @@ def explode_inferred(
         metadata = {ELEMENT_NAME: name} if index >= len(parents) else {}
         columns.append(json_values.read(value, part.lossless()).alias(names[-1], metadata=metadata))
     elements = F.posexplode(json_values.elements(json_values.field(document, array)))
-    exploded = parse_json(lines, column, "_json").select(*keep, document, elements.alias("_at", "_element"))
+    parsed = parse_json(lines, column, "_json")
+    exploded = parsed.select(*keep, document, elements.alias("_at", "_element"))
     return exploded.select(*keep, (F.col("_at") + 1).alias("element_no"), *columns)
 
 

@@ -27,7 +27,7 @@ def flatten_struct(rows: DataFrame, column: str, sep: str = "_") -> DataFrame:
 
 
 def flatten_array(rows: DataFrame, column: str, position: str | None = None) -> DataFrame:
-    """One flat row per element of an array. A struct's fields are lifted, as nulls if it is null."""
+    """One flat row per element of an array. A struct's fields are lifted, even if it is null."""
     exploded = explode_array(rows, column, position)
     has_fields = isinstance(exploded.schema[column].dataType, StructType)
     return flatten_struct(exploded, column) if has_fields else exploded

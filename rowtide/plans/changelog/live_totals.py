@@ -40,14 +40,14 @@ def seller_totals(ads: DataFrame) -> DataFrame:
 
 
 def _moved_totals(actions: DataFrame, holdings: KeyedTable, totals: KeyedTable) -> DataFrame:
-    """The totals of the sellers that actions affect, by signed differences, and if ``top_is_lost``."""
+    """The affected sellers' totals, moved by signed differences, and if their ``top_is_lost``."""
     stored = holdings.stored_for(actions)
     before, after = live_rows(stored), live_rows(apply_actions(stored, actions, holdings.keys))
-    moves = materialize(
-        seller_totals(before)
-        .selectExpr("seller", "-live_ads AS live_ads", "-price_total AS price_total", "top_price AS gone")
-        .unionByName(seller_totals(after).withColumnRenamed("top_price", "come"), True)
-    )
+    undone = ["-live_ads AS live_ads", "-price_total AS price_total", "top_price AS gone"]
+    added = seller_totals(after).withColumnRenamed("top_price", "come")
+    taken = seller_totals(before).selectExpr("seller", *undone)
+    moves = materialize(taken.unionByName(added, allowMissingColumns=True))
+    is_lost = "max(gone) = max(held) AND coalesce(max(come) < max(held), true)"
     earlier = totals.read_for(moves).withColumnRenamed("top_price", "held")
     return (
         moves.unionByName(earlier, allowMissingColumns=True)
@@ -56,7 +56,7 @@ def _moved_totals(actions: DataFrame, holdings: KeyedTable, totals: KeyedTable)
             F.sum("live_ads").alias("live_ads"),
             F.sum("price_total").alias("price_total"),
             F.expr("greatest(max(held), max(come)) AS top_price"),
-            F.expr("(max(gone) = max(held) AND nvl(max(come) < max(held), true)) IS TRUE AS top_is_lost"),
+            F.expr(f"({is_lost}) IS TRUE AS top_is_lost"),
         )
     )
 

@@ -76,7 +76,7 @@ def element_cells(flat: DataFrame) -> DataFrame:
     Strings, integers and booleans are given as text in ``value``, and anything else as null.
     """
     cells = [
-        F.struct(F.lit(column.metadata[ELEMENT_NAME]).alias("name"), _as_variant(column).alias("json"))
+        F.struct(F.lit(column.metadata[ELEMENT_NAME]), _as_variant(column).alias("json"))
         for column in flat.schema
         if ELEMENT_NAME in column.metadata
     ]

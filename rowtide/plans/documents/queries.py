@@ -217,5 +217,6 @@ def flatten_chosen_array(spark: SparkSession, data_dir: str, arrays: str = "c,ta
     for array in arrays.split(","):
         target = Table(spark, run_folder(spark, "flat"))
         exports.flatten_on(lines, array, target, shape=shape)
-        cells.append(exports.element_cells(target.read()).select(F.lit(array).alias("array_column"), "*"))
+        stored = exports.element_cells(target.read())
+        cells.append(stored.select(F.lit(array).alias("array_column"), "*"))
     return reduce(DataFrame.union, cells)

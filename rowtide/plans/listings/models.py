@@ -53,11 +53,12 @@ def _on_grid(value: Column) -> Column:
 def _price_terms() -> Column:
     """The hashes of a listing's product and of each word of its description."""
     product = F.concat(F.lit("product="), F.coalesce(F.lower(F.trim("product")), F.lit("")))
-    return F.transform(F.array_append(_words("description"), product), lambda term: F.xxhash64(term))
+    terms = F.array_append(_words("description"), product)
+    return F.transform(terms, lambda term: F.xxhash64(term))
 
 
 def _ridge_weights(examples: DataFrame, steps: int) -> DataFrame:
-    """Each ``term``'s ``weight``, such that those of an example's ``terms`` add up to its ``label``.
+    """A ``weight`` for each ``term``, so that an example's ``terms`` add up to its ``label``.
 
     This is the method of conjugate gradients, scaled by each term's number of examples. Its vectors
     are columns of a table of terms, so there is no limit to them, and each step is one join.
@@ -69,12 +70,13 @@ def _ridge_weights(examples: DataFrame, steps: int) -> DataFrame:
     numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
     cells = numbered.select("example", "label", F.explode("terms").alias("term"))
     scaled = F.col("residual") / (F.col("examples") + RIDGE_PENALTY)
-    sums = cells.groupBy("term").agg(F.count("*").alias("examples"), F.sum("label").alias("residual"))
+    residual = F.sum("label").alias("residual")
+    sums = cells.groupBy("term").agg(F.count("*").alias("examples"), residual)
     terms = materialize(sums.withColumns({"weight": F.lit(0.0), "direction": _on_grid(scaled)}))
     count, unexplained = terms.count(), total(terms, scaled * F.col("residual"))
     for _ in range(steps):
         effects = (
-            lookup_few(cells, terms.select("term", "direction"), ["term"], ["example"], "inner", count)
+            lookup_few(cells, terms, ["term"], ["example"], "inner", count)
             .groupBy("example")
             .agg(F.sum("direction").alias("shift"), F.collect_list("term").alias("terms"))
             .select(F.explode("terms").alias("term"), "shift")
@@ -95,7 +97,7 @@ def _ridge_weights(examples: DataFrame, steps: int) -> DataFrame:
 
 
 def predict_prices(training: DataFrame, listings: DataFrame, steps: int = 10) -> DataFrame:
-    """The ``arrival_no`` and ``predicted_price`` of listings, learnt from rows with a positive price.
+    """Each listing's ``arrival_no`` and ``predicted_price``, learnt from the positive prices.
 
     The product and each word of the description, however rare, multiply the price by a factor of
     their own. This is a ridge regression on the logarithm, approached in ``steps`` passes.

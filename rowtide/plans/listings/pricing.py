@@ -89,10 +89,10 @@ def price_topic(
         listings.note({"topic": topic.name})
     record = F.when(F.isnotnull("reason"), F.struct(*RECORD_COLUMNS)).alias("record")
     typed = stream_parquet(spark, listings.folder.path, f"{usable.toDDL()}, commit_no bigint")
-    stages = {
-        "decoding": batch_sink(judged.select(*LISTING_FIELDS, "reason", record), sort_out, interval),
-        "pricing": csv_sink(price_closed_windows(typed, size, delay), output, interval, max_rows_per_file),
-    }
+    decoding = batch_sink(judged.select(*LISTING_FIELDS, "reason", record), sort_out, interval)
+    windows = price_closed_windows(typed, size, delay)
+    pricing = csv_sink(windows, output, interval, max_rows_per_file)
+    stages = {"decoding": decoding, "pricing": pricing}
     run_in_series(spark, stages, checkpoint, live=interval is not None)
 
 

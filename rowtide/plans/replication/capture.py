@@ -67,9 +67,10 @@ def log_messages(log: DataFrame) -> DataFrame:
 def _unpublished(rows: DataFrame, lowest: int, broker: Topic) -> DataFrame:
     """The log rows, from position ``lowest`` on, that a folder topic doesn't hold yet."""
     # A record's offset is never below its log position, so older files are skipped unread.
-    recent = scan_topic(rows.sparkSession, Topic(broker.location)).where(F.col("msg_offset") >= lowest)
+    recent = scan_topic(rows.sparkSession, Topic(broker.location)).where(f"msg_offset >= {lowest}")
     position = "try_cast(get_json_object(string(msg_value), '$.payload.source.pos') AS bigint)"
-    return rows.join(recent.selectExpr("topic", f"{position} AS log_pos"), ["topic", "log_pos"], "left_anti")
+    published = recent.selectExpr("topic", f"{position} AS log_pos")
+    return rows.join(published, ["topic", "log_pos"], "left_anti")
 
 
 def _log_publisher(
@@ -90,7 +91,8 @@ def _log_publisher(
             return
         reached = progress.latest().notes.get("log_pos", lowest - 1)
         fresh = rows if lowest > reached or broker.on_kafka else _unpublished(rows, lowest, broker)
-        producer.send(log_messages(fresh).select("topic", "msg_key", "msg_value", "position"), batch)
+        messages = log_messages(fresh).select("topic", "msg_key", "msg_value", "position")
+        producer.send(messages, batch)
         progress.note({"log_pos": max(highest, reached)})
 
     return batch_sink(routed.drop("txn_id"), publish, interval)

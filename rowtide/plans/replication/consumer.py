@@ -65,7 +65,7 @@ class ConsumerGroup:
         return committed_offsets(self.offsets.read(), self.name, self.topic)
 
     def taken_over(self, checkpoint: str) -> dict[int, int]:
-        """The offsets as they were when a checkpoint's query first started. It always reads from those."""
+        """The offsets when a checkpoint's query first started, which it reads from ever after."""
         takeover = Table(self.offsets.spark, f"{checkpoint}/takeover")
         if not takeover.latest().number:
             takeover.note({"offsets": list(self.committed().items())})
@@ -88,18 +88,20 @@ class ConsumerGroup:
             ahead[no] = before + count, max(end, highest + 1)
         ends = {no: end for no, (_, end) in ahead.items()}
         if not topic.on_kafka:
-            spanned = scan_topic(records.sparkSession, topic).where(from_offsets(committed) & ~from_offsets(ends))
+            is_spanned = from_offsets(committed) & ~from_offsets(ends)
+            spanned = scan_topic(records.sparkSession, topic).where(is_spanned)
             held = dict(spanned.groupBy("partition_no").count().collect())
             ends = {no: end for no, end in ends.items() if held.get(no, 0) <= ahead[no][0]}
 
-        listed = json.dumps([{"partition_no": no, "next_offset": end} for no, end in ends.items()])
-        moved = self.offsets.spark.range(1).select(
-            F.lit(self.name).alias("group_name"),
-            F.lit(self.topic).alias("topic"),
-            F.inline(F.from_json(F.lit(listed), "array<struct<partition_no int, next_offset bigint>>")),
-        )
         waiting = [(no, *progress) for no, progress in ahead.items() if no not in ends]
-        self.offsets.merge(as_actions(moved, UPSERT, F.col("next_offset")), batch, {batch.writer: waiting})
+        self.offsets.merge(self._moves(ends), batch, {batch.writer: waiting})
+
+    def _moves(self, ends: Mapping[int, int]) -> DataFrame:
+        listed = json.dumps([{"partition_no": no, "next_offset": end} for no, end in ends.items()])
+        entries = F.from_json(F.lit(listed), "array<struct<partition_no int, next_offset bigint>>")
+        names = {"group_name": F.lit(self.name), "topic": F.lit(self.topic)}
+        moved = self.offsets.spark.range(1).select(F.inline(entries)).withColumns(names)
+        return as_actions(moved, UPSERT, F.col("next_offset"))
 
 
 @dataclass
@@ -133,7 +135,7 @@ class ChangeConsumer:
     ) -> DataStreamWriter:
         """The writer that consumes a topic."""
         if topic.batch_limit and not topic.on_kafka and not self.target.keeps_sequence:
-            raise ValueError("A folder's files are in no order, so this target can't take a few at a time")
+            raise ValueError("A folder's files are in no order, so this target needs all at once")
         records = read_topic(spark, topic, start)
         screened = cdc_screen(records, self.fields, self.target.keys, self.mode)
         # A batch is cached while it is written, so only rejected records keep their bytes.

@@ -287,7 +287,8 @@ def merge_keeping_target_columns(spark: SparkSession, data_dir: str) -> DataFram
     if not target.latest().number:
         ads, listings = dataset.tables(spark, data_dir, "ads", "listing_events")
         figures = [F.count("*").alias("listings"), F.max("arrived_at").alias("last_listed_at")]
-        target.replace(ads.join(listings.groupBy("id").agg(*figures), "id", "left").fillna({"listings": 0}))
+        listed = listings.groupBy("id").agg(*figures)
+        target.replace(ads.join(listed, "id", "left").fillna({"listings": 0}))
     replicas.catch_up(target, _ad_log(spark, data_dir))
     return target.read()
 
@@ -359,8 +360,9 @@ def continue_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     write_topic(copied, topic, Batch("former producer", 0))
     (reached,) = scan_topic(spark, topic).agg(F.max("log_pos")).first()
     log = _ad_log(spark, data_dir)
-    messages = capture.log_messages(log if reached is None else log.where(F.col("log_pos") > reached))
-    topic_upkeep.continue_topic(messages.select("msg_key", "msg_value", "position", "log_pos"), topic)
+    fresh = log if reached is None else log.where(F.col("log_pos") > reached)
+    messages = capture.log_messages(fresh).select("msg_key", "msg_value", "position", "log_pos")
+    topic_upkeep.continue_topic(messages, topic)
     added = _opened(scan_topic(spark, topic).where("log_pos IS NOT NULL"))
     return topic_upkeep.with_former_partition(added, begun, "msg_offset").selectExpr(
         "source.pos AS log_pos", "key_id", "op", "former_partition", *POSITION

@@ -92,7 +92,7 @@ def merge_net_changes(target: MergeTarget, log: DataFrame, writer: str = "log")
 
 
 def copy_back(replica: DataFrame, source: Table, refused: Table, load_time: datetime) -> None:
-    """Fill a table under the source's stricter rules from the replica, and ``refused`` with the rest."""
+    """Fill a table under the source's stricter rules from the replica. The rest is ``refused``."""
     fitting, unfit = conform_to_table(replica, source_ad_rules(load_time))
     refused.replace(unfit)
     source.replace(fitting)
@@ -187,7 +187,8 @@ def replicate_with_soft_deletes(
     removals = KeyedTable(spark, f"{checkpoint}/removals", keys, bucket=hash_bucket(spark, AD_KEY))
 
     def apply(actions: DataFrame, batch: Batch) -> None:
-        removed = actions.where(F.col(ACTION) == DELETE).selectExpr("id", f"{SEQ} AS removed_pos", "committed_at")
+        deletes = actions.where(F.col(ACTION) == DELETE)
+        removed = deletes.selectExpr("id", f"{SEQ} AS removed_pos", "committed_at")
         removals.merge(as_actions(removed, UPSERT, F.lit(0)), batch)
         with cached(_last_versions(actions, target.read_for(actions))) as versions:
             rows = _with_deleted_at(versions, removals.read_for(versions))

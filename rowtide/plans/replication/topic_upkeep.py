@@ -150,7 +150,8 @@ def continue_topic(messages: DataFrame, topic: Topic) -> None:
     ends = dict(records.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect()) or {0: 0}
     drawn = F.get(F.lit(sorted(ends)), partition_of(F.col("msg_key"), F.col("position"), len(ends)))
     known = with_former_partition(messages, records, "position")
-    placed = materialize(known.select(*messages.columns, F.nvl("former_partition", drawn).alias("partition_no")))
+    home = F.coalesce("former_partition", drawn).alias("partition_no")
+    placed = materialize(known.select(*messages.columns, home))
     numbered = assign_sequence_ids(placed, ["position"], out="msg_offset", within=["partition_no"])
     end = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))[F.col("partition_no")]
     write_topic(numbered.withColumn("msg_offset", F.col("msg_offset") + end), topic)

@@ -63,8 +63,9 @@ class WideningConsumer(ChangeConsumer):
             return F.transform_values("after", lambda _, value: _READERS[column_type](value))
 
         # The fields of one type share one reader, so a column adds little to the plan.
-        typed = compute_once(changes, "after", F.struct(*[read_all(name).alias(name) for name in _READERS]))
-        values = {column: F.col(f"after.{types[0]}")[name] for name, (column, types) in added.items()}
+        by_type = F.struct(*[read_all(name).alias(name) for name in _READERS])
+        typed, after = compute_once(changes, "after", by_type), F.col("after")
+        values = {column: after[types[0]][name] for name, (column, types) in added.items()}
         widened = typed.withColumns(values).drop("after")
         actions = row_actions(widened, self.target.keys, SEQ, self.mode)
         self.target.merge(actions, batch, notes={"added_columns": added})

@@ -164,19 +164,22 @@ class JdbcTable:
 
         action, copy = f"{stage}.{quoted(ACTION)}", quoted("_copy")
         same_row = " AND ".join(f"twin.{name} = {stage}.{name}" for name in map(quoted, identity))
-        is_due = f"NOT EXISTS (SELECT 1 FROM {stage} twin WHERE {same_row} AND twin.{copy} < {stage}.{copy})"
+        twins = f"SELECT 1 FROM {stage} twin WHERE {same_row} AND twin.{copy} < {stage}.{copy}"
+        is_due = f"NOT EXISTS ({twins})"
         if identity == self.keys:
             same_key = " AND ".join(
                 f"{stage}.{quoted(key)} = {self.table}.{stored(key)}" for key in identity
             )
             matching = f"FROM {stage} WHERE {same_key}"
-            yield f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 {matching} AND {quoted('_deleted')} = 1)"
+            was_deleted = f"EXISTS (SELECT 1 {matching} AND {quoted('_deleted')} = 1)"
+            yield f"DELETE FROM {self.table} WHERE {was_deleted}"
             if settings := [
                 f"{stored(name)} = (SELECT {stage}.{quoted(name)} {matching} AND {is_due})"
                 for name in columns
                 if name not in identity
             ]:
-                yield f"UPDATE {self.table} SET {', '.join(settings)} WHERE EXISTS (SELECT 1 {matching})"
+                is_staged = f"EXISTS (SELECT 1 {matching})"
+                yield f"UPDATE {self.table} SET {', '.join(settings)} WHERE {is_staged}"
             is_due += f" AND NOT EXISTS (SELECT 1 FROM {self.table} WHERE {same_key})"
         yield (
             f"INSERT INTO {self.table} ({', '.join(map(stored, columns))}) "

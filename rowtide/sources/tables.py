@@ -58,7 +58,7 @@ class MergeTarget(Protocol):
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: the dump ``seed``, if any, and the commits from ``first`` on or ``buckets``."""
+    """A table's state: any dump ``seed``, and the commits from ``first`` on or its ``buckets``."""
 
     number: int = 0
     seed: str | None = None
@@ -308,14 +308,16 @@ class KeyedTable(BucketedTable):
         last = self.latest()
         if last.includes(batch):
             return
-        retyped = {name: F.col(f"`{name}`").cast(to) for name, to in last.retyped_by(actions).items()}
+        changed_types = last.retyped_by(actions).items()
+        retyped = {name: F.col(f"`{name}`").cast(new_type) for name, new_type in changed_types}
         if not last.number:
             stored = actions.limit(0) if self._schema is None else self.stored().limit(0)
         elif retyped:
             stored = self.stored().withColumns(retyped)
         else:
             stored = self._buckets_of(actions, last)
-        self._write(apply_actions(stored, actions, self.keys), replace(last, seed=None), batch, notes)
+        merged = apply_actions(stored, actions, self.keys)
+        self._write(merged, replace(last, seed=None), batch, notes)
 
     def _buckets_of(self, rows: DataFrame, last: Commit) -> DataFrame:
         """The seed and the stored buckets that any of the rows falls into."""

@@ -49,11 +49,12 @@ def write_rolling_files(
     labelled = stream.withColumns(layout)
     table = Table(stream.sparkSession, path, labelled.schema, ROLLING_LAYOUT)
     by_day = "zeroifnull(unix_date(date(span_start)))"
-    newest = KeyedTable(table.spark, f"{checkpoint}/newest", ["span_start"], ROLLING_COLUMNS, bucket=by_day)
+    key = ["span_start"]
+    newest = KeyedTable(table.spark, f"{checkpoint}/newest", key, ROLLING_COLUMNS, bucket=by_day)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        placed = assign_sequence_ids(rows.drop("file_no"), [order], out="_place", within=["span_start"])
-        placed = lookup_few(placed, newest.read_for(rows), ["span_start"], [order])
+        placed = assign_sequence_ids(rows.drop("file_no"), [order], out="_place", within=key)
+        placed = lookup_few(placed, newest.read_for(rows), key, [order])
         file_no = F.expr(f"CAST(zeroifnull(file_no) + _place DIV {max_rows:d} + 1 AS int)")
         files = placed.withColumn("file_no", file_no).select(*labelled.columns)
         one_task_per_file = files.repartition(shuffle_partitions(table.spark), *ROLLING_LAYOUT)
@@ -147,7 +148,8 @@ class AdaptiveWriter:
         writers = self.policy.writers(until - done, core_count(rows.sparkSession))
         numbered = rows.withColumn("flush_no", F.lit(self.table.latest().number + 1))
         started = self.stopwatch()
-        self.table.append(spread_for_sink(numbered, writers), notes={"batch": batch, "flushed_rows": until})
+        progress = {"batch": batch, "flushed_rows": until}
+        self.table.append(spread_for_sink(numbered, writers), notes=progress)
         seconds = self.stopwatch() - started
         self.flush_rows = self.policy.next_flush_rows(self.flush_rows, until - done, seconds)
 
@@ -184,7 +186,8 @@ def store_topic(
         if not limit / 2 < wanted < limit * 2:
             raise _PaceChanged
         if size and not is_repeat:
-            files = min(limit * writer.flush_rows // size, limit * policy.max_growth, policy.max_files)
+            growth = min(writer.flush_rows / size, policy.max_growth)
+            files = min(int(limit * growth), policy.max_files)
             wanted = writer.flush_rows if topic.on_kafka else max(files, 1)
 
     while True:

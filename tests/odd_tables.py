@@ -198,7 +198,9 @@ class _Maker(random.Random):
         for no in range(30):
             first, low = self.choice(IDS[5:]), self.randrange(4, 12) * 1000
             span = {"first_id": first, "last_id": first + self.choice([-1, 0, 0, 1, 3, 20])}
-            yield {"chunk_no": no, **span, "low_pos": low, "high_pos": self.choice([low, 12_000, None])}
+            yield {
+                "chunk_no": no, **span, "low_pos": low, "high_pos": self.choice([low, 12_000, None])
+            }
 
     def snapshot_rows(self) -> Iterator[Row]:
         for no in range(32):

@@ -25,7 +25,8 @@ def random_value(chance, depth):
 
 def sightings(value, path=None):
     if path is not None:
-        yield path, KINDS.get(type(value)) or ("fraction" if value % 1 or value > 2**63 else "integer")
+        kind = KINDS.get(type(value))
+        yield path, kind or ("fraction" if value % 1 or value > 2**63 else "integer")
     if isinstance(value, dict):
         for name, part in value.items():
             yield from sightings(part, name if path is None else f"{path}.{name}")
@@ -97,7 +98,8 @@ def test_clashing_names_and_rare_types_get_columns_of_their_own(spark):
 def test_wide_numbers_and_fields_that_are_always_null_get_columns(spark):
     documents = [{"n": 1, "gone": None}, {"n": 2}, {"n": 2**63 + 1}, {"n": 1e30}]
     lines = lines_of(spark, [*map(json.dumps, documents), '{"n": 0.12345678901234567891}'])
-    assert bag(inference.flatten_inferred(lines, "text", []), "n", "n_wide", "n_fraction", "gone") == bag(
+    flat = inference.flatten_inferred(lines, "text", [])
+    assert bag(flat, "n", "n_wide", "n_fraction", "gone") == bag(
         [
             (1, None, None, None),
             (2, None, None, None),

@@ -178,7 +178,9 @@ def test_so_it_does_on_odd_tables_and_again_in_the_same_folder(spark, tmp_path,
         (listings.stream_adaptive_write_policy, ["flush_no"]),
     ],
 )
-def test_the_other_jobs_that_write_keep_their_keys_in_a_second_run(spark, tmp_path, odd_dir, query, key):
+def test_the_other_jobs_that_write_keep_their_keys_in_a_second_run(
+    spark, tmp_path, odd_dir, query, key
+):
     with configured(spark, {JOB_FOLDER_SETTING: str(tmp_path)}):
         first, second = (bag(query(spark, odd_dir), *key) for _ in range(2))
     assert first == second and set(first.values()) == {1}

@@ -95,7 +95,9 @@ def test_a_topic_is_replicated_into_a_relational_table(spark, tmp_path, messages
     with pytest.raises(ValueError, match="in no order"):
         replicate_topic(spark, Topic(messages.path, batch_limit=1), target, quarantine, checkpoint)
     for delivery in deliveries:
-        replicate_topic(spark, Topic(messages.deliver(delivery).path), target, quarantine, checkpoint)
+        replicate_topic(
+            spark, Topic(messages.deliver(delivery).path), target, quarantine, checkpoint
+        )
     stored = target.read().withColumn("created_at", F.col("created_at").cast("string"))
     assert bag(stored) == bag([(3, None, None, 7, "Shop", "2026-01-02 03:04:05")])
 
@@ -345,17 +347,24 @@ def test_a_message_with_a_thousand_new_fields_and_a_wide_integer_loses_nothing(
 
 def test_a_mended_message_keeps_the_rest_of_its_envelope(spark, tmp_path):
     written = ["2026-01-02 03:04:05", "2026-01-02T03:04:05.678Z", "2026-01-02 03:04:05.678"]
-    sent = [{"schema": {"v": 1}, "payload": {"op": "c", "after": ad(1, created_at=time)}} for time in written]
+    sent = [
+        {"schema": {"v": 1}, "payload": {"op": "c", "after": ad(1, created_at=time)}}
+        for time in written
+    ]
     retries = Topic(f"{tmp_path}/broker", "retry")
-    topic_upkeep.repair(frame(spark, records(json.dumps(each).encode() for each in sent), RECORD), retries)
+    topic_upkeep.repair(
+        frame(spark, records(json.dumps(each).encode() for each in sent), RECORD), retries
+    )
     mended = {"schema": {"v": 1}, "payload": {"op": "c", "after": ad(1)}}
-    assert [json.loads(row.msg_value) for row in scan_topic(spark, retries).collect()] == [mended] * 2
+    retried = [json.loads(row.msg_value) for row in scan_topic(spark, retries).collect()]
+    assert retried == [mended] * 2
 
 
 def test_chunks_and_changes_may_come_in_any_order_and_across_a_crash(spark, tmp_path, odd_dir, log):
     chunks, rows = dataset.tables(spark, odd_dir, "snapshot_chunks", "snapshot_rows")
     inbox = Inbox(spark, tmp_path / "chunks", SNAPSHOT_CHUNK).deliver([])
-    streams = inbox.deliver_in_pieces(chunks, "chunk_no", [1, 2, 0]).stream(), row_log.of_table(log.stream())
+    inbox.deliver_in_pieces(chunks, "chunk_no", [1, 2, 0])
+    streams = inbox.stream(), row_log.of_table(log.stream())
     target = KeyedTable(spark, f"{tmp_path}/copy", AD_KEY, snapshots.COPY_SCHEMA)
 
     def run():
@@ -370,8 +379,9 @@ def test_chunks_and_changes_may_come_in_any_order_and_across_a_crash(spark, tmp_
 
 def test_a_continued_topic_keeps_keys_in_their_partitions_and_leaves_no_gap(spark, tables_dir):
     ends, homes = defaultdict(int), {}
-    for record in dataset.table(spark, tables_dir, "change_topic").orderBy("msg_offset", "partition_no").collect():
-        ends[record.partition_no], homes[record.msg_key] = record.msg_offset + 1, record.partition_no
+    begun = dataset.table(spark, tables_dir, "change_topic").orderBy("msg_offset", "partition_no")
+    for partition, offset, key, *_ in begun.collect():
+        ends[partition], homes[key] = offset + 1, partition
     former, partitions = dict(homes), set(ends)
     added = queries.continue_change_topic(spark, tables_dir)
     for row in added.orderBy("log_pos").collect():

@@ -53,7 +53,9 @@ def test_rows_that_a_retried_task_stages_again_arrive_once(spark, url, monkeypat
     monkeypatch.setattr(DataFrameWriter, "save", save_appends_twice)
     JdbcTable(spark, url, "heap").append(frame(spark, [(1, "a"), (1, "a")], ROW), Batch("load", 0))
     assert bag(read_jdbc(spark, url, "heap")) == bag([(1, "a"), (1, "a")])
-    cdc_merge_jdbc(frame(spark, [(1, "u", 1, "a"), (2, "c", 4, "b")], CHANGE), url, "ads", ["id"], "seq")
+    cdc_merge_jdbc(
+        frame(spark, [(1, "u", 1, "a"), (2, "c", 4, "b")], CHANGE), url, "ads", ["id"], "seq"
+    )
     assert bag(read_jdbc(spark, url, "ads")) == bag([(1, "a"), *STORED[1:], (4, "b")])
 
 

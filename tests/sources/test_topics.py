@@ -69,9 +69,9 @@ def test_rows_for_kafka_leave_in_the_order_of_their_positions(spark):
 
 def test_kafka_places_messages_itself_and_unordered_ones_are_not_shuffled(spark):
     keyed = messages(spark, [3, 1, 2], key="7").withColumn("topic", F.lit("ads"))
-    assert topics.to_kafka(keyed).collect() == [("ads", b"7", value) for value in (b"1", b"2", b"3")]
-    for unordered in (topics.to_kafka(keyed, ordered=False), topics.to_kafka(keyed.drop("msg_key"))):
-        assert "Exchange" not in plan(unordered)
+    assert topics.to_kafka(keyed).collect() == [("ads", b"7", b"%d" % no) for no in (1, 2, 3)]
+    assert "Exchange" not in plan(topics.to_kafka(keyed, ordered=False))
+    assert "Exchange" not in plan(topics.to_kafka(keyed.drop("msg_key")))
     unknown_width = Topic("kafka://one.invalid:9092", "ads")
     assert topics.kafka_read_options(unknown_width, 1, {1: 40})["startingOffsets"] == "earliest"
 

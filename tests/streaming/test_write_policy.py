@@ -108,6 +108,8 @@ def test_intake_rises_with_a_quick_sink_and_falls_with_a_slow_one(spark, tmp_pat
     monkeypatch.setattr(AdaptiveWriter, "write", write_and_count)
     # Start and end of each flush: two are quick, and the others take four intervals.
     readings = itertools.chain([0, 0, 0, 0], itertools.cycle([0, 40]))
-    table = store_topic(spark, topic, f"{tmp_path}/out", f"{tmp_path}/c", POLICY, stopwatch=lambda: next(readings))
+    table = store_topic(
+        spark, topic, f"{tmp_path}/out", f"{tmp_path}/c", POLICY, stopwatch=lambda: next(readings)
+    )
     assert intake[:6] == [50, 50, 200, 200, 50, 50]
     assert bag(table.read(), "msg_offset") == bag(zip(range(50 * len(files))))

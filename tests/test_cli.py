@@ -108,7 +108,8 @@ def test_flatten_infers_the_schema_for_a_chosen_array_and_keeps_mixed_types(spar
         [(1, "1", None, '"a"'), (1, "1", 2, None), (None, '"x"', None, "3")]
     )
     run("flatten --path @nested_docs --array c --target +flat")
-    assert Table(spark, f"{tmp_path}/flat").read().columns == ["object_id", "a", "b", "c_c1", "c_c2"]
+    flat = Table(spark, f"{tmp_path}/flat").read()
+    assert flat.columns == ["object_id", "a", "b", "c_c1", "c_c2"]
 
 
 def test_flatten_export(spark, tmp_path, run):
