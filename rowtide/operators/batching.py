@@ -41,7 +41,7 @@ class _Cutter:
         """For each entry into a block: the batches it opens and the one it leaves open."""
         clock = block.sort_by("_order")["_clock"].to_numpy()
         size, following = len(clock), self._following(clock)
-        # Each row points at a later start, a last one at itself. Every round doubles their reach.
+        # Each row points at a later start, a last one at itself. Every pass doubles their reach.
         last_start = np.where(following < size, following, np.arange(size))
         hops = (following < size).astype(np.int64)
         for _ in range(size.bit_length()):

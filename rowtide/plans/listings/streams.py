@@ -31,6 +31,7 @@ NEXT_CHANGE = (
 )
 # What a stream remembers is filed by stretches of event time, so that a batch can skip the rest.
 STRETCH = timedelta(hours=6)
+MILLISECOND = timedelta(milliseconds=1)
 RECENT_TOGETHER = "pmod(arrival_no div 10000000, 10000)"
 
 
@@ -175,7 +176,7 @@ def _next_changes(pool: DataFrame, within: timedelta) -> DataFrame:
 def _partners(waiting: KeyedTable, fresh: DataFrame, within: timedelta) -> DataFrame:
     """The waiting rows that share an ad with a fresh one and lie in a stretch within its reach."""
     first, last = (_stretch(F.col("time") + F.lit(side * within)) for side in (-1, 1))
-    reached = F.explode(F.sequence(first, last, F.lit(STRETCH // timedelta(milliseconds=1))))
+    reached = F.explode(F.sequence(first, last, F.lit(STRETCH // MILLISECOND)))
     return waiting.read_for(fresh.select("id", reached.alias("stretch"))).select(*fresh.columns)
 
 
@@ -185,6 +186,7 @@ def match_next_changes(
     path: str,
     checkpoint: str,
     within: timedelta = timedelta(hours=1),
+    lateness: timedelta = timedelta(days=7),
     interval: timedelta | None = None,
 ) -> KeyedTable:
     """Keep a table of the first change to each listing's ad ``within`` a time of the listing.
@@ -192,7 +194,7 @@ def match_next_changes(
     A stream-stream join would pair each listing of a busy ad with all its changes of that time.
     This takes the next change only, and replaces it if an earlier one turns up. The rows of both
     streams wait in a narrow table, filed by ``STRETCH``. A batch reads only the stretches that
-    it can match, so its cost doesn't grow with the past, and yet a partner may come however late.
+    it can match, and a stretch is retired once both streams are ``lateness`` beyond it.
     """
     spark = listings.sparkSession
     matches = KeyedTable(spark, path, ["arrival_no"], NEXT_CHANGE, bucket=RECENT_TOGETHER)
@@ -208,7 +210,13 @@ def match_next_changes(
         with cached(pool):
             matches.merge(as_actions(_next_changes(pool, within), UPSERT, earliest_wins), batch)
         filed = rows.withColumn("stretch", _stretch(F.col("time")))
-        waiting.merge(as_actions(filed, UPSERT, F.lit(0)), batch)
+        side = F.expr("nvl2(arrival_no, 'listings', 'log')")
+        reached = dict(waiting.latest().notes)
+        for name, newest in filed.groupBy(side).agg(F.max("stretch")).collect():
+            reached[name] = max(newest, reached.get(name, newest))
+        waiting.merge(as_actions(filed, UPSERT, F.lit(0)), batch, reached)
+        if len(reached) == 2:
+            waiting.retire(min(reached.values()) - (lateness + within + STRETCH) // MILLISECOND)
 
     run_batches(both, match, checkpoint, interval)
     return matches

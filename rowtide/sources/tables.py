@@ -233,6 +233,13 @@ class BucketedTable(_Committed):
         """Replace the buckets that ``rows`` fall into."""
         self._write(rows, self.latest())
 
+    def retire(self, below: int) -> None:
+        """Take the buckets with a lower number out of the table."""
+        last = self.latest()
+        kept = {number: name for number, name in last.buckets.items() if int(number) >= below}
+        if len(kept) < len(last.buckets):
+            self._publish(replace(last, number=last.number + 1, buckets=kept))
+
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, notes: Notes | None = None
     ) -> None:

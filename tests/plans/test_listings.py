@@ -15,7 +15,7 @@ from rowtide.plans.steps import queries as steps
 from rowtide.schemas import LISTING_EVENT, ROW_LOG
 from rowtide.sources import dataset
 from rowtide.sources.storage import Folder
-from rowtide.sources.tables import KeyedTable, Table
+from rowtide.sources.tables import KeyedTable, Table, open_table
 from rowtide.sources.topics import RECORD, Topic
 from tests.brute_force import batches_row_by_row
 from tests.compare import assert_matches_sql, data_dir
@@ -153,6 +153,16 @@ def test_listings_and_changes_wait_for_each_other_across_stops(
     assert_matches_sql(run([1], [1, 0]).read(), odd_dir, sql.NEXT_CHANGES)
 
 
+def test_waiting_rows_are_retired_once_both_streams_have_moved_on(spark, tmp_path, inbox, folders):
+    log = Inbox(spark, tmp_path / "log", ROW_LOG)
+    inbox.deliver([(day, at("12:00"), 7, *[None] * 4, at("12:00", day)) for day in (1, 12, 25)])
+    log.deliver([(1, 1, at("12:30", 12), "market", "ads", "d", 7)])
+    matches = streams.match_next_changes(inbox.stream(), log.stream(), *folders)
+    waiting = open_table(spark, f"{folders[1]}/waiting").read()
+    assert bag(matches.read(), "arrival_no") == bag([(12,)])
+    assert bag(waiting, "arrival_no") == bag([(12,), (25,), (None,)])
+
+
 def test_write_batches_equal_those_of_a_walk_through_each_product(spark, tables_dir):
     listings = dataset.table(spark, tables_dir, "listing_events")
     rows = listings.select("product", "arrival_no", "arrived_at").collect()
