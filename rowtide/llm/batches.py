@@ -37,7 +37,8 @@ def words_of(texts: pa.Array) -> Words:
     encoded = parts.flatten().dictionary_encode()
     entry = encoded.indices.to_numpy()
     is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[entry]
-    return Words(pc.list_parent_indices(parts).to_numpy()[is_word], entry[is_word], encoded.dictionary)
+    owners = pc.list_parent_indices(parts).to_numpy()
+    return Words(owners[is_word], entry[is_word], encoded.dictionary)
 
 
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:

@@ -56,7 +56,8 @@ def find_near_duplicates(
 
     matchable = sets.where("content IS NOT NULL").select("row", "content")
     count = matchable.count()
-    classes = matchable.groupBy("content").agg(F.expr("min(row) AS node"), F.expr("count(*) AS copies"))
+    traits = [F.min("row").alias("node"), F.count("*").alias("copies")]
+    classes = matchable.groupBy("content").agg(*traits)
     members = lookup_few(matchable, classes, ["content"], ["row"], "inner", count).drop("content")
     members = materialize(members, at_most=count)
     leaders = members.where("row = node").select("row", "copies")
@@ -64,10 +65,12 @@ def find_near_duplicates(
 
     forests = materialize(_join_in_tiles(distinct_sets, threshold, block_places))
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(forests.where("node <> root").selectExpr("node AS a", "root AS b"))
+    components = connected_components(forests.where("node <> root").drop("links").toDF("a", "b"))
     for facts in (links, components):
         members = lookup_few(members, facts, ["node"], ["row"], at_most=count)
-    members = members.selectExpr("row", "coalesce(component, node) AS component", "zeroifnull(links) + copies - 1 AS n_links")
+    members = members.selectExpr(
+        "row", "coalesce(component, node) AS component", "zeroifnull(links) + copies - 1 AS n_links"
+    )
     return _per_document(rows, sets.select("row", "size"), members.where("n_links > 0"), count)
 
 
@@ -76,7 +79,7 @@ def _per_document(rows: DataFrame, sizes: DataFrame, linked: DataFrame, count: i
     linked = materialize(lookup_few(ids, linked, ["row"], ["row"], "inner", count))
     firsts = linked.groupBy("component").agg(F.min(F.struct("row", "doc_id")).alias("first"))
     led = lookup_few(linked, firsts, ["component"], ["row"], "inner", count)
-    facts = lookup_few(sizes, led.select("row", "n_links", "first"), ["row"], ["row"], at_most=count)
+    facts = lookup_few(sizes, led.drop("component", "doc_id"), ["row"], ["row"], at_most=count)
     return lookup_few(rows, facts, ["row"], ["row"]).selectExpr(
         "doc",
         "zeroifnull(size) AS n_shingles",
@@ -181,13 +184,14 @@ class PrefixIndex:
         by_length = np.minimum(size, sizes) * self.below >= np.maximum(size, sizes) * self.above
         by_position = np.minimum(len(own) - own_rest, self.ends[hosts] - rest) >= missing
         left = np.flatnonzero(by_length & by_position)
-        left = left[self._suffix_bound(own, own_rest[left], hosts[left], rest[left]) >= missing[left]]
+        at_best = self._suffix_bound(own, own_rest[left], hosts[left], rest[left])
+        left = left[at_best >= missing[left]]
         return hosts[left[self._suffix_overlap(own, hosts[left], rest[left]) >= missing[left]]]
 
     def _prefix_matches(self, prefix: np.ndarray, before: int) -> tuple[np.ndarray, ...]:
         """The hosts that share prefix tokens, how many, and where each goes on after the last."""
-        first = np.searchsorted(self.posted_tokens, prefix)
-        found = self.postings[ranges(first, np.searchsorted(self.posted_tokens, prefix, "right") - first)]
+        first, end = (self.posted_tokens.searchsorted(prefix, side) for side in ("left", "right"))
+        found = self.postings[ranges(first, end - first)]
         owners = self.owners[found]
         overlap = np.bincount(owners, minlength=len(self.sizes))
         last = np.zeros_like(overlap)
@@ -198,7 +202,7 @@ class PrefixIndex:
     def _suffix_bound(
         self, own: np.ndarray, own_rest: np.ndarray, hosts: np.ndarray, rest: np.ndarray
     ) -> np.ndarray:
-        """Pivots cut both suffixes into parts, and each part overlaps by its shorter side at most."""
+        """Pivots cut both suffixes into parts, each overlapping by its shorter side at most."""
         cuts = np.arange(SUFFIX_PARTS + 1) * len(own) // SUFFIX_PARTS
         pivots = np.concatenate([[0], own[cuts[1:-1]], [len(self.marks)]])
         their_cuts = np.searchsorted(self.by_owner, hosts[:, None] * len(self.marks) + pivots)

@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowtide.llm import batches
@@ -26,6 +26,9 @@ BYTES_PER_WORD = 6
 # How many copies of a shingle that would fill a bucket the sample of documents is to hold.
 SAMPLES_PER_BUCKET = 256
 MAX_COMMON_SHINGLES = 4_000_000
+# A batch is split into no more parcels than this, or they would hold a shingle or two each.
+FAN_OUT = 32_768
+LOT_BYTES = 16 * 2**20
 
 PARCEL = "bucket int, rows binary, tokens binary"
 SHINGLE_SET = "row bigint, size bigint, shared binary, prefix array<bigint>"
@@ -42,17 +45,19 @@ def shingle_sets(
     """
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     buckets = text_bytes // BYTES_PER_WORD // bucket_shingles + 1
+    # With very many buckets, parcels first go to spans of them, where they are packed anew.
+    spans = [1]
+    while spans[0] * FAN_OUT < buckets:
+        spans.insert(0, spans[0] * FAN_OUT)
     context = texts.sparkSession.sparkContext
     common = context.broadcast(_common_shingles(texts, words, bucket_shingles))
 
     def post(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sizes, fingerprints in _fingerprints(stream, words):
-            is_common = np.isin(fingerprints, common.value)
+            is_common = common.value[np.searchsorted(common.value, fingerprints)] == fingerprints
             tokens = fingerprints | np.where(is_common, COMMONEST_CLASS * UNCOUNTED, UNCOUNTED)
-            owners = np.repeat(rows, sizes)
-            address = np.concatenate([np.where(is_common, owners, fingerprints), rows])
-            parcels = _pack(address, buckets, np.concatenate([owners, rows]), np.concatenate([tokens, sizes]))
-            yield from parcels.to_batches()
+            owners = np.concatenate([np.repeat(rows, sizes), rows])
+            yield from _pack(owners, np.append(tokens, sizes), buckets, spans[0]).to_batches()
 
     def count(parcels: pa.Table) -> pa.Table:
         rows, tokens = _unpack(parcels)
@@ -62,19 +67,44 @@ def shingle_sets(
         classes = np.minimum(4 * np.log2(copies), COMMONEST_CLASS).astype(np.int8)[entry]
         tokens[uncounted] += (classes[uncounted].astype(np.int64) - 1) * UNCOUNTED
         returning = ~uncounted | (classes > 0)
-        return _pack(rows[returning], buckets, rows[returning], tokens[returning])
+        return _pack(rows[returning], tokens[returning], buckets, spans[0])
 
     def assemble(parcels: pa.Table) -> pa.Table:
         rows, tokens = _unpack(parcels)
         order = np.argsort(rows)
         rows, tokens = rows[order], tokens[order]
-        sets = [_describe(rows[run.start], np.sort(tokens[run]), threshold) for run in batches.runs(rows)]
+        owned = batches.runs(rows)
+        sets = [_describe(rows[run.start], np.sort(tokens[run]), threshold) for run in owned]
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
         return pa.table(list(map(pa.array, zip(*sets), kinds)), ["row", "size", "shared", "prefix"])
 
     posted = texts.select("row", "text").mapInArrow(post, PARCEL)
-    counted = posted.groupBy("bucket").applyInArrow(count, PARCEL)
-    return counted.groupBy("bucket").applyInArrow(assemble, SHINGLE_SET)
+    counted = _delivered(posted, buckets, spans[1:]).applyInArrow(count, PARCEL)
+    return _delivered(counted, buckets, spans[1:]).applyInArrow(assemble, SHINGLE_SET)
+
+
+def _delivered(parcels: DataFrame, buckets: int, spans: list[int]) -> GroupedData:
+    """Parcels by their bucket, once they have been packed anew for each of the narrower spans."""
+    if not spans:
+        return parcels.groupBy("bucket")
+
+    def repack(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in _in_lots(stream):
+            yield from _pack(*_unpack(lot), buckets, spans[0]).to_batches()
+
+    gathered = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    return _delivered(gathered.mapInArrow(repack, PARCEL), buckets, spans[1:])
+
+
+def _in_lots(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    lot, size = [], 0
+    for batch in stream:
+        lot.append(batch)
+        if (size := size + batch.nbytes) >= LOT_BYTES:
+            yield pa.Table.from_batches(lot)
+            lot, size = [], 0
+    if lot:
+        yield pa.Table.from_batches(lot)
 
 
 def _describe(row: int, tokens: np.ndarray, threshold: Fraction) -> tuple:
@@ -125,18 +155,23 @@ def _common_shingles(texts: DataFrame, words: int, bucket_shingles: int) -> np.n
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, fingerprints in _fingerprints(stream, words):
-            yield pa.record_batch(list(np.unique(fingerprints, return_counts=True)), ["shingle", "copies"])
+            shingles, copies = np.unique(fingerprints, return_counts=True)
+            yield pa.record_batch({"shingle": shingles, "copies": copies})
 
     share = min(SAMPLES_PER_BUCKET / bucket_shingles, 1.0)
     sample = texts.select("row", "text").where(draw("row") < share)
     counts = sample.mapInArrow(count, "shingle bigint, copies bigint")
     totals = counts.groupBy("shingle").agg(F.sum("copies").alias("copies"))
     common = totals.where(F.col("copies") >= share * bucket_shingles / 8)
-    return common.orderBy(F.desc("copies"), "shingle").limit(MAX_COMMON_SHINGLES).toArrow()["shingle"].to_numpy()
+    listed = common.orderBy(F.desc("copies"), "shingle").limit(MAX_COMMON_SHINGLES)
+    # The last entry lies above every fingerprint, so a search always ends on one.
+    return np.append(np.sort(listed.toArrow()["shingle"].to_numpy()), UNCOUNTED)
 
 
-def _pack(address: np.ndarray, buckets: int, rows: np.ndarray, tokens: np.ndarray) -> pa.Table:
-    bucket = batches.scramble(address.view(np.uint64)) % np.uint64(buckets)
+def _pack(rows: np.ndarray, tokens: np.ndarray, buckets: int, span: int) -> pa.Table:
+    """A parcel for each span of buckets. Uncounted tokens go by value, the others by row."""
+    address = np.where(tokens >> FINGERPRINT_BITS == 1, tokens, rows).view(np.uint64)
+    bucket = batches.scramble(address) % np.uint64(buckets) // np.uint64(span)
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     bucket, rows, tokens = bucket[order], rows[order], tokens[order]
     parcels = list(batches.runs(bucket))
@@ -150,7 +185,7 @@ def _pack(address: np.ndarray, buckets: int, rows: np.ndarray, tokens: np.ndarra
 
 def _unpack(parcels: pa.Table) -> list[np.ndarray]:
     def numbers(name: str) -> np.ndarray:
-        planes = [np.frombuffer(each.as_buffer(), np.uint8).reshape(8, -1) for each in parcels[name]]
+        planes = [np.frombuffer(one.as_buffer(), np.uint8).reshape(8, -1) for one in parcels[name]]
         return np.ascontiguousarray(np.hstack(planes).T).view(np.int64).ravel()
 
     return [numbers("rows"), numbers("tokens")]

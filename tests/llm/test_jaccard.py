@@ -16,7 +16,9 @@ def is_similar(first, second, threshold):
     return bool(first) and len(first & second) >= threshold * len(first | second)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]
+)
 def test_the_filters_lose_no_similar_pair(threshold):
     chance = random.Random(8)
     bases = [set(chance.sample(range(60), size)) for size in (1, 3, 10, 20, 40)]
@@ -28,7 +30,8 @@ def test_the_filters_lose_no_similar_pair(threshold):
         assert index.similar_to(probe, before=probe).tolist() == expected
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark):
+def test_links_and_components_equal_those_of_all_pairs(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("rowtide.llm.shingles.FAN_OUT", 16)
     chance = random.Random(9)
     base, chain = samples.words(chance, 80), [samples.words(chance, 60)]
     while len(chain) < 20:
@@ -45,17 +48,26 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
         return {tuple(words[n : n + 4]) for n in range(max(len(words) - 3, 1)) if words}
 
     sets = [shingles(text) for _, text, *_ in rows]
-    links = [(a, b) for a, b in permutations(range(len(rows)), 2) if is_similar(sets[a], sets[b], Fraction(4, 5))]
+    links = [
+        (a, b)
+        for a, b in permutations(range(len(rows)), 2)
+        if is_similar(sets[a], sets[b], Fraction(4, 5))
+    ]
     least = samples.least_of_component(len(rows), links)
     expected = [
         (row[0], len(sets[n]), rows[least[n]][0], sum(a == n for a, _ in links), least[n] == n)
         for n, row in enumerate(rows)
     ]
     # Tiny blocks and buckets make the crowd take the paths of a group of billions.
-    found = find_near_duplicates(samples.documents(spark, rows), 4, 0.8, block_places=8, bucket_shingles=800)
-    assert bag(found, "doc.doc_id", "n_shingles", "component_id", "n_links", "kept") == bag(expected)
+    found = find_near_duplicates(
+        samples.documents(spark, rows), 4, 0.8, block_places=8, bucket_shingles=800
+    )
+    columns = ["doc.doc_id", "n_shingles", "component_id", "n_links", "kept"]
+    assert bag(found, *columns) == bag(expected)
 
 
 def test_the_query_equals_its_sql(spark):
     folder = data_dir("sf0.01")
-    samples.assert_matches_sql(queries.jaccard_join(spark, folder), folder, expected_sql.SHINGLE_COMPONENTS)
+    samples.assert_matches_sql(
+        queries.jaccard_join(spark, folder), folder, expected_sql.SHINGLE_COMPONENTS
+    )
