@@ -25,7 +25,8 @@ class _Node:
 
     def with_children(self, left: "_Node | None", right: "_Node | None") -> "_Node":
         self.left, self.right = left, right
-        self.all_bar = self.bin.barred & (left.all_bar if left else -1) & (right.all_bar if right else -1)
+        below = (left.all_bar if left else -1) & (right.all_bar if right else -1)
+        self.all_bar = self.bin.barred & below
         return self
 
 
@@ -41,7 +42,7 @@ class OpenBins:
         self._root = _insert(self._root, node)
 
     def take_tightest(self, size: int, kinds: int = 0) -> Bin | None:
-        """Remove the bin with the least room, then number, that fits an item and bars none of its kinds."""
+        """Remove the tightest, then oldest, bin that fits an item and bars none of its kinds."""
         self._root, found = _take(self._root, size, kinds)
         return found
 

@@ -14,7 +14,7 @@ from rowtide.operators.skew import lookup_few
 from rowtide.session import shuffle_partitions
 from rowtide.workspace import materialize
 
-BUCKETS = 2**20
+BUCKETS = 2**30
 # A value is frequent if a sample with this many rows for each task holds half as many copies of it.
 SAMPLES_PER_TASK = 64
 MAX_FREQUENT_VALUES = 32_768
@@ -41,7 +41,8 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame
     totals = [F.min("claim").alias("best"), F.count("*").alias("group_size")]
     groups = claims.groupBy("level", "name").agg(*totals).where("group_size > 1")
     copies = lookup_few(claims, groups, ["level", "name"], ["row"], "inner")
-    return lookup_few(rows, copies.select("row", "best", "group_size"), ["row"], ["row"]).selectExpr(
+    judged = lookup_few(rows, copies.select("row", "best", "group_size"), ["row"], ["row"])
+    return judged.selectExpr(
         "doc",
         "if(best IS NULL, doc.doc_id, best.doc_id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
@@ -53,7 +54,8 @@ def text_identities(rows: DataFrame, text: Column, block_bytes: int) -> DataFram
     """For each unique ``row``, a ``level`` and a ``name`` that are equal just where ``text`` is."""
     content = rows.select("row", text.cast("binary").alias("bytes"))
     width = f"greatest(1, int(ceil(length(bytes) / {block_bytes})))"
-    cut = f"transform(sequence(0, width - 1), n -> substr(bytes, n * {block_bytes} + 1, {block_bytes}))"
+    block = f"substr(bytes, n * {block_bytes} + 1, {block_bytes})"
+    cut = f"transform(sequence(0, width - 1), n -> {block})"
     pieces = content.withColumn("width", F.expr(width)).selectExpr(
         "row", "width", f"posexplode({cut}) AS (position, value)"
     )
@@ -64,13 +66,14 @@ def text_identities(rows: DataFrame, text: Column, block_bytes: int) -> DataFram
         finished = named.where("width = 1").select("row", F.lit(level).alias("level"), "name")
         identities = finished if identities is None else identities.union(finished)
         unfinished = named.where("width > 1")
-        pieces, size, level = _paired(unfinished), unfinished.where("position = 0").count(), level + 1
+        pieces, level = _paired(unfinished), level + 1
+        size = unfinished.where("position = 0").count()
     return identities
 
 
 def _paired(named: DataFrame) -> DataFrame:
     """The pieces of the next level. A name without a right neighbour is paired with null."""
-    halves = "max(if(position % 2 = 0, name, NULL)) AS left, max(if(position % 2 = 1, name, NULL)) AS right"
+    halves = ", ".join(f"max(if(position % 2 = {side}, name, NULL))" for side in (0, 1))
     parents = [F.expr("(width + 1) div 2 AS parents"), F.expr("position div 2 AS parent")]
     pairs = named.groupBy("row", *parents).agg(F.expr(f"struct({halves}) AS value"))
     return pairs.toDF("row", "width", "position", "value")

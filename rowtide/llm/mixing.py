@@ -39,7 +39,7 @@ def mix_sources(
     ``block`` with that block's ``release``, ``deadline`` and ``slot``, and whether it is
     ``selected`` for the mix. A source without a positive weight gets nulls and isn't selected. Null
     is a source like any other, and sizes that are null or below 1 count as 1. Equal deadlines go to
-    the heavier lane and then by name. Repeated rows each take part, and an empty table gives no rows.
+    the heavier lane and then by name. Repeated rows each take part. An empty table gives no rows.
     """
     rows = keyed(docs)
     amount = F.lit(1) if size is None else F.greatest(F.col("doc")[size], F.lit(1))
@@ -67,14 +67,16 @@ def mix_sources(
     times = ["weight", "block", "release", "deadline", "slot"]
     slots = scheduled(lined_up.selectExpr("row", "lane", f"before div {block_size} AS block"))
     selected = F.coalesce(F.col("slot") < (end or 0), F.lit(False)).alias("selected")
-    return lookup_few(rows, slots.select("row", *times), ["row"], ["row"]).select("doc", *times, selected)
+    placed = lookup_few(rows, slots.select("row", *times), ["row"], ["row"])
+    return placed.select("doc", *times, selected)
 
 
 def capped_weights(docs: DataFrame, times_average: float = 2.0) -> DataFrame:
     """Weigh each ``source`` by its documents, but none above a multiple of the average source."""
     sizes = docs.groupBy("source").count()
     (average,) = sizes.agg(F.avg("count")).first()
-    return sizes.select("source", F.least("count", F.lit((average or 0.0) * times_average)).alias("weight"))
+    cap = F.lit((average or 0.0) * times_average)
+    return sizes.select("source", F.least("count", cap).alias("weight"))
 
 
 def _origin(source: Column) -> Column:
@@ -84,29 +86,33 @@ def _origin(source: Column) -> Column:
 
 def _weight_table(docs: DataFrame, weights: Mapping[str | None, float] | DataFrame) -> DataFrame:
     if isinstance(weights, Mapping):
-        listed = json.dumps([{"source": source, "weight": weight} for source, weight in weights.items()])
+        listed = json.dumps([{"source": name, "weight": share} for name, share in weights.items()])
         entries = F.from_json(F.lit(listed), "array<struct<source: string, weight: double>>")
         weights = docs.sparkSession.range(1).select(F.inline(entries))
     usable = weights.where("weight > 0 AND weight < double('infinity')")
-    return usable.groupBy(_origin(F.col("source"))).agg(F.sum("weight").cast("double").alias("weight"))
+    total = F.sum("weight").cast("double").alias("weight")
+    return usable.groupBy(_origin(F.col("source"))).agg(total)
 
 
 def _lanes_of_sources(items: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
     """Each weighted source's ``amount``, its exact number of ``slots`` and its ``lane``."""
     weighted = items.groupBy("origin").agg(F.sum("amount").alias("amount")).join(weights, "origin")
     (total,) = weighted.agg(F.sum("weight")).first()
-    shared = weighted.withColumn("slots", F.col("weight") / (total or 1.0) * resolution * (1 + 1e-9))
+    # The nudge keeps a whole number of slots from being rounded down to the one before.
+    slots = F.col("weight") / (total or 1.0) * resolution * (1 + 1e-9)
+    shared = weighted.withColumn("slots", slots)
     return shared.withColumn("lane", F.expr("if(slots >= 1, origin, '')"))
 
 
 def _quotas(sources: DataFrame, block_size: int) -> DataFrame:
     """Each lane's ``quota`` of slots in a cycle, and how many ``blocks`` it has."""
     blocks = F.expr(f"(sum(amount) + {block_size - 1}) div {block_size} AS blocks")
-    return sources.groupBy("lane").agg(F.expr("floor(sum(slots)) AS quota"), blocks).where("quota > 0")
+    quota = F.floor(F.sum("slots")).alias("quota")
+    return sources.groupBy("lane").agg(quota, blocks).where("quota > 0")
 
 
 def _one_cycle(lanes: DataFrame) -> DataFrame:
-    """The ``moment`` at which each ``lane`` has each ``turn`` in a ``cycle``, earliest deadline first."""
+    """The ``moment`` of each ``turn`` that a ``lane`` has in a ``cycle``, by earliest deadline."""
     ready = """transform(state.taken, (n, i) -> if(
         n * cycle div quotas[i] <= moment,
         named_struct('deadline', ((n + 1) * cycle + quotas[i] - 1) div quotas[i], 'lane', i),
@@ -117,7 +123,8 @@ def _one_cycle(lanes: DataFrame) -> DataFrame:
     order = f"""aggregate(
         sequence(0, cycle - 1),
         named_struct('taken', array_repeat(0L, size(quotas)), 'order', array_repeat(0, 0)),
-        (state, moment) -> transform(array(array_min({ready}).lane), next -> {advanced})[0]).order"""
+        (state, moment) -> transform(array(array_min({ready}).lane), next -> {advanced})[0],
+        state -> state.order)"""
     heaviest_first = "array_sort(collect_list(struct(-quota, lane, quota)))"
     return (
         lanes.selectExpr(f"{heaviest_first} AS lanes", "sum(quota) AS cycle")

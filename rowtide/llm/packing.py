@@ -16,10 +16,14 @@ from rowtide.llm.bins import Bin, OpenBins
 from rowtide.llm.corpus import keyed
 from rowtide.operators.ordered import running, sum_before
 from rowtide.operators.skew import lookup_few
+from rowtide.session import shuffle_partitions
 from rowtide.workspace import materialize
 
 PIECE = ["doc_id", "source", "start", "tokens"]
-PACKED = "doc_id bigint, source string, start bigint, tokens bigint, pool bigint, bin bigint, offset bigint"
+PACKED = (
+    "doc_id bigint, source string, start bigint, tokens bigint, "
+    "pool bigint, bin bigint, offset bigint"
+)
 
 
 def pack_sequences(
@@ -49,7 +53,8 @@ def pack_sequences(
     traits = [F.col("doc_id").cast("bigint"), F.col("source").cast("string"), length, group]
     measured = keyed(materialize(docs.select(*traits))).select("row", "doc.*")
     starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {context}L))")
-    pieces = measured.withColumn("start", starts).withColumn("tokens", F.expr(f"least(length - start, {context})"))
+    held = F.expr(f"least(length - start, {context})")
+    pieces = measured.withColumn("start", starts).withColumn("tokens", held)
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, context, per_source)
@@ -58,7 +63,7 @@ def pack_sequences(
     pools = filled.count() // pool_pieces + 1
     pooled = filled.withColumn("pool", F.pmod(F.xxhash64("row", "start"), F.lit(pools)))
     # Pools are small but take long, so they are kept from being merged into few tasks.
-    spread = pooled.repartition(pools, "pool")
+    spread = pooled.repartition(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
     packed = materialize(spread.groupBy("pool").applyInArrow(pack, PACKED))
 
     bins = packed.groupBy("pool").agg(F.expr("max(bin) + 1 AS bins"))
@@ -81,15 +86,18 @@ def _pack_pool(pool: pa.Table, context: int, per_source: int) -> pa.Table:
             chosen, opened = Bin(opened, context), opened + 1
         places.append((chosen.number, context - chosen.room))
         taken[chosen.number, source] += 1
-        barred = chosen.barred | cluster_bit | source_bit * (taken[chosen.number, source] >= per_source)
+        has_its_fill = taken[chosen.number, source] >= per_source
+        barred = chosen.barred | cluster_bit | (source_bit if has_its_fill else 0)
         if chosen.room > size:
             bins.add(Bin(chosen.number, chosen.room - size, barred))
 
     numbers, offsets = np.array(places, np.int64).T
-    return pool.select([*PIECE, "pool"]).append_column("bin", [numbers]).append_column("offset", [offsets])
+    pieces = pool.select([*PIECE, "pool"])
+    return pieces.append_column("bin", [numbers]).append_column("offset", [offsets])
 
 
 def _bits(values: list, first: int) -> dict:
     """A bit of its own for each non-null value that occurs more than once."""
-    repeated = [value for value, count in Counter(values).items() if count > 1 and value is not None]
+    counts = Counter(value for value in values if value is not None)
+    repeated = [value for value, count in counts.items() if count > 1]
     return {value: 1 << bit for bit, value in enumerate(repeated, first)}

@@ -26,7 +26,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's credentials: counts and a digest of the pattern matches, then all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -42,13 +43,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Every document's toxicity. A quarter of the labels is held out to judge the scores by.
 
-    The other labels give the confirmed examples and the class prior. The corpus is the unlabelled text.
+    The others give the confirmed texts and the class prior. The whole corpus counts as unlabelled.
     """
-    docs = table(spark, data_dir, "documents")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
     labels = table(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2)
     (prior,) = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()
     toxic_ids = labels.where("toxic = 1").select("doc_id")
-    confirmed = lookup_few(docs.select("doc_id", "text"), toxic_ids, ["doc_id"], ["text"], "left_semi")
+    confirmed = lookup_few(docs, toxic_ids, ["doc_id"], ["doc_id"], "left_semi")
     return score_toxicity(docs, train_toxicity_model(confirmed, docs, prior or 0.0)).select(
         "doc.doc_id",
         (_fold("doc.doc_id", 4) == 2).alias("held_out"),
@@ -59,10 +60,12 @@ def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> Data
 
 def sharding(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Every document's place among shards of nearly equal bytes that keep equal texts together."""
-    return assign_shards(table(spark, data_dir, "documents"), shards=shards).select(
+    checksum = F.crc32(text_of().cast("binary"))
+    docs = table(spark, data_dir, "documents").withColumn("text_crc32", checksum)
+    return assign_shards(docs, shards=shards).select(
         "doc.doc_id",
         "size",
-        F.crc32(text_of("doc.text").cast("binary")).alias("text_crc32"),
+        "doc.text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -75,19 +78,22 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = train_language_model(docs.where(_fold("doc_id", 3) != 1))
     held_out = (_fold("doc.doc_id", 3) == 1).alias("held_out")
-    return identify_languages(docs, model).select("doc.doc_id", held_out, "lang_pred", "score", "rejected")
+    identified = identify_languages(docs, model)
+    return identified.select("doc.doc_id", held_out, "lang_pred", "score", "rejected")
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training sequences that never repeat a source or a text."""
-    return pack_sequences(table(spark, data_dir, "documents"), token_count(F.col("text")), F.col("text"))
+    text = F.col("text")
+    return pack_sequences(table(spark, data_dir, "documents"), token_count(text), cluster=text)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those that are equal apart from white space."""
-    verdicts = find_exact_duplicates(table(spark, data_dir, "documents"))
-    digest = F.sha2(without_white_space(text_of("doc.text")), 256).alias("text_sha256")
-    return verdicts.select("doc.doc_id", "keep_id", "group_size", "kept", digest)
+    digest = F.sha2(without_white_space(text_of()), 256)
+    docs = table(spark, data_dir, "documents").withColumn("text_sha256", digest)
+    verdicts = find_exact_duplicates(docs)
+    return verdicts.select("doc.doc_id", "keep_id", "group_size", "kept", "doc.text_sha256")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +112,7 @@ def hamming_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The nearest sign codes among all embeddings, for each one whose id is divisible by 100."""
     vectors = table(spark, data_dir, "embeddings")
     bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
-    codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), bits).alias("code"))
+    codes = vectors.select("vec_id", sign_code(F.col("embedding"), bits)).toDF("id", "code")
     return nearest_codes(codes.where("id % 100 = 0"), codes, bits, k)
 
 

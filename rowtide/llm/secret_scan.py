@@ -17,7 +17,8 @@ from rowtide.llm.corpus import text_of
 # Each kind's pattern, the group that must be long enough, and how long.
 PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
@@ -29,14 +30,17 @@ SPAN = "struct<kind: string, start: int, end: int, target: string, score: double
 
 # How surely a name holds a credential, by the word or two words that it ends in.
 SENSITIVE_ENDINGS = {
-    **dict.fromkeys(["password", "passwd", "passphrase", "secret", "credential", "credentials"], 1.0),
+    **dict.fromkeys(["password", "passwd", "passphrase", "secret"], 1.0),
+    **dict.fromkeys(["credential", "credentials"], 1.0),
     **dict.fromkeys(["apikey", "accesskey", "secretkey", "privatekey", "signingkey"], 1.0),
     **dict.fromkeys(["token", "pwd", "authorization", "encryptionkey", "masterkey"], 0.9),
     **dict.fromkeys(["pass", "auth", "salt", "cookie", "dsn"], 0.7),
     "key": 0.5,
 }
 # Values that stand in for a credential.
-PLACEHOLDER = re.compile(r"(?i)[x*.]+|<[^<>]*>|\{\{[^{}]*\}\}|(change_?me|example|dummy|redacted|todo|your[_ -]).*")
+PLACEHOLDER = re.compile(
+    r"(?i)[x*.]+|<[^<>]*>|\{\{[^{}]*\}\}|(change_?me|example|dummy|redacted|todo|your[_ -]).*"
+)
 MIN_SECRET_LENGTH = 6
 
 _QUOTED = r"""(?P<quote>"{3}|'{3}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)"""
@@ -46,11 +50,14 @@ _TARGET = re.compile(
     rf"""(?<![\w.-])(?:
         \#define[ \t]++(?P<macro>{_NAME})[ \t]++
       | <(?P<element>{_NAME})>(?=[^<\n]++</)
-      | -{{0,2}}(?P<name>{_NAME})["']?\]?(?:(?:{_TYPE})[ \t]*+=|[ \t]*+(?:=>|:=|=(?!=)|:(?![:/])))[ \t]*+
+      | -{{0,2}}(?P<name>{_NAME})["']?\]?
+        (?:(?:{_TYPE})[ \t]*+= | [ \t]*+(?:=> | := | =(?!=) | :(?![:/])))[ \t]*+
     )""",
     re.VERBOSE,
 )
-_TERM = re.compile(rf"""[bfru]{{0,2}}{_QUOTED}|(?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;<>()\[\]{{}}&])++)""")
+_BARE = r"""(?P<bare>(?:\$\{\w+\}|[^\s"'`,;<>()\[\]{}&])++)"""
+_TERM = re.compile(f"[bfru]{{0,2}}{_QUOTED}|{_BARE}")
+_MARKER = re.compile("[=:>#]")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.[ \t])\s*+|[ \t]*+(?=["'])""")
 _VARIABLE = re.compile(r"\$?\{(\w+)\}|\$([A-Za-z_]\w*)")
 _CHARACTER_CLASSES = [re.compile(kind) for kind in ("[a-z]", "[A-Z]", r"\d", r"[^\w\s.]")]
@@ -124,10 +131,14 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     def cover(done: Column, span: Column) -> Column:
         before = F.substr(text, done.end + 1, span.start - done.end)
         added = F.when(span.start >= done.end, F.concat(before, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done.text, added).alias("text"), F.greatest(done.end, span.end).alias("end"))
+        end = F.greatest(done.end, span.end)
+        return F.struct(F.concat(done.text, added).alias("text"), end.alias("end"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done.text, F.substr(text, done.end + 1))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, start, cover, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    return F.aggregate(spans, start, cover, finish)
 
 
 def find_spans(text: str, min_score: float) -> list[tuple[str, int, int, str | None, float]]:
@@ -155,7 +166,7 @@ def _assignments(text: str) -> Iterator[Assignment]:
     """The assignments in the order of the text, where a name means its latest value."""
     constants: dict[str, Assignment] = {}
     position = 0
-    while marker := re.compile("[=:>#]").search(text, position):
+    while marker := _MARKER.search(text, position):
         # Most text is prose, so only the lines that could assign something are looked at closely.
         position = max(position, text.rfind("\n", position, marker.start()) + 1)
         line_end = text.find("\n", marker.start()) % (len(text) + 1)
@@ -167,7 +178,9 @@ def _assignments(text: str) -> Iterator[Assignment]:
         position = max(position, line_end)
 
 
-def _read_value(text: str, position: int, into: Assignment, constants: dict[str, Assignment]) -> int:
+def _read_value(
+    text: str, position: int, into: Assignment, constants: dict[str, Assignment]
+) -> int:
     """Read concatenated terms up to any call or subscript, and return where they end."""
     while term := _TERM.match(text, position):
         is_quoted = term["bare"] is None

@@ -7,6 +7,7 @@ sqrt(2n) values, however many groups there are. The result is that of placing th
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as Parquet, a folder per shard, in files of consecutive slots."""
+    """Write the result of ``assign_shards`` as Parquet, a folder per shard, in slot order."""
     ordered = assigned.select("doc", "slot", "shard").orderBy("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -108,9 +109,11 @@ def _size() -> Column:
 
 def _shard_of_group(groups: DataFrame, runs: list[tuple[int, int, int, int]]) -> DataFrame:
     names = ["bytes", "first", "last", "shard"]
-    plan = pa.table({name: pa.array([run[n] for run in runs], pa.int64()) for n, name in enumerate(names)})
+    plan = pa.table(list(np.array(runs, np.int64).reshape(-1, len(names)).T), names)
     pages = F.expr(f"explode(sequence(first div {PAGE}, last div {PAGE}))")
     paged = groups.sparkSession.createDataFrame(plan).withColumn("page", pages)
     ranked = assign_sequence_ids(groups, ["group"], out="rank", within=["bytes"])
-    matched = ranked.withColumn("page", F.expr(f"rank div {PAGE}")).join(paged, ["bytes", "page"])
+    # Spark would take the pages to be as few as the runs and broadcast them.
+    by_page = ranked.withColumn("page", F.expr(f"rank div {PAGE}"))
+    matched = by_page.join(paged.hint("merge"), ["bytes", "page"])
     return matched.where("rank BETWEEN first AND last").select("group", F.col("shard").cast("int"))

@@ -33,7 +33,9 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
     def counts(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         entries = map(bytes.split, rank_lines.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = tiktoken.Encoding(path.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            path.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         return (pa.array(_count_by_word(texts, encoding)) for texts in stream)
 
     return counts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))

@@ -71,11 +71,11 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the ``text`` of toxic rows and of rows of which the share ``prior`` is toxic.
 
-    Training uses at most ``max_confirmed`` and ``max_unlabelled`` whole texts, drawn by their
-    hash. A term gets a weight if a likelihood-ratio statistic of ``min_evidence`` shows it to be
-    commoner in the confirmed texts. Null text counts as empty, repeated rows count again and other
-    columns are ignored. Without rows of either kind, or with a prior of 0 or 1, the model gives
-    every text the prior.
+    Training uses at most ``max_confirmed`` and ``max_unlabelled`` whole texts, drawn by the hash of
+    their id. A term gets a weight if a likelihood-ratio statistic of ``min_evidence`` shows it to
+    be commoner in the confirmed texts. Null text counts as empty, repeated rows count again and
+    other columns are ignored. Without rows of either kind, or with a prior of 0 or 1, the model
+    gives every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share, so it can't be {prior}")
@@ -93,7 +93,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row, repeated or not, the struct ``doc`` with all its columns and its text's ``score``."""
+    """Per row the struct ``doc`` with all its columns, and its text's ``score`` from 0 to 1.
+
+    Texts of any length count whole, and null or empty ones get the model's lowest score. Every row
+    is scored on its own, repeated or not, and an empty table gives no rows.
+    """
     return docs.select(F.struct("*").alias("doc"), model.score(F.col("text")).alias("score"))
 
 
@@ -119,7 +123,8 @@ def fit_non_negative_risk(
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         shown = strengths * (chance.random(len(strengths)) >= dropout)
-        chances = _sigmoid(np.bincount(counts.text, shown * values[counts.term], texts) + values[-1])
+        margins = np.bincount(counts.text, shown * values[counts.term], texts) + values[-1]
+        chances = _sigmoid(margins)
         costs = as_clean - as_toxic if as_clean @ chances >= 0 else -as_clean
         slopes = costs * chances * (1 - chances)
         by_term = np.bincount(counts.term, slopes[counts.text] * shown, terms)
@@ -145,7 +150,8 @@ def _sample(rows: DataFrame, most: int, is_confirmed: bool) -> DataFrame:
     drawn = rows.select(text_of().alias("text"), draw("doc_id", F.lit(is_confirmed)).alias("draw"))
     first_left_out = drawn.select("draw").orderBy("draw").offset(most).first()
     chosen = drawn.where(F.col("draw") < first_left_out.draw) if first_left_out else drawn
-    return chosen.select(spaced_words(F.col("text")).alias("words"), F.lit(is_confirmed).alias("is_confirmed"))
+    words = spaced_words(F.col("text")).alias("words")
+    return chosen.select(words, F.lit(is_confirmed).alias("is_confirmed"))
 
 
 def _count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, Counts]:
@@ -154,13 +160,15 @@ def _count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.n
     hashes = [batches.hash_strings(words.vocabulary).view(np.int64)]
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
-        hashes.append(batches.hash_strings(stems.dictionary, length).view(np.int64)[stems.indices.to_numpy()])
+        of_stem = batches.hash_strings(stems.dictionary, length).view(np.int64)
+        hashes.append(of_stem[stems.indices.to_numpy()])
     terms = np.unique(np.concatenate(hashes)) if terms is None else terms
 
     cells = []
     for of_entry in hashes:
         found = np.flatnonzero(np.isin(of_entry, terms)[words.entry])
-        cells.append(words.text[found] * len(terms) + np.searchsorted(terms, of_entry)[words.entry[found]])
+        term = np.searchsorted(terms, of_entry)[words.entry[found]]
+        cells.append(words.text[found] * len(terms) + term)
     cell, count = np.unique(np.concatenate(cells), return_counts=True)
     return terms, Counts(*np.divmod(cell, max(len(terms), 1)), count)
 
@@ -174,11 +182,13 @@ def _telling_terms(examples: DataFrame, min_evidence: float) -> np.ndarray:
                 terms, counts = _count_terms(batch["words"][part])
                 confirmed = batch["is_confirmed"][part].to_numpy(zero_copy_only=False)[counts.text]
                 uses = counts.strengths() / np.log(2)
-                sums = [np.bincount(counts.term, each, len(terms)).astype(float) for each in (confirmed, uses * confirmed, uses)]
+                amounts = (confirmed, uses * confirmed, uses)
+                sums = [np.bincount(counts.term, each).astype(float) for each in amounts]
                 yield pa.record_batch([terms, *sums], ["term", "texts", "toxic", "uses"])
 
     tallies = examples.mapInArrow(tally, "term bigint, texts double, toxic double, uses double")
-    totals = materialize(tallies.groupBy("term").sum("texts", "toxic", "uses").toDF(*tallies.columns))
+    sums = tallies.groupBy("term").sum("texts", "toxic", "uses")
+    totals = materialize(sums.toDF(*tallies.columns))
     (share,) = totals.agg(F.expr("zeroifnull(try_divide(sum(toxic), sum(uses)))")).first()
     toxic, other = F.col("toxic"), F.col("uses") - F.col("toxic")
 
@@ -186,7 +196,7 @@ def _telling_terms(examples: DataFrame, min_evidence: float) -> np.ndarray:
         return F.zeroifnull(2 * seen * F.log(F.try_divide(seen, F.col("uses") * chance)))
 
     evidence = surprise(toxic, share) + surprise(other, 1 - share)
-    favoured = totals.where((F.col("texts") >= MIN_CONFIRMED_TEXTS) & (toxic > F.col("uses") * share))
+    favoured = totals.where(f"texts >= {MIN_CONFIRMED_TEXTS}").where(toxic > F.col("uses") * share)
     return np.sort(favoured.where(evidence >= min_evidence).toArrow()["term"].to_numpy())
 
 
@@ -199,8 +209,11 @@ def _collect_counts(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray,
                 counts = _count_terms(batch["words"][part], terms)[1]
                 ends = np.searchsorted(counts.text, np.arange(part.stop - part.start + 1))
                 lists = [pa.ListArray.from_arrays(ends, values) for values in counts[1:]]
-                yield pa.record_batch([batch["is_confirmed"][part], *lists], ["is_confirmed", "terms", "counts"])
+                yield pa.record_batch([batch["is_confirmed"][part], *lists], names)
 
-    rows = examples.mapInArrow(count, "is_confirmed boolean, terms array<bigint>, counts array<bigint>").toArrow()
+    names = ["is_confirmed", "terms", "counts"]
+    schema = "is_confirmed boolean, terms array<bigint>, counts array<bigint>"
+    rows = examples.mapInArrow(count, schema).toArrow()
     flat = [pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts")]
-    return rows["is_confirmed"].to_numpy(), Counts(pc.list_parent_indices(rows["terms"]).to_numpy(), *flat)
+    owners = pc.list_parent_indices(rows["terms"]).to_numpy()
+    return rows["is_confirmed"].to_numpy(), Counts(owners, *flat)

@@ -30,7 +30,8 @@ def edited(chance: random.Random, original: list[str], edits: int) -> list[str]:
     """Words with some of them replaced, dropped or added."""
     changed = list(original)
     for _ in range(edits):
-        place, (dropped, added) = chance.randrange(len(changed)), chance.choice([(1, 1), (1, 0), (0, 1)])
+        place = chance.randrange(len(changed))
+        dropped, added = chance.choice([(1, 1), (1, 0), (0, 1)])
         changed[place : place + dropped] = words(chance, added)
     return changed
 
@@ -51,7 +52,8 @@ def odd_rows(first_id: int = 100_000) -> list[tuple]:
         (7, "Çağ \U0001f600 ÉTÉ x", None, "web"),
         (7, "another text", "en", "web"),
     ]
-    return [(first_id + id, *rest) for id, *rest in rows] + [(None, usual, "en", "web"), (None,) * 4]
+    without_id = [(None, usual, "en", "web"), (None, None, None, None)]
+    return [(first_id + id, *rest) for id, *rest in rows] + without_id
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -22,12 +22,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_dir):
     chance = random.Random(13)
     footer, story = " ".join(samples.words(chance, 12)), samples.words(chance, 90)
     rows = [
-        (id, " ".join(samples.words(chance, 60)) + f"\n{footer}", "en", "hot" if id % 2 else f"site{id % 12}")
+        (
+            id,
+            " ".join(samples.words(chance, 60)) + f"\n{footer}",
+            "en",
+            "hot" if id % 2 else f"site{id % 12}",
+        )
         for id in range(120)
     ]
     # The same story in other lines escapes the line filter but not the shingles.
     rewrapped = "\n".join(" ".join(story[first : first + 30]) for first in (0, 30, 60))
-    rows += [(200, " ".join(story), None, "site0"), (201, rewrapped, "en", "site0"), *samples.odd_rows(300)]
+    rows += [
+        (200, " ".join(story), None, "site0"),
+        (201, rewrapped, "en", "site0"),
+        *samples.odd_rows(300),
+    ]
     results = [samples.documents(spark, rows)]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], empty_dir)))
@@ -38,7 +47,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_dir):
     assert ids[0] - ids[1] == bag([(300,), (301,), (302,), (303,), (None,)])
     assert filtered[1].where("lang IS NULL").isEmpty()
     assert ids[1] - ids[2] == bag([(305,), (306,), (None,)])
-    assert bag(filtered[2].where(f"contains(text, '{footer}') OR n_chars <> length(text)"), "doc_id") == bag([(0,)])
+    is_suspect = f"contains(text, '{footer}') OR n_chars <> length(text)"
+    assert bag(filtered[2].where(is_suspect), "doc_id") == bag([(0,)])
     assert ids[2] - ids[3] == bag([(201,)])
     before, after = (bag(docs, "source") for docs in filtered[3:])
     assert 22 <= after["hot",] <= 27 and (before - after).total() - (60 - after["hot",]) <= 2
@@ -47,7 +57,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [corpus_pipeline.run, queries.secret_scan, queries.toxicity, queries.sharding, queries.exact_dedup, queries.hamming_top_k],
+    [
+        corpus_pipeline.run,
+        queries.secret_scan,
+        queries.toxicity,
+        queries.sharding,
+        queries.exact_dedup,
+        queries.hamming_top_k,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -11,23 +11,27 @@ from tests.helpers import bag, frame
 from tests.llm.samples import assert_matches_sql, documents, in_id_order, odd_rows
 
 
-def test_identities_differ_just_where_texts_do_even_if_all_blocks_share_a_bucket(spark, monkeypatch):
+def test_identities_differ_just_where_texts_do_even_in_one_bucket(spark, monkeypatch):
     monkeypatch.setattr("rowtide.llm.exact_dedup.BUCKETS", 1)
     chance = random.Random(7)
-    texts = ["".join(chance.choices("aé\0", k=chance.randrange(10))) for _ in range(600)] + ["hot copy"] * 300
-    identities = text_identities(frame(spark, enumerate(texts), "row bigint, text string"), F.col("text"), 2)
+    texts = ["".join(chance.choices("aé\0", k=chance.randrange(10))) for _ in range(600)]
+    texts += ["hot copy"] * 300
+    rows = frame(spark, enumerate(texts), "row bigint, text string")
+    identities = text_identities(rows, F.col("text"), block_bytes=2)
     found = {(texts[row], level, name) for row, level, name in identities.collect()}
     assert identities.count() == len(texts)
     assert len(found) == len(set(texts)) == len({(level, name) for _, level, name in found})
     assert all(name < 0 for text, _, name in found if text == "hot copy")
 
 
-def test_the_longest_and_then_first_of_equal_texts_stays(spark):
+def test_the_longest_and_then_first_of_equal_texts_stays(spark, without_broadcasts):
     rows = [(1, "a b"), (2, "a\tb\n"), (3, " a\rb"), (4, "a b"), (5, "A b"), *odd_rows()]
     groups = defaultdict(list)
     for id, text, *_ in sorted(in_id_order(rows), key=lambda row: -len(row[1] or "")):
         groups[re.sub("[ \t-\r]", "", text or "")].append(id)
-    expected = [(id, ids[0], len(ids), n == 0) for ids in groups.values() for n, id in enumerate(ids)]
+    expected = [
+        (id, ids[0], len(ids), n == 0) for ids in groups.values() for n, id in enumerate(ids)
+    ]
     found = find_exact_duplicates(documents(spark, rows), block_bytes=16_384)
     assert bag(found, "doc.doc_id", "keep_id", "group_size", "kept") == bag(expected)
 

@@ -19,7 +19,7 @@ def codes(spark, pairs):
     return frame(spark, rows, "id bigint, code array<bigint>").withColumns(clashing)
 
 
-@pytest.mark.parametrize(("bits", "count"), [(100, 600), (12, 3)], ids=["two words", "fewer than k"])
+@pytest.mark.parametrize(("bits", "count"), [(100, 600), (12, 3)], ids=["two words", "too few"])
 def test_neighbours_equal_those_of_a_full_scan(spark, bits, count):
     chance = random.Random(12)
     centres = [chance.getrandbits(bits) for _ in range(20)]
@@ -27,14 +27,17 @@ def test_neighbours_equal_those_of_a_full_scan(spark, bits, count):
     def near(centre):
         return centre ^ sum({1 << chance.randrange(bits) for _ in range(chance.randrange(20))})
 
-    items = [(id, centres[0] if id % 3 == 0 else near(chance.choice(centres))) for id in range(count)]
+    items = [
+        (id, centres[0] if id % 3 == 0 else near(chance.choice(centres))) for id in range(count)
+    ]
     asked = [*items[:8], (-1, near(centres[1]))]
     expected = []
     for query, code in asked:
         closest = sorted(((code ^ other).bit_count(), id) for id, other in items)[:5]
         expected += [(query, rank, id, distance) for rank, (distance, id) in enumerate(closest, 1)]
     odd = [(None, centres[0]), (-2, None), items[1]]
-    assert bag(nearest_codes(codes(spark, asked + odd), codes(spark, items + odd), bits, k=5)) == bag(expected)
+    found = nearest_codes(codes(spark, asked + odd), codes(spark, items + odd), bits, k=5)
+    assert bag(found) == bag(expected)
 
 
 def test_an_empty_side_gives_no_rows(spark):
@@ -54,4 +57,6 @@ def test_only_positive_elements_set_bits(spark):
 
 def test_the_query_equals_its_sql(spark):
     folder = data_dir("sf0.1")
-    assert_matches_sql(queries.hamming_top_k(spark, folder), folder, expected_sql.NEAREST_SIGN_CODES)
+    assert_matches_sql(
+        queries.hamming_top_k(spark, folder), folder, expected_sql.NEAREST_SIGN_CODES
+    )

@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +18,9 @@ ALPHABETS = {"en": "abcdefghijklmnop", "xx": "cdefghijklmnopqr", "yy": "efghijkl
 def model(spark):
     chance = random.Random(3)
     spoken = chance.choices(list(ALPHABETS), [8, 1, 1], k=400)
-    rows = [(id, " ".join(words(chance, 200, ALPHABETS[lang])), lang) for id, lang in enumerate(spoken)]
+    rows = [
+        (id, " ".join(words(chance, 200, ALPHABETS[lang])), lang) for id, lang in enumerate(spoken)
+    ]
     return train_language_model(documents(spark, rows + odd_rows()), max_texts=120)
 
 
@@ -35,21 +36,25 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
 def test_the_whole_text_decides_and_not_its_start(spark, model):
     chance = random.Random(4)
     text = " ".join(words(chance, 15_000, ALPHABETS["en"]) + words(chance, 90_000, ALPHABETS["yy"]))
-    assert identify_languages(documents(spark, [(1, text.upper())]), model).first().lang_pred == "yy"
+    (judged,) = identify_languages(documents(spark, [(1, text.upper())]), model).collect()
+    assert judged.lang_pred == "yy"
 
 
 def test_confidence_is_about_the_share_of_right_answers(spark, model):
     chance = random.Random(5)
     spoken = chance.choices(list(ALPHABETS), k=3_000)
-    rows = [(0, " ".join(words(chance, chance.randint(1, 4), ALPHABETS[lang])), lang) for lang in spoken]
+    rows = [
+        (0, " ".join(words(chance, chance.randint(1, 4), ALPHABETS[lang])), lang) for lang in spoken
+    ]
     judged = identify_languages(documents(spark, rows), model)
     right = F.avg((F.col("lang_pred") == F.col("doc.lang")).cast("int"))
-    accepted, rejected = np.array(judged.groupBy("rejected").agg(F.avg("score"), right).sort("rejected").collect())
+    accepted, rejected = sorted(judged.groupBy("rejected").agg(F.avg("score"), right).collect())
     assert accepted[2] > 0.85 > rejected[2]
     assert abs(accepted[1] - accepted[2]) < 0.1 and abs(rejected[1] - rejected[2]) < 0.15
 
 
 def test_held_out_documents_are_identified_and_kept(spark):
     folder = data_dir("sf0.01")
-    judged = queries.language_id(spark, folder).where("held_out").join(table(spark, folder, "documents"), "doc_id")
+    held_out = queries.language_id(spark, folder).where("held_out")
+    judged = held_out.join(table(spark, folder, "documents"), "doc_id")
     assert judged.selectExpr("avg(int(lang = lang_pred AND NOT rejected))").first()[0] > 0.99

@@ -26,20 +26,24 @@ def share_a_bucket(first, second):
 
 
 def fingerprints(spark, texts):
-    return sorted(fingerprint_lines(keyed(samples.documents(spark, enumerate(texts))), 16).collect())
+    return sorted(
+        fingerprint_lines(keyed(samples.documents(spark, enumerate(texts))), 16).collect()
+    )
 
 
 def test_nearly_every_line_with_one_changed_word_is_a_candidate_and_hardly_any_other(spark):
     chance = random.Random(10)
     lines = [samples.words(chance, count) for count in [12, 20, 50, 200] * 100 + [20_000]]
-    found = fingerprints(spark, [" ".join([*words, "\n", *samples.edited(chance, words, 1)]) for words in lines])
+    found = fingerprints(
+        spark, [" ".join([*words, "\n", *samples.edited(chance, words, 1)]) for words in lines]
+    )
     originals, copies = found[::2], found[1::2]
     assert sum(map(share_a_bucket, originals, copies)) > 0.97 * len(lines)
     assert share_a_bucket(originals[-1], copies[-1])
     assert not any(share_a_bucket(*pair) for pair in combinations(originals, 2))
 
 
-def test_groups_equal_those_of_comparing_all_bucket_mates(spark):
+def test_groups_equal_those_of_comparing_all_bucket_mates(spark, without_broadcasts):
     chance = random.Random(11)
     base = samples.words(chance, 20)
     # Reordered words have the same SimHash but are far apart, so they part similar neighbours.
@@ -63,7 +67,11 @@ def test_groups_equal_those_of_comparing_all_bucket_mates(spark):
 
 
 def test_case_and_punctuation_do_not_matter_and_odd_rows_have_defined_results(spark):
-    rows = [(1, "Sign  UP!\n\n---\nsign up\r\nÉté 1"), (2, "\n---\nété, 1\nété 2\n"), *samples.odd_rows(10)]
+    rows = [
+        (1, "Sign  UP!\n\n---\nsign up\r\nÉté 1"),
+        (2, "\n---\nété, 1\nété 2\n"),
+        *samples.odd_rows(10),
+    ]
     usual = rows[8][1]
     changed = [
         (1, "Sign  UP!\n\n---\nÉté 1", (3,)),

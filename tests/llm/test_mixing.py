@@ -12,7 +12,10 @@ def earliest_deadline_first(weights, blocks):
     taken, order = Counter(), []
     while True:
         released = [name for name in weights if taken[name] // weights[name] <= len(order)]
-        due = min(released, key=lambda name: (math.ceil((taken[name] + 1) / weights[name]), -weights[name], name))
+        due = min(
+            released,
+            key=lambda name: (math.ceil((taken[name] + 1) / weights[name]), -weights[name], name),
+        )
         if taken[due] == blocks[due]:
             return order
         taken[due] += 1
@@ -24,7 +27,9 @@ def test_the_mix_follows_the_deadlines_and_stays_within_one_block_of_each_weight
     shares = {"heavy": 53, "medium": 17, **dict.fromkeys("abcdefghij", 3)}
     sizes = {"heavy": 300, "medium": 45, **dict.fromkeys("abcdefghij", 30), "unwanted": 5}
     rows = [(id, "text", "en", source) for id, source in enumerate(Counter(sizes).elements())]
-    mixed = mix_sources(documents(spark, rows), shares | {"absent": 50, "unwanted": 0}, resolution=100)
+    mixed = mix_sources(
+        documents(spark, rows), shares | {"absent": 50, "unwanted": 0}, resolution=100
+    )
     mix = mixed.where("selected").orderBy("slot").collect()
     weights = {name: Fraction(share, 100) for name, share in shares.items()}
     assert [row.doc.source for row in mix] == earliest_deadline_first(weights, sizes)
@@ -45,9 +50,10 @@ def test_blocks_may_be_measured_by_a_column_and_light_sources_share_a_lane(spark
     assert bag(slots) == bag((slot, 0.5, *((10, 2) if slot % 2 else (5, 4))) for slot in range(21))
 
 
-def test_only_a_dominant_source_is_cut_and_odd_rows_take_part(spark):
+def test_only_a_dominant_source_is_cut_and_odd_rows_take_part(spark, without_broadcasts):
     docs = documents(spark, [(id, "text", "en", "hot") for id in range(48)] + odd_rows())
     mixed = mix_sources(docs, capped_weights(docs), resolution=42)
     # The weight of 30 fills one cycle, and the next begins with three more of the heaviest source.
-    assert bag(mixed.where("selected"), "doc.source") == {("hot",): 33, ("web",): 6, ("books",): 2, (None,): 4}
+    selected = bag(mixed.where("selected"), "doc.source")
+    assert selected == {("hot",): 33, ("web",): 6, ("books",): 2, (None,): 4}
     assert bag(mixed.where("NOT selected"), "doc.source") == {("hot",): 15}

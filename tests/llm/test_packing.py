@@ -15,7 +15,10 @@ def sample_rows():
     """Texts of many lengths, where one source and one cluster each hold a third."""
     chance = random.Random(6)
     sources, clusters = ["hot"] * 3 + [*"abcde", None], ["hot"] * 20 + [*map(str, range(39)), None]
-    return [(id, "x" * chance.randint(1, 130), chance.choice(clusters), chance.choice(sources)) for id in range(400)]
+    return [
+        (id, "x" * chance.randint(1, 130), chance.choice(clusters), chance.choice(sources))
+        for id in range(400)
+    ]
 
 
 @pytest.mark.parametrize("per_source", [1, 2])
@@ -39,16 +42,21 @@ def test_each_piece_enters_the_tightest_sequence_without_a_conflict(spark, per_s
         best = max(fitting or bins[-1:], key=lambda bin: bin["used"])
         expected.append((id, source, start, size, best["number"], best["used"]))
         best.update({"used": size, ("cluster", cluster): 1, ("source", source): 1})
-    packed = pack_sequences(documents(spark, rows), F.length("text"), F.col("lang"), 100, per_source)
+    packed = pack_sequences(
+        documents(spark, rows), F.length("text"), F.col("lang"), 100, per_source
+    )
     assert bag(packed) == bag(expected)
 
 
-def test_many_pools_and_odd_rows_lose_no_token_and_break_no_rule(spark):
+def test_many_pools_and_odd_rows_lose_no_token_and_break_no_rule(spark, without_broadcasts):
     rows, sequences = sample_rows() + odd_rows(), defaultdict(list)
-    packed = pack_sequences(documents(spark, rows), F.length("text"), F.col("text"), 500, pool_pieces=100)
+    packed = pack_sequences(
+        documents(spark, rows), F.length("text"), F.col("text"), 500, pool_pieces=100
+    )
     for piece in packed.orderBy("offset").collect():
         sequences[piece.sequence].append(piece)
-    assert Counter(piece.doc_id for piece in sequences.pop(None)) == Counter([100_000, 100_001, None])
+    unplaced = [piece.doc_id for piece in sequences.pop(None)]
+    assert Counter(unplaced) == Counter([100_000, 100_001, None])
     assert sorted(sequences) == list(range(len(sequences)))
     placed, lengths = Counter(), Counter()
     for pieces in sequences.values():
@@ -67,6 +75,9 @@ def test_tokens_are_counted_over_whole_texts(spark, tmp_path):
     # A made-up vocabulary: all bytes, and two merges.
     tokens = [*(bytes([byte]) for byte in range(256)), b"ab", b" ab"]
     ranks = tmp_path / "tiny.tiktoken"
-    ranks.write_text("\n".join(f"{base64.b64encode(token).decode()} {n}" for n, token in enumerate(tokens)))
+    ranks.write_text(
+        "\n".join(f"{base64.b64encode(token).decode()} {n}" for n, token in enumerate(tokens))
+    )
     counts = {None: 0, "": 0, "ab ab": 2, " ab  é\n": 6, "ab" * 500_000: 500_000}
-    assert evaluate(spark, token_count(F.col("x"), str(ranks)), counts, "string") == list(counts.values())
+    found = evaluate(spark, token_count(F.col("x"), str(ranks)), counts, "string")
+    assert found == list(counts.values())

@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.llm import queries
+from rowtide.llm.__main__ import main
 from rowtide.llm.secret_scan import find_spans, redact, scan_secrets
 from tests.helpers import bag
 from tests.llm.samples import documents, odd_rows
@@ -77,21 +77,26 @@ def test_hostile_text_takes_linear_time(piece):
 
 
 def test_overlapping_spans_are_masked_once(spark):
-    docs = documents(spark, [(1, 'é token = "0123456789abcdef01234567" x\npwd="n0t#real!"'), (2, "ok")])
+    docs = documents(
+        spark, [(1, 'é token = "0123456789abcdef01234567" x\npwd="n0t#real!"'), (2, "ok")]
+    )
     masked = scan_secrets(docs).select(redact(F.col("doc.text"), F.col("spans"), "*"))
     assert bag(masked) == bag([('é *" x\npwd="*"',), ("ok",)])
 
 
 def test_pattern_matches_equal_a_plain_scan_of_whole_texts(spark, tmp_path):
     chance = random.Random(1)
-    parts = ["Token", "toKen", "api_key", "=", " : ", '"', "AKIA", "Q" * 8, "a1" * 6, " ", "\U0001f600"]
+    names = ["Token", "to\N{KELVIN SIGN}en", "api_key"]
+    parts = [*names, "=", " : ", '"', "AKIA", "Q" * 8, "a1" * 6, " ", "\U0001f600"]
     rows = [(id, "".join(chance.choices(parts, k=60))) for id in range(300)]
     rows += [*odd_rows(), (-1, "x " * 300_000 + "secret=at-the-end")]
 
     def digest(id, text):
         found = {
             "assign": [match for match in re.finditer(ASSIGN, text) if len(match[2]) >= 6],
-            "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
+            "access": [
+                match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20
+            ],
             "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
         }
         spans = sorted((*match.span(), kind) for kind, each in found.items() for match in each)
@@ -101,4 +106,5 @@ def test_pattern_matches_equal_a_plain_scan_of_whole_texts(spark, tmp_path):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     expected = [digest(id, text or "") for id, text, *_ in rows]
     assert all(sum(counts) > 20 for counts in list(zip(*expected))[1:4])
-    assert bag(queries.secret_scan(spark, str(tmp_path)).drop("spans")) == bag(expected)
+    main(["secret_scan", "--data", str(tmp_path), "--output", f"{tmp_path}/found"])
+    assert bag(spark.read.parquet(f"{tmp_path}/found").drop("spans")) == bag(expected)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from rowtide.llm import queries
 from rowtide.llm.sharding import assign_shards, best_fit_decreasing, tightest_capacity, write_shards
 from tests.compare import data_dir
+from tests.helpers import configured, plan
 from tests.llm.samples import documents, odd_rows
 
 
@@ -50,15 +52,22 @@ def test_equal_texts_stay_together_in_shards_of_a_fixed_capacity(spark, tmp_path
     assert len(groups) == len({text for text, _ in groups})
     assert sum(map(len, slots.values())) == 900 + len(odd_rows())
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
-    contents = [[size for (_, home), size in groups.most_common() if home == shard] for shard in sorted(slots)]
+    contents = [
+        [size for (_, home), size in groups.most_common() if home == shard]
+        for shard in sorted(slots)
+    ]
     assert contents == one_by_one(groups.values(), 1_000)
 
     write_shards(assigned, f"{tmp_path}/shards")
     assert spark.read.parquet(f"{tmp_path}/shards/shard=2").count() == 300
 
 
-def test_sixteen_shards_get_nearly_equal_bytes(spark):
-    loads = dict(queries.sharding(spark, data_dir("sf0.01")).groupBy("shard").sum("size").collect())
+def test_sixteen_shards_get_nearly_equal_bytes_and_no_text_is_shuffled(spark, without_broadcasts):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        placed = queries.sharding(spark, data_dir("sf0.01"))
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan(placed))
+    assert shuffled and not re.search(r"\b(doc|text)#", "".join(shuffled))
+    loads = dict(placed.groupBy("shard").sum("size").collect())
     assert set(loads) == set(range(16)) and max(loads.values()) < 1.01 * min(loads.values())
 
 

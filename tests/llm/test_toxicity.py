@@ -49,6 +49,7 @@ def test_without_confirmed_texts_every_score_is_the_prior(spark):
 
 def test_held_out_labels_are_predicted(spark):
     folder = data_dir("sf0.1")
-    judged = queries.toxicity(spark, folder).where("held_out").join(table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity(spark, folder).where("held_out")
+    judged = held_out.join(table(spark, folder, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.02
