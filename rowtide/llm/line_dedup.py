@@ -51,9 +51,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 1
     lines = materialize(occurrences.groupBy("line").agg(*traits, F.count("*").alias("copies")))
     groups = materialize(_groups(lines, rows, similarity))
 
-    surplus = materialize(_all_but_first(occurrences, groups))
+    surplus = _all_but_first(occurrences, groups)
     per_row = surplus.groupBy("row").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
-    marked = lookup_few(rows, per_row, ["row"], ["row"], at_most=surplus.count())
+    marked = rows.join(per_row, "row", "left")
     kept = "transform(array_except(sequence(0, size(parts) - 1), removed), n -> parts[n])"
     return marked.withColumn("parts", F.split("doc.text", "\n")).selectExpr(
         "doc",
