@@ -75,7 +75,7 @@ def fingerprint_lines(rows: DataFrame, min_key_bytes: int) -> DataFrame:
         .withColumn("hash", F.xxhash64("word"))
         .withColumn("weight", F.expr(f"coalesce({weight}, 0) << int(hash >>> 62) * {BLOCK_BITS}"))
     )
-    ayes = [F.expr(f"sum(((hash >> {bit}) & 1) * weight) AS ayes{bit}") for bit in range(BLOCK_BITS)]
+    ayes = [F.expr(f"sum(((hash >> {n}) & 1) * weight) AS ayes{n}") for n in range(BLOCK_BITS)]
     counted = votes.groupBy(*occurrence).agg(F.sum("weight").alias("weights"), *ayes)
 
     # Taken from half of the weight, the ayes borrow from the bit above just if they are a majority.
@@ -150,7 +150,8 @@ def _groups(lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     merges = connected_components(further.selectExpr("group_a AS a", "group_b AS b"))
 
     labelled = _labelled(lines.select("line", "copies"), labels, count)
-    merged = lookup_few(labelled, merges.toDF("group", "merged"), ["group"], ["line"], at_most=count)
+    renamed = merges.toDF("group", "merged")
+    merged = lookup_few(labelled, renamed, ["group"], ["line"], at_most=count)
     grouped = merged.where("copies > 1 OR is_linked OR merged IS NOT NULL")
     return grouped.selectExpr("line", "coalesce(merged, group) AS group")
 
@@ -179,12 +180,12 @@ def _pairs_across_groups(
     near: DataFrame, labels: DataFrame, count: int, similarity: float
 ) -> DataFrame:
     """The bucket mates in different groups. A bucket's commonest group never meets itself."""
-    members = _in_buckets(_labelled(near, labels, count)).select("bucket", "line", "length", "group")
+    members = _in_buckets(_labelled(near, labels, count).drop("row", "copies", "is_linked"))
     sizes = members.groupBy("bucket", "group").count()
     commonest = F.expr("max(struct(count, group)).group AS commonest")
     mixed = sizes.groupBy("bucket").agg(commonest, F.expr("count(*) AS groups")).where("groups > 1")
-    crowds = lookup_few(members, mixed, ["bucket"], ["line"], "inner", count * len(BLOCK_PAIRS) // 2)
-    crowds = materialize(crowds)
+    most_mixed = count * len(BLOCK_PAIRS) // 2
+    crowds = materialize(lookup_few(members, mixed, ["bucket"], ["line"], "inner", most_mixed))
 
     outsiders = crowds.where("group <> commonest")
     probes = outsiders.select("bucket", F.struct("line", "length", "group").alias("probe"))
