@@ -129,9 +129,10 @@ def _at_radius(
     # A pair may meet in several segments. It counts in the first of those that differ least.
     closest = ", ".join(f"{gap} * {len(layout)} + {n}" for n, gap in enumerate(gaps))
     here = f"{radius * len(layout)} + segment"
-    keys = ["segment", "value"]
+    # Spark would take the probes to be as few as the queries and broadcast them.
+    probes = probes.drop("bit").hint("merge")
     return (
-        lookup(index, probes.drop("bit"), keys, ["neighbour_id"], "inner", size * len(layout))
+        lookup(index, probes, ["segment", "value"], ["neighbour_id"], "inner", size * len(layout))
         .withColumn("distance", F.expr(" + ".join(gaps)))
         .where(f"distance <= bound AND least({here}, {closest}) = {here}")
         .select("query_id", "code", "neighbour_id", "distance")
