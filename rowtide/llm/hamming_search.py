@@ -35,7 +35,8 @@ def sign_code(vector: Column, bits: int) -> Column:
         is_set = F.coalesce(F.nanvl(F.get(vector, place), F.lit(0.0)) > 0, F.lit(False))
         return F.shiftleft(word, 1).bitwiseOR(is_set.cast("bigint"))
 
-    spans = [F.sequence(F.lit(min(first + 64, bits) - 1), F.lit(first)) for first in range(0, bits, 64)]
+    firsts = range(0, bits, 64)
+    spans = [F.sequence(F.lit(min(first + 64, bits) - 1), F.lit(first)) for first in firsts]
     words = [F.aggregate(span, F.lit(0).cast("bigint"), with_bit) for span in spans]
     return F.when(vector.isNotNull(), F.array(*words))
 
@@ -48,9 +49,9 @@ def nearest_codes(
     Both sides have an ``id`` and a ``code`` of ``bits`` bits, laid out as by ``sign_code``; other
     columns are ignored. Returns ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance``.
     A query that is also an item finds itself. Rows without an id or a code take no part, missing
-    words are 0, and repeated rows count once. With fewer than ``k`` items all are returned, and with
-    an empty side nothing is. ``segments`` changes only the cost; by default a segment has about as
-    many values as there are items.
+    words are 0, and repeated rows count once. With fewer than ``k`` items all are returned, and
+    with an empty side nothing is. ``segments`` changes only the cost; by default a segment has
+    about as many values as there are items.
     """
     if min(bits, k) < 1:
         raise ValueError("The numbers of bits and of neighbours must be positive")
@@ -59,7 +60,7 @@ def nearest_codes(
     items = materialize(items.toDF("neighbour_id", "theirs"))
     size = items.count()
     layout = _layout(bits, segments or math.ceil(bits / max(size.bit_length() - 1, 1)))
-    index = items.select("*", F.expr(f"posexplode({_segments('theirs', layout)}) AS (segment, value)"))
+    index = _by_segment(items, "theirs", layout)
 
     waiting = _usable(queries, bits).toDF("query_id", "code").withColumn("bound", F.lit(bits))
     waiting, best, finished, radius = materialize(waiting), None, [], 0
@@ -75,8 +76,9 @@ def nearest_codes(
         finished.append(ranked.where(is_covered))
         best = ranked.where(~is_covered).drop("rank", "kth")
         bounds = ranked.where("rank = 1").select("query_id", "code", "kth")
-        unfinished = lookup_few(waiting, bounds, ["query_id", "code"], ["query_id"], at_most=count).where(~is_covered)
-        waiting = materialize(unfinished.selectExpr("query_id", "code", "coalesce(kth, bound) AS bound"), at_most=count)
+        waiting = lookup_few(waiting, bounds, ["query_id", "code"], ["query_id"], at_most=count)
+        waiting = waiting.where(~is_covered).withColumn("bound", F.coalesce("kth", "bound"))
+        waiting = materialize(waiting.drop("kth"), at_most=count)
         radius += 1
     return reduce(DataFrame.union, finished).select("query_id", "rank", "neighbour_id", "distance")
 
@@ -107,23 +109,25 @@ def _value(code: str, segment: Segment) -> str:
     return f"((shiftrightunsigned({code}[{word}], {shift}){carried}) & {2**width - 1})"
 
 
-def _segments(code: str, layout: list[Segment]) -> str:
-    return f"array({', '.join(_value(code, segment) for segment in layout)})"
+def _by_segment(rows: DataFrame, code: str, layout: list[Segment]) -> DataFrame:
+    """Each row once for every ``segment`` of its code, with that segment's ``value``."""
+    values = ", ".join(_value(code, segment) for segment in layout)
+    return rows.selectExpr("*", f"posexplode(array({values})) AS (segment, value)")
 
 
 def _at_radius(
     queries: DataFrame, count: int, index: DataFrame, size: int, layout: list[Segment], radius: int
 ) -> DataFrame:
-    """The items within each query's ``bound`` whose closest segment differs in just ``radius`` bits."""
+    """The items within each query's ``bound`` whose closest segment is ``radius`` bits away."""
     widths = [width for _, width in layout]
     tasks = count * sum(math.comb(width, radius) for width in widths) // PROBES_PER_TASK + 1
     probes = queries.repartition(min(tasks, shuffle_partitions(queries.sparkSession)), "query_id")
-    probes = probes.select("*", F.expr(f"posexplode({_segments('code', layout)}) AS (segment, value)"))
+    probes = _by_segment(probes, "code", layout)
     probes = probes.withColumn("bit", F.get(F.lit(widths), "segment"))
     # Bits are flipped in descending order, so that each combination arises once.
     for left in reversed(range(radius)):
         lower = F.expr(f"explode(if(bit > {left}, sequence({left}, bit - 1), NULL))")
-        probes = probes.withColumn("bit", lower).withColumn("value", F.expr("value ^ shiftleft(1L, bit)"))
+        probes = probes.withColumn("bit", lower).withColumn("value", F.expr("value ^ (1L << bit)"))
 
     gaps = [f"bit_count({_value('code', part)} ^ {_value('theirs', part)})" for part in layout]
     # A pair may meet in several segments. It counts in the first of those that differ least.
