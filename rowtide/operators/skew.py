@@ -53,7 +53,7 @@ def _sample_cuts(places: DataFrame, size: int | None) -> list[dict]:
     if blocks < 2:
         return []
     stride = min(SAMPLES_PER_BLOCK, size // blocks)
-    sample = places.sample(blocks * stride / size, seed=1).orderBy("place")
+    sample = places.sample(fraction=blocks * stride / size, seed=1).orderBy("place")
     # The limit leaves the sample in one sorted partition, where the ids count its rows.
     numbered = sample.limit(4 * blocks * stride).withColumn("rank", F.monotonically_increasing_id())
     spelled = numbered.where(F.col("rank") % stride == 0).select(F.to_json("place")).collect()
