@@ -151,7 +151,7 @@ def _sample(rows: DataFrame, most: int, is_confirmed: bool) -> DataFrame:
     first_left_out = drawn.select("draw").orderBy("draw").offset(most).first()
     chosen = drawn.where(F.col("draw") < first_left_out.draw) if first_left_out else drawn
     words = spaced_words(F.col("text")).alias("words")
-    return chosen.select(words, F.lit(is_confirmed).alias("is_confirmed"))
+    return chosen.select("draw", words, F.lit(is_confirmed).alias("is_confirmed"))
 
 
 def _count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, Counts]:
@@ -201,7 +201,7 @@ def _telling_terms(examples: DataFrame, min_evidence: float) -> np.ndarray:
 
 
 def _collect_counts(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, Counts]:
-    """Which examples are confirmed, and their counts of the terms."""
+    """Which examples are confirmed, and their counts of the terms, in a repeatable order."""
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
@@ -209,11 +209,11 @@ def _collect_counts(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray,
                 counts = _count_terms(batch["words"][part], terms)[1]
                 ends = np.searchsorted(counts.text, np.arange(part.stop - part.start + 1))
                 lists = [pa.ListArray.from_arrays(ends, values) for values in counts[1:]]
-                yield pa.record_batch([batch["is_confirmed"][part], *lists], names)
+                yield pa.record_batch([*batch[part].select(names[:2]).columns, *lists], names)
 
-    names = ["is_confirmed", "terms", "counts"]
-    schema = "is_confirmed boolean, terms array<bigint>, counts array<bigint>"
-    rows = examples.mapInArrow(count, schema).toArrow()
+    names = ["is_confirmed", "draw", "terms", "counts"]
+    schema = "is_confirmed boolean, draw double, terms array<bigint>, counts array<bigint>"
+    rows = examples.mapInArrow(count, schema).toArrow().sort_by("draw")
     flat = [pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts")]
     owners = pc.list_parent_indices(rows["terms"]).to_numpy()
     return rows["is_confirmed"].to_numpy(), Counts(owners, *flat)

@@ -32,7 +32,7 @@ def test_the_longest_and_then_first_of_equal_texts_stays(spark, without_broadcas
     expected = [
         (id, ids[0], len(ids), n == 0) for ids in groups.values() for n, id in enumerate(ids)
     ]
-    found = find_exact_duplicates(documents(spark, rows), block_bytes=16_384)
+    found = find_exact_duplicates(documents(spark, rows), block_bytes=50_000)
     assert bag(found, "doc.doc_id", "keep_id", "group_size", "kept") == bag(expected)
 
 

@@ -25,7 +25,11 @@ def test_hidden_toxic_texts_are_found_without_any_clean_example(spark):
     confirmed = documents(spark, [(id, text(True)) for id in range(80)])
     rows = [(id, text(id % 5 == 0)) for id in range(500)]
     unlabelled = documents(spark, rows + odd_rows())
-    model = train_toxicity_model(confirmed, unlabelled, 0.2, max_confirmed=60, max_unlabelled=400)
+    model, again = (
+        train_toxicity_model(confirmed, layout, 0.2, max_confirmed=60, max_unlabelled=400)
+        for layout in (unlabelled, unlabelled.repartition(3))
+    )
+    assert model.weights == pytest.approx(again.weights)
     late_insult = (-5, " ".join(vocabulary * 200) + " ZORVXing, quixzed!")
     scored = score_toxicity(documents(spark, [*rows, *odd_rows(), late_insult]), model)
     assert bag(scored.where("score >= 0.3"), "doc.doc_id") == bag((id,) for id in range(-5, 500, 5))
