@@ -125,9 +125,12 @@ def fit_non_negative_risk(
         shown = strengths * (chance.random(len(strengths)) >= dropout)
         margins = np.bincount(counts.text, shown * values[counts.term], texts) + values[-1]
         chances = _sigmoid(margins)
-        costs = as_clean - as_toxic if as_clean @ chances >= 0 else -as_clean
-        slopes = costs * chances * (1 - chances)
+        is_negative = as_clean @ chances < 0
+        slopes = (-as_clean if is_negative else as_clean - as_toxic) * chances * (1 - chances)
         by_term = np.bincount(counts.term, slopes[counts.text] * shown, terms)
+        if is_negative:
+            # Backing off may only unlearn. Otherwise too high a prior would make up insults.
+            by_term = np.maximum(by_term, 0)
         gradient = np.append(by_term + penalty / texts, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         spread += 0.01 * (gradient**2 - spread)
