@@ -37,9 +37,10 @@ def mix_sources(
 
     Returns per row the struct ``doc`` with all its columns, its lane's rounded ``weight``, its
     ``block`` with that block's ``release``, ``deadline`` and ``slot``, and whether it is
-    ``selected`` for the mix. A source without a positive weight gets nulls and isn't selected. Null
-    is a source like any other, and sizes that are null or below 1 count as 1. Equal deadlines go to
-    the heavier lane and then by name. Repeated rows each take part. An empty table gives no rows.
+    ``selected`` for the mix. A source without a positive weight, or in a shared lane that is still
+    too light, gets nulls and isn't selected. Null is a source like any other, and sizes that are
+    null or below 1 count as 1. Texts aren't looked at. Equal deadlines go to the heavier lane and
+    then by name. Repeated rows each take part, and an empty table gives no rows.
     """
     rows = keyed(docs)
     amount = F.lit(1) if size is None else F.greatest(F.col("doc")[size], F.lit(1))
