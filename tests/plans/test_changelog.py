@@ -10,9 +10,10 @@ from rowtide.plans.replication import row_log
 from rowtide.schemas import AD_KEY, ROW_LOG
 from rowtide.sources import dataset
 from rowtide.sources.tables import KeyedTable
+from rowtide.sources.topics import RECORD
 from tests import brute_force
 from tests.compare import assert_matches_sql
-from tests.helpers import Inbox, at, bag, crashing_after, frame
+from tests.helpers import Inbox, at, bag, crashing_after, envelope, frame, records
 
 
 def logged(pos, op, id, after=None, before=None, old_id=None, txn=1):
@@ -136,3 +137,9 @@ def test_a_key_at_the_threshold_is_found_among_far_more_keys_than_counters(spark
 
 def test_an_empty_log_has_no_hot_keys(spark, odd_dir):
     assert_hot_keys(dataset.table(spark, odd_dir, "ad_binlog").where("op = 'none'"))
+
+
+def test_a_lag_beyond_64_bits_still_counts(spark):
+    sent = records([envelope("c", source={"ts_ms": -(2**63)})])
+    lags = monitoring.capture_lag(frame(spark, sent, RECORD))
+    assert bag(lags, "messages", "max_lag_ms") == bag([(1, 2**63 - 1)])

@@ -171,6 +171,7 @@ def test_capture_publishes_each_log_row_once_despite_repeats_and_a_crash(
     position = "bigint(get_json_object(string(msg_value), '$.payload.source.pos')) AS log_pos"
     published = scan_topic(spark, broker).selectExpr(position, "topic")
     assert_matches_sql(published, odd_dir, f"SELECT log_pos, topic FROM ({sql.PUBLISHED_CHANGES})")
+    assert not list((tmp_path / "checkpoint").rglob("*.parquet"))
 
 
 def test_the_messages_of_a_key_stand_in_one_partition_in_log_order(spark, tmp_path, odd_dir):
