@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from rowtide.llm.batches import scramble
 from rowtide.llm.corpus import draw, keyed, spaced_words
 from rowtide.operators.columns import compute_once
-from rowtide.session import preferring
+from rowtide.operators.skew import lookup_few
+from rowtide.workspace import materialize
 
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
@@ -35,7 +36,10 @@ Bag = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Logits count ``sharpness`` times for a long text, and half of that at ``half_length`` subwords."""
+    """A trained classifier with its calibration.
+
+    Logits count ``sharpness`` times for a long text, and half of that at ``half_length`` subwords.
+    """
 
     languages: list[str]
     embeddings: np.ndarray
@@ -74,13 +78,11 @@ def train_language_model(
     """
     labelled = keyed(docs.select("doc_id", "text", "lang")).where("doc.lang IS NOT NULL")
     labelled = labelled.where(_has_letter(F.col("doc.text")))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw("row"), "row"))
-    queue = labelled.select("row", "doc.lang").withColumn("turn", turn).where(F.col("turn") <= max_texts)
-    chosen = F.broadcast(queue.orderBy("turn", "lang").limit(max_texts))
+    chosen = F.broadcast(_take_in_turns(labelled.select("row", "doc.lang"), max_texts))
     bag = _bag_of(_words_if_lettered(F.col("doc.text"))).alias("bag")
-    examples = labelled.join(chosen, "row").select("lang", "turn", bag).select("lang", "turn", "bag.*")
-    with preferring(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max_texts)}):
-        examples = examples.toArrow().sort_by([("turn", "ascending"), ("lang", "ascending")])
+    bagged = labelled.join(chosen, "row").select("lang", "turn", bag)
+    order = [("turn", "ascending"), ("lang", "ascending")]
+    examples = bagged.select("lang", "turn", "bag.*").toArrow().sort_by(order)
     if not examples.num_rows:
         return LanguageModel([], np.empty((0, DIMENSIONS)), np.empty((DIMENSIONS, 0)))
 
@@ -95,7 +97,9 @@ def train_language_model(
     return LanguageModel(languages.tolist(), embeddings, softmax, *scale)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.65) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_confidence: float = 0.65
+) -> DataFrame:
     """Predict the language of every document, and reject those that the model isn't sure about.
 
     Returns per row the struct ``doc`` with all its columns, ``lang_pred``, the calibrated
@@ -113,6 +117,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: fl
     )
 
 
+def _take_in_turns(labels: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, for which each ``lang`` takes its ``turn`` while it has any left."""
+    labels = materialize(labels)
+    sized = lookup_few(labels, labels.groupBy("lang").count(), ["lang"], ["row"])
+    # Thinning leaves each language more than it can need, but few enough for one task to sort.
+    thinned = sized.where(draw("row") * F.col("count") < 2 * most + 100).drop("count")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw("row"), "row"))
+    return thinned.withColumn("turn", turn).orderBy("turn", "lang").limit(most)
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
@@ -170,7 +184,7 @@ def _descend(
     excerpt: int = 32,
     rate: float = 2.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Stochastic gradient descent. Each step sees a few subwords of a few texts, as of short ones."""
+    """Stochastic gradient descent. Each step draws a few subwords from each of a few texts."""
     buckets = np.concatenate([found for found, _ in bags])
     sizes = np.array([counts.sum(dtype=np.int64) for _, counts in bags])
     starts = np.cumsum(sizes) - sizes
@@ -194,7 +208,11 @@ def _descend(
 
 
 def _calibrate(
-    bags: list[Bag], labels: np.ndarray, embeddings: np.ndarray, softmax: np.ndarray, chance: np.random.Generator
+    bags: list[Bag],
+    labels: np.ndarray,
+    embeddings: np.ndarray,
+    softmax: np.ndarray,
+    chance: np.random.Generator,
 ) -> tuple[float, float]:
     """The sharpness and half length with the least log loss on whole texts and excerpts of them."""
     totals, lengths, truths = [], [], []
@@ -209,6 +227,8 @@ def _calibrate(
     totals, lengths = np.array(totals), np.array(lengths)
 
     def loss(scale: tuple[float, float]) -> float:
-        return -(targets * np.log(_softmax(totals * scale[0] / (lengths + scale[1])) + 1e-300)).sum()
+        chances = _softmax(totals * scale[0] / (lengths + scale[1]))
+        return -(targets * np.log(chances + 1e-300)).sum()
 
-    return min(product(np.geomspace(0.25, 16, 25).tolist(), np.geomspace(1, 1024, 21).tolist()), key=loss)
+    sharpnesses, half_lengths = np.geomspace(0.25, 16, 25), np.geomspace(1, 1024, 21)
+    return min(product(sharpnesses.tolist(), half_lengths.tolist()), key=loss)
