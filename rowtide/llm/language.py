@@ -81,16 +81,18 @@ def train_language_model(
     chosen = F.broadcast(_take_in_turns(labelled.select("row", "doc.lang"), max_texts))
     bag = _bag_of(_words_if_lettered(F.col("doc.text"))).alias("bag")
     bagged = labelled.join(chosen, "row").select("lang", "turn", bag)
-    order = [("turn", "ascending"), ("lang", "ascending")]
-    examples = bagged.select("lang", "turn", "bag.*").toArrow().sort_by(order)
+    examples = bagged.select("lang", "turn", "bag.*").toArrow()
     if not examples.num_rows:
         return LanguageModel([], np.empty((0, DIMENSIONS)), np.empty((DIMENSIONS, 0)))
 
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    bags = list(zip(examples["buckets"].to_numpy(), examples["counts"].to_numpy()))
-    is_spare = examples["turn"].to_numpy() % CALIBRATION_ONE_IN == 0
-    taught = np.flatnonzero(~is_spare)
-    spare = np.flatnonzero(is_spare) if is_spare.any() else taught
+    lists = zip(examples["buckets"], examples["counts"])
+    bags = [(buckets.values.to_numpy(), counts.values.to_numpy()) for buckets, counts in lists]
+    turns = examples["turn"].to_numpy()
+    order = np.lexsort([labels, turns])
+    is_spare = turns[order] % CALIBRATION_ONE_IN == 0
+    taught = order[~is_spare]
+    spare = order[is_spare] if is_spare.any() else taught
     chance = np.random.default_rng(seed)
     embeddings, softmax = _descend([bags[n] for n in taught], labels[taught], steps, chance)
     scale = _calibrate([bags[n] for n in spare], labels[spare], embeddings, softmax, chance)
@@ -185,10 +187,12 @@ def _descend(
     rate: float = 2.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent. Each step draws a few subwords from each of a few texts."""
-    buckets = np.concatenate([found for found, _ in bags])
-    sizes = np.array([counts.sum(dtype=np.int64) for _, counts in bags])
-    starts = np.cumsum(sizes) - sizes
-    reach = np.cumsum(np.concatenate([counts for _, counts in bags]), dtype=np.int64)
+    reaches = [np.cumsum(counts, dtype=np.uint32) for _, counts in bags]
+
+    def excerpt_of(text: int) -> np.ndarray:
+        places = chance.integers(reaches[text][-1], size=excerpt, dtype=np.uint32)
+        return bags[text][0][reaches[text].searchsorted(places, "right")]
+
     per_language = np.bincount(labels)
     picks = chance.choice(len(bags), (steps, batch), p=1 / per_language[labels] / len(per_language))
 
@@ -196,8 +200,7 @@ def _descend(
     embeddings = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
     softmax = chance.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(per_language))).astype(np.float32)
     for step, texts in enumerate(picks):
-        places = starts[texts, None] + chance.integers(sizes[texts, None], size=(batch, excerpt))
-        seen = buckets[np.searchsorted(reach, places, "right")]
+        seen = np.array([excerpt_of(text) for text in texts])
         averages = embeddings[seen].mean(axis=1)
         errors = _softmax(averages @ softmax)
         errors[np.arange(batch), labels[texts]] -= 1
