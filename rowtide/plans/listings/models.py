@@ -2,12 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
 from rowtide.operators.skew import lookup, lookup_few
-from rowtide.workspace import materialize
+from rowtide.session import core_count
+from rowtide.workspace import cached, materialize
 
 HOUR = timedelta(hours=1)
 
@@ -57,8 +58,8 @@ def _price_terms() -> Column:
     return F.transform(terms, lambda term: F.xxhash64(term))
 
 
-def _ridge_weights(examples: DataFrame, steps: int) -> DataFrame:
-    """A ``weight`` for each ``term``, so that an example's ``terms`` add up to its ``label``.
+def _ridge_weights(cells: DataFrame, steps: int) -> DataFrame:
+    """A ``weight`` for each ``term``, so that those of an ``example`` add up to its ``label``.
 
     This is the method of conjugate gradients, scaled by each term's number of examples. Its vectors
     are columns of a table of terms, so there is no limit to them, and each step is one join.
@@ -67,8 +68,6 @@ def _ridge_weights(examples: DataFrame, steps: int) -> DataFrame:
     def total(table: DataFrame, value: Column) -> float:
         return float(table.agg(F.sum(value.cast("decimal(38,12)"))).first()[0])
 
-    numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
-    cells = numbered.select("example", "label", F.explode("terms").alias("term"))
     scaled = F.col("residual") / (F.col("examples") + RIDGE_PENALTY)
     residual = F.sum("label").alias("residual")
     sums = cells.groupBy("term").agg(F.count("*").alias("examples"), residual)
@@ -77,9 +76,7 @@ def _ridge_weights(examples: DataFrame, steps: int) -> DataFrame:
     for _ in range(steps):
         effects = (
             lookup_few(cells, terms, ["term"], ["example"], "inner", count)
-            .groupBy("example")
-            .agg(F.sum("direction").alias("shift"), F.collect_list("term").alias("terms"))
-            .select(F.explode("terms").alias("term"), "shift")
+            .withColumn("shift", F.sum("direction").over(Window.partitionBy("example")))
             .groupBy("term")
             .agg(F.sum("shift").alias("shifts"))
         )
@@ -107,7 +104,12 @@ def predict_prices(training: DataFrame, listings: DataFrame, steps: int = 10) ->
     low, mean, high = examples.agg(F.min("label"), _on_grid(F.avg("label")), F.max("label")).first()
     if mean is None:
         return listings.select("arrival_no", F.lit(1.0).alias("predicted_price"))
-    weights = _ridge_weights(examples.withColumn("label", F.col("label") - mean), steps)
+    numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
+    # Dealt out by example once, the cells needn't be shuffled to add up each example's terms.
+    spread = numbered.repartition(core_count(training.sparkSession), "example")
+    excess = (F.col("label") - mean).alias("label")
+    with cached(spread.select("example", excess, F.explode("terms").alias("term"))) as cells:
+        weights = _ridge_weights(cells, steps)
 
     asked = listings.select("arrival_no", F.explode(_price_terms()).alias("term"))
     within_seen = F.least(F.greatest(F.sum("weight") + mean, F.lit(low)), F.lit(high))
