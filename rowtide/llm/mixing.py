@@ -3,77 +3,80 @@
 Block k of a source with weight w is released at slot floor(k / w) and due before slot
 ceil((k + 1) / w). Each slot goes to the released block that is due first, so after any t slots the
 source is less than one block away from w * t (Baruah, Cohen, Plaxton and Varvel, "Proportionate
-progress", 1996). With weights that are whole numbers of slots per cycle, this order repeats. Only
-one cycle is therefore worked out step by step, and every block finds its slot by a join.
+progress", 1996). The times are worked out in whole numbers, so this holds however long the mix and
+however light a source is.
 """
 
 import json
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import keyed
-from rowtide.operators.ordered import running, sum_before
+from rowtide.llm.deadlines import assign_slots
+from rowtide.operators.ordered import assign_sequence_ids, running, sum_before
 from rowtide.operators.skew import lookup_few
+from rowtide.session import shuffle_partitions
 from rowtide.workspace import materialize
 
+# The decimal digits that a double is sure to hold.
+WEIGHT_DIGITS = 15
+# A time that no mix reaches, which stands in for those that would overflow.
+NEVER = 2**62
+# A source's blocks are listed in pages of so many, so that a large one is spread over tasks.
+PAGE = 4_096
+
 
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | DataFrame,
     size: str | None = None,
     block_size: int = 1,
-    resolution: int = 10_000,
     seed: int = 0,
+    frame_bits: int = 14,
 ) -> DataFrame:
     """Order documents so that every stretch from the start holds each ``source`` at its weight.
 
-    ``weights`` maps sources to relative weights, or has the columns ``source`` and ``weight``. They
-    are rounded down to whole slots in ``resolution``, and sources too light for a slot share a
-    lane. Each lane's documents are shuffled by ``seed`` and cut into blocks of ``block_size``
-    documents, or of that much of the column ``size``; a document is in the block where it starts.
-    The mix ends at the first slot that a lane can't fill, so nothing is repeated.
-
-    Returns per row the struct ``doc`` with all its columns, its lane's rounded ``weight``, its
-    ``block`` with that block's ``release``, ``deadline`` and ``slot``, and whether it is
-    ``selected`` for the mix. A source without a positive weight, or in a shared lane that is still
-    too light, gets nulls and isn't selected. Null is a source like any other, and sizes that are
-    null or below 1 count as 1. Texts aren't looked at. Equal deadlines go to the heavier lane and
-    then by name. Repeated rows each take part, and an empty table gives no rows.
+    ``weights`` maps sources to relative weights, or has the columns ``source`` and ``weight``. Each
+    source's documents are shuffled by ``seed`` and cut into blocks of ``block_size`` documents, or
+    of that much of the column ``size``; a document is in the block where it starts. The mix ends at
+    the first slot that a source can't fill, so nothing is repeated.
+
+    Returns per row the struct ``doc`` with all its columns, its source's share as ``weight``, its
+    ``block`` with that block's ``release`` and ``deadline``, whether it is ``selected`` for the
+    mix, and if so its ``slot``. A source without a positive weight gets nulls and isn't selected.
+    Null is a source like any other, and sizes that are null or below 1 count as 1. Texts aren't
+    looked at. Equal deadlines go to the heavier source and then by name. Repeated rows each take
+    part, and an empty table gives no rows. ``frame_bits`` sizes the tasks and changes no result.
     """
+    if block_size < 1:
+        raise ValueError(f"The block size must be positive, not {block_size}")
     rows = keyed(docs)
     amount = F.lit(1) if size is None else F.greatest(F.col("doc")[size], F.lit(1))
     items = rows.select("row", _origin(F.col("doc.source")), amount.cast("bigint").alias("amount"))
-    sources = materialize(_lanes_of_sources(items, _weight_table(docs, weights), resolution))
-    lanes = materialize(_quotas(sources, block_size), at_most=resolution)
-    turns = materialize(_one_cycle(lanes), at_most=resolution)
-
-    def scheduled(blocks: DataFrame) -> DataFrame:
-        # Both tables have at most ``resolution`` rows.
-        turned = blocks.join(F.broadcast(lanes), "lane").withColumn("turn", F.expr("block % quota"))
-        return turned.join(F.broadcast(turns), ["lane", "turn"]).withColumns(
-            {
-                "weight": F.expr("quota / cycle"),
-                "release": F.expr("block * cycle div quota"),
-                "deadline": F.expr("((block + 1) * cycle + quota - 1) div quota"),
-                "slot": F.expr("block div quota * cycle + moment"),
-            }
-        )
-
-    (end,) = scheduled(lanes.selectExpr("lane", "blocks AS block")).agg(F.min("slot")).first()
-    queued = lookup_few(items, sources.select("origin", "lane"), ["origin"], ["row"], "inner")
+    lanes = materialize(_lanes(items, _weight_table(docs, weights), block_size))
+    count, total = lanes.selectExpr("count(*)", "sum(CAST(units AS decimal(38)))").first()
+    total = int(total or 1)
+
+    queued = lookup_few(items, lanes.drop("blocks"), ["origin"], ["row"], "inner", count)
     queued = queued.withColumn("luck", F.xxhash64("row", F.lit(seed)))
     lined_up = running(queued, ["lane"], ["luck", "row"], {"before": sum_before(F.col("amount"))})
-    times = ["weight", "block", "release", "deadline", "slot"]
-    slots = scheduled(lined_up.selectExpr("row", "lane", f"before div {block_size} AS block"))
-    selected = F.coalesce(F.col("slot") < (end or 0), F.lit(False)).alias("selected")
-    placed = lookup_few(rows, slots.select("row", *times), ["row"], ["row"])
-    return placed.select("doc", *times, selected)
+    cut = lined_up.selectExpr("row", "lane", "units", f"before div {block_size} AS block")
+    # A key has at most ``block_size`` rows.
+    slotted = cut.join(_mix_of_blocks(lanes, total, frame_bits), ["lane", "block"], "left")
+    weight = (F.col("units") / float(total)).alias("weight")
+    facts = slotted.select("row", weight, "block", *_times("block", total), "slot")
+    placed = lookup_few(rows, facts, ["row"], ["row"])
+    return placed.drop("row").withColumn("selected", F.isnotnull("slot"))
 
 
 def capped_weights(docs: DataFrame, times_average: float = 2.0) -> DataFrame:
-    """Weigh each ``source`` by its documents, but none above a multiple of the average source."""
+    """Weigh each ``source`` by its documents, but none above a multiple of the average source.
+
+    A mix at these weights takes every document of the sources below that cap.
+    """
     sizes = docs.groupBy("source").count()
     (average,) = sizes.agg(F.avg("count")).first()
     cap = F.lit((average or 0.0) * times_average)
@@ -81,7 +84,7 @@ def capped_weights(docs: DataFrame, times_average: float = 2.0) -> DataFrame:
 
 
 def _origin(source: Column) -> Column:
-    """A source as a join key that is never null and never empty."""
+    """A source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("null")).alias("origin")
 
 
@@ -95,41 +98,41 @@ def _weight_table(docs: DataFrame, weights: Mapping[str | None, float] | DataFra
     return usable.groupBy(_origin(F.col("source"))).agg(total)
 
 
-def _lanes_of_sources(items: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """Each weighted source's ``amount``, its exact number of ``slots`` and its ``lane``."""
-    weighted = items.groupBy("origin").agg(F.sum("amount").alias("amount")).join(weights, "origin")
-    (total,) = weighted.agg(F.sum("weight")).first()
-    # The nudge keeps a whole number of slots from being rounded down to the one before.
-    slots = F.col("weight") / (total or 1.0) * resolution * (1 + 1e-9)
-    shared = weighted.withColumn("slots", slots)
-    return shared.withColumn("lane", F.expr("if(slots >= 1, origin, '')"))
-
-
-def _quotas(sources: DataFrame, block_size: int) -> DataFrame:
-    """Each lane's ``quota`` of slots in a cycle, and how many ``blocks`` it has."""
+def _lanes(items: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
+    """Each weighted source's ``blocks``, its weight in whole ``units`` and its rank as ``lane``."""
     blocks = F.expr(f"(sum(amount) + {block_size - 1}) div {block_size} AS blocks")
-    quota = F.floor(F.sum("slots")).alias("quota")
-    return sources.groupBy("lane").agg(quota, blocks).where("quota > 0")
-
-
-def _one_cycle(lanes: DataFrame) -> DataFrame:
-    """The ``moment`` of each ``turn`` that a ``lane`` has in a ``cycle``, by earliest deadline."""
-    ready = """transform(state.taken, (n, i) -> if(
-        n * cycle div quotas[i] <= moment,
-        named_struct('deadline', ((n + 1) * cycle + quotas[i] - 1) div quotas[i], 'lane', i),
-        NULL))"""
-    advanced = """named_struct(
-        'taken', transform(state.taken, (n, i) -> n + int(i = next)),
-        'order', concat(state.order, array(next)))"""
-    order = f"""aggregate(
-        sequence(0, cycle - 1),
-        named_struct('taken', array_repeat(0L, size(quotas)), 'order', array_repeat(0, 0)),
-        (state, moment) -> transform(array(array_min({ready}).lane), next -> {advanced})[0],
-        state -> state.order)"""
-    heaviest_first = "array_sort(collect_list(struct(-quota, lane, quota)))"
-    return (
-        lanes.selectExpr(f"{heaviest_first} AS lanes", "sum(quota) AS cycle")
-        .selectExpr("lanes.lane AS names", "lanes.quota AS quotas", "cycle")
-        .selectExpr("cycle", f"posexplode(transform({order}, i -> names[i])) AS (moment, lane)")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("moment")) - 1)
+    weighted = materialize(items.groupBy("origin").agg(blocks).join(weights, "origin"))
+    (heaviest,) = weighted.agg(F.max("weight")).first()
+    # Scaling by powers of ten keeps the ratios of weights such as 0.1 and 0.3 exact.
+    leading = F.col("weight") / 10.0 ** math.floor(math.log10(heaviest or 1.0))
+    units = F.greatest(F.rint(leading * 10 ** (WEIGHT_DIGITS - 1)), F.lit(1)).cast("bigint")
+    scaled = weighted.withColumns({"units": units, "lightness": -units})
+    ranked = assign_sequence_ids(scaled, ["lightness", "origin"], out="lane")
+    return ranked.select("origin", "lane", "units", "blocks")
+
+
+def _times(block: str, total: int) -> list[Column]:
+    """The ``release`` and ``deadline`` of a block whose source has ``units`` of the ``total``."""
+    whole, units = f"CAST({total} AS decimal(38))", "CAST(units AS decimal(38))"
+    scaled = {"release": f"{block} * {whole}", "deadline": f"({block} + 1) * {whole} + units - 1"}
+    return [
+        F.expr(f"least({time}, {units} * {NEVER}) div units").alias(name)
+        for name, time in scaled.items()
+    ]
+
+
+def _mix_of_blocks(lanes: DataFrame, total: int, frame_bits: int) -> DataFrame:
+    """The ``slot`` of each ``block`` of each ``lane``, until the first lane runs out.
+
+    Every lane enters one block more than it has, and the mix ends at the first of those.
+    """
+    (horizon,) = lanes.select(*_times("blocks", total)).agg(F.min("deadline")).first()
+    pages = lanes.withColumn("first", F.expr(f"explode(sequence(0L, blocks, {PAGE}L))"))
+    spread = pages.repartition(shuffle_partitions(lanes.sparkSession), "lane", "first")
+    page = F.expr(f"explode(sequence(first, least(first + {PAGE - 1}, blocks)))")
+    blocks = spread.withColumn("block", page).select(
+        "lane", "block", F.expr("block = blocks AS is_missing"), *_times("block", total)
     )
+    slotted = assign_slots(blocks, horizon or 0, frame_bits)
+    (end,) = slotted.where("is_missing").agg(F.min("slot")).first()
+    return slotted.where(F.col("slot") < (end or 0)).select("lane", "block", "slot")

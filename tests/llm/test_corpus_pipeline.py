@@ -51,7 +51,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_dir):
     assert bag(filtered[2].where(is_suspect), "doc_id") == bag([(0,)])
     assert ids[2] - ids[3] == bag([(201,)])
     before, after = (bag(docs, "source") for docs in filtered[3:])
-    assert 22 <= after["hot",] <= 27 and (before - after).total() - (60 - after["hot",]) <= 2
+    assert 22 <= after["hot",] <= 27 and set(before - after) == {("hot",)}
     assert set(bag(packed.where("sequence IS NOT NULL"), "doc_id")) == set(ids[4])
 
 

@@ -1,8 +1,11 @@
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
-from rowtide.llm.mixing import capped_weights, mix_sources
+import pytest
+
+from rowtide.llm.mixing import NEVER, capped_weights, mix_sources
 from tests.helpers import bag
 from tests.llm.samples import documents, odd_rows
 
@@ -22,38 +25,74 @@ def earliest_deadline_first(weights, blocks):
         order.append(due)
 
 
-def test_the_mix_follows_the_deadlines_and_stays_within_one_block_of_each_weight(spark):
+def assert_is_the_fair_order(mixed, shares, sizes):
+    """The mix must equal that of a run slot by slot, and stay within one block of each weight."""
+    columns = ["doc.source", "release", "slot", "deadline"]
+    mix = mixed.where("selected").orderBy("slot").select(*columns).collect()
+    total = sum(shares.values())
+    weights = {name: Fraction(share, total) for name, share in shares.items()}
+    assert [row.source for row in mix] == earliest_deadline_first(weights, sizes)
+    taken = Counter()
+    for slot, row in enumerate(mix):
+        taken[row.source] += 1
+        assert row.release <= row.slot == slot < row.deadline
+        assert all(abs(taken[name] * total - shares[name] * (slot + 1)) < total for name in shares)
+
+
+def documents_of(spark, sizes):
+    sources = Counter(sizes).elements()
+    return documents(spark, [(id, "text", "en", source) for id, source in enumerate(sources)])
+
+
+@pytest.mark.parametrize("frame_bits", [5, 14])
+def test_the_mix_follows_the_deadlines_and_stays_within_one_block_of_each_weight(spark, frame_bits):
     # Sorting by deadline alone would let the heavy source run several blocks ahead.
     shares = {"heavy": 53, "medium": 17, **dict.fromkeys("abcdefghij", 3)}
     sizes = {"heavy": 300, "medium": 45, **dict.fromkeys("abcdefghij", 30), "unwanted": 5}
-    rows = [(id, "text", "en", source) for id, source in enumerate(Counter(sizes).elements())]
-    mixed = mix_sources(
-        documents(spark, rows), shares | {"absent": 50, "unwanted": 0}, resolution=100
+    weights = {name: share / 100 for name, share in shares.items()} | {"absent": 50, "unwanted": 0}
+    mixed = mix_sources(documents_of(spark, sizes), weights, frame_bits=frame_bits)
+    assert_is_the_fair_order(mixed, shares, sizes)
+    assert mixed.count() == sum(sizes.values()) and mixed.where("selected").count() > 250
+
+
+def test_many_sources_whose_blocks_wait_for_several_frames(spark):
+    chance = random.Random(4)
+    shares = {f"site{n}": int(1.6 ** chance.uniform(0, 14)) for n in range(70)}
+    sizes = {name: share // 8 + 2 for name, share in shares.items()}
+    mixed = mix_sources(documents_of(spark, sizes), shares, frame_bits=6)
+    assert_is_the_fair_order(mixed, shares, sizes)
+
+
+def test_a_long_mix_does_not_drift_and_has_room_for_the_lightest_source(spark):
+    sizes = {"web": 22_857, "books": 11_429, "code": 5_714, "rare": 1}
+    source = "CASE WHEN id = 40000 THEN 'rare' WHEN id < 22857 THEN 'web' WHEN id < 34286"
+    docs = spark.range(40_001).selectExpr(
+        "id AS doc_id", f"{source} THEN 'books' ELSE 'code' END AS source"
     )
-    mix = mixed.where("selected").orderBy("slot").collect()
-    weights = {name: Fraction(share, 100) for name, share in shares.items()}
-    assert [row.doc.source for row in mix] == earliest_deadline_first(weights, sizes)
-    assert mixed.count() == len(rows) and len(mix) > 250
-    taken = Counter()
-    for slot, row in enumerate(mix):
-        taken[row.doc.source] += 1
-        assert row.release <= row.slot == slot < row.deadline
-        assert all(abs(taken[name] - weights[name] * (slot + 1)) < 1 for name in weights)
+    mixed = mix_sources(docs, sizes)
+    assert_is_the_fair_order(mixed, sizes, sizes)
+    assert mixed.where("NOT selected").isEmpty()
 
 
-def test_blocks_may_be_measured_by_a_column_and_light_sources_share_a_lane(spark):
-    rows = [(id, "", "en", "long", 10) for id in range(20)]
-    rows += [(id, "", "en", f"light{id}", 5) for id in range(20, 80)]
-    weights = {"long": 60} | {f"light{id}": 1 for id in range(20, 80)}
-    mixed = mix_sources(documents(spark, rows), weights, "n_chars", block_size=20, resolution=10)
+def test_blocks_may_be_measured_by_a_column_and_a_long_document_fills_several(spark):
+    rows = [(id, "", "en", "long", 40) for id in range(5)]
+    rows += [(id, "", "en", "short", 5) for id in range(20, 80)]
+    mixed = mix_sources(documents(spark, rows), {"long": 1, "short": 1}, "n_chars", block_size=20)
     slots = mixed.where("selected").groupBy("slot", "weight", "doc.n_chars").count()
-    assert bag(slots) == bag((slot, 0.5, *((10, 2) if slot % 2 else (5, 4))) for slot in range(21))
+    long = [(slot, 0.5, 40, 1) for slot in range(0, 20, 4)]
+    assert bag(slots) == bag(long + [(slot, 0.5, 5, 4) for slot in range(1, 20, 2)])
+
+
+def test_weights_that_are_worlds_apart_do_not_overflow(spark):
+    rows = [(0, "", "en", "vast", 3), *((id, "", "en", "slight", 60_000) for id in (1, 2))]
+    mixed = mix_sources(documents(spark, rows), {"vast": 1e300, "slight": 1e-300}, "n_chars")
+    assert bag(mixed, "release", "slot") == bag([(0, 0), (0, None), (NEVER, None)])
 
 
 def test_only_a_dominant_source_is_cut_and_odd_rows_take_part(spark, without_broadcasts):
     docs = documents(spark, [(id, "text", "en", "hot") for id in range(48)] + odd_rows())
-    mixed = mix_sources(docs, capped_weights(docs), resolution=42)
-    # The weight of 30 fills one cycle, and the next begins with three more of the heaviest source.
+    mixed = mix_sources(docs, capped_weights(docs))
+    # The weights add up to 42 slots, and the heaviest source takes three more before one runs out.
     selected = bag(mixed.where("selected"), "doc.source")
     assert selected == {("hot",): 33, ("web",): 6, ("books",): 2, (None,): 4}
     assert bag(mixed.where("NOT selected"), "doc.source") == {("hot",): 15}
