@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,21 @@ def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return materialize(ordered.select(F.monotonically_increasing_id().alias("row"), "doc"))
 
 
+def with_stored_place(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns beside a ``place`` that sorts the rows as they were written to Parquet.
+
+    Spark reads the largest files first, so the order is taken from their names. Rows that don't
+    come straight from such files are placed as they lie in their partitions.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        digits = F.length(stored.file_name).alias("digits")
+        place = F.struct(digits, stored.file_name.alias("file"), stored.row_index.alias("index"))
+        return rows.select(*columns, place.alias("place"))
+    except AnalysisException:
+        return rows.select(*columns, F.monotonically_increasing_id().alias("place"))
+
+
 def draw(*values: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the values."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2.0**53

@@ -1,8 +1,9 @@
 """Packing documents into training sequences by best fit, keeping conflicting ones apart.
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language
-modeling", 2024). The pieces are hashed into pools of bounded size, so that each pool is a fair
-sample of the corpus whatever the skew of sources and clusters, and each pool is packed by one task.
+modeling", 2024). The pieces are dealt into pools of bounded size, whatever the skew of sources and
+clusters, and each pool is packed by one task. A pool is a stretch of a given order, such as that of
+a mix, or else a fair sample of the corpus.
 """
 
 from collections import Counter
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.bins import Bin, OpenBins
 from rowtide.llm.corpus import keyed
-from rowtide.operators.ordered import running, sum_before
+from rowtide.operators.ordered import assign_sequence_ids, running, sum_before
 from rowtide.operators.skew import lookup_few
 from rowtide.session import shuffle_partitions
 from rowtide.workspace import materialize
@@ -33,12 +34,14 @@ def pack_sequences(
     context: int = 2_048,
     per_source: int = 1,
     pool_pieces: int = 8_192,
+    order: Column | None = None,
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``context`` tokens.
 
     ``tokens`` gives a document's length and ``cluster`` its group of duplicates. No sequence gets
     two pieces of one cluster or more than ``per_source`` pieces of one ``source``. Longest first,
-    each piece enters the fullest sequence of its pool that has room and no conflict with it.
+    each piece enters the fullest sequence of its pool that has room and no conflict with it. With
+    an ``order``, the sequences follow it from pool to pool, so a mix keeps its weights throughout.
 
     Returns per piece ``doc_id``, ``source``, the ``start`` and number of its ``tokens`` in the
     document, the gapless ``sequence`` and the ``offset`` there. A document whose length is null or
@@ -51,6 +54,8 @@ def pack_sequences(
     length = F.greatest(tokens.cast("bigint"), F.lit(0)).alias("length")
     group = F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster")
     traits = [F.col("doc_id").cast("bigint"), F.col("source").cast("string"), length, group]
+    if order is not None:
+        traits.append(order.alias("place"))
     measured = keyed(materialize(docs.select(*traits))).select("row", "doc.*")
     starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {context}L))")
     held = F.expr(f"least(length - start, {context})")
@@ -60,8 +65,13 @@ def pack_sequences(
         return _pack_pool(pool, context, per_source)
 
     filled = pieces.where("tokens > 0")
-    pools = filled.count() // pool_pieces + 1
-    pooled = filled.withColumn("pool", F.pmod(F.xxhash64("row", "start"), F.lit(pools)))
+    count = filled.count()
+    pools = count // pool_pieces + 1
+    if order is None:
+        pooled = filled.withColumn("pool", F.pmod(F.xxhash64("row", "start"), F.lit(pools)))
+    else:
+        ranked = assign_sequence_ids(filled, ["place", "row", "start"], out="rank").drop("place")
+        pooled = ranked.withColumn("pool", F.expr(f"rank div {count // pools + 1}"))
     # Pools are small but take long, so they are kept from being merged into few tasks.
     spread = pooled.repartition(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
     packed = materialize(spread.groupBy("pool").applyInArrow(pack, PACKED))

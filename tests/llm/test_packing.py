@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.llm.corpus import with_stored_place
 from rowtide.llm.packing import pack_sequences
 from rowtide.llm.tokens import token_count
+from rowtide.workspace import materialize
 from tests.helpers import bag, evaluate
 from tests.llm.samples import documents, odd_rows
 
@@ -71,6 +73,21 @@ def test_many_pools_and_odd_rows_lose_no_token_and_break_no_rule(spark, without_
     assert placed == lengths
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_sequences_follow_the_order_of_a_mix_from_pool_to_pool(spark, is_stored):
+    # The mix runs against the ids, and its later files are larger, so Spark reads them first.
+    chance = random.Random(7)
+    rows = [(id, chance.randbytes(300 - id).hex(), "en", f"site{id % 5}") for id in range(299)]
+    mix = documents(spark, rows).repartitionByRange(6, F.desc("doc_id"))
+    mix = mix.sortWithinPartitions(F.desc("doc_id")).withColumn("_metadata", F.lit("extra"))
+    placed = with_stored_place(materialize(mix) if is_stored else mix, "doc_id", "source", "text")
+    packed = pack_sequences(
+        placed, F.length("text"), F.col("text"), 1_000, pool_pieces=50, order=F.col("place")
+    )
+    pools = [(298 - piece.doc_id) // 50 for piece in packed.orderBy("sequence").collect()]
+    assert pools == [rank // 50 for rank in range(299)]
+
+
 def test_tokens_are_counted_over_whole_texts(spark, tmp_path):
     # A made-up vocabulary: all bytes, and two merges.
     tokens = [*(bytes([byte]) for byte in range(256)), b"ab", b" ab"]
