@@ -7,7 +7,7 @@ but the last return documents with the columns that they were given, and no rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import table
+from rowtide.llm.corpus import table, with_stored_place
 from rowtide.llm.jaccard import find_near_duplicates
 from rowtide.llm.language import identify_languages, train_language_model
 from rowtide.llm.line_dedup import dedup_lines
@@ -60,9 +60,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a training sequence that repeats no source and no text.
 
-    A document without tokens gets a row without a sequence.
+    The sequences follow the order in which the mix was stored, so training on the first of them
+    sees the target weights too. A document without tokens gets a row without a sequence.
     """
-    return pack_sequences(docs, tokens=token_count(F.col("text")), cluster=F.col("text"))
+    mix, text = with_stored_place(docs, "doc_id", "source", "text"), F.col("text")
+    return pack_sequences(mix, tokens=token_count(text), cluster=text, order=F.col("place"))
 
 
 STAGES = [
