@@ -52,10 +52,9 @@ def pack_sequences(
     if min(context, per_source, pool_pieces) < 1:
         raise ValueError("The context, the pieces per source and the pool size must be positive")
     length = F.greatest(tokens.cast("bigint"), F.lit(0)).alias("length")
-    group = F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster")
+    group = _hashed(cluster).alias("cluster")
     traits = [F.col("doc_id").cast("bigint"), F.col("source").cast("string"), length, group]
-    if order is not None:
-        traits.append(order.alias("place"))
+    traits += [] if order is None else [order.alias("place")]
     measured = keyed(materialize(docs.select(*traits))).select("row", "doc.*")
     starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {context}L))")
     held = F.expr(f"least(length - start, {context})")
@@ -83,6 +82,49 @@ def pack_sequences(
     return placed.unionByName(pieces.where("tokens = 0").select(*PIECE), allowMissingColumns=True)
 
 
+def build_sequences(
+    docs: DataFrame,
+    token_ids: Column,
+    cluster: Column,
+    context: int = 2_048,
+    per_source: int = 1,
+    order: Column | None = None,
+) -> DataFrame:
+    """Pack documents as ``pack_sequences`` does, and fill the sequences with their ``token_ids``.
+
+    Returns per ``sequence`` its unpadded ``token_ids`` and, for masking attention between them, its
+    ``pieces`` in order, each with its ``offset``, ``doc_id`` and ``start`` in the document.
+    Documents without tokens appear nowhere, and rows that share an id each bring their own tokens.
+    """
+    traits = [token_ids.alias("ids"), _hashed(cluster).alias("cluster")]
+    traits += [] if order is None else [order.alias("place")]
+    rows = keyed(materialize(docs.select("doc_id", "source", *traits))).select("row", "doc.*")
+    placed = pack_sequences(
+        rows.withColumn("doc_id", F.col("row")),
+        F.array_size("ids"),
+        F.col("cluster"),
+        context,
+        per_source,
+        order=None if order is None else F.col("place"),
+    ).select(F.col("doc_id").alias("row"), "start", "sequence", "offset")
+
+    starts = f"sequence(0, size(ids) - 1, {context})"
+    cut = f"named_struct('start', bigint(n), 'ids', slice(ids, n + 1, {context}))"
+    pieces = rows.where("size(ids) > 0").selectExpr(
+        "row", "doc_id", f"inline(transform({starts}, n -> {cut}))"
+    )
+    # A group holds at most ``context`` tokens.
+    in_order = "sort_array(collect_list(struct(struct(offset, doc_id, start) AS piece, ids)))"
+    filled = pieces.join(placed, ["row", "start"]).groupBy("sequence")
+    return filled.agg(F.expr(in_order).alias("parts")).selectExpr(
+        "sequence", "flatten(parts.ids) AS token_ids", "parts.piece AS pieces"
+    )
+
+
+def _hashed(cluster: Column) -> Column:
+    return F.when(cluster.isNotNull(), F.xxhash64(cluster))
+
+
 def _pack_pool(pool: pa.Table, context: int, per_source: int) -> pa.Table:
     pool = pool.sort_by([("tokens", "descending"), ("row", "ascending"), ("start", "ascending")])
     sources, clusters = pool["source"].to_pylist(), pool["cluster"].to_pylist()

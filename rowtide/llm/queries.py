@@ -83,9 +83,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces in training sequences that never repeat a source or a text."""
-    text = F.col("text")
-    return pack_sequences(table(spark, data_dir, "documents"), token_count(text), cluster=text)
+    """Every document's pieces in training sequences that never repeat a source or a text.
+
+    Texts that differ only in white space count as the same.
+    """
+    docs, text = table(spark, data_dir, "documents"), F.col("text")
+    return pack_sequences(docs, token_count(text), cluster=F.xxhash64(without_white_space(text)))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Measuring texts with a byte-level BPE vocabulary."""
+"""Encoding and measuring texts with a byte-level BPE vocabulary."""
 
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,39 +19,71 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging takes quadratic time, so text without a space is cut after so many characters.
 LONGEST_RUN = 2_000
 
+Encoder = Callable[[str], list[int]]
 
-def token_count(text: Column, vocabulary: str | None = None) -> Column:
-    """The number of tokens in a whole text, where every space starts a new token. Null has none.
+
+def token_ids(text: Column, vocabulary: str | None = None) -> Column:
+    """The tokens of a whole text, where every space starts a new token. Null has none.
 
     ``vocabulary`` is a tiktoken rank file on the submitting machine, by default
     ``DEFAULT_VOCABULARY`` in the folder ``TOKENIZER_DIR``.
     """
+    return _per_batch(_ids_by_word, "array<int>", text, vocabulary)
+
+
+def token_count(text: Column, vocabulary: str | None = None) -> Column:
+    """The number of a text's ``token_ids``, found without listing them."""
+    return _per_batch(_count_by_word, "bigint", text, vocabulary)
+
+
+def _per_batch(
+    apply: Callable[[pa.Array, Encoder], pa.Array], kind: str, text: Column, vocabulary: str | None
+) -> Column:
     path = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     rank_lines = path.read_bytes()
 
-    @F.arrow_udf("bigint")
-    def counts(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = map(bytes.split, rank_lines.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = tiktoken.Encoding(
-            path.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-        return (pa.array(_count_by_word(texts, encoding)) for texts in stream)
+    @F.arrow_udf(kind)
+    def tokens(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _encoder(path.stem, rank_lines)
+        return (apply(texts, encode) for texts in stream)
 
-    return counts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return tokens(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
-def _count_by_word(texts: pa.Array, encoding: tiktoken.Encoding) -> np.ndarray:
-    """Each distinct word of a batch is encoded once. Only a text's first has no space before it."""
+def _encoder(name: str, rank_lines: bytes) -> Encoder:
+    entries = map(bytes.split, rank_lines.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    bpe = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def count(word: str) -> int:
+    def encode(word: str) -> list[int]:
         if len(word) <= LONGEST_RUN:
-            return len(encoding.encode_ordinary(word))
-        return sum(map(count, re.findall(f"(?s).{{1,{LONGEST_RUN}}}", word)))
+            return bpe.encode_ordinary(word)
+        runs = re.findall(f"(?s).{{1,{LONGEST_RUN}}}", word)
+        return [token for run in runs for token in bpe.encode_ordinary(run)]
+
+    return encode
 
+
+def _spelled_once(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """A batch's distinct words, which of them each word is, and where each text's words begin.
+
+    All but a text's first word have a space before them.
+    """
     words = pc.split_pattern(texts, " ")
-    encoded, firsts = words.flatten().dictionary_encode(), words.offsets.to_numpy()[:-1]
-    spaced = np.fromiter((count(f" {word}") for word in encoded.dictionary.to_pylist()), np.int32)
-    tokens = spaced[encoded.indices.to_numpy()]
-    tokens[firsts] = [count(word) for word in pc.list_element(words, 0).to_pylist()]
-    return np.add.reduceat(tokens, firsts, dtype=np.int64)
+    encoded, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+    spellings = [f" {word}" for word in encoded.dictionary.to_pylist()]
+    entries = encoded.indices.to_numpy().copy()
+    entries[bounds[:-1]] = len(spellings) + np.arange(len(texts))
+    return spellings + pc.list_element(words, 0).to_pylist(), entries, bounds
+
+
+def _ids_by_word(texts: pa.Array, encode: Encoder) -> pa.Array:
+    spellings, entries, bounds = _spelled_once(texts)
+    per_word = pa.array(map(encode, spellings), pa.list_(pa.int32())).take(entries)
+    return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.flatten())
+
+
+def _count_by_word(texts: pa.Array, encode: Encoder) -> pa.Array:
+    spellings, entries, bounds = _spelled_once(texts)
+    lengths = np.fromiter((len(encode(word)) for word in spellings), np.int32)
+    return pa.array(np.add.reduceat(lengths[entries], bounds[:-1], dtype=np.int64))

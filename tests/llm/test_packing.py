@@ -5,13 +5,26 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.llm import queries
 from rowtide.llm.corpus import with_stored_place
-from rowtide.llm.packing import pack_sequences
-from rowtide.llm.tokens import token_count
+from rowtide.llm.packing import build_sequences, pack_sequences
+from rowtide.llm.tokens import token_count, token_ids
 from rowtide.workspace import materialize
 from tests.helpers import bag, evaluate
 from tests.llm.samples import documents, odd_rows
 
+# A made-up vocabulary: all bytes, and two merges.
+TOKENS = [*(bytes([byte]) for byte in range(256)), b"ab", b" ab"]
+
+
+@pytest.fixture
+def vocabulary(tmp_path):
+    ranks = tmp_path / "tiny.tiktoken"
+    ranks.write_text(
+        "\n".join(f"{base64.b64encode(token).decode()} {n}" for n, token in enumerate(TOKENS))
+    )
+    return str(ranks)
+
 
 def sample_rows():
     """Texts of many lengths, where one source and one cluster each hold a third."""
@@ -88,13 +101,34 @@ def test_sequences_follow_the_order_of_a_mix_from_pool_to_pool(spark, is_stored)
     assert pools == [rank // 50 for rank in range(299)]
 
 
-def test_tokens_are_counted_over_whole_texts(spark, tmp_path):
-    # A made-up vocabulary: all bytes, and two merges.
-    tokens = [*(bytes([byte]) for byte in range(256)), b"ab", b" ab"]
-    ranks = tmp_path / "tiny.tiktoken"
-    ranks.write_text(
-        "\n".join(f"{base64.b64encode(token).decode()} {n}" for n, token in enumerate(tokens))
-    )
+def test_tokens_are_counted_over_whole_texts(spark, vocabulary):
     counts = {None: 0, "": 0, "ab ab": 2, " ab  é\n": 6, "ab" * 500_000: 500_000}
-    found = evaluate(spark, token_count(F.col("x"), str(ranks)), counts, "string")
-    assert found == list(counts.values())
+    text = F.col("x")
+    for counted in (token_count(text, vocabulary), F.size(token_ids(text, vocabulary))):
+        assert evaluate(spark, counted, counts, "string") == list(counts.values())
+
+
+@pytest.mark.parametrize("order", [None, "doc_id"])
+def test_every_text_can_be_read_back_from_the_sequences(spark, vocabulary, order):
+    rows, text = sample_rows() + odd_rows(), F.col("text")
+    sequences = build_sequences(
+        documents(spark, rows), token_ids(text, vocabulary), text, 500, order=order and F.col(order)
+    )
+    pieces = []
+    for _, ids, held in sequences.collect():
+        assert 0 < len(ids) <= 500
+        ends = [piece.offset for piece in held[1:]] + [len(ids)]
+        for piece, end in zip(held, ends):
+            spelled = b"".join(TOKENS[id] for id in ids[piece.offset : end])
+            pieces.append((piece.doc_id, piece.start, spelled))
+    texts = []
+    for id, start, spelled in sorted(pieces, key=lambda piece: (str(piece[0]), piece[1])):
+        texts.append((id, (texts.pop()[1] if start else b"") + spelled))
+    assert Counter(texts) == Counter((id, text.encode()) for id, text, *_ in rows if text)
+
+
+def test_copies_that_differ_in_white_space_never_share_a_sequence(spark, tmp_path):
+    rows = [(1, "one text", "en", "a"), (2, " one\ntext ", "en", "b"), (3, "other", "en", "c")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = queries.sequence_packing(spark, str(tmp_path))
+    assert bag(packed, "doc_id", "sequence") == bag([(2, 0), (1, 1), (3, 0)])
