@@ -1,10 +1,13 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
-A line's SimHash has four blocks of 16 bits. Each distinct word votes, with its length as weight,
+A line's SimHash has eight blocks of 32 bits. Each distinct word votes, with its length as weight,
 on the bits of the one block that its hash selects. Replacing a word therefore disturbs at most two
-blocks, and by the pigeonhole principle the lines still agree in one of the six pairs of blocks.
-If every word voted on all bits, one typo would flip about nine bits of a short line, more than a
-pigeonhole join can afford. Longer lines survive more edits, because few votes overturn a majority.
+blocks, and by the pigeonhole principle lines that are three words apart still agree in one. Most
+stay that way after twice as many. If every word voted on all bits, one typo would flip a seventh of
+a short line's bits, more than a pigeonhole join can afford.
+
+A block of a short line holds too few words to tell lines apart. Such blocks are joined on together:
+as a quarter of the SimHash, or else as two quarters, which still allows for one replaced word.
 """
 
 from itertools import combinations
@@ -20,12 +23,21 @@ from rowtide.operators.skew import lookup, lookup_few
 from rowtide.session import preferring
 from rowtide.workspace import materialize
 
-BLOCKS, BLOCK_BITS = 4, 16
-BLOCK_PAIRS = list(combinations(range(BLOCKS), 2))
-# One bigint tallies a bit for all four blocks, each in its own 16 bits and below 2 ** TALLY_BITS.
-EVERY_BLOCK = sum(1 << block * BLOCK_BITS for block in range(BLOCKS))
-TALLY_BITS = 14
-# The tallies are bounded, so checking their sums for overflow would only cost time.
+BLOCKS, BLOCK_BITS = 8, 32
+QUARTERS = [(block, block + 1) for block in range(0, BLOCKS, 2)]
+HALVES = [first + second for first, second in combinations(QUARTERS, 2)]
+KEYS = [*((block,) for block in range(BLOCKS)), *QUARTERS, *HALVES]
+# By its number of blocks, how many times ``min_key_bytes`` a key has to hold.
+KEY_DEMANDS = {1: 3, 2: 2, 4: 1}
+# One bigint tallies the votes on a bit for all blocks, each in a field of its own.
+FIELD_BITS = 7
+FULL_FIELD = 2**FIELD_BITS - 1
+EVERY_FIELD = sum(1 << block * FIELD_BITS for block in range(BLOCKS))
+# A block's bits lie in its field of each of these bigints.
+SIMHASH = [f"simhash{first}" for first in range(0, BLOCK_BITS, FIELD_BITS)]
+# With these sizes, the tallies of a line fill half of their fields at most, on average.
+VOTE_BYTES, MAX_WORD_BYTES, UNSCALED_LINE_BYTES = 2, 16, 1024
+# The fields end far below the sign, so checking their sums for overflow would only cost time.
 UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 # Most similar lines are a few edits apart, which a narrow band of the edit table shows cheaply.
 FEW_EDITS = 16
@@ -35,9 +47,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 1
     """Keep one occurrence of every connected group of similar lines: the first by id and position.
 
     Lines are compared by their lower-cased words of letters and digits. Two lines link if they are
-    equal in that form, going by a 64-bit hash. They also link if they agree in a pair of SimHash
-    blocks that holds ``min_key_bytes`` of words, and inserting, deleting or replacing at most
-    ``1 - similarity`` of the longer one's words turns one into the other.
+    equal in that form, going by a 64-bit hash. They also link if they agree in SimHash blocks
+    that hold enough words, and inserting, deleting or replacing at most ``1 - similarity`` of the
+    longer one's words turns one into the other. Enough is ``min_key_bytes`` for half of the blocks,
+    twice that for a quarter and three times that for one.
 
     Returns per row the struct ``doc`` with all its columns as they were, the remaining ``text``
     and the ascending numbers, from 0, of its ``removed_lines``. Lines without a word always stay,
@@ -47,7 +60,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 1
     rows = keyed(docs)
     with preferring(docs.sparkSession, UNCHECKED_SUMS):
         occurrences = materialize(fingerprint_lines(rows, min_key_bytes))
-    traits = [F.min(name).alias(name) for name in ("row", "length", "simhash", "usable")]
+    traits = [F.min(name).alias(name) for name in ("row", "length", *SIMHASH, "usable")]
     lines = materialize(occurrences.groupBy("line").agg(*traits, F.count("*").alias("copies")))
     groups = materialize(_groups(lines, rows, similarity))
 
@@ -63,34 +76,55 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 1
 
 
 def fingerprint_lines(rows: DataFrame, min_key_bytes: int) -> DataFrame:
-    """Each line's ``length`` in words, ``simhash`` and a bit for each ``usable`` pair of blocks."""
+    """Each line's ``length`` in words, its ``SIMHASH`` and a bit for each ``usable`` key."""
     # The weights of a line too long for the tallies are scaled down, rounding up or down by hash.
-    scale = f"shiftright(octet_length(concat_ws('', words)), {TALLY_BITS}) + 1"
-    facts = F.expr(f"struct(line, size(words) AS length, {scale} AS scale)")
-    weight = "(octet_length(word) + if(scale > 1, pmod(hash >> 16, scale), 0)) div scale"
+    total = f"least(octet_length(concat_ws('', voters)), {MAX_WORD_BYTES}L * size(voters))"
+    scale = f"({total} div {UNSCALED_LINE_BYTES} + 1) * {VOTE_BYTES}"
+    facts = f"struct(line, size(words) AS length, {scale} AS scale)"
+    rounding = f"((((hash >> {BLOCK_BITS}) & 65535) * scale) >> 16)"
+    weight = f"coalesce((least(octet_length(word), {MAX_WORD_BYTES}) + {rounding}) div scale, 0)"
     occurrence = ["row", "line_no", "line", "length"]
+    lines = _normalised_lines(rows).withColumn("voters", F.array_distinct("words"))
     votes = (
-        compute_once(_normalised_lines(rows), "facts", facts)
-        .select("row", "line_no", "facts.*", F.explode(F.array_distinct("words")).alias("word"))
+        compute_once(lines, "facts", F.expr(facts))
+        .select("row", "line_no", "facts.*", F.explode("voters").alias("word"))
         .withColumn("hash", F.xxhash64("word"))
-        .withColumn("weight", F.expr(f"coalesce({weight}, 0) << int(hash >>> 62) * {BLOCK_BITS}"))
+        .withColumn("weight", F.expr(f"{weight} << int(hash >>> 61) * {FIELD_BITS}"))
     )
-    ayes = [F.expr(f"sum(((hash >> {n}) & 1) * weight) AS ayes{n}") for n in range(BLOCK_BITS)]
-    counted = votes.groupBy(*occurrence).agg(F.sum("weight").alias("weights"), *ayes)
-
-    # Taken from half of the weight, the ayes borrow from the bit above just if they are a majority.
-    tallies, guards = (2**TALLY_BITS - 1) * EVERY_BLOCK, 2**TALLY_BITS * EVERY_BLOCK
-    halves = f"(((weights >> 1) & {tallies}) | {guards})"
-    simhash = " | ".join(
-        f"(((~({halves} - ayes{bit}) >> {TALLY_BITS}) & {EVERY_BLOCK}) << {bit})"
+    summed = {f"ayes{n}": f"((hash >> {n}) & 1) * weight" for n in range(BLOCK_BITS)}
+    summed["weights"] = "weight"
+    # Tallies that can't be null spare the generated code a check at each use.
+    tallies = [F.expr(f"coalesce(sum({vote}), 0) AS {name}") for name, vote in summed.items()]
+    counted = votes.groupBy(*occurrence).agg(*tallies)
+    return counted.selectExpr(*occurrence, *_majorities(), _usable_keys(min_key_bytes))
+
+
+def _majorities() -> list[str]:
+    """SQL for the ``SIMHASH`` columns, given the tallies."""
+    # Taken from half of the weight, the ayes borrow the top bit just if they are a majority.
+    top = FIELD_BITS - 1
+    half = f"((weights >> 1) | {EVERY_FIELD << top})"
+    bits = [
+        f"(((~({half} - ayes{bit}) >> {top}) & {EVERY_FIELD}) << {bit % FIELD_BITS})"
         for bit in range(BLOCK_BITS)
-    )
-    held = [f"((weights >> {block * BLOCK_BITS}) & {2**BLOCK_BITS - 1})" for block in range(BLOCKS)]
-    usable = " | ".join(
-        f"if({held[first]} + {held[second]} >= {min_key_bytes}, {1 << pair}, 0)"
-        for pair, (first, second) in enumerate(BLOCK_PAIRS)
-    )
-    return counted.selectExpr(*occurrence, f"{simhash} AS simhash", f"{usable} AS usable")
+    ]
+    parts = [bits[first : first + FIELD_BITS] for first in range(0, BLOCK_BITS, FIELD_BITS)]
+    return [f"{' | '.join(part)} AS {name}" for name, part in zip(SIMHASH, parts)]
+
+
+def _usable_keys(min_key_bytes: int) -> str:
+    """SQL that marks the ``KEYS`` that hold enough words, unless a part of them does already."""
+
+    def holds_enough(key: tuple[int, ...]) -> str:
+        held = " + ".join(f"((weights >> {block * FIELD_BITS}) & {FULL_FIELD})" for block in key)
+        return f"({held}) * {VOTE_BYTES} >= {min_key_bytes * KEY_DEMANDS[len(key)]}"
+
+    def is_usable(key: tuple[int, ...]) -> str:
+        parts = [part for part in KEYS if set(part) < set(key)]
+        return " AND NOT ".join(map(holds_enough, [key, *parts]))
+
+    marks = [f"if({is_usable(key)}, {1 << number}, 0)" for number, key in enumerate(KEYS)]
+    return f"{' | '.join(marks)} AS usable"
 
 
 def _normalised_lines(rows: DataFrame) -> DataFrame:
@@ -102,15 +136,15 @@ def _normalised_lines(rows: DataFrame) -> DataFrame:
 
 
 def _in_buckets(lines: DataFrame) -> DataFrame:
-    """Each line once for every usable pair of blocks, whose bits determine the ``bucket``."""
-
-    def bucket(pair: int) -> Column:
-        mask = sum((2**BLOCK_BITS - 1) << block * BLOCK_BITS for block in BLOCK_PAIRS[pair])
-        signed = mask - 2**64 * (mask >> 63)
-        return F.expr(f"if(getbit(usable, {pair}) = 1, xxhash64({pair}, simhash & {signed}), NULL)")
-
-    buckets = F.explode(F.array(*map(bucket, range(len(BLOCK_PAIRS)))))
-    return lines.withColumn("bucket", buckets).where("bucket IS NOT NULL").drop("simhash", "usable")
+    """Each line once for every usable key, whose blocks determine the ``bucket``."""
+    masks = ", ".join(f"{sum(FULL_FIELD << block * FIELD_BITS for block in key)}L" for key in KEYS)
+    blocks = [F.expr(f"{name} & mask") for name in SIMHASH]
+    return (
+        lines.selectExpr("*", f"posexplode(array({masks})) AS (key, mask)")
+        .where("getbit(usable, key) = 1")
+        .withColumn("bucket", F.xxhash64("key", *blocks))
+        .drop("key", "mask", "usable", *SIMHASH)
+    )
 
 
 def _allowed_edits(first: Column, second: Column, similarity: float) -> Column:
@@ -184,7 +218,8 @@ def _pairs_across_groups(
     sizes = members.groupBy("bucket", "group").count()
     commonest = F.expr("max(struct(count, group)).group AS commonest")
     mixed = sizes.groupBy("bucket").agg(commonest, F.expr("count(*) AS groups")).where("groups > 1")
-    most_mixed = count * len(BLOCK_PAIRS) // 2
+    # No line has more usable keys than blocks.
+    most_mixed = count * BLOCKS // 2
     crowds = materialize(lookup_few(members, mixed, ["bucket"], ["line"], "inner", most_mixed))
 
     outsiders = crowds.where("group <> commonest")

@@ -2,7 +2,7 @@ import random
 from itertools import combinations
 
 from rowtide.llm.corpus import keyed
-from rowtide.llm.line_dedup import BLOCK_PAIRS, dedup_lines, fingerprint_lines
+from rowtide.llm.line_dedup import FIELD_BITS, KEYS, SIMHASH, dedup_lines, fingerprint_lines
 from tests.helpers import bag
 from tests.llm import samples
 
@@ -17,11 +17,14 @@ def edit_distance(first, second):
 
 
 def share_a_bucket(first, second):
-    differing = first.simhash ^ second.simhash
+    differing = 0
+    for name in SIMHASH:
+        differing |= first[name] ^ second[name]
+    usable = first.usable & second.usable
     return any(
-        (first.usable & second.usable) >> pair & 1
-        and not any(differing >> 16 * block & 0xFFFF for block in blocks)
-        for pair, blocks in enumerate(BLOCK_PAIRS)
+        usable >> key & 1
+        and not any((differing >> FIELD_BITS * block) % 2**FIELD_BITS for block in blocks)
+        for key, blocks in enumerate(KEYS)
     )
 
 
@@ -43,6 +46,14 @@ def test_nearly_every_line_with_one_changed_word_is_a_candidate_and_hardly_any_o
     assert not any(share_a_bucket(*pair) for pair in combinations(originals, 2))
 
 
+def test_long_lines_stay_candidates_after_several_edits(spark):
+    chance = random.Random(12)
+    lines = [(samples.words(chance, count), count // 25) for count in [75, 100, 150] * 100]
+    texts = [" ".join([*words, "\n", *samples.edited(chance, words, n)]) for words, n in lines]
+    found = fingerprints(spark, texts)
+    assert sum(map(share_a_bucket, found[::2], found[1::2])) > 0.95 * len(lines)
+
+
 def test_groups_equal_those_of_comparing_all_bucket_mates(spark, without_broadcasts):
     chance = random.Random(11)
     base = samples.words(chance, 20)
