@@ -96,16 +96,19 @@ def fingerprint_lines(rows: DataFrame, min_key_bytes: int) -> DataFrame:
     # Tallies that can't be null spare the generated code a check at each use.
     tallies = [F.expr(f"coalesce(sum({vote}), 0) AS {name}") for name, vote in summed.items()]
     counted = votes.groupBy(*occurrence).agg(*tallies)
-    return counted.selectExpr(*occurrence, *_majorities(), _usable_keys(min_key_bytes))
+
+    # Merged with the aggregate, these steps would make a method too long for the JVM to compile.
+    half = F.expr(f"(weights >> 1) | {EVERY_FIELD << FIELD_BITS - 1}")
+    decided = compute_once(counted, "half", half).selectExpr(*occurrence, "weights", *_majorities())
+    apart = compute_once(decided, "weights", F.col("weights"))
+    return apart.selectExpr(*occurrence, *SIMHASH, _usable_keys(min_key_bytes))
 
 
 def _majorities() -> list[str]:
-    """SQL for the ``SIMHASH`` columns, given the tallies."""
+    """SQL for the ``SIMHASH``, given the tallies and ``half`` of each with its top bit set."""
     # Taken from half of the weight, the ayes borrow the top bit just if they are a majority.
-    top = FIELD_BITS - 1
-    half = f"((weights >> 1) | {EVERY_FIELD << top})"
     bits = [
-        f"(((~({half} - ayes{bit}) >> {top}) & {EVERY_FIELD}) << {bit % FIELD_BITS})"
+        f"(((~(half - ayes{bit}) >> {FIELD_BITS - 1}) & {EVERY_FIELD}) << {bit % FIELD_BITS})"
         for bit in range(BLOCK_BITS)
     ]
     parts = [bits[first : first + FIELD_BITS] for first in range(0, BLOCK_BITS, FIELD_BITS)]
