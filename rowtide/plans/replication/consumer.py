@@ -19,6 +19,7 @@ from rowtide.sources.topics import (
     POSITION,
     RECORD_COLUMNS,
     Topic,
+    between_offsets,
     from_offsets,
     read_topic,
     scan_topic,
@@ -88,7 +89,7 @@ class ConsumerGroup:
             ahead[no] = before + count, max(end, highest + 1)
         ends = {no: end for no, (_, end) in ahead.items()}
         if not topic.on_kafka:
-            is_spanned = from_offsets(committed) & ~from_offsets(ends)
+            is_spanned = between_offsets(committed, ends)
             spanned = scan_topic(records.sparkSession, topic).where(is_spanned)
             held = dict(spanned.groupBy("partition_no").count().collect())
             ends = {no: end for no, end in ends.items() if held.get(no, 0) <= ahead[no][0]}

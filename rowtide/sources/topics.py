@@ -113,6 +113,16 @@ def from_offsets(start: Mapping[int, int]) -> Column:
     return F.expr(f"CASE partition_no {cases} ELSE true END" if start else "true")
 
 
+def between_offsets(start: Mapping[int, int], end: Mapping[int, int]) -> Column:
+    """Whether a record is before its partition's ``end``, and not before any ``start`` of it.
+
+    In this form the condition reaches a Parquet scan, which skips the files of other offsets.
+    """
+    since = {no: f" AND msg_offset >= {first:d}" for no, first in start.items()}
+    spans = [f"partition_no = {no:d} AND msg_offset < {end[no]:d}{since.get(no, '')}" for no in end]
+    return F.expr(" OR ".join(spans) or "false")
+
+
 def read_topic(
     spark: SparkSession, topic: Topic, start: Mapping[int, int] | None = None
 ) -> DataFrame:

@@ -36,6 +36,17 @@ def test_keyless_messages_are_spread_over_all_partitions(spark, tmp_path):
     assert set(loads) == {(0,), (1,), (2,)} and min(loads.values()) > 70
 
 
+def test_a_span_of_offsets_is_selected_in_the_scan(spark, tmp_path):
+    topic = Topic(str(tmp_path), "ads", partitions=3)
+    placed = messages(spark, range(12)).withColumn("partition_no", F.expr("int(position % 3)"))
+    topics.write_topic(placed, topic)
+    stored = topics.scan_topic(spark, topic)
+    span = stored.where(topics.between_offsets({0: 3, 2: 0}, {0: 9, 1: 5}))
+    assert values_in_order(span) == [1, 3, 4, 6]
+    assert "LessThan(msg_offset,9)),GreaterThanOrEqual(msg_offset,3)" in plan(span)
+    assert stored.where(topics.between_offsets({0: 3}, {})).isEmpty()
+
+
 def test_a_subscriber_gets_only_its_topic_from_its_offsets_on(spark, tmp_path):
     ours, other = (Topic(f"{tmp_path}/broker", name, partitions=1) for name in ("ours", "other"))
     topics.write_topic(messages(spark, range(5)), ours)
