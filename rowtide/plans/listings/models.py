@@ -105,10 +105,11 @@ def predict_prices(training: DataFrame, listings: DataFrame, steps: int = 10) ->
     if mean is None:
         return listings.select("arrival_no", F.lit(1.0).alias("predicted_price"))
     numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
-    # Dealt out by example once, the cells needn't be shuffled to add up each example's terms.
+    # Dealt out and sorted by example once, the cells stay as they are to add up each one's terms.
     spread = numbered.repartition(core_count(training.sparkSession), "example")
     excess = (F.col("label") - mean).alias("label")
-    with cached(spread.select("example", excess, F.explode("terms").alias("term"))) as cells:
+    exploded = spread.select("example", excess, F.explode("terms").alias("term"))
+    with cached(exploded.sortWithinPartitions("example")) as cells:
         weights = _ridge_weights(cells, steps)
 
     asked = listings.select("arrival_no", F.explode(_price_terms()).alias("term"))
