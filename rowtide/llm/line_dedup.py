@@ -1,68 +1,54 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
-A line's SimHash has eight blocks of 32 bits. Each distinct word votes, with its length as weight,
-on the bits of the one block that its hash selects. Replacing a word therefore disturbs at most two
-blocks, and by the pigeonhole principle lines that are three words apart still agree in one. Most
-stay that way after twice as many. If every word voted on all bits, one typo would flip a seventh of
-a short line's bits, more than a pigeonhole join can afford.
-
-A block of a short line holds too few words to tell lines apart. Such blocks are joined on together:
-as a quarter of the SimHash, or else as two quarters, which still allows for one replaced word.
+An edit destroys at most three of a line's runs of three words. So if all runs are ranked in one
+order, and each line takes as keys one run more than its allowed edits can destroy, two similar
+lines both hold the first run that they have in common (Xiao, Wang and Lin, "Ed-Join", 2008).
+
+That is true of any order and of shorter runs, which only decide how many dissimilar lines meet.
+Long runs tend to be rare, so they rank first, which needs no counting. Every further key is one
+more that similar lines share, which rules out most chance meetings. The lines that could share all
+those in crowded buckets get new keys too: the word pairs that are rarest among such lines.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import keyed, spaced_words
 from rowtide.operators.columns import compute_once
 from rowtide.operators.graph import connected_components
-from rowtide.operators.ordered import first_after, running
+from rowtide.operators.ordered import first_after, group_sum, running
 from rowtide.operators.skew import lookup, lookup_few
-from rowtide.session import preferring
 from rowtide.workspace import materialize
 
-BLOCKS, BLOCK_BITS = 8, 32
-QUARTERS = [(block, block + 1) for block in range(0, BLOCKS, 2)]
-HALVES = [first + second for first, second in combinations(QUARTERS, 2)]
-KEYS = [*((block,) for block in range(BLOCKS)), *QUARTERS, *HALVES]
-# By its number of blocks, how many times ``min_key_bytes`` a key has to hold.
-KEY_DEMANDS = {1: 3, 2: 2, 4: 1}
-# One bigint tallies the votes on a bit for all blocks, each in a field of its own.
-FIELD_BITS = 7
-FULL_FIELD = 2**FIELD_BITS - 1
-EVERY_FIELD = sum(1 << block * FIELD_BITS for block in range(BLOCKS))
-# A block's bits lie in its field of each of these bigints.
-SIMHASH = [f"simhash{first}" for first in range(0, BLOCK_BITS, FIELD_BITS)]
-# With these sizes, the tallies of a line fill half of their fields at most, on average.
-VOTE_BYTES, MAX_WORD_BYTES, UNSCALED_LINE_BYTES = 2, 16, 1024
-# The fields end far below the sign, so checking their sums for overflow would only cost time.
-UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
+PLACE = ["row", "line_no"]
+# These two only balance the work: the lines that make a bucket crowded, and the share of the
+# documents that shows which buckets are too large for one task.
+CROWD, SKEW_SAMPLE = 32, 0.01
 # Most similar lines are a few edits apart, which a narrow band of the edit table shows cheaply.
 FEW_EDITS = 16
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 16) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of every connected group of similar lines: the first by id and position.
 
     Lines are compared by their lower-cased words of letters and digits. Two lines link if they are
-    equal in that form, going by a 64-bit hash. They also link if they agree in SimHash blocks
-    that hold enough words, and inserting, deleting or replacing at most ``1 - similarity`` of the
-    longer one's words turns one into the other. Enough is ``min_key_bytes`` for half of the blocks,
-    twice that for a quarter and three times that for one.
+    equal in that form, going by a 64-bit hash. They also link if inserting, deleting or replacing
+    at most ``1 - similarity`` of the longer one's words turns one into the other. The groups are
+    those that comparing all pairs of lines would give.
 
     Returns per row the struct ``doc`` with all its columns as they were, the remaining ``text``
     and the ascending numbers, from 0, of its ``removed_lines``. Lines without a word always stay,
     null text stays null, and lines of any length are compared whole. Repeated rows are copies of
     each other, and rows without an id come last. An empty table gives no rows.
     """
+    if not 0 < similarity <= 1:
+        raise ValueError("The similarity must be above 0 and at most 1")
     rows = keyed(docs)
-    with preferring(docs.sparkSession, UNCHECKED_SUMS):
-        occurrences = materialize(fingerprint_lines(rows, min_key_bytes))
-    traits = [F.min(name).alias(name) for name in ("row", "length", *SIMHASH, "usable")]
-    lines = materialize(occurrences.groupBy("line").agg(*traits, F.count("*").alias("copies")))
-    groups = materialize(_groups(lines, rows, similarity))
+    occurrences = materialize(_normalised(_raw_lines(rows)).drop("words"))
+    traits = [F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies")]
+    lines = materialize(occurrences.groupBy("line", "length").agg(*traits))
+    members = _in_buckets(lines, occurrences, rows, similarity)
+    groups = materialize(_groups(lines, members, rows, similarity))
 
     surplus = _all_but_first(occurrences, groups)
     per_row = surplus.groupBy("row").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
@@ -75,81 +61,123 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_key_bytes: int = 1
     )
 
 
-def fingerprint_lines(rows: DataFrame, min_key_bytes: int) -> DataFrame:
-    """Each line's ``length`` in words, its ``SIMHASH`` and a bit for each ``usable`` key."""
-    # The weights of a line too long for the tallies are scaled down, rounding up or down by hash.
-    total = f"least(octet_length(concat_ws('', voters)), {MAX_WORD_BYTES}L * size(voters))"
-    scale = f"({total} div {UNSCALED_LINE_BYTES} + 1) * {VOTE_BYTES}"
-    facts = f"struct(line, size(words) AS length, {scale} AS scale)"
-    rounding = f"((((hash >> {BLOCK_BITS}) & 65535) * scale) >> 16)"
-    weight = f"coalesce((least(octet_length(word), {MAX_WORD_BYTES}) + {rounding}) div scale, 0)"
-    occurrence = ["row", "line_no", "line", "length"]
-    lines = _normalised_lines(rows).withColumn("voters", F.array_distinct("words"))
-    votes = (
-        compute_once(lines, "facts", F.expr(facts))
-        .select("row", "line_no", "facts.*", F.explode("voters").alias("word"))
-        .withColumn("hash", F.xxhash64("word"))
-        .withColumn("weight", F.expr(f"{weight} << int(hash >>> 61) * {FIELD_BITS}"))
+def line_keys(rows: DataFrame, similarity: float) -> DataFrame:
+    """The ``keys`` of each line long enough for an edit; a similar line has a ``quorum``."""
+    size, length = _run_words(3, similarity), F.col("length")
+    lines = _normalised(_raw_lines(rows)).where(_allowed_edits(length, length + 1, similarity) > 0)
+    # The top byte ranks a run by its length, and the lowest five hold its hash.
+    key = "shiftleft(127L - least(octet_length(run), 127), 56) | (xxhash64(run) >>> 24)"
+    ranked = F.expr(f"sort_array(array_distinct(transform(runs, run -> {key})))")
+    lost = _runs_lost(size, similarity)
+    keys = F.slice("ranked", 1, lost + _spare_keys(length))
+    assured = F.least(F.size("ranked") - lost, _spare_keys(F.floor(length * similarity)))
+    return compute_once(_with_runs(lines, size), "ranked", ranked).select(
+        *PLACE, "line", keys.alias("keys"), F.greatest(assured, F.lit(1)).alias("quorum")
     )
-    summed = {f"ayes{n}": f"((hash >> {n}) & 1) * weight" for n in range(BLOCK_BITS)}
-    summed["weights"] = "weight"
-    # Tallies that can't be null spare the generated code a check at each use.
-    tallies = [F.expr(f"coalesce(sum({vote}), 0) AS {name}") for name, vote in summed.items()]
-    counted = votes.groupBy(*occurrence).agg(*tallies)
 
-    # Merged with the aggregate, these steps would make a method too long for the JVM to compile.
-    half = F.expr(f"(weights >> 1) | {EVERY_FIELD << FIELD_BITS - 1}")
-    decided = compute_once(counted, "half", half).selectExpr(*occurrence, "weights", *_majorities())
-    apart = compute_once(decided, "weights", F.col("weights"))
-    return apart.selectExpr(*occurrence, *SIMHASH, _usable_keys(min_key_bytes))
+
+def _raw_lines(rows: DataFrame) -> DataFrame:
+    return rows.select("row", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "raw"))
 
 
-def _majorities() -> list[str]:
-    """SQL for the ``SIMHASH``, given the tallies and ``half`` of each with its top bit set."""
-    # Taken from half of the weight, the ayes borrow the top bit just if they are a majority.
-    bits = [
-        f"(((~(half - ayes{bit}) >> {FIELD_BITS - 1}) & {EVERY_FIELD}) << {bit % FIELD_BITS})"
-        for bit in range(BLOCK_BITS)
-    ]
-    parts = [bits[first : first + FIELD_BITS] for first in range(0, BLOCK_BITS, FIELD_BITS)]
-    return [f"{' | '.join(part)} AS {name}" for name, part in zip(SIMHASH, parts)]
+def _normalised(raw: DataFrame) -> DataFrame:
+    """Every occurrence of a line that has ``words``, which the hash ``line`` stands for."""
+    words = F.array_remove(F.split(spaced_words(F.col("raw"), digits=True), " "), "")
+    split = compute_once(raw, "words", words).where("size(words) > 0")
+    return split.selectExpr(*PLACE, "words", "xxhash64(words) AS line", "size(words) AS length")
 
 
-def _usable_keys(min_key_bytes: int) -> str:
-    """SQL that marks the ``KEYS`` that hold enough words, unless a part of them does already."""
+def _with_words(lines: DataFrame, rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` distinct lines, each read from its first place."""
+    places = lines.select("first.*")
+    found = lookup_few(_raw_lines(rows), places, PLACE, PLACE, "left_semi", count, like=places)
+    return _normalised(found)
 
-    def holds_enough(key: tuple[int, ...]) -> str:
-        held = " + ".join(f"((weights >> {block * FIELD_BITS}) & {FULL_FIELD})" for block in key)
-        return f"({held}) * {VOTE_BYTES} >= {min_key_bytes * KEY_DEMANDS[len(key)]}"
 
-    def is_usable(key: tuple[int, ...]) -> str:
-        parts = [part for part in KEYS if set(part) < set(key)]
-        return " AND NOT ".join(map(holds_enough, [key, *parts]))
+def _run_words(wanted: int, similarity: float) -> int:
+    """The most words for a run, up to ``wanted``, at which the allowed edits leave a run whole."""
+    return max(size for size in range(1, wanted + 1) if size * (1 - similarity) <= 1)
 
-    marks = [f"if({is_usable(key)}, {1 << number}, 0)" for number, key in enumerate(KEYS)]
-    return f"{' | '.join(marks)} AS usable"
 
+def _with_runs(lines: DataFrame, size: int) -> DataFrame:
+    """Add all ``runs`` of ``size`` words, with those that reach over the line's ends."""
+    margin = F.array_repeat(F.lit(""), size - 1)
+    padded = compute_once(lines, "padded", F.concat(margin, "words", margin))
+    run = f"concat_ws(' ', {', '.join(f'padded[n + {step}]' for step in range(size))})"
+    starts = f"sequence(0, size(padded) - {size})"
+    return padded.withColumn("runs", F.expr(f"transform({starts}, n -> {run})"))
 
-def _normalised_lines(rows: DataFrame) -> DataFrame:
-    """Every occurrence of a line that has ``words``, which the hash ``line`` stands for."""
-    raw = rows.select("row", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "raw"))
-    words = F.array_remove(F.split(spaced_words(F.col("raw"), digits=True), " "), "")
-    split = compute_once(raw, "words", words).where("size(words) > 0")
-    return split.select("row", "line_no", "words", F.xxhash64("words").alias("line"))
 
+def _runs_lost(size: int, similarity: float) -> Column:
+    """The most runs of ``size`` words that a similar line can lack.
 
-def _in_buckets(lines: DataFrame) -> DataFrame:
-    """Each line once for every usable key, whose blocks determine the ``bucket``."""
-    masks = ", ".join(f"{sum(FULL_FIELD << block * FIELD_BITS for block in key)}L" for key in KEYS)
-    blocks = [F.expr(f"{name} & mask") for name in SIMHASH]
+    A longer line allows more edits, but each word that it adds destroys one run fewer.
+    """
+    return F.floor(size * (F.col("length") * (1 - similarity) + 1e-9)).cast("int")
+
+
+def _spare_keys(length: Column) -> Column:
+    """How many keys a line takes beyond the runs that it can lose. Any rising number is right."""
+    return F.floor(length / 16).cast("int") + 2
+
+
+def _in_buckets(
+    lines: DataFrame, occurrences: DataFrame, rows: DataFrame, similarity: float
+) -> DataFrame:
+    """Each ``line`` and its ``length`` once per ``bucket``, such that similar lines share one."""
+    repeated = lines.where("copies > 1").select("line", "first")
+    repeats = repeated.count()
+
+    def entries(part: DataFrame) -> DataFrame:
+        keys = line_keys(part, similarity)
+        marked = lookup_few(keys, repeated, ["line"], PLACE, at_most=repeats, like=occurrences)
+        distinct = marked.where("first IS NULL OR first = struct(row, line_no)")
+        return distinct.select("line", "quorum", F.explode_outer("keys").alias("bucket"))
+
+    sample = materialize(entries(rows.sample(fraction=SKEW_SAMPLE, seed=1)))
+    sized = running(entries(rows), ["bucket"], ["line"], {"size": group_sum(F.lit(1))}, sample)
+    shared = materialize(sized.where("size > 1"))
+
+    tallies = [F.expr("count(*) AS shared"), F.expr(f"count_if(size >= {CROWD}) AS crowds")]
+    viable = shared.groupBy("line", "quorum").agg(*tallies).where("shared >= quorum")
+    viable = materialize(viable.join(lines, "line"))
+    crowded = viable.where("crowds >= quorum")
+    rekeyed = materialize(_by_rarest_runs(_with_words(crowded, rows, crowded.count()), similarity))
+
+    traits = viable.select("line", F.struct("line", "length", "quorum", "crowds").alias("mate"))
+    uncrowded = shared.where(F.col("size") < CROWD)
+    mates = lookup_few(uncrowded, traits, ["line"], ["bucket"], "inner", viable.count())
+    return materialize(_in_pairs(mates, similarity)).unionByName(rekeyed)
+
+
+def _in_pairs(mates: DataFrame, similarity: float) -> DataFrame:
+    """A ``bucket`` for every two lines whose small buckets and crowds could make up the quorum."""
+    together = mates.groupBy("bucket").agg(F.collect_list("mate").alias("mates"))
     return (
-        lines.selectExpr("*", f"posexplode(array({masks})) AS (key, mask)")
-        .where("getbit(usable, key) = 1")
-        .withColumn("bucket", F.xxhash64("key", *blocks))
-        .drop("key", "mask", "usable", *SIMHASH)
+        together.withColumn("a", F.explode("mates"))
+        .select("a", F.explode("mates").alias("b"))
+        .where(F.expr("a.line < b.line") & _could_be_similar("a.length", "b.length", similarity))
+        .groupBy("a", "b")
+        .count()
+        .where("count + least(a.crowds, b.crowds) >= greatest(a.quorum, b.quorum)")
+        .selectExpr("inline(array(a, b))", "xxhash64(a.line, b.line) AS bucket")
+        .select("line", "length", "bucket")
     )
 
 
+def _by_rarest_runs(lines: DataFrame, similarity: float) -> DataFrame:
+    """Each line in the ``bucket`` of those of its rarest runs that another of the lines has."""
+    size = _run_words(2, similarity)
+    hashes = "explode(array_distinct(transform(runs, run -> xxhash64(run)))) AS bucket"
+    runs = materialize(_with_runs(lines, size).selectExpr("line", "length", hashes))
+    common = runs.groupBy("bucket").count().where("count > 1")
+    counted = lookup_few(runs, common, ["bucket"], ["line"])
+    by_count = F.expr("sort_array(collect_list(struct(nvl(count, 1) AS count, bucket))) AS ranked")
+    rarest = F.inline(F.slice("ranked", 1, _runs_lost(size, similarity) + 1))
+    chosen = counted.groupBy("line", "length").agg(by_count).select("line", "length", rarest)
+    return chosen.where("count > 1").drop("count")
+
+
 def _allowed_edits(first: Column, second: Column, similarity: float) -> Column:
     return F.floor(F.greatest(first, second) * (1 - similarity) + 1e-9).cast("int")
 
@@ -159,7 +187,7 @@ def _could_be_similar(first: str, second: str, similarity: float) -> Column:
     return F.abs(lengths[0] - lengths[1]) <= _allowed_edits(*lengths, similarity)
 
 
-def _groups(lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+def _groups(lines: DataFrame, members: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """The ``group`` of every distinct line that is repeated or linked.
 
     Each line is first tried against its neighbour by length in each of its buckets, which joins a
@@ -167,7 +195,6 @@ def _groups(lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     different groups are compared. The groups are the same as if all bucket mates had been.
     """
     following = {"next": first_after(F.struct("line", "length"))}
-    members = _in_buckets(lines.drop("row", "copies"))
     neighbours = materialize(
         running(members, ["bucket"], ["length", "line"], following)
         .where(_could_be_similar("length", "next.length", similarity))
@@ -178,11 +205,12 @@ def _groups(lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     involved = materialize(neighbours.selectExpr("explode(array(a, b)) AS line").distinct())
     count = involved.count()
     near = materialize(lookup_few(lines, involved, ["line"], ["line"], "left_semi", count))
-    spellings = materialize(_spellings(near, rows, count))
+    spellings = materialize(_spellings(_with_words(near, rows, count)))
 
     chained = connected_components(_verified(neighbours, spellings, similarity))
     labels = materialize(chained.toDF("line", "group"), at_most=count)
-    remaining = materialize(_pairs_across_groups(near, labels, count, similarity))
+    mates = lookup_few(members, involved, ["line"], ["bucket"], "left_semi", count)
+    remaining = materialize(_pairs_across_groups(mates, labels, count, similarity))
     further = _verified(remaining, spellings, similarity)
     merges = connected_components(further.selectExpr("group_a AS a", "group_b AS b"))
 
@@ -199,31 +227,25 @@ def _labelled(lines: DataFrame, labels: DataFrame, count: int) -> DataFrame:
     return joined.withColumns({"is_linked": F.isnotnull("group"), "group": F.nvl("group", "line")})
 
 
-def _spellings(near: DataFrame, rows: DataFrame, count: int) -> DataFrame:
-    """Each line of ``near``, read from the first document that has it, with a character per word.
+def _spellings(lines: DataFrame) -> DataFrame:
+    """Each line with a character per word.
 
     A word's hash picks one of the million code points beyond the basic plane.
     """
-    holders = lookup_few(rows, near.select("row").distinct(), ["row"], ["row"], "left_semi", count)
-    keys = ["row", "line"]
-    every = _normalised_lines(holders)
-    found = lookup_few(every, near.select(*keys), keys, keys, "left_semi", count, like=near)
     points = "transform(words, word -> lpad(hex(65536 + (hash(word) & 1048575)), 8, '0'))"
     spelling = f"decode(unhex(array_join({points}, '')), 'UTF-32') AS spelling"
-    return found.selectExpr("line", spelling).distinct()
+    return lines.selectExpr("line", spelling)
 
 
 def _pairs_across_groups(
-    near: DataFrame, labels: DataFrame, count: int, similarity: float
+    mates: DataFrame, labels: DataFrame, count: int, similarity: float
 ) -> DataFrame:
     """The bucket mates in different groups. A bucket's commonest group never meets itself."""
-    members = _in_buckets(_labelled(near, labels, count).drop("row", "copies", "is_linked"))
+    members = materialize(_labelled(mates, labels, count).drop("is_linked"))
     sizes = members.groupBy("bucket", "group").count()
     commonest = F.expr("max(struct(count, group)).group AS commonest")
     mixed = sizes.groupBy("bucket").agg(commonest, F.expr("count(*) AS groups")).where("groups > 1")
-    # No line has more usable keys than blocks.
-    most_mixed = count * BLOCKS // 2
-    crowds = materialize(lookup_few(members, mixed, ["bucket"], ["line"], "inner", most_mixed))
+    crowds = materialize(lookup_few(members, mixed, ["bucket"], ["line"], "inner"))
 
     outsiders = crowds.where("group <> commonest")
     probes = outsiders.select("bucket", F.struct("line", "length", "group").alias("probe"))

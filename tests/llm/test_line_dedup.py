@@ -1,8 +1,10 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from rowtide.llm.corpus import keyed
-from rowtide.llm.line_dedup import FIELD_BITS, KEYS, SIMHASH, dedup_lines, fingerprint_lines
+from rowtide.llm.line_dedup import dedup_lines, line_keys
 from tests.helpers import bag
 from tests.llm import samples
 
@@ -17,31 +19,21 @@ def edit_distance(first, second):
 
 
 def share_a_bucket(first, second):
-    differing = 0
-    for name in SIMHASH:
-        differing |= first[name] ^ second[name]
-    usable = first.usable & second.usable
-    return any(
-        usable >> key & 1
-        and not any((differing >> FIELD_BITS * block) % 2**FIELD_BITS for block in blocks)
-        for key, blocks in enumerate(KEYS)
-    )
+    return not set(first.keys).isdisjoint(second.keys)
 
 
 def fingerprints(spark, texts):
-    return sorted(
-        fingerprint_lines(keyed(samples.documents(spark, enumerate(texts))), 16).collect()
-    )
+    return sorted(line_keys(keyed(samples.documents(spark, enumerate(texts))), 0.8).collect())
 
 
-def test_nearly_every_line_with_one_changed_word_is_a_candidate_and_hardly_any_other(spark):
+def test_every_line_with_one_changed_word_is_a_candidate_and_hardly_any_other(spark):
     chance = random.Random(10)
     lines = [samples.words(chance, count) for count in [12, 20, 50, 200] * 100 + [20_000]]
     found = fingerprints(
         spark, [" ".join([*words, "\n", *samples.edited(chance, words, 1)]) for words in lines]
     )
     originals, copies = found[::2], found[1::2]
-    assert sum(map(share_a_bucket, originals, copies)) > 0.97 * len(lines)
+    assert sum(map(share_a_bucket, originals, copies)) == len(lines)
     assert share_a_bucket(originals[-1], copies[-1])
     assert not any(share_a_bucket(*pair) for pair in combinations(originals, 2))
 
@@ -51,22 +43,20 @@ def test_long_lines_stay_candidates_after_several_edits(spark):
     lines = [(samples.words(chance, count), count // 25) for count in [75, 100, 150] * 100]
     texts = [" ".join([*words, "\n", *samples.edited(chance, words, n)]) for words, n in lines]
     found = fingerprints(spark, texts)
-    assert sum(map(share_a_bucket, found[::2], found[1::2])) > 0.95 * len(lines)
+    assert sum(map(share_a_bucket, found[::2], found[1::2])) == len(lines)
 
 
-def test_groups_equal_those_of_comparing_all_bucket_mates(spark, without_broadcasts):
+def test_groups_equal_those_of_comparing_all_pairs(spark, without_broadcasts):
     chance = random.Random(11)
     base = samples.words(chance, 20)
     # Reordered words have the same SimHash but are far apart, so they part similar neighbours.
     orders = [base, base, base, *(chance.sample(base, len(base)) for _ in range(5))]
     lines = [samples.edited(chance, chance.choice(orders), chance.randrange(6)) for _ in range(180)]
     texts = ["\n".join(map(" ".join, lines[first : first + 3])) for first in range(0, 180, 3)]
-    found = fingerprints(spark, texts)
     links = [
         (a, b)
         for a, b in combinations(range(180), 2)
-        if share_a_bucket(found[a], found[b])
-        and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
     ]
     firsts = set(samples.least_of_component(180, links).values())
     expected = [
@@ -77,6 +67,26 @@ def test_groups_equal_those_of_comparing_all_bucket_mates(spark, without_broadca
     assert 6 < len(firsts) < 90 and bag(cleaned, "doc.doc_id", "text") == bag(expected)
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_short_templated_and_repetitive_lines_miss_no_link(spark, percent):
+    # All lines are made up for the test.
+    chance = random.Random(14)
+    lines = [["posted", "by", name, "at", "noon"] for name in samples.words(chance, 60)]
+    lines += [["all", "rights", "reserved", *samples.words(chance, 2)] for _ in range(40)]
+    lines += [chance.choices("ab", k=chance.randint(1, 11)) for _ in range(40)]
+    for count in [*range(2, 16), 24, 40] * 5:
+        words = samples.words(chance, count)
+        lines += [words, samples.edited(chance, words, max(count * (100 - percent) // 100, 1))]
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(lines), 2)
+        if 100 * edit_distance(first, second) <= (100 - percent) * max(len(first), len(second))
+    ]
+    firsts = set(samples.least_of_component(len(lines), links).values())
+    cleaned = dedup_lines(samples.documents(spark, enumerate(map(" ".join, lines))), percent / 100)
+    assert {doc.doc_id for doc, text, _ in cleaned.collect() if text} == firsts
+
+
 def test_case_and_punctuation_do_not_matter_and_odd_rows_have_defined_results(spark):
     rows = [
         (1, "Sign  UP!\n\n---\nsign up\r\nÉté 1"),
