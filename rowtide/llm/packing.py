@@ -3,7 +3,8 @@
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). The pieces are dealt into pools of bounded size, whatever the skew of sources and
 clusters, and each pool is packed by one task. A pool is a stretch of a given order, such as that of
-a mix, or else a fair sample of the corpus.
+a mix, or else a fair sample of the corpus. Samples pass their emptiest sequences on, to be packed
+again with those of another pool, until one pool is left.
 """
 
 from collections import Counter
@@ -23,7 +24,7 @@ from rowtide.workspace import materialize
 PIECE = ["doc_id", "source", "start", "tokens"]
 PACKED = (
     "doc_id bigint, source string, start bigint, tokens bigint, "
-    "pool bigint, bin bigint, offset bigint"
+    "row bigint, cluster bigint, pool bigint, bin bigint, offset bigint, passed_on boolean"
 )
 
 
@@ -42,6 +43,7 @@ def pack_sequences(
     two pieces of one cluster or more than ``per_source`` pieces of one ``source``. Longest first,
     each piece enters the fullest sequence of its pool that has room and no conflict with it. With
     an ``order``, the sequences follow it from pool to pool, so a mix keeps its weights throughout.
+    Without one, the emptiest sequences of different pools are packed again, never into more.
 
     Returns per piece ``doc_id``, ``source``, the ``start`` and number of its ``tokens`` in the
     document, the gapless ``sequence`` and the ``offset`` there. A document whose length is null or
@@ -60,9 +62,6 @@ def pack_sequences(
     held = F.expr(f"least(length - start, {context})")
     pieces = measured.withColumn("start", starts).withColumn("tokens", held)
 
-    def pack(pool: pa.Table) -> pa.Table:
-        return _pack_pool(pool, context, per_source)
-
     filled = pieces.where("tokens > 0")
     count = filled.count()
     pools = count // pool_pieces + 1
@@ -71,13 +70,11 @@ def pack_sequences(
     else:
         ranked = assign_sequence_ids(filled, ["place", "row", "start"], out="rank").drop("place")
         pooled = ranked.withColumn("pool", F.expr(f"rank div {count // pools + 1}"))
-    # Pools are small but take long, so they are kept from being merged into few tasks.
-    spread = pooled.repartition(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
-    packed = materialize(spread.groupBy("pool").applyInArrow(pack, PACKED))
+    packed = _pack_pools(pooled, pools, context, per_source, joins_pools=order is None)
 
     bins = packed.groupBy("pool").agg(F.expr("max(bin) + 1 AS bins"))
     earlier = running(bins, [], ["pool"], {"earlier": sum_before(F.col("bins"))})
-    numbered = lookup_few(packed, earlier, ["pool"], ["bin"], at_most=pools)
+    numbered = lookup_few(packed, earlier, ["pool"], ["bin"], at_most=3 * pools)
     placed = numbered.select(*PIECE, F.expr("earlier + bin AS sequence"), "offset")
     return placed.unionByName(pieces.where("tokens = 0").select(*PIECE), allowMissingColumns=True)
 
@@ -125,6 +122,52 @@ def _hashed(cluster: Column) -> Column:
     return F.when(cluster.isNotNull(), F.xxhash64(cluster))
 
 
+def _pack_pools(
+    pooled: DataFrame, pools: int, context: int, per_source: int, joins_pools: bool
+) -> DataFrame:
+    """Pack the ``pools``, and what they pass on in half as many that are numbered after them."""
+    passes_on = joins_pools and pools > 1
+
+    def pack(pool: pa.Table) -> pa.Table:
+        packed = _pack_pool(pool, context, per_source)
+        # Best fit can do worse than the packing that the pieces came with.
+        if "bin" in pool.column_names and len(pool["bin"].unique()) < len(packed["bin"].unique()):
+            packed = pool.select(packed.column_names)
+        return _pass_on_emptiest(packed, context, len(pool) / 2 if passes_on else 0)
+
+    # Pools are small but take long, so they are kept from being merged into few tasks.
+    spread = pooled.repartition(min(pools, shuffle_partitions(pooled.sparkSession)), "pool")
+    packed = materialize(spread.groupBy("pool").applyInArrow(pack, PACKED))
+    if not passes_on:
+        return packed
+    paired = {"pool": F.expr("pool div 2"), "bin": F.expr("2 * bin + pool % 2")}
+    rest = packed.where("passed_on").withColumns(paired)
+    again = _pack_pools(rest, (pools + 1) // 2, context, per_source, joins_pools)
+    renumbered = again.withColumn("pool", F.col("pool") + pools)
+    return packed.where("NOT passed_on").unionByName(renumbered)
+
+
+def _pass_on_emptiest(packed: pa.Table, context: int, pieces: float) -> pa.Table:
+    """Mark the emptiest bins with room until they hold so many ``pieces``, and number them last.
+
+    Bins that all hold the commonest source may never merge, so those without it take turns too.
+    """
+    _, bins, held = np.unique(packed["bin"].to_numpy(), return_inverse=True, return_counts=True)
+    used = np.bincount(bins, packed["tokens"].to_numpy())
+    sources = packed["source"].to_pylist()
+    ((commonest, _),) = Counter(sources).most_common(1)
+    has_commonest = np.bincount(bins, [source == commonest for source in sources]) > 0
+    turns = np.zeros(len(held))
+    for kind in (has_commonest, ~has_commonest):
+        turns[kind] = np.argsort(np.argsort(used[kind], kind="stable"))
+    emptiest = np.lexsort((used, turns, used == context))
+    passed_on = used < context
+    passed_on[emptiest] &= np.cumsum(held[emptiest]) - held[emptiest] < pieces
+    numbers = np.argsort(np.argsort(passed_on, kind="stable"))
+    numbered = packed.set_column(packed.column_names.index("bin"), "bin", [numbers[bins]])
+    return numbered.append_column("passed_on", [passed_on[bins]])
+
+
 def _pack_pool(pool: pa.Table, context: int, per_source: int) -> pa.Table:
     pool = pool.sort_by([("tokens", "descending"), ("row", "ascending"), ("start", "ascending")])
     sources, clusters = pool["source"].to_pylist(), pool["cluster"].to_pylist()
@@ -144,7 +187,7 @@ def _pack_pool(pool: pa.Table, context: int, per_source: int) -> pa.Table:
             bins.add(Bin(chosen.number, chosen.room - size, barred))
 
     numbers, offsets = np.array(places, np.int64).T
-    pieces = pool.select([*PIECE, "pool"])
+    pieces = pool.select([*PIECE, "row", "cluster", "pool"])
     return pieces.append_column("bin", [numbers]).append_column("offset", [offsets])
 
 

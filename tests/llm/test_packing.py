@@ -86,6 +86,15 @@ def test_many_pools_and_odd_rows_lose_no_token_and_break_no_rule(spark, without_
     assert placed == lengths
 
 
+def test_part_filled_sequences_of_different_pools_are_joined(spark):
+    rows = [(id, "x" * 10, "en", f"site{id}") for id in range(200)]
+    packed = pack_sequences(
+        documents(spark, rows), F.length("text"), F.col("doc_id"), 100, pool_pieces=32
+    )
+    assert bag(packed, "doc_id") == bag([(id,) for id in range(200)])
+    assert bag(packed, "sequence", "offset") == bag([(n // 10, n % 10 * 10) for n in range(200)])
+
+
 @pytest.mark.parametrize("is_stored", [True, False])
 def test_sequences_follow_the_order_of_a_mix_from_pool_to_pool(spark, is_stored):
     # The mix runs against the ids, and its later files are larger, so Spark reads them first.
