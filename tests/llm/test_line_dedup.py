@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from rowtide.llm import line_dedup
 from rowtide.llm.corpus import keyed
 from rowtide.llm.line_dedup import dedup_lines, line_keys
 from tests.helpers import bag
@@ -26,6 +28,17 @@ def fingerprints(spark, texts):
     return sorted(line_keys(keyed(samples.documents(spark, enumerate(texts))), 0.8).collect())
 
 
+def rows_given_to(monkeypatch, step):
+    counts, original = [], getattr(line_dedup, step)
+
+    def counting(rows, *others):
+        counts.append(rows.count())
+        return original(rows, *others)
+
+    monkeypatch.setattr(line_dedup, step, counting)
+    return counts
+
+
 def test_every_line_with_one_changed_word_is_a_candidate_and_hardly_any_other(spark):
     chance = random.Random(10)
     lines = [samples.words(chance, count) for count in [12, 20, 50, 200] * 100 + [20_000]]
@@ -46,6 +59,36 @@ def test_long_lines_stay_candidates_after_several_edits(spark):
     assert sum(map(share_a_bucket, found[::2], found[1::2])) == len(lines)
 
 
+def test_unrelated_lines_of_frequent_words_hardly_share_keys(spark):
+    chance = random.Random(15)
+    vocabulary = samples.words(chance, 60)
+    texts = [" ".join(chance.choices(vocabulary, k=50)) for _ in range(300)]
+    sizes = Counter(key for line in fingerprints(spark, texts) for key in line.keys)
+    assert sum(size for size in sizes.values() if size > 1) < sizes.total() / 100
+
+
+def test_no_shuffle_holds_all_keys(spark, monkeypatch):
+    chance = random.Random(16)
+    texts = [" ".join(samples.words(chance, 50)) for _ in range(40)]
+    shuffled = rows_given_to(monkeypatch, "_meetings")
+    cleaned = dedup_lines(samples.documents(spark, enumerate(texts * 2)))
+    assert bag(cleaned.where("text <> ''"), "doc.doc_id", "text") == bag(list(enumerate(texts)))
+    keys = sum(len(line.keys) for line in fingerprints(spark, texts))
+    assert sum(shuffled) == keys and max(shuffled) < 0.6 * keys
+
+
+def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chance = random.Random(17)
+    passage = samples.words(chance, 42)
+    lines = [samples.words(chance, 18) + passage for _ in range(150)]
+    # Twelve of sixty words may differ, so only the first of these two is a near copy.
+    lines += [samples.words(chance, count) + lines[count][count:] for count in (12, 13)]
+    compared = rows_given_to(monkeypatch, "_verified")
+    cleaned = dedup_lines(samples.documents(spark, enumerate(map(" ".join, lines))))
+    assert bag(cleaned.where("text = ''"), "doc.doc_id") == bag([(150,)])
+    assert sum(compared) < 3 * len(lines)
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark, without_broadcasts):
     chance = random.Random(11)
     base = samples.words(chance, 20)
