@@ -1,12 +1,13 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from rowtide.llm import line_dedup
 from rowtide.llm.corpus import keyed
 from rowtide.llm.line_dedup import dedup_lines, line_keys
+from rowtide.workspace import materialize
 from tests.helpers import bag
 from tests.llm import samples
 
@@ -28,6 +29,12 @@ def fingerprints(spark, texts):
     return sorted(line_keys(keyed(samples.documents(spark, enumerate(texts))), 0.8).collect())
 
 
+def candidates(spark, texts, similarity=0.8):
+    rows = keyed(samples.documents(spark, enumerate(texts)))
+    lines = materialize(line_dedup._places_and_lines(rows)).where("length IS NOT NULL")
+    return line_dedup._candidates(lines, similarity)
+
+
 def rows_given_to(monkeypatch, step):
     counts, original = [], getattr(line_dedup, step)
 
@@ -77,6 +84,33 @@ def test_no_shuffle_holds_all_keys(spark, monkeypatch):
     assert sum(shuffled) == keys and max(shuffled) < 0.6 * keys
 
 
+def test_a_passage_at_far_apart_places_makes_no_pair_and_shuffles_stay_small(spark, monkeypatch):
+    chance = random.Random(18)
+    halves = [[" ".join(samples.words(chance, 30)) for _ in range(3)] for _ in range(40)]
+    texts = [f"{before} {passage}\n{passage} {after}" for before, passage, after in halves]
+    shuffled = rows_given_to(monkeypatch, "_meetings")
+    pairs, crowded = candidates(spark, texts)
+    assert pairs.isEmpty() and crowded.isEmpty()
+    assert max(shuffled) < 0.3 * sum(shuffled)
+
+
+@pytest.mark.parametrize("percent", [90, 80, 75, 50])
+def test_evenly_spread_edits_up_to_the_limit_leave_a_pair(spark, percent):
+    chance, texts = random.Random(19), []
+    for count in range(2, 42):
+        edits = count * (100 - percent) // 100
+        for offset, added in product(range(count // edits if edits else 0), (0, 1)):
+            words = samples.words(chance, count)
+            copy = list(words)
+            for place in reversed(range(offset, count, count // edits)[:edits]):
+                copy[place : place + 1] = samples.words(chance, added)
+            # The suffix keeps the words of different pairs apart.
+            lines = [" ".join(f"{word}{len(texts)}" for word in line) for line in (words, copy)]
+            texts.append("\n".join(lines))
+    pairs, crowded = candidates(spark, texts, percent / 100)
+    assert pairs.count() == len(texts) and crowded.isEmpty()
+
+
 def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
     chance = random.Random(17)
     passage = samples.words(chance, 42)
