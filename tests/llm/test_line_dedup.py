@@ -8,7 +8,7 @@ from rowtide.llm import line_dedup
 from rowtide.llm.corpus import keyed
 from rowtide.llm.line_dedup import dedup_lines, line_keys
 from rowtide.workspace import materialize
-from tests.helpers import bag
+from tests.helpers import bag, plan
 from tests.llm import samples
 
 
@@ -123,6 +123,21 @@ def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, mo
     assert sum(compared) < 3 * len(lines)
 
 
+def test_short_lines_that_only_share_their_ends_form_no_crowd(spark):
+    chance = random.Random(20)
+    texts = [" ".join(["yesterday", *samples.words(chance, 4), "afterwards"]) for _ in range(200)]
+    keys = [key for line in fingerprints(spark, texts) for key in line.keys]
+    assert len(set(keys)) == len(keys) == 6 * len(texts)
+
+
+def test_words_of_any_script_are_found_in_one_pass(spark):
+    texts = ["\tE\u0301TÉ—Жук_٣4 𐐀😀a  ", "e\u0301té жук ٣4 𐐨 a", "e té жук ٣4 𐐨 a", "😀 …"]
+    lines = line_dedup._coded_lines(keyed(samples.documents(spark, enumerate(texts))))
+    first, same, other = (line.words for line in sorted(lines.collect()))
+    assert first == same != other and len(first) == 5
+    assert "regexp_replace" not in plan(lines)
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark, without_broadcasts):
     chance = random.Random(11)
     base = samples.words(chance, 20)
