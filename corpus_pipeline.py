@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before it kept and the
 but the last return documents with the columns that they were given, and no rows for an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,24 @@ from rowtide.llm.line_dedup import dedup_lines
 from rowtide.llm.mixing import capped_weights, mix_sources
 from rowtide.llm.packing import pack_sequences
 from rowtide.llm.tokens import token_count
+from rowtide.memory import releasing_memory
 from rowtide.workspace import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(step: Stage) -> Stage:
+    """Let a stage, which runs up to hundreds of jobs, give back what the finished ones held."""
+
+    @wraps(step)
+    def lean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with releasing_memory(spark):
+            return step(spark, docs, sf_dir)
+
+    return lean
+
 
+@_stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the language model rejects, and fill in a missing ``lang``.
 
@@ -28,6 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.select(filled.alias("doc")).select("doc.*")
 
 
+@_stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier one, exactly or nearly, and count ``n_chars`` anew.
 
@@ -40,6 +59,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.select(shortened.alias("doc")).select("doc.*")
 
 
+@_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that is linked by 80% of five-word shingles.
 
@@ -48,6 +68,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return find_near_duplicates(docs, words=5, similarity=0.8).where("kept").select("doc.*")
 
 
+@_stage
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, of which none may weigh more than twice the average one.
 
@@ -57,6 +78,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, capped_weights(docs)).where("selected").orderBy("slot").select("doc.*")
 
 
+@_stage
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a training sequence that repeats no source and no text.
 

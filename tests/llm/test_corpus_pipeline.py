@@ -68,3 +68,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_dir):
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_every_stage_releases_the_memory_of_finished_jobs(spark, empty_dir, monkeypatch):
+    released = []
+    monkeypatch.setattr("rowtide.memory._has_executors", lambda _: True)
+    monkeypatch.setattr("rowtide.memory.LEAST_PAUSE_SECONDS", 3600)
+    monkeypatch.setattr("rowtide.memory.release_memory", released.append)
+    corpus_pipeline.run(spark, empty_dir)
+    assert released == [spark] * len(corpus_pipeline.STAGES)
