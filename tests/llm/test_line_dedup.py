@@ -3,12 +3,13 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.llm import line_dedup
 from rowtide.llm.corpus import keyed
 from rowtide.llm.line_dedup import dedup_lines, line_keys
 from rowtide.workspace import materialize
-from tests.helpers import bag, plan
+from tests.helpers import bag, frame, plan
 from tests.llm import samples
 
 
@@ -197,3 +198,36 @@ def test_case_and_punctuation_do_not_matter_and_odd_rows_have_defined_results(sp
     cleaned = dedup_lines(samples.documents(spark, rows)).collect()
     found = [(doc.doc_id, text, tuple(removed)) for doc, text, removed in cleaned]
     assert bag(found) == bag([*changed, *unchanged, (16, usual, ())])
+
+
+def test_a_word_is_any_run_of_letters_marks_and_digits(spark):
+    texts = [("".join(signs),) for signs in product("a𐐨́٣ -", repeat=4)]
+    patterns = line_dedup.WORD, r"[\p{L}\p{M}\p{N}]+"
+    found = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in patterns]
+    compared = frame(spark, texts, "text string").select(*found).collect()
+    assert all(words == expected for words, expected in compared)
+
+
+def test_pieces_count_scattered_replacements_and_never_too_few_edits(spark):
+    chance = random.Random(21)
+    lines = [chance.choices("abcdefgh", k=count) for count in (1, 31, 32, 33, 64, 65, 130)]
+    edits = [(line, len(line) // share) for line in lines for share in (5, 30)]
+    pairs = [(line, samples.edited(chance, line, count)) for line, count in edits]
+    pairs += [(line, line + ["z"] * count) for line in lines for count in (1, 40)]
+    spelled = [("ab" * 5_000, ("ab" * 24 + "az") * 200)] + [tuple(map("".join, p)) for p in pairs]
+    bound = line_dedup._most_edits(F.col("first"), F.col("second"))
+    bounded = frame(spark, spelled, "first string, second string").select("*", bound).collect()
+    *short, longest = sorted(bounded, key=lambda row: len(row[0]))
+    assert longest[2] == 200
+    assert all(most >= edit_distance(first, second) for first, second, most in short)
+
+
+def test_long_lines_link_up_to_the_limit_whether_or_not_their_pieces_line_up(spark):
+    chance, texts = random.Random(22), []
+    for edits in (40, 41):
+        replaced, shifted = samples.words(chance, 200), samples.words(chance, 200)
+        places = [32 * piece + n for piece in range(7) for n in range(6)][:edits]
+        copy = [f"new{n}" if n in places else word for n, word in enumerate(replaced)]
+        texts += map(" ".join, [replaced, copy, shifted, shifted[edits:]])
+    cleaned = dedup_lines(samples.documents(spark, enumerate(texts)))
+    assert bag(cleaned.where("text = ''"), "doc.doc_id") == bag([(1,), (3,)])
