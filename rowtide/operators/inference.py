@@ -16,6 +16,7 @@ from rowtide.operators.json_codec import parse_json
 
 # The key, in a column's metadata, of the name that an array element gave it.
 ELEMENT_NAME = "element_name"
+MAX_COMPILED_VALUES = 500
 
 # A wide number is one that neither a bigint nor a double holds exactly.
 SCALAR_READERS = {
@@ -242,7 +243,7 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
         columns = [F.col(name) for name in names]
         arrays: list[_Place] = []
         places = list(itertools.chain(*map(_scalars_and_arrays, level)))
-        rows = compute_once(rows, "_found", F.array(*[value for _, value, _ in places]))
+        rows = compute_once(rows, "_found", _array_of([value for _, value, _ in places]))
         # The places of one type share one reader, so a column adds little to the plan.
         of_type: dict[str, list[int]] = {}
         for index, (steps, _, shape) in enumerate(places):
@@ -270,6 +271,16 @@ def flatten_inferred(lines: DataFrame, column: str, keep: Sequence[str]) -> Data
     return rows
 
 
+def _array_of(values: list[Column]) -> Column:
+    """An array of any number of values.
+
+    Spark compiles an array into one method, which for thousands of values takes gigabytes. What a
+    lambda is applied to isn't compiled.
+    """
+    array = F.array(*values)
+    return array if len(values) <= MAX_COMPILED_VALUES else F.transform(array, lambda value: value)
+
+
 def _scalars(json_type: str, indexes: list[int]) -> Column:
     """Some of the values in ``_found``, each read if it is of the given type."""
 
