@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -231,3 +232,33 @@ def test_long_lines_link_up_to_the_limit_whether_or_not_their_pieces_line_up(spa
         texts += map(" ".join, [replaced, copy, shifted, shifted[edits:]])
     cleaned = dedup_lines(samples.documents(spark, enumerate(texts)))
     assert bag(cleaned.where("text = ''"), "doc.doc_id") == bag([(1,), (3,)])
+
+
+def test_copies_with_few_replaced_words_link_without_an_edit_distance(spark, monkeypatch):
+    chance, texts = random.Random(23), []
+    for count in (20, 50, 200):
+        words = samples.words(chance, count)
+        copy = [f"new{n}" if n % 20 == 19 else word for n, word in enumerate(words)]
+        texts += map(" ".join, [words, copy])
+    compared = rows_given_to(monkeypatch, "_verified")
+    cleaned = dedup_lines(samples.documents(spark, enumerate(texts)))
+    assert bag(cleaned.where("text = ''"), "doc.doc_id") == bag([(1,), (3,), (5,)])
+    assert sum(compared) == 0
+
+
+def test_a_key_is_shuffled_once_and_in_two_columns(spark):
+    keys = frame(spark, [(7, 1, 0, 9)], "bucket bigint, line bigint, start int, length int")
+    largest = frame(spark, [(8, 40)], "bucket bigint, count bigint")
+    steps = plan(line_dedup._meetings(keys, largest, 0.8))
+    shuffled_columns = re.findall(r"\) Exchange\nInput \[(\d+)\]", steps)
+    assert len(shuffled_columns) == 2 and shuffled_columns[0] == "2"
+
+
+def test_lines_with_more_words_than_a_key_can_count_link_up_to_the_limit(spark):
+    chance, texts = random.Random(24), []
+    for edits in (1_000, 1_001):
+        replaced, shifted = samples.words(chance, 5_000), samples.words(chance, 5_000)
+        copy = replaced[:-edits] + [f"new{n}" for n in range(edits)]
+        texts += map(" ".join, [replaced, copy, shifted, shifted[edits:]])
+    cleaned = dedup_lines(samples.documents(spark, enumerate(texts)))
+    assert bag(cleaned.where("text = ''"), "doc.doc_id") == bag([(1,), (3,)])
