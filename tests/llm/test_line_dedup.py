@@ -262,3 +262,36 @@ def test_lines_with_more_words_than_a_key_can_count_link_up_to_the_limit(spark):
         texts += map(" ".join, [replaced, copy, shifted, shifted[edits:]])
     cleaned = dedup_lines(samples.documents(spark, enumerate(texts)))
     assert bag(cleaned.where("text = ''"), "doc.doc_id") == bag([(1,), (3,)])
+
+
+def test_keys_meet_in_lists_and_not_in_sorted_rows(spark):
+    keys = frame(spark, [(7, 1, 0, 9)], "bucket bigint, line bigint, start int, length int")
+    largest = frame(spark, [(8, 40)], "bucket bigint, count bigint")
+    steps = plan(line_dedup._meetings(keys, largest, 0.8))
+    assert not re.search(r"\) (Window|Sort)\b", steps)
+
+
+def test_phrases_give_the_same_words_as_matching_each_word(spark):
+    texts = ["".join(signs) for signs in product("aÉ𐐨\u0301٣ -", repeat=4)]
+    texts += [f"a{chr(point)}b" for point in range(0x400) if chr(point) != "\n"]
+    texts += ["aж " * 50_000]
+    rows = keyed(samples.documents(spark, enumerate(texts)))
+    words = F.regexp_extract_all(F.lower("doc.text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    expected = rows.select("row", F.transform(words, lambda word: F.hash(word))).collect()
+    found = line_dedup._coded_lines(rows).collect()
+    assert {line.row: line.words for line in found} == {row: ws for row, ws in expected if ws}
+    named = {(line.digest, tuple(line.words)) for line in found}
+    assert all(len(set(side)) == len(named) for side in zip(*named))
+
+
+def test_rounded_places_lose_no_link_and_add_none(spark):
+    chance, texts, copies = random.Random(25), [], []
+    for count, surplus in product((255, 256, 257, 287, 319, 320, 4_063, 4_064), (0, 1)):
+        edits = count // 5 + surplus
+        for cut, added in product((slice(edits, None), slice(-edits)), (0, 1)):
+            words = samples.words(chance, count)
+            new = [f"new{len(texts)}x{n}" for n in range(edits * added)]
+            texts += map(" ".join, [words, new + words[cut] if cut.start else words[cut] + new])
+            copies += [] if surplus else [(len(texts) - 1,)]
+    cleaned = dedup_lines(samples.documents(spark, enumerate(texts)))
+    assert bag(cleaned.where("text = ''"), "doc.doc_id") == bag(copies)
