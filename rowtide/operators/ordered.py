continue_change_topic: stop re-reading messages for known figures

Symptom: Continuing a topic read its new messages eleven times and parsed their JSON three times.
Evidence: On 0.06 GB it read 9,739,992 rows in 19 scans and 37 stages; three passes only counted the same messages, and two more worked out an offset shift that was never applied.
Fix: Count the messages while storing them and pass that size on, sample keys from unopened records, let the scan skip the former producer's files when resuming, and store messages that bring their own offsets without working out a shift.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1108 -> 874 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.55 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4616 -> 3574 s, shuffle 16.91 -> 16.91 GB, spill 0.00 -> 0.00 GB, read 31.18 -> 21.69 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1130 -> 884 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.61 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 321 -> 321 MB.

@@ -118,15 +118,16 @@ def running(
     order: Sequence[str],
     scans: Mapping[str, Scan],
     like: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add one column per scan, running through each group of ``keys`` in ascending ``order``.
 
     Null keys form a group and null order values come first. ``rows`` is shuffled once but read more
     than once, so it must be deterministic. If it is costly, pass as ``like`` a cheaper frame with
     about the same keys and order values; the blocks are then chosen from that. Rows that tie in
-    keys and order share a block, so drop repeated rows first.
+    keys and order share a block, so drop repeated rows first. ``size`` saves counting the rows.
     """
-    blocks = cut_large_groups(rows if like is None else like, keys, order)
+    blocks = cut_large_groups(rows if like is None else like, keys, order, size)
     valued = rows.withColumns({name: scan.value for name, scan in scans.items()})
     if blocks is None:
         return _scanned(valued, scans, Window.partitionBy(*keys).orderBy(*order))
@@ -150,9 +151,13 @@ def assign_sequence_ids(
     start: int = 0,
     out: str = "id",
     within: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
-    """Set ``out`` to a gapless counter in ``order_by`` order, one counter per group ``within``."""
-    counted = running(rows, within, order_by, {"_earlier": count_before()})
+    """Set ``out`` to a gapless counter in ``order_by`` order, one counter per group ``within``.
+
+    ``size`` saves counting the rows.
+    """
+    counted = running(rows, within, order_by, {"_earlier": count_before()}, size=size)
     return counted.withColumn(out, F.col("_earlier") + start).drop("_earlier")
 
 

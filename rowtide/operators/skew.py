@@ -91,14 +91,17 @@ class Blocks:
         return searched.drop("_place")
 
 
-def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks | None:
+def cut_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+) -> Blocks | None:
     """Choose blocks for the groups that exceed a task's share; ``None`` if no group does.
 
     Reads only the key and order columns, once to count the rows and once to sample them.
+    ``size`` saves the count.
     """
     place = _place(keys, order)
     places = rows.select(place.alias("place"))
-    cuts = _sample_cuts(places, size=None)
+    cuts = _sample_cuts(places, size)
     if not cuts:
         return None
     is_large = F.expr(_is_among(keys, {cut["group"] for cut in cuts}))

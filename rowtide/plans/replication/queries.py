@@ -358,15 +358,17 @@ def continue_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, begun = Topic(job_folder(spark, "topics"), ADS_TOPIC), _messages(spark, data_dir)
     copied = begun.selectExpr("*", "msg_offset AS position", "bigint(NULL) AS log_pos")
     write_topic(copied, topic, Batch("former producer", 0))
-    (reached,) = scan_topic(spark, topic).agg(F.max("log_pos")).first()
+    is_added = F.isnotnull("log_pos")
+    earlier = scan_topic(spark, topic).where(is_added)
+    reached, size = earlier.agg(F.max("log_pos"), F.count("*")).first()
     log = _ad_log(spark, data_dir)
     fresh = log if reached is None else log.where(F.col("log_pos") > reached)
     messages = capture.log_messages(fresh).select("msg_key", "msg_value", "position", "log_pos")
-    topic_upkeep.continue_topic(messages, topic)
-    added = _opened(scan_topic(spark, topic).where("log_pos IS NOT NULL"))
-    return topic_upkeep.with_former_partition(added, begun, "msg_offset").selectExpr(
-        "source.pos AS log_pos", "key_id", "op", "former_partition", *POSITION
-    )
+    size += topic_upkeep.continue_topic(messages, topic)
+    added = scan_topic(spark, topic).where(is_added)
+    # The keys are sampled from the unopened records, so that each value is parsed only once.
+    known = topic_upkeep.with_former_partition(_opened(added), begun, "msg_offset", size, added)
+    return known.selectExpr("source.pos AS log_pos", "key_id", "op", "former_partition", *POSITION)
 
 
 def repair_quarantined_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Looking after a change topic: screening, repairing, compacting, widening and continuing it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowtide.functions import json_values, numbers, times
@@ -134,24 +134,40 @@ def copy_to(records: DataFrame, topic: Topic) -> None:
     write_topic(assign_sequence_ids(moved, order, out="position", within=["partition_no"]), topic)
 
 
-def with_former_partition(messages: DataFrame, records: DataFrame, spread_by: str) -> DataFrame:
-    """Add the partition of the last record that has each message's key, if there is one."""
+def with_former_partition(
+    messages: DataFrame,
+    records: DataFrame,
+    spread_by: str,
+    size: int | None = None,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add the partition of the last record that has each message's key, if there is one.
+
+    ``size`` and ``like`` save passes over the messages, as they do in ``lookup``.
+    """
     last = F.expr("max(struct(msg_offset, partition_no)).partition_no AS former_partition")
-    return lookup(messages, records.groupBy("msg_key").agg(last), ["msg_key"], [spread_by])
+    homes = records.groupBy("msg_key").agg(last)
+    return lookup(messages, homes, ["msg_key"], [spread_by], size=size, like=like)
 
 
-def continue_topic(messages: DataFrame, topic: Topic) -> None:
+def continue_topic(messages: DataFrame, topic: Topic) -> int:
     """Publish to a topic that another producer began, whose way of placing keys is unknown.
 
     A known key stays in its partition, and new keys are spread over the partitions that have
     records. Each partition's offsets go on from its last one, without gaps.
+    Returns the number of messages.
     """
-    records, messages = scan_topic(messages.sparkSession, topic), materialize(messages)
+    records, stored = scan_topic(messages.sparkSession, topic), Observation()
+    messages = materialize(messages.observe(stored, F.count("*").alias("size")))
+    size = stored.get["size"]
     ends = dict(records.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect()) or {0: 0}
     drawn = F.get(F.lit(sorted(ends)), partition_of(F.col("msg_key"), F.col("position"), len(ends)))
-    known = with_former_partition(messages, records, "position")
+    known = with_former_partition(messages, records, "position", size)
     home = F.coalesce("former_partition", drawn).alias("partition_no")
     placed = materialize(known.select(*messages.columns, home))
-    numbered = assign_sequence_ids(placed, ["position"], out="msg_offset", within=["partition_no"])
+    numbered = assign_sequence_ids(
+        placed, ["position"], out="msg_offset", within=["partition_no"], size=size
+    )
     end = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))[F.col("partition_no")]
     write_topic(numbered.withColumn("msg_offset", F.col("msg_offset") + end), topic)
+    return size

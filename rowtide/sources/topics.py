@@ -176,18 +176,22 @@ class Producer:
             self._append(_with_default(keyed, "partition_no", home), batch)
 
     def _append(self, messages: DataFrame, batch: Batch | None) -> None:
-        """Store messages without a shuffle: positions serve as offsets, moved past earlier ones."""
-        last = self._store.latest()
-        end, shift = last.notes.get("first_offset", 0), 0
-        if last.number:
+        """Store messages without a shuffle: positions serve as offsets, moved past earlier ones.
+
+        Messages that bring their own offsets are stored without a look at the earlier ones.
+        """
+        last, shift, notes = self._store.latest(), 0, None
+        if last.number and "msg_offset" not in messages.columns:
             if (lowest := messages.agg(F.min("position")).first()[0]) is None:
                 return
-            newest = self._store.read(since=last.number - 1)
+            # The commits up to ``read_until`` are known to end before ``first_offset``.
+            end, read_until = last.notes.get("first_offset", 0), last.notes.get("read_until", 0)
+            newest = self._store.read(since=read_until)
             end = newest.agg(F.greatest(F.max("msg_offset") + 1, F.lit(end))).first()[0]
-            shift = max(0, end - lowest)
+            shift, notes = max(0, end - lowest), {"first_offset": end, "read_until": last.number}
         numbered = _with_default(messages, "msg_offset", F.col("position").cast("bigint") + shift)
         stamped = _with_default(numbered, "broker_time", times.from_instant(F.current_timestamp()))
-        self._store.append(stamped.drop("position"), batch, {"first_offset": end})
+        self._store.append(stamped.drop("position"), batch, notes)
 
 
 def _with_default(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import datetime
 from io import StringIO
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -55,6 +56,20 @@ def plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_run_by(spark: SparkSession, action: str) -> Iterator[list[str]]:
+    """The plans of the frames on which the block calls an action, such as ``count``."""
+    kind, plans = type(spark.range(0)), []
+    original = getattr(kind, action)
+
+    def noted(rows: DataFrame) -> Any:
+        plans.append(plan(rows))
+        return original(rows)
+
+    with patch.object(kind, action, noted):
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""

@@ -26,10 +26,23 @@ from rowtide.schemas import AD, AD_KEY, ROW_LOG, SNAPSHOT_CHUNK
 from rowtide.sources import dataset
 from rowtide.sources.jdbc import JdbcTable
 from rowtide.sources.tables import KeyedTable, Table
-from rowtide.sources.topics import RECORD, RECORD_COLUMNS, Producer, Topic, scan_topic
+from rowtide.sources.topics import RECORD, RECORD_COLUMNS, Producer, Topic, scan_topic, write_topic
+from rowtide.workspace import JOB_FOLDER_SETTING
 from tests import database
 from tests.compare import assert_matches_sql, run_sql
-from tests.helpers import Inbox, ad, at, bag, crashing_after, envelope, frame, records
+from tests.helpers import (
+    Inbox,
+    ad,
+    at,
+    bag,
+    configured,
+    crashing_after,
+    envelope,
+    frame,
+    plan,
+    plans_run_by,
+    records,
+)
 
 # A stream's three stretches, delivered out of order and one of them twice.
 JUMBLED = [2, 0, 1, 0]
@@ -394,3 +407,32 @@ def test_a_continued_topic_keeps_keys_in_their_partitions_and_leaves_no_gap(spar
     assert set(ends) == partitions
     logged = f"WITH {AD_EVENTS} SELECT log_pos, id AS key_id, op FROM ad_log"
     assert_matches_sql(added.select("log_pos", "key_id", "op"), tables_dir, logged)
+
+
+def test_continuing_a_topic_neither_recounts_nor_reopens_its_messages(spark, odd_dir):
+    with plans_run_by(spark, "count") as counted, plans_run_by(spark, "collect") as collected:
+        queries.continue_change_topic(spark, odd_dir)
+    assert not counted
+    assert collected and not any("msg_value" in text for text in collected)
+
+
+def test_a_topic_is_continued_with_null_repeated_and_no_messages(spark, tmp_path):
+    topic, schema = Topic(str(tmp_path), "ads"), "position bigint, msg_key binary, msg_value binary"
+    begun = frame(spark, [(3, 9, b"a", b"old")], RECORD).withColumn("position", F.col("msg_offset"))
+    write_topic(begun, topic)
+    for lot in ([], [(1, b"a", b"x"), (1, b"a", b"x"), (2, None, b""), (3, b"b", None)], []):
+        topic_upkeep.continue_topic(frame(spark, lot, schema), topic)
+    contents = [(b"a", b"old"), (b"a", b"x"), (b"a", b"x"), (None, b""), (b"b", None)]
+    expected = [(3, offset, *content) for offset, content in enumerate(contents, 9)]
+    assert bag(scan_topic(spark, topic), *RECORD_COLUMNS[:4]) == bag(expected)
+
+
+def test_later_runs_continue_a_topic_and_still_spread_its_busy_key(spark, tmp_path):
+    Inbox(spark, tmp_path / "change_topic.parquet", RECORD).deliver([])
+    log = Inbox(spark, tmp_path / "ad_binlog.parquet", ROW_LOG)
+    with configured(spark, {JOB_FOLDER_SETTING: f"{tmp_path}/work"}):
+        for size in (0, 200, 201):
+            log.deliver([(no, 1, at("12:00"), "market", "ads", "d", 7) for no in range(size)])
+            added = queries.continue_change_topic(spark, str(tmp_path))
+            assert bag(added) == bag((no, 7, "d", None, 0, no) for no in range(size))
+    assert "_salt" in plan(added)

@@ -7,7 +7,7 @@ from rowtide.sources import topics
 from rowtide.sources.tables import Batch
 from rowtide.sources.topics import Topic
 from rowtide.streaming.runner import write_parquet_stream
-from tests.helpers import at, bag, frame, plan
+from tests.helpers import at, bag, frame, plan, plans_run_by
 
 
 def messages(spark, positions, key="NULL"):
@@ -29,6 +29,20 @@ def test_later_messages_follow_earlier_ones_and_a_batch_is_taken_once(spark, tmp
     assert len(bag(stored, "partition_no")) == 1
 
 
+def test_given_offsets_take_no_further_pass_and_later_messages_follow_them_all(spark, tmp_path):
+    topic = Topic(str(tmp_path), "ads")
+    for position in (1, 2):
+        topics.write_topic(messages(spark, [position]), topic)
+    with plans_run_by(spark, "collect") as collected:
+        for positions in ([70], [], [40]):
+            numbered = messages(spark, positions).withColumn("msg_offset", F.col("position"))
+            topics.write_topic(numbered, topic)
+    assert not collected and len(list(tmp_path.glob("commit_no=*"))) == 4
+    for position in (3, 4):
+        topics.write_topic(messages(spark, [position]), topic)
+    assert values_in_order(topics.scan_topic(spark, topic)) == [1, 2, 40, 70, 3, 4]
+
+
 def test_keyless_messages_are_spread_over_all_partitions(spark, tmp_path):
     topic = Topic(str(tmp_path), "listings", partitions=3)
     topics.write_topic(messages(spark, range(0, 900, 3)), topic)
