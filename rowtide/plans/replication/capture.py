@@ -90,9 +90,12 @@ def _log_publisher(
         if lowest is None:
             return
         reached = progress.latest().notes.get("log_pos", lowest - 1)
-        fresh = rows if lowest > reached or broker.on_kafka else _unpublished(rows, lowest, broker)
-        messages = log_messages(fresh).select("topic", "msg_key", "msg_value", "position")
-        producer.send(messages, batch)
+        if lowest <= reached and not broker.on_kafka:
+            rows = _unpublished(rows, lowest, broker)
+            (lowest,) = rows.agg(F.min("log_pos")).first()
+        if lowest is not None:
+            messages = log_messages(rows).select("topic", "msg_key", "msg_value", "position")
+            producer.send(messages, batch, lowest=lowest)
         progress.note({"log_pos": max(highest, reached)})
 
     return batch_sink(routed.drop("txn_id"), publish, interval)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -70,6 +71,11 @@ def plans_run_by(spark: SparkSession, action: str) -> Iterator[list[str]]:
         yield plans
 
 
+def rows_read(logged: str, query: str = "query") -> list[int]:
+    """How many source rows each batch in a stream's log has read, counting every pass over them."""
+    return [int(count) for count in re.findall(rf"{query}: batch \d+ read (\d+) rows", logged)]
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""

@@ -27,6 +27,7 @@ from rowtide.sources import dataset
 from rowtide.sources.jdbc import JdbcTable
 from rowtide.sources.tables import KeyedTable, Table
 from rowtide.sources.topics import RECORD, RECORD_COLUMNS, Producer, Topic, scan_topic, write_topic
+from rowtide.streaming import runner
 from rowtide.workspace import JOB_FOLDER_SETTING
 from tests import database
 from tests.compare import assert_matches_sql, run_sql
@@ -42,6 +43,7 @@ from tests.helpers import (
     plan,
     plans_run_by,
     records,
+    rows_read,
 )
 
 # A stream's three stretches, delivered out of order and one of them twice.
@@ -218,6 +220,36 @@ def test_capture_and_consumer_each_resume_after_a_crash(
     assert quarantine.read().isEmpty()
 
 
+def test_capture_reads_a_batch_for_its_bounds_its_ranges_and_its_messages_only(
+    spark, tmp_path, replica, quarantine, caplog
+):
+    deletes = [(no, 1, at("12:00"), "market", "ads", "d", no) for no in range(20)]
+    log = Inbox(spark, tmp_path / "log", ROW_LOG).deliver(deletes)
+    source = frame(spark, [(1,), (99,)], AD), log.stream(), Topic(f"{tmp_path}/broker", "ads")
+    with caplog.at_level("INFO", logger=runner.log.name):
+        capture.capture_and_replicate(*source, replica, quarantine, f"{tmp_path}/checkpoint")
+    assert rows_read(caplog.text, "capture") == [3 * len(deletes)]
+    assert bag(replica.read(), "id") == bag([(99,)])
+
+
+def test_each_batch_starts_at_the_topics_end_despite_repeats_nulls_and_empty_batches(
+    spark, tmp_path, replica, quarantine
+):
+    def insert(no, image):
+        return no, 1, at("12:00"), "market", "ads", "c", no, None, None, image
+
+    log, topic = Inbox(spark, tmp_path / "log", ROW_LOG), Topic(f"{tmp_path}/broker", "ads")
+    for positions in ([0, 0, 10], [], [10], [0, 5, 6], [11]):
+        log.deliver([insert(no, {"title": None}) for no in positions])
+    log.deliver([insert(12, None)])
+    source = frame(spark, [], AD), log.stream(), topic
+    capture.capture_and_replicate(*source, replica, quarantine, f"{tmp_path}/checkpoint")
+    position = "bigint(get_json_object(string(msg_value), '$.payload.source.pos'))"
+    offsets = {0: 0, 10: 10, 5: 11, 6: 12, 11: 13}
+    assert bag(scan_topic(spark, topic).selectExpr(position, "msg_offset")) == bag(offsets.items())
+    assert bag(replica.read()) == bag((no, *[None] * 5) for no in offsets)
+
+
 def test_a_live_mirror_follows_the_log_until_it_is_stopped(spark, tmp_path, replica, quarantine):
     log = Inbox(spark, tmp_path / "log", ROW_LOG)
     source = frame(spark, [(1, "Bike")], AD), log.stream(), Topic(f"{tmp_path}/broker", "ads")
