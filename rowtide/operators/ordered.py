@@ -185,6 +185,7 @@ def as_of_join(
     tie_break: str,
     forward: bool = False,
     strict: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Add to each row, as the struct ``match``, the nearest event with the same keys.
 
@@ -192,6 +193,7 @@ def as_of_join(
     deciding; an event without a time precedes all others. ``forward`` takes the earliest at or
     after it, the least ``tie_break`` deciding. ``strict`` rules out equal times. A row with a null
     key or time matches nothing. Both sides go into one ordered scan, so no pairs are formed.
+    ``size``, the number of rows and events together, saves counting them.
     """
     values = F.struct(*[name for name in events.columns if name not in keys])
     pick, scan = (F.min_by, first_after) if forward else (F.max_by, last_before)
@@ -205,6 +207,7 @@ def as_of_join(
         order,
         {"match": scan(F.col("match"))},
         like=probes.select(*keys, *order).union(placed.select(*keys, *order)),
+        size=size,
     )
     usable = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, "_time"]))
     return (

@@ -155,12 +155,12 @@ def enrich(
     run_batches(gross, append, checkpoint, interval)
 
 
-def _next_changes(pool: DataFrame, within: timedelta) -> DataFrame:
+def _next_changes(pool: DataFrame, size: int, within: timedelta) -> DataFrame:
     """For each listing in a pool of listings and changes, its ad's first change ``within`` time."""
     listings = pool.where("arrival_no IS NOT NULL").select("id", "time", "arrival_no")
     changes = pool.where("arrival_no IS NULL").drop("arrival_no")
     return (
-        as_of_join(listings, changes, ["id"], "time", "time", "log_pos", forward=True)
+        as_of_join(listings, changes, ["id"], "time", "time", "log_pos", forward=True, size=size)
         .where(F.col("match.time") <= F.col("time") + F.lit(within))
         .selectExpr(
             "arrival_no",
@@ -205,16 +205,25 @@ def match_next_changes(
     waiting = KeyedTable(spark, f"{checkpoint}/waiting", keys, bucket="stretch")
     earliest_wins = F.struct(-times.epoch_micros(F.col("committed_at")), F.bitwise_not("log_pos"))
 
+    def pair(pool: DataFrame, size: int, batch: Batch) -> None:
+        matches.merge(as_actions(_next_changes(pool, size, within), UPSERT, earliest_wins), batch)
+
     def match(rows: DataFrame, batch: Batch) -> None:
-        pool = rows.union(_partners(waiting, rows, within)) if waiting.latest().number else rows
-        with cached(pool):
-            matches.merge(as_actions(_next_changes(pool, within), UPSERT, earliest_wins), batch)
-        filed = rows.withColumn("stretch", _stretch(F.col("time")))
         side = F.expr("nvl2(arrival_no, 'listings', 'log')")
-        reached = dict(waiting.latest().notes)
-        for name, newest in filed.groupBy(side).agg(F.max("stretch")).collect():
-            reached[name] = max(newest, reached.get(name, newest))
-        waiting.merge(as_actions(filed, UPSERT, F.lit(0)), batch, reached)
+        reached, size = dict(waiting.latest().notes), 0
+        with cached(rows.withColumn("stretch", _stretch(F.col("time")))) as filed:
+            # This pass fills the cache. The join's parallel scans would race to do so.
+            sides = filed.groupBy(side).agg(F.max("stretch"), F.count("*")).collect()
+            for name, newest, count in sides:
+                reached[name] = max(newest, reached.get(name, newest))
+                size += count
+            fresh = filed.drop("stretch")
+            if waiting.latest().number:
+                with cached(_partners(waiting, fresh, within)) as partners:
+                    pair(fresh.union(partners), size + partners.count(), batch)
+            else:
+                pair(fresh, size, batch)
+            waiting.merge(as_actions(filed, UPSERT, F.lit(0)), batch, reached)
         if len(reached) == 2:
             waiting.retire(min(reached.values()) - (lateness + within + STRETCH) // MILLISECOND)
 

@@ -17,9 +17,10 @@ from rowtide.sources import dataset
 from rowtide.sources.storage import Folder
 from rowtide.sources.tables import KeyedTable, Table, open_table
 from rowtide.sources.topics import RECORD, Topic
+from rowtide.streaming import runner
 from tests.brute_force import batches_row_by_row
 from tests.compare import assert_matches_sql, data_dir
-from tests.helpers import Inbox, at, bag, crashing_after, records
+from tests.helpers import Inbox, at, bag, crashing_after, records, rows_read
 
 
 def listing(id, clock, **fields):
@@ -163,6 +164,28 @@ def test_waiting_rows_are_retired_once_both_streams_have_moved_on(spark, tmp_pat
     assert bag(waiting, "arrival_no") == bag([(12,), (25,), (None,)])
 
 
+def test_matching_reads_every_batch_of_both_streams_once(spark, tmp_path, inbox, folders, caplog):
+    log = Inbox(spark, tmp_path / "log", ROW_LOG)
+    for listed, changed in [(range(30), range(20)), (range(30, 35), range(20, 35))]:
+        inbox.deliver([(id, at("12:00"), id, *[None] * 4, at("12:00")) for id in listed])
+        log.deliver([(id, 1, at("12:30"), "market", "ads", "d", id) for id in changed])
+    with caplog.at_level("INFO", logger=runner.log.name):
+        matches = streams.match_next_changes(inbox.stream(), log.stream(), *folders)
+    assert rows_read(caplog.text) == [50, 20]
+    assert bag(matches.read(), "arrival_no", "log_pos") == bag((id, id) for id in range(35))
+
+
+def test_matching_takes_nulls_repeats_and_empty_batches(spark, tmp_path, inbox, folders):
+    listed = [(1, 7, at("12:00")), (2, 7, at("12:00")), (3, None, at("12:00")), (4, 7, None)]
+    changed = [(5, 7, at("13:00")), (5, 7, at("13:00")), (6, None, at("12:10")), (7, 7, None)]
+    listings = [(no, at("12:00"), id, *[None] * 4, time) for no, id, time in listed]
+    changes = [(no, 1, time, "market", "ads", "d", id) for no, id, time in changed]
+    inbox.deliver([], listings, [], [], listings)
+    log = Inbox(spark, tmp_path / "log", ROW_LOG).deliver([], [], [], changes)
+    matches = streams.match_next_changes(inbox.stream(), log.stream(), *folders)
+    assert bag(matches.read()) == bag((no, 7, 5, "d", at("13:00"), None) for no in (1, 2))
+
+
 def test_write_batches_equal_those_of_a_walk_through_each_product(spark, tables_dir):
     listings = dataset.table(spark, tables_dir, "listing_events")
     rows = listings.select("product", "arrival_no", "arrived_at").collect()
